@@ -1,0 +1,104 @@
+"""Parquet tables that change in numbered steps, so that a stopped job can simply be run again."""
+
+import re
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firnflow.schemas import Schema, ddl
+from firnflow.sources.filesystem import find, literal_glob
+
+IS_REMOVED = "is_removed"
+STEPS_PER_SNAPSHOT = 32
+
+
+class _Folder(NamedTuple):
+    step: int
+    is_snapshot: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table with one writer, to which each step adds a folder of only its new or changed rows.
+
+    A folder counts once Spark has put ``_SUCCESS`` in it, so readers never see half a step, and a step that
+    is already complete is not written again. Nothing is overwritten or deleted. Now and then a snapshot
+    sums up the steps so far, which keeps reading cheap.
+
+    Attributes:
+        path: The table's folder.
+        schema: Its columns.
+        key: Non-null columns that identify a row. With a key, a later step's row replaces an earlier one,
+            or removes it if its ``is_removed`` column is true. Without a key, steps only append.
+        partition_by: Columns by which each step's files are separated.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    def last_step(self) -> int | None:
+        """Number of the latest complete step, or None for a table that was never written."""
+        return max((folder.step for folder in self._folders()), default=None)
+
+    def write(self, rows: DataFrame, step: int) -> bool:
+        """Store a step's rows, at most one per key. Returns False if the step was already complete."""
+        folders = self._folders()
+        if any(folder.step >= step for folder in folders):
+            return False
+        self._save(rows, step, "changes")
+        if self.key and len(self._since_snapshot(folders)) >= STEPS_PER_SNAPSHOT:
+            self._save(self.read(), step, "snapshot")
+        return True
+
+    def replace(self, rows: DataFrame, step: int) -> None:
+        """Make the rows the table's whole content as of a step, unless the step is already complete."""
+        if not any(folder.step >= step for folder in self._folders()):
+            self._save(rows, step, "snapshot")
+
+    def read(self, step: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after a given step."""
+        folders = self._since_snapshot([folder for folder in self._folders() if step is None or folder.step <= step])
+        if not self.key:
+            return self._load(folders).select(*self.schema)
+
+        rows = self._load(folders[:1])
+        if folders[1:]:
+            # The oldest folder is by far the largest. It has one row per key, so it needs no aggregation.
+            changes = self._load(folders[1:])
+            latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*changes.columns), "step").alias("row"))
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(latest.select("row.*"))
+        return rows.where(~F.col(IS_REMOVED).eqNullSafe(True)).select(*self.schema)
+
+    def changes(self, after: int, until: int) -> DataFrame:
+        """The rows that the steps after one number and up to another have written."""
+        folders = [folder for folder in self._folders() if after < folder.step <= until and not folder.is_snapshot]
+        return self._load(folders).select(*self.schema)
+
+    def _folders(self) -> list[_Folder]:
+        markers = find(self.spark, self.path, "step=*/part=*/_SUCCESS")
+        matches = (re.fullmatch(r"(.*/step=(\d+)/part=(\w+)-\w+)/_SUCCESS", marker) for marker in markers)
+        return sorted(_Folder(int(match[2]), match[3] == "snapshot", match[1]) for match in matches)
+
+    @staticmethod
+    def _since_snapshot(folders: list[_Folder]) -> list[_Folder]:
+        return folders[max((position for position, folder in enumerate(folders) if folder.is_snapshot), default=0) :]
+
+    def _save(self, rows: DataFrame, step: int, kind: str) -> None:
+        columns = [*self.schema, IS_REMOVED] if IS_REMOVED in rows.columns else list(self.schema)
+        writer = rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/step={step}/part={kind}-{uuid.uuid4().hex}")
+
+    def _load(self, folders: list[_Folder]) -> DataFrame:
+        schema = {**self.schema, IS_REMOVED: "boolean", "step": "bigint"}
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*(literal_glob(folder.path) for folder in folders)).select(*schema)
