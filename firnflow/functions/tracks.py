@@ -101,5 +101,9 @@ def velocity(track: Column, axis: str, min_segments: int) -> Column:
 
 
 def median_rate(track: Column, axis: str) -> Column:
-    """The median of the segments' velocities along one axis, which a bad first or last fix does not sway."""
-    return array_median(F.transform(steps(track), lambda step: rate(step["start"], step["end"], axis)))
+    """A velocity along one axis that a bad first or last fix does not sway. Null for a single fix.
+
+    It is the median over spans of two segments, which at two surveys a year cover summer and winter alike.
+    """
+    spans = F.transform(F.slice(track, 3, F.size(track)), lambda end, position: rate(track[position], end, axis))
+    return F.coalesce(array_median(spans), rate(track[0], last_of(track), axis))

@@ -3,88 +3,29 @@
 Both learn from ``past_trials`` of the history alone. Hold-out coordinates are used only to score them.
 """
 
-import math
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.dates import days_between
 from firnflow.functions.numeric import planar_length
 from firnflow.functions.tracks import rate
+from firnflow.models.seasons import effective_days, fit_seasonal_cycle, horizon_integrals
 from firnflow.models.trials import past_trials, present_trials
 from firnflow.operators.forecast import project
 from firnflow.operators.validation import holdout_pairs, horizon_class, miss, miss_distance
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 
-_RADIANS_PER_DAY = 2 * math.pi / 365.25
-_STEADY_PACE = np.array([1.0, 0.0, 0.0])
-_REWEIGHTINGS = 2
-
-# Sums of doubles differ in their last bits with the order of the rows. Rounding makes the model repeatable.
-_COEFFICIENT_DECIMALS = 6
-
 _RADIUS_FLOOR_M = 0.1
 _RADIUS_SHARE_OF_MOVEMENT = 0.05
 _FACTOR_STEPS_PER_DOUBLING = 64
 _FACTOR_WITHOUT_HISTORY = 2.0
 
 
-def _flow_days() -> Column:
-    """The integrals of 1 and of a yearly cosine and sine over a trial's horizon, in days."""
-    end = F.unix_date(F.col("observed.fix_date")) * _RADIANS_PER_DAY
-    start = end - F.col("days") * _RADIANS_PER_DAY
-    waves = (F.sin(end) - F.sin(start), F.cos(start) - F.cos(end))
-    return F.array(F.col("days").cast("double"), *(wave / _RADIANS_PER_DAY for wave in waves))
-
-
-def _effective_days(flow_days: Column, cycle: np.ndarray) -> Column:
-    return sum(flow_days[term] * float(coefficient) for term, coefficient in enumerate(cycle))
-
-
-def fit_seasonal_cycle(tracks: DataFrame, settings: Settings = DEFAULTS) -> np.ndarray:
-    """The factor by which ice outruns its recent pace through the year, as a mean, a cosine and a sine term.
-
-    Robust regression over all past trials. Each reweighting is one aggregation that returns twelve sums.
-    Without data the result is a steady pace.
-    """
-    trials = checkpointed(
-        past_trials(tracks, settings).select(
-            _flow_days().alias("flow_days"),
-            *((F.col(f"pace_{axis}") / F.col("tolerance")).alias(f"pace_{axis}") for axis in "xy"),
-            *(((F.col("observed")[a] - F.col(f"start_{a}")) / F.col("tolerance")).alias(f"moved_{a}") for a in "xy"),
-        )
-    )
-    flow_days, terms = F.col("flow_days"), range(len(_STEADY_PACE))
-    pace_squared = sum(F.pow(f"pace_{axis}", 2.0) for axis in "xy")
-    pace_times_moved = sum(F.col(f"pace_{axis}") * F.col(f"moved_{axis}") for axis in "xy")
-
-    cycle = _STEADY_PACE
-    for _ in range(_REWEIGHTINGS):
-        days = _effective_days(flow_days, cycle)
-        misfit = sum(F.pow(F.col(f"moved_{axis}") - F.col(f"pace_{axis}") * days, 2.0) for axis in "xy")
-        weighted = [F.col("weight") * flow_days[term] for term in terms]
-        normal, moment = (
-            trials.withColumn("weight", F.pow(1 + misfit, -2.0))
-            .select(
-                F.array(*(F.sum(row * flow_days[term] * pace_squared) for row in weighted for term in terms)),
-                F.array(*(F.sum(row * pace_times_moved) for row in weighted)),
-            )
-            .first()
-        )
-        if moment[0] is None:
-            break
-        # One extra unit of weight on a steady pace keeps a tiny history from giving a wild cycle.
-        cycle = np.linalg.solve(np.reshape(normal, (len(terms), -1)) + np.eye(len(terms)), moment + _STEADY_PACE)
-        cycle = cycle.round(_COEFFICIENT_DECIMALS)
-    return cycle
-
-
 def learned_forecast(histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast each scorable stake from its recent pace and the seasonal cycle, beside the standard forecast's error."""
     histories = checkpointed(histories.select("stake_id", "track", "last_fix"))
-    days = _effective_days(_flow_days(), fit_seasonal_cycle(histories, settings))
+    days = effective_days(horizon_integrals(), fit_seasonal_cycle(histories, settings))
     predicted = {axis: F.col(f"start_{axis}") + F.col(f"pace_{axis}") * days for axis in "xy"}
     return present_trials(holdout_pairs(histories, holdout, settings), settings).select(
         "stake_id",

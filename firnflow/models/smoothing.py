@@ -1,8 +1,9 @@
 """Kalman smoothing of the cleaned tracks.
 
-A stake's velocity drifts as a random walk, and each fix measures its position with noise. The noise has
-heavy tails, so a blunder that slipped under the speed limit loses its weight instead of bending the track.
-Spark gathers the tracks, and each task smooths a batch of them side by side in NumPy.
+A stake's pace drifts as a random walk, on top of the seasonal cycle learned from all stakes, and each fix
+measures its position with noise. The noise has heavy tails, so a blunder that slipped under the speed limit
+loses its weight instead of bending the track. Spark gathers the tracks, and each task smooths a batch of
+them side by side in NumPy.
 """
 
 import numpy as np
@@ -11,9 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
+from firnflow.models.seasons import RADIANS_PER_DAY, fit_seasonal_cycle
+from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 
 _ESTIMATES = ("x_smooth", "y_smooth", "vx", "vy", "position_sd_m", "velocity_sd")
+_RATES = [_ESTIMATES.index(name) for name in ("vx", "vy", "velocity_sd")]
+_MAX_SEASONAL_SWING = 0.9
 _MIN_DRIFT_M_PER_YEAR = 0.05
 _TAIL_DEGREES_OF_FREEDOM = 4.0
 _REWEIGHTINGS = 4
@@ -30,18 +35,21 @@ def smooth_trajectories(
         fix_sd_m: Noise of a good fix along one axis.
         yearly_drift: By what share of its speed a stake's velocity typically changes within a year.
     """
-    to_daily = np.array([1, 1, settings.days_per_year, settings.days_per_year, 1, settings.days_per_year])
+    tracks = checkpointed(tracks.select("stake_id", "track"))
+    cycle = fit_seasonal_cycle(tracks, settings)
     top_speed = settings.max_speed * settings.days_per_year
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in _ESTIMATES)}>>")
     def smoothed(dates: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
         offsets, days, x, y = flatten_tracks(dates, xs, ys)
+        days, seasonal_factor = _flow_clock(days, cycle)
         estimates = np.full((len(days), len(_ESTIMATES)), np.nan)
         estimates[:, 0], estimates[:, 1], estimates[:, 4] = x, y, fix_sd_m
         for _, points in equal_length_groups(offsets):
             if points.shape[1] > 1:
                 years, positions = days[points] / settings.days_per_year, estimates[points, :2]
-                estimates[points] = _smooth_robustly(years, positions, fix_sd_m, yearly_drift, top_speed) / to_daily
+                estimates[points] = _smooth_robustly(years, positions, fix_sd_m, yearly_drift, top_speed)
+        estimates[:, _RATES] *= seasonal_factor[:, None] / settings.days_per_year
         columns = [pa.array(column, from_pandas=True) for column in estimates.T]
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, _ESTIMATES))
 
@@ -52,6 +60,14 @@ def smooth_trajectories(
     )
 
 
+def _flow_clock(days: np.ndarray, cycle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days on a clock that runs fast in summer, so that the ice moves evenly by it, and that clock's rate."""
+    cosine, sine = cycle[1:] / max(cycle[0], np.hypot(*cycle[1:]) / _MAX_SEASONAL_SWING, np.finfo(float).eps)
+    angle = RADIANS_PER_DAY * days
+    lead = (cosine * np.sin(angle) - sine * np.cos(angle)) / RADIANS_PER_DAY
+    return days + lead, 1 + cosine * np.cos(angle) + sine * np.sin(angle)
+
+
 def _smooth_robustly(
     years: np.ndarray, positions: np.ndarray, fix_sd_m: float, yearly_drift: float, top_speed: float
 ) -> np.ndarray:

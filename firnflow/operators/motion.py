@@ -112,24 +112,27 @@ def velocity_fallback(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def regression_velocity(tracks: DataFrame) -> DataFrame:
     """The least-squares line through each track of at least three fixes, and the scatter left around it.
 
-    Positions and days count from the track's first fix, which keeps millimetres exact far from the map's origin.
+    The fit is made to the departures from the line between the first and last fix. They are small, so
+    millimetres stay exact on a long track far from the map's origin.
     """
-    first, fix = F.col("first"), F.col("fix")
-    offsets = (
-        tracks.where(F.size("track") >= 3)
-        .select("stake_id", F.col("track")[0].alias("first"), "track")
-        .select("stake_id", "first", F.explode("track").alias("fix"))
-        .select("stake_id", days_apart(first, fix).alias("day"), *((fix[a] - first[a]).alias(a) for a in "xy"))
+    track, first, fix = F.col("track"), F.col("first"), F.col("fix")
+    chords = [rate(track[0], last_of(track), axis).alias(f"chord_{axis}") for axis in "xy"]
+    departures = (
+        tracks.where(F.size(track) >= 3)
+        .select("stake_id", track[0].alias("first"), *chords, track)
+        .withColumn("fix", F.explode(track))
+        .withColumn("day", days_apart(first, fix))
+        .withColumns({axis: fix[axis] - first[axis] - F.col(f"chord_{axis}") * F.col("day") for axis in "xy"})
     )
     day_variance = F.var_pop("day")
-    slopes = {axis: F.covar_pop(axis, "day") / day_variance for axis in "xy"}
-    unexplained = sum(F.var_pop(axis) - slope * slope * day_variance for axis, slope in slopes.items())
+    tilts = {axis: F.covar_pop(axis, "day") / day_variance for axis in "xy"}
+    unexplained = sum(F.var_pop(axis) - tilt * tilt * day_variance for axis, tilt in tilts.items())
 
     def above(value: Column, resolution: float) -> Column:
         return F.when(F.abs(value) < resolution, 0.0).otherwise(value)
 
-    return offsets.groupBy("stake_id").agg(
+    return departures.groupBy("stake_id").agg(
         F.count("*").alias("n_kept"),
-        *(above(slope, _SLOPE_RESOLUTION).alias(f"v{axis}") for axis, slope in slopes.items()),
+        *(above(F.max(f"chord_{axis}") + tilts[axis], _SLOPE_RESOLUTION).alias(f"v{axis}") for axis in "xy"),
         above(F.sqrt(F.greatest(unexplained, F.lit(0.0))), _RESIDUAL_RESOLUTION).alias("residual_m"),
     )

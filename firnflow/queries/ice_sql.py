@@ -99,10 +99,13 @@ hops AS MATERIALIZED (
     FROM velocities a JOIN velocities b ON b.x BETWEEN a.x - 151 AND a.x + 151 WHERE {apart("a", "b")} <= 150
 ),
 reach AS (
-    SELECT stake_id, stake_id AS other FROM velocities
+    SELECT stake_id, stake_id AS source FROM hops GROUP BY stake_id HAVING stake_id = min(other)
     UNION
-    SELECT r.stake_id, h.other FROM reach r JOIN hops h ON h.stake_id = r.other
+    SELECT other, source FROM reach JOIN hops USING (stake_id)
 ),
-networks AS (SELECT stake_id, min(other) AS network_id, count(*) AS n_stakes FROM reach GROUP BY stake_id)"""
+networks AS (
+    SELECT stake_id, min(source) AS network_id, count(*) OVER (PARTITION BY min(source)) AS n_stakes
+    FROM reach GROUP BY stake_id
+)"""
 
 STAKE_NETWORKS = f"{WITH_CLEANING}, {NETWORKS} SELECT * FROM networks"

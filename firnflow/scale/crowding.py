@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firnflow.scale.workspace import as_lookup
+
 MAX_LISTED_KEYS = 1_000
 COPIES_PER_CHUNK = 100_000
 
@@ -10,16 +12,17 @@ COPIES_PER_CHUNK = 100_000
 def split_crowded(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Split rows by a non-null key into ``(ordinary, crowded)``. ``crowded`` is None if there are none.
 
-    No key among the ordinary rows has more than ``max_rows`` rows, so one task may gather them. The split
-    is a filter on a short list of keys, which reaches the scan. If more than ``MAX_LISTED_KEYS`` keys are
-    crowded, every row counts as crowded, which is slower for the small keys but needs no list.
+    No key among the ordinary rows has more than ``max_rows`` rows, so one task may gather them. Up to
+    ``MAX_LISTED_KEYS`` crowded keys, the split is a filter that reaches the scan. Beyond that it is a join.
     """
-    counts = rows.groupBy(key).count()
-    keys = [row[key] for row in counts.where(F.col("count") > max_rows).head(MAX_LISTED_KEYS + 1)]
-    if not keys:
+    crowded_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    listed = [row[key] for row in crowded_keys.head(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return rows, None
-    is_crowded = F.col(key).isin(keys) if len(keys) <= MAX_LISTED_KEYS else F.lit(True)
-    return rows.where(~is_crowded), rows.where(is_crowded)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+    crowded_keys, _ = as_lookup(crowded_keys)
+    return rows.join(crowded_keys, key, "left_anti"), rows.join(crowded_keys, key, "left_semi")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -124,7 +124,7 @@ def _child_path() -> Column:
 
 
 def _promising(probes: DataFrame, cell: list[str], distances: tuple[float, float], nearest: int | None) -> DataFrame:
-    """Drop the boxes that lie out of range, or wholly beyond another box that already holds enough targets."""
+    """Drop the boxes that lie out of range, or wholly beyond others that already hold enough targets."""
     below = [F.col(f"box.min_{axis}") - F.col(f"query.{axis}") for axis in "xy"]
     above = [F.col(f"query.{axis}") - F.col(f"box.max_{axis}") for axis in "xy"]
     near = planar_length(*(F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above)))
@@ -132,5 +132,10 @@ def _promising(probes: DataFrame, cell: list[str], distances: tuple[float, float
     probes = probes.where((far >= distances[0]) & (near <= distances[1]))
     if nearest is None:
         return probes
-    enough_within = F.min(F.when(F.col("box.n") >= nearest, far)).over(Window.partitionBy("query", *cell))
-    return probes.withColumn("bound", enough_within).where(near <= F.coalesce("bound", near)).drop("bound")
+    of_query = Window.partitionBy("query", *cell)
+    return (
+        probes.withColumn("n_within", F.sum("box.n").over(of_query.orderBy(far)))
+        .withColumn("bound", F.min(F.when(F.col("n_within") >= nearest, far)).over(of_query))
+        .where(near <= F.coalesce("bound", near))
+        .drop("n_within", "bound")
+    )

@@ -18,10 +18,6 @@ from firnflow.sources.workbooks import RAW, VALIDATION
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# Recursive lookup stops Spark from taking a subfolder named like ``year=2020`` for a table partition.
-# Files in subfolders are dropped afterwards.
-_READ_OPTIONS = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
-
 # By default a stream skips files that are a week older than the newest. Copied workbooks keep their old dates.
 _ANY_AGE = "36500d"
 
@@ -43,14 +39,14 @@ class WorkbookFolders:
         """``file_path`` and ``file_bytes`` of every workbook. The validation folder need not exist."""
         parts = []
         for role, folder in self._folders(spark):
-            files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_glob(folder))
+            files = spark.read.format("binaryFile").options(**self._options()).load(literal_glob(folder))
             parts.append(self._labelled(files.select("path", "content").union(_empty_files(files)), role, folder))
         return reduce(DataFrame.union, parts)
 
     def watch(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
         """The non-empty workbooks as a stream. Files must be moved into the folders when complete."""
         reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        reader = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        reader = reader.options(**self._options(), maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         parts = [self._labelled(reader.load(literal_glob(path)), role, path) for role, path in self._folders(spark)]
         return reduce(DataFrame.union, parts)
 
@@ -58,6 +54,10 @@ class WorkbookFolders:
         """Whether there is a validation folder with at least one workbook."""
         return self.validation is not None and any(find(spark, self.validation, "*.xlsx"))
 
+    def _options(self) -> dict[str, str]:
+        """Recursive lookup stops Spark from taking a subfolder named like ``year=2020`` for a table partition."""
+        return {"pathGlobFilter": "*{.,%2E}xlsx" if self.quoted_names else "*.xlsx", "recursiveFileLookup": "true"}
+
     def _folders(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
         yield RAW, qualified(spark, self.raw)
         if self.validation is not None and exists(spark, self.validation):
