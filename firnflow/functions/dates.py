@@ -23,7 +23,7 @@ def normalize_date(cell: Column, settings: Settings = DEFAULTS) -> Column:
 
 def parse_date(normalized: Column) -> Column:
     """Read normalised text as day-month-year with a four-digit year. Anything else is null, never an error."""
-    return F.try_to_date(F.regexp_substr(normalized, F.lit(_FULL_YEAR_DATE)), "d-M-yyyy")
+    return F.try_to_date(F.when(normalized.rlike(_FULL_YEAR_DATE), normalized), "d-M-yyyy")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -13,14 +13,14 @@ UNKNOWN = "unknown"
 
 def _survey_code(file_name: Column | str, settings: Settings) -> Column:
     """The four digits and optional letter after the keyword, such as ``2324a``. Null without them."""
-    return F.nullif(
-        F.regexp_extract(file_name, f"(?i){quoted_pattern(settings.file_keyword)}([0-9]{{4}}[a-z]?)", 1), F.lit("")
-    )
+    pattern = f"(?i){quoted_pattern(settings.file_keyword)}([0-9]{{4}}[a-z]?)"
+    return F.get(F.regexp_extract_all(file_name, F.lit(pattern)), 0)
 
 
 def campaign_of(file_name: Column | str, settings: Settings = DEFAULTS) -> Column:
     """The campaign that a file name gives: ``2023-2024`` for ``stakes2324a.xlsx``, null if it gives none."""
-    return F.regexp_replace(_survey_code(file_name, settings), "(..)(..).?", "20$1-20$2")
+    code = _survey_code(file_name, settings)
+    return F.concat(F.lit("20"), F.substring(code, 1, 2), F.lit("-20"), F.substring(code, 3, 2))
 
 
 def phase_of(file_name: Column | str, settings: Settings = DEFAULTS) -> Column:

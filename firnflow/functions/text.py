@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -17,15 +17,11 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: Column) -> Column:
-    """Whether the text is null or only white space."""
-    return text.isNull() | (trimmed(text) == "")
-
-
 def parse_number(text: Column) -> Column:
-    """A finite decimal number, or null for anything else: decimal commas, units, ``NaN``, ``1e999``."""
-    number = F.regexp_substr(trimmed(text), F.lit(_DECIMAL_NUMBER)).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    """Trimmed text as a finite decimal number. Null for anything else: decimal commas, units, ``NaN``, ``1e999``."""
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
+    # Infinity times 0 is NaN. Unlike a condition on the number, this lets Spark parse the text only once.
+    return F.nanvl(number + number * 0.0, F.lit(None))
 
 
 def quoted_pattern(phrase: str) -> str:

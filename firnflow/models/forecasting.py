@@ -23,7 +23,7 @@ _FACTOR_WITHOUT_HISTORY = 2.0
 
 
 def learned_forecast(histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast each scorable stake from its recent pace and the seasonal cycle, beside the standard forecast's error."""
+    """Forecast each scorable stake from its recent pace and the seasons, beside the standard forecast's error."""
     histories = checkpointed(histories.select("stake_id", "track", "last_fix"))
     days = effective_days(horizon_integrals(), fit_seasonal_cycle(histories, settings))
     predicted = {axis: F.col(f"start_{axis}") + F.col(f"pace_{axis}") * days for axis in "xy"}

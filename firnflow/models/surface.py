@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import grid_cell, planar_length
 from firnflow.functions.tracks import last_of, median_rate
+from firnflow.scale.crowding import for_heavy_work
 from firnflow.scale.medians import aggregate_with_medians
 from firnflow.settings import DEFAULTS, Settings
 
@@ -46,13 +47,9 @@ def velocity_surface(tracks: DataFrame, settings: Settings = DEFAULTS, step_m: f
         low, high = (grid_cell(F.col(axis) + shift, _PATCH_STEPS) for shift in (-_REACH_STEPS, _REACH_STEPS))
         observations = observations.withColumn(f"patch_{axis}", F.explode(F.sequence(low, high + 1)))
 
-    # A patch is little data but much work, so Spark must not merge the partitions for being small.
-    n_partitions = int(tracks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answers = (
-        observations.repartition(n_partitions, "patch_x", "patch_y")
-        .groupBy("patch_x", "patch_y")
-        .applyInArrow(_krige_patch, "node_x long, node_y long, weight double, vx double, vy double, variance double, gap double")
-    )
+    patch = ["patch_x", "patch_y"]
+    schema = "node_x long, node_y long, weight double, vx double, vy double, variance double, gap double"
+    answers = for_heavy_work(observations, patch).groupBy(patch).applyInArrow(_krige_patch, schema)
 
     def blend(value: Column) -> Column:
         return F.sum(F.col("weight") * value) / F.sum("weight")

@@ -54,11 +54,11 @@ def adjust_surveys(verdicts: DataFrame, turns: int = 3) -> Adjustment:
     adjusted = {axis: F.col(axis) - F.col(f"offset_{axis}_m") for axis in "xy"}
     kept = fixes.where(F.col("verdict") == KEPT)
 
-    motions, _ = as_lookup(_fit_motions(kept))
-    files, _ = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
+    motions = as_lookup(_fit_motions(kept))
+    files = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
     for _ in range(turns - 1):
-        motions, _ = as_lookup(_fit_motions(kept.join(files, "source_file").withColumns(adjusted)))
-        files, _ = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
+        motions = as_lookup(_fit_motions(kept.join(files, "source_file").withColumns(adjusted)))
+        files = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
 
     has_motion = F.col("n_kept") > 1
     residual = planar_length(*(adjusted[axis] - _position(axis) for axis in "xy"))
@@ -116,7 +116,8 @@ def _fit_motions(kept: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([middles, *axes], ["middle_year", "x", "y"])
 
     tracks = by_stake(kept).agg(sorted_points().alias("track"))
-    return tracks.select("stake_id", F.size("track").alias("n_kept"), motion(*track_arrays(F.col("track"))).alias("motion"))
+    fitted = motion(*track_arrays(F.col("track")))
+    return tracks.select("stake_id", F.size("track").alias("n_kept"), fitted.alias("motion"))
 
 
 def _fit_terms(years: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -63,6 +63,7 @@ def _with_outlook(trials: DataFrame, settings: Settings) -> DataFrame:
 
     yearly_movement = planar_length("pace_x", "pace_y") * settings.days_per_year
     is_outvoted = planar_length("dissent_x", "dissent_y") > 2 * F.col("tolerance")
+    corrections = {axis: F.when(is_outvoted, F.col(f"dissent_{axis}")).otherwise(0.0) for axis in "xy"}
     return (
         trials.withColumns({f"pace_{axis}": pace(axis) for axis in "xy"})
         .withColumns(
@@ -72,5 +73,5 @@ def _with_outlook(trials: DataFrame, settings: Settings) -> DataFrame:
                 **{f"dissent_{axis}": dissent(axis) for axis in "xy"},
             }
         )
-        .withColumns({f"start_{a}": fix[0][a] + F.when(is_outvoted, F.col(f"dissent_{a}")).otherwise(0.0) for a in "xy"})
+        .withColumns({f"start_{axis}": fix[0][axis] + corrections[axis] for axis in "xy"})
     )

@@ -17,15 +17,17 @@ from firnflow.functions.tracks import POINT_FIELDS, bind, cleaned, last_of, poin
 from firnflow.operators import crowded_stakes
 from firnflow.operators.verdicts import KEPT, with_verdicts
 from firnflow.scale.crowding import split_crowded
+from firnflow.scale.workspace import checkpointed
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
 
 FIX_COLUMNS = ("stake_id", *POINT_FIELDS, "z")
 
 
-def by_stake(rows: DataFrame) -> GroupedData:
+def by_stake(rows: DataFrame, in_id_order: bool = False) -> GroupedData:
     """Group rows for gathering. The shuffle comes first, as partial lists would not make it any smaller."""
-    return rows.repartition("stake_id").groupBy("stake_id")
+    shuffled = rows.repartitionByRange("stake_id") if in_id_order else rows.repartition("stake_id")
+    return shuffled.groupBy("stake_id")
 
 
 def sorted_points(*extra_fields: str) -> Column:
@@ -42,12 +44,15 @@ class Cleaning:
         fixes: Rows with non-null ``stake_id``, ``fix_date``, ``fix_id``, ``x`` and ``y``, and a nullable
             ``z``. ``fix_id`` orders the fixes of one day and may be of any sortable type.
         settings: Supplies the speed limit.
+        in_id_order: Partition tracks and histories by ranges of ids. It costs a scan to find the ranges,
+            and saves a result that is to be sorted by stake a shuffle of its own.
     """
 
-    def __init__(self, fixes: DataFrame, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, fixes: DataFrame, settings: Settings = DEFAULTS, in_id_order: bool = False) -> None:
         require_columns(fixes, FIX_COLUMNS, "fixes")
         self.fixes = fixes
         self.settings = settings
+        self.in_id_order = in_id_order
         self.ordinary, self.crowded = split_crowded(fixes, "stake_id", settings.crowded_rows)
 
     @cached_property
@@ -67,7 +72,8 @@ class Cleaning:
         rows = self.ordinary.select(*FIX_COLUMNS)
         if self.crowded is not None:
             rows = rows.unionByName(self._crowded_kept)
-        return by_stake(rows).agg(cleaned(sorted_points("z"), self.settings.max_speed).alias("track"))
+        track = cleaned(sorted_points("z"), self.settings.max_speed)
+        return by_stake(rows, self.in_id_order).agg(track.alias("track"))
 
     def histories(self) -> DataFrame:
         """``tracks`` with what is known of each stake before cleaning, all from one shuffle.
@@ -85,7 +91,7 @@ class Cleaning:
             return F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
 
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        stakes = by_stake(self._telling_rows(order)).agg(
+        stakes = by_stake(self._telling_rows(order), self.in_id_order).agg(
             cleaned(sorted_points("z"), max_speed).alias("track"),
             F.sum("n_rows").alias("n_points"),
             last_of(sorted_points("z")).alias("last_fix"),
@@ -102,10 +108,11 @@ class Cleaning:
         """
         rows = self._telling_rows(F.lit(0)).join(wanted.select("stake_id").distinct(), "stake_id", "left_semi")
         stakes = rows.groupBy("stake_id").agg(sorted_points().alias("points"))
+        kept = F.when(F.col("verdict") == KEPT, F.col("point"))
         days = (
             with_verdicts(stakes, self.settings.max_speed)
             .groupBy("stake_id", F.col("point.fix_date").alias("fix_date"))
-            .agg(F.max("point").alias("last_fix"), F.max(F.when(F.col("verdict") == KEPT, F.col("point"))).alias("kept"))
+            .agg(F.max("point").alias("last_fix"), F.max(kept).alias("kept"))
         )
         so_far = Window.partitionBy("stake_id").orderBy("fix_date").rowsBetween(Window.unboundedPreceding, 0)
         state = F.struct(
@@ -117,7 +124,7 @@ class Cleaning:
         return days.select("stake_id", "fix_date", state.alias("state"))
 
     def verdicts(self, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per input row, repeats included, with its ``verdict`` and the ``speed`` from its anchor.
+        """One row per input row, repeats included, with its ``verdict``, its ``anchor`` and the ``speed`` from that.
 
         The rows keep ``stake_id``, ``fix_date``, ``fix_id``, ``x``, ``y`` and the columns in ``carry``.
         ``is_only_row`` marks a row whose stake has no other.
@@ -126,10 +133,10 @@ class Cleaning:
             sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
         )
         judged = with_verdicts(stakes, self.settings.max_speed).select(
-            "stake_id", "point.*", "verdict", "speed", "is_only_row"
+            "stake_id", "point.*", "verdict", "anchor", "speed", "is_only_row"
         )
         if self.crowded is None:
             return judged
-        rows = self.crowded.select("stake_id", *POINT_FIELDS, *carry)
+        rows = checkpointed(self.crowded.select("stake_id", *POINT_FIELDS, *carry))
         crowded = crowded_stakes.judge_rows(rows, self._crowded_kept)
         return judged.unionByName(crowded.withColumn("is_only_row", F.lit(False)))

@@ -29,28 +29,45 @@ def campaign_list(visits: DataFrame) -> Column:
     return visits.select(F.sort_array(F.collect_set("campaign"))).scalar()
 
 
-def campaign_summary(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often each stake was measured in each known campaign, including the campaigns it missed."""
-    visits = campaign_visits(fixes, settings)
-    entry = F.when(F.col("campaign").isNotNull(), F.struct("campaign", "count"))
-    n = F.coalesce(F.try_element_at("counts", F.col("campaign")), F.lit(0))
-    status = F.when(n == 0, "NO_DATA").when(n == 1, "ONE_MEASUREMENT").otherwise("MULTIPLE_MEASUREMENTS")
+def campaign_counts(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per stake with ``counts``, a map from each of its campaigns to its number of rows there."""
+    entry = F.when(F.isnotnull("campaign"), F.struct("campaign", "count"))
     return (
-        visits.groupBy("stake_id", "campaign")
+        campaign_visits(fixes, settings)
+        .groupBy("stake_id", "campaign")
         .count()
+        .repartition("stake_id")
         .groupBy("stake_id")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
-        .withColumn("campaigns", campaign_list(visits))
+    )
+
+
+def campaign_summary(counts: DataFrame) -> DataFrame:
+    """``campaign_counts`` as a row for every stake and every known campaign, also those that the stake missed.
+
+    The stakes are put in id order while they are one row each, so sorting the result needs no shuffle.
+    The input is read three times, so checkpoint it.
+    """
+    n = F.coalesce(F.try_element_at("counts", F.col("campaign")), F.lit(0))
+    status = F.when(n == 0, "NO_DATA").when(n == 1, "ONE_MEASUREMENT").otherwise("MULTIPLE_MEASUREMENTS")
+    return (
+        counts.repartitionByRange("stake_id")
+        .withColumn("campaigns", campaign_list(counts.select(F.explode(F.map_keys("counts")).alias("campaign"))))
         .select("stake_id", "counts", F.explode("campaigns").alias("campaign"))
         .select("stake_id", "campaign", n.alias("n_measurements"), status.alias("status"))
     )
 
 
-def recent_campaign_coverage(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def campaigns_seen(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per stake with ``seen``, the array of its distinct campaigns."""
+    return campaign_visits(fixes, settings).groupBy("stake_id").agg(F.collect_set("campaign").alias("seen"))
+
+
+def recent_campaign_coverage(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: all campaigns, the most recent ones, and how many stakes were measured in each of those.
 
     A stake was measured in all recent campaigns exactly if they are also its own latest ones. So it is
-    enough to count stakes by their latest campaigns, and the table is read once.
+    enough to count the rows of ``campaigns_seen`` by their latest campaigns, in a single pass.
     """
     n_recent = settings.recent_campaigns
 
@@ -58,10 +75,7 @@ def recent_campaign_coverage(fixes: DataFrame, settings: Settings = DEFAULTS) ->
         return F.slice(F.sort_array(campaigns, asc=False), 1, n_recent)
 
     patterns = (
-        campaign_visits(fixes, settings)
-        .groupBy("stake_id")
-        .agg(F.collect_set("campaign").alias("seen"))
-        .select(newest_first(F.col("seen")).alias("latest"), F.explode("seen").alias("campaign"))
+        stakes.select(newest_first(F.col("seen")).alias("latest"), F.explode("seen").alias("campaign"))
         .groupBy("latest", "campaign")
         .count()
     )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.functions.tracks import POINT_FIELDS, can_follow, point, speed_between
+from firnflow.functions.tracks import can_follow, point, speed_between
 from firnflow.operators.verdicts import DUPLICATE_DATE, KEPT, OUTLIER, each_limit, with_verdicts
 from firnflow.scale.crowding import repeat_rows
 from firnflow.scale.workspace import as_lookup, checkpointed, counted
@@ -45,7 +45,7 @@ def kept_fixes(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame:
         if n_misses == 0:
             break
 
-        restarts, _ = as_lookup(checked.where(is_miss).groupBy(_TRACK).agg(F.min("point").alias("restart")))
+        restarts = as_lookup(checked.where(is_miss).groupBy(_TRACK).agg(F.min("point").alias("restart")))
         restart = F.col("restart")
         is_final = restart.isNull() | (F.col("fix_date") < restart["fix_date"])
         settled.append(_kept_of(days.join(restarts, _TRACK, "left").where(is_final)))
@@ -89,7 +89,7 @@ def _draft_days(shortlist: DataFrame) -> DataFrame:
 
 def _first_followers(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Per doubtful day, the first of all its rows that can follow the anchor, beside the draft's choice."""
-    doubtful, _ = as_lookup(days.where("is_doubtful").select(*_DAY, "anchor", "kept"))
+    doubtful = as_lookup(days.where("is_doubtful").select(*_DAY, "anchor", "kept"))
     return (
         rows.join(doubtful, _DAY)
         .where(can_follow(F.col("anchor"), F.col("point"), F.col("max_speed")))
@@ -127,36 +127,31 @@ def day_ends(fixes: DataFrame) -> DataFrame:
 
 
 def judge_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Add ``verdict`` and ``speed`` to every row, given the kept fixes of each stake.
+    """Add ``verdict``, ``anchor`` and ``speed`` to every row, given the kept fixes of each stake.
 
     A row only needs its day's anchor and kept fix, so the rows are judged where they lie. Of the copies of
     a kept fix, one is kept and the others are duplicates.
     """
     day = ["stake_id", "fix_date"]
     earlier = Window.partitionBy("stake_id").orderBy("fix_date").rowsBetween(Window.unboundedPreceding, -1)
-    days, _ = as_lookup(
+    days = as_lookup(
         rows.select(day)
         .distinct()
         .join(kept.select(*day, point().alias("kept")), day, "left")
         .withColumn("anchor", F.max("kept").over(earlier))
     )
-    own, chosen = F.struct(*POINT_FIELDS), F.col("kept")
-    speed = speed_between(F.col("anchor"), own)
+    own, chosen = point(), F.col("kept")
     judged = rows.join(days, day)
 
-    is_outlier = chosen.isNull() | (own < chosen)
-    dropped = judged.where(~own.eqNullSafe(chosen)).select(
-        *rows.columns,
-        F.when(is_outlier, OUTLIER).otherwise(DUPLICATE_DATE).alias("verdict"),
-        F.when(is_outlier, speed).alias("speed"),
-    )
+    def decided(some_rows: DataFrame, is_duplicate: Column, other_verdict: str) -> DataFrame:
+        return some_rows.select(
+            *rows.columns,
+            F.when(is_duplicate, DUPLICATE_DATE).otherwise(other_verdict).alias("verdict"),
+            F.when(is_duplicate, chosen).otherwise(F.col("anchor")).alias("anchor"),
+        )
 
-    variants = judged.where(own == chosen).groupBy(*rows.columns, speed.alias("speed")).count()
-    is_leading = F.row_number().over(Window.partitionBy(day).orderBy(rows.columns)) == 1
-    is_kept = F.col("is_leading") & (F.col("copy") == 0)
-    copies = repeat_rows(variants.withColumn("is_leading", is_leading), "count").select(
-        *rows.columns,
-        F.when(is_kept, KEPT).otherwise(DUPLICATE_DATE).alias("verdict"),
-        F.when(is_kept, F.col("speed")).alias("speed"),
-    )
-    return dropped.unionByName(copies)
+    variant = F.row_number().over(Window.partitionBy(day).orderBy(rows.columns))
+    variants = judged.where(own == chosen).groupBy(judged.columns).count().withColumn("variant", variant)
+    copies = decided(repeat_rows(variants, "count"), (F.col("variant") > 1) | (F.col("copy") > 0), KEPT)
+    others = decided(judged.where(~own.eqNullSafe(chosen)), own > chosen, OUTLIER)
+    return others.unionByName(copies).withColumn("speed", speed_between(F.col("anchor"), own))

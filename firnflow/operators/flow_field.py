@@ -1,11 +1,14 @@
 """The velocity field on a regular grid, and the paths that the ice takes through it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import grid_cell, planar_length
 from firnflow.functions.tracks import bind
 from firnflow.operators.motion import measured_velocities
+from firnflow.scale.crowding import for_heavy_work
 from firnflow.scale.medians import aggregate_with_medians
 from firnflow.scale.workspace import checkpointed, counted
 from firnflow.settings import DEFAULTS, Settings
@@ -14,9 +17,11 @@ CELL_M = 250.0
 
 _TILE_CELLS = 8
 _MARGIN_CELLS = 4
-_PATCH_CELLS = _TILE_CELLS + 2 * _MARGIN_CELLS
 _TILE = ["tile_x", "tile_y"]
 
+# Far more than the cells that a particle can cross in one step, so two cells near a tile never share a slot.
+_SLOTS_PER_ROW = 2**30
+
 
 def velocity_grid(tracks: DataFrame, settings: Settings = DEFAULTS, cell_m: float = CELL_M) -> DataFrame:
     """The median velocity of the stakes in each grid cell, taken separately for x and y."""
@@ -30,60 +35,75 @@ def velocity_grid(tracks: DataFrame, settings: Settings = DEFAULTS, cell_m: floa
     ).withColumn("speed_m_per_year", settings.days_per_year * planar_length("vx", "vy"))
 
 
-def trace_flowlines(grid: DataFrame, settings: Settings = DEFAULTS, cell_m: float = CELL_M, years: int = 50) -> DataFrame:
+def trace_flowlines(
+    grid: DataFrame, settings: Settings = DEFAULTS, cell_m: float = CELL_M, years: int = 50
+) -> DataFrame:
     """Move a particle from each cell's centre, a year at a time, until it leaves the grid or time is up.
 
     A particle is joined to the patch of cells around its tile and takes all the steps it can within that
     patch. Only particles that cross the patch's margin need another pass, so there are few joins.
     """
     grid = checkpointed(grid.select("cell_x", "cell_y", "vx", "vy"))
-    patches = grid
-    for axis in "xy":
-        cell = F.col(f"cell_{axis}")
-        tiles = F.sequence(grid_cell(cell - _MARGIN_CELLS, _TILE_CELLS), grid_cell(cell + _MARGIN_CELLS, _TILE_CELLS))
-        patches = patches.withColumn(f"tile_{axis}", F.explode(tiles))
-    entry = F.struct(_slot(F.col("cell_x"), F.col("cell_y")), F.struct("vx", "vy"))
-    patches = patches.groupBy(_TILE).agg(F.map_from_entries(F.collect_list(entry)).alias("patch"))
-
-    def slot_of(state: Column) -> Column:
-        return _slot(grid_cell(state["x"], cell_m), grid_cell(state["y"], cell_m))
-
-    def advance(state: Column, _: Column) -> Column:
-        def move(flow: Column) -> Column:
-            moved = [(state[axis] + settings.days_per_year * flow[f"v{axis}"]).alias(axis) for axis in "xy"]
-            can_move = flow.isNotNull() & (state["n_years"] < years)
-            return F.when(can_move, F.struct(*moved, (state["n_years"] + 1).alias("n_years"))).otherwise(state)
-
-        return bind(F.try_element_at("patch", slot_of(state)), move)
-
     state = F.col("state")
+    tile = {f"tile_{axis}": grid_cell(grid_cell(state[axis], cell_m), _TILE_CELLS) for axis in "xy"}
+    in_patch = [F.col(f"tile_{axis}").between(*_tiles_around(grid_cell(state[axis], cell_m))) for axis in "xy"]
+
     centre = [((F.col(f"cell_{axis}") + 0.5) * cell_m).alias(axis) for axis in "xy"]
     moving = grid.select("cell_x", "cell_y", F.struct(*centre, F.lit(0).alias("n_years")).alias("state"))
-    finished, n_moving = None, 1
+    finished, n_moving = [], 1
     while n_moving:
-        tile = {f"tile_{axis}": grid_cell(grid_cell(state[axis], cell_m), _TILE_CELLS) for axis in "xy"}
         particles, n_moving = counted(
-            moving.withColumns(tile)
-            .join(patches, _TILE, "left")
-            .withColumn("state", F.aggregate(F.sequence(F.lit(1), F.lit(years)), state, advance))
+            for_heavy_work(moving.withColumns(tile), _TILE)
+            .join(_patches(grid).hint("merge"), _TILE, "left")
+            .withColumn("state", _travel(state, years, settings.days_per_year, cell_m))
             .select(
                 "cell_x",
                 "cell_y",
                 "state",
-                F.try_element_at("patch", slot_of(state)).isNull().alias("left_grid"),
-                slot_of(state).isNull().alias("left_patch"),
+                _flow_at(state, cell_m).isNull().alias("left_grid"),
+                (in_patch[0] & in_patch[1]).alias("is_settled"),
             ),
-            F.col("left_patch"),
+            ~F.col("is_settled"),
         )
-        done, moving = particles.where(~F.col("left_patch")), particles.where("left_patch")
-        finished = done if finished is None else finished.unionByName(done)
-    return finished.select(
+        finished.append(particles.where("is_settled"))
+        moving = particles.where(~F.col("is_settled"))
+    return reduce(DataFrame.union, finished).select(
         "cell_x", "cell_y", "state.n_years", state["x"].alias("x_end"), state["y"].alias("y_end"), "left_grid"
     )
 
 
+def _tiles_around(cell: Column) -> tuple[Column, Column]:
+    """Along one axis, the first and last tile whose patch includes the cell."""
+    return grid_cell(cell - _MARGIN_CELLS, _TILE_CELLS), grid_cell(cell + _MARGIN_CELLS, _TILE_CELLS)
+
+
 def _slot(cell_x: Column, cell_y: Column) -> Column:
-    """A cell's number within the patch of the row's tile. Null outside the patch."""
-    column = cell_x - F.col("tile_x") * _TILE_CELLS + _MARGIN_CELLS
-    row = cell_y - F.col("tile_y") * _TILE_CELLS + _MARGIN_CELLS
-    return F.when(column.between(0, _PATCH_CELLS - 1) & row.between(0, _PATCH_CELLS - 1), row * _PATCH_CELLS + column)
+    """A cell's key in the patch of the row's tile."""
+    return (cell_y - F.col("tile_y") * _TILE_CELLS) * _SLOTS_PER_ROW + (cell_x - F.col("tile_x") * _TILE_CELLS)
+
+
+def _patches(grid: DataFrame) -> DataFrame:
+    """Per tile, the ``patch``: a map with the velocities of its cells and of those in a margin around it."""
+    for axis in "xy":
+        grid = grid.withColumn(f"tile_{axis}", F.explode(F.sequence(*_tiles_around(F.col(f"cell_{axis}")))))
+    entry = F.struct(_slot(F.col("cell_x"), F.col("cell_y")), F.struct("vx", "vy"))
+    return grid.groupBy(_TILE).agg(F.map_from_entries(F.collect_list(entry)).alias("patch"))
+
+
+def _flow_at(state: Column, cell_m: float) -> Column:
+    return F.try_element_at("patch", _slot(grid_cell(state["x"], cell_m), grid_cell(state["y"], cell_m)))
+
+
+def _travel(start: Column, years: int, days_per_year: float, cell_m: float) -> Column:
+    """A particle's state after every step that the row's patch and the remaining years allow."""
+
+    def step(state: Column, flow: Column) -> Column:
+        moved = [(state[axis] + days_per_year * flow[f"v{axis}"]).alias(axis) for axis in "xy"]
+        can_move = flow.isNotNull() & (state["n_years"] < years)
+        return F.when(can_move, F.struct(*moved, (state["n_years"] + 1).alias("n_years"))).otherwise(state)
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(years)),
+        start,
+        lambda state, _: bind(_flow_at(state, cell_m), lambda flow: step(state, flow)),
+    )

@@ -32,12 +32,14 @@ def glacier_speed_by_season(tracks: DataFrame, settings: Settings = DEFAULTS) ->
         days_apart(start, end).alias("days"),
         (speed_between(start, end) * settings.days_per_year).alias("speed"),
     )
+    # Marking one segment per stake and group counts the stakes without another shuffle.
+    number = F.row_number().over(Window.partitionBy("stake_id", "season_year", "season").orderBy("days"))
     return aggregate_with_medians(
-        segments,
+        segments.withColumn("counts_stake", number == 1).drop("stake_id"),
         ["glacier", "season_year", "season"],
         {"median_speed_m_per_year": "speed"},
         F.count("*").alias("n_segments"),
-        F.count_distinct("stake_id").alias("n_stakes"),
+        F.count_if("counts_stake").alias("n_stakes"),
         (settings.days_per_year * F.sum("length") / F.sum("days")).alias("mean_speed_m_per_year"),
         max_gathered=settings.crowded_rows,
     )
@@ -56,9 +58,8 @@ def speed_changes(tracks: DataFrame, lookback: int = 4, factor: float = 2.0, min
     recent = Window.partitionBy("stake_id").orderBy("date_end").rowsBetween(-lookback, -1)
     usual = F.when(F.count("*").over(recent) == lookback, F.sum("length").over(recent) / F.sum("days").over(recent))
     speed = F.col("length") / F.col("days")
-    return segments.select("stake_id", "date_start", "date_end", speed.alias("speed"), usual.alias("usual_speed")).where(
-        (F.col("speed") > min_speed) & (F.col("speed") > factor * F.col("usual_speed"))
-    )
+    paces = segments.select("stake_id", "date_start", "date_end", speed.alias("speed"), usual.alias("usual_speed"))
+    return paces.where((F.col("speed") > min_speed) & (F.col("speed") > factor * F.col("usual_speed")))
 
 
 def yearly_positions(tracks: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def clipped_glacier_speed(tracks: DataFrame, settings: Settings = DEFAULTS, sigm
             reach = sigmas * row["std_speed"] * _CLIP_SLACK
             low, high = row["mean_speed"] - reach, row["mean_speed"] + reach
             if row["slowest"] < row["fastest"] and (row["slowest"] < low or row["fastest"] > high):
-                tighter[row["glacier"]] = _Clip(max(low, row["slowest"]), min(high, row["fastest"]), row["n_rounds"] + 1)
+                bounds = max(low, row["slowest"]), min(high, row["fastest"])
+                tighter[row["glacier"]] = _Clip(*bounds, passes=row["n_rounds"] + 1)
         if not tighter:
             return summary.drop("slowest", "fastest")
         clips |= tighter

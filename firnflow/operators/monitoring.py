@@ -63,8 +63,8 @@ def replacement_chains(notes: DataFrame, settings: Settings = DEFAULTS) -> DataF
     In every pass a walk jumps to wherever the walk of its current stake has got to, so a chain of n links
     takes about log2(n) passes. If a pass finishes no walk, the open ones all lead into loops.
     """
-    walks = replacements(notes, settings).withColumns({"root_id": F.col("predecessor_id"), "depth": F.lit(1).cast("long")})
-    walks, progress = measured(walks.withColumn("is_done", F.lit(False)), n_open=F.count("*"))
+    first_link = {"root_id": F.col("predecessor_id"), "depth": F.lit(1).cast("long"), "is_done": F.lit(False)}
+    walks, progress = measured(replacements(notes, settings).withColumns(first_link), n_open=F.count("*"))
     passes = 0
     while progress["n_open"]:
         n_open, passes = progress["n_open"], passes + 1

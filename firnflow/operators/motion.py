@@ -136,3 +136,34 @@ def regression_velocity(tracks: DataFrame) -> DataFrame:
         *(above(F.max(f"chord_{axis}") + tilts[axis], _SLOPE_RESOLUTION).alias(f"v{axis}") for axis in "xy"),
         above(F.sqrt(F.greatest(unexplained, F.lit(0.0))), _RESIDUAL_RESOLUTION).alias("residual_m"),
     )
+
+
+def spot_velocity(tracks: DataFrame, chains: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One velocity per spot, from the segments of all the stakes that have stood there in turn.
+
+    A spot is named after its first stake, as ``replacement_chains`` traces it. A stake that replaces none,
+    or whose chain is a loop, has a spot of its own. The jump from one stake to the next is not motion and
+    does not count.
+    """
+    track = F.col("track")
+    first, last = track[0], last_of(track)
+    stakes = tracks.select(
+        "stake_id",
+        (F.size(track) - 1).alias("n_segments"),
+        first["fix_date"].alias("first_date"),
+        last["fix_date"].alias("last_date"),
+        *((last[axis] - first[axis]).alias(f"d{axis}") for axis in "xy"),
+    )
+    days = F.when(F.sum("n_segments") >= settings.min_segments, F.sum(F.datediff("last_date", "first_date")))
+    return (
+        stakes.join(chains.select("stake_id", "root_id"), "stake_id", "left")
+        .groupBy(F.coalesce("root_id", "stake_id").alias("spot_id"))
+        .agg(
+            F.count("*").alias("n_stakes"),
+            F.max(F.struct("last_date", "stake_id"))["stake_id"].alias("latest_stake_id"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_segments").alias("n_segments"),
+            *((F.sum(f"d{axis}") / days).alias(f"v{axis}") for axis in "xy"),
+        )
+    )

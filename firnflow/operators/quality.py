@@ -7,7 +7,7 @@ from firnflow.functions.dates import SEASON_START_MONTH, days_between
 from firnflow.functions.geometry import vertex
 from firnflow.functions.labels import campaign_of, first_year_of
 from firnflow.functions.numeric import distance, planar_length
-from firnflow.functions.tracks import array_median, bind
+from firnflow.functions.tracks import array_median, bind, speed_between
 from firnflow.operators.verdicts import DUPLICATE_DATE, KEPT, OUTLIER, verdict_counts
 from firnflow.scale.crowding import split_crowded
 from firnflow.scale.medians import aggregate_with_medians
@@ -44,7 +44,7 @@ def copied_files(fixes: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.count("*").alias("n_fixes"), fingerprint.alias("fingerprint"), F.min("received_at").alias("arrival"))
     )
-    originals, _ = as_lookup(
+    originals = as_lookup(
         files.groupBy("n_fixes", "fingerprint")
         .agg(F.min(F.struct("arrival", "source_file"))["source_file"].alias("original_file"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
@@ -84,7 +84,7 @@ def _spread_of_small_days(fixes: DataFrame) -> DataFrame:
 def _spread_of_large_days(fixes: DataFrame, settings: Settings) -> DataFrame:
     spots = checkpointed(fixes.distinct().drop("fix_id"))
     limit = settings.crowded_rows
-    centres, _ = as_lookup(aggregate_with_medians(spots, _DAY, {"centre_x": "x", "centre_y": "y"}, max_gathered=limit))
+    centres = as_lookup(aggregate_with_medians(spots, _DAY, {"centre_x": "x", "centre_y": "y"}, max_gathered=limit))
     offset = planar_length(F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y"))
     return aggregate_with_medians(
         spots.join(centres, _DAY).select(*_DAY, offset.alias("offset")),
@@ -117,11 +117,34 @@ def height_jumps(tracks: DataFrame, max_deviation_m: float = 25.0) -> DataFrame:
     return (
         tracks.withColumn("median_z", median)
         .select("stake_id", "median_z", F.inline("track"))
-        .select("fix_id", "stake_id", "fix_date", "z", "median_z", (F.col("z") - F.col("median_z")).alias("deviation_m"))
+        .select("fix_id", "stake_id", "fix_date", "z", "median_z")
+        .withColumn("deviation_m", F.col("z") - F.col("median_z"))
         .where(F.abs("deviation_m") > max_deviation_m)
     )
 
 
+def swapped_axis_fixes(verdicts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Outliers that would pass the speed rule with x and y exchanged.
+
+    Either the outlier or its anchor was typed into the wrong columns. Many outliers against one anchor point
+    to the anchor.
+    """
+    swapped = F.struct("fix_date", F.col("y").alias("x"), F.col("x").alias("y"))
+    return (
+        verdicts.where(F.col("verdict") == OUTLIER)
+        .select(
+            "fix_id",
+            "stake_id",
+            "fix_date",
+            F.col("anchor.fix_id").alias("anchor_fix_id"),
+            "speed",
+            speed_between(F.col("anchor"), swapped).alias("swapped_speed"),
+        )
+        .where(F.col("swapped_speed") <= settings.max_speed)
+        .distinct()
+    )
+
+
 def mislabelled_fixes(verdicts: DataFrame, max_distance_m: float = 2.0, max_days: int = 7) -> DataFrame:
     """Outliers that lie next to another stake's kept fix of about the same day, with the nearest such fix."""
     fix = F.struct("fix_id", "stake_id", "fix_date", "x", "y")

@@ -51,7 +51,7 @@ def _number_in_blocks(rows: DataFrame) -> DataFrame:
         .withColumn("block", F.spark_partition_id())
     )
     earlier = Window.partitionBy("stake_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts, _ = as_lookup(
+    starts = as_lookup(
         blocks.groupBy("stake_id", "block")
         .agg(F.count("*").alias("n_rows"), F.max(point()).alias("last_point"))
         .select(

@@ -46,7 +46,8 @@ def _medians(offsets: np.ndarray, days: np.ndarray, values: np.ndarray, max_slop
             step = max_slopes // n_pairs
             for first in range(0, len(members), step):
                 a, b = points[first : first + step, earlier], points[first : first + step, later]
-                medians[members[first : first + step]] = np.median((values[b] - values[a]) / (days[b] - days[a]), axis=1)
+                slopes = (values[b] - values[a]) / (days[b] - days[a])
+                medians[members[first : first + step]] = np.median(slopes, axis=1)
     return medians
 
 

@@ -23,7 +23,7 @@ def suspect_first_fixes(cleaning: Cleaning) -> DataFrame:
     settings = cleaning.settings
     rows = cleaning.ordinary.select(*FIX_COLUMNS)
     if cleaning.crowded is not None:
-        first_days, _ = as_lookup(cleaning.crowded.groupBy("stake_id").agg(F.min("fix_date").alias("fix_date")))
+        first_days = as_lookup(cleaning.crowded.groupBy("stake_id").agg(F.min("fix_date").alias("fix_date")))
         later = cleaning.crowded.join(first_days, ["stake_id", "fix_date"], "left_anti")
         for history in (cleaning.crowded, later):
             rows = rows.unionByName(kept_fixes(history, [settings.max_speed]).select(*FIX_COLUMNS))
@@ -99,7 +99,7 @@ def _ordinary_trials(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame
 
 
 def _crowded_trials(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame:
-    kept, _ = as_lookup(kept_fixes(fixes, max_speeds).select("stake_id", "fix_date", "max_speed", point().alias("kept")))
+    kept = as_lookup(kept_fixes(fixes, max_speeds).select("stake_id", "fix_date", "max_speed", point().alias("kept")))
     uncleaned = fixes.groupBy("stake_id").agg(F.count("*").alias("n_rows"), F.max(point()).alias("last_fix"))
     return (
         fixes.join(kept, ["stake_id", "fix_date"])

@@ -1,4 +1,7 @@
-"""From the text cells of field sheets to typed measurements, the visit log and the rejected rows."""
+"""From the text cells of field sheets to typed measurements, the visit log and the rejected rows.
+
+``read_cells`` does all the parsing. The three tables are views of its result, so they cannot disagree.
+"""
 
 from collections.abc import Sequence
 
@@ -7,108 +10,106 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.dates import normalize_date, parse_date
 from firnflow.functions.labels import file_labels, glacier_of
-from firnflow.functions.text import is_blank, mentions, parse_number, trimmed
+from firnflow.functions.text import mentions, parse_number, trimmed
 from firnflow.schemas import CELLS, require_columns
 from firnflow.settings import DEFAULTS, Settings
 
 BAD_DATE = "bad_date"
 
-_LOG_COLUMNS = ("source_file", "sheet_name", "stake_cell", "date_cell")
-_POSITION_COLUMNS = (*_LOG_COLUMNS, "x_cell", "y_cell")
+# The cells that an input may lack if only the visit log is wanted from it.
+OPTIONAL_FOR_LOG = ("x_cell", "y_cell", "z_cell", "comment_cell")
 
 
-def read_cells(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of the survey sheets with their cells read. Absent cell columns count as empty.
+def read_cells(
+    sheet_rows: DataFrame, settings: Settings = DEFAULTS, optional: Sequence[str] = ("comment_cell",)
+) -> DataFrame:
+    """The rows of the survey sheets with their cells read. An absent ``optional`` column counts as empty.
 
     Adds ``stake_id``, ``date``, ``x``, ``y``, ``z`` and ``reason``, the first thing that keeps the row from
-    being a measurement. Every other function here starts from this one, so they cannot disagree.
+    being a measurement.
+
+    Raises:
+        MissingColumnError: If any other cell column is absent.
     """
+    required = ["source_file", "sheet_name", *(name for name in CELLS if name not in optional)]
+    require_columns(sheet_rows, required, "sheet rows")
     absent = {name: F.lit(None).cast("string") for name in CELLS if name not in sheet_rows.columns}
-    values = {
-        "stake_id": trimmed(F.col("stake_cell")),
-        "date": parse_date(F.col("date_text")),
-        **{axis: parse_number(F.col(f"{axis}_cell")) for axis in "xyz"},
-    }
+    texts = {f"{name}_text": trimmed(F.col(f"{name}_cell")) for name in ("stake", "x", "y", "z")}
+    texts["date_text"] = normalize_date(F.col("date_cell"), settings)
+    values = F.struct(
+        F.col("stake_text").alias("stake_id"),
+        parse_date(F.col("date_text")).alias("date"),
+        *(parse_number(F.col(f"{axis}_text")).alias(axis) for axis in "xyz"),
+        *((F.coalesce(f"{name}_text", F.lit("")) == "").alias(f"lacks_{name}") for name in ("stake", "date", "x", "y")),
+    )
     reason = (
-        F.when(is_blank(F.col("stake_cell")), "no_stake_id")
-        .when(is_blank(F.col("x_cell")) | is_blank(F.col("y_cell")), "no_position")
-        .when(F.col("x").isNull() | F.col("y").isNull(), "bad_coordinate")
-        .when(is_blank(F.col("date_cell")), "no_date")
-        .when(F.col("date").isNull(), BAD_DATE)
+        F.when(F.col("lacks_stake"), "no_stake_id")
+        .when(F.col("lacks_x") | F.col("lacks_y"), "no_position")
+        .when(F.isnull("x") | F.isnull("y"), "bad_coordinate")
+        .when(F.col("lacks_date"), "no_date")
+        .when(F.isnull("date"), BAD_DATE)
     )
-    # Inlining the values from a generator keeps Spark from repeating the parsing in every filter on them.
-    parsed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+    # Filters cannot move below a generator. Without one, Spark would repeat the parsing inside each of them.
     return (
         sheet_rows.where(F.col("sheet_name").isin(*settings.sheets))
         .withColumns(absent)
-        .withColumn("date_text", normalize_date(F.col("date_cell"), settings))
-        .select("*", parsed)
+        .withColumns(texts)
+        .withColumn("values", values)
+        .select(*sheet_rows.columns, *absent, F.inline(F.array("values")))
         .withColumn("reason", reason)
     )
 
 
-def load_measurements(
-    sheet_rows: DataFrame, settings: Settings = DEFAULTS, place: Sequence[str] = ("row_id",)
-) -> DataFrame:
+def measurements(cells: DataFrame, settings: Settings = DEFAULTS, place: Sequence[str] = ("row_id",)) -> DataFrame:
     """One typed row per sheet row with an id, a readable date and numeric x and y. The height may be missing.
 
     The glacier comes from the id and the campaign from the file name, never from the sheet or the date.
     ``place`` names the columns that locate a row; they are copied.
     """
-    require_columns(sheet_rows, [*place, *_POSITION_COLUMNS, "z_cell"], "sheet rows")
-    return (
-        read_cells(sheet_rows, settings)
-        .where(F.col("reason").isNull())
-        .select(
-            *place,
-            "stake_id",
-            F.col("date_cell").alias("date_raw"),
-            "x",
-            "y",
-            "z",
-            "date",
-            glacier_of("stake_id", settings).alias("glacier"),
-            "source_file",
-            *file_labels("source_file", settings),
-        )
+    require_columns(cells, place, "sheet rows")
+    return cells.where(F.isnull("reason")).select(
+        *place,
+        "stake_id",
+        F.col("date_cell").alias("date_raw"),
+        "x",
+        "y",
+        "z",
+        "date",
+        glacier_of("stake_id", settings).alias("glacier"),
+        "source_file",
+        *file_labels("source_file", settings),
     )
 
 
-def load_monitoring_log(
-    sheet_rows: DataFrame, settings: Settings = DEFAULTS, place: Sequence[str] = ("row_id",)
-) -> DataFrame:
-    """One row per visit to a stake, with or without a position. The comment, x and y columns are optional."""
-    require_columns(sheet_rows, [*place, *_LOG_COLUMNS], "sheet rows")
+def monitoring_log(cells: DataFrame, settings: Settings = DEFAULTS, place: Sequence[str] = ("row_id",)) -> DataFrame:
+    """One row per visit to a stake, with or without a position, flagging reports of lost and new stakes."""
+    require_columns(cells, place, "sheet rows")
     comment = F.col("comment_cell")
-    return (
-        read_cells(sheet_rows, settings)
-        .where(F.col("stake_id") != "")
-        .select(
-            *place,
-            "stake_id",
-            "date",
-            "source_file",
-            *file_labels("source_file", settings),
-            F.coalesce(trimmed(comment), F.lit("")).alias("gps_comment"),
-            F.col("reason").isNull().alias("has_measurement"),
-            mentions(comment, settings.lost_marker).alias("is_lost"),
-            mentions(comment, settings.new_marker).alias("is_new"),
-        )
+    return cells.where(~F.col("lacks_stake")).select(
+        *place,
+        "stake_id",
+        "date",
+        "source_file",
+        *file_labels("source_file", settings),
+        F.coalesce(trimmed(comment), F.lit("")).alias("gps_comment"),
+        F.isnull("reason").alias("has_measurement"),
+        mentions(comment, settings.lost_marker).alias("is_lost"),
+        mentions(comment, settings.new_marker).alias("is_new"),
     )
 
 
-def rejected_rows(sheet_rows: DataFrame, settings: Settings = DEFAULTS, place: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The rows of the survey sheets that give no measurement, untouched, with the ``reason``."""
+def rejected_rows(cells: DataFrame, place: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The rows that give no measurement, untouched, with the ``reason``."""
     copied = [*place, "source_file", "sheet_name", "row_index", "stake_cell", "date_cell", "x_cell", "y_cell"]
-    require_columns(sheet_rows, copied, "sheet rows")
-    return read_cells(sheet_rows, settings).where(F.col("reason").isNotNull()).select(*copied, "reason")
+    require_columns(cells, copied, "sheet rows")
+    return cells.where(F.isnotnull("reason")).select(*copied, "reason")
 
 
 def parse_survey_dates(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every distinct date cell, how it is normalised and read, and how many rows hold it."""
     require_columns(sheet_rows, ["date_cell"], "sheet rows")
     return (
-        sheet_rows.where(F.col("date_cell").isNotNull())
+        sheet_rows.where(F.isnotnull("date_cell"))
         .groupBy("date_cell")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("normalized", normalize_date(F.col("date_cell"), settings))

@@ -47,7 +47,9 @@ def _retained(offsets: np.ndarray, x: np.ndarray, y: np.ndarray, tolerance_m: fl
     return retained
 
 
-def _distance_to_chord(x: np.ndarray, y: np.ndarray, point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _distance_to_chord(
+    x: np.ndarray, y: np.ndarray, point: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> np.ndarray:
     """Distance of each point from the straight piece between its start and end, which may coincide."""
     chord_x, chord_y = x[end] - x[start], y[end] - y[start]
     point_x, point_y = x[point] - x[start], y[point] - y[start]

@@ -85,7 +85,7 @@ def stake_networks(tracks: DataFrame, hop_m: float = 150.0) -> DataFrame:
 
     placed = in_cells(_as("target", stakes), side).select("target.stake_id", *CELL)
     members = checkpointed(label_components(placed, links))
-    networks, _ = as_lookup(
+    networks = as_lookup(
         members.groupBy(CELL).agg(F.min("stake_id").alias("network_id"), F.count("*").alias("n_stakes"))
     )
     return members.join(networks, CELL).select("stake_id", "network_id", "n_stakes")

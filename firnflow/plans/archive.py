@@ -111,11 +111,11 @@ class FixArchive:
         """
         require_columns(holdout, ["fix_id", *FIX_VALUES], "hold-out fixes")
         candidates = holdout.groupBy(_SAME_FIX).agg(F.min(F.struct("fix_id", "z", "source_file")).alias("first"))
-        candidates, _ = as_lookup(candidates.select(*_SAME_FIX, "first.*"))
         archived = self.fixes()
-        known = archived.join(candidates, _SAME_FIX, "left_semi").select(_SAME_FIX).distinct()
-        added, _ = as_lookup(candidates.join(known, _SAME_FIX, "left_anti"))
-        if not archived.where(F.col("origin") == origin).join(added, "fix_id", "left_semi").isEmpty():
+        added = checkpointed(
+            candidates.join(archived.select(_SAME_FIX).distinct(), _SAME_FIX, "left_anti").select(*_SAME_FIX, "first.*")
+        )
+        if not added.join(archived.where(F.col("origin") == origin), "fix_id", "left_semi").isEmpty():
             raise ValueError(f"Origin {origin!r} already has other fixes with these ids; choose a new origin")
         self._write(added, origin, self._last_step() + 1)
 
@@ -144,10 +144,10 @@ class FixArchive:
             changes = self._fixes.changes(after=done, until=due)
             owners_before = self.fixes(done).join(changes, _KEY, "left_semi").select("stake_id")
             owners_after = changes.where(~F.col("change_kind").eqNullSafe("delete")).select("stake_id")
-            touched, _ = as_lookup(owners_before.union(owners_after).distinct())
-            fresh = self._velocities_of(checkpointed(self.fixes(due).join(touched, "stake_id", "left_semi")))
+            touched = checkpointed(owners_before.union(owners_after).distinct())
+            fresh = self._velocities_of(checkpointed(self.fixes(due).join(as_lookup(touched), "stake_id", "left_semi")))
             flags = {"touched": F.lit(True), IS_REMOVED: F.isnull("n_segments")}
-            self._velocities.write(touched.hint("merge").join(fresh, "stake_id", "left").withColumns(flags), due)
+            self._velocities.write(touched.join(fresh, "stake_id", "left").withColumns(flags), due)
         return self._velocities.read()
 
     def _velocities_of(self, fixes: DataFrame) -> DataFrame:
@@ -160,9 +160,9 @@ class FixArchive:
         return step
 
     def _write(self, rows: DataFrame, origin: str, step: int) -> None:
-        rows = rows.withColumns({"origin": F.lit(origin), "campaign": campaign_of("source_file", self.settings)})
-        columns = {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind) for name, kind in _ARCHIVE.items()}
-        self._fixes.write(rows.withColumns(columns), step)
+        blanks = {name: F.lit(None).cast(kind) for name, kind in _ARCHIVE.items() if name not in rows.columns}
+        labels = {"origin": F.lit(origin), "campaign": campaign_of("source_file", self.settings)}
+        self._fixes.write(rows.withColumns(blanks | labels), step)
 
 
 def _next_step(table: StoredTable) -> int:

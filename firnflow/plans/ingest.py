@@ -7,89 +7,118 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firnflow.operators import sheets
 from firnflow.scale.concurrent import run_together
-from firnflow.scale.workspace import staged
+from firnflow.scale.workspace import checkpointed, measured
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.parquet_tables import replace_table
 from firnflow.sources.workbooks import IGNORED, OK, decode_workbooks, file_verdicts, sheet_cells
 
 logger = logging.getLogger(__name__)
 
-SHEET_PLACE = ("folder", "sheet_name", "row_index")
 PARTITIONS = {"measurements": ("folder", "campaign"), "monitoring_log": ("folder",)}
 
-_MEASUREMENT_COLUMNS = (
-    *("folder", "source_file", "sheet_name", "row_index"),
-    *("stake_id", "date", "x", "y", "z", "glacier", "campaign", "phase", "source_order"),
-)
+_SHEET_PLACE = ("folder", "sheet_name", "row_index")
+_MEASURED_VALUES = ("stake_id", "date", "x", "y", "z", "glacier", "campaign", "phase", "source_order")
 
 
 class WorkbookTables(NamedTuple):
-    """What loading workbooks yields. The field names are the names of the stored tables."""
+    """What loading workbooks yields. The field names are the names of the stored tables.
+
+    The ``ledger`` has each workbook's verdict and its counts of measurements and rejected rows.
+    """
 
     measurements: DataFrame
     monitoring_log: DataFrame
     quarantined_rows: DataFrame
     quarantined_workbooks: DataFrame
+    ledger: DataFrame
 
 
 def store_measurements(sheet_rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the measurements among raw sheet rows, separated by campaign, and warn of unreadable dates."""
-    measurements = sheets.load_measurements(sheet_rows, settings)
-    jobs = {
-        "stored": partial(replace_table, measurements, folder, "measurements", ["campaign"]),
-        "warning": partial(_warn_of_bad_dates, sheets.read_cells(sheet_rows, settings)),
-    }
-    return run_together(sheet_rows.sparkSession, jobs)["stored"]
+    dates = Observation()
+    cells = sheets.read_cells(sheet_rows, settings).observe(dates, _count_bad_dates().alias("n_bad_dates"))
+    stored = replace_table(sheets.measurements(cells, settings), folder, "measurements", ["campaign"])
+    _warn_of_bad_dates(**dates.get)
+    return stored
 
 
 def store_monitoring_log(sheet_rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the visit log of raw sheet rows."""
-    return replace_table(sheets.load_monitoring_log(sheet_rows, settings), folder, "monitoring_log")
+    """Store the visit log of raw sheet rows, which need not have coordinate or comment columns."""
+    cells = sheets.read_cells(sheet_rows, settings, sheets.OPTIONAL_FOR_LOG)
+    return replace_table(sheets.monitoring_log(cells, settings), folder, "monitoring_log")
 
 
 def store_rejected_rows(sheet_rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the raw sheet rows that give no measurement."""
-    return replace_table(sheets.rejected_rows(sheet_rows, settings), folder, "quarantined_rows")
+    return replace_table(sheets.rejected_rows(sheets.read_cells(sheet_rows, settings)), folder, "quarantined_rows")
 
 
-def usable_rows(decoded: DataFrame) -> DataFrame:
-    """The sheet rows of the sound workbooks, with their ``folder`` and ``source_file``."""
-    return sheet_cells(decoded.where(F.col("verdict") == OK)).withColumns(
-        {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
-    )
+def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> WorkbookTables:
+    """Open each workbook and parse each cell once. A file with any defect gives no rows, even from a sound sheet.
 
+    Args:
+        files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
+    """
+    decoded = checkpointed(decode_workbooks(files, settings))
+    cells, dates = measured(_usable_cells(decoded, settings), n_bad_dates=_count_bad_dates())
+    _warn_of_bad_dates(**dates)
+    return _sort_into_tables(decoded, cells, settings)
 
-def workbook_tables(decoded: DataFrame, settings: Settings = DEFAULTS) -> WorkbookTables:
-    """Sort decoded workbooks into tables. A file with any defect gives no rows, not even from a sound sheet."""
-    rows = usable_rows(decoded)
-    return WorkbookTables(
-        measurements=sheets.load_measurements(rows, settings, SHEET_PLACE).select(*_MEASUREMENT_COLUMNS),
-        monitoring_log=sheets.load_monitoring_log(rows, settings, SHEET_PLACE),
-        quarantined_rows=sheets.rejected_rows(rows, settings, ["folder"]),
-        quarantined_workbooks=file_verdicts(decoded).where(~F.col("verdict").isin(OK, IGNORED)),
-    )
 
+def workbook_schemas(files: DataFrame, settings: Settings = DEFAULTS) -> dict[str, dict[str, str]]:
+    """The columns of each table of ``load_workbooks``, found without reading anything."""
+    decoded = decode_workbooks(files, settings)
+    tables = _sort_into_tables(decoded, _usable_cells(decoded, settings), settings)
+    return {name: dict(rows.dtypes) for name, rows in tables._asdict().items()}
 
-def ingest_workbooks(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> WorkbookTables:
-    """Open each workbook once, store the resulting tables in the folder, and return them as stored.
 
-    Args:
-        files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
-    """
-    tables = workbook_tables(staged(decode_workbooks(files, settings), "decoded-workbooks"), settings)
+def ingest_workbooks(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> WorkbookTables:
+    """Store the tables of ``load_workbooks`` in the folder, and return them as stored."""
     jobs = {
         name: partial(replace_table, rows, folder, name, PARTITIONS.get(name, ()))
-        for name, rows in tables._asdict().items()
+        for name, rows in load_workbooks(files, settings)._asdict().items()
     }
-    stored = run_together(files.sparkSession, {**jobs, "warning": partial(_warn_of_bad_dates, tables.quarantined_rows)})
-    return WorkbookTables(*(stored[name] for name in jobs))
+    return WorkbookTables(**run_together(files.sparkSession, jobs))
+
+
+def _usable_cells(decoded: DataFrame, settings: Settings) -> DataFrame:
+    rows = sheet_cells(decoded.where(F.col("verdict") == OK)).withColumns(
+        {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
+    )
+    return sheets.read_cells(rows, settings)
+
+
+def _sort_into_tables(decoded: DataFrame, cells: DataFrame, settings: Settings) -> WorkbookTables:
+    workbooks = file_verdicts(decoded).where(F.col("verdict") != IGNORED)
+    outcomes = cells.select("file_path", F.isnull("reason").alias("is_measurement"))
+    ledger = (
+        workbooks.unionByName(outcomes, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.max("verdict").alias("verdict"),
+            F.count_if("is_measurement").alias("n_measurements"),
+            F.count_if(~F.col("is_measurement")).alias("n_rejected"),
+        )
+    )
+    measurements = sheets.measurements(cells, settings, _SHEET_PLACE)
+    return WorkbookTables(
+        measurements=measurements.select("folder", "source_file", "sheet_name", "row_index", *_MEASURED_VALUES),
+        monitoring_log=sheets.monitoring_log(cells, settings, _SHEET_PLACE),
+        quarantined_rows=sheets.rejected_rows(cells, ["folder"]),
+        quarantined_workbooks=workbooks.where(F.col("verdict") != OK),
+        ledger=ledger,
+    )
+
+
+def _count_bad_dates() -> Column:
+    return F.count_if(F.col("reason") == sheets.BAD_DATE)
 
 
-def _warn_of_bad_dates(rows: DataFrame) -> None:
-    if n_rows := rows.where(F.col("reason") == sheets.BAD_DATE).count():
-        logger.warning("%d rows have a position but an unreadable date, and give no measurement", n_rows)
+def _warn_of_bad_dates(n_bad_dates: int = 0) -> None:
+    if n_bad_dates:
+        logger.warning("%d rows have a position but an unreadable date, and give no measurement", n_bad_dates)

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning
 from firnflow.operators.verdicts import OUTLIER
 from firnflow.plans.ingest import ingest_workbooks
 from firnflow.scale.concurrent import run_together
-from firnflow.scale.workspace import checkpointed, staged
+from firnflow.scale.workspace import checkpointed
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks import csv_tables
@@ -33,6 +34,14 @@ logger = logging.getLogger(__name__)
 REPORT = "run_report"
 
 
+class _Analysis(NamedTuple):
+    """The three results that take a pass over the fixes. Every output is drawn from their checkpoints."""
+
+    stakes: DataFrame
+    issues: DataFrame
+    counts: DataFrame
+
+
 def survey_run(
     spark: SparkSession,
     folders: WorkbookFolders,
@@ -51,7 +60,8 @@ def survey_run(
     files = (folders if validate else replace(folders, validation=None)).read(spark)
     tables = ingest_workbooks(files, output, settings)
 
-    place = F.struct(F.isnull("source_order").alias("lacks_order"), "source_order", "source_file", "sheet_name", "row_index")
+    lacks_order = F.isnull("source_order").alias("lacks_order")
+    place = F.struct(lacks_order, "source_order", "source_file", "sheet_name", "row_index")
     fixes = tables.measurements.withColumn("fix_id", place).withColumnRenamed("date", "fix_date")
     in_raw, in_validation = F.col("folder") == RAW, F.col("folder") == VALIDATION
     notes = tables.monitoring_log.where(in_raw)
@@ -81,41 +91,42 @@ def archive_run(
     Raises:
         MissingColumnError: Before anything is written, if an input lacks a required column.
     """
-    spark = fixes.sparkSession
-    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
-    observed = validation.first_observations(holdout if validate and holdout is not None else fixes.limit(0))
-    cleaning = Cleaning(fixes, settings)
-    with_status = forecast.with_status(cleaning.histories(), notes, settings)
-    shared = run_together(
-        spark,
-        {
-            "stakes": partial(staged, with_status.join(observed, "stake_id", "left"), "stakes"),
-            "issues": lambda: staged(trajectories.trajectory_issues(cleaning.verdicts()), "issues"),
-            "recent": lambda: checkpointed(coverage.recent_campaign_coverage(fixes, settings)),
-        },
-    )
-    stakes, issues = shared["stakes"], shared["issues"]
+    analysis = _analyse(fixes, notes, holdout if validate else None, settings)
+    stakes = analysis.stakes
     details = validation.validation_details(stakes.where(validation.is_validated(settings)), settings)
-    report = _report(stakes, issues, shared["recent"], settings)
 
     def publish(table: csv_tables.CsvTable, rows: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
         return {table.name: lambda: table.write(rows(), output)}
 
     outputs = {
-        **publish(csv_tables.CAMPAIGN_SUMMARY, lambda: coverage.campaign_summary(fixes, settings)),
         DATASET: lambda: write_layers(map_layers(stakes, details, settings), output),
         **publish(csv_tables.DISPLACEMENTS, lambda: trajectories.displacement_segments(stakes, settings)),
+        **publish(csv_tables.CAMPAIGN_SUMMARY, lambda: coverage.campaign_summary(analysis.counts)),
+        **publish(csv_tables.VALIDATION_SUMMARY, lambda: validation.validation_summary(details, settings)),
         **publish(csv_tables.STAKE_HISTORY, lambda: motion.stake_summary(stakes, settings)),
         **publish(csv_tables.PREDICTIONS, lambda: forecast.position_forecast(stakes, settings)),
-        **publish(csv_tables.ISSUES, lambda: issues),
-        **publish(csv_tables.VALIDATION_SUMMARY, lambda: validation.validation_summary(details, settings)),
         **publish(csv_tables.VALIDATION_DETAILS, lambda: details),
+        **publish(csv_tables.ISSUES, lambda: analysis.issues),
     }
+    report = _report(analysis, settings)
     replace_table(report.limit(0), output, REPORT)
-    run_together(spark, outputs, on_published)
+    run_together(fixes.sparkSession, outputs, on_published)
     return replace_table(report, output, REPORT)
 
 
+def _analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame | None, settings: Settings) -> _Analysis:
+    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
+    observed = validation.first_observations(fixes.limit(0) if holdout is None else holdout)
+    cleaning = Cleaning(fixes, settings)
+    plans = _Analysis(
+        stakes=forecast.with_status(cleaning.histories(), notes, settings).join(observed, "stake_id", "left"),
+        issues=trajectories.trajectory_issues(cleaning.verdicts()),
+        counts=coverage.campaign_counts(fixes, settings),
+    )
+    jobs = {name: partial(checkpointed, rows) for name, rows in plans._asdict().items()}
+    return _Analysis(**run_together(fixes.sparkSession, jobs))
+
+
 def map_layers(stakes: DataFrame, details: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """The four layers by their stored names, from the rows of ``with_status`` and ``validation_details``."""
     forecasts = forecast.position_forecast(stakes, settings)
@@ -128,7 +139,9 @@ def map_layers(stakes: DataFrame, details: DataFrame, settings: Settings = DEFAU
     return dict(zip(LAYER_NAMES, features))
 
 
-def _report(stakes: DataFrame, issues: DataFrame, recent: DataFrame, settings: Settings) -> DataFrame:
+def _report(analysis: _Analysis, settings: Settings) -> DataFrame:
+    stakes, issues, counts = analysis
+    recent = coverage.recent_campaign_coverage(counts.select(F.map_keys("counts").alias("seen")), settings)
     miss = F.when(validation.is_validated(settings), validation.miss_distance(settings))
     totals = stakes.agg(
         F.count("*").alias("n_stakes"),

@@ -13,7 +13,7 @@ def file_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_campaign_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many stakes were measured in every one of the most recent campaigns."""
-    return coverage.recent_campaign_coverage(inputs.fixes(spark, folder))
+    return coverage.recent_campaign_coverage(coverage.campaigns_seen(inputs.fixes(spark, folder)))
 
 
 def campaign_gaps(spark: SparkSession, folder: str) -> DataFrame:

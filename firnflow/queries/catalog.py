@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firnflow.queries import archive, campaigns, estimates, forecasts, ice, loading, publishing, quality, streams, tracks
+from firnflow.queries import (
+    archive,
+    campaigns,
+    estimates,
+    forecasts,
+    ice,
+    loading,
+    publishing,
+    quality,
+    streams,
+    tracks,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

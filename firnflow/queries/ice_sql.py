@@ -76,7 +76,8 @@ FROM paths p LEFT JOIN grid g ON g.cell_x = floor(x / 250) AND g.cell_y = floor(
 
 NEIGHBOUR_VELOCITY = f"""{WITH_CLEANING},
 nearest AS (
-    SELECT a.stake_id, b.stake_id AS other, {apart("a", "b")} AS metres, 1 / greatest(metres, 1) ** 2 AS weight, b.vx, b.vy
+    SELECT a.stake_id, b.stake_id AS other, {apart("a", "b")} AS metres,
+        1 / greatest(metres, 1) ** 2 AS weight, b.vx, b.vy
     FROM velocities a JOIN velocities b ON b.x BETWEEN a.x - 501 AND a.x + 501
     WHERE a.vx IS NULL AND b.vx IS NOT NULL AND metres <= 500
     QUALIFY row_number() OVER (PARTITION BY a.stake_id ORDER BY metres, other) <= 5

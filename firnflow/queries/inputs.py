@@ -28,12 +28,12 @@ def notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of field sheets, with every cell still text."""
-    return read_table(spark, folder, "sheet_rows")
+    return on_all_cores(read_table(spark, folder, "sheet_rows"))
 
 
 def workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The field files, packed in a table."""
-    return on_all_cores(read_table(spark, folder, "workbooks"), "file_path")
+    return on_all_cores(read_table(spark, folder, "workbooks"))
 
 
 def workbook_folders(spark: SparkSession, folder: str) -> WorkbookFolders:

@@ -61,8 +61,10 @@ segments AS (
 velocities AS (
     SELECT stake_id, {GLACIER} AS glacier, max(seq) - 1 AS n_segments, max(fix_date) AS last_kept_date,
         arg_max(kept.x, seq) AS x, arg_max(kept.y, seq) AS y,
-        if(n_segments >= 2, (arg_max(kept.x, seq) - arg_min(kept.x, seq)) / (max(fix_date) - min(fix_date)), NULL) AS vx,
-        if(n_segments >= 2, (arg_max(kept.y, seq) - arg_min(kept.y, seq)) / (max(fix_date) - min(fix_date)), NULL) AS vy,
+        if(n_segments >= 2, (arg_max(kept.x, seq) - arg_min(kept.x, seq)) / (last_kept_date - min(fix_date)), NULL)
+            AS vx,
+        if(n_segments >= 2, (arg_max(kept.y, seq) - arg_min(kept.y, seq)) / (last_kept_date - min(fix_date)), NULL)
+            AS vy,
         365 * {length("vx", "vy")} AS speed_m_per_year
     FROM kept GROUP BY stake_id
 ),

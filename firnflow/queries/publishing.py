@@ -5,9 +5,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firnflow.operators import coverage, layers, trajectories, validation
+from firnflow.operators import coverage, layers, motion, trajectories, validation
+from firnflow.operators.cleaning import Cleaning
 from firnflow.plans import survey
-from firnflow.queries import forecasts, inputs, tracks
+from firnflow.queries import forecasts, inputs
 from firnflow.scale.workspace import checkpointed, scratch_folder
 from firnflow.settings import Settings
 from firnflow.sinks import csv_tables
@@ -31,22 +32,25 @@ def trajectory_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return how well each stake is covered in each campaign."""
-    return _published(csv_tables.CAMPAIGN_SUMMARY, coverage.campaign_summary(inputs.fixes(spark, folder)))
+    counts = checkpointed(coverage.campaign_counts(inputs.fixes(spark, folder)))
+    return _published(csv_tables.CAMPAIGN_SUMMARY, coverage.campaign_summary(counts))
 
 
 def export_displacements(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the cleaned segments, at fixed precision."""
-    return _published(csv_tables.DISPLACEMENTS, tracks.displacement_segments(spark, folder))
+    tracks = Cleaning(inputs.fixes(spark, folder), in_id_order=True).tracks()
+    return _published(csv_tables.DISPLACEMENTS, trajectories.displacement_segments(tracks))
 
 
 def export_stake_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the stake summaries, at fixed precision."""
-    return _published(csv_tables.STAKE_HISTORY, tracks.stake_summary(spark, folder))
+    histories = Cleaning(inputs.fixes(spark, folder), in_id_order=True).histories()
+    return _published(csv_tables.STAKE_HISTORY, motion.stake_summary(histories))
 
 
 def export_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the forecast positions, to the millimetre."""
-    return _published(csv_tables.PREDICTIONS, forecasts.position_forecast(spark, folder))
+    return _published(csv_tables.PREDICTIONS, checkpointed(forecasts.position_forecast(spark, folder)))
 
 
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:

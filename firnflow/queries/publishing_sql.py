@@ -18,7 +18,8 @@ SELECT stake_id, 'ONLY_ONE_POINT', min(fix_date), 'single measurement' FROM fixe
 
 CAMPAIGN_SUMMARY = f"""WITH {VISITS},
 grid AS (
-    SELECT stake_id, unnest((SELECT list(campaign) FROM campaigns)) AS campaign FROM (SELECT DISTINCT stake_id FROM fixes)
+    SELECT stake_id, unnest((SELECT list(campaign) FROM campaigns)) AS campaign
+    FROM (SELECT DISTINCT stake_id FROM fixes)
 )
 SELECT stake_id, campaign, coalesce(n, 0) AS n_measurements,
     CASE WHEN n IS NULL THEN 'NO_DATA' WHEN n = 1 THEN 'ONE_MEASUREMENT' ELSE 'MULTIPLE_MEASUREMENTS' END AS status

@@ -36,6 +36,11 @@ def suspect_first_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return sensitivity.suspect_first_fixes(inputs.cleaning(spark, folder))
 
 
+def swapped_axis_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers that are explained by easting and northing typed into each other's column."""
+    return quality.swapped_axis_fixes(inputs.cleaning(spark, folder).verdicts())
+
+
 def mislabelled_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers that are probably a neighbour's position under the wrong id."""
     return quality.mislabelled_fixes(inputs.cleaning(spark, folder).verdicts())

@@ -50,7 +50,8 @@ later AS MATERIALIZED (SELECT * FROM fixes QUALIFY fix_date > min(fix_date) OVER
 {kept_of("later", "kept_later")},
 second AS (
     SELECT stake_id, count(*) AS n_kept_without, if(count(*) >= 3, max(fix_date) - min(fix_date), NULL) AS span,
-        (arg_max(x, seq) - arg_min(x, seq)) / span AS vx_without, (arg_max(y, seq) - arg_min(y, seq)) / span AS vy_without
+        (arg_max(x, seq) - arg_min(x, seq)) / span AS vx_without,
+        (arg_max(y, seq) - arg_min(y, seq)) / span AS vy_without
     FROM kept_later GROUP BY stake_id
 )
 SELECT stake_id, fix_id AS first_fix_id, fix_date AS first_date, n_segments + 1 AS n_kept,
@@ -58,6 +59,13 @@ SELECT stake_id, fix_id AS first_fix_id, fix_date AS first_date, n_segments + 1
 FROM kept JOIN velocities USING (stake_id) JOIN second USING (stake_id) WHERE seq = 1 AND n_kept_without >= n_kept
 """
 
+SWAPPED_AXIS_FIXES = f"""{WITH_CLEANING}
+SELECT DISTINCT o.fix_id, o.stake_id, o.fix_date, k.fix_id AS anchor_fix_id, speed,
+    {length("o.y - k.x", "o.x - k.y")} / (o.fix_date - k.fix_date) AS swapped_speed
+FROM judged o ASOF JOIN kept k ON k.stake_id = o.stake_id AND k.fix_date < o.fix_date
+WHERE verdict = 'OUTLIER' AND swapped_speed <= 5
+"""
+
 MISLABELLED_FIXES = f"""{WITH_CLEANING}
 SELECT DISTINCT ON (o.fix_id) o.fix_id, o.stake_id, o.fix_date,
     k.stake_id AS likely_stake_id, k.fix_id AS match_fix_id, {apart("o", "k")} AS distance_m

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firnflow.operators import motion, raw_order, robust_slopes, simplify, trajectories
+from firnflow.operators import monitoring, motion, raw_order, robust_slopes, simplify, trajectories
 from firnflow.queries import inputs
 
 
@@ -51,6 +51,12 @@ def robust_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return robust_slopes.robust_velocity(inputs.tracks(spark, folder))
 
 
+def spot_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """The velocity of each spot, joining the records of the stakes that replaced one another there."""
+    chains = monitoring.replacement_chains(inputs.notes(spark, folder))
+    return motion.spot_velocity(inputs.tracks(spark, folder), chains)
+
+
 def simplify_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The fixes needed to draw each track to half a metre."""
     return simplify.simplify_tracks(inputs.tracks(spark, folder))

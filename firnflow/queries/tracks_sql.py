@@ -1,5 +1,6 @@
 """DuckDB statements of the queries on trajectories and motion."""
 
+from firnflow.queries.campaigns_sql import CHAINS
 from firnflow.queries.inputs_sql import GLACIER, SOURCE_ORDER, WITH_ANALYSIS, WITH_CLEANING
 
 RAW_TRAJECTORIES = f"{WITH_ANALYSIS} SELECT * FROM raw_steps"
@@ -60,3 +61,11 @@ SELECT stake_id, count(*) AS n_pairs,
     median((b.x - a.x) / (b.fix_date - a.fix_date)) AS vx, median((b.y - a.y) / (b.fix_date - a.fix_date)) AS vy
 FROM kept a JOIN kept b USING (stake_id) WHERE a.seq < b.seq GROUP BY stake_id HAVING n_pairs >= 3
 """
+
+SPOT_VELOCITY = f"""{WITH_CLEANING}, {CHAINS}
+SELECT coalesce(root_id, stake_id) AS spot_id, count(DISTINCT stake_id) AS n_stakes,
+    last(stake_id ORDER BY fix_date, stake_id) AS latest_stake_id, min(fix_date) AS first_date,
+    max(fix_date) AS last_date, count(dt_days) AS n_segments,
+    if(n_segments >= 2, sum(dx) / sum(dt_days), NULL) AS vx, if(n_segments >= 2, sum(dy) / sum(dt_days), NULL) AS vy
+FROM kept LEFT JOIN segments USING (stake_id, seq) LEFT JOIN chains USING (stake_id) GROUP BY spot_id
+"""

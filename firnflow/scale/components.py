@@ -29,10 +29,11 @@ def label_components(cells: DataFrame, links: DataFrame, tile_cells: int = FIRST
     while True:
         is_inner = _tile("from", tile_cells) == _tile("to", tile_cells)
         is_proper = (F.col("from_x") != F.col("to_x")) | (F.col("from_y") != F.col("to_y"))
-        links, n = measured(links.where(is_proper).distinct(), inner=F.count_if(is_inner), crossing=F.count_if(~is_inner))
+        links = links.where(is_proper).distinct()
+        links, n = measured(links, inner=F.count_if(is_inner), crossing=F.count_if(~is_inner))
         if n["inner"]:
             by_tile = links.where(is_inner).withColumn("tile", _tile("from", tile_cells)).groupBy("tile")
-            roots, _ = as_lookup(by_tile.applyInArrow(_merge_tile, "node_x long, node_y long, root_x long, root_y long"))
+            roots = as_lookup(by_tile.applyInArrow(_merge_tile, "node_x long, node_y long, root_x long, root_y long"))
             cells = _relabel(cells, "cell", roots)
             links = _relabel(_relabel(links.where(~is_inner), "from", roots), "to", roots)
         if not n["crossing"]:

@@ -1,4 +1,4 @@
-"""Finding the keys that have too many rows for one task, and spreading repeated rows."""
+"""Finding the keys that have too many rows for one task, and spreading work evenly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ def split_crowded(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame,
     ``MAX_LISTED_KEYS`` crowded keys, the split is a filter that reaches the scan. Beyond that it is a join.
     """
     crowded_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    listed = [row[key] for row in crowded_keys.head(MAX_LISTED_KEYS + 1)]
+    listed = [row[key] for row in crowded_keys.orderBy(key).head(MAX_LISTED_KEYS + 1)]
     if not listed:
         return rows, None
     if len(listed) <= MAX_LISTED_KEYS:
         return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
-    crowded_keys, _ = as_lookup(crowded_keys)
+    crowded_keys = as_lookup(crowded_keys)
     return rows.join(crowded_keys, key, "left_anti"), rows.join(crowded_keys, key, "left_semi")
 
 
@@ -39,7 +39,12 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer partitions than the cluster has cores, before costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def for_heavy_work(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Partition few bytes that need much work. Naming the count stops Spark from merging them for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

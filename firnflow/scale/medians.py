@@ -57,10 +57,10 @@ def _brackets(rows: DataFrame, keys: list[str], values: list[str], max_gathered:
         return None
 
     unbounded = F.lit(None).cast("struct<low: double, high: double>")
-    brackets, _ = as_lookup(large.select(*keys, *(unbounded.alias(f"{value}_bracket") for value in values)))
+    brackets = as_lookup(large.select(*keys, *(unbounded.alias(f"{value}_bracket") for value in values)))
     while n_inside > max_gathered:
         narrowed = (_narrowed(value).alias(f"{value}_bracket") for value in values)
-        brackets, _ = as_lookup(rows.join(brackets, keys).groupBy(*keys).agg(*narrowed))
+        brackets = as_lookup(rows.join(brackets, keys).groupBy(*keys).agg(*narrowed))
         n_inside /= _SHRINK_PER_PASS
     return brackets
 

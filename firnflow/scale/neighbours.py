@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import distance, grid_cell, planar_length
-from firnflow.scale.workspace import as_lookup, checkpointed, counted
+from firnflow.scale.workspace import as_lookup, checkpointed, counted, counted_lookup
 
 CELL_CAPACITY = 512
 CELL = ["cell_x", "cell_y"]
@@ -83,7 +83,7 @@ def match_cells(
             .where(F.col("distance").between(*distances))
         )
 
-    crowded, n_crowded = as_lookup(_boxes(targets, cell).where(F.col("box.n") > capacity))
+    crowded, n_crowded = counted_lookup(_boxes(targets, cell).where(F.col("box.n") > capacity))
     if n_crowded == 0:
         return pairs(probes, targets, cell)
 
@@ -98,7 +98,7 @@ def match_cells(
     needs_cut = (box["n"] > capacity) & ((box["min_x"] < box["max_x"]) | (box["min_y"] < box["max_y"]))
     while n_crowded:
         targets = checkpointed(targets.select(*cell, F.col("path").alias("parent"), _child_path(), "target"))
-        boxes, _ = as_lookup(_boxes(targets, [*cell, "parent", "path"]))
+        boxes = as_lookup(_boxes(targets, [*cell, "parent", "path"]))
         probes = probes.select(*cell, F.col("path").alias("parent"), "query").join(boxes, [*cell, "parent"])
         probes, n_crowded = counted(_promising(probes, cell, distances, nearest), needs_cut)
         targets = targets.join(boxes, [*cell, "parent", "path"])

@@ -58,13 +58,18 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def as_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Prepare the side of a join whose other side may have hot keys. Also returns its row count.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the side of a join whose other side may have hot keys.
 
     The rows are checkpointed and weighed. Up to ``BROADCAST_BYTES`` they are broadcast, so the hot side
     is not shuffled at all. Beyond that they enter the join through a shuffle of their own, which is the
     plan shape in which adaptive execution can split hot partitions.
     """
+    return counted_lookup(rows)[0]
+
+
+def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``as_lookup`` and the number of rows."""
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     stored, size = measured(rows, n=F.count("*"), n_bytes=F.sum(row_bytes))
     fits = (size["n_bytes"] or 0) <= BROADCAST_BYTES

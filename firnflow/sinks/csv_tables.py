@@ -43,7 +43,10 @@ class CsvTable:
     columns: dict[str, str | int]
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Replace the table. Without rows only a header is left, so no earlier result lingers."""
+        """Replace the table. Without rows only a header is left, so no earlier result lingers.
+
+        Sorting reads the rows twice, unless they are already partitioned by ranges of stake ids.
+        """
         rows = rows.select(*self.columns)
         if self.order:
             rows = rows.orderBy(*self.order)
@@ -74,6 +77,7 @@ DISPLACEMENTS = CsvTable(
         **dict.fromkeys(["dx", "dy", "dz", "daily_segment_speed"], 5),
     },
 )
+# Not sorted: one day of a control stake can hold most of the issues, and would all go to one task.
 ISSUES = CsvTable(
     "trajectory_issues",
     (),

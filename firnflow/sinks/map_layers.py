@@ -17,11 +17,11 @@ def write_layers(layers: Mapping[str, DataFrame], folder: str) -> None:
     """Replace the whole dataset. Each column records in its metadata which layers it belongs to."""
     tagged = [features.withColumn("layer", F.lit(name)) for name, features in layers.items()]
     dataset = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    columns = {name: features.columns for name, features in layers.items()}
-    described = [
-        F.col(column).alias(column, metadata={name: own.index(column) for name, own in columns.items() if column in own})
-        for column in dataset.columns
-    ]
+
+    def positions(column: str) -> dict[str, int]:
+        return {name: own.columns.index(column) for name, own in layers.items() if column in own.columns}
+
+    described = [F.col(column).alias(column, metadata=positions(column)) for column in dataset.columns]
     replace_table(dataset.select(described), folder, DATASET, ["layer"])
 
 

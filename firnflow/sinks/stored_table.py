@@ -92,7 +92,9 @@ class StoredTable:
         return folders[max((position for position, folder in enumerate(folders) if folder.is_snapshot), default=0) :]
 
     def _save(self, rows: DataFrame, step: int, kind: str) -> None:
-        columns = [*self.schema, IS_REMOVED] if IS_REMOVED in rows.columns else list(self.schema)
+        columns = [F.col(name).cast(kind) for name, kind in self.schema.items()]
+        if IS_REMOVED in rows.columns:
+            columns.append(F.col(IS_REMOVED))
         writer = rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/step={step}/part={kind}-{uuid.uuid4().hex}")
 

@@ -21,6 +21,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 # By default a stream skips files that are a week older than the newest. Copied workbooks keep their old dates.
 _ANY_AGE = "36500d"
 
+# With Spark's default split sizes, a task with no more files than this is full of data, not of opening costs.
+_LARGE_FILES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class WorkbookFolders:
@@ -40,7 +43,7 @@ class WorkbookFolders:
         parts = []
         for role, folder in self._folders(spark):
             files = spark.read.format("binaryFile").options(**self._options()).load(literal_glob(folder))
-            parts.append(self._labelled(files.select("path", "content").union(_empty_files(files)), role, folder))
+            parts.append(self._labelled(_all_files(files), role, folder))
         return reduce(DataFrame.union, parts)
 
     def watch(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
@@ -72,11 +75,19 @@ class WorkbookFolders:
         )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files of length 0, which Spark lists but does not scan. They must be reported, not overlooked."""
-    paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+def _all_files(scan: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of a scan's files, with those of length 0, which Spark lists but skips.
+
+    Spark also budgets megabytes for opening each file. Where that leaves its tasks with a few dozen tiny
+    workbooks each, several tasks are merged.
+    """
+    spark, files = scan.sparkSession, scan.select("path", "content")
+    paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
+    if n_tasks := files.rdd.getNumPartitions():
+        tasks_to_merge = max(1, len(paths) // (n_tasks * _LARGE_FILES_PER_TASK))
+        files = files.coalesce(max(spark.sparkContext.defaultParallelism, n_tasks // tasks_to_merge))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return files.union(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")).coalesce(1))
 
 
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> WorkbookFolders:

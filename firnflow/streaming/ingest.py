@@ -3,55 +3,34 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from firnflow.operators.sheets import read_cells
-from firnflow.plans.ingest import PARTITIONS, usable_rows, workbook_tables
+from firnflow.plans.ingest import PARTITIONS, load_workbooks, workbook_schemas
 from firnflow.scale.concurrent import run_together
-from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import StoredTable
-from firnflow.sources.workbooks import decode_workbooks, file_verdicts
 from firnflow.streaming.job import StreamJob
 
-LEDGER = "ledger"
-
 
 def workbook_ingest(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Append each workbook of ``WorkbookFolders.watch``, exactly once, to the tables of ``ingested_tables``.
 
-    The job's own table is the ledger, with each file's verdict and row counts. It is written last, so a file
-    in the ledger is also in the other tables.
+    The job's own table is the ledger. It is written last, so a file in the ledger is also in the other tables.
     """
     tables = ingested_tables(files, folder, settings)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        contents = _contents(checkpointed(decode_workbooks(batch, settings)), settings)
-        entries = contents.pop(LEDGER)
-        run_together(files.sparkSession, {name: partial(tables[name].write, rows, batch_id) for name, rows in contents.items()})
-        tables[LEDGER].write(entries, batch_id)
+        contents = load_workbooks(batch, settings)._asdict()
+        writes = {name: partial(tables[name].write, rows, batch_id) for name, rows in contents.items()}
+        write_ledger = writes.pop("ledger")
+        run_together(files.sparkSession, writes)
+        write_ledger()
 
-    return StreamJob(files, folder, tables[LEDGER], load)
+    return StreamJob(files, folder, tables["ledger"], load)
 
 
 def ingested_tables(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> dict[str, StoredTable]:
-    """The job's tables by name: those of ``WorkbookTables`` and the ledger."""
+    """The job's stored tables, by their names in ``WorkbookTables``."""
     return {
-        name: StoredTable(files.sparkSession, f"{folder}/{name}", dict(rows.dtypes), partition_by=PARTITIONS.get(name, ()))
-        for name, rows in _contents(decode_workbooks(files, settings), settings).items()
+        name: StoredTable(files.sparkSession, f"{folder}/{name}", schema, partition_by=PARTITIONS.get(name, ()))
+        for name, schema in workbook_schemas(files, settings).items()
     }
-
-
-def _contents(decoded: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    rows = read_cells(usable_rows(decoded), settings).select("file_path", F.isnull("reason").alias("is_measurement"))
-    ledger = (
-        file_verdicts(decoded)
-        .unionByName(rows, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(
-            F.max("verdict").alias("verdict"),
-            F.count_if("is_measurement").alias("n_measurements"),
-            F.count_if(~F.col("is_measurement")).alias("n_rejected"),
-        )
-    )
-    return {**workbook_tables(decoded, settings)._asdict(), LEDGER: ledger}

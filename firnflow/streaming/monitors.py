@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firnflow.functions.dates import days_between, utc_date
 from firnflow.functions.labels import UNKNOWN, glacier_group
 from firnflow.functions.tracks import point
-from firnflow.operators.sheets import load_monitoring_log
+from firnflow.operators.sheets import OPTIONAL_FOR_LOG, monitoring_log, read_cells
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import StoredTable
@@ -16,7 +16,7 @@ from firnflow.streaming.job import StreamJob
 def campaign_progress(sheet_rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep counts of visits, measurements, lost and new stakes per survey. Each ``row_id`` counts once."""
     counts = (
-        load_monitoring_log(sheet_rows, settings)
+        monitoring_log(read_cells(sheet_rows, settings, OPTIONAL_FOR_LOG), settings)
         .select("row_id", "campaign", "phase", "date", "has_measurement", "is_lost", "is_new")
         .dropDuplicates(["row_id"])
         .fillna({"campaign": UNKNOWN, "phase": "none"})

@@ -27,7 +27,7 @@ def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAU
     def revise(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch, batch_id)
         arrived = seen.changes(after=batch_id - 1, until=batch_id)
-        touched, _ = as_lookup(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since")))
+        touched = as_lookup(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since")))
         is_open = F.col("fix_date") >= F.col("since")
 
         before = checkpointed(kept.read(batch_id - 1).join(touched, "stake_id"))

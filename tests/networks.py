@@ -6,11 +6,14 @@ import random
 
 from tests.builders import NOON, Fix, Note, Revision, SheetRow, day
 
-ODD_IDS = ["", " EH1", "EH1 ", "eh1", 'EJ"7",b', "EH\nline", "EJ\r\nwindows", "#EH", "EH\\", "EH～", "EH\U0001f9ca", "null"]
-FILE_STYLES = ["stakes{}{}.xlsx"] * 5 + ["v2_STAKES{}{}_x.xlsx", "Stakes{}final{}.xlsx", "stakes_{}{}.xlsx", "stakes{}9{}"]
-COMMENTS = [None, "", "Estaca perdida", "x\nESTACA PERDIDA", "estaca  perdida", "ESTACA NUEVA", "estaca nueva y estaca perdida"]
-DATE_CELLS = [None, " ", "03/01/24", "3-1-2024", "3-1-24", "01-01-50", "\t01/01-49\xa0", "31-02-2024", "1-1-0000", "1-1-0001"]
-NUMBER_CELLS = [None, " ", "12.5", "12.5", " -3. ", "+.5E2\n", "1,5", "NaN", "1e999", "7d", "0x10", "٣"]
+ODD_IDS = ["", " EH1", "EH1 ", "eh1", 'EJ"7",b', "EH\nline", "EJ\r\nwindows", "#EH"]
+ODD_IDS += ["EH\\", "EH\uff5e", "EH\U0001f9ca", "null"]
+FILE_STYLES = [*["stakes{}{}.xlsx"] * 5, "v2_STAKES{}{}_x.xlsx", "Stakes{}final{}", "stakes_{}{}.xlsx", "stakes{}9{}"]
+COMMENTS = [None, "", "Estaca perdida", "x\nESTACA PERDIDA", "estaca  perdida", "ESTACA NUEVA"]
+COMMENTS += ["estaca nueva y estaca perdida"]
+DATE_CELLS = [None, " ", "03/01/24", "3-1-2024", "3-1-24", "01-01-50", "\t01/01-49\xa0"]
+DATE_CELLS += ["31-02-2024", "1-1-0000", "1-1-0001"]
+NUMBER_CELLS = [None, "\u2003", "12.5", "12.5", " -3. ", "+.5E2\n", "1,5", "NaN", "1e999", "7d", "0x10", "\u0663"]
 
 
 def _at(date, rng):
@@ -19,7 +22,7 @@ def _at(date, rng):
 
 
 def awkward_network(seed):
-    """All typed input tables, small but dense with ties, repeats, wrong values and odd text, around the map's origin."""
+    """All typed input tables: small, around the map's origin, and dense with ties, repeats and wrong values."""
     rng = random.Random(seed)
     ids = [*ODD_IDS, *(f"{rng.choice(['EH', 'EJ', 'EX'])}{number}" for number in range(10, 110))]
     fixes, holdout, notes = [], [], []
@@ -39,11 +42,14 @@ def awkward_network(seed):
                     same_week = [other for other in fixes[-200:] if abs((other.fix_date - date).days) <= 8]
                     if same_week and rng.random() < 0.04:
                         spot = rng.choice(same_week)[3:5]
+                    elif rng.random() < 0.03:
+                        spot = spot[::-1]
                     height = rng.choice([None, 9000.0, *[round(z - days / 300, 3)] * 8])
                     fix_id = rng.randrange(-(10**12), 10**12)
                     table.append(Fix(fix_id, stake_id, date, *spot, height, file, _at(date, rng)))
                 if rng.random() < 0.3:
-                    comment = rng.choice([*COMMENTS, *(f"Estaca Nueva, SUSTITUYE A {rng.choice(ids)}." for _ in range(5))])
+                    replacement = f"Estaca Nueva, SUSTITUYE A {rng.choice(ids)}."
+                    comment = rng.choice(COMMENTS + [replacement] * 5)
                     notes.append(Note(len(notes), stake_id, rng.choice([None, date]), comment, file, _at(date, rng)))
 
     copied = [fix for fix in fixes if fix.source_file == "stakes1819a.xlsx"]
@@ -62,7 +68,8 @@ def awkward_network(seed):
     revisions.append(Revision(120, 1, "delete"))
 
     cutoffs = [None, day(-5000), *(fix.fix_date for fix in rng.sample(fixes, 10))]
-    requests = [(n, rng.choice([*ids, None, "EHnone"]), rng.choice(cutoffs), day(rng.randrange(-900, 900))) for n in range(300)]
+    asked_for = [*ids, None, "EHnone"]
+    requests = [(n, rng.choice(asked_for), rng.choice(cutoffs), day(rng.randrange(-900, 900))) for n in range(300)]
     sheet_rows = [
         SheetRow(
             number,

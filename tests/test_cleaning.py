@@ -28,6 +28,7 @@ CASES = {
     "one fix": [(0, 0)],
     "only duplicates": [(0, 0), (0, 0)],
 }
+ANY_FIX_AND_COPIES = st.tuples(st.sampled_from("ab"), st.integers(0, 6), st.integers(-20, 20), st.integers(1, 2))
 SPREAD_OUT = Settings(crowded_rows=50)
 
 
@@ -92,7 +93,7 @@ def test_a_missing_column_is_named(cases):
 
 
 @hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 6), st.integers(-20, 20), st.integers(1, 2)), max_size=40))
+@given(st.lists(ANY_FIX_AND_COPIES, max_size=40))
 def test_any_small_table_is_judged_as_by_brute_force(spark, rows):
     fixes = [Fix(n, stake, day(date), x) for n, (stake, date, x, copies) in enumerate(rows) for _ in range(copies)]
     assert_verdicts(Cleaning(frame(spark, "fixes", fixes[::-1])), fixes)
@@ -124,7 +125,7 @@ def test_too_many_crowded_stakes_to_list_are_cleaned_alike(cases, monkeypatch):
     monkeypatch.setattr(crowding, "MAX_LISTED_KEYS", 1)
     unlisted = Cleaning(cases.fixes, Settings(crowded_rows=3))
     assert set(by_key(unlisted.crowded)) == {"spike", "two spikes", "bad first fix"}
-    assert_same_rows(trajectories.trajectory_issues(unlisted.verdicts()), trajectories.trajectory_issues(cases.verdicts()))
+    assert_same_rows(unlisted.verdicts(), cases.verdicts())
 
 
 @pytest.mark.parametrize(
@@ -132,6 +133,7 @@ def test_too_many_crowded_stakes_to_list_are_cleaned_alike(cases, monkeypatch):
     [
         pytest.param(lambda c: c.tracks(), id="tracks"),
         pytest.param(lambda c: c.histories().selectExpr("* EXCEPT (surveys)", "sort_array(surveys)"), id="histories"),
+        pytest.param(lambda c: c.verdicts(), id="verdicts"),
         pytest.param(lambda c: c.day_states(c.fixes), id="day states"),
         pytest.param(lambda c: quality.file_quality(c.verdicts(["z", "source_file"])), id="file quality"),
         pytest.param(lambda c: raw_order.raw_trajectories(c.fixes, c.settings), id="raw order"),

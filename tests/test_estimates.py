@@ -124,7 +124,8 @@ def test_loss_risk_ranks_and_matches_the_stakes_that_go_missing(stakes, holdout)
 @pytest.mark.parametrize("spacing", [1.0, 0.001])
 def test_regimes_recover_six_directions_even_if_close_together(spark, spacing):
     headings = {f"{group}-{n}": spacing * (group + n / 400) for group in range(6) for n in range(20)}
-    fixes = fixes_of({stake: [(d, d * math.cos(a), d * math.sin(a)) for d in range(3)] for stake, a in headings.items()})
+    paths = {stake: [(d, d * math.cos(a), d * math.sin(a)) for d in range(3)] for stake, a in headings.items()}
+    fixes = fixes_of(paths)
     tracks = Cleaning(frame(spark, "fixes", fixes)).tracks()
     result = regimes.flow_regimes(tracks).collect()
     pairings = {(row.stake_id[0], row.regime) for row in result}

@@ -93,7 +93,8 @@ def test_one_segment_is_enough_if_the_settings_say_so(histories):
 
 
 def test_a_forecast_from_a_dropped_fix_is_reported(stakes):
-    assert_same_rows(forecast.forecasts_from_rejected_fixes(stakes, SETTINGS), [("last fix wrong", 7, 6, 6.0, 0.0, 897.0)])
+    warnings = forecast.forecasts_from_rejected_fixes(stakes, SETTINGS)
+    assert_same_rows(warnings, [("last fix wrong", 7, 6, 6.0, 0.0, 897.0)])
 
 
 def test_errors_are_predicted_minus_first_observed(histories, holdout):

@@ -21,7 +21,7 @@ def test_dates_are_read_day_first(spark):
     unreadable = ["3-1-24", "31-02-2024", "03.01.2024", "2024-01-03", "03-01-2024 00:00", "", None, "today", "45294"]
     expected = {
         **january_third,
-        **dict.fromkeys([*unreadable, "01-01-0000", "29-02-1900", "1-13-2024", "٣-1-2024", "003-1-2024"]),
+        **dict.fromkeys([*unreadable, "01-01-0000", "29-02-1900", "1-13-2024", "\u0663-1-2024", "003-1-2024"]),
         "01-01-49": "2049-01-01",
         "01-01-50": "1950-01-01",
         "1-1-0001": "0001-01-01",
@@ -42,13 +42,14 @@ def test_seasons_begin_in_september(spark):
 
 def test_utc_date_ignores_the_session_time_zone(spark):
     times = [dt.datetime(2024, 1, 1, 0, 30), dt.datetime(1969, 12, 31, 23, 59, 59, 999_999)]
-    assert_maps(spark, dates.utc_date, {time.replace(tzinfo=dt.timezone.utc): time.date() for time in times}, "timestamp")
+    expected = {time.replace(tzinfo=dt.timezone.utc): time.date() for time in times}
+    assert_maps(spark, dates.utc_date, expected, "timestamp")
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
-    refused = ["1,5", "12 m", "NaN", "Infinity", "1e999", "7d", "7f", "0x1p3", "-", ".", "1e", "1_0", "٣", "", None]
-    expected = {**dict.fromkeys(refused), "+1.5": 1.5, "-.5": -0.5, "5.": 5.0, "1.2E+3": 1200.0, "\t7\xa0": 7.0}
-    assert_maps(spark, text.parse_number, expected)
+    refused = ["1,5", "12 m", "NaN", "Infinity", "1e999", "7d", "0x1p3", "-", ".", "1e", "1_0", "\u0663", "", None]
+    expected = {**dict.fromkeys([*refused, "7f"]), "+1.5": 1.5, "-.5": -0.5, "5.": 5.0, "1.2E+3": 1200.0, "\t7\xa0": 7.0}
+    assert_maps(spark, lambda cell: text.parse_number(text.trimmed(cell)), expected)
 
 
 def test_white_space_is_that_of_unicode():
@@ -91,7 +92,8 @@ def test_fixed_point_has_no_exponent_and_no_negative_zero(spark):
 
 def test_speeds_are_printed_as_python_prints_them(spark):
     values = [5.125, 5.375, 1207.5, *(random.Random(number).randrange(10**9) * 5 / 1000 for number in range(2000))]
-    assert_maps(spark, lambda v: numeric.nearest_decimal_text(v, 2), {value: f"{value:.2f}" for value in values}, "double")
+    expected = {value: f"{value:.2f}" for value in values}
+    assert_maps(spark, lambda value: numeric.nearest_decimal_text(value, 2), expected, "double")
 
 
 def test_geometry_text_restores_every_coordinate(spark):

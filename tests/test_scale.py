@@ -34,7 +34,7 @@ def test_medians_are_exact_however_few_values_a_task_may_hold(spark, max_gathere
         "small": [4.0, 1.0, 2.0, 8.0],
         "single": [-1.0],
     }
-    rows = spark.createDataFrame([(name, v) for name, values in groups.items() for v in values], "name string, v double")
+    rows = spark.createDataFrame([(name, v) for name in groups for v in groups[name]], "name string, v double")
     result = aggregate_with_medians(
         rows.withColumn("w", -rows.v), ["name"], {"m": "v", "n": "w"}, F.count("*"), max_gathered=max_gathered
     )
@@ -52,14 +52,19 @@ def clustered_spots(rng, first_id):
 
 
 def spots_frame(spark, name, spots):
-    return spark.createDataFrame([(spot,) for spot in spots], f"{name} struct<id: long, x: double, y: double>").checkpoint()
+    schema = f"{name} struct<id: long, x: double, y: double>"
+    return spark.createDataFrame([(spot,) for spot in spots], schema).checkpoint()
 
 
 @pytest.mark.parametrize("capacity", [20, 10_000])
 def test_distance_join_finds_exactly_the_pairs_in_range(spark, capacity):
     queries, targets = clustered_spots(random.Random(1), 0), clustered_spots(random.Random(2), 1000)
     pairs = pairs_within(
-        spots_frame(spark, "query", queries), spots_frame(spark, "target", targets), 100, min_distance=20, capacity=capacity
+        spots_frame(spark, "query", queries),
+        spots_frame(spark, "target", targets),
+        100,
+        min_distance=20,
+        capacity=capacity,
     )
     expected = [(a.id, b.id) for a in queries for b in targets if 20 <= brute_force.planar(a, b) <= 100]
     assert_same_rows(pairs.select(F.col("query.id").alias("a"), "target.id"), expected)
@@ -81,7 +86,8 @@ def test_nearest_join_keeps_the_nearest_without_pairing_whole_clusters(spark):
 
 def test_components_join_across_any_number_of_tiles(spark):
     rng = random.Random(4)
-    cells = [(x, y) for x in range(-30, 30) for y in range(-20, 20)] + [(x, 99) for x in range(-700, 700)] + [(10**9, 5)]
+    maze, road = [(x, y) for x in range(-30, 30) for y in range(-20, 20)], [(x, 99) for x in range(-700, 700)]
+    cells = [*maze, *road, (10**9, 5)]
     known = set(cells)
     links = [
         (cell, other)
@@ -110,7 +116,8 @@ def test_repeated_rows_are_numbered_across_chunks(spark, monkeypatch):
 @pytest.mark.parametrize(("text_length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch, capsys, text_length, join):
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 50_000)
-    lookup, n_rows = workspace.as_lookup(spark.range(100).withColumn("texts", F.array(F.struct(F.lit("x" * text_length)))))
+    rows = spark.range(100).withColumn("texts", F.array(F.struct(F.lit("x" * text_length))))
+    lookup, n_rows = workspace.counted_lookup(rows)
     spark.range(10**9).join(lookup, "id").explain()
     assert n_rows == 100 and join in capsys.readouterr().out
 

@@ -49,7 +49,8 @@ def test_any_id_survives_csv(spark, tmp_path):
 
 def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path):
     lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c")], ["stake_id", "n", "wkt", "crs"])
-    points = spark.createDataFrame([("b", None, "POINT (0 0)", "c")], "stake_id string, x double, wkt string, crs string")
+    schema = "stake_id string, x double, wkt string, crs string"
+    points = spark.createDataFrame([("b", None, "POINT (0 0)", "c")], schema)
     write_layers({"lines": lines, "points": points}, str(tmp_path))
     for name, features in (("lines", lines), ("points", points)):
         assert read_layer(spark, str(tmp_path), name).first().asDict() == features.first().asDict()

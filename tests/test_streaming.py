@@ -7,11 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firnflow.plans.ingest import workbook_tables
+from firnflow.plans.ingest import load_workbooks
 from firnflow.queries import inputs, streams_sql
 from firnflow.sources.folders import WorkbookFolders
 from firnflow.sources.tables import read_table
-from firnflow.sources.workbooks import decode_workbooks
 from firnflow.streaming import alerts, ingest, monitors, tracks
 from firnflow.streaming.inputs import replay_table, watch_table
 from tests import brute_force
@@ -54,7 +53,7 @@ def test_a_crash_loses_and_doubles_nothing(spark, awkward_folder, tmp_path, crea
 
 def test_late_fixes_withdraw_and_bring_back_kept_ones(spark, tmp_path):
     deliveries = [
-        [Fix(10, "a", day(10), 900.0), Fix(11, "a", day(20), 2.0), Fix(12, "a", day(30), 901.0), Fix(13, "b", day(0), 0.0)],
+        [Fix(10, "a", day(10), 900), Fix(11, "a", day(20), 2), Fix(12, "a", day(30), 901), Fix(13, "b", day(0), 0)],
         [Fix(14, "a", day(0), 0.0)],
         [Fix(9, "a", day(20), 3.0), Fix(14, "a", day(0), 0.0)],
         [Fix(1, "a", day(0), 899.0)],
@@ -73,7 +72,8 @@ def test_workbooks_load_once_even_if_old_or_replayed(spark, tmp_path):
     raw, validation, output = tmp_path / "raw", tmp_path / "validation", str(tmp_path / "job")
     (raw / "old").mkdir(parents=True)
     validation.mkdir()
-    content = survey_workbook([("EH01", "03/01/24", 1, 2, 3), ("EH02", "sin fecha", 1, 2, 3), ("EH03", "4-1-2024", 1, 2)])
+    rows = [("EH01", "03/01/24", 1, 2, 3), ("EH02", "sin fecha", 1, 2, 3), ("EH03", "4-1-2024", 1, 2)]
+    content = survey_workbook(rows)
     for path in (raw / "stakes2324a [1].xlsx", raw / "old" / "a.xlsx", raw / "a.xlsx.bak", validation / "b.xlsx"):
         path.write_bytes(content)
     (raw / "form.xlsx").write_bytes(survey_workbook())
@@ -91,5 +91,5 @@ def test_workbooks_load_once_even_if_old_or_replayed(spark, tmp_path):
         [*((path, "ok", 2, 1) for path in loaded), ("raw/form.xlsx", "ok", 0, 0), ("raw/cut.xlsx", "unreadable", 0, 0)],
     )
     stored = ingest.ingested_tables(files, output)
-    for name, expected in workbook_tables(decode_workbooks(folders.read(spark)).checkpoint())._asdict().items():
+    for name, expected in load_workbooks(folders.read(spark))._asdict().items():
         assert_same_rows(stored[name].read(), expected)

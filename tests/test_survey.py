@@ -24,7 +24,8 @@ DELIVERIES = {
     ),
     "raw/a.xlsx": survey_workbook([("EH01", "11/01/24", 12, 0, 9)]),
     "raw/stakes2425b.xlsx": survey_workbook(
-        [("EH01", "11/01/24", 13, 0, 9), ("EH01", "31/01/24", 30, 0, 8), ("EH02", None, None, None, None, "ESTACA PERDIDA")]
+        hurd=[("EH01", "11/01/24", 13, 0, 9), ("EH01", "31/01/24", 30, 0, 8)],
+        johnsons=[("EH02", None, None, None, None, "ESTACA PERDIDA")],
     ),
     "raw/broken.xlsx": b"made-up damage",
     "validation/stakes2526a.xlsx": survey_workbook([("EH01", "10/02/24", 43, 4, 7)]),
@@ -95,7 +96,7 @@ def test_a_stopped_run_is_marked_and_a_restart_equals_a_fresh_run(spark, awkward
         assert_same_rows(read(spark, reused), read(spark, fresh))
 
 
-def test_an_input_without_a_required_column_is_refused_before_anything_is_written(spark, awkward_folder, tmp_path, capsys):
+def test_a_missing_column_is_refused_before_anything_is_written(spark, awkward_folder, tmp_path, capsys):
     fixes = f"{awkward_folder}/fixes.parquet"
     with pytest.raises(SystemExit):
         main(["archive", "--fixes", fixes, "--notes", fixes, "--output", str(tmp_path / "outputs")])

@@ -51,7 +51,8 @@ def test_median_slopes_are_exact_within_any_memory(spark, fixes, max_slopes):
     for stake_id, track in brute_force.tracks(fixes).items():
         spans = [(b.x - a.x, b.y - a.y, (b.fix_date - a.fix_date).days) for a, b in itertools.combinations(track, 2)]
         if len(track) >= 3:
-            expected.append((stake_id, len(spans), *(statistics.median(s[axis] / s[2] for s in spans) for axis in (0, 1))))
+            medians = (statistics.median(span[axis] / span[2] for span in spans) for axis in (0, 1))
+            expected.append((stake_id, len(spans), *medians))
     assert_same_rows(robust_velocity(tracks_of(spark, fixes), max_slopes), expected)
 
 

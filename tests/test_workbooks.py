@@ -41,7 +41,8 @@ def test_every_file_gets_the_first_verdict_that_applies(spark):
     cases = {
         "raw/a.xlsx": (SOUND, "ok", []),
         "validation/form.xlsx": (survey_workbook(), "ok", []),
-        **dict.fromkeys(["raw/old/a.xlsx", "Raw/a.xlsx", "raw/a.XLSX", "raw/a.xlsx\n", "a.xlsx"], (SOUND, "ignored", [])),
+        **dict.fromkeys(["raw/old/a.xlsx", "Raw/a.xlsx", "a.xlsx"], (SOUND, "ignored", [])),
+        **dict.fromkeys(["raw/a.XLSX", "raw/a.xlsx\n"], (SOUND, "ignored", [])),
         "raw/empty.xlsx": (b"", "unreadable", []),
         "raw/text.xlsx": (b"pendiente", "unreadable", []),
         "raw/cut off.xlsx": (SOUND[:-30], "unreadable", []),
@@ -63,10 +64,11 @@ def test_cells_come_out_as_they_are_stored(spark):
     comment = " x" * 6000 + "\n"
     headers = ["Fecha", "Fecha", *[None] * 26, *HEADERS[2:5], "Id. estaca", f"\xa0{HEADERS[5]} "]
     gap = [None] * 26
+    true_date, formula = Xml('s="1"><v>45294</v>'), Xml("><f>1+1</f><v>2.50</v>")
     hurd = {
         2: headers,
         4: ["above the data"],
-        5: [Xml('s="1"><v>45294</v>'), "second", *gap, Xml("><f>1+1</f><v>2.50</v>"), "1E+3", None, Xml('t="s"><v>0</v>')],
+        5: [true_date, "second", *gap, formula, "1E+3", None, Xml('t="s"><v>0</v>')],
         6: [Xml('t="s"><v>1</v>'), "only in an unused column"],
         90: [None, None, *gap, None, Xml('t="str"><f>A1</f><v>s/d</v>'), Xml('t="s"><v>2</v>'), None, comment],
     }
@@ -82,16 +84,18 @@ def test_cells_come_out_as_they_are_stored(spark):
 
 
 def test_files_survive_being_laid_out_under_any_name(spark, tmp_path):
-    names = ["_a.xlsx", ".xlsx", "~$a.xlsx", "a:b.xlsx", "a[1]{2}*?.xlsx", "a+b %41.xlsx", "monta\xf1a.xlsx", "k=v.xlsx"]
+    names = [f"{stem}.xlsx" for stem in ("_a", "", "~$a", "a:b", "a[1]{2}*?", "a+b %41", "monta\xf1a", "k=v")]
     wanted = {f"raw/{name}": name.encode() for name in names} | {"validation/empty file+.xlsx": b""}
-    others = dict.fromkeys(["raw/year=1/a.xlsx", "raw//b.xlsx", "raw/a.xlsx.bak", "../outside.xlsx", "/raw/c.xlsx"], b"x")
+    elsewhere = ["raw/year=1/a.xlsx", "raw//b.xlsx", "raw/a.xlsx.bak", "../outside.xlsx", "/raw/c.xlsx"]
+    others = dict.fromkeys(elsewhere, b"x")
     folders = unpack_workbooks(files_frame(spark, wanted | others), str(tmp_path / "field [data]"))
     assert_same_rows(folders.read(spark), wanted.items())
     assert [path.name for path in tmp_path.iterdir()] == ["field [data]"]
 
 
 def test_ingest_stores_sound_rows_and_quarantines_the_rest(spark, tmp_path, caplog):
-    rows = [GOOD_ROW, ("EH02", 45294, 1, 2), ("EH03", None, None, None, None, "Estaca perdida"), (None, "1-1-2024", 1, 2)]
+    lost = ("EH03", None, None, None, None, "Estaca perdida")
+    rows = [GOOD_ROW, ("EH02", 45294, 1, 2), lost, (None, "1-1-2024", 1, 2)]
     files = {"stakes2324a.xlsx": survey_workbook(rows), "copy.xlsx": SOUND, "half.xlsx": NO_HEIGHTS, "empty.xlsx": b""}
     raw, output = tmp_path / "deliveries", tmp_path / "tables"
     raw.mkdir()
@@ -104,7 +108,10 @@ def test_ingest_stores_sound_rows_and_quarantines_the_rest(spark, tmp_path, capl
     values = ("Stakes Hurd", 5, "EH01", dt.date(2024, 1, 3), 10.5, 20.25, 300.0, "hurd")
     assert_same_rows(
         tables.measurements,
-        [("raw", "stakes2324a.xlsx", *values, "2023-2024", "a", 20231), ("raw", "copy.xlsx", *values, None, None, None)],
+        [
+            ("raw", "stakes2324a.xlsx", *values, "2023-2024", "a", 20231),
+            ("raw", "copy.xlsx", *values, None, None, None),
+        ],
     )
     visits = [("EH01", True, False), ("EH01", True, False), ("EH02", False, False), ("EH03", False, True)]
     assert_same_rows(tables.monitoring_log.select("stake_id", "has_measurement", "is_lost"), visits)
@@ -127,7 +134,7 @@ def test_another_network_needs_only_other_settings(spark):
         glacier_prefixes=(("N", "north"),),
     )
     files = {"raw/poles1920b.xlsx": workbook({"North": {1: headers, 2: ("N1", "1-2-2020", 1, 2, 3)}})}
-    tables = ingest.workbook_tables(decode_workbooks(files_frame(spark, files), settings), settings)
+    tables = ingest.load_workbooks(files_frame(spark, files), settings)
     assert_same_rows(tables.measurements.select("stake_id", "glacier", "source_order"), [("N1", "north", 20192)])
 
 
