@@ -18,7 +18,7 @@ from firnflow.functions.numeric import planar_length
 from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
 from firnflow.operators.cleaning import by_stake, sorted_points
 from firnflow.operators.verdicts import KEPT
-from firnflow.scale.workspace import as_lookup, staged
+from firnflow.scale.workspace import as_lookup, checkpointed, staged
 
 _DAYS_PER_CYCLE = 365.25
 _FIX_SD_M = 0.05
@@ -54,17 +54,18 @@ def adjust_surveys(verdicts: DataFrame, turns: int = 3) -> Adjustment:
     adjusted = {axis: F.col(axis) - F.col(f"offset_{axis}_m") for axis in "xy"}
     kept = fixes.where(F.col("verdict") == KEPT)
 
-    motions = as_lookup(_fit_motions(kept))
-    files = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
-    for _ in range(turns - 1):
-        motions = as_lookup(_fit_motions(kept.join(files, "source_file").withColumns(adjusted)))
-        files = as_lookup(_fit_shifts(fixes.join(motions, "stake_id")))
+    corrected = kept
+    for _ in range(turns):
+        motions = as_lookup(_fit_motions(corrected))
+        files = checkpointed(_fit_shifts(fixes.join(motions, "stake_id")))
+        shifts = as_lookup(files.select("source_file", "offset_x_m", "offset_y_m"))
+        corrected = kept.join(shifts, "source_file").withColumns(adjusted)
 
     has_motion = F.col("n_kept") > 1
     residual = planar_length(*(adjusted[axis] - _position(axis) for axis in "xy"))
     return Adjustment(
         files,
-        fixes.join(files, "source_file")
+        fixes.join(shifts, "source_file")
         .join(motions, "stake_id")
         .select(
             *("fix_id", "stake_id", "fix_date", "source_file", "offset_x_m", "offset_y_m"),

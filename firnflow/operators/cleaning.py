@@ -132,8 +132,9 @@ class Cleaning:
         stakes = by_stake(self.ordinary).agg(
             sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
         )
+        anchor = F.col("anchor").dropFields(*carry).alias("anchor") if carry else "anchor"
         judged = with_verdicts(stakes, self.settings.max_speed).select(
-            "stake_id", "point.*", "verdict", "anchor", "speed", "is_only_row"
+            "stake_id", "point.*", "verdict", anchor, "speed", "is_only_row"
         )
         if self.crowded is None:
             return judged

@@ -78,17 +78,27 @@ def _ordinary_trials(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame
     def add_duplicates(so_far: Column, stretch: Column) -> Column:
         return so_far + F.size(F.filter(stretch["points"], lambda fix: days_apart(stretch["anchor"], fix) == 0))
 
-    def trial(stretches: Column) -> Column:
+    def outcome(stretches: Column) -> Column:
         return F.struct(
             F.slice(stretches["anchor"], 2, F.size(stretches)).alias("track"),
             F.aggregate(stretches, F.lit(0), add_duplicates).alias("n_duplicates"),
         )
 
+    def trial(limit: Column | float) -> Column:
+        return bind(grouped_by_anchor(points, limit), outcome)
+
+    def all_trials(strictest: Column) -> Column:
+        """A stake without outliers under the strictest limit fares the same under all of them."""
+        is_untroubled = F.size(strictest["track"]) + strictest["n_duplicates"] == F.size(points)
+        return F.transform(
+            F.lit(sorted(set(map(float, max_speeds)))),
+            lambda limit: F.struct(
+                limit.alias("max_speed"), F.when(is_untroubled, strictest).otherwise(trial(limit)).alias("trial")
+            ),
+        )
+
     points = F.col("points")
-    trials = F.transform(
-        F.lit(sorted(set(map(float, max_speeds)))),
-        lambda limit: F.struct(limit.alias("max_speed"), bind(grouped_by_anchor(points, limit), trial).alias("trial")),
-    )
+    trials = bind(trial(min(max_speeds)), all_trials)
     return (
         by_stake(fixes)
         .agg(sorted_points().alias("points"), F.count("*").alias("n_rows"))

@@ -21,6 +21,9 @@ CELL = ["cell_x", "cell_y"]
 
 _SPLITS_PER_AXIS = 4
 
+# Cutting takes extra passes, so it starts only above a cell's capacity. Once under way it goes down to this size.
+_BOX_CAPACITY = 32
+
 # Widens a circle so that rounding cannot hide a cell that it just touches.
 _EDGE_SLACK_M = 1e-6
 
@@ -95,7 +98,8 @@ def match_cells(
         targets = targets.withColumn("rank", F.row_number().over(same_spot)).where(F.col("rank") <= nearest)
 
     box = F.col("box")
-    needs_cut = (box["n"] > capacity) & ((box["min_x"] < box["max_x"]) | (box["min_y"] < box["max_y"]))
+    has_extent = (box["min_x"] < box["max_x"]) | (box["min_y"] < box["max_y"])
+    needs_cut = has_extent & (box["n"] > min(capacity, _BOX_CAPACITY))
     while n_crowded:
         targets = checkpointed(targets.select(*cell, F.col("path").alias("parent"), _child_path(), "target"))
         boxes = as_lookup(_boxes(targets, [*cell, "parent", "path"]))

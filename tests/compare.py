@@ -43,7 +43,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
-        assert_same_rows(result, expected)
+        try:
+            assert_same_rows(result, expected)
+        except AssertionError as mismatch:
+            raise AssertionError(f"On the tables in {folder}: {mismatch}") from None
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from firnflow.queries.catalog import QUERIES
+from firnflow.scale.concurrent import run_together
 from tests.compare import assert_matches_sql
 
 
@@ -14,8 +16,9 @@ def statement_of(name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder", "empty_folder"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+def test_query_matches_sql(spark, sample_folder, awkward_folder, empty_folder, name):
+    def compare(folder):
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+
+    run_together(spark, {folder: partial(compare, folder) for folder in (sample_folder, awkward_folder, empty_folder)})
