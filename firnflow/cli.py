@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -9,13 +10,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firnflow.plans.archive import HOLDOUT, FixArchive
 from firnflow.plans.ingest import ingest_workbooks
 from firnflow.plans.survey import archive_run, survey_run
 from firnflow.queries.catalog import QUERIES
 from firnflow.schemas import MissingColumnError
 from firnflow.settings import Settings
 from firnflow.sources.folders import WorkbookFolders
+from firnflow.streaming import alerts, monitors, tracks
 from firnflow.streaming.ingest import workbook_ingest
+from firnflow.streaming.inputs import watch_table
+
+# Each streaming job, and the tables whose landing folders it watches.
+_STREAMS = {
+    "campaign_progress": (monitors.campaign_progress, ["sheet_rows"]),
+    "last_positions": (monitors.last_positions, ["fixes"]),
+    "arrival_lag": (monitors.arrival_lag, ["fixes"]),
+    "field_sessions": (monitors.field_sessions, ["fixes"]),
+    "clean_trajectories": (tracks.clean_trajectories, ["fixes"]),
+    "forecast_errors": (alerts.forecast_errors, ["holdout_fixes"]),
+    "refound_stakes": (alerts.refound_stakes, ["visit_notes", "fixes"]),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     analysis.add_argument("--max-speed", type=float, help="metres per day above which a fix is an outlier")
     analysis.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True, help="score the forecasts")
 
+    batches = argparse.ArgumentParser(add_help=False)
+    batches.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+    batches.add_argument("--files-per-batch", type=int, default=1_000, help="most files per folder in one batch")
+
     parser = argparse.ArgumentParser(prog="firnflow", description="Spark jobs for glacier stake surveys.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -58,11 +77,22 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[folders, job], help="load workbooks into tables")
     ingest.set_defaults(run=_ingest)
 
-    watch = commands.add_parser("watch", parents=[folders, job], help="load workbooks as they land, each once")
-    watch.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
-    watch.add_argument("--files-per-batch", type=int, default=10_000, help="most files per folder in one batch")
+    watch = commands.add_parser("watch", parents=[folders, job, batches], help="load workbooks as they land, each once")
     watch.set_defaults(run=_watch)
 
+    stream = commands.add_parser("stream", parents=[job, batches], help="keep a table current as Parquet files land")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--landing", required=True, help="folder with a subfolder per input table, such as fixes")
+    stream.add_argument("--history", help="table of fixes to forecast from, for forecast_errors")
+    stream.set_defaults(run=_stream)
+
+    update = commands.add_parser("update", parents=[job], help="change the archive and refresh its velocities")
+    update.add_argument("--fixes", help="table of fixes from which to create the archive, if it does not exist")
+    update.add_argument("--revisions", help="table of corrections to merge")
+    update.add_argument("--promote", help="table of hold-out fixes to add")
+    update.add_argument("--origin", default=HOLDOUT, help="name under which the promoted fixes are recorded")
+    update.set_defaults(run=_update)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the input tables")
@@ -91,6 +121,10 @@ def _print_report(report: DataFrame) -> None:
     print(json.dumps(report.first().asDict(), indent=2))
 
 
+def _print_sizes(tables: dict[str, DataFrame]) -> None:
+    print(json.dumps({name: rows.count() for name, rows in tables.items()}, indent=2))
+
+
 def _survey(arguments: argparse.Namespace) -> None:
     _print_report(survey_run(_spark(), _folders(arguments), arguments.output, _settings(arguments), arguments.validate))
 
@@ -103,7 +137,7 @@ def _archive(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     tables = ingest_workbooks(_folders(arguments).read(_spark()), arguments.output, _settings(arguments))
-    print(json.dumps({name: rows.count() for name, rows in tables._asdict().items()}, indent=2))
+    _print_sizes(tables._asdict())
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -111,6 +145,29 @@ def _watch(arguments: argparse.Namespace) -> None:
     workbook_ingest(files, arguments.output, _settings(arguments)).start(arguments.every).awaitTermination()
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    create, tables = _STREAMS[arguments.name]
+    takes = inspect.signature(create).parameters
+    options = {"settings": _settings(arguments)} if "settings" in takes else {}
+    if "history" in takes:
+        if not arguments.history:
+            raise SystemExit(f"{arguments.name} needs --history")
+        options["history"] = _spark().read.parquet(arguments.history)
+    inputs = [watch_table(_spark(), f"{arguments.landing}/{name}", name, arguments.files_per_batch) for name in tables]
+    create(*inputs, folder=arguments.output, **options).start(arguments.every).awaitTermination()
+
+
+def _update(arguments: argparse.Namespace) -> None:
+    archive, read = FixArchive(_spark(), arguments.output, _settings(arguments)), _spark().read.parquet
+    if arguments.fixes:
+        archive.create(read(arguments.fixes))
+    if arguments.revisions:
+        archive.apply_revisions(read(arguments.revisions))
+    if arguments.promote:
+        archive.promote(read(arguments.promote), arguments.origin)
+    _print_sizes({"fixes": archive.fixes(), "velocities": archive.refresh_velocities()})
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = QUERIES[arguments.name](_spark(), arguments.data)
     if arguments.output:

@@ -18,7 +18,10 @@ def distance(start: Column, end: Column) -> Column:
 
 
 def grid_cell(coordinate: Column, side: float) -> Column:
-    """Index of the grid cell along one axis, rounded down also below zero. Absurd coordinates cannot overflow."""
+    """Index of the grid cell along one axis, rounded down also below zero.
+
+    Coordinates beyond 2^52 cells, far off any map, share the outermost cell instead of overflowing.
+    """
     return F.floor(F.greatest(F.least(coordinate / side, F.lit(_WHOLE_NUMBERS_FROM)), F.lit(-_WHOLE_NUMBERS_FROM)))
 
 
@@ -49,7 +52,7 @@ def nearest_decimal_text(value: Column, decimals: int) -> Column:
 def median_of_sorted(values: Column) -> Column:
     """Median of a sorted array, the mean of the middle two for an even length. Null if it is empty."""
     size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+    return F.get(values, F.shiftright(size - 1, 1)) / 2 + F.get(values, F.shiftright(size, 1)) / 2
 
 
 def median_of_three(a: Column, b: Column, c: Column) -> Column:

@@ -24,13 +24,13 @@ _FACTOR_WITHOUT_HISTORY = 2.0
 
 def learned_forecast(histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast each scorable stake from its recent pace and the seasons, beside the standard forecast's error."""
-    histories = checkpointed(histories.select("stake_id", "track", "last_fix"))
+    histories = checkpointed(histories.select("stake_id", "track", "last_fix", "vx", "vy"))
     days = effective_days(horizon_integrals(), fit_seasonal_cycle(histories, settings))
     predicted = {axis: F.col(f"start_{axis}") + F.col(f"pace_{axis}") * days for axis in "xy"}
-    return present_trials(holdout_pairs(histories, holdout, settings), settings).select(
+    return present_trials(holdout_pairs(histories, holdout), settings).select(
         "stake_id",
         F.col("observed.fix_date").alias("obs_date"),
-        miss_distance(settings).alias("baseline_err_m"),
+        miss_distance().alias("baseline_err_m"),
         *(predicted[axis].alias(f"{axis}_pred") for axis in "xy"),
         planar_length(*(predicted[axis] - F.col("observed")[axis] for axis in "xy")).alias("err_dist_m"),
     )
@@ -76,16 +76,16 @@ def search_radius(
     histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS, coverage: float = 0.9
 ) -> DataFrame:
     """The radius around each scorable stake's standard forecast that should hold it, and whether it did."""
-    histories = checkpointed(histories.select("stake_id", "track", "last_fix"))
+    histories = checkpointed(histories.select("stake_id", "track", "last_fix", "vx", "vy"))
     factor = F.lit(_FACTOR_WITHOUT_HISTORY)
     for horizon, learned in fit_radius_factors(histories, settings, coverage).items():
         factor = F.when(horizon_class(F.col("days")) == horizon, learned).otherwise(factor)
     return (
-        present_trials(holdout_pairs(histories, holdout, settings), settings)
+        present_trials(holdout_pairs(histories, holdout), settings)
         .select(
             "stake_id",
             days_between("last_fix.fix_date", "observed.fix_date").alias("delta_t_days"),
-            miss_distance(settings).alias("err_dist_m"),
+            miss_distance().alias("err_dist_m"),
             (factor * _doubt()).alias("radius_m"),
         )
         .withColumn("covered", F.col("err_dist_m") <= F.col("radius_m"))

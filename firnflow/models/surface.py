@@ -36,7 +36,7 @@ def velocity_surface(tracks: DataFrame, settings: Settings = DEFAULTS, step_m: f
     ``nearest_stake_m`` is the distance to the nearest observation.
     """
     track = F.col("track")
-    stakes = tracks.where(F.size(track) > settings.min_segments).select(
+    stakes = tracks.where(F.isnotnull("vx")).select(
         *(grid_cell(last_of(track)[axis], step_m).alias(f"cell_{axis}") for axis in "xy"),
         *((last_of(track)[axis] / step_m).alias(axis) for axis in "xy"),
         *(median_rate(track, axis).alias(f"v{axis}") for axis in "xy"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.labels import source_order_of
-from firnflow.functions.tracks import POINT_FIELDS, bind, cleaned, last_of, point, speed_between, steps
+from firnflow.functions.tracks import POINT_FIELDS, bind, cleaned, last_of, point, speed_between, steps, velocity
 from firnflow.operators import crowded_stakes
 from firnflow.operators.verdicts import KEPT, with_verdicts
 from firnflow.scale.crowding import split_crowded
@@ -35,6 +35,13 @@ def sorted_points(*extra_fields: str) -> Column:
     return F.sort_array(F.collect_list(point(*extra_fields)))
 
 
+def with_velocity(tracks: DataFrame, settings: Settings) -> DataFrame:
+    """Add each ``track``'s ``n_segments`` and its velocity ``vx``, ``vy``, which is null with too few segments."""
+    track = F.col("track")
+    speeds = {f"v{axis}": velocity(track, axis, settings.min_segments) for axis in "xy"}
+    return tracks.withColumns({"n_segments": (F.size(track) - 1).cast("long"), **speeds})
+
+
 class Cleaning:
     """The cleaning of one table of fixes, offered in the shapes that the analyses start from.
 
@@ -43,7 +50,7 @@ class Cleaning:
     Args:
         fixes: Rows with non-null ``stake_id``, ``fix_date``, ``fix_id``, ``x`` and ``y``, and a nullable
             ``z``. ``fix_id`` orders the fixes of one day and may be of any sortable type.
-        settings: Supplies the speed limit.
+        settings: Supplies the speed limit and the number of segments that a velocity needs.
         in_id_order: Partition tracks and histories by ranges of ids. It costs a scan to find the ranges,
             and saves a result that is to be sorted by stake a shuffle of its own.
     """
@@ -68,12 +75,12 @@ class Cleaning:
         return rows.unionByName(day_ends).unionByName(self._crowded_kept, allowMissingColumns=True)
 
     def tracks(self) -> DataFrame:
-        """One row per stake: ``stake_id`` and ``track``, the array of its kept fixes in date order."""
+        """One row per stake: ``stake_id``, the ``track`` of its kept fixes, ``n_segments``, ``vx`` and ``vy``."""
         rows = self.ordinary.select(*FIX_COLUMNS)
         if self.crowded is not None:
             rows = rows.unionByName(self._crowded_kept)
         track = cleaned(sorted_points("z"), self.settings.max_speed)
-        return by_stake(rows, self.in_id_order).agg(track.alias("track"))
+        return with_velocity(by_stake(rows, self.in_id_order).agg(track.alias("track")), self.settings)
 
     def histories(self) -> DataFrame:
         """``tracks`` with what is known of each stake before cleaning, all from one shuffle.
@@ -99,7 +106,7 @@ class Cleaning:
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
         )
-        return stakes.withColumn("newest_order", self.fixes.select(F.max(order)).scalar())
+        return with_velocity(stakes, self.settings).withColumn("newest_order", self.fixes.select(F.max(order)).scalar())
 
     def day_states(self, wanted: DataFrame) -> DataFrame:
         """For the stakes named in ``wanted``, a row per day with a fix. ``state`` is what was known by that evening.

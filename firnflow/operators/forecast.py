@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.dates import days_between
 from firnflow.functions.numeric import planar_length
-from firnflow.functions.tracks import last_of, rate, velocity
+from firnflow.functions.tracks import last_of, rate
 from firnflow.operators.monitoring import lost_reports
 from firnflow.schemas import TABLES, require_columns
 from firnflow.settings import DEFAULTS, Settings
@@ -37,7 +37,7 @@ def with_status(histories: DataFrame, notes: DataFrame | None = None, settings:
     reason = (
         F.when(F.col("lost_order") >= F.col("source_order"), LOST)
         .when(F.col("source_order") < F.col("newest_order"), NOT_MONITORED)
-        .when(F.size("track") <= settings.min_segments, TOO_FEW_FIXES)
+        .when(F.isnull("vx"), TOO_FEW_FIXES)
     )
     return stakes.withColumns(
         {
@@ -63,7 +63,7 @@ def project(start: Column, axis: str, speed: Column, date: Column | str) -> Colu
 
 
 def _at_target(start: Column, axis: str, settings: Settings) -> Column:
-    return project(start, axis, velocity(F.col("track"), axis, settings.min_segments), F.lit(settings.target_date))
+    return project(start, axis, F.col(f"v{axis}"), F.lit(settings.target_date))
 
 
 def position_forecast(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +79,7 @@ def position_forecast(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataF
         *(start[axis].alias(axis) for axis in "xy"),
         *(predicted[axis].alias(f"{axis}_pred") for axis in "xy"),
         *((predicted[axis] - start[axis]).alias(f"delta_{axis}") for axis in "xy"),
-        *(velocity(F.col("track"), axis, settings.min_segments).alias(f"v{axis}_est") for axis in "xy"),
+        *(F.col(f"v{axis}").alias(f"v{axis}_est") for axis in "xy"),
         "prediction_status",
         "prediction_status_detail",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.labels import glacier_of
 from firnflow.functions.numeric import planar_length, round_to
-from firnflow.functions.tracks import days_apart, last_of, rate, speed_between, steps, velocity
+from firnflow.functions.tracks import days_apart, last_of, rate, speed_between, steps
 from firnflow.scale.medians import aggregate_with_medians
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
@@ -18,23 +18,22 @@ _RESIDUAL_RESOLUTION = 0.005
 def stake_velocity(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each stake's last kept position and its velocity, which is null with too few segments."""
     track = F.col("track")
-    vx, vy = (velocity(track, axis, settings.min_segments) for axis in "xy")
     return tracks.select(
         "stake_id",
         glacier_of("stake_id", settings).alias("glacier"),
-        (F.size(track) - 1).cast("long").alias("n_segments"),
+        "n_segments",
         last_of(track)["fix_date"].alias("last_kept_date"),
         last_of(track)["x"].alias("x"),
         last_of(track)["y"].alias("y"),
-        vx.alias("vx"),
-        vy.alias("vy"),
-        (planar_length(vx, vy) * settings.days_per_year).alias("speed_m_per_year"),
+        "vx",
+        "vy",
+        (planar_length("vx", "vy") * settings.days_per_year).alias("speed_m_per_year"),
     )
 
 
 def measured_velocities(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of ``stake_velocity`` that have a velocity."""
-    return stake_velocity(tracks.where(F.size("track") > settings.min_segments), settings)
+    return stake_velocity(tracks.where(F.isnotnull("vx")), settings)
 
 
 def summary_columns(settings: Settings = DEFAULTS) -> list[Column]:
@@ -43,7 +42,7 @@ def summary_columns(settings: Settings = DEFAULTS) -> list[Column]:
     first, last = track[0], last_of(track)
 
     def total(value: Column) -> Column:
-        return F.when(F.size(track) > 1, value)
+        return F.when(F.col("n_segments") > 0, value)
 
     height_change = F.aggregate(
         steps(track), F.lit(0.0), lambda so_far, step: F.coalesce(so_far + (step.end.z - step.start.z), so_far)
@@ -52,7 +51,7 @@ def summary_columns(settings: Settings = DEFAULTS) -> list[Column]:
     return [
         glacier_of("stake_id", settings).alias("glacier"),
         F.col("n_points"),
-        (F.size(track) - 1).cast("long").alias("valid_segments"),
+        F.col("n_segments").alias("valid_segments"),
         first["fix_date"].alias("first_date"),
         F.when(F.col("n_points") > 1, F.col("last_fix.fix_date")).alias("last_date"),
         total(days_apart(first, last)).cast("long").alias("dt_days"),
@@ -60,8 +59,8 @@ def summary_columns(settings: Settings = DEFAULTS) -> list[Column]:
         total(last["y"] - first["y"]).alias("total_dy_m"),
         total(height_change).alias("total_dz_m"),
         round_to(net_speed, 2).alias("mean_speed_m_per_year"),
-        velocity(track, "x", settings.min_segments).alias("historic_vx_m_per_day"),
-        velocity(track, "y", settings.min_segments).alias("historic_vy_m_per_day"),
+        F.col("vx").alias("historic_vx_m_per_day"),
+        F.col("vy").alias("historic_vy_m_per_day"),
         F.col("has_outlier_value"),
     ]
 
@@ -85,9 +84,9 @@ def velocity_fallback(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
     def own(axis: str) -> Column:
         latest = rate(F.try_element_at(track, F.lit(-2)), last_of(track), axis)
-        return F.coalesce(velocity(track, axis, settings.min_segments), latest).alias(f"v{axis}")
+        return F.coalesce(f"v{axis}", latest).alias(f"v{axis}")
 
-    method = F.when(F.size(track) > settings.min_segments, "GLOBAL").when(F.size(track) > 1, "LAST")
+    method = F.when(F.isnotnull("vx"), "GLOBAL").when(F.col("n_segments") > 0, "LAST")
     stakes = checkpointed(
         tracks.select(
             "stake_id", glacier_of("stake_id", settings).alias("glacier"), method.alias("method"), own("x"), own("y")
@@ -149,7 +148,7 @@ def spot_velocity(tracks: DataFrame, chains: DataFrame, settings: Settings = DEF
     first, last = track[0], last_of(track)
     stakes = tracks.select(
         "stake_id",
-        (F.size(track) - 1).alias("n_segments"),
+        "n_segments",
         first["fix_date"].alias("first_date"),
         last["fix_date"].alias("last_date"),
         *((last[axis] - first[axis]).alias(f"d{axis}") for axis in "xy"),

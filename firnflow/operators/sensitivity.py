@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import bind, cleaned, days_apart, grouped_by_anchor, last_of, point, velocity
-from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning, by_stake, sorted_points
+from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning, by_stake, sorted_points, with_velocity
 from firnflow.operators.crowded_stakes import kept_fixes
-from firnflow.operators.validation import error_metrics, first_observations, is_validated, miss_distance
+from firnflow.operators.validation import error_metrics, is_validated, miss_distance, with_observations
 from firnflow.operators.verdicts import each_limit
 from firnflow.scale.workspace import as_lookup
 
@@ -58,12 +58,12 @@ def speed_limit_sweep(cleaning: Cleaning, holdout: DataFrame, max_speeds: Sequen
     if cleaning.crowded is not None:
         trials = trials.unionByName(_crowded_trials(cleaning.crowded, max_speeds))
 
-    scored = trials.join(first_observations(holdout), "stake_id", "left").select(
+    scored = with_observations(with_velocity(trials, settings), holdout).select(
         "max_speed",
         F.size("track").alias("n_kept"),
         "n_duplicates",
         (F.col("n_rows") - F.size("track") - F.col("n_duplicates")).alias("n_outliers"),
-        F.when(is_validated(settings), miss_distance(settings)).alias("err_dist_m"),
+        F.when(is_validated(), miss_distance()).alias("err_dist_m"),
     )
     # An empty row per limit keeps the limit in the result when there are no fixes.
     scored = scored.unionByName(holdout.sparkSession.range(1).select(each_limit(max_speeds)), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firnflow.functions.dates import days_between
 from firnflow.functions.labels import glacier_group
 from firnflow.functions.numeric import planar_length, root_mean_square
-from firnflow.functions.tracks import POINT_FIELDS, last_of, point, rate, steps, velocity
+from firnflow.functions.tracks import POINT_FIELDS, last_of, point, rate, steps
 from firnflow.operators.forecast import PREDICTED, is_predicted, project
 from firnflow.scale.medians import aggregate_with_medians
 from firnflow.scale.workspace import checkpointed
@@ -28,37 +28,42 @@ def first_observations(holdout: DataFrame) -> DataFrame:
     return holdout.groupBy("stake_id").agg(F.min(point()).alias("observed"))
 
 
-def _outcome(settings: Settings) -> Column:
+def with_observations(stakes: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Add ``observed`` to rows about stakes. It is null for a stake that the hold-out lacks."""
+    return stakes.join(first_observations(holdout), "stake_id", "left")
+
+
+def _outcome() -> Column:
     return (
         F.when(F.isnull("last_fix"), "no_history")
         .when(F.isnull("observed"), "not_observed")
         .when(F.col("observed.fix_date") <= F.col("last_fix.fix_date"), "not_later")
-        .when(F.size("track") <= settings.min_segments, "no_velocity")
+        .when(F.isnull("vx"), "no_velocity")
         .otherwise(VALIDATED)
     )
 
 
-def is_validated(settings: Settings = DEFAULTS) -> Column:
-    """Whether a stake's ``track``, ``last_fix`` and ``observed`` allow its forecast to be scored."""
-    return _outcome(settings) == VALIDATED
+def is_validated() -> Column:
+    """Whether a stake's velocity, ``last_fix`` and ``observed`` allow its forecast to be scored."""
+    return _outcome() == VALIDATED
 
 
-def holdout_pairs(histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def holdout_pairs(histories: DataFrame, holdout: DataFrame) -> DataFrame:
     """The histories that can be scored, each with the point ``observed``.
 
     The first observation is picked before its date is checked, so an early one drops the stake.
     Prediction status plays no role.
     """
-    return histories.join(first_observations(holdout), "stake_id").where(is_validated(settings))
+    return histories.join(first_observations(holdout), "stake_id").where(is_validated())
 
 
-def holdout_exclusions(histories: DataFrame, holdout: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def holdout_exclusions(histories: DataFrame, holdout: DataFrame) -> DataFrame:
     """Every stake of either side, and whether it was scored or why not."""
     return histories.join(first_observations(holdout), "stake_id", "full").select(
         "stake_id",
         F.col("last_fix.fix_date").alias("start_date"),
         F.col("observed.fix_date").alias("obs_date"),
-        _outcome(settings).alias("outcome"),
+        _outcome().alias("outcome"),
     )
 
 
@@ -68,15 +73,15 @@ def miss(axis: str, speed: Column) -> Column:
     return project(F.col("last_fix"), axis, speed, observed["fix_date"]) - observed[axis]
 
 
-def miss_distance(settings: Settings = DEFAULTS) -> Column:
+def miss_distance() -> Column:
     """Length of the miss of the standard forecast."""
-    return planar_length(*(miss(axis, velocity(F.col("track"), axis, settings.min_segments)) for axis in "xy"))
+    return planar_length(*(miss(axis, F.col(f"v{axis}")) for axis in "xy"))
 
 
-def validation_details(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def validation_details(pairs: DataFrame) -> DataFrame:
     """Start, observation, forecast and error for each row of ``holdout_pairs``."""
     start, observed = F.col("last_fix"), F.col("observed")
-    speeds = {axis: velocity(F.col("track"), axis, settings.min_segments) for axis in "xy"}
+    speeds = {axis: F.col(f"v{axis}") for axis in "xy"}
     return pairs.select(
         "stake_id",
         start["fix_date"].alias("start_date"),
@@ -120,7 +125,7 @@ def validation_breakdown(pairs: DataFrame, settings: Settings = DEFAULTS) -> Dat
     errors = pairs.select(
         glacier_group(settings),
         status.alias("status"),
-        *(miss(axis, velocity(F.col("track"), axis, settings.min_segments)).alias(f"err_{axis}_m") for axis in "xy"),
+        *(miss(axis, F.col(f"v{axis}")).alias(f"err_{axis}_m") for axis in "xy"),
     ).withColumn("err_dist_m", planar_length("err_x_m", "err_y_m"))
     for label in ("glacier", "status"):
         errors = errors.withColumn(label, F.explode(F.array(label, F.lit(ALL))))

@@ -21,11 +21,12 @@ from firnflow.operators.verdicts import OUTLIER
 from firnflow.plans.ingest import ingest_workbooks
 from firnflow.scale.concurrent import run_together
 from firnflow.scale.workspace import checkpointed
-from firnflow.schemas import require_columns
+from firnflow.schemas import empty_table, require_columns
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks import csv_tables
 from firnflow.sinks.map_layers import DATASET, LAYER_NAMES, read_layer, write_layers
 from firnflow.sinks.parquet_tables import replace_table
+from firnflow.sources.filesystem import exists
 from firnflow.sources.folders import WorkbookFolders
 from firnflow.sources.workbooks import RAW, VALIDATION
 
@@ -33,11 +34,23 @@ logger = logging.getLogger(__name__)
 
 REPORT = "run_report"
 
+_REPORT_SCHEMA = {
+    "n_stakes": "bigint",
+    "recent_campaigns": "array<string>",
+    **dict.fromkeys(["n_recent_stakes", "n_single_point", "n_outlier_stakes"], "bigint"),
+    **dict.fromkeys(["n_segments", "n_predicted", "n_validated"], "bigint"),
+    "rmse_dist_m": "double",
+}
+
 
 class _Analysis(NamedTuple):
-    """The three results that take a pass over the fixes. Every output is drawn from their checkpoints."""
+    """The checkpoints from which every output is drawn, so that the fixes are not read again.
+
+    ``digests`` is ``stakes`` without the tracks, which most outputs do not need and which are most of its size.
+    """
 
     stakes: DataFrame
+    digests: DataFrame
     issues: DataFrame
     counts: DataFrame
 
@@ -58,6 +71,7 @@ def survey_run(
         logger.warning("No workbook in the validation folder %s: going on without validation", folders.validation)
         validate = False
     files = (folders if validate else replace(folders, validation=None)).read(spark)
+    _withdraw_report(spark, output)
     tables = ingest_workbooks(files, output, settings)
 
     lacks_order = F.isnull("source_order").alias("lacks_order")
@@ -91,45 +105,32 @@ def archive_run(
     Raises:
         MissingColumnError: Before anything is written, if an input lacks a required column.
     """
-    analysis = _analyse(fixes, notes, holdout if validate else None, settings)
-    stakes = analysis.stakes
-    details = validation.validation_details(stakes.where(validation.is_validated(settings)), settings)
+    analysis = _analyse(fixes, notes, holdout if validate and holdout is not None else fixes.limit(0), settings)
+    forecasts = forecast.position_forecast(analysis.digests, settings)
+    details = validation.validation_details(analysis.digests.where(validation.is_validated()))
 
     def publish(table: csv_tables.CsvTable, rows: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
         return {table.name: lambda: table.write(rows(), output)}
 
     outputs = {
-        DATASET: lambda: write_layers(map_layers(stakes, details, settings), output),
-        **publish(csv_tables.DISPLACEMENTS, lambda: trajectories.displacement_segments(stakes, settings)),
+        DATASET: lambda: write_layers(map_layers(analysis.stakes, forecasts, details, settings), output),
+        **publish(csv_tables.DISPLACEMENTS, lambda: trajectories.displacement_segments(analysis.stakes, settings)),
         **publish(csv_tables.CAMPAIGN_SUMMARY, lambda: coverage.campaign_summary(analysis.counts)),
         **publish(csv_tables.VALIDATION_SUMMARY, lambda: validation.validation_summary(details, settings)),
-        **publish(csv_tables.STAKE_HISTORY, lambda: motion.stake_summary(stakes, settings)),
-        **publish(csv_tables.PREDICTIONS, lambda: forecast.position_forecast(stakes, settings)),
+        **publish(csv_tables.STAKE_HISTORY, lambda: motion.stake_summary(analysis.stakes, settings)),
+        **publish(csv_tables.PREDICTIONS, lambda: forecasts),
         **publish(csv_tables.VALIDATION_DETAILS, lambda: details),
         **publish(csv_tables.ISSUES, lambda: analysis.issues),
     }
-    report = _report(analysis, settings)
-    replace_table(report.limit(0), output, REPORT)
+    _withdraw_report(fixes.sparkSession, output)
     run_together(fixes.sparkSession, outputs, on_published)
-    return replace_table(report, output, REPORT)
-
-
-def _analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame | None, settings: Settings) -> _Analysis:
-    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
-    observed = validation.first_observations(fixes.limit(0) if holdout is None else holdout)
-    cleaning = Cleaning(fixes, settings)
-    plans = _Analysis(
-        stakes=forecast.with_status(cleaning.histories(), notes, settings).join(observed, "stake_id", "left"),
-        issues=trajectories.trajectory_issues(cleaning.verdicts()),
-        counts=coverage.campaign_counts(fixes, settings),
-    )
-    jobs = {name: partial(checkpointed, rows) for name, rows in plans._asdict().items()}
-    return _Analysis(**run_together(fixes.sparkSession, jobs))
+    return replace_table(_report(analysis, settings), output, REPORT)
 
 
-def map_layers(stakes: DataFrame, details: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The four layers by their stored names, from the rows of ``with_status`` and ``validation_details``."""
-    forecasts = forecast.position_forecast(stakes, settings)
+def map_layers(
+    stakes: DataFrame, forecasts: DataFrame, details: DataFrame, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """The four layers by their stored names, from ``with_status``, ``position_forecast`` and ``validation_details``."""
     features = (
         layers.historic_layer(stakes, settings),
         layers.prediction_layer(forecasts, settings),
@@ -139,35 +140,51 @@ def map_layers(stakes: DataFrame, details: DataFrame, settings: Settings = DEFAU
     return dict(zip(LAYER_NAMES, features))
 
 
+def _analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame, settings: Settings) -> _Analysis:
+    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
+    cleaning = Cleaning(fixes, settings)
+    plans = {
+        "stakes": validation.with_observations(forecast.with_status(cleaning.histories(), notes, settings), holdout),
+        "issues": trajectories.trajectory_issues(cleaning.verdicts()),
+        "counts": coverage.campaign_counts(fixes, settings),
+    }
+    stored = run_together(fixes.sparkSession, {name: partial(checkpointed, rows) for name, rows in plans.items()})
+    return _Analysis(digests=checkpointed(stored["stakes"].drop("track", "surveys")), **stored)
+
+
+def _withdraw_report(spark: SparkSession, output: str) -> None:
+    if exists(spark, f"{output}/{REPORT}"):
+        replace_table(empty_table(spark, _REPORT_SCHEMA), output, REPORT)
+
+
 def _report(analysis: _Analysis, settings: Settings) -> DataFrame:
-    stakes, issues, counts = analysis
-    recent = coverage.recent_campaign_coverage(counts.select(F.map_keys("counts").alias("seen")), settings)
-    miss = F.when(validation.is_validated(settings), validation.miss_distance(settings))
-    totals = stakes.agg(
+    """Three one-row summaries, computed side by side and then merged."""
+    miss = F.when(validation.is_validated(), validation.miss_distance())
+    totals = analysis.digests.agg(
         F.count("*").alias("n_stakes"),
         F.count_if(F.col("n_points") == 1).alias("n_single_point"),
-        F.coalesce(F.sum(F.size("track") - 1), F.lit(0)).alias("n_segments"),
+        F.coalesce(F.sum("n_segments"), F.lit(0)).alias("n_segments"),
         F.count_if(forecast.is_predicted()).alias("n_predicted"),
         F.count(miss).alias("n_validated"),
         round_to(root_mean_square(miss), 4).alias("rmse_dist_m"),
     )
-    outlier_stakes = issues.where(F.col("issue_type") == OUTLIER).select(F.count_distinct("stake_id"))
-    return totals.select(
-        "n_stakes",
-        recent.select("recent_campaigns").scalar().alias("recent_campaigns"),
-        recent.select("stakes_with_recent_campaigns").scalar().alias("n_recent_stakes"),
-        "n_single_point",
-        outlier_stakes.scalar().alias("n_outlier_stakes"),
-        "n_segments",
-        "n_predicted",
-        "n_validated",
-        "rmse_dist_m",
+    outliers = analysis.issues.where(F.col("issue_type") == OUTLIER)
+    recent = coverage.recent_campaign_coverage(analysis.counts.select(F.map_keys("counts").alias("seen")), settings)
+    parts = (
+        totals,
+        outliers.agg(F.count_distinct("stake_id").alias("n_outlier_stakes")),
+        recent.withColumnRenamed("stakes_with_recent_campaigns", "n_recent_stakes"),
     )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(name).alias(name) for name in _REPORT_SCHEMA))
 
 
 def published_outputs(spark: SparkSession, output: str) -> DataFrame:
     """What a reader finds in an output folder: each table's and layer's row count and earliest target date."""
-    found = {("table", table.name): table.read(spark, output) for table in csv_tables.CSV_TABLES}
+    found = {
+        ("table", table.name): table.read(spark, output) if exists(spark, f"{output}/{table.name}") else None
+        for table in csv_tables.CSV_TABLES
+    }
     found |= {("layer", name): read_layer(spark, output, name) for name in LAYER_NAMES}
 
     def describe(kind: str, name: str, rows: DataFrame | None) -> DataFrame:

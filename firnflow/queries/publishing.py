@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firnflow.operators import coverage, layers, motion, trajectories, validation
 from firnflow.operators.cleaning import Cleaning
+from firnflow.operators.forecast import position_forecast
 from firnflow.plans import survey
 from firnflow.queries import forecasts, inputs
 from firnflow.scale.workspace import checkpointed, scratch_folder
@@ -84,10 +85,10 @@ def validation_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_map_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four layers as one dataset, and describe each feature as it reads back."""
-    stakes = checkpointed(inputs.stakes(spark, folder))
-    details = validation.validation_details(validation.holdout_pairs(stakes, inputs.holdout(spark, folder)))
+    stakes = checkpointed(validation.with_observations(inputs.stakes(spark, folder), inputs.holdout(spark, folder)))
+    details = validation.validation_details(stakes.where(validation.is_validated()))
     output = scratch_folder(spark, "outputs")
-    write_layers(survey.map_layers(stakes, details), output)
+    write_layers(survey.map_layers(stakes, position_forecast(stakes), details), output)
     return layers.describe_features(read_geometries(spark, output))
 
 

@@ -111,4 +111,4 @@ def _median_in_bracket(name: str) -> Column:
         )
 
     lower, upper = _middle_ranks(name)
-    return (value_at(lower) + value_at(upper)) / 2
+    return value_at(lower) / 2 + value_at(upper) / 2

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Schema = dict[str, str]
 
@@ -56,6 +57,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
+
+
 def require_columns(table: DataFrame, columns: Iterable[str], label: str) -> None:
     """Raise ``MissingColumnError``, naming every one of ``columns`` that the table lacks."""
     missing = [name for name in columns if name not in table.columns]

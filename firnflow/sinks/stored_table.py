@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.schemas import Schema, ddl
+from firnflow.schemas import Schema, ddl, empty_table
 from firnflow.sources.filesystem import find, literal_glob
 
 IS_REMOVED = "is_removed"
@@ -101,6 +101,6 @@ class StoredTable:
     def _load(self, folders: list[_Folder]) -> DataFrame:
         schema = {**self.schema, IS_REMOVED: "boolean", "step": "bigint"}
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*(literal_glob(folder.path) for folder in folders)).select(*schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firnflow.functions.dates import days_between
 from firnflow.functions.labels import source_order_of
 from firnflow.functions.numeric import planar_length
-from firnflow.functions.tracks import POINT_FIELDS, point, velocity
+from firnflow.functions.tracks import POINT_FIELDS, point
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.monitoring import lost_reports
 from firnflow.operators.validation import miss
@@ -51,8 +51,7 @@ def forecast_errors(
     basis = StoredTable(spark, f"{folder}/forecast_basis", _BASIS)
     scores = StoredTable(spark, f"{folder}/forecast_errors", _SCORES)
     if basis.last_step() is None:
-        speeds = {f"v{axis}": velocity(F.col("track"), axis, settings.min_segments) for axis in "xy"}
-        basis.write(Cleaning(history, settings).histories().withColumns(speeds).where(F.isnotnull("vx")), 0)
+        basis.write(Cleaning(history, settings).histories().where(F.isnotnull("vx")), 0)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # Joining from the stored side plans the join as a batch query, in which a hot stake can be split.

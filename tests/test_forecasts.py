@@ -86,9 +86,9 @@ def test_without_a_log_no_stake_is_lost(histories):
     assert statuses["lost and absent"].prediction_status_detail == "not anymore monitored"
 
 
-def test_one_segment_is_enough_if_the_settings_say_so(histories):
-    lenient = Settings(target_date=day(60), min_segments=1)
-    forecasts = forecast.position_forecast(forecast.with_status(histories, settings=lenient), lenient)
+def test_one_segment_is_enough_if_the_settings_say_so(spark):
+    cleaning = Cleaning(frame(spark, "fixes", fixes_of(HISTORY)), Settings(min_segments=1))
+    forecasts = forecast.position_forecast(forecast.with_status(cleaning.histories()), SETTINGS)
     assert by_key(forecasts)["two fixes"].x_pred == 60
 
 

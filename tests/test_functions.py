@@ -47,8 +47,10 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
-    refused = ["1,5", "12 m", "NaN", "Infinity", "1e999", "7d", "0x1p3", "-", ".", "1e", "1_0", "\u0663", "", None]
-    expected = {**dict.fromkeys([*refused, "7f"]), "+1.5": 1.5, "-.5": -0.5, "5.": 5.0, "1.2E+3": 1200.0, "\t7\xa0": 7.0}
+    refused = ["1,5", "12 m", "NaN", "Infinity", "1e999", "-", ".", "1e", "1_0", "\N{ARABIC-INDIC DIGIT THREE}", ""]
+    java_literals = ["7d", "7f", "0x1p3"]
+    expected = {"+1.5": 1.5, "-.5": -0.5, "5.": 5.0, "1.2E+3": 1200.0, "\t7\xa0": 7.0}
+    expected |= dict.fromkeys([*refused, *java_literals, None])
     assert_maps(spark, lambda cell: text.parse_number(text.trimmed(cell)), expected)
 
 

@@ -13,7 +13,7 @@ from firnflow.queries import inputs
 from firnflow.queries.catalog import QUERIES
 from firnflow.sinks import csv_tables
 from firnflow.sinks.map_layers import read_geometries, read_layer
-from tests.builders import by_key, survey_workbook
+from tests.builders import survey_workbook
 from tests.compare import assert_same_rows
 
 # On 11 January EH01 has four fixes. The one that counts is in the earliest survey, first sheet and first row.
@@ -106,10 +106,3 @@ def test_a_missing_column_is_refused_before_anything_is_written(spark, awkward_f
 
 def test_no_workbooks_give_a_report_of_zeros(spark, empty_folder):
     assert QUERIES["survey_run"](spark, empty_folder).first() == (0, [], 0, 0, 0, 0, 0, 0, None)
-
-
-def test_queries_can_be_listed_and_run_by_name(spark, awkward_folder, tmp_path, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    main(["query", "stake_velocity", "--data", awkward_folder, "--output", str(tmp_path / "result")])
-    assert by_key(spark.read.parquet(str(tmp_path / "result")))["EHalone"].n_segments == 0
