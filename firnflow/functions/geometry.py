@@ -1,8 +1,12 @@
-"""Two-dimensional geometries as well-known text, with enough digits to restore every coordinate exactly."""
+"""Two-dimensional geometries as well-known text and binary. Both restore every coordinate exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How well-known binary begins for a big-endian point and line, in hexadecimal.
+_WKB_POINT = "0000000001"
+_WKB_LINE = "0000000002"
+
 
 def vertex(x: Column, y: Column) -> Column:
     """A struct with fields ``x`` and ``y``."""
@@ -37,3 +41,16 @@ def wkt_vertices(wkt: Column) -> Column:
             F.substring_index(pair, " ", 1).cast("double"), F.substring_index(pair, " ", -1).cast("double")
         ),
     )
+
+
+def wkt_to_wkb(wkt: Column) -> Column:
+    """Well-known binary of a geometry written by ``point_wkt`` or ``line_wkt``."""
+
+    def bits(value: Column) -> Column:
+        as_integer = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
+        return F.lpad(F.hex(as_integer), 16, "0")
+
+    n_vertices = F.lpad(F.hex(F.size(F.split(wkt, ","))), 8, "0")
+    header = F.when(wkt_type(wkt) == "POINT", _WKB_POINT).otherwise(F.concat(F.lit(_WKB_LINE), n_vertices))
+    coordinates = F.transform(wkt_vertices(wkt), lambda point: F.concat(bits(point["x"]), bits(point["y"])))
+    return F.unhex(F.concat(header, F.array_join(coordinates, "")))

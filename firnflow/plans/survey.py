@@ -108,19 +108,19 @@ def archive_run(
     analysis = _analyse(fixes, notes, holdout if validate and holdout is not None else fixes.limit(0), settings)
     forecasts = forecast.position_forecast(analysis.digests, settings)
     details = validation.validation_details(analysis.digests.where(validation.is_validated()))
-
-    def publish(table: csv_tables.CsvTable, rows: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
-        return {table.name: lambda: table.write(rows(), output)}
-
+    tables = (
+        (csv_tables.DISPLACEMENTS, trajectories.displacement_segments(analysis.stakes, settings)),
+        (csv_tables.CAMPAIGN_SUMMARY, coverage.campaign_summary(analysis.counts)),
+        (csv_tables.STAKE_HISTORY, motion.stake_summary(analysis.stakes, settings)),
+        (csv_tables.PREDICTIONS, forecasts),
+        (csv_tables.ISSUES, analysis.issues),
+        (csv_tables.VALIDATION_DETAILS, details),
+        (csv_tables.VALIDATION_SUMMARY, validation.validation_summary(details, settings)),
+    )
+    features = map_layers(analysis.stakes, forecasts, details, settings)
     outputs = {
-        DATASET: lambda: write_layers(map_layers(analysis.stakes, forecasts, details, settings), output),
-        **publish(csv_tables.DISPLACEMENTS, lambda: trajectories.displacement_segments(analysis.stakes, settings)),
-        **publish(csv_tables.CAMPAIGN_SUMMARY, lambda: coverage.campaign_summary(analysis.counts)),
-        **publish(csv_tables.VALIDATION_SUMMARY, lambda: validation.validation_summary(details, settings)),
-        **publish(csv_tables.STAKE_HISTORY, lambda: motion.stake_summary(analysis.stakes, settings)),
-        **publish(csv_tables.PREDICTIONS, lambda: forecasts),
-        **publish(csv_tables.VALIDATION_DETAILS, lambda: details),
-        **publish(csv_tables.ISSUES, lambda: analysis.issues),
+        DATASET: partial(write_layers, features, output, settings.layers_with_wkb),
+        **{table.name: partial(table.write, rows, output) for table, rows in tables},
     }
     _withdraw_report(fixes.sparkSession, output)
     run_together(fixes.sparkSession, outputs, on_published)

@@ -19,6 +19,7 @@ class Settings:
         days_per_year: Factor from daily to yearly rates.
         recent_campaigns: How many of the latest campaigns count as recent.
         crs: Label of the coordinate system. Nothing is reprojected.
+        layers_with_wkb: Whether stored map layers also hold their geometry in binary, for tools that need it.
         glacier_prefixes: Case-sensitive stake id prefixes and the glaciers they stand for.
         file_keyword: Word in a file name that is followed by the campaign's two short years.
         year_pivot: Two-digit years below it are 20yy, the others 19yy.
@@ -40,6 +41,7 @@ class Settings:
     days_per_year: float = 365.0
     recent_campaigns: int = 2
     crs: str = "EPSG:32720"
+    layers_with_wkb: bool = False
 
     # Conventions of the field workbooks, as the crews write them.
     glacier_prefixes: tuple[tuple[str, str], ...] = (("EH", "hurd"), ("EJ", "johnson"))

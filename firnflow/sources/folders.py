@@ -6,14 +6,14 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.sources.filesystem import exists, find, literal_glob, qualified
+from firnflow.sources.filesystem import exists, find, literal_glob, qualified, volume
 from firnflow.sources.workbooks import RAW, VALIDATION
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -21,8 +21,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 # By default a stream skips files that are a week older than the newest. Copied workbooks keep their old dates.
 _ANY_AGE = "36500d"
 
-# With Spark's default split sizes, a task with no more files than this is full of data, not of opening costs.
-_LARGE_FILES_PER_TASK = 4
+# Spark budgets megabytes for opening a file, which would leave each task with a few dozen tiny workbooks.
+_FILES_PER_TASK = 1_000
+_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,12 @@ class WorkbookFolders:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``file_path`` and ``file_bytes`` of every workbook. The validation folder need not exist."""
-        parts = []
-        for role, folder in self._folders(spark):
-            files = spark.read.format("binaryFile").options(**self._options()).load(literal_glob(folder))
-            parts.append(self._labelled(_all_files(files), role, folder))
+        folders = [(role, path) for role, path in self._folders(spark) if role == RAW or exists(spark, path)]
+        parts = [self._labelled(self._scan(spark, path), role, path) for role, path in folders]
         return reduce(DataFrame.union, parts)
 
     def watch(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
-        """The non-empty workbooks as a stream. Files must be moved into the folders when complete."""
+        """The non-empty workbooks as a stream. The folders must exist, and files be moved in when complete."""
         reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         reader = reader.options(**self._options(), maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         parts = [self._labelled(reader.load(literal_glob(path)), role, path) for role, path in self._folders(spark)]
@@ -55,17 +54,32 @@ class WorkbookFolders:
 
     def has_validation(self, spark: SparkSession) -> bool:
         """Whether there is a validation folder with at least one workbook."""
-        return self.validation is not None and any(find(spark, self.validation, "*.xlsx"))
+        return self.validation is not None and any(find(spark, self.validation, self._pattern))
+
+    @property
+    def _pattern(self) -> str:
+        return "*{.,%2E}xlsx" if self.quoted_names else "*.xlsx"
 
     def _options(self) -> dict[str, str]:
         """Recursive lookup stops Spark from taking a subfolder named like ``year=2020`` for a table partition."""
-        return {"pathGlobFilter": "*{.,%2E}xlsx" if self.quoted_names else "*.xlsx", "recursiveFileLookup": "true"}
+        return {"pathGlobFilter": self._pattern, "recursiveFileLookup": "true"}
 
     def _folders(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
         yield RAW, qualified(spark, self.raw)
-        if self.validation is not None and exists(spark, self.validation):
+        if self.validation is not None:
             yield VALIDATION, qualified(spark, self.validation)
 
+    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        """``path`` and ``content``, also of the files of length 0, which Spark skips but the ledger must show."""
+        n_files, n_bytes, empty_files = volume(spark, folder, self._pattern)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+        reader = spark.read.format("binaryFile").options(**self._options())
+        files = reader.load(literal_glob(folder)).select("path", "content").coalesce(n_tasks)
+        if not empty_files:
+            return files
+        names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(empty_files)))
+        return files.union(names.withColumn("content", F.lit(b"")))
+
     def _labelled(self, files: DataFrame, role: str, folder: str) -> DataFrame:
         name = F.substring_index("path", "/", -1)
         is_direct_child = F.size(F.split("path", "/")) == folder.rstrip("/").count("/") + 2
@@ -75,21 +89,6 @@ class WorkbookFolders:
         )
 
 
-def _all_files(scan: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of a scan's files, with those of length 0, which Spark lists but skips.
-
-    Spark also budgets megabytes for opening each file. Where that leaves its tasks with a few dozen tiny
-    workbooks each, several tasks are merged.
-    """
-    spark, files = scan.sparkSession, scan.select("path", "content")
-    paths = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
-    if n_tasks := files.rdd.getNumPartitions():
-        tasks_to_merge = max(1, len(paths) // (n_tasks * _LARGE_FILES_PER_TASK))
-        files = files.coalesce(max(spark.sparkContext.defaultParallelism, n_tasks // tasks_to_merge))
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return files.union(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")).coalesce(1))
-
-
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> WorkbookFolders:
     """Write a table of ``file_path`` and ``file_bytes`` out as files under a folder that executors share.
 

@@ -10,7 +10,7 @@ from firnflow.functions.tracks import POINT_FIELDS, point
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.monitoring import lost_reports
 from firnflow.operators.validation import miss
-from firnflow.scale.workspace import checkpointed
+from firnflow.scale.workspace import as_lookup
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import StoredTable
 from firnflow.streaming.job import StreamJob
@@ -57,7 +57,7 @@ def forecast_errors(
         # Joining from the stored side plans the join as a batch query, in which a hot stake can be split.
         errors = (
             basis.read()
-            .join(checkpointed(batch), "stake_id")
+            .join(as_lookup(batch), "stake_id")
             .withColumns({"observed": point(), "delta_t_days": days_between("last_fix.fix_date", "fix_date")})
             .where(F.col("delta_t_days") > 0)
             .withColumns({f"err_{axis}_m": miss(axis, F.col(f"v{axis}")) for axis in "xy"})
@@ -109,7 +109,7 @@ def _pairs(with_reports: DataFrame, with_finds: DataFrame, reach: int) -> DataFr
     )
     finds = with_finds.select("fix_id", "stake_id", "found_order", "fix_date", "received", period.alias("period"))
     return (
-        reports.join(finds, ["stake_id", "period"])
+        finds.join(as_lookup(reports), ["stake_id", "period"])
         .where((F.col("found_order") > F.col("lost_order")) & (F.abs(F.col("received") - F.col("reported")) <= reach))
         .select(*_MATCHES)
     )

@@ -32,7 +32,8 @@ def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAU
 
         before = checkpointed(kept.read(batch_id - 1).join(touched, "stake_id"))
         anchors = before.where(~is_open).groupBy("stake_id").agg(F.max(point()).alias("anchor"))
-        open_fixes = seen.read(batch_id).join(touched, "stake_id").where(is_open).select(*_FIX)
+        recent = seen.read(batch_id).where(F.col("fix_date") >= arrived.select(F.min("fix_date")).scalar())
+        open_fixes = recent.join(touched, "stake_id").where(is_open).select(*_FIX)
         to_clean = checkpointed(open_fixes.unionByName(anchors.select("stake_id", "anchor.*")))
         tracks = Cleaning(to_clean.withColumn("z", F.lit(None).cast("double")), settings).tracks()
 

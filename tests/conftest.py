@@ -12,9 +12,12 @@ from tests.networks import awkward_network
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session, tuned for many tiny jobs. Its time zone is not UTC, to expose results that depend on it."""
+    """A local session, tuned for many tiny jobs, that tries a failed task a second time as a cluster would.
+
+    Its time zone is not UTC, to expose any result that depends on it.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

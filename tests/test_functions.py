@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import struct
 import sys
 
 import numpy as np
@@ -98,9 +99,12 @@ def test_speeds_are_printed_as_python_prints_them(spark):
     assert_maps(spark, lambda value: numeric.nearest_decimal_text(value, 2), expected, "double")
 
 
-def test_geometry_text_restores_every_coordinate(spark):
+def test_geometry_text_and_binary_restore_every_coordinate(spark):
     rng = random.Random(0)
     line = [(rng.uniform(-1, 1) * 10.0**power, rng.uniform(0, 4e6)) for power in range(-20, 20)]
     wkt = geometry.line_wkt(F.col("line"))
     rows = spark.createDataFrame([(line,)], "line array<struct<x: double, y: double>>")
     assert rows.select(geometry.wkt_type(wkt), geometry.wkt_vertices(wkt)).first() == ("LINESTRING", line)
+    binary = rows.select(geometry.wkt_to_wkb(wkt)).first()[0]
+    assert struct.unpack(">bII", binary[:9]) == (0, 2, len(line))
+    assert list(struct.iter_unpack(">2d", binary[9:])) == line

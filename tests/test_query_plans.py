@@ -3,21 +3,61 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from firnflow.operators.cleaning import Cleaning
+from firnflow.operators.forecast import forecast_as_of
+from firnflow.queries import inputs
 from firnflow.queries.catalog import QUERIES
+from firnflow.scale import workspace
+
+
+@pytest.fixture(autouse=True)
+def as_if_large(spark, monkeypatch):
+    """Make nothing small enough to broadcast, and a few kilobytes enough to count as a hot partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 0)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
 def plan_of(spark, sample_folder, capsys):
-    """The plan of a query as it would be on tables too large to broadcast."""
-
     def explain(name):
         QUERIES[name](spark, sample_folder).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
+
+
+def splits_a_hot_partition(result, capsys):
+    result.collect()
+    result.explain()
+    return "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(55_000)))
+    sizes = workspace.as_lookup(rows.groupBy("key").count())
+    assert splits_a_hot_partition(rows.join(sizes, "key"), capsys)
+
+
+def test_requests_for_one_stake_and_day_are_split(spark, sample_folder, capsys):
+    requests = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS request_id",
+        "if(id < 55000, 'EH500', string(id)) AS stake_id",
+        "if(id < 55000, NULL, DATE '2020-01-01') AS as_of_date",
+        "DATE '2026-01-01' AS target_date",
+    )
+    day_states = Cleaning(inputs.fixes(spark, sample_folder)).day_states(requests)
+    assert splits_a_hot_partition(forecast_as_of(requests, day_states), capsys)
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import csv
 import random
+import struct
 
 import pytest
 
@@ -51,9 +52,11 @@ def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path):
     lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c")], ["stake_id", "n", "wkt", "crs"])
     schema = "stake_id string, x double, wkt string, crs string"
     points = spark.createDataFrame([("b", None, "POINT (0 0)", "c")], schema)
-    write_layers({"lines": lines, "points": points}, str(tmp_path))
+    write_layers({"lines": lines, "points": points}, str(tmp_path), with_wkb=True)
+    binary = {"lines": struct.pack(">bII4d", 0, 2, 2, 0, 0, 1, 1), "points": struct.pack(">bI2d", 0, 1, 0, 0)}
     for name, features in (("lines", lines), ("points", points)):
-        assert read_layer(spark, str(tmp_path), name).first().asDict() == features.first().asDict()
+        stored = read_layer(spark, str(tmp_path), name).first()
+        assert stored.asDict() == {**features.first().asDict(), "geometry": binary[name]}
 
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
