@@ -29,12 +29,16 @@ def phase_of(file_name: Column | str, settings: Settings = DEFAULTS) -> Column:
     return F.translate(letter, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def first_year_of(file_name: Column | str, settings: Settings = DEFAULTS) -> Column:
+    """The year in which the file's campaign began, or null."""
+    return F.substring(_survey_code(file_name, settings), 1, 2).cast("int") + 2000
+
+
 def source_order_of(file_name: Column | str, settings: Settings = DEFAULTS) -> Column:
     """A number that orders surveys: ten times the campaign's first year, plus 1 for phase a or 2 for b."""
-    code = _survey_code(file_name, settings)
-    letter = F.substring(code, 5, 1)
+    letter = F.substring(_survey_code(file_name, settings), 5, 1)
     visit = F.when(letter.isin("a", "A"), 1).when(letter.isin("b", "B"), 2).otherwise(0)
-    return (F.substring(code, 1, 2).cast("long") + 2000) * 10 + visit
+    return first_year_of(file_name, settings).cast("long") * 10 + visit
 
 
 def year_of_order(source_order: Column) -> Column:
@@ -51,11 +55,6 @@ def file_labels(file_name: Column | str, settings: Settings = DEFAULTS) -> list[
     ]
 
 
-def first_year_of(campaign: Column | str) -> Column:
-    """The year in which a campaign began."""
-    return F.substring(campaign, 1, 4).cast("int")
-
-
 def glacier_of(stake_id: Column | str, settings: Settings = DEFAULTS, otherwise: str | None = None) -> Column:
     """The glacier that a stake id's prefix stands for. The first matching prefix wins."""
     glacier = F.lit(otherwise).cast("string")

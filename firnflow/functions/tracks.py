@@ -51,7 +51,7 @@ def _kept_positions(points: Column, max_speed: Column | float) -> Column:
         F.sequence(F.lit(0), F.size(points) - 1),
         F.array(F.lit(0)),
         lambda kept, position: F.when(
-            can_follow(points[F.element_at(kept, -1)], points[position], max_speed), F.concat(kept, F.array(position))
+            can_follow(points[F.element_at(kept, -1)], points[position], max_speed), F.array_append(kept, position)
         ).otherwise(kept),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import planar_length
 from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
-from firnflow.operators.cleaning import by_stake, sorted_points
+from firnflow.operators.cleaning import gather_stakes, sorted_points
 from firnflow.operators.verdicts import KEPT
 from firnflow.scale.workspace import as_lookup, checkpointed, staged
 
@@ -116,7 +116,7 @@ def _fit_motions(kept: DataFrame) -> DataFrame:
         axes = [pa.ListArray.from_arrays(starts, terms[:, :, axis].ravel()) for axis in range(2)]
         return pa.StructArray.from_arrays([middles, *axes], ["middle_year", "x", "y"])
 
-    tracks = by_stake(kept).agg(sorted_points().alias("track"))
+    tracks = gather_stakes(kept, sorted_points().alias("track"))
     fitted = motion(*track_arrays(F.col("track")))
     return tracks.select("stake_id", F.size("track").alias("n_kept"), fitted.alias("motion"))
 

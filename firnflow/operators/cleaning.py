@@ -9,7 +9,7 @@ crew logs, is never gathered: ``crowded_stakes`` finds its kept fixes with the r
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.labels import source_order_of
@@ -24,10 +24,14 @@ from firnflow.settings import DEFAULTS, Settings
 FIX_COLUMNS = ("stake_id", *POINT_FIELDS, "z")
 
 
-def by_stake(rows: DataFrame, in_id_order: bool = False) -> GroupedData:
-    """Group rows for gathering. The shuffle comes first, as partial lists would not make it any smaller."""
+def gather_stakes(rows: DataFrame, *aggregates: Column, in_id_order: bool = False) -> DataFrame:
+    """Aggregate by stake, for aggregates that gather its rows. No stake among the rows may be crowded.
+
+    The shuffle comes first, as partial lists would not make it any smaller. Spark then sorts by the grouping
+    key, and a leading hash spares it from comparing ids that begin alike.
+    """
     shuffled = rows.repartitionByRange("stake_id") if in_id_order else rows.repartition("stake_id")
-    return shuffled.groupBy("stake_id")
+    return shuffled.groupBy(F.xxhash64("stake_id").alias("id_hash"), "stake_id").agg(*aggregates).drop("id_hash")
 
 
 def sorted_points(*extra_fields: str) -> Column:
@@ -80,7 +84,7 @@ class Cleaning:
         if self.crowded is not None:
             rows = rows.unionByName(self._crowded_kept)
         track = cleaned(sorted_points("z"), self.settings.max_speed)
-        return with_velocity(by_stake(rows, self.in_id_order).agg(track.alias("track")), self.settings)
+        return with_velocity(gather_stakes(rows, track.alias("track"), in_id_order=self.in_id_order), self.settings)
 
     def histories(self) -> DataFrame:
         """``tracks`` with what is known of each stake before cleaning, all from one shuffle.
@@ -98,13 +102,15 @@ class Cleaning:
             return F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
 
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        stakes = by_stake(self._telling_rows(order), self.in_id_order).agg(
+        stakes = gather_stakes(
+            self._telling_rows(order),
             cleaned(sorted_points("z"), max_speed).alias("track"),
             F.sum("n_rows").alias("n_points"),
             last_of(sorted_points("z")).alias("last_fix"),
             F.coalesce(bind(sorted_points("z"), has_fast_step), F.lit(False)).alias("has_outlier_value"),
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
+            in_id_order=self.in_id_order,
         )
         return with_velocity(stakes, self.settings).withColumn("newest_order", self.fixes.select(F.max(order)).scalar())
 
@@ -136,8 +142,8 @@ class Cleaning:
         The rows keep ``stake_id``, ``fix_date``, ``fix_id``, ``x``, ``y`` and the columns in ``carry``.
         ``is_only_row`` marks a row whose stake has no other.
         """
-        stakes = by_stake(self.ordinary).agg(
-            sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
+        stakes = gather_stakes(
+            self.ordinary, sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
         )
         anchor = F.col("anchor").dropFields(*carry).alias("anchor") if carry else "anchor"
         judged = with_verdicts(stakes, self.settings.max_speed).select(

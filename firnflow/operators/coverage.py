@@ -59,8 +59,9 @@ def campaign_summary(counts: DataFrame) -> DataFrame:
 
 
 def campaigns_seen(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per stake with ``seen``, the array of its distinct campaigns."""
-    return campaign_visits(fixes, settings).groupBy("stake_id").agg(F.collect_set("campaign").alias("seen"))
+    """One row per stake with ``seen``, the sorted array of its distinct campaigns."""
+    seen = F.sort_array(F.collect_set("campaign"))
+    return campaign_visits(fixes, settings).groupBy("stake_id").agg(seen.alias("seen"))
 
 
 def recent_campaign_coverage(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,20 +92,22 @@ def recent_campaign_coverage(stakes: DataFrame, settings: Settings = DEFAULTS) -
     )
 
 
-def _with_previous_campaign(visits: DataFrame) -> DataFrame:
+def _with_previous_campaign(fixes: DataFrame, settings: Settings) -> DataFrame:
     """Each stake's distinct campaigns, with the one in which it was measured before."""
-    previous = F.lag("campaign").over(Window.partitionBy("stake_id").orderBy("campaign"))
-    return visits.distinct().withColumn("previous", previous).where(F.col("campaign").isNotNull())
+    return (
+        campaigns_seen(fixes, settings)
+        .select("*", F.posexplode("seen").alias("position", "campaign"))
+        .select("stake_id", "campaign", F.get("seen", F.col("position") - 1).alias("previous"))
+    )
 
 
 def campaign_gaps(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The runs of known campaigns that a stake missed before it was measured again."""
-    visits = campaign_visits(fixes, settings)
     campaigns = F.col("campaigns")
     left, back = (F.array_position(campaigns, F.col(name)).cast("int") for name in ("previous", "campaign"))
     return (
-        _with_previous_campaign(visits)
-        .withColumn("campaigns", campaign_list(visits))
+        _with_previous_campaign(fixes, settings)
+        .withColumn("campaigns", campaign_list(campaign_visits(fixes, settings)))
         .where(back - left > 1)
         .select(
             "stake_id",
@@ -118,7 +121,7 @@ def campaign_gaps(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def network_turnover(fixes: DataFrame, notes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per campaign, the stakes first seen, retained, back after a gap, reported new and reported lost."""
     require_columns(notes, NOTE_COLUMNS, "visit notes")
-    moves = _with_previous_campaign(campaign_visits(fixes, settings)).groupBy("campaign", "previous").count()
+    moves = _with_previous_campaign(fixes, settings).groupBy("campaign", "previous").count()
     comment = F.col("gps_comment")
     markers = {"new": settings.new_marker, "lost": settings.lost_marker}
     reports = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.functions.dates import SEASON_START_MONTH, days_between
+from firnflow.functions.dates import SEASON_START_MONTH, days_between, season_year
 from firnflow.functions.geometry import vertex
 from firnflow.functions.labels import campaign_of, first_year_of
 from firnflow.functions.numeric import distance, planar_length
@@ -98,15 +98,15 @@ def _spread_of_large_days(fixes: DataFrame, settings: Settings) -> DataFrame:
 
 def campaign_date_mismatches(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fixes dated outside the season that their file names. ``days_outside`` is negative before it."""
-    start = F.make_date(first_year_of("campaign"), F.lit(SEASON_START_MONTH), F.lit(1))
-    end = F.date_sub(F.add_months(start, 12), 1)
-    nearest_inside = F.least(F.greatest("fix_date", start), end)
+    first_year = first_year_of("source_file", settings)
+    start = F.make_date(first_year, F.lit(SEASON_START_MONTH), F.lit(1))
+    nearer_end = F.least(F.greatest("fix_date", start), F.date_sub(F.add_months(start, 12), 1))
     return (
-        fixes.select("fix_id", "stake_id", "fix_date", "source_file")
-        .withColumn("campaign", campaign_of("source_file", settings))
-        .withColumn("days_outside", days_between(nearest_inside, "fix_date"))
-        .where(F.col("days_outside") != 0)
+        fixes.where(season_year("fix_date") != first_year)
+        .select("fix_id", "stake_id", "fix_date", "source_file")
         .distinct()
+        .withColumn("campaign", campaign_of("source_file", settings))
+        .withColumn("days_outside", days_between(nearer_end, "fix_date"))
     )
 
 

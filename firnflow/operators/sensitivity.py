@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import bind, cleaned, days_apart, grouped_by_anchor, last_of, point, velocity
-from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning, by_stake, sorted_points, with_velocity
+from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning, gather_stakes, sorted_points, with_velocity
 from firnflow.operators.crowded_stakes import kept_fixes
 from firnflow.operators.validation import error_metrics, is_validated, miss_distance, with_observations
 from firnflow.operators.verdicts import each_limit
@@ -34,8 +34,8 @@ def suspect_first_fixes(cleaning: Cleaning) -> DataFrame:
 
     track, second = F.col("track"), F.col("second_track")
     return (
-        by_stake(rows)
-        .agg(
+        gather_stakes(
+            rows,
             cleaned(sorted_points(), settings.max_speed).alias("track"),
             bind(sorted_points(), cleaned_without_first_day).alias("second_track"),
         )
@@ -100,8 +100,7 @@ def _ordinary_trials(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame
     points = F.col("points")
     trials = bind(trial(min(max_speeds)), all_trials)
     return (
-        by_stake(fixes)
-        .agg(sorted_points().alias("points"), F.count("*").alias("n_rows"))
+        gather_stakes(fixes, sorted_points().alias("points"), F.count("*").alias("n_rows"))
         .withColumn("last_fix", last_of(points))
         .select("stake_id", "n_rows", "last_fix", F.inline(trials))
         .select("stake_id", "n_rows", "last_fix", "max_speed", "trial.*")

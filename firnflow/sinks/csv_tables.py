@@ -30,17 +30,19 @@ _NULLABLE_TEXT = {"glacier"}
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A folder of CSV parts with headers, sorted within and across the parts.
+    """A folder of sorted CSV parts, each with a header.
 
     Attributes:
         name: The table's folder inside the output folder.
         order: Sort columns.
         columns: Each column's type. A number stands for a double that is written with so many decimals.
+        across_parts: Whether the order also holds from one part to the next.
     """
 
     name: str
     order: tuple[str, ...]
     columns: dict[str, str | int]
+    across_parts: bool = True
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Replace the table. Without rows only a header is left, so no earlier result lingers.
@@ -49,7 +51,7 @@ class CsvTable:
         """
         rows = rows.select(*self.columns)
         if self.order:
-            rows = rows.orderBy(*self.order)
+            rows = rows.orderBy(*self.order) if self.across_parts else rows.sortWithinPartitions(*self.order)
         writer = rows.select(*(self._as_written(name).alias(name) for name in self.columns)).write
         writer.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{folder}/{self.name}")
 
@@ -77,11 +79,12 @@ DISPLACEMENTS = CsvTable(
         **dict.fromkeys(["dx", "dy", "dz", "daily_segment_speed"], 5),
     },
 )
-# Not sorted: one day of a control stake can hold most of the issues, and would all go to one task.
+# One day of a control stake can hold most of the issues. A sort across parts would send them all to one task.
 ISSUES = CsvTable(
     "trajectory_issues",
-    (),
+    ("stake_id", "date"),
     {"stake_id": "string", "issue_type": "string", "date": "date", "details": "string"},
+    across_parts=False,
 )
 STAKE_HISTORY = CsvTable(
     "stake_historic",
