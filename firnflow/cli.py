@@ -104,7 +104,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.appName("firnflow").getOrCreate()
+    """The session. On a single machine, an unset number of shuffle partitions follows the cores instead of 200."""
+    spark = SparkSession.builder.appName("firnflow").getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
