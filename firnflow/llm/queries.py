@@ -5,10 +5,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.llm import language_id, licenses, simhash, token_counts
+from firnflow.llm import (
+    decontamination,
+    katz,
+    language_id,
+    licenses,
+    merge_dropout,
+    quality,
+    simhash,
+    token_counts,
+    top_k,
+    url_filter,
+)
 from firnflow.sources.tables import read_table
 
 CONTEXT_TOKENS = 2_048
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -19,6 +39,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a copy or paraphrase of a benchmark item, and the evidence for its worst leak."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, decontamination.find_leaks(docs, benchmark))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document mentions, word for word or by template."""
     return licenses.scan_licenses(read_table(spark, folder, "documents")).select(
@@ -36,11 +62,32 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows the context window."""
     docs = read_table(spark, folder, "documents")
-    counts = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), drops_whitespace=True)
+    counts = token_counts.count_tokens(docs, tokenizer_file(WORD_TOKENIZER), drops_whitespace=True)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a Katz model learned with a seventh of the documents held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    model = katz.train_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.n_tokens).cast("long").alias("train_tokens")
+    return katz.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or through an alias."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids under merge-dropout, and whether they decode to its text."""
+    model = merge_dropout.PieceModel(tokenizer_file(PIECE_MODEL))
+    return merge_dropout.encode_pieces(read_table(spark, folder, "documents"), model)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near-duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -54,6 +101,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product, in steps of 1/256."""
+    vectors = top_k.quantised(read_table(spark, folder, "embeddings"), scale=256)
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good text and whether to keep it, learned from the corpus without labels."""
+    docs = read_table(spark, folder, "documents")
+    return quality.classify_quality(docs, quality.train_quality_model(docs))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into the fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
