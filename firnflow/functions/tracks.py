@@ -45,7 +45,7 @@ def can_follow(anchor: Column, candidate: Column, max_speed: Column | float) ->
     return speed_between(anchor, candidate) <= max_speed
 
 
-def _kept_positions(points: Column, max_speed: Column | float) -> Column:
+def kept_positions(points: Column, max_speed: Column | float) -> Column:
     """Positions of the kept points. Each verdict depends on the ones before, so this is a fold."""
     return F.aggregate(
         F.sequence(F.lit(0), F.size(points) - 1),
@@ -58,7 +58,17 @@ def _kept_positions(points: Column, max_speed: Column | float) -> Column:
 
 def cleaned(points: Column, max_speed: Column | float) -> Column:
     """The track of a non-empty sorted array: its first point, then each that can follow the last kept one."""
-    return bind(points, lambda bound: F.transform(_kept_positions(bound, max_speed), lambda kept: bound[kept]))
+    return bind(points, lambda bound: F.transform(kept_positions(bound, max_speed), lambda kept: bound[kept]))
+
+
+def dropped_points(points: Column, kept: Column) -> Column:
+    """The date of each point that is not among the ``kept_positions``, and its ``speed`` from its anchor."""
+
+    def judged(position: Column, n_dropped_before: Column) -> Column:
+        anchor, dropped = points[kept[position - n_dropped_before - 1]], points[position]
+        return F.struct(dropped["fix_date"].alias("fix_date"), speed_between(anchor, dropped).alias("speed"))
+
+    return F.transform(F.array_except(F.sequence(F.lit(0), F.size(points) - 1), kept), judged)
 
 
 def grouped_by_anchor(points: Column, max_speed: Column | float) -> Column:
@@ -76,7 +86,7 @@ def grouped_by_anchor(points: Column, max_speed: Column | float) -> Column:
             ),
         )
 
-    return bind(_kept_positions(points, max_speed), stretches)
+    return bind(kept_positions(points, max_speed), stretches)
 
 
 def steps(points: Column) -> Column:

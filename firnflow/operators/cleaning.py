@@ -12,11 +12,22 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.functions.labels import source_order_of
-from firnflow.functions.tracks import POINT_FIELDS, bind, cleaned, last_of, point, speed_between, steps, velocity
+from firnflow.functions.labels import campaign_of, source_order_of
+from firnflow.functions.tracks import (
+    POINT_FIELDS,
+    bind,
+    cleaned,
+    dropped_points,
+    kept_positions,
+    last_of,
+    point,
+    speed_between,
+    steps,
+    velocity,
+)
 from firnflow.operators import crowded_stakes
 from firnflow.operators.verdicts import KEPT, with_verdicts
-from firnflow.scale.crowding import split_crowded
+from firnflow.scale.crowding import split_crowded, split_listed
 from firnflow.scale.workspace import checkpointed
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
@@ -49,7 +60,7 @@ def with_velocity(tracks: DataFrame, settings: Settings) -> DataFrame:
 class Cleaning:
     """The cleaning of one table of fixes, offered in the shapes that the analyses start from.
 
-    Creating it runs one count per stake, to find the crowded ones.
+    Creating it runs one count per stake, to find the crowded ones, unless the settings name them.
 
     Args:
         fixes: Rows with non-null ``stake_id``, ``fix_date``, ``fix_id``, ``x`` and ``y``, and a nullable
@@ -64,19 +75,29 @@ class Cleaning:
         self.fixes = fixes
         self.settings = settings
         self.in_id_order = in_id_order
-        self.ordinary, self.crowded = split_crowded(fixes, "stake_id", settings.crowded_rows)
+        if settings.crowded_stakes is None:
+            self.ordinary, self._crowded = split_crowded(fixes, "stake_id", settings.crowded_rows)
+        else:
+            self.ordinary, self._crowded = split_listed(fixes, "stake_id", settings.crowded_stakes)
+
+    @cached_property
+    def crowded(self) -> DataFrame | None:
+        """The rows of the crowded stakes, if any. They take several passes, so they are set aside in one scan."""
+        return None if self._crowded is None else checkpointed(self._crowded)
 
     @cached_property
     def _crowded_kept(self) -> DataFrame:
         return crowded_stakes.kept_fixes(self.crowded, [self.settings.max_speed]).select(*FIX_COLUMNS)
 
-    def _telling_rows(self, file_order: Column) -> DataFrame:
+    def _telling_rows(self, file_order: Column, *ordinary_only: Column) -> DataFrame:
         """All rows of the ordinary stakes, and of the crowded ones each day's first, last and kept row."""
-        rows = self.ordinary.select(*FIX_COLUMNS, F.lit(1).alias("n_rows"), file_order.alias("file_order"))
+        labels = F.lit(1).alias("n_rows"), file_order.alias("file_order"), *ordinary_only
+        rows = self.ordinary.select(*FIX_COLUMNS, *labels)
         if self.crowded is None:
             return rows
         day_ends = crowded_stakes.day_ends(self.crowded.withColumn("file_order", file_order))
-        return rows.unionByName(day_ends).unionByName(self._crowded_kept, allowMissingColumns=True)
+        stand_ins = day_ends.unionByName(self._crowded_kept, allowMissingColumns=True)
+        return rows.unionByName(stand_ins, allowMissingColumns=True)
 
     def tracks(self) -> DataFrame:
         """One row per stake: ``stake_id``, the ``track`` of its kept fixes, ``n_segments``, ``vx`` and ``vy``."""
@@ -94,25 +115,47 @@ class Cleaning:
         ``surveys``, the distinct orders of its fixes; and ``newest_order``, the largest in the whole
         table. Spark computes only those that a query goes on to use. Needs the column ``source_file``.
         """
-        require_columns(self.fixes, ["source_file"], "fixes")
-        max_speed = self.settings.max_speed
-        order = source_order_of("source_file", self.settings)
+        stakes = self.dossiers().drop("dropped", "counts")
+        newest = self.fixes.select(F.max(source_order_of("source_file", self.settings)))
+        return stakes.withColumn("newest_order", newest.scalar())
 
-        def has_fast_step(points: Column) -> Column:
-            return F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
+    def dossiers(self) -> DataFrame:
+        """Everything that a whole run needs to know about each stake, from one scan, one shuffle and one fold.
 
+        These are the ``histories`` without ``newest_order``, plus the ``dropped`` points, as in ``dropped_points``,
+        and ``counts``, a map from each campaign to the stake's rows in it. Those two are null for crowded stakes.
+        """
+        require_columns(self.fixes, ["source_file"], "fixes")
+        max_speed, points, kept = self.settings.max_speed, F.col("points"), F.col("kept")
+        rows = self._telling_rows(
+            source_order_of("source_file", self.settings),
+            campaign_of("source_file", self.settings).alias("campaign"),
+            F.lit(True).alias("is_whole"),
+        )
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        stakes = gather_stakes(
-            self._telling_rows(order),
-            cleaned(sorted_points("z"), max_speed).alias("track"),
+        gathered = gather_stakes(
+            rows,
+            sorted_points("z").alias("points"),
             F.sum("n_rows").alias("n_points"),
-            last_of(sorted_points("z")).alias("last_fix"),
-            F.coalesce(bind(sorted_points("z"), has_fast_step), F.lit(False)).alias("has_outlier_value"),
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
+            F.sort_array(F.collect_list("campaign")).alias("campaigns"),
+            F.max("is_whole").alias("is_whole"),
             in_id_order=self.in_id_order,
         )
-        return with_velocity(stakes, self.settings).withColumn("newest_order", self.fixes.select(F.max(order)).scalar())
+        has_fast_step = F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
+        stakes = gathered.withColumn("kept", kept_positions(points, max_speed)).select(
+            "stake_id",
+            F.transform(kept, lambda position: points[position]).alias("track"),
+            "n_points",
+            last_of(points).alias("last_fix"),
+            F.coalesce(has_fast_step, F.lit(False)).alias("has_outlier_value"),
+            "source_order",
+            "surveys",
+            F.when(F.col("is_whole"), dropped_points(points, kept)).alias("dropped"),
+            F.when(F.col("is_whole"), _run_lengths(F.col("campaigns"))).alias("counts"),
+        )
+        return with_velocity(stakes, self.settings)
 
     def day_states(self, wanted: DataFrame) -> DataFrame:
         """For the stakes named in ``wanted``, a row per day with a fix. ``state`` is what was known by that evening.
@@ -149,8 +192,20 @@ class Cleaning:
         judged = with_verdicts(stakes, self.settings.max_speed).select(
             "stake_id", "point.*", "verdict", anchor, "speed", "is_only_row"
         )
-        if self.crowded is None:
-            return judged
-        rows = checkpointed(self.crowded.select("stake_id", *POINT_FIELDS, *carry))
-        crowded = crowded_stakes.judge_rows(rows, self._crowded_kept)
-        return judged.unionByName(crowded.withColumn("is_only_row", F.lit(False)))
+        return judged if self.crowded is None else judged.unionByName(self.crowded_verdicts(carry))
+
+    def crowded_verdicts(self, carry: Sequence[str] = ()) -> DataFrame:
+        """The ``verdicts`` on the rows of the crowded stakes alone, of which there must be some."""
+        rows = self.crowded.select("stake_id", *POINT_FIELDS, *carry)
+        return crowded_stakes.judge_rows(rows, self._crowded_kept).withColumn("is_only_row", F.lit(False))
+
+
+def _run_lengths(values: Column) -> Column:
+    """A map from each value of a sorted array to how often it occurs."""
+
+    def entries(ends: Column) -> Column:
+        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(values[start], (end - start).cast("long")))
+
+    is_last = F.transform(values, lambda value, at: F.when(~value.eqNullSafe(F.get(values, at + 1)), at + 1))
+    return F.map_from_entries(bind(F.array_compact(is_last), entries))

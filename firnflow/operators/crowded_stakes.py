@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from firnflow.functions.tracks import can_follow, point, speed_between
 from firnflow.operators.verdicts import DUPLICATE_DATE, KEPT, OUTLIER, each_limit, with_verdicts
 from firnflow.scale.crowding import repeat_rows
-from firnflow.scale.workspace import as_lookup, checkpointed, counted
+from firnflow.scale.workspace import as_lookup, checkpointed, counted, measured
 
 FIRST_SHORTLIST = 16
 LATER_SHORTLIST = 128
+# After a miss, a track's days share this many places in the draft, so that a second miss is rare.
+DRAFT_ROWS = 500_000
+
+# Spark applies no longer rank limit before the shuffle.
+_LONGEST_SHORTLIST = 1_000
 
 # A chain of steps within the limit is itself within the limit, but for floating-point error.
 _REACH_SLACK = 1 + 1e-9
@@ -37,8 +42,10 @@ def kept_fixes(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame:
 
     settled = []
     while True:
-        days, n_doubtful = counted(_draft_days(shortlist), F.col("is_doubtful"))
-        if n_doubtful == 0:
+        days, n = measured(
+            _draft_days(shortlist), doubtful=F.count_if("is_doubtful"), dates=F.approx_count_distinct("fix_date")
+        )
+        if n["doubtful"] == 0:
             break
         is_miss = ~F.col("point").eqNullSafe(F.col("kept"))
         checked, n_misses = counted(_first_followers(pending, days), is_miss)
@@ -52,7 +59,8 @@ def kept_fixes(fixes: DataFrame, max_speeds: Sequence[float]) -> DataFrame:
 
         pending = checkpointed(_reachable(pending, restarts))
         found = _reachable(checked.drop("kept"), restarts)
-        shortlist = _leaders(pending, _DAY, LATER_SHORTLIST).unionByName(found, allowMissingColumns=True)
+        size = min(max(DRAFT_ROWS // n["dates"], LATER_SHORTLIST), _LONGEST_SHORTLIST)
+        shortlist = _leaders(pending, _DAY, size).unionByName(found, allowMissingColumns=True)
     return reduce(DataFrame.unionByName, settled, _kept_of(days))
 
 

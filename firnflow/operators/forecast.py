@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.dates import days_between
 from firnflow.functions.numeric import planar_length
+from firnflow.functions.projection import to_degrees
 from firnflow.functions.tracks import last_of, rate
 from firnflow.operators.monitoring import lost_reports
 from firnflow.schemas import TABLES, require_columns
@@ -29,11 +30,19 @@ def with_status(histories: DataFrame, notes: DataFrame | None = None, settings:
     A stake is lost if its *first* lost report is no older than its latest fix, and no longer monitored if
     it missed the newest survey. Both compare survey orders, so neither applies where an order is missing.
     """
+    return decide_status(with_lost_order(histories, notes, settings))
+
+
+def with_lost_order(stakes: DataFrame, notes: DataFrame | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``lost_order``, the survey order of each stake's first lost report, or null."""
     if notes is None:
-        stakes = histories.withColumn("lost_order", F.lit(None).cast("long"))
-    else:
-        first_lost = lost_reports(notes, settings).groupBy("stake_id").agg(F.min("source_order").alias("lost_order"))
-        stakes = histories.join(first_lost, "stake_id", "left")
+        return stakes.withColumn("lost_order", F.lit(None).cast("long"))
+    first_lost = lost_reports(notes, settings).groupBy("stake_id").agg(F.min("source_order").alias("lost_order"))
+    return stakes.join(first_lost, "stake_id", "left")
+
+
+def decide_status(stakes: DataFrame) -> DataFrame:
+    """``with_status`` for histories that already have their ``lost_order``."""
     reason = (
         F.when(F.col("lost_order") >= F.col("source_order"), LOST)
         .when(F.col("source_order") < F.col("newest_order"), NOT_MONITORED)
@@ -85,6 +94,46 @@ def position_forecast(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def waypoints(forecasts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where to look for each stake of ``position_forecast``: at its forecast, or else where it was last seen.
+
+    ``latitude`` and ``longitude`` are null for a point outside the coordinate system's grid.
+    """
+
+    def chosen(forecast: Column | str, last_seen: Column | str) -> Column:
+        return F.nvl2("x_pred", forecast, last_seen)
+
+    points = forecasts.select(
+        "stake_id",
+        chosen(F.lit("forecast"), F.lit("last_seen")).alias("kind"),
+        chosen("target_date", "date").alias("position_date"),
+        *(chosen(f"{axis}_pred", axis).alias(axis) for axis in "xy"),
+    )
+    degrees = to_degrees(F.col("x"), F.col("y"), settings.crs)
+    return points.withColumn("degrees", degrees).select(*points.columns, "degrees.*")
+
+
+def forecast_changes(old: DataFrame, new: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each stake in either of two ``with_status`` tables, how its status changed, and its new forecast.
+
+    ``shift_m`` is the distance between its old and new forecast for the target date, if it has both.
+    """
+    status = F.when(is_predicted(), PREDICTED).otherwise(F.col("prediction_status_detail"))
+    before, after = (position_forecast(stakes, settings).withColumn("status", status) for stakes in (old, new))
+    before = before.select("stake_id", *(F.col(name).alias(f"old_{name}") for name in ("status", "x_pred", "y_pred")))
+    change = (
+        F.when(F.isnull("old_status"), "added")
+        .when(F.isnull("status"), "removed")
+        .when(F.col("old_status") != F.col("status"), "status_changed")
+        .otherwise("same_status")
+    )
+    return before.join(after, "stake_id", "full").select(
+        *("stake_id", "old_status", F.col("status").alias("new_status"), change.alias("change")),
+        *("vx_est", "vy_est", "x_pred", "y_pred"),
+        planar_length(*(F.col(f"{axis}_pred") - F.col(f"old_{axis}_pred") for axis in "xy")).alias("shift_m"),
+    )
+
+
 def forecasts_from_rejected_fixes(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecasts that start from a dropped fix, and how far they lie from one that starts from the last kept fix."""
     start, kept = F.col("last_fix"), last_of(F.col("track"))

@@ -1,9 +1,12 @@
-"""Map layers: unrounded results with a geometry in well-known text and the name of its coordinate system."""
+"""Map layers: unrounded results with a geometry in well-known text and the name of its coordinate system.
+
+With ``with_wkb``, a layer also has its ``geometry`` as well-known binary, which is what a GIS reads.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.functions.geometry import line_wkt, point_wkt, vertex, wkt_type, wkt_vertices
+from firnflow.functions import geometry
 from firnflow.functions.numeric import distance
 from firnflow.functions.tracks import last_of
 from firnflow.operators.forecast import is_predicted
@@ -12,14 +15,15 @@ from firnflow.settings import DEFAULTS, Settings
 
 
 def _at(suffix: str = "") -> Column:
-    return vertex(F.col(f"x{suffix}"), F.col(f"y{suffix}"))
+    return geometry.vertex(F.col(f"x{suffix}"), F.col(f"y{suffix}"))
 
 
-def _with_geometry(rows: DataFrame, wkt: Column, settings: Settings) -> DataFrame:
-    return rows.withColumns({"wkt": wkt, "crs": F.lit(settings.crs)})
+def _as_lines(rows: DataFrame, vertices: Column, settings: Settings, with_wkb: bool) -> DataFrame:
+    lines = rows.withColumns({"wkt": geometry.line_wkt(vertices), "crs": F.lit(settings.crs)})
+    return lines.withColumn("geometry", geometry.line_wkb(vertices)) if with_wkb else lines
 
 
-def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
     """The cleaned track of every predicted row of ``with_status`` as a line, with the stake's summary."""
     track = F.col("track")
     lines = stakes.where(is_predicted()).select(
@@ -30,34 +34,49 @@ def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         *summary_columns(settings),
         F.arrays_zip(track["x"].alias("x"), track["y"].alias("y")).alias("vertices"),
     )
-    return _with_geometry(lines, line_wkt(F.col("vertices")), settings)
+    return _as_lines(lines, F.col("vertices"), settings, with_wkb)
 
 
-def prediction_layer(forecasts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def prediction_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
     """A line from each predicted stake's last position to its forecast."""
     lines = forecasts.where(is_predicted()).withColumn("pred_dist_m", distance(_at(), _at("_pred")))
-    return _with_geometry(lines, line_wkt(F.array(_at(), _at("_pred"))), settings)
+    return _as_lines(lines, F.array(_at(), _at("_pred")), settings, with_wkb)
 
 
-def unpredicted_layer(forecasts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def unpredicted_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
     """A point at the last position of each stake without a forecast."""
-    return _with_geometry(forecasts.where(~is_predicted()), point_wkt(_at()), settings)
+    points = forecasts.where(~is_predicted()).withColumns({"wkt": geometry.point_wkt(_at()), "crs": F.lit(settings.crs)})
+    return points.withColumn("geometry", geometry.point_wkb(_at())) if with_wkb else points
 
 
-def validation_layer(details: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def validation_layer(details: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
     """A line from each scored forecast to the position that was observed."""
-    return _with_geometry(details, line_wkt(F.array(_at("_pred"), _at("_obs"))), settings)
+    return _as_lines(details, F.array(_at("_pred"), _at("_obs")), settings, with_wkb)
 
 
 def describe_features(features: DataFrame) -> DataFrame:
     """Type, size and end vertices of stored features, read from their geometry."""
     vertices = F.col("vertices")
     ends = {"first": vertices[0], "last": last_of(vertices)}
-    return features.withColumn("vertices", wkt_vertices(F.col("wkt"))).select(
+    return features.withColumn("vertices", geometry.wkt_vertices(F.col("wkt"))).select(
         "layer",
         "stake_id",
-        wkt_type(F.col("wkt")).alias("geometry_type"),
+        geometry.wkt_type(F.col("wkt")).alias("geometry_type"),
         F.size(vertices).cast("long").alias("n_vertices"),
         *(end[axis].alias(f"{axis}_{name}") for name, end in ends.items() for axis in "xy"),
         "crs",
     )
+
+
+def describe_binary_geometries(features: DataFrame) -> DataFrame:
+    """The bytes of each stored feature's ``geometry``, and the extent of the vertices that they hold."""
+    vertices = F.col("vertices")
+    return features.withColumn("vertices", geometry.wkb_vertices(F.col("geometry"))).select(
+        "layer",
+        "stake_id",
+        F.hex("geometry").alias("wkb_hex"),
+        F.octet_length("geometry").cast("long").alias("n_bytes"),
+        *(F.array_min(vertices[axis]).alias(f"{axis}_min") for axis in "xy"),
+        *(F.array_max(vertices[axis]).alias(f"{axis}_max") for axis in "xy"),
+        "crs",
+    )

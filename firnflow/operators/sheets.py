@@ -34,6 +34,11 @@ def read_cells(
     required = ["source_file", "sheet_name", *(name for name in CELLS if name not in optional)]
     require_columns(sheet_rows, required, "sheet rows")
     absent = {name: F.lit(None).cast("string") for name in CELLS if name not in sheet_rows.columns}
+    return parse_cells(sheet_rows.where(F.col("sheet_name").isin(*settings.sheets)).withColumns(absent), settings)
+
+
+def parse_cells(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the columns of ``read_cells`` to any rows that have all six cells."""
     texts = {f"{name}_text": trimmed(F.col(f"{name}_cell")) for name in ("stake", "x", "y", "z")}
     texts["date_text"] = normalize_date(F.col("date_cell"), settings)
     values = F.struct(
@@ -51,11 +56,9 @@ def read_cells(
     )
     # Filters cannot move below a generator. Without one, Spark would repeat the parsing inside each of them.
     return (
-        sheet_rows.where(F.col("sheet_name").isin(*settings.sheets))
-        .withColumns(absent)
-        .withColumns(texts)
+        rows.withColumns(texts)
         .withColumn("values", values)
-        .select(*sheet_rows.columns, *absent, F.inline(F.array("values")))
+        .select(*rows.columns, F.inline(F.array("values")))
         .withColumn("reason", reason)
     )
 

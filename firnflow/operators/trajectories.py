@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firnflow.functions.labels import glacier_of
 from firnflow.functions.numeric import nearest_decimal_text
 from firnflow.functions.tracks import days_apart, speed_between, steps
-from firnflow.operators.verdicts import DUPLICATE_DATE, KEPT
+from firnflow.operators.verdicts import DUPLICATE_DATE, KEPT, OUTLIER
 from firnflow.settings import DEFAULTS, Settings
 
 ONLY_ONE_POINT = "ONLY_ONE_POINT"
@@ -35,6 +35,15 @@ def trajectory_issues(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def issues_in_dossiers(dossiers: DataFrame) -> DataFrame:
+    """The ``trajectory_issues`` of the stakes whose dossiers list their dropped points."""
+    verdict = F.when(F.isnull("speed"), DUPLICATE_DATE).otherwise(OUTLIER)
+    dropped = dossiers.select("stake_id", F.inline("dropped"), F.lit(False).alias("is_only_row"))
+    alone = dossiers.where(F.col("n_points") == 1)
+    alone = alone.select("stake_id", "last_fix.fix_date", F.lit(True).alias("is_only_row"))
+    return trajectory_issues(dropped.withColumn("verdict", verdict).unionByName(alone, allowMissingColumns=True))
+
+
 def track_steps(tracks: DataFrame) -> DataFrame:
     """One row per pair of consecutive kept fixes: ``stake_id`` and the points ``start`` and ``end``."""
     return tracks.select("stake_id", F.inline(steps(F.col("track"))))

@@ -4,21 +4,26 @@ Each job replaces its tables in the output folder, so loading again doubles noth
 """
 
 import logging
+from collections import Counter
+from collections.abc import Callable
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.operators import sheets
 from firnflow.scale.concurrent import run_together
-from firnflow.scale.workspace import checkpointed, measured
+from firnflow.scale.workspace import measured
+from firnflow.schemas import TABLES, empty_table
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.parquet_tables import replace_table
-from firnflow.sources.workbooks import IGNORED, OK, decode_workbooks, file_verdicts, sheet_cells
+from firnflow.sources.workbooks import IGNORED, OK, RAW, UNUSABLE, VALIDATION, decode_workbooks, file_verdicts
 
 logger = logging.getLogger(__name__)
 
+EMPTY, NONE_USABLE = "empty", "none_usable"
 PARTITIONS = {"measurements": ("folder", "campaign"), "monitoring_log": ("folder",)}
 
 _SHEET_PLACE = ("folder", "sheet_name", "row_index")
@@ -37,6 +42,27 @@ class WorkbookTables(NamedTuple):
     quarantined_workbooks: DataFrame
     ledger: DataFrame
 
+    def writes(self, folder: str) -> dict[str, Callable[[], DataFrame]]:
+        """For each table, a job that stores it in the folder and returns it as stored."""
+        return {
+            name: partial(replace_table, rows, folder, name, PARTITIONS.get(name, ()))
+            for name, rows in self._asdict().items()
+        }
+
+
+class Delivery(NamedTuple):
+    """Loaded workbooks, and their number for each pair of a folder and a verdict that occurs."""
+
+    tables: WorkbookTables
+    verdicts: Counter[tuple[str, str]]
+
+    def signal(self, folder: str) -> str:
+        """How a folder fared: ``empty``, ``none_usable``, ``some_unusable`` or ``ok``."""
+        has_unusable = any(self.verdicts[folder, verdict] for verdict in UNUSABLE)
+        if self.verdicts[folder, OK]:
+            return "some_unusable" if has_unusable else "ok"
+        return NONE_USABLE if has_unusable else EMPTY
+
 
 def store_measurements(sheet_rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the measurements among raw sheet rows, separated by campaign, and warn of unreadable dates."""
@@ -58,43 +84,46 @@ def store_rejected_rows(sheet_rows: DataFrame, folder: str, settings: Settings =
     return replace_table(sheets.rejected_rows(sheets.read_cells(sheet_rows, settings)), folder, "quarantined_rows")
 
 
-def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> WorkbookTables:
-    """Open each workbook and parse each cell once. A file with any defect gives no rows, even from a sound sheet.
+def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
+    """Open each workbook and parse each cell once, and warn of what is unusable. Nothing is stored yet.
+
+    A file with any defect gives no rows, even from a sound sheet.
 
     Args:
         files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
     """
-    decoded = checkpointed(decode_workbooks(files, settings))
-    cells, dates = measured(_usable_cells(decoded, settings), n_bad_dates=_count_bad_dates())
-    _warn_of_bad_dates(**dates)
-    return _sort_into_tables(decoded, cells, settings)
-
-
-def workbook_schemas(files: DataFrame, settings: Settings = DEFAULTS) -> dict[str, dict[str, str]]:
+    kinds = {f"{folder}_{verdict}": (folder, verdict) for folder, verdict in product((RAW, VALIDATION), (OK, *UNUSABLE))}
+    kind = F.when(F.isnull("sheet_name"), F.concat_ws("_", "folder", "verdict"))
+    counters = {name: F.count_if(kind == name) for name in kinds}
+    records, counts = measured(_parsed_records(files, settings), n_bad_dates=_count_bad_dates(), **counters)
+    verdicts = Counter({pair: counts[name] for name, pair in kinds.items() if counts.get(name)})
+    delivery = Delivery(_sort_into_tables(records, settings), verdicts)
+    _warn_of_unusable_workbooks(delivery)
+    _warn_of_bad_dates(counts.get("n_bad_dates", 0))
+    return delivery
+
+
+def workbook_schemas(spark: SparkSession, settings: Settings = DEFAULTS) -> dict[str, dict[str, str]]:
     """The columns of each table of ``load_workbooks``, found without reading anything."""
-    decoded = decode_workbooks(files, settings)
-    tables = _sort_into_tables(decoded, _usable_cells(decoded, settings), settings)
+    tables = _sort_into_tables(_parsed_records(empty_table(spark, TABLES["workbooks"]), settings), settings)
     return {name: dict(rows.dtypes) for name, rows in tables._asdict().items()}
 
 
 def ingest_workbooks(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> WorkbookTables:
     """Store the tables of ``load_workbooks`` in the folder, and return them as stored."""
-    jobs = {
-        name: partial(replace_table, rows, folder, name, PARTITIONS.get(name, ()))
-        for name, rows in load_workbooks(files, settings)._asdict().items()
-    }
-    return WorkbookTables(**run_together(files.sparkSession, jobs))
+    return WorkbookTables(**run_together(files.sparkSession, load_workbooks(files, settings).tables.writes(folder)))
 
 
-def _usable_cells(decoded: DataFrame, settings: Settings) -> DataFrame:
-    rows = sheet_cells(decoded.where(F.col("verdict") == OK)).withColumns(
-        {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
-    )
-    return sheets.read_cells(rows, settings)
+def _parsed_records(files: DataFrame, settings: Settings) -> DataFrame:
+    """The record of every workbook, and the rows of the usable ones with their cells read."""
+    verdict = F.col("verdict")
+    records = decode_workbooks(files, settings).where((verdict == OK) | (F.isnull("sheet_name") & (verdict != IGNORED)))
+    origin = {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
+    return sheets.parse_cells(records.withColumns(origin), settings)
 
 
-def _sort_into_tables(decoded: DataFrame, cells: DataFrame, settings: Settings) -> WorkbookTables:
-    workbooks = file_verdicts(decoded).where(F.col("verdict") != IGNORED)
+def _sort_into_tables(records: DataFrame, settings: Settings) -> WorkbookTables:
+    workbooks, cells = file_verdicts(records), records.where(F.isnotnull("sheet_name"))
     outcomes = cells.select("file_path", F.isnull("reason").alias("is_measurement"))
     ledger = (
         workbooks.unionByName(outcomes, allowMissingColumns=True)
@@ -119,6 +148,15 @@ def _count_bad_dates() -> Column:
     return F.count_if(F.col("reason") == sheets.BAD_DATE)
 
 
+def _warn_of_unusable_workbooks(delivery: Delivery) -> None:
+    for (folder, verdict), n_files in delivery.verdicts.items():
+        if verdict != OK:
+            logger.warning("Quarantined in folder %s as %s: %d workbook(s)", folder, verdict, n_files)
+    for folder in (RAW, VALIDATION):
+        if delivery.signal(folder) == NONE_USABLE:
+            logger.warning("No workbook in folder %s is usable: do sheet names and headers match the settings?", folder)
+
+
 def _warn_of_bad_dates(n_bad_dates: int = 0) -> None:
     if n_bad_dates:
         logger.warning("%d rows have a position but an unreadable date, and give no measurement", n_bad_dates)

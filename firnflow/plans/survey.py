@@ -6,7 +6,7 @@ A run that was stopped is simply started again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -18,9 +18,9 @@ from firnflow.functions.numeric import root_mean_square, round_to
 from firnflow.operators import coverage, forecast, layers, motion, trajectories, validation
 from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning
 from firnflow.operators.verdicts import OUTLIER
-from firnflow.plans.ingest import ingest_workbooks
+from firnflow.plans.ingest import EMPTY, Delivery, load_workbooks
 from firnflow.scale.concurrent import run_together
-from firnflow.scale.workspace import checkpointed
+from firnflow.scale.workspace import checkpointed, staged_and_measured
 from firnflow.schemas import empty_table, require_columns
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks import csv_tables
@@ -28,11 +28,12 @@ from firnflow.sinks.map_layers import DATASET, LAYER_NAMES, read_layer, write_la
 from firnflow.sinks.parquet_tables import replace_table
 from firnflow.sources.filesystem import exists
 from firnflow.sources.folders import WorkbookFolders
-from firnflow.sources.workbooks import RAW, VALIDATION
+from firnflow.sources.workbooks import OK, RAW, VALIDATION
 
 logger = logging.getLogger(__name__)
 
 REPORT = "run_report"
+REFUSED_WORKBOOKS = "refused_workbooks"
 
 _REPORT_SCHEMA = {
     "n_stakes": "bigint",
@@ -43,14 +44,18 @@ _REPORT_SCHEMA = {
 }
 
 
-class _Analysis(NamedTuple):
-    """The checkpoints from which every output is drawn, so that the fixes are not read again.
+class DeliveryRefusedError(RuntimeError):
+    """A delivery has no usable history, so publishing it would replace all results by empty ones."""
 
-    ``digests`` is ``stakes`` without the tracks, which most outputs do not need and which are most of its size.
+
+class Analysis(NamedTuple):
+    """What every output is drawn from, so that the fixes are not read again.
+
+    ``stakes`` holds the dossiers with their status and hold-out observation. It is a Parquet table on shared
+    storage, of which each output reads only its own columns.
     """
 
     stakes: DataFrame
-    digests: DataFrame
     issues: DataFrame
     counts: DataFrame
 
@@ -62,24 +67,45 @@ def survey_run(
     settings: Settings = DEFAULTS,
     validate: bool = True,
     on_published: Callable[[str], None] | None = None,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Load folders of workbooks and hand them to ``publish_delivery``. The target date is that of the settings."""
+    delivery = load_workbooks((folders if validate else replace(folders, validation=None)).read(spark), settings)
+    if validate and delivery.signal(VALIDATION) == EMPTY:
+        logger.warning("No workbook in the validation folder %s: going on without validation", folders.validation)
+    return publish_delivery(delivery, output, settings, on_published, allow_empty)
+
+
+def publish_delivery(
+    delivery: Delivery,
+    output: str,
+    settings: Settings = DEFAULTS,
+    on_published: Callable[[str], None] | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Load folders of workbooks into the output folder, quarantining what is unusable, then do ``archive_run``.
+    """Store loaded workbooks, with what is unusable in quarantine, beside the outputs of ``archive_run`` for them.
 
-    The target date is ``settings.target_date``. Fixes of one day are ordered by survey, file, sheet and row.
+    Fixes of one day are ordered by survey, file, sheet and row.
+
+    Raises:
+        DeliveryRefusedError: If no workbook of the history is usable, unless ``allow_empty``. Earlier outputs stay
+            as they are, and the table ``refused_workbooks`` says what each file lacks.
     """
-    if validate and not folders.has_validation(spark):
-        logger.warning("No workbook in the validation folder %s: going on without validation", folders.validation)
-        validate = False
-    files = (folders if validate else replace(folders, validation=None)).read(spark)
-    _withdraw_report(spark, output)
-    tables = ingest_workbooks(files, output, settings)
+    tables = delivery.tables
+    if not (allow_empty or delivery.verdicts[RAW, OK]):
+        replace_table(tables.quarantined_workbooks, output, REFUSED_WORKBOOKS)
+        found = ", ".join(f"{n} {verdict}" for (folder, verdict), n in delivery.verdicts.items() if folder == RAW)
+        raise DeliveryRefusedError(
+            f"Nothing was published: the history has no usable workbook ({found or 'no files'}). "
+            f"See {output}/{REFUSED_WORKBOOKS}"
+        )
 
     lacks_order = F.isnull("source_order").alias("lacks_order")
     place = F.struct(lacks_order, "source_order", "source_file", "sheet_name", "row_index")
     fixes = tables.measurements.withColumn("fix_id", place).withColumnRenamed("date", "fix_date")
     in_raw, in_validation = F.col("folder") == RAW, F.col("folder") == VALIDATION
-    notes = tables.monitoring_log.where(in_raw)
-    return archive_run(fixes.where(in_raw), notes, fixes.where(in_validation), output, settings, validate, on_published)
+    analysis = analyse(fixes.where(in_raw), tables.monitoring_log.where(in_raw), fixes.where(in_validation), settings)
+    return publish(analysis, output, settings, on_published, tables.writes(output))
 
 
 def archive_run(
@@ -105,26 +131,63 @@ def archive_run(
     Raises:
         MissingColumnError: Before anything is written, if an input lacks a required column.
     """
-    analysis = _analyse(fixes, notes, holdout if validate and holdout is not None else fixes.limit(0), settings)
-    forecasts = forecast.position_forecast(analysis.digests, settings)
-    details = validation.validation_details(analysis.digests.where(validation.is_validated()))
+    return publish(analyse(fixes, notes, holdout if validate else None, settings), output, settings, on_published)
+
+
+def analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame | None, settings: Settings) -> Analysis:
+    """Clean the fixes once, and keep what the outputs need."""
+    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
+    cleaning = Cleaning(fixes.select(*FIX_COLUMNS, "source_file"), settings)
+    dossiers = forecast.with_lost_order(cleaning.dossiers(), notes, settings)
+    dossiers = validation.with_observations(dossiers, fixes.limit(0) if holdout is None else holdout)
+    dossiers, found = staged_and_measured(dossiers, "dossiers", newest_order=F.max(F.array_max("surveys")))
+    stakes = forecast.decide_status(dossiers.withColumn("newest_order", F.lit(found.get("newest_order")).cast("long")))
+
+    issues = trajectories.issues_in_dossiers(dossiers)
+    counts = dossiers.select("stake_id", "counts").dropna()
+    if cleaning.crowded is not None:
+        issues = issues.union(checkpointed(trajectories.trajectory_issues(cleaning.crowded_verdicts())))
+        counts = counts.union(checkpointed(coverage.campaign_counts(cleaning.crowded, settings)))
+    return Analysis(stakes, issues, counts)
+
+
+def publish(
+    analysis: Analysis,
+    output: str,
+    settings: Settings,
+    on_published: Callable[[str], None] | None = None,
+    more_outputs: Mapping[str, Callable[[], object]] | None = None,
+) -> DataFrame:
+    """Write the tables and layers of an analysis and any more outputs side by side, and the run report last."""
+    stakes, spark = analysis.stakes, analysis.stakes.sparkSession
+    forecasts = forecast.position_forecast(stakes, settings)
+    details = validation.validation_details(stakes.where(validation.is_validated()))
+    tracks_in_order = stakes.select("stake_id", "track").repartitionByRange("stake_id")
     tables = (
-        (csv_tables.DISPLACEMENTS, trajectories.displacement_segments(analysis.stakes, settings)),
-        (csv_tables.CAMPAIGN_SUMMARY, coverage.campaign_summary(analysis.counts)),
-        (csv_tables.STAKE_HISTORY, motion.stake_summary(analysis.stakes, settings)),
-        (csv_tables.PREDICTIONS, forecasts),
-        (csv_tables.ISSUES, analysis.issues),
-        (csv_tables.VALIDATION_DETAILS, details),
-        (csv_tables.VALIDATION_SUMMARY, validation.validation_summary(details, settings)),
+        (csv_tables.DISPLACEMENTS, partial(trajectories.displacement_segments, tracks_in_order, settings)),
+        (csv_tables.CAMPAIGN_SUMMARY, partial(coverage.campaign_summary, analysis.counts)),
+        (csv_tables.STAKE_HISTORY, partial(motion.stake_summary, stakes, settings)),
+        (csv_tables.VALIDATION_SUMMARY, partial(validation.validation_summary, details, settings)),
+        (csv_tables.PREDICTIONS, lambda: forecasts),
+        (csv_tables.ISSUES, lambda: analysis.issues),
+        (csv_tables.VALIDATION_DETAILS, lambda: details),
     )
-    features = map_layers(analysis.stakes, forecasts, details, settings)
-    outputs = {
-        DATASET: partial(write_layers, features, output, settings.layers_with_wkb),
-        **{table.name: partial(table.write, rows, output) for table, rows in tables},
+
+    def write(table: csv_tables.CsvTable, rows: Callable[[], DataFrame]) -> None:
+        table.write(rows(), output)
+
+    def announce(name: str) -> None:
+        if on_published is not None and name != REPORT:
+            on_published(name)
+
+    jobs = {
+        DATASET: lambda: write_layers(map_layers(stakes, forecasts, details, settings), output),
+        REPORT: lambda: checkpointed(_report(analysis, settings)),
+        **{table.name: partial(write, table, rows) for table, rows in tables},
+        **(more_outputs or {}),
     }
-    _withdraw_report(fixes.sparkSession, output)
-    run_together(fixes.sparkSession, outputs, on_published)
-    return replace_table(_report(analysis, settings), output, REPORT)
+    _withdraw_report(spark, output)
+    return replace_table(run_together(spark, jobs, announce)[REPORT], output, REPORT)
 
 
 def map_layers(
@@ -132,35 +195,23 @@ def map_layers(
 ) -> dict[str, DataFrame]:
     """The four layers by their stored names, from ``with_status``, ``position_forecast`` and ``validation_details``."""
     features = (
-        layers.historic_layer(stakes, settings),
-        layers.prediction_layer(forecasts, settings),
-        layers.unpredicted_layer(forecasts, settings),
-        layers.validation_layer(details, settings),
+        layers.historic_layer(stakes, settings, settings.layers_with_wkb),
+        layers.prediction_layer(forecasts, settings, settings.layers_with_wkb),
+        layers.unpredicted_layer(forecasts, settings, settings.layers_with_wkb),
+        layers.validation_layer(details, settings, settings.layers_with_wkb),
     )
     return dict(zip(LAYER_NAMES, features))
 
 
-def _analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame, settings: Settings) -> _Analysis:
-    require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
-    cleaning = Cleaning(fixes, settings)
-    plans = {
-        "stakes": validation.with_observations(forecast.with_status(cleaning.histories(), notes, settings), holdout),
-        "issues": trajectories.trajectory_issues(cleaning.verdicts()),
-        "counts": coverage.campaign_counts(fixes, settings),
-    }
-    stored = run_together(fixes.sparkSession, {name: partial(checkpointed, rows) for name, rows in plans.items()})
-    return _Analysis(digests=checkpointed(stored["stakes"].drop("track", "surveys")), **stored)
-
-
 def _withdraw_report(spark: SparkSession, output: str) -> None:
     if exists(spark, f"{output}/{REPORT}"):
         replace_table(empty_table(spark, _REPORT_SCHEMA), output, REPORT)
 
 
-def _report(analysis: _Analysis, settings: Settings) -> DataFrame:
+def _report(analysis: Analysis, settings: Settings) -> DataFrame:
     """Three one-row summaries, computed side by side and then merged."""
     miss = F.when(validation.is_validated(), validation.miss_distance())
-    totals = analysis.digests.agg(
+    totals = analysis.stakes.agg(
         F.count("*").alias("n_stakes"),
         F.count_if(F.col("n_points") == 1).alias("n_single_point"),
         F.coalesce(F.sum("n_segments"), F.lit(0)).alias("n_segments"),

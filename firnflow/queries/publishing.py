@@ -2,18 +2,25 @@
 
 import datetime as dt
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firnflow.operators import coverage, layers, motion, trajectories, validation
 from firnflow.operators.cleaning import Cleaning
-from firnflow.operators.forecast import position_forecast
+from firnflow.operators.forecast import position_forecast, waypoints
 from firnflow.plans import survey
+from firnflow.plans.ingest import load_workbooks
 from firnflow.queries import forecasts, inputs
-from firnflow.scale.workspace import checkpointed, scratch_folder
+from firnflow.scale.workspace import as_lookup, checkpointed, scratch_folder
 from firnflow.settings import Settings
 from firnflow.sinks import csv_tables
 from firnflow.sinks.map_layers import read_geometries, write_layers
+from firnflow.sinks.waypoints import write_waypoints
+from firnflow.sources.filesystem import exists
+from firnflow.sources.folders import unpack_workbooks
+from firnflow.sources.workbooks import OK, RAW, UNUSABLE, VALIDATION
 
 
 class _Stopped(Exception):
@@ -83,13 +90,29 @@ def validation_layer(spark: SparkSession, folder: str) -> DataFrame:
     return layers.validation_layer(forecasts.validation_details(spark, folder))
 
 
-def export_map_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the four layers as one dataset, and describe each feature as it reads back."""
+def _stored_layers(spark: SparkSession, folder: str) -> DataFrame:
     stakes = checkpointed(validation.with_observations(inputs.stakes(spark, folder), inputs.holdout(spark, folder)))
     details = validation.validation_details(stakes.where(validation.is_validated()))
     output = scratch_folder(spark, "outputs")
     write_layers(survey.map_layers(stakes, position_forecast(stakes), details), output)
-    return layers.describe_features(read_geometries(spark, output))
+    return read_geometries(spark, output)
+
+
+def export_map_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four layers as one dataset, and describe each feature as it reads back."""
+    return layers.describe_features(_stored_layers(spark, folder))
+
+
+def binary_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four layers, and return each feature's well-known binary and extent as they read back."""
+    return layers.describe_binary_geometries(_stored_layers(spark, folder))
+
+
+def export_waypoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and return where to look for each stake, in latitude and longitude."""
+    points = checkpointed(waypoints(forecasts.position_forecast(spark, folder)))
+    write_waypoints(points, scratch_folder(spark, "outputs"))
+    return points
 
 
 def archive_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +123,8 @@ def archive_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_run(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all tables and layers from the field workbooks, and return the run report."""
-    return survey.survey_run(spark, inputs.workbook_folders(spark, folder), scratch_folder(spark, "outputs"))
+    workbooks, output = inputs.workbook_folders(spark, folder), scratch_folder(spark, "outputs")
+    return survey.survey_run(spark, workbooks, output, allow_empty=True)
 
 
 def survey_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +139,37 @@ def survey_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
     workbooks, output = inputs.workbook_folders(spark, folder), scratch_folder(spark, "outputs")
     next_season = Settings(target_date=dt.date(2026, 12, 20))
-    survey.survey_run(spark, workbooks, output)
+    run = partial(survey.survey_run, spark, workbooks, output, allow_empty=True)
+    run()
     with suppress(_Stopped):
-        survey.survey_run(spark, workbooks, output, next_season, validate=False, on_published=stop)
-    survey.survey_run(spark, workbooks, output, next_season, validate=False)
+        run(next_season, validate=False, on_published=stop)
+    run(next_season, validate=False)
     return survey.published_outputs(spark, output)
+
+
+def delivery_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a bad delivery, and report per folder what each delivery held and what stayed published.
+
+    First all workbooks are offered, and then, for the same output folder, only those that are not usable.
+    """
+    whole, output = inputs.workbooks(spark, folder), scratch_folder(spark, "outputs")
+    history, verdicts, report = csv_tables.STAKE_HISTORY, (OK, *UNUSABLE), []
+
+    def offer(name: str, workbooks: DataFrame) -> DataFrame:
+        delivery = load_workbooks(unpack_workbooks(workbooks, scratch_folder(spark, name)).read(spark))
+        is_published = True
+        try:
+            survey.publish_delivery(delivery, output)
+        except survey.DeliveryRefusedError:
+            is_published = False
+        n_stored = history.read(spark, output).count() if exists(spark, f"{output}/{history.name}") else 0
+        for role in (RAW, VALIDATION):
+            counts = (delivery.verdicts[role, verdict] for verdict in verdicts)
+            report.append((name, role, *counts, delivery.signal(role), is_published, n_stored))
+        return delivery.tables.ledger
+
+    usable = offer("whole", whole).where(F.col("verdict") == OK).select("file_path")
+    offer("broken", whole.join(as_lookup(usable), "file_path", "left_anti"))
+    counters = ", ".join(f"n_{verdict} bigint" for verdict in verdicts)
+    schema = f"delivery string, folder string, {counters}, signal string, published boolean, n_stakes_stored bigint"
+    return spark.createDataFrame(report, schema)

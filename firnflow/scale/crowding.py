@@ -1,5 +1,7 @@
 """Finding the keys that have too many rows for one task, and spreading work evenly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,19 @@ def split_crowded(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame,
     """
     crowded_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
     listed = [row[key] for row in crowded_keys.orderBy(key).head(MAX_LISTED_KEYS + 1)]
-    if not listed:
-        return rows, None
     if len(listed) <= MAX_LISTED_KEYS:
-        return rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+        return split_listed(rows, key, listed)
     crowded_keys = as_lookup(crowded_keys)
     return rows.join(crowded_keys, key, "left_anti"), rows.join(crowded_keys, key, "left_semi")
 
 
+def split_listed(rows: DataFrame, key: str, listed: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """``split_crowded`` for crowded keys that are already known."""
+    if not listed:
+        return rows, None
+    return rows.where(~F.col(key).isin(*listed)), rows.where(F.col(key).isin(*listed))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its ``times`` column says, which must be at least 1.
 

@@ -39,9 +39,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    stored = checkpointed(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    observed, observation = _observed(rows, metrics)
+    return checkpointed(observed), observation.get
 
 
 def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -50,14 +49,20 @@ def counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame
     return stored, metrics["n"]
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str, **options: Any) -> DataFrame:
     """Write the rows as a scratch Parquet table, for large results whose readers need only some columns."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_and_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage the rows and evaluate whole-table aggregates in the same pass."""
+    observed, observation = _observed(rows, metrics)
+    return staged(observed, label), observation.get
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join whose other side may have hot keys.
 
@@ -76,6 +81,11 @@ def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
     return F.broadcast(stored) if fits else stored.hint("merge"), size["n"]
 
 
+def _observed(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     """A value's approximate size inside a Spark row."""
     slot = F.lit(8).cast("long")

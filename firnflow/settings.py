@@ -18,8 +18,8 @@ class Settings:
         min_segments: Cleaned segments that a stake needs before it gets a velocity.
         days_per_year: Factor from daily to yearly rates.
         recent_campaigns: How many of the latest campaigns count as recent.
-        crs: Label of the coordinate system. Nothing is reprojected.
-        layers_with_wkb: Whether stored map layers also hold their geometry in binary, for tools that need it.
+        crs: The coordinate system. Only waypoints are reprojected, for which it must be a UTM zone of WGS 84.
+        layers_with_wkb: Whether stored map layers also hold their geometry in binary, as a GIS reads it.
         glacier_prefixes: Case-sensitive stake id prefixes and the glaciers they stand for.
         file_keyword: Word in a file name that is followed by the campaign's two short years.
         year_pivot: Two-digit years below it are 20yy, the others 19yy.
@@ -33,6 +33,7 @@ class Settings:
         replaces_marker: Phrase that precedes the id of the stake that a new one replaces.
         crowded_rows: Most rows of one stake or group that a single task gathers. Larger groups are
             spread over the cluster. The value affects speed and memory, never results.
+        crowded_stakes: The stakes with more rows than that, if they are known. It saves counting every stake's rows.
     """
 
     target_date: dt.date = dt.date(2025, 12, 20)
@@ -41,7 +42,7 @@ class Settings:
     days_per_year: float = 365.0
     recent_campaigns: int = 2
     crs: str = "EPSG:32720"
-    layers_with_wkb: bool = False
+    layers_with_wkb: bool = True
 
     # Conventions of the field workbooks, as the crews write them.
     glacier_prefixes: tuple[tuple[str, str], ...] = (("EH", "hurd"), ("EJ", "johnson"))
@@ -57,6 +58,7 @@ class Settings:
     replaces_marker: str = "sustituye a "
 
     crowded_rows: int = 100_000
+    crowded_stakes: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         for name in ("max_speed", "min_segments", "days_per_year", "recent_campaigns", "crowded_rows"):

@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.functions.geometry import wkt_to_wkb
 from firnflow.sinks.parquet_tables import replace_table
 from firnflow.sources.filesystem import exists, literal_glob
 
@@ -14,13 +13,8 @@ DATASET = "map_layers"
 LAYER_NAMES = ("historic", "predictions", "unpredicted_points", "validation")
 
 
-def write_layers(layers: Mapping[str, DataFrame], folder: str, with_wkb: bool = False) -> None:
-    """Replace the whole dataset. ``with_wkb`` adds each feature's ``geometry`` as well-known binary.
-
-    Each column records in its metadata which layers it belongs to, and its position there.
-    """
-    if with_wkb:
-        layers = {name: features.withColumn("geometry", wkt_to_wkb(F.col("wkt"))) for name, features in layers.items()}
+def write_layers(layers: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace the whole dataset. Each column's metadata records which layers it belongs to, and its position there."""
     tagged = [features.withColumn("layer", F.lit(name)) for name, features in layers.items()]
     dataset = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
@@ -42,6 +36,6 @@ def read_layer(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
 
 
 def read_geometries(spark: SparkSession, folder: str) -> DataFrame:
-    """``stake_id``, ``wkt``, ``crs`` and ``layer`` of all stored features."""
-    schema = "stake_id string, wkt string, crs string, layer string"
+    """``stake_id``, ``wkt``, ``crs``, the binary ``geometry`` and ``layer`` of all stored features."""
+    schema = "stake_id string, wkt string, crs string, geometry binary, layer string"
     return spark.read.schema(schema).parquet(literal_glob(f"{folder}/{DATASET}"))

@@ -1,11 +1,12 @@
 """Read-only questions about paths, answered by the file system and credentials that Spark itself uses."""
 
 import re
-from collections.abc import Iterable, Iterator
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,30 +30,8 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str) -> Iterable[Any]:
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern. They leave the JVM as one string, not one by one."""
     filesystem, hadoop_path = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
-    return filesystem.globStatus(hadoop_path) or []
-
-
-def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths under a folder that match a glob pattern."""
-    return (status.getPath().toString() for status in _matches(spark, folder, pattern))
-
-
-class Volume(NamedTuple):
-    """How much a set of files holds, and which of them hold nothing."""
-
-    n_files: int
-    n_bytes: int
-    empty_files: list[str]
-
-
-def volume(spark: SparkSession, folder: str, pattern: str) -> Volume:
-    """The volume of the files under a folder that match a glob pattern."""
-    n_files, n_bytes, empty_files = 0, 0, []
-    for status in _matches(spark, folder, pattern):
-        size = status.getLen()
-        n_files, n_bytes = n_files + 1, n_bytes + size
-        if size == 0 and status.isFile():
-            empty_files.append(status.getPath().toString())
-    return Volume(n_files, n_bytes, empty_files)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(hadoop_path))
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR).split(_SEPARATOR) if paths else []

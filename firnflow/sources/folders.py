@@ -1,121 +1,169 @@
-"""Folders of workbook files, read once or watched as a stream."""
+"""Folders of workbook files, read once or watched as a stream.
 
-import posixpath
+A task lists each folder into a table of names. That table is spread over the cluster, and tasks open the files.
+"""
+
+import hashlib
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import quote
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.sources.filesystem import exists, find, literal_glob, qualified, volume
+from firnflow.scale.workspace import counted, measured
+from firnflow.sources.directory import Directory
+from firnflow.sources.filesystem import exists, literal_glob
 from firnflow.sources.workbooks import RAW, VALIDATION
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-# By default a stream skips files that are a week older than the newest. Copied workbooks keep their old dates.
-_ANY_AGE = "36500d"
-
-# Spark budgets megabytes for opening a file, which would leave each task with a few dozen tiny workbooks.
+_SUFFIX = ".xlsx"
+_ARRIVAL = "role string, name binary"
+_FILES = "file_path string, file_bytes binary"
+_NAMES_PER_BATCH = 10_000
 _FILES_PER_TASK = 1_000
 _BYTES_PER_TASK = 16 * 1024 * 1024
 
+# A name that no file can have is replaced by its hash, and kept in a note beside the file.
+_MAX_NAME_BYTES = 255
+_STAND_IN = re.compile(rb"%[0-9a-f]{64}\.xlsx")
+_NAME_NOTE = ".name"
+
 
 @dataclass(frozen=True)
 class WorkbookFolders:
     """Where the workbooks lie: the history in ``raw``, and the hold-out, if any, in ``validation``.
 
-    Files are labelled ``raw/NAME`` and ``validation/NAME``, whatever the folders are called. Spark does not
-    list files whose names start with ``_`` or ``.``. ``quoted_names`` says that names are percent-encoded,
-    as ``unpack_workbooks`` writes them so that every name survives.
+    Every file whose name ends in ``.xlsx`` is a workbook, whatever else the name holds. Subfolders are not read.
+    Files are labelled ``raw/NAME`` and ``validation/NAME``, whatever the folders are called.
     """
 
     raw: str
     validation: str | None = None
-    quoted_names: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """``file_path`` and ``file_bytes`` of every workbook. The validation folder need not exist."""
-        folders = [(role, path) for role, path in self._folders(spark) if role == RAW or exists(spark, path)]
-        parts = [self._labelled(self._scan(spark, path), role, path) for role, path in folders]
-        return reduce(DataFrame.union, parts)
-
-    def watch(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
-        """The non-empty workbooks as a stream. The folders must exist, and files be moved in when complete."""
-        reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        reader = reader.options(**self._options(), maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        parts = [self._labelled(reader.load(literal_glob(path)), role, path) for role, path in self._folders(spark)]
-        return reduce(DataFrame.union, parts)
-
-    def has_validation(self, spark: SparkSession) -> bool:
-        """Whether there is a validation folder with at least one workbook."""
-        return self.validation is not None and any(find(spark, self.validation, self._pattern))
-
-    @property
-    def _pattern(self) -> str:
-        return "*{.,%2E}xlsx" if self.quoted_names else "*.xlsx"
-
-    def _options(self) -> dict[str, str]:
-        """Recursive lookup stops Spark from taking a subfolder named like ``year=2020`` for a table partition."""
-        return {"pathGlobFilter": self._pattern, "recursiveFileLookup": "true"}
-
-    def _folders(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
-        yield RAW, qualified(spark, self.raw)
-        if self.validation is not None:
-            yield VALIDATION, qualified(spark, self.validation)
-
-    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
-        """``path`` and ``content``, also of the files of length 0, which Spark skips but the ledger must show."""
-        n_files, n_bytes, empty_files = volume(spark, folder, self._pattern)
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
-        reader = spark.read.format("binaryFile").options(**self._options())
-        files = reader.load(literal_glob(folder)).select("path", "content").coalesce(n_tasks)
-        if not empty_files:
-            return files
-        names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(empty_files)))
-        return files.union(names.withColumn("content", F.lit(b"")))
-
-    def _labelled(self, files: DataFrame, role: str, folder: str) -> DataFrame:
-        name = F.substring_index("path", "/", -1)
-        is_direct_child = F.size(F.split("path", "/")) == folder.rstrip("/").count("/") + 2
-        return files.where(is_direct_child).select(
-            F.concat(F.lit(f"{role}/"), F.url_decode(name) if self.quoted_names else name).alias("file_path"),
-            F.col("content").alias("file_bytes"),
-        )
+        """``file_path`` and ``file_bytes`` of every workbook, also of empty ones."""
+        names, size = measured(self.listing(spark), n_files=F.count("*"), n_bytes=F.coalesce(F.sum("size"), F.lit(0)))
+        needed = max(size["n_files"] // _FILES_PER_TASK, size["n_bytes"] // _BYTES_PER_TASK)
+        return self.opened(names.repartition(max(needed, spark.sparkContext.defaultParallelism), "name"))
+
+    def watch(self, spark: SparkSession, files_per_batch: int) -> "WatchedFolders":
+        """The non-empty workbooks as they land. Files must be moved in when they are complete."""
+        return WatchedFolders(spark, self, files_per_batch)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """``role``, ``name`` and ``size`` of every workbook. The validation folder need not exist."""
+        if not exists(spark, self.raw):
+            raise FileNotFoundError(f"No folder of workbooks at {self.raw}")
+        folders = [(role, Directory(spark, path)) for role, path in self._paths().items() if exists(spark, path)]
+        numbers = spark.range(len(folders), numPartitions=len(folders))
+        return numbers.mapInArrow(partial(_list, folders=folders), f"{_ARRIVAL}, size long")
+
+    def opened(self, names: DataFrame) -> DataFrame:
+        """``file_path`` and ``file_bytes`` for rows of ``listing``."""
+        folders = {role: Directory(names.sparkSession, path) for role, path in self._paths().items()}
+        return names.select("role", "name").mapInArrow(partial(_open, folders=folders), _FILES)
+
+    def _paths(self) -> dict[str, str]:
+        return {RAW: self.raw} | ({} if self.validation is None else {VALIDATION: self.validation})
+
+
+@dataclass(frozen=True)
+class WatchedFolders:
+    """Folders whose new workbooks are noted in a journal of Parquet files, which a stream then follows.
+
+    A file's age plays no role, so a copied workbook that keeps its old date still loads.
+    """
+
+    spark: SparkSession
+    folders: WorkbookFolders
+    files_per_batch: int
+
+    def note_arrivals(self, journal: str) -> None:
+        """Add the workbooks that the journal lacks, with one batch of them in each of its files."""
+        arrivals = self.folders.listing(self.spark).where(F.col("size") > 0).drop("size")
+        if exists(self.spark, journal):
+            noted = self.spark.read.schema(_ARRIVAL).parquet(literal_glob(journal), recursiveFileLookup=True)
+            arrivals = arrivals.join(noted, ["role", "name"], "left_anti")
+        arrivals, n_arrivals = counted(arrivals)
+        if n_arrivals:
+            writer = arrivals.write.option("maxRecordsPerFile", self.files_per_batch)
+            writer.parquet(f"{journal}/{uuid.uuid4().hex}")
+
+    def stream(self, journal: str) -> DataFrame:
+        """``file_path`` and ``file_bytes`` of the journal's workbooks.
+
+        A clock without rows makes every trigger start a batch, after which the folders can be looked at again.
+        """
+        reader = self.spark.readStream.schema(_ARRIVAL).options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        names = reader.parquet(f"{literal_glob(journal)}/*")
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        names = names.unionByName(clock.where(F.col("value") < 0).select(), allowMissingColumns=True)
+        return self.folders.opened(names.repartition(self.spark.sparkContext.defaultParallelism, "name"))
 
 
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> WorkbookFolders:
     """Write a table of ``file_path`` and ``file_bytes`` out as files under a folder that executors share.
 
-    A file gets its name only when it is complete, so a task that is lost or run twice does no harm.
+    Names stay as they are if a file can have them. No path can lead out of the folder.
     """
-    root = quote(re.sub(r"^s3[an]:", "s3:", qualified(workbooks.sparkSession, folder)), safe=":/@")
+    directory = Directory(workbooks.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(root)
         for batch in batches:
-            for path, content in zip(*batch.columns):
-                target = posixpath.join(base, *map(_quoted_name, path.as_py().split("/")))
-                unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-                filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_py())
-                filesystem.move(unfinished, target)
+            files = zip(*batch.columns)
+            directory.write(file for path, content in files for file in _laid_out(path.as_py(), content.as_py()))
             yield batch.select(["file_path"])
 
-    filesystem, base = pyarrow.fs.FileSystem.from_uri(root)
     for role in (RAW, VALIDATION):
-        filesystem.create_dir(posixpath.join(base, role))
+        directory.create(role)
     written = workbooks.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
-    return WorkbookFolders(f"{folder}/{RAW}", f"{folder}/{VALIDATION}", quoted_names=True)
-
-
-def _quoted_name(name: str) -> str:
-    """A name that any file system accepts, that Spark does not hide, and that cannot leave its folder."""
-    return re.sub(r"^[._]", lambda match: f"%{ord(match[0]):X}", quote(name, safe=" $(),")) or "%"
+    return WorkbookFolders(f"{folder}/{RAW}", f"{folder}/{VALIDATION}")
+
+
+def _list(batches: Iterable[pa.RecordBatch], folders: list[tuple[str, Directory]]) -> Iterator[pa.RecordBatch]:
+    for role, directory in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
+        workbooks = ((name, size) for name, size in directory.files() if name.endswith(_SUFFIX.encode()))
+        while chunk := list(islice(workbooks, _NAMES_PER_BATCH)):
+            names, sizes = zip(*chunk)
+            yield pa.record_batch({"role": [role] * len(chunk), "name": names, "size": sizes})
+
+
+def _open(batches: Iterable[pa.RecordBatch], folders: dict[str, Directory]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        for role in batch["role"].unique().to_pylist():
+            directory, names = folders[role], batch["name"].filter(pc.equal(batch["role"], role)).to_pylist()
+            for name, content in zip(names, directory.read(names)):
+                if _STAND_IN.fullmatch(name):
+                    (name,) = directory.read([name + _NAME_NOTE.encode()])
+                held.append({"file_path": f"{role}/{name.decode(errors='backslashreplace')}", "file_bytes": content})
+                n_bytes += len(content)
+                if n_bytes >= _BYTES_PER_TASK:
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
+
+
+def _laid_out(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
+    """The file to write for a row, after the note of its true name if it needs one."""
+
+    def usable(name: str, is_taken: bool) -> str:
+        if is_taken or name in ("", os.curdir, os.pardir) or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES:
+            return f"%{hashlib.sha256(name.encode()).hexdigest()}"
+        return name
+
+    *parents, name = path.split("/")
+    folder = "".join(f"{usable(parent, is_taken=parent.endswith(_SUFFIX))}/" for parent in parents)
+    stored = usable(name, is_taken=path in (RAW, VALIDATION))
+    if stored != name and name.endswith(_SUFFIX):
+        stored += _SUFFIX
+        yield folder + stored + _NAME_NOTE, name.encode()
+    yield folder + stored, content

@@ -4,11 +4,8 @@ The input is a table of ``file_path`` and ``file_bytes``, either stored as such
 Python only opens the files. Every cell stays text, for ``operators.sheets`` to read in the JVM.
 """
 
-import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +25,9 @@ UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 MISSING_COLUMN = "missing_column"
 OK = "ok"
+UNUSABLE = (UNREADABLE, MISSING_SHEET, MISSING_COLUMN)
 
 _WORKBOOK_PATH = rf"\A(?:{RAW}|{VALIDATION})/[^/]*\.xlsx\z"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 _LAST_SHEET_ROW = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 
@@ -80,7 +77,8 @@ def sheet_cells(decoded: DataFrame) -> DataFrame:
 def _records(path: str, content: bytes | None, settings: Settings) -> Iterator[tuple]:
     try:
         verdict, missing, rows = (IGNORED, [], []) if content is None else _inspect(Workbook(content), settings)
-    except _DAMAGE:
+    except Exception:
+        # The bytes are already in memory, so whichever decompressor or parser fails, the fault is the file's.
         verdict, missing, rows = UNREADABLE, [], []
     yield path, verdict, sorted(missing), None, None, *(None for _ in CELLS)
     for row in rows:

@@ -8,29 +8,32 @@ from firnflow.plans.ingest import PARTITIONS, load_workbooks, workbook_schemas
 from firnflow.scale.concurrent import run_together
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import StoredTable
+from firnflow.sources.folders import WatchedFolders
 from firnflow.streaming.job import StreamJob
 
 
-def workbook_ingest(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
+def workbook_ingest(files: WatchedFolders, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Append each workbook of ``WorkbookFolders.watch``, exactly once, to the tables of ``ingested_tables``.
 
     The job's own table is the ledger. It is written last, so a file in the ledger is also in the other tables.
     """
-    tables = ingested_tables(files, folder, settings)
+    tables, journal = ingested_tables(files, folder, settings), f"{folder}/arrivals"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        contents = load_workbooks(batch, settings)._asdict()
-        writes = {name: partial(tables[name].write, rows, batch_id) for name, rows in contents.items()}
+        delivery = load_workbooks(batch, settings)
+        if not delivery.verdicts:
+            return
+        writes = {name: partial(tables[name].write, rows, batch_id) for name, rows in delivery.tables._asdict().items()}
         write_ledger = writes.pop("ledger")
-        run_together(files.sparkSession, writes)
+        run_together(files.spark, writes)
         write_ledger()
 
-    return StreamJob(files, folder, tables["ledger"], load)
+    return StreamJob(files.stream(journal), folder, tables["ledger"], load, poll=partial(files.note_arrivals, journal))
 
 
-def ingested_tables(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> dict[str, StoredTable]:
+def ingested_tables(files: WatchedFolders, folder: str, settings: Settings = DEFAULTS) -> dict[str, StoredTable]:
     """The job's stored tables, by their names in ``WorkbookTables``."""
     return {
-        name: StoredTable(files.sparkSession, f"{folder}/{name}", schema, partition_by=PARTITIONS.get(name, ()))
-        for name, schema in workbook_schemas(files, settings).items()
+        name: StoredTable(files.spark, f"{folder}/{name}", schema, partition_by=PARTITIONS.get(name, ()))
+        for name, schema in workbook_schemas(files.spark, settings).items()
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.schemas import TABLES, ddl, require_columns
-from firnflow.sources.filesystem import literal_glob, volume
+from firnflow.sources.filesystem import find, literal_glob
 
 REPLAY_BATCHES = 3
 
@@ -25,5 +25,5 @@ def replay_table(rows: DataFrame, folder: str, name: str, batches: int = REPLAY_
     rows = rows.select(*(F.col(column).cast(kind) for column, kind in TABLES[name].items()))
     rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAY_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = volume(rows.sparkSession, folder, "*.parquet").n_files
+    n_files = len(find(rows.sparkSession, folder, "*.parquet"))
     return watch_table(rows.sparkSession, folder, name, max(1, math.ceil(n_files / batches)))

@@ -26,6 +26,7 @@ class StreamJob:
 
     Attributes:
         folder: Holds the job's tables and its checkpoint. Start the job on the same folder to resume it.
+        poll: Looks for new input, for a source that Spark cannot watch by itself.
     """
 
     stream: DataFrame
@@ -33,6 +34,7 @@ class StreamJob:
     table: StoredTable
     handle_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    poll: Callable[[], None] | None = None
 
     @classmethod
     def upserting(cls, aggregates: DataFrame, folder: str, name: str, key: Sequence[str]) -> "StreamJob":
@@ -48,7 +50,15 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start in the background: a batch ``every`` interval, such as ``"5 minutes"``, or just until caught up."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle_batch)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.handle_batch(batch, batch_id)
+            if self.poll and every:
+                self.poll()
+
+        if self.poll:
+            self.poll()
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         with _stream_defaults(self.stream.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

@@ -1,5 +1,7 @@
 """Cleaning against hand-worked cases and a brute-force version, for ordinary and for crowded stakes."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -115,12 +117,23 @@ def test_crowded_stakes_are_judged_as_by_brute_force(spread_out, crowd):
 def test_crowded_stakes_are_cleaned_exactly_with_the_shortest_shortlist(spark, monkeypatch):
     monkeypatch.setattr(crowded_stakes, "FIRST_SHORTLIST", 1)
     monkeypatch.setattr(crowded_stakes, "LATER_SHORTLIST", 1)
+    monkeypatch.setattr(crowded_stakes, "DRAFT_ROWS", 1)
     fixes, limits = crowded_network(seed=3, days=6), (5.0, 60.0)
     expected = [(v, fix.fix_id) for v in limits for track in brute_force.tracks(fixes, v).values() for fix in track]
     kept = crowded_stakes.kept_fixes(frame(spark, "fixes", fixes), limits)
     assert_same_rows(kept.select("max_speed", "fix_id"), expected)
 
 
+def test_a_stake_scattered_over_hundreds_of_days_takes_few_passes(spark, monkeypatch):
+    rng, drafts = random.Random(7), []
+    fixes = [Fix(n, "scattered", day(n // 300), rng.uniform(-900, 900), rng.uniform(-900, 900)) for n in range(120_000)]
+    draft = crowded_stakes._draft_days
+    monkeypatch.setattr(crowded_stakes, "_draft_days", lambda shortlist: drafts.append(shortlist) or draft(shortlist))
+    kept = crowded_stakes.kept_fixes(frame(spark, "fixes", fixes).checkpoint(), [5.0])
+    assert_same_rows(kept.select("fix_id"), [(fix.fix_id,) for fix in brute_force.tracks(fixes)["scattered"]])
+    assert len(drafts) <= 2
+
+
 def test_too_many_crowded_stakes_to_list_are_cleaned_alike(cases, monkeypatch):
     monkeypatch.setattr(crowding, "MAX_LISTED_KEYS", 1)
     unlisted = Cleaning(cases.fixes, Settings(crowded_rows=3))

@@ -105,6 +105,8 @@ def test_geometry_text_and_binary_restore_every_coordinate(spark):
     wkt = geometry.line_wkt(F.col("line"))
     rows = spark.createDataFrame([(line,)], "line array<struct<x: double, y: double>>")
     assert rows.select(geometry.wkt_type(wkt), geometry.wkt_vertices(wkt)).first() == ("LINESTRING", line)
-    binary = rows.select(geometry.wkt_to_wkb(wkt)).first()[0]
+    wkb = geometry.line_wkb(F.col("line"))
+    binary, decoded = rows.select(wkb, geometry.wkb_vertices(wkb)).first()
+    assert decoded == line
     assert struct.unpack(">bII", binary[:9]) == (0, 2, len(line))
     assert list(struct.iter_unpack(">2d", binary[9:])) == line

@@ -91,5 +91,5 @@ def test_workbooks_load_once_even_if_old_or_replayed(spark, tmp_path):
         [*((path, "ok", 2, 1) for path in loaded), ("raw/form.xlsx", "ok", 0, 0), ("raw/cut.xlsx", "unreadable", 0, 0)],
     )
     stored = ingest.ingested_tables(files, output)
-    for name, expected in load_workbooks(folders.read(spark))._asdict().items():
+    for name, expected in load_workbooks(folders.read(spark)).tables._asdict().items():
         assert_same_rows(stored[name].read(), expected)

@@ -2,18 +2,21 @@
 
 import datetime as dt
 import json
+import re
 from dataclasses import replace
 
 import pytest
 
-from firnflow import DEFAULTS
+from firnflow import DEFAULTS, Settings
 from firnflow.cli import main
+from firnflow.operators import coverage, trajectories
+from firnflow.operators.cleaning import Cleaning
 from firnflow.plans import survey
 from firnflow.queries import inputs
 from firnflow.queries.catalog import QUERIES
 from firnflow.sinks import csv_tables
 from firnflow.sinks.map_layers import read_geometries, read_layer
-from tests.builders import survey_workbook
+from tests.builders import NOON, sheet, survey_workbook, workbook, write_tables
 from tests.compare import assert_same_rows
 
 # On 11 January EH01 has four fixes. The one that counts is in the earliest survey, first sheet and first row.
@@ -106,3 +109,79 @@ def test_a_missing_column_is_refused_before_anything_is_written(spark, awkward_f
 
 def test_no_workbooks_give_a_report_of_zeros(spark, empty_folder):
     assert QUERIES["survey_run"](spark, empty_folder).first() == (0, [], 0, 0, 0, 0, 0, 0, None)
+
+
+@pytest.fixture(scope="module")
+def packed(tmp_path_factory):
+    files = DELIVERIES | {"raw/_other sheets.xlsx": workbook({"Hoja1": sheet()}), "raw/notes.txt": b""}
+    return write_tables(tmp_path_factory.mktemp("packed"), workbooks=[(path, NOON, data) for path, data in files.items()])
+
+
+def test_a_rerun_leaves_exactly_the_outputs_of_its_own_settings(spark, packed):
+    target = dt.date(2026, 12, 20)
+    assert_same_rows(
+        QUERIES["survey_rerun"](spark, packed),
+        [
+            ("table", "displacements_list", 2, None),
+            ("table", "trajectory_issues", 5, None),
+            ("table", "stake_historic", 3, None),
+            ("table", "campaign_summary", 6, None),
+            ("table", "predictions", 3, target),
+            ("table", "validation_summary", 0, None),
+            ("table", "validation_details", 0, None),
+            ("layer", "historic", 1, None),
+            ("layer", "predictions", 1, target),
+            ("layer", "unpredicted_points", 2, target),
+            ("layer", "validation", 0, None),
+        ],
+    )
+
+
+def test_a_delivery_without_usable_history_replaces_nothing(spark, packed):
+    assert_same_rows(
+        QUERIES["delivery_gate"](spark, packed),
+        [
+            ("whole", "raw", 3, 1, 1, 0, "some_unusable", True, 3),
+            ("whole", "validation", 1, 0, 0, 0, "ok", True, 3),
+            ("broken", "raw", 0, 1, 1, 0, "none_usable", False, 3),
+            ("broken", "validation", 0, 0, 0, 0, "empty", False, 3),
+        ],
+    )
+
+
+def test_a_refused_delivery_fails_and_says_what_is_lacking(spark, tmp_path, capsys, caplog):
+    (tmp_path / "a.xlsx").write_bytes(workbook({"Stakes Hurd": sheet()}))
+    with pytest.raises(SystemExit, match="1"):
+        main(["survey", "--raw", str(tmp_path), "--output", str(tmp_path / "outputs")])
+    assert "1 missing_sheet" in capsys.readouterr().err and "No workbook in folder raw is usable" in caplog.text
+    (record,) = (tmp_path / "outputs").iterdir()
+    assert_same_rows(spark.read.parquet(str(record)), [("raw/a.xlsx", "missing_sheet", ["Stakes Johnsons"])])
+
+
+@pytest.mark.parametrize(("settings", "n_scans"), [(DEFAULTS, 2), (Settings(crowded_stakes=()), 1)])
+def test_a_run_folds_once_and_scans_the_fixes_at_most_twice(
+    spark, awkward_folder, tmp_path, monkeypatch, capsys, settings, n_scans
+):
+    fixes, n_read = inputs.fixes(spark, awkward_folder), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def explained(rows, *arguments, stage=survey.staged_and_measured, **metrics):
+        rows.explain("formatted")
+        return stage(rows, *arguments, **metrics)
+
+    monkeypatch.setattr(survey, "staged_and_measured", explained)
+    survey.archive_run(fixes.mapInArrow(counting, fixes.schema), None, None, str(tmp_path), settings)
+    assert n_read.value == n_scans * fixes.count()
+    assert len(re.findall(r"aggregate\(sequence\(", capsys.readouterr().out)) == 1
+
+
+@pytest.mark.parametrize("settings", [DEFAULTS, Settings(crowded_rows=12), Settings(crowded_stakes=("EHalone", ""))])
+def test_the_single_fold_gives_the_issues_and_counts_of_the_separate_analyses(spark, awkward_folder, settings):
+    fixes = inputs.fixes(spark, awkward_folder)
+    analysis = survey.analyse(fixes, None, None, settings)
+    assert_same_rows(analysis.issues, trajectories.trajectory_issues(Cleaning(fixes).verdicts()))
+    assert_same_rows(*(coverage.campaign_summary(counts) for counts in (analysis.counts, coverage.campaign_counts(fixes))))

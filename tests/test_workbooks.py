@@ -134,7 +134,7 @@ def test_another_network_needs_only_other_settings(spark):
         glacier_prefixes=(("N", "north"),),
     )
     files = {"raw/poles1920b.xlsx": workbook({"North": {1: headers, 2: ("N1", "1-2-2020", 1, 2, 3)}})}
-    tables = ingest.load_workbooks(files_frame(spark, files), settings)
+    tables = ingest.load_workbooks(files_frame(spark, files), settings).tables
     assert_same_rows(tables.measurements.select("stake_id", "glacier", "source_order"), [("N1", "north", 20192)])
 
 
