@@ -4,12 +4,15 @@ Every change writes only the rows it affects, as one step of a ``StoredTable``.
 at all, and repeating it changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.functions.labels import UNKNOWN, campaign_of
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.motion import stake_velocity
+from firnflow.scale.pruning import few_values, is_among
 from firnflow.scale.workspace import as_lookup, checkpointed
 from firnflow.schemas import FIX_VALUES, TABLES, require_columns
 from firnflow.settings import DEFAULTS, Settings
@@ -41,7 +44,7 @@ _VELOCITIES = {
 
 
 class FixArchive:
-    """One row per fix, separated by campaign, in a folder that also holds the tables derived from it.
+    """One row per fix, laid out by campaign and stake, in a folder that also holds the tables derived from it.
 
     A row remembers the revision that last changed it, and a deleted fix stays as a marker. So an older
     revision that arrives in a later merge is recognised and has no effect.
@@ -49,16 +52,18 @@ class FixArchive:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self._fixes = StoredTable(spark, f"{folder}/archive", _ARCHIVE, _KEY, ["campaign"])
+        self._fixes = StoredTable(
+            spark, f"{folder}/archive", _ARCHIVE, _KEY, ["campaign"], sort_by=["stake_id"], bloom_filters=["fix_id"]
+        )
         self._velocities = StoredTable(spark, f"{folder}/velocities", _VELOCITIES, ["stake_id"])
         self._quarantine = StoredTable(
             spark, f"{folder}/quarantined_revisions", {**TABLES["fix_revisions"], "reason": "string"}, ["revision_id"]
         )
 
-    def fixes(self, step: int | None = None) -> DataFrame:
-        """The archived fixes with their ``origin`` and ``campaign``, and whether a revision supplied them."""
+    def fixes(self, step: int | None = None, stakes: Sequence[str] | None = None) -> DataFrame:
+        """The fixes of all or some stakes with ``origin`` and ``campaign``, and whether a revision supplied them."""
         return (
-            self._fixes.read(step)
+            self._fixes.read(step, only=stakes)
             .where(~F.col("change_kind").eqNullSafe("delete"))
             .select("fix_id", *FIX_VALUES, F.isnotnull("change_kind").alias("revised"), "origin", "campaign")
         )
@@ -67,6 +72,10 @@ class FixArchive:
         """The revisions that were refused, with the ``reason``."""
         return self._quarantine.read()
 
+    def is_as_created(self) -> bool:
+        """Whether no revisions were merged and no hold-out promoted yet."""
+        return self._last_step() == 0
+
     def create(self, fixes: DataFrame) -> None:
         """Start the archive from a table of fixes, without its repeated rows. Does nothing if it exists."""
         require_columns(fixes, ["fix_id", *FIX_VALUES], "fixes")
@@ -142,10 +151,12 @@ class FixArchive:
             self._velocities.write(self._velocities_of(self.fixes(due)).withColumn("touched", F.lit(False)), due)
         elif done < due:
             changes = self._fixes.changes(after=done, until=due)
-            owners_before = self.fixes(done).join(changes, _KEY, "left_semi").select("stake_id")
+            changed = self.fixes(done).where(is_among("fix_id", few_values(changes, "fix_id")))
+            owners_before = changed.join(changes, _KEY, "left_semi").select("stake_id")
             owners_after = changes.where(~F.col("change_kind").eqNullSafe("delete")).select("stake_id")
             touched = checkpointed(owners_before.union(owners_after).distinct())
-            fresh = self._velocities_of(checkpointed(self.fixes(due).join(as_lookup(touched), "stake_id", "left_semi")))
+            fixes = self.fixes(due, few_values(touched, "stake_id")).join(as_lookup(touched), "stake_id", "left_semi")
+            fresh = self._velocities_of(checkpointed(fixes))
             flags = {"touched": F.lit(True), IS_REMOVED: F.isnull("n_segments")}
             self._velocities.write(touched.join(fresh, "stake_id", "left").withColumns(flags), due)
         return self._velocities.read()

@@ -1,0 +1,35 @@
+"""Reading only the part of a large table that a small batch is about, by filters that reach the Parquet scan."""
+
+import zlib
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_LISTED_VALUES = 2_000
+
+
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """The distinct non-null values of a column, or None if there are too many to name in a filter."""
+    values = [row[0] for row in rows.select(column).dropna().distinct().head(MAX_LISTED_VALUES + 1)]
+    return values if len(values) <= MAX_LISTED_VALUES else None
+
+
+def is_among(column: str, values: Iterable[str | int] | None) -> Column:
+    """Whether a column has one of the ``few_values``. It is true throughout if they were too many.
+
+    The list goes to the JVM as one statement instead of a call per value, with text in hexadecimal so that it
+    needs no quoting.
+    """
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values or ()]
+    return F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(values is None)
+
+
+def bucket_of(column: str, n_buckets: int) -> Column:
+    """The bucket of a text. Buckets are numbered from ``n_buckets``, so that no two powers of two share a number."""
+    return n_buckets + F.crc32(F.col(column).cast("binary")) % n_buckets
+
+
+def buckets_holding(values: Iterable[str], n_buckets: int) -> set[int]:
+    """What ``bucket_of`` gives for the values."""
+    return {n_buckets + zlib.crc32(value.encode()) % n_buckets for value in values}

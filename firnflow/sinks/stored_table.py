@@ -4,21 +4,41 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnflow.scale.pruning import bucket_of, buckets_holding, is_among
+from firnflow.scale.workspace import counted
 from firnflow.schemas import Schema, ddl, empty_table
 from firnflow.sources.filesystem import find, literal_glob
 
 IS_REMOVED = "is_removed"
-STEPS_PER_SNAPSHOT = 32
+FOLDERS_PER_MERGE = 8
+ROWS_PER_BUCKET = 2_000_000
+
+_CHANGES, _SNAPSHOT, _MERGED = "changes", "snapshot", "merged"
+_FOLDER = r"(.*/step=(\d+)/part=([a-z]+)(?:-(\d+)-(\d+)-(\d+))?-\w+)/_SUCCESS"
+
+# Parquet skips whole row groups and pages, so small ones keep a lookup from reading much else.
+_LOOKUP_LAYOUT = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+_BLOOM = {"parquet.bloom.filter.enabled": True, "parquet.bloom.filter.candidates.number": 10}
 
 
 class _Folder(NamedTuple):
+    """The rows of the steps from ``first_step`` to ``step``, which have been merged ``level`` times."""
+
     step: int
-    is_snapshot: bool
+    level: int
+    first_step: int
+    n_buckets: int
+    kind: str
     path: str
 
 
@@ -27,8 +47,9 @@ class StoredTable:
     """A table with one writer, to which each step adds a folder of only its new or changed rows.
 
     A folder counts once Spark has put ``_SUCCESS`` in it, so readers never see half a step, and a step that
-    is already complete is not written again. Nothing is overwritten or deleted. Now and then a snapshot
-    sums up the steps so far, which keeps reading cheap.
+    is already complete is not written again. Nothing is overwritten or deleted. Every few folders of one
+    size are merged into one of the next, so both the folders to read and the times that a row is rewritten
+    grow only with the logarithm of the steps.
 
     Attributes:
         path: The table's folder.
@@ -36,6 +57,9 @@ class StoredTable:
         key: Non-null columns that identify a row. With a key, a later step's row replaces an earlier one,
             or removes it if its ``is_removed`` column is true. Without a key, steps only append.
         partition_by: Columns by which each step's files are separated.
+        sort_by: Columns by which the files are sorted. The first is text, by whose hash large folders are also
+            cut into buckets, so that reading ``only`` a few of its values skips nearly everything.
+        bloom_filters: Further columns in which single values are looked up.
     """
 
     spark: SparkSession
@@ -43,6 +67,8 @@ class StoredTable:
     schema: Schema
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    bloom_filters: Sequence[str] = ()
 
     def last_step(self) -> int | None:
         """Number of the latest complete step, or None for a table that was never written."""
@@ -50,57 +76,91 @@ class StoredTable:
 
     def write(self, rows: DataFrame, step: int) -> bool:
         """Store a step's rows, at most one per key. Returns False if the step was already complete."""
-        folders = self._folders()
-        if any(folder.step >= step for folder in folders):
+        if any(folder.step >= step for folder in self._folders()):
             return False
-        self._save(rows, step, "changes")
-        if self.key and len(self._since_snapshot(folders)) >= STEPS_PER_SNAPSHOT:
-            self._save(self.read(), step, "snapshot")
+        self._save(rows, _CHANGES, step, step)
+        while due := self._due_for_merge():
+            self._save(self._latest_rows(due), _MERGED, due[0].first_step, step, due[0].level + 1)
         return True
 
     def replace(self, rows: DataFrame, step: int) -> None:
         """Make the rows the table's whole content as of a step, unless the step is already complete."""
         if not any(folder.step >= step for folder in self._folders()):
-            self._save(rows, step, "snapshot")
-
-    def read(self, step: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after a given step."""
-        folders = self._since_snapshot([folder for folder in self._folders() if step is None or folder.step <= step])
-        if not self.key:
-            return self._load(folders).select(*self.schema)
-
-        rows = self._load(folders[:1])
-        if folders[1:]:
-            # The oldest folder is by far the largest. It has one row per key, so it needs no aggregation.
-            changes = self._load(folders[1:])
-            latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*changes.columns), "step").alias("row"))
-            rows = rows.join(changes, list(self.key), "left_anti").unionByName(latest.select("row.*"))
+            self._save(rows, _SNAPSHOT, 0, step)
+
+    def read(self, step: int | None = None, only: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now or was after a given step, or ``only`` some values of its first sort column."""
+        rows = self._latest_rows(self._covering(step), only)
         return rows.where(~F.col(IS_REMOVED).eqNullSafe(True)).select(*self.schema)
 
     def changes(self, after: int, until: int) -> DataFrame:
         """The rows that the steps after one number and up to another have written."""
-        folders = [folder for folder in self._folders() if after < folder.step <= until and not folder.is_snapshot]
+        folders = [folder for folder in self._folders() if after < folder.step <= until and folder.kind == _CHANGES]
         return self._load(folders).select(*self.schema)
 
     def _folders(self) -> list[_Folder]:
-        markers = find(self.spark, self.path, "step=*/part=*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/step=(\d+)/part=(\w+)-\w+)/_SUCCESS", marker) for marker in markers)
-        return sorted(_Folder(int(match[2]), match[3] == "snapshot", match[1]) for match in matches)
-
-    @staticmethod
-    def _since_snapshot(folders: list[_Folder]) -> list[_Folder]:
-        return folders[max((position for position, folder in enumerate(folders) if folder.is_snapshot), default=0) :]
-
-    def _save(self, rows: DataFrame, step: int, kind: str) -> None:
+        folders = []
+        for root in (self._root(_CHANGES), self._root(_MERGED)):
+            for marker in find(self.spark, root, "step=*/part=*/_SUCCESS"):
+                path, step, kind, first_step, level, n_buckets = re.fullmatch(_FOLDER, marker).groups("0")
+                numbers = step, level, step if kind == _CHANGES else first_step, n_buckets
+                folders.append(_Folder(*map(int, numbers), kind, path))
+        return sorted(folders)
+
+    def _covering(self, step: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold all steps up to one, oldest first."""
+        chosen = []
+        for folder in reversed(self._folders()):
+            if (step is None or folder.step <= step) and (not chosen or folder.step < chosen[-1].first_step):
+                chosen.append(folder)
+        return chosen[::-1]
+
+    def _due_for_merge(self) -> list[_Folder]:
+        folders = self._covering()
+        first = max((n + 1 for n, folder in enumerate(folders) if folder.level > folders[-1].level), default=0)
+        return folders[first:] if len(folders) - first >= FOLDERS_PER_MERGE else []
+
+    def _latest_rows(self, folders: list[_Folder], only: Sequence[str] | None = None) -> DataFrame:
+        is_wanted = F.lit(True) if only is None else self._holds(only, folders)
+        if not self.key or len(folders) < 2:
+            return self._load(folders).where(is_wanted)
+        # Unless the sort column is part of the key, a change may move a row away from the wanted values.
+        changes = self._load(folders[1:]).where(is_wanted if set(self.sort_by[:1]) <= set(self.key) else F.lit(True))
+        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*changes.columns), "step").alias("row"))
+        # The oldest folder is by far the largest. It has one row per key, so it needs no aggregation.
+        unchanged = self._load(folders[:1]).join(changes, list(self.key), "left_anti")
+        return unchanged.unionByName(latest.select("row.*")).where(is_wanted)
+
+    def _holds(self, values: Sequence[str], folders: list[_Folder]) -> Column:
+        buckets = [bucket for n in {folder.n_buckets or 1 for folder in folders} for bucket in buckets_holding(values, n)]
+        return is_among(self.sort_by[0], values) & (F.isnull("bucket") | is_among("bucket", buckets))
+
+    def _root(self, kind: str) -> str:
+        """Merged folders repeat the rows of others, so they lie where a plain reader of the table does not look."""
+        return f"{self.path}/_merged" if kind == _MERGED else self.path
+
+    def _save(self, rows: DataFrame, kind: str, first_step: int, step: int, level: int = 0) -> None:
         columns = [F.col(name).cast(kind) for name, kind in self.schema.items()]
-        if IS_REMOVED in rows.columns:
-            columns.append(F.col(IS_REMOVED))
-        writer = rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/step={step}/part={kind}-{uuid.uuid4().hex}")
+        rows = rows.select(*columns, *{IS_REMOVED}.intersection(rows.columns))
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        partitions, n_buckets = list(self.partition_by), 0
+        if self.sort_by:
+            rows, n_rows = counted(rows)
+            partitions, n_buckets = [*partitions, "bucket"], 1 << (n_rows // ROWS_PER_BUCKET).bit_length()
+            rows = rows.withColumn("bucket", bucket_of(self.sort_by[0], n_buckets)).hint("rebalance", *partitions)
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+            options |= _LOOKUP_LAYOUT
+            options |= {f"{option}#{name}": value for name in self.bloom_filters for option, value in _BLOOM.items()}
+        name = f"step={step}/part={kind}-{first_step}-{level}-{n_buckets}-{uuid.uuid4().hex}"
+        rows.write.options(**options).partitionBy(*partitions).parquet(f"{self._root(kind)}/{name}")
 
     def _load(self, folders: list[_Folder]) -> DataFrame:
-        schema = {**self.schema, IS_REMOVED: "boolean", "step": "bigint"}
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*(literal_glob(folder.path) for folder in folders)).select(*schema)
+        schema = {**self.schema, IS_REMOVED: "boolean", "step": "bigint", "bucket": "bigint"}
+        parts = [
+            self.spark.read.schema(ddl(schema))
+            .option("basePath", root)
+            .parquet(*(literal_glob(folder.path) for folder in folders if self._root(folder.kind) == root))
+            .select(*schema)
+            for root in sorted({self._root(folder.kind) for folder in folders})
+        ]
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, schema)

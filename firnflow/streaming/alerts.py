@@ -10,7 +10,8 @@ from firnflow.functions.tracks import POINT_FIELDS, point
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.monitoring import lost_reports
 from firnflow.operators.validation import miss
-from firnflow.scale.workspace import as_lookup
+from firnflow.scale.pruning import few_values
+from firnflow.scale.workspace import as_lookup, checkpointed, measured
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import StoredTable
 from firnflow.streaming.job import StreamJob
@@ -48,16 +49,17 @@ def forecast_errors(
     Starts and velocities are computed from the standing ``history`` when the job first runs, and stored.
     """
     spark = new_fixes.sparkSession
-    basis = StoredTable(spark, f"{folder}/forecast_basis", _BASIS)
+    basis = StoredTable(spark, f"{folder}/forecast_basis", _BASIS, sort_by=["stake_id"])
     scores = StoredTable(spark, f"{folder}/forecast_errors", _SCORES)
     if basis.last_step() is None:
         basis.write(Cleaning(history, settings).histories().where(F.isnotnull("vx")), 0)
 
     def score(batch: DataFrame, batch_id: int) -> None:
+        arrived = as_lookup(batch)
         # Joining from the stored side plans the join as a batch query, in which a hot stake can be split.
         errors = (
-            basis.read()
-            .join(as_lookup(batch), "stake_id")
+            basis.read(only=few_values(arrived, "stake_id"))
+            .join(arrived, "stake_id")
             .withColumns({"observed": point(), "delta_t_days": days_between("last_fix.fix_date", "fix_date")})
             .where(F.col("delta_t_days") > 0)
             .withColumns({f"err_{axis}_m": miss(axis, F.col(f"v{axis}")) for axis in "xy"})
@@ -74,8 +76,8 @@ def refound_stakes(
     """Match lost reports with fixes of the same stake from a later survey, received within so many days.
 
     Either side may arrive at any time, so a stream-stream join would hold every fix in its state for ever,
-    with a hot stake's all in one task. Here both sides are stored as Parquet, and each batch joins its new
-    rows to the stored ones by stake and period of arrival.
+    with a hot stake's all in one task. Here both sides are stored as Parquet, laid out by stake and time of
+    arrival. A batch reads only the stored rows near its own in both, and never the earlier matches.
     """
     spark = fixes.sparkSession
     received = F.unix_micros("received_at").alias("received")
@@ -86,15 +88,19 @@ def refound_stakes(
         "fix_id", "stake_id", source_order_of("source_file", settings).alias("found_order"), "fix_date", received
     )
     events = reports.unionByName(finds, allowMissingColumns=True)
-    seen = StoredTable(spark, f"{folder}/reports_and_fixes", dict(events.dtypes))
+    seen = StoredTable(spark, f"{folder}/reports_and_fixes", dict(events.dtypes), sort_by=["stake_id", "received"])
     matches = StoredTable(spark, f"{folder}/refound_stakes", _MATCHES)
     reach = within_days * _MICROSECONDS_PER_DAY
 
     def match(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch, batch_id)
-        new = seen.changes(after=batch_id - 1, until=batch_id)
-        found = _pairs(new, seen.read(batch_id), reach).union(_pairs(seen.read(batch_id - 1), new, reach))
-        matches.write(found.distinct().join(matches.read(batch_id - 1), ["note_id", "fix_id"], "left_anti"), batch_id)
+        arrived = seen.changes(after=batch_id - 1, until=batch_id).distinct()
+        arrived, span = measured(arrived, first=F.min("received") - reach, last=F.max("received") + reach)
+        earlier = seen.read(batch_id - 1, only=few_values(arrived, "stake_id"))
+        earlier = earlier.where(F.col("received").between(span.get("first"), span.get("last")))
+        # Once the rows that were delivered before are left out, every pair with a new row is a new match.
+        new = checkpointed(arrived.subtract(earlier))
+        matches.write(_pairs(new, earlier.union(new), reach).union(_pairs(earlier, new, reach)).distinct(), batch_id)
 
     return StreamJob(events, folder, matches, match)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import point
 from firnflow.operators.cleaning import Cleaning
+from firnflow.scale.pruning import few_values
 from firnflow.scale.workspace import as_lookup, checkpointed
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.stored_table import IS_REMOVED, StoredTable
@@ -12,6 +13,7 @@ from firnflow.streaming.job import StreamJob
 
 _FIX = {"stake_id": "string", "fix_date": "date", "fix_id": "bigint", "x": "double", "y": "double"}
 _DAY = ["stake_id", "fix_date"]
+_BUSIEST_STAKES = 8
 
 
 def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -19,20 +21,25 @@ def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAU
 
     A late fix can change every verdict after it, but none before. So a batch redoes only the stakes it
     touches, and only from their earliest new date on, starting at the kept fix before that date. Dropped
-    fixes may come back, so all fixes are stored. Only verdicts that changed are written.
+    fixes may come back, so all fixes are stored. Only verdicts that changed are written. Both tables are
+    laid out by stake and date, and a batch reads only the parts that hold its stakes.
     """
-    seen = StoredTable(fixes.sparkSession, f"{folder}/fixes_seen", _FIX)
-    kept = StoredTable(fixes.sparkSession, f"{folder}/clean_trajectories", _FIX, _DAY)
+    seen = StoredTable(fixes.sparkSession, f"{folder}/fixes_seen", _FIX, sort_by=_DAY)
+    kept = StoredTable(fixes.sparkSession, f"{folder}/clean_trajectories", _FIX, _DAY, sort_by=_DAY)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch, batch_id)
         arrived = seen.changes(after=batch_id - 1, until=batch_id)
-        touched = as_lookup(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since")))
+        news = checkpointed(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since"), F.count("*").alias("n")))
+        touched, stakes = as_lookup(news.drop("n")), few_values(news, "stake_id")
         is_open = F.col("fix_date") >= F.col("since")
 
-        before = checkpointed(kept.read(batch_id - 1).join(touched, "stake_id"))
+        before = checkpointed(kept.read(batch_id - 1, stakes).join(touched, "stake_id"))
         anchors = before.where(~is_open).groupBy("stake_id").agg(F.max(point()).alias("anchor"))
-        recent = seen.read(batch_id).where(F.col("fix_date") >= arrived.select(F.min("fix_date")).scalar())
+        recent = seen.read(batch_id, stakes).where(F.col("fix_date") >= news.select(F.min("since")).scalar())
+        # A late fix of some other stake must not make the scan go through a control stake's whole history.
+        for stake_id, since, _ in news.orderBy(F.desc("n")).head(_BUSIEST_STAKES):
+            recent = recent.where((F.col("stake_id") != stake_id) | (F.col("fix_date") >= since))
         open_fixes = recent.join(touched, "stake_id").where(is_open).select(*_FIX)
         to_clean = checkpointed(open_fixes.unionByName(anchors.select("stake_id", "anchor.*")))
         tracks = Cleaning(to_clean.withColumn("z", F.lit(None).cast("double")), settings).tracks()

@@ -5,7 +5,9 @@ import random
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
+from firnflow.functions import geometry
 from firnflow.sinks import csv_tables, stored_table
 from firnflow.sinks.map_layers import read_geometries, read_layer, write_layers
 from firnflow.sinks.stored_table import StoredTable
@@ -52,7 +54,12 @@ def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path):
     lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c")], ["stake_id", "n", "wkt", "crs"])
     schema = "stake_id string, x double, wkt string, crs string"
     points = spark.createDataFrame([("b", None, "POINT (0 0)", "c")], schema)
-    write_layers({"lines": lines, "points": points}, str(tmp_path), with_wkb=True)
+    start, end = (geometry.vertex(F.lit(at), F.lit(at)) for at in (0.0, 1.0))
+    with_binary = {
+        "lines": lines.withColumn("geometry", geometry.line_wkb(F.array(start, end))),
+        "points": points.withColumn("geometry", geometry.point_wkb(start)),
+    }
+    write_layers(with_binary, str(tmp_path))
     binary = {"lines": struct.pack(">bII4d", 0, 2, 2, 0, 0, 1, 1), "points": struct.pack(">bI2d", 0, 1, 0, 0)}
     for name, features in (("lines", lines), ("points", points)):
         stored = read_layer(spark, str(tmp_path), name).first()
@@ -64,7 +71,7 @@ def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert read_layer(spark, str(tmp_path), "lines") is None
-    assert_same_rows(read_geometries(spark, str(tmp_path)), [("b", "POINT (0 0)", "c", "points")])
+    assert_same_rows(read_geometries(spark, str(tmp_path)), [("b", "POINT (0 0)", "c", None, "points")])
 
 
 @pytest.fixture
@@ -76,9 +83,9 @@ def changes(spark, *rows):
     return spark.createDataFrame(rows, "name string, value long, is_removed boolean").coalesce(1)
 
 
-@pytest.mark.parametrize("steps_per_snapshot", [2, 32])
-def test_steps_replace_remove_and_restore_rows(spark, table, monkeypatch, steps_per_snapshot):
-    monkeypatch.setattr(stored_table, "STEPS_PER_SNAPSHOT", steps_per_snapshot)
+@pytest.mark.parametrize("folders_per_merge", [2, 32])
+def test_steps_replace_remove_and_restore_rows(spark, table, monkeypatch, folders_per_merge):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", folders_per_merge)
     assert table.last_step() is None and table.read().isEmpty()
     table.write(changes(spark, ("a", 1, None), ("b", 1, None), ("c", 1, None)), 0)
     table.write(changes(spark, ("a", None, False), ("b", None, True), ("c", None, True)), 1)
