@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # From here on every double is a whole number, so rounding has nothing to do.
 _WHOLE_NUMBERS_FROM = 2.0**52
+_LONGS_UP_TO = 2.0**63
 
 
 def planar_length(dx: Column | str, dy: Column | str) -> Column:
@@ -18,13 +19,26 @@ def distance(start: Column, end: Column) -> Column:
 
 
 def grid_cell(coordinate: Column, side: float) -> Column:
-    """Index of the grid cell along one axis, rounded down also below zero.
+    """Index of the grid cell along one axis, rounded down also below zero. Null if a long cannot hold it."""
+    return F.when(F.abs(coordinate / side) < _LONGS_UP_TO, F.floor(coordinate / side))
 
-    Coordinates beyond 2^52 cells, far off any map, share the outermost cell instead of overflowing.
+
+def search_cell(coordinate: Column, side: float) -> Column:
+    """``grid_cell`` for bringing near points together before their true distance is checked. It is never null.
+
+    Points beyond 2^52 cells, far off any map, meet in the outermost cell.
     """
     return F.floor(F.greatest(F.least(coordinate / side, F.lit(_WHOLE_NUMBERS_FROM)), F.lit(-_WHOLE_NUMBERS_FROM)))
 
 
+def band_centre(value: Column, width: float, growth: float) -> Column:
+    """Round to bands that are ``width`` wide near zero and widen far out by the share ``growth`` each.
+
+    No value is cut off, yet the number of bands grows only with the logarithm of the range.
+    """
+    return F.sinh(F.rint(F.asinh(value * (growth / width)) / growth) * growth) * (width / growth)
+
+
 def root_mean_square(value: Column | str) -> Column:
     """Aggregate: the square root of the mean square."""
     return F.sqrt(F.avg(F.pow(value, 2.0)))

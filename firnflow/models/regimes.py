@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import planar_length
+from firnflow.models.convergence import iterations
 from firnflow.operators.motion import measured_velocities
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 
 FEATURES = ("log_speed", "east", "north")
+MAX_ITERATIONS = 200
 
 _FIRST_GRID_STEP = 0.05
 _FINEST_GRID_STEP = 1e-9
 _CELLS_PER_REGIME = 50
 _STARTS = 8
-_MAX_ITERATIONS = 200
 
 
 def flow_regimes(tracks: DataFrame, settings: Settings = DEFAULTS, regimes: int = 6, seed: int = 0) -> DataFrame:
@@ -70,7 +71,7 @@ def _k_means(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.G
         centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
         odds = weights * squared_gaps(centres).min(axis=0)
 
-    for _ in range(_MAX_ITERATIONS):
+    for _ in iterations("A k-means fit of the flow regimes", MAX_ITERATIONS):
         membership = (squared_gaps(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
         if not membership.any(axis=1).all():
             return np.inf, centres

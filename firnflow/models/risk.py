@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.dates import season_year
 from firnflow.functions.labels import year_of_order
-from firnflow.functions.numeric import planar_length
+from firnflow.functions.numeric import band_centre, planar_length
 from firnflow.functions.tracks import array_median, days_apart, last_of, median_rate
+from firnflow.models.convergence import iterations
 from firnflow.operators.forecast import is_predicted
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 
-# Each feature's lowest value, highest value and band width. They bound the number of counts.
-_BANDS = {
-    "height": (-500.0, 9000.0, 25.0),
-    "log_speed": (0.0, 4.0, 0.2),
-    "age": (0.0, 12.0, 2.0),
-}
+MAX_NEWTON_STEPS = 100
+
+# Bands are this wide for ordinary values, and widen for extreme ones, so that any range takes few of them.
+_BAND_WIDTHS = {"height": 25.0, "log_speed": 0.2, "age": 1.0}
+_BAND_GROWTH = 0.02
 _RIDGE = 5.0
-_NEWTON_STEPS = 25
+_TOLERANCE = 1e-10
 _COEFFICIENT_DECIMALS = 9
 
 
@@ -49,11 +49,7 @@ def _features(track: Column, settings: Settings) -> list[Column]:
         "log_speed": F.log1p(planar_length(*(median_rate(track, axis) for axis in "xy")) * settings.days_per_year),
         "age": days_apart(track[0], last_of(track)) / settings.days_per_year,
     }
-    features = []
-    for name, (low, high, width) in _BANDS.items():
-        band = F.width_bucket(values[name], F.lit(low), F.lit(high), round((high - low) / width))
-        features.append((low + (band - 0.5) * width).alias(name))
-    return features
+    return [band_centre(values[name], width, _BAND_GROWTH).alias(name) for name, width in _BAND_WIDTHS.items()]
 
 
 def _past_outcomes(stakes: DataFrame, settings: Settings) -> DataFrame:
@@ -77,11 +73,11 @@ def _past_outcomes(stakes: DataFrame, settings: Settings) -> DataFrame:
 
 def _fit_risk(outcomes: DataFrame) -> Column:
     """Fit the regression, with a linear and a squared term per feature, and return it as an expression."""
-    counts = outcomes.toArrow().sort_by([(name, "ascending") for name in _BANDS]).to_pandas()
+    counts = outcomes.toArrow().sort_by([(name, "ascending") for name in _BAND_WIDTHS]).to_pandas()
     n_stakes, n_missing = counts["n_stakes"].to_numpy(), counts["n_missing"].to_numpy()
 
     design, terms = [np.ones(len(counts))], [F.lit(1.0)]
-    for name, (_, _, width) in _BANDS.items():
+    for name, width in _BAND_WIDTHS.items():
         known = counts[name].notna().to_numpy()
         if known.any():
             mean = np.average(counts[name][known], weights=n_stakes[known])
@@ -96,11 +92,13 @@ def _fit_risk(outcomes: DataFrame) -> Column:
     prior = np.zeros(len(terms))
     prior[0] = np.log((n_missing.sum() + 1) / (n_stakes.sum() - n_missing.sum() + 1))
     weights = prior
-    for _ in range(_NEWTON_STEPS):
+    for _ in iterations("The loss risk", MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-design @ weights))
         slope = design.T @ (n_missing - n_stakes * chance) - _RIDGE * (weights - prior)
         curvature = design.T @ (design * (n_stakes * chance * (1 - chance))[:, None]) + _RIDGE * np.eye(len(terms))
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _TOLERANCE:
+            break
     log_odds = sum(term * weight for term, weight in zip(terms, weights.round(_COEFFICIENT_DECIMALS).tolist()))
     return 1 / (1 + F.exp(-log_odds))

@@ -6,13 +6,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnflow.models.convergence import iterations
 from firnflow.models.trials import past_trials
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 
 RADIANS_PER_DAY = 2 * math.pi / 365.25
+MAX_REWEIGHTINGS = 30
+
 _STEADY_PACE = np.array([1.0, 0.0, 0.0])
-_REWEIGHTINGS = 2
+_TOLERANCE = 2e-3
 
 # Sums of doubles differ in their last bits with the order of the rows. Rounding makes the model repeatable.
 _COEFFICIENT_DECIMALS = 6
@@ -49,7 +52,7 @@ def fit_seasonal_cycle(tracks: DataFrame, settings: Settings = DEFAULTS) -> np.n
     pace_times_moved = sum(F.col(f"pace_{axis}") * F.col(f"moved_{axis}") for axis in "xy")
 
     cycle = _STEADY_PACE
-    for _ in range(_REWEIGHTINGS):
+    for _ in iterations("The seasonal cycle", MAX_REWEIGHTINGS):
         days = effective_days(integrals, cycle)
         misfit = sum(F.pow(F.col(f"moved_{axis}") - F.col(f"pace_{axis}") * days, 2.0) for axis in "xy")
         weighted = [F.col("weight") * integrals[term] for term in terms]
@@ -64,6 +67,8 @@ def fit_seasonal_cycle(tracks: DataFrame, settings: Settings = DEFAULTS) -> np.n
         if moment[0] is None:
             break
         # One extra unit of weight on a steady pace keeps a tiny history from giving a wild cycle.
-        cycle = np.linalg.solve(np.reshape(normal, (len(terms), -1)) + np.eye(len(terms)), moment + _STEADY_PACE)
-        cycle = cycle.round(_COEFFICIENT_DECIMALS)
+        solved = np.linalg.solve(np.reshape(normal, (len(terms), -1)) + np.eye(len(terms)), moment + _STEADY_PACE)
+        before, cycle = cycle, solved.round(_COEFFICIENT_DECIMALS)
+        if np.abs(cycle - before).max() < _TOLERANCE:
+            break
     return cycle

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
+from firnflow.models.convergence import reweight_tracks
 from firnflow.models.seasons import RADIANS_PER_DAY, fit_seasonal_cycle
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
@@ -21,7 +22,6 @@ _RATES = [_ESTIMATES.index(name) for name in ("vx", "vy", "velocity_sd")]
 _MAX_SEASONAL_SWING = 0.9
 _MIN_DRIFT_M_PER_YEAR = 0.05
 _TAIL_DEGREES_OF_FREEDOM = 4.0
-_REWEIGHTINGS = 4
 
 
 def smooth_trajectories(
@@ -29,7 +29,8 @@ def smooth_trajectories(
 ) -> DataFrame:
     """Per kept fix, the smoothed position and velocity (m/day) with their standard deviations per axis.
 
-    A stake with a single fix has no velocity.
+    A stake with a single fix has no velocity. ``is_settled`` is false for a track whose weights were still
+    changing when the limit of reweightings was reached.
 
     Args:
         fix_sd_m: Noise of a good fix along one axis.
@@ -39,19 +40,22 @@ def smooth_trajectories(
     cycle = fit_seasonal_cycle(tracks, settings)
     top_speed = settings.max_speed * settings.days_per_year
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in _ESTIMATES)}>>")
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in _ESTIMATES)}, is_settled: boolean>>")
     def smoothed(dates: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
         offsets, days, x, y = flatten_tracks(dates, xs, ys)
         days, seasonal_factor = _flow_clock(days, cycle)
         estimates = np.full((len(days), len(_ESTIMATES)), np.nan)
         estimates[:, 0], estimates[:, 1], estimates[:, 4] = x, y, fix_sd_m
+        is_settled = np.ones(len(days), bool)
         for _, points in equal_length_groups(offsets):
             if points.shape[1] > 1:
                 years, positions = days[points] / settings.days_per_year, estimates[points, :2]
-                estimates[points] = _smooth_robustly(years, positions, fix_sd_m, yearly_drift, top_speed)
+                estimates[points], settled = _smooth_robustly(years, positions, fix_sd_m, yearly_drift, top_speed)
+                is_settled[points] = settled[:, None]
         estimates[:, _RATES] *= seasonal_factor[:, None] / settings.days_per_year
         columns = [pa.array(column, from_pandas=True) for column in estimates.T]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, _ESTIMATES))
+        fields = pa.StructArray.from_arrays([*columns, is_settled], [*_ESTIMATES, "is_settled"])
+        return pa.ListArray.from_arrays(offsets, fields)
 
     return (
         tracks.withColumn("estimate", smoothed(*track_arrays(F.col("track"))))
@@ -70,17 +74,22 @@ def _flow_clock(days: np.ndarray, cycle: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _smooth_robustly(
     years: np.ndarray, positions: np.ndarray, fix_sd_m: float, yearly_drift: float, top_speed: float
-) -> np.ndarray:
-    """The estimates for equally long tracks, per year. Each fix's variance grows with its last misfit."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The estimates for equally long tracks, per year, and which settled. A fix's variance grows with its misfit."""
     origin = positions[:, :1]
-    speed, misfit = rough_motion(years, positions - origin)
+    moved = positions - origin
+    speed, first_misfit = rough_motion(years, moved)
     drift = (_MIN_DRIFT_M_PER_YEAR + yearly_drift * speed) ** 2
-    for _ in range(_REWEIGHTINGS):
+    states, covariances = np.empty((2, *years.shape, 2, 2))
+
+    def refit(tracks: np.ndarray, misfit: np.ndarray) -> np.ndarray:
         variances = (_TAIL_DEGREES_OF_FREEDOM * fix_sd_m**2 + misfit**2) / _TAIL_DEGREES_OF_FREEDOM
-        states, covariances = _smooth(years, positions - origin, variances, drift, top_speed)
-        misfit = np.linalg.norm(positions - origin - states[:, :, 0], axis=-1)
+        states[tracks], covariances[tracks] = _smooth(years[tracks], moved[tracks], variances, drift[tracks], top_speed)
+        return np.linalg.norm(moved[tracks] - states[tracks][:, :, 0], axis=-1)
+
+    is_settled = reweight_tracks(refit, first_misfit)
     deviations = np.sqrt(np.abs(np.diagonal(covariances, axis1=-2, axis2=-1)))
-    return np.concatenate([states[:, :, 0] + origin, states[:, :, 1], deviations], axis=-1)
+    return np.concatenate([states[:, :, 0] + origin, states[:, :, 1], deviations], axis=-1), is_settled
 
 
 def _smooth(

@@ -3,8 +3,13 @@
 Stakes are first reduced to one median per grid cell, so a patch holds a bounded number of observations
 however densely stakes stand. Each patch is one small Gaussian process, which learns its own smoothness and
 noise from its data. Every node lies in up to four patches, whose answers are blended so that no seam shows.
+
+Ground that is far from any stake is filled in from ever coarser grids, each made in the same way. So the map has
+no holes, and its size follows the number of stakes, not the area between them.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +19,17 @@ from firnflow.functions.numeric import grid_cell, planar_length
 from firnflow.functions.tracks import last_of, median_rate
 from firnflow.scale.crowding import for_heavy_work
 from firnflow.scale.medians import aggregate_with_medians
+from firnflow.scale.workspace import checkpointed, measured
 from firnflow.settings import DEFAULTS, Settings
 
-# In grid steps: the distance between patch centres, and how far from a stake the map reaches.
+logger = logging.getLogger(__name__)
+
+# In grid steps: the distance between patch centres, and how far from a stake a grid reaches before the next takes over.
 _PATCH_STEPS = 8
-_REACH_STEPS = 3
+_REACH_STEPS = 8
+_MARGIN_STEPS = 3
+_COARSENING = 4
+_EXACT_STEPS = 2.0**50
 
 # What a patch chooses from: correlation lengths in grid steps, and noise as a share of the signal's variance.
 _LENGTHS = (3.0, 8.0, 20.0)
@@ -28,41 +39,80 @@ _OUTLIER_SPREADS = 6.0
 _MIN_SD_M_PER_DAY = 1e-4
 _PRIOR_SHARE_OF_SPEED = 0.5
 
+_ENDS = {"low": F.min, "high": F.max}
+_ANSWERS = (
+    "node_x long, node_y long, weight double, vx double, vy double, variance double, "
+    "gap double, n_set_aside long, scale long"
+)
+
 
 def velocity_surface(tracks: DataFrame, settings: Settings = DEFAULTS, step_m: float = 100.0) -> DataFrame:
-    """Velocity in m/day at each node of a grid, as far as three grid steps from a stake with a velocity.
+    """Velocity in m/day at the nodes of a grid that covers the rectangle around all stakes with a velocity.
 
-    ``velocity_sd`` is the standard deviation, per axis, of what a stake planted at the node would measure.
-    ``nearest_stake_m`` is the distance to the nearest observation.
+    Nodes are ``step_m`` apart up to eight steps from a stake, four times as far apart up to eight of those steps,
+    and so on; the column ``step_m`` says which. ``velocity_sd`` is the standard deviation, per axis, of what a
+    stake planted at the node would measure. ``nearest_stake_m`` is the distance to the nearest observation, and
+    ``n_set_aside`` counts those within a step that were not used because they contradict their neighbours.
     """
-    track = F.col("track")
-    stakes = tracks.where(F.isnotnull("vx")).select(
-        *(grid_cell(last_of(track)[axis], step_m).alias(f"cell_{axis}") for axis in "xy"),
-        *((last_of(track)[axis] / step_m).alias(axis) for axis in "xy"),
-        *(median_rate(track, axis).alias(f"v{axis}") for axis in "xy"),
-    )
-    values = {name: name for name in ("x", "y", "vx", "vy")}
-    observations = aggregate_with_medians(stakes, ["cell_x", "cell_y"], values, max_gathered=settings.crowded_rows)
+    observations, low, high = _observations(tracks, settings, step_m)
     for axis in "xy":
-        low, high = (grid_cell(F.col(axis) + shift, _PATCH_STEPS) for shift in (-_REACH_STEPS, _REACH_STEPS))
-        observations = observations.withColumn(f"patch_{axis}", F.explode(F.sequence(low, high + 1)))
+        first, last = (grid_cell(F.col(axis) + shift, _PATCH_STEPS) for shift in (-_REACH_STEPS, _REACH_STEPS))
+        observations = observations.withColumn(f"patch_{axis}", F.explode(F.sequence(first, last + 1)))
 
-    patch = ["patch_x", "patch_y"]
-    schema = "node_x long, node_y long, weight double, vx double, vy double, variance double, gap double"
-    answers = for_heavy_work(observations, patch).groupBy(patch).applyInArrow(_krige_patch, schema)
+    patch = ["scale", "patch_x", "patch_y"]
+    answers = for_heavy_work(observations, patch).groupBy(patch).applyInArrow(_krige_patch, _ANSWERS)
+    answers = answers.withColumns({axis: F.col(f"node_{axis}") * F.col("scale") for axis in "xy"})
+    for axis in "xy":
+        margin = F.greatest("scale", F.lit(_MARGIN_STEPS))
+        answers = answers.where((F.col(axis) + margin > low[axis]) & (F.col(axis) - margin < high[axis]))
 
     def blend(value: Column) -> Column:
         return F.sum(F.col("weight") * value) / F.sum("weight")
 
-    vx, vy = F.col("vx"), F.col("vy")
+    vx, vy, step = F.col("vx"), F.col("vy"), F.col("scale") * step_m
     disagreement = F.greatest(blend(vx * vx + vy * vy) - blend(vx) ** 2 - blend(vy) ** 2, F.lit(0.0)) / 2
-    return answers.groupBy((F.col("node_x") * step_m).alias("x"), (F.col("node_y") * step_m).alias("y")).agg(
+    estimate = F.struct(
+        step.alias("step_m"),
         blend(vx).alias("vx"),
         blend(vy).alias("vy"),
         (planar_length(blend(vx), blend(vy)) * settings.days_per_year).alias("speed_m_per_year"),
         F.sqrt(blend(F.col("variance")) + disagreement).alias("velocity_sd"),
-        (F.min("gap") * step_m).alias("nearest_stake_m"),
+        (F.min("gap") * step).alias("nearest_stake_m"),
+        F.max("n_set_aside").alias("n_set_aside"),
+    )
+    nodes = answers.repartition("x", "y").groupBy("x", "y", "scale").agg(estimate.alias("estimate"))
+    finest = nodes.groupBy("x", "y").agg(F.min("estimate").alias("estimate"))
+    return finest.select(*((F.col(axis) * step_m).alias(axis) for axis in "xy"), "estimate.*")
+
+
+def _observations(tracks: DataFrame, settings: Settings, step_m: float) -> tuple[DataFrame, dict, dict]:
+    """The medians in the cells of every grid, in its own steps, and the corners of the map in the finest steps.
+
+    A grid's ``scale`` is its step over the finest one. The coarsest grid reaches across the whole map.
+    """
+    track, values = F.col("track"), {name: name for name in ("x", "y", "vx", "vy")}
+    stakes = tracks.where(F.isnotnull("vx")).select(
+        *((last_of(track)[axis] / step_m).alias(axis) for axis in "xy"),
+        *(median_rate(track, axis).alias(f"v{axis}") for axis in "xy"),
     )
+    is_mappable = F.greatest(F.abs("x"), F.abs("y")) < _EXACT_STEPS
+    ends = {f"{name}_{a}": end(F.when(is_mappable, F.col(a))) for name, end in _ENDS.items() for a in "xy"}
+    stakes, found = measured(stakes, n_unmappable=F.count_if(~is_mappable), **ends)
+    if found.get("n_unmappable"):
+        logger.warning("%d stakes lie too far out for grid nodes to be told apart", found["n_unmappable"])
+    low, high = ({axis: found.get(f"{name}_{axis}") or 0.0 for axis in "xy"} for name in _ENDS)
+    scales = [1]
+    while scales[-1] * (_REACH_STEPS - 2) < np.hypot(high["x"] - low["x"], high["y"] - low["y"]):
+        scales.append(scales[-1] * _COARSENING)
+
+    def medians(rows: DataFrame, at_scales: list[int]) -> DataFrame:
+        rows = rows.select(*values, F.explode(F.lit(at_scales).cast("array<long>")).alias("scale"))
+        rows = rows.withColumns({axis: F.col(axis) / F.col("scale") for axis in "xy"})
+        rows = rows.withColumns({f"cell_{axis}": F.floor(axis) for axis in "xy"})
+        return aggregate_with_medians(rows, ["scale", "cell_x", "cell_y"], values, max_gathered=settings.crowded_rows)
+
+    finest = checkpointed(medians(stakes.where(is_mappable), scales[:1]))
+    return finest.union(medians(finest, scales[1:])), low, high
 
 
 def _krige_patch(patch: pa.Table) -> pa.Table:
@@ -85,6 +135,8 @@ def _krige_patch(patch: pa.Table) -> pa.Table:
             "vy": means[:, 1],
             "variance": variances,
             "gap": gaps,
+            "n_set_aside": (_distances(nodes, spots[~is_sound]) <= 1).sum(axis=1),
+            "scale": np.full(len(nodes), patch["scale"][0].as_py()),
         }
     )
 

@@ -5,8 +5,11 @@ the motions to the kept fixes less the current shifts, grouped by stake, and the
 leave unexplained, grouped by file. A motion includes acceleration and a yearly cycle, or the summer
 speed-up that a site's stakes share would pass for a shift. Both fits resist blunders. Shifts that the data
 cannot tell from noise shrink to 0, which also ties the solution to the original coordinates.
+
+Each stake gives a file one piece of evidence, its first fix there, however often it was measured or delivered.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -14,22 +17,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.functions.numeric import planar_length
+from firnflow.functions.numeric import band_centre, planar_length
 from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
+from firnflow.functions.tracks import point
+from firnflow.models.convergence import iterations, reweight_tracks
 from firnflow.operators.cleaning import gather_stakes, sorted_points
 from firnflow.operators.verdicts import KEPT
-from firnflow.scale.workspace import as_lookup, checkpointed, staged
+from firnflow.scale.workspace import as_lookup, checkpointed, counted, staged
+
+logger = logging.getLogger(__name__)
+
+MAX_TURNS = 12
 
 _DAYS_PER_CYCLE = 365.25
 _FIX_SD_M = 0.05
 
 # Likely size of the squared-time, sine and cosine terms, as shares of a year's movement.
 _SHAPE_PRIORS = np.array([0.02, 0.05, 0.05])
-_REWEIGHTINGS = 3
 
-# A stake or a file with fewer fixes than this cannot tell a shift from a blunder.
-_MIN_FIXES_PER_STAKE = 4
-_MIN_FIXES_PER_FILE = 3
+# A line passes through any two fixes, which leaves nothing for a shift to explain. And it takes three stakes
+# for a blunder to be outvoted.
+_MIN_FIXES_PER_STAKE = 3
+_MIN_STAKES_PER_FILE = 3
+
+# Residuals are rounded to a millimetre or a thousandth, so the exact quartiles of any file take little memory.
+_RESOLUTION = 1e-3
 
 # The standard error of the median of n normal values, in interquartile ranges over the square root of n.
 _MEDIAN_ERROR = 0.93
@@ -42,29 +54,40 @@ class Adjustment(NamedTuple):
     fixes: DataFrame
 
 
-def adjust_surveys(verdicts: DataFrame, turns: int = 3) -> Adjustment:
-    """Fit shifts and motions to verdicts that carry ``source_file``.
+def adjust_surveys(verdicts: DataFrame, max_turns: int = MAX_TURNS) -> Adjustment:
+    """Fit shifts and motions to verdicts that carry ``source_file``, until no shift moves by its standard error.
 
-    ``files`` has ``n_fixes``, the ``n_used`` in the estimate, ``offset_x_m``, ``offset_y_m`` and their
-    standard error ``offset_se_m``, which is null where too few fixes leave the shift at 0. ``fixes`` has a
-    row per input row, with its adjusted position, its stake's mean velocity in m/day and ``residual_m``,
-    the distance from the fitted motion. Those three are null for a stake with one kept fix.
+    ``files`` has the distinct ``n_fixes``, the ``n_stakes`` that bear on the estimate, ``offset_x_m``,
+    ``offset_y_m`` and their standard error ``offset_se_m``. These three are null for a file with too few stakes
+    to tell a shift from a blunder, whose fixes stay where they are. ``fixes`` has a row per input row, with its
+    adjusted position, its stake's mean velocity in m/day and ``residual_m``, the distance from the fitted motion.
+    Those are null for a stake with one kept fix. Repeated rows change no estimate.
     """
     fixes = staged(verdicts.select("fix_id", "stake_id", "fix_date", "source_file", "x", "y", "verdict"), "fixes")
-    adjusted = {axis: F.col(axis) - F.col(f"offset_{axis}_m") for axis in "xy"}
+    shift = {axis: F.coalesce(f"offset_{axis}_m", F.lit(0.0)) for axis in "xy"}
+    adjusted = {axis: F.col(axis) - shift[axis] for axis in "xy"}
     kept = fixes.where(F.col("verdict") == KEPT)
-
-    corrected = kept
-    for _ in range(turns):
-        motions = as_lookup(_fit_motions(corrected))
-        files = checkpointed(_fit_shifts(fixes.join(motions, "stake_id")))
+    visits = fixes.groupBy("source_file", "stake_id").agg(F.min(point()).alias("first"), F.count_distinct("fix_id"))
+    visits = checkpointed(visits.toDF("source_file", "stake_id", "first", "n_fixes").select("*", "first.*"))
+
+    corrected, shifts = kept, None
+    for _ in iterations("The shifts of the survey files", max_turns):
+        fitted, n_unsettled = counted(_fit_motions(corrected), ~F.col("motion.is_settled"))
+        motions = as_lookup(fitted)
+        files = _with_earlier_shifts(_fit_shifts(visits.join(motions, "stake_id")), shifts)
+        step = planar_length(*(shift[axis] - F.col(f"earlier_{axis}") for axis in "xy"))
+        files, n_moving = counted(files, step > F.col("offset_se_m"))
         shifts = as_lookup(files.select("source_file", "offset_x_m", "offset_y_m"))
+        if not n_moving:
+            break
         corrected = kept.join(shifts, "source_file").withColumns(adjusted)
+    if n_unsettled:
+        logger.warning("The motion of %d stakes did not settle; their last estimate is used", n_unsettled)
 
     has_motion = F.col("n_kept") > 1
     residual = planar_length(*(adjusted[axis] - _position(axis) for axis in "xy"))
     return Adjustment(
-        files,
+        files.drop("earlier_x", "earlier_y"),
         fixes.join(shifts, "source_file")
         .join(motions, "stake_id")
         .select(
@@ -84,57 +107,69 @@ def _position(axis: str) -> Column:
     return sum(F.col(f"motion.{axis}")[term] * value for term, value in enumerate(basis))
 
 
-def _fit_shifts(fixes: DataFrame) -> DataFrame:
+def _with_earlier_shifts(files: DataFrame, shifts: DataFrame | None) -> DataFrame:
+    names = ["earlier_x", "earlier_y"]
+    if shifts is None:
+        return files.withColumns(dict.fromkeys(names, F.lit(0.0)))
+    return files.join(shifts.toDF("source_file", *names), "source_file").fillna(0.0, names)
+
+
+def _fit_shifts(visits: DataFrame) -> DataFrame:
     is_used = F.col("n_kept") >= _MIN_FIXES_PER_STAKE
-    quartiles = fixes.groupBy("source_file").agg(
-        F.count("*").alias("n_fixes"),
-        F.count_if(is_used).alias("n_used"),
-        *(F.percentile_approx(F.when(is_used, F.col(a) - _position(a)), [0.25, 0.5, 0.75]).alias(a) for a in "xy"),
+    residuals = {axis: band_centre(F.col(axis) - _position(axis), _RESOLUTION, _RESOLUTION) for axis in "xy"}
+    quartiles = visits.groupBy("source_file").agg(
+        F.sum("n_fixes").alias("n_fixes"),
+        F.count_if(is_used).alias("n_stakes"),
+        *(F.percentile(F.when(is_used, residuals[axis]), [0.25, 0.5, 0.75]).alias(axis) for axis in "xy"),
     )
     scatter = F.greatest(planar_length(*(F.col(axis)[2] - F.col(axis)[0] for axis in "xy")), F.lit(_FIX_SD_M))
-    error = F.when(F.col("n_used") >= _MIN_FIXES_PER_FILE, _MEDIAN_ERROR * scatter / F.sqrt("n_used"))
+    error = F.when(F.col("n_stakes") >= _MIN_STAKES_PER_FILE, _MEDIAN_ERROR * scatter / F.sqrt("n_stakes"))
     size = planar_length(*(F.col(axis)[1] for axis in "xy"))
-    trusted = F.when(size > error, 1 - F.pow(error / size, 2.0))
+    trusted = F.when(size > error, 1 - F.pow(error / size, 2.0)).when(size <= error, 0.0)
     return quartiles.select(
         "source_file",
         "n_fixes",
-        "n_used",
-        *(F.coalesce(trusted * F.col(axis)[1], F.lit(0.0)).alias(f"offset_{axis}_m") for axis in "xy"),
+        "n_stakes",
+        *((trusted * F.col(axis)[1] + 0.0).alias(f"offset_{axis}_m") for axis in "xy"),
         error.alias("offset_se_m"),
     )
 
 
 def _fit_motions(kept: DataFrame) -> DataFrame:
-    @F.arrow_udf("struct<middle_year: double, x: array<double>, y: array<double>>")
+    @F.arrow_udf("struct<middle_year: double, x: array<double>, y: array<double>, is_settled: boolean>")
     def motion(dates: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
         offsets, days, x, y = flatten_tracks(dates, xs, ys)
-        middles, terms = np.empty(len(offsets) - 1), np.empty((len(offsets) - 1, 5, 2))
+        middles, terms, is_settled = np.empty(len(dates)), np.empty((len(dates), 5, 2)), np.empty(len(dates), bool)
         for members, points in equal_length_groups(offsets):
             years = days[points] / _DAYS_PER_CYCLE
-            middles[members], terms[members] = years.mean(axis=1), _fit_terms(years, np.dstack([x[points], y[points]]))
+            middles[members] = years.mean(axis=1)
+            terms[members], is_settled[members] = _fit_terms(years, np.dstack([x[points], y[points]]))
         starts = np.arange(len(offsets), dtype=np.int32) * terms.shape[1]
         axes = [pa.ListArray.from_arrays(starts, terms[:, :, axis].ravel()) for axis in range(2)]
-        return pa.StructArray.from_arrays([middles, *axes], ["middle_year", "x", "y"])
+        return pa.StructArray.from_arrays([middles, *axes, is_settled], ["middle_year", "x", "y", "is_settled"])
 
     tracks = gather_stakes(kept, sorted_points().alias("track"))
     fitted = motion(*track_arrays(F.col("track")))
     return tracks.select("stake_id", F.size("track").alias("n_kept"), fitted.alias("motion"))
 
 
-def _fit_terms(years: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """For equally long tracks, the coefficients of 1, time, time squared, sine and cosine, per axis."""
+def _fit_terms(years: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For equally long tracks, the coefficients of 1, time, time squared, sine and cosine, and which settled."""
     time = years - years.mean(axis=1, keepdims=True)
     basis = np.dstack([np.ones_like(time), time, time**2, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
-    origin = np.median(positions, axis=1, keepdims=True)
-    terms = np.zeros((len(years), basis.shape[-1], 2))
+    origin, identity = np.median(positions, axis=1, keepdims=True), np.eye(basis.shape[-1])
+    moved, terms, is_settled = positions - origin, np.zeros((len(years), len(identity), 2)), np.ones(len(years), bool)
     if years.shape[1] > 1:
-        speed, misfit = rough_motion(years, positions - origin)
+        speed, first_misfit = rough_motion(years, moved)
         stiffness = np.zeros(terms.shape[:2])
         stiffness[:, 2:] = (_SHAPE_PRIORS * (speed[:, None] + _FIX_SD_M)) ** -2.0
-        for _ in range(_REWEIGHTINGS):
-            weighted = basis.mT / (_FIX_SD_M**2 + misfit**2)[:, None]
-            normal = weighted @ basis + stiffness[..., None] * np.eye(basis.shape[-1])
-            terms = np.linalg.solve(normal * (1 + 1e-12 * np.eye(basis.shape[-1])), weighted @ (positions - origin))
-            misfit = np.linalg.norm(positions - origin - basis @ terms, axis=-1)
+
+        def refit(tracks: np.ndarray, misfit: np.ndarray) -> np.ndarray:
+            weighted = basis[tracks].mT / (_FIX_SD_M**2 + misfit**2)[:, None]
+            normal = weighted @ basis[tracks] + stiffness[tracks][..., None] * identity
+            terms[tracks] = np.linalg.solve(normal * (1 + 1e-12 * identity), weighted @ moved[tracks])
+            return np.linalg.norm(moved[tracks] - basis[tracks] @ terms[tracks], axis=-1)
+
+        is_settled = reweight_tracks(refit, first_misfit)
     terms[:, :1] += origin
-    return terms
+    return terms, is_settled

@@ -15,7 +15,8 @@ from firnflow.settings import DEFAULTS, Settings
 
 CELL_M = 250.0
 
-_TILE_CELLS = 8
+_TILE_BITS = 3
+_TILE_CELLS = 1 << _TILE_BITS
 _MARGIN_CELLS = 4
 _TILE = ["tile_x", "tile_y"]
 
@@ -24,7 +25,10 @@ _SLOTS_PER_ROW = 2**30
 
 
 def velocity_grid(tracks: DataFrame, settings: Settings = DEFAULTS, cell_m: float = CELL_M) -> DataFrame:
-    """The median velocity of the stakes in each grid cell, taken separately for x and y."""
+    """The median velocity of the stakes in each grid cell, taken separately for x and y.
+
+    Stakes so far off the map that a long cannot hold their cell's index are reported under a null index.
+    """
     cell = [grid_cell(F.col(axis), cell_m).alias(f"cell_{axis}") for axis in "xy"]
     return aggregate_with_medians(
         measured_velocities(tracks, settings).select(*cell, "vx", "vy"),
@@ -43,9 +47,9 @@ def trace_flowlines(
     A particle is joined to the patch of cells around its tile and takes all the steps it can within that
     patch. Only particles that cross the patch's margin need another pass, so there are few joins.
     """
-    grid = checkpointed(grid.select("cell_x", "cell_y", "vx", "vy"))
+    grid = checkpointed(grid.select("cell_x", "cell_y", "vx", "vy").dropna())
     state = F.col("state")
-    tile = {f"tile_{axis}": grid_cell(grid_cell(state[axis], cell_m), _TILE_CELLS) for axis in "xy"}
+    tile = {f"tile_{axis}": F.shiftright(grid_cell(state[axis], cell_m), _TILE_BITS) for axis in "xy"}
     in_patch = [F.col(f"tile_{axis}").between(*_tiles_around(grid_cell(state[axis], cell_m))) for axis in "xy"]
 
     centre = [((F.col(f"cell_{axis}") + 0.5) * cell_m).alias(axis) for axis in "xy"]
@@ -61,7 +65,7 @@ def trace_flowlines(
                 "cell_y",
                 "state",
                 _flow_at(state, cell_m).isNull().alias("left_grid"),
-                (in_patch[0] & in_patch[1]).alias("is_settled"),
+                F.coalesce(in_patch[0] & in_patch[1], F.lit(True)).alias("is_settled"),
             ),
             ~F.col("is_settled"),
         )
@@ -74,7 +78,7 @@ def trace_flowlines(
 
 def _tiles_around(cell: Column) -> tuple[Column, Column]:
     """Along one axis, the first and last tile whose patch includes the cell."""
-    return grid_cell(cell - _MARGIN_CELLS, _TILE_CELLS), grid_cell(cell + _MARGIN_CELLS, _TILE_CELLS)
+    return F.shiftright(cell - _MARGIN_CELLS, _TILE_BITS), F.shiftright(cell + _MARGIN_CELLS, _TILE_BITS)
 
 
 def _slot(cell_x: Column, cell_y: Column) -> Column:

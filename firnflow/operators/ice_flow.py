@@ -89,13 +89,16 @@ def yearly_positions(tracks: DataFrame) -> DataFrame:
 def height_change_by_band(
     tracks: DataFrame, settings: Settings = DEFAULTS, band_m: int = 100, max_change_m: float = 25.0
 ) -> DataFrame:
-    """Yearly change of the surface per glacier and height band. Segments with a wild height do not count."""
+    """Yearly change of the surface per glacier and height band. Segments with a wild height do not count.
+
+    Heights too large for a long are reported under a null ``band_m``.
+    """
     start, end = F.col("start"), F.col("end")
     change = end["z"] - start["z"]
     return (
         track_steps(tracks)
         .where(F.abs(change) <= max_change_m)
-        .groupBy("stake_id", (grid_cell(start["z"], band_m) * band_m).alias("band_m"))
+        .groupBy("stake_id", F.try_multiply(grid_cell(start["z"], band_m), F.lit(band_m)).alias("band_m"))
         .agg(F.count("*").alias("n"), F.sum(change).alias("change"), F.sum(days_apart(start, end)).alias("days"))
         .groupBy(glacier_group(settings), "band_m")
         .agg(

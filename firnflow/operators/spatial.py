@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.functions.numeric import grid_cell
+from firnflow.functions.numeric import search_cell
 from firnflow.operators.motion import measured_velocities, stake_velocity
 from firnflow.scale.components import label_components
 from firnflow.scale.neighbours import CELL, in_cells, match_cells, pairs_within, probe_cells
@@ -76,7 +76,7 @@ def stake_networks(tracks: DataFrame, hop_m: float = 150.0) -> DataFrame:
     stakes = checkpointed(stake_velocity(tracks).select("stake_id", "x", "y"))
 
     def cell_of(role: str, name: str) -> list[Column]:
-        return [grid_cell(F.col(role)[axis], side).alias(f"{name}_{axis}") for axis in "xy"]
+        return [search_cell(F.col(role)[axis], side).alias(f"{name}_{axis}") for axis in "xy"]
 
     spots = stakes.select("x", "y")
     probes = probe_cells(_as("query", spots), hop_m, side).where(F.struct(*CELL) > F.struct(*cell_of("query", "cell")))

@@ -69,7 +69,7 @@ def smooth_trajectories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def velocity_surface(spark: SparkSession, folder: str) -> DataFrame:
-    """A continuous velocity map with uncertainty, on a 100 m grid around the stakes."""
+    """A continuous velocity map with uncertainty, on a 100 m grid that coarsens far from the stakes."""
     return surface.velocity_surface(inputs.tracks(spark, folder))
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.functions.numeric import distance, grid_cell, planar_length
+from firnflow.functions.numeric import distance, planar_length, search_cell
 from firnflow.scale.workspace import as_lookup, checkpointed, counted, counted_lookup
 
 CELL_CAPACITY = 512
@@ -30,7 +30,7 @@ _EDGE_SLACK_M = 1e-6
 
 def in_cells(targets: DataFrame, side: float) -> DataFrame:
     """Add the cell in which each target lies."""
-    return targets.withColumns({f"cell_{axis}": grid_cell(F.col("target")[axis], side) for axis in "xy"})
+    return targets.withColumns({f"cell_{axis}": search_cell(F.col("target")[axis], side) for axis in "xy"})
 
 
 def probe_cells(queries: DataFrame, radius: float, side: float) -> DataFrame:
@@ -38,7 +38,7 @@ def probe_cells(queries: DataFrame, radius: float, side: float) -> DataFrame:
     reach = radius + _EDGE_SLACK_M
     for axis in "xy":
         centre = F.col("query")[axis]
-        span = F.sequence(grid_cell(centre - reach, side), grid_cell(centre + reach, side))
+        span = F.sequence(search_cell(centre - reach, side), search_cell(centre + reach, side))
         queries = queries.withColumn(f"cell_{axis}", F.explode(span))
     return queries
 

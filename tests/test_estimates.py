@@ -3,18 +3,19 @@
 import bisect
 import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firnflow.models import forecasting, regimes, risk, seasons, smoothing, surface, survey_offsets
+from firnflow.models import convergence, forecasting, regimes, risk, seasons, smoothing, surface, survey_offsets
 from firnflow.operators import forecast, resurvey, sketches
 from firnflow.operators.cleaning import Cleaning
 from firnflow.queries import estimates
 from firnflow.queries.catalog import QUERIES
-from tests.builders import fixes_of, frame
+from tests import brute_force
+from tests.builders import Fix, by_key, day, fixes_of, frame, write_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.networks import flow_at, flowing_network
 
@@ -155,10 +156,97 @@ def test_shifted_files_are_found_and_corrected(spark):
 
 def test_the_surface_follows_the_true_field_between_stakes(stakes):
     nodes = surface.velocity_surface(stakes.where(F.col("stake_id").endswith("0"))).toPandas()
+    assert not nodes.duplicated(["x", "y"]).any()
+    assert set(zip(nodes["x"], nodes["y"])) >= set(itertools.product(range(-1500, 1501, 100), repeat=2))
     true = np.array([flow_at(x, y) for x, y in zip(nodes["x"], nodes["y"])])
     errors = np.hypot(nodes["vx"] - true[:, 0], nodes["vy"] - true[:, 1])
     near, far = nodes["nearest_stake_m"] < 50, nodes["nearest_stake_m"] > 200
-    assert not nodes.duplicated(["x", "y"]).any() and nodes["nearest_stake_m"].max() <= 300
     assert np.median(errors) < 0.15 * np.median(np.linalg.norm(true - true.mean(axis=0), axis=1))
     assert np.mean(errors < 3 * nodes["velocity_sd"]) > 0.9
     assert nodes["velocity_sd"][near].median() < nodes["velocity_sd"][far].median()
+
+
+def stakes_on_a_grid(spark, spacing_m, odd_one_out=()):
+    corners = itertools.product(range(3), repeat=2)
+    spots = [(spacing_m * i, spacing_m * j, 0.1 + 0.01 * i) for i, j in corners] + list(odd_one_out)
+    paths = {str(spot): [(days, spot[0] + spot[2] * days, spot[1]) for days in (-20, -10, 0)] for spot in spots}
+    return Cleaning(frame(spark, "fixes", fixes_of(paths))).tracks()
+
+
+def test_the_surface_has_every_node_between_stakes_a_kilometre_apart(spark):
+    nodes = surface.velocity_surface(stakes_on_a_grid(spark, 1000)).toPandas()
+    inside = nodes[nodes["x"].between(0, 2000) & nodes["y"].between(0, 2000)]
+    assert len(inside) == 441 and np.allclose(inside["vx"], 0.1 + inside["x"] / 100_000, atol=0.005)
+    assert inside.groupby(inside["nearest_stake_m"] // 200)["velocity_sd"].median().is_monotonic_increasing
+
+
+def test_wide_gaps_are_filled_from_coarser_grids_and_outliers_are_reported(spark, caplog):
+    crowd = [(100 * n, 0, 3.0 if n == 2 else 0.1) for n in range(1, 6)]
+    nodes = surface.velocity_surface(stakes_on_a_grid(spark, 40_000, [*crowd, (1e200, 0, 0)])).toPandas()
+    for x, y in itertools.product(range(0, 80_001, 5_000), repeat=2):
+        assert (np.hypot(nodes["x"] - x, nodes["y"] - y) < nodes["step_m"]).any()
+    assert nodes["vx"].between(0.09, 0.13).all() and len(nodes) < 10_000
+    assert nodes.set_index(["x", "y"])["n_set_aside"][200, 0] == 1 and "1 stakes lie too far out" in caplog.text
+
+
+def test_copies_and_partitioning_change_no_shift_and_a_lone_blunder_is_none(spark):
+    fixes = flowing_network(seed=9, n_stakes=100, shifts=SHIFTS)[0]
+    blunder = fixes[5]._replace(fix_id=-1, x=fixes[5].x + 50, source_file="lone.xlsx")
+    once = frame(spark, "fixes", [*fixes, blunder])
+    thrice = frame(spark, "fixes", [*fixes, *[blunder] * 3, *fixes[::3] * 2]).repartition(7)
+    first, second = (survey_offsets.adjust_surveys(Cleaning(rows).verdicts(["source_file"])) for rows in (once, thrice))
+    assert sorted(rows_of(first.files)) == sorted(rows_of(second.files))
+    assert by_key(second.files, "source_file")["lone.xlsx"] == ("lone.xlsx", 1, 1, None, None, None)
+    assert_same_rows(second.fixes.where("fix_id = -1").select("x_adjusted"), [(blunder.x,)] * 3)
+
+
+def test_loss_risk_tells_fast_stakes_from_very_fast_ones(spark):
+    surveys = [(365 * year, f"stakes{24 + year}{25 + year}b.xlsx") for year in range(5)]
+    paths = {
+        f"{speed}-{n}": [(days, speed * days / 365, 0, 100, file) for days, file in surveys[: 5 - (n < n_lost)]]
+        for speed, n_lost in ((60, 5), (600, 70))
+        for n in range(100)
+    }
+    stakes = forecast.with_status(Cleaning(frame(spark, "fixes", fixes_of(paths))).histories())
+    risks = by_key(risk.loss_risk(stakes, frame(spark, "holdout_fixes", [Fix(1, "60-99", day(0), 0)])))
+    assert risks["600-99"].risk > 3 * risks["60-99"].risk
+
+
+def test_fits_that_reach_their_limit_say_so(spark, stakes, holdout, monkeypatch, caplog):
+    limits = [(seasons, "MAX_REWEIGHTINGS"), (convergence, "MAX_REWEIGHTINGS")]
+    for module, limit in [*limits, (risk, "MAX_NEWTON_STEPS"), (regimes, "MAX_ITERATIONS")]:
+        monkeypatch.setattr(module, limit, 1)
+    assert not smoothing.smooth_trajectories(stakes).where("NOT is_settled").isEmpty()
+    risk.loss_risk(stakes, holdout)
+    regimes.flow_regimes(stakes)
+    shifted = frame(spark, "fixes", flowing_network(seed=9, n_stakes=100, shifts=SHIFTS)[0])
+    survey_offsets.adjust_surveys(Cleaning(shifted).verdicts(["source_file"]), max_turns=1)
+    for fit in ("seasonal cycle", "loss risk", "flow regimes", "survey files", "stakes"):
+        assert f"{fit} did not settle" in caplog.text
+
+
+def test_speed_quantiles_are_close_in_rank_for_every_year(spark, network, tmp_path):
+    speeds = defaultdict(list)
+    for start, end in (step for track in brute_force.tracks(network[0]).values() for step in itertools.pairwise(track)):
+        speeds[end.fix_date.year].append(math.dist(start[3:5], end[3:5]) / (end.fix_date - start.fix_date).days)
+    result = by_key(estimates.approx_speed_quantiles(spark, write_tables(tmp_path, fixes=network[0])), "year")
+    assert {year: row.n_segments for year, row in result.items()} == {year: len(own) for year, own in speeds.items()}
+    for year, own in speeds.items():
+        ranks = [np.mean(np.array(own) <= result[year][name]) for name in ("p10", "p50", "p95")]
+        assert ranks == pytest.approx([0.1, 0.5, 0.95], abs=0.01)
+
+
+def test_regimes_explain_most_of_the_samples_variance(spark, data_root):
+    result = estimates.flow_regimes(spark, str(data_root / "sf0.01")).toPandas()
+    features = result[list(regimes.FEATURES)]
+    centres = features.groupby(result["regime"]).mean()
+    gaps = ((features.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=-1)
+    assert list(centres.index) == list(range(6)) and np.mean(gaps.argmin(axis=1) == result["regime"]) >= 0.95
+    assert gaps[np.arange(len(gaps)), result["regime"]].mean() <= 0.45 * features.var(ddof=0).sum()
+
+
+def test_loss_risk_ranks_and_matches_the_samples_missing_stakes(spark, data_root):
+    result = estimates.loss_risk(spark, str(data_root / "sf0.1")).toPandas()
+    missing, others = (result["risk"][result["went_missing"] == outcome].to_numpy() for outcome in (True, False))
+    assert (1 + np.mean(np.sign(missing[:, None] - others))) / 2 >= 0.56
+    assert result["risk"].mean() == pytest.approx(result["went_missing"].mean(), abs=0.06)
