@@ -10,12 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firnflow.operators import forecast
+from firnflow.operators.cleaning import Cleaning
 from firnflow.plans.archive import HOLDOUT, FixArchive
 from firnflow.plans.ingest import ingest_workbooks
-from firnflow.plans.survey import archive_run, survey_run
+from firnflow.plans.season import season_update
+from firnflow.plans.survey import DeliveryRefusedError, archive_run, survey_run
 from firnflow.queries.catalog import QUERIES
+from firnflow.scale.workspace import checkpointed
 from firnflow.schemas import MissingColumnError
 from firnflow.settings import Settings
+from firnflow.sinks.waypoints import write_waypoints
 from firnflow.sources.folders import WorkbookFolders
 from firnflow.streaming import alerts, monitors, tracks
 from firnflow.streaming.ingest import workbook_ingest
@@ -40,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.run(arguments)
-    except MissingColumnError as error:
+    except (MissingColumnError, DeliveryRefusedError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -53,9 +58,15 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--raw", required=True, help="folder of the workbooks with the history")
     folders.add_argument("--validation", help="folder of the workbooks with the hold-out")
 
-    analysis = argparse.ArgumentParser(add_help=False)
-    analysis.add_argument("--target-date", type=dt.date.fromisoformat, help="day to forecast, as YYYY-MM-DD")
-    analysis.add_argument("--max-speed", type=float, help="metres per day above which a fix is an outlier")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--fixes", required=True, help="table of fixes")
+    tables.add_argument("--notes", help="table of visit notes")
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--target-date", type=dt.date.fromisoformat, help="day to forecast, as YYYY-MM-DD")
+    rules.add_argument("--max-speed", type=float, help="metres per day above which a fix is an outlier")
+
+    analysis = argparse.ArgumentParser(add_help=False, parents=[rules])
     analysis.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True, help="score the forecasts")
 
     batches = argparse.ArgumentParser(add_help=False)
@@ -66,14 +77,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     survey = commands.add_parser("survey", parents=[folders, job, analysis], help="workbooks in, all outputs out")
+    survey.add_argument("--allow-empty", action="store_true", help="publish even if no workbook is usable")
     survey.set_defaults(run=_survey)
 
-    archive = commands.add_parser("archive", parents=[job, analysis], help="Parquet tables in, all outputs out")
-    archive.add_argument("--fixes", required=True, help="table of fixes")
-    archive.add_argument("--notes", help="table of visit notes")
+    archive = commands.add_parser("archive", parents=[tables, job, analysis], help="Parquet tables in, all outputs out")
     archive.add_argument("--holdout", help="table of hold-out fixes")
     archive.set_defaults(run=_archive)
 
+    season = commands.add_parser("season", parents=[tables, job, rules], help="close a season and publish for the next")
+    season.add_argument("--revisions", required=True, help="table of corrections to merge")
+    season.add_argument("--holdout", required=True, help="table of the season's fixes")
+    season.add_argument("--next-target-date", required=True, type=dt.date.fromisoformat, help="day to forecast next")
+    season.set_defaults(run=_season)
+
+    waypoints = commands.add_parser("waypoints", parents=[tables, job, rules], help="GeoJSON points for the crews")
+    waypoints.set_defaults(run=_waypoints)
+
     ingest = commands.add_parser("ingest", parents=[folders, job], help="load workbooks into tables")
     ingest.set_defaults(run=_ingest)
 
@@ -129,14 +148,32 @@ def _print_sizes(tables: dict[str, DataFrame]) -> None:
     print(json.dumps({name: rows.count() for name, rows in tables.items()}, indent=2))
 
 
+def _tables(*paths: str | None) -> list[DataFrame | None]:
+    return [_spark().read.parquet(path) if path else None for path in paths]
+
+
 def _survey(arguments: argparse.Namespace) -> None:
-    _print_report(survey_run(_spark(), _folders(arguments), arguments.output, _settings(arguments), arguments.validate))
+    options = {"validate": arguments.validate, "allow_empty": arguments.allow_empty}
+    _print_report(survey_run(_spark(), _folders(arguments), arguments.output, _settings(arguments), **options))
 
 
 def _archive(arguments: argparse.Namespace) -> None:
-    paths = (arguments.fixes, arguments.notes, arguments.holdout)
-    fixes, notes, holdout = (_spark().read.parquet(path) if path else None for path in paths)
-    _print_report(archive_run(fixes, notes, holdout, arguments.output, _settings(arguments), arguments.validate))
+    tables = _tables(arguments.fixes, arguments.notes, arguments.holdout)
+    _print_report(archive_run(*tables, arguments.output, _settings(arguments), arguments.validate))
+
+
+def _season(arguments: argparse.Namespace) -> None:
+    tables = _tables(arguments.fixes, arguments.revisions, arguments.holdout, arguments.notes)
+    changes = season_update(*tables, arguments.output, arguments.next_target_date, _settings(arguments))
+    print(json.dumps(dict(sorted(changes.groupBy("change").count().collect())), indent=2))
+
+
+def _waypoints(arguments: argparse.Namespace) -> None:
+    (fixes, notes), settings = _tables(arguments.fixes, arguments.notes), _settings(arguments)
+    stakes = forecast.with_status(Cleaning(fixes, settings).histories(), notes, settings)
+    points = checkpointed(forecast.waypoints(forecast.position_forecast(stakes, settings), settings))
+    write_waypoints(points, arguments.output)
+    _print_sizes({"waypoints": points.dropna(), "unconverted_waypoints": points.where("latitude IS NULL")})
 
 
 def _ingest(arguments: argparse.Namespace) -> None:

@@ -1,7 +1,10 @@
 """Keeping the stored archive up to date."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from firnflow.plans import season
 from firnflow.plans.archive import FixArchive
 from firnflow.queries import inputs
 from firnflow.scale.workspace import scratch_folder
@@ -34,3 +37,9 @@ def promote_holdout(spark: SparkSession, folder: str) -> DataFrame:
     archive = _new_archive(spark, folder)
     archive.promote(inputs.holdout(spark, folder))
     return archive.campaign_totals()
+
+
+def season_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the corrections and the scored season, publish for the next one, and say what changed per stake."""
+    tables = (read_table(spark, folder, name) for name in ("fixes", "fix_revisions", "holdout_fixes", "visit_notes"))
+    return season.season_update(*tables, scratch_folder(spark, "editions"), next_target_date=dt.date(2026, 12, 20))
