@@ -45,7 +45,8 @@ def prediction_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_w
 
 def unpredicted_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
     """A point at the last position of each stake without a forecast."""
-    points = forecasts.where(~is_predicted()).withColumns({"wkt": geometry.point_wkt(_at()), "crs": F.lit(settings.crs)})
+    unpredicted = forecasts.where(~is_predicted())
+    points = unpredicted.withColumns({"wkt": geometry.point_wkt(_at()), "crs": F.lit(settings.crs)})
     return points.withColumn("geometry", geometry.point_wkb(_at())) if with_wkb else points
 
 

@@ -92,7 +92,7 @@ def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     Args:
         files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
     """
-    kinds = {f"{folder}_{verdict}": (folder, verdict) for folder, verdict in product((RAW, VALIDATION), (OK, *UNUSABLE))}
+    kinds = {"_".join(pair): pair for pair in product((RAW, VALIDATION), (OK, *UNUSABLE))}
     kind = F.when(F.isnull("sheet_name"), F.concat_ws("_", "folder", "verdict"))
     counters = {name: F.count_if(kind == name) for name in kinds}
     records, counts = measured(_parsed_records(files, settings), n_bad_dates=_count_bad_dates(), **counters)

@@ -21,8 +21,10 @@ def is_among(column: str, values: Iterable[str | int] | None) -> Column:
     The list goes to the JVM as one statement instead of a call per value, with text in hexadecimal so that it
     needs no quoting.
     """
-    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values or ()]
-    return F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(values is None)
+    if values is None:
+        return F.lit(True)
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values]
+    return F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(False)
 
 
 def bucket_of(column: str, n_buckets: int) -> Column:

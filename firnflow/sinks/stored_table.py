@@ -132,7 +132,8 @@ class StoredTable:
         return unchanged.unionByName(latest.select("row.*")).where(is_wanted)
 
     def _holds(self, values: Sequence[str], folders: list[_Folder]) -> Column:
-        buckets = [bucket for n in {folder.n_buckets or 1 for folder in folders} for bucket in buckets_holding(values, n)]
+        layouts = {folder.n_buckets for folder in folders if folder.n_buckets}
+        buckets = [bucket for n_buckets in layouts for bucket in buckets_holding(values, n_buckets)]
         return is_among(self.sort_by[0], values) & (F.isnull("bucket") | is_among("bucket", buckets))
 
     def _root(self, kind: str) -> str:

@@ -83,8 +83,12 @@ def test_the_ready_made_queries_keep_even_names_that_no_file_can_have(spark, tmp
 
 def test_the_calls_to_the_jvm_do_not_grow_with_the_files(spark, raw, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, []
-    send = client.send_command
-    monkeypatch.setattr(client, "send_command", lambda *args, **options: calls.append(args[0]) or send(*args, **options))
+
+    def recorded(command, *arguments, send=client.send_command, **options):
+        calls.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", recorded)
 
     def n_calls(n_files):
         calls.clear()

@@ -87,7 +87,9 @@ MOTION = {
 MOTION_RESULTS = {
     "forecast_as_of": [(1, 3, 10, 2, 3.0, 0.0, 12.0, 0.0), (2, 2, 30, 1, *[None] * 4), (3, None, None, 0, *[None] * 4)],
     "validation_breakdown": [
-        (glacier, status, 2, -1.5, -2.0, 2.5, 12.5**0.5) for glacier in ("hurd", "all") for status in ("predicted", "all")
+        (glacier, status, 2, -1.5, -2.0, 2.5, 12.5**0.5)
+        for glacier in ("hurd", "all")
+        for status in ("predicted", "all")
     ],
     "worst_forecasts": [("hurd", 1, "EH1", 5.0, 1.0), ("hurd", 2, "EH2", 0.0, 0.0)],
     "forecast_model_comparison": [
@@ -106,7 +108,10 @@ MOTION_RESULTS = {
         ("EH3", "hurd", "GLACIER", 0.2, 0.0),
         ("EJ4", "johnson", "LAST", 0.05, 0.0),
     ],
-    "glacier_speed_by_season": [("hurd", 2024, "summer", 4, 2, 73.0, 36.5), ("johnson", 2024, "summer", 1, 1, 18.25, 18.25)],
+    "glacier_speed_by_season": [
+        ("hurd", 2024, "summer", 4, 2, 73.0, 36.5),
+        ("johnson", 2024, "summer", 1, 1, 18.25, 18.25),
+    ],
     "yearly_positions": [("EJ4", 2025, 1001.55, 0.0, None, None)],
     "height_change_by_band": [("hurd", 100, 2, 1, -36.5)],
     "height_jumps": [(5, "EH2", day(10), 900.0, 250.0, 650.0)],
@@ -164,9 +169,10 @@ NETWORKS = {
     "mishaps": (MISHAPS, MISHAP_RESULTS),
     "far out": (FAR_OUT, FAR_OUT_RESULTS),
 }
+CASES = [(network, name) for network, (_, results) in NETWORKS.items() for name in results]
 
 
-@pytest.mark.parametrize(("network", "name"), [(network, name) for network in NETWORKS for name in NETWORKS[network][1]])
+@pytest.mark.parametrize(("network", "name"), CASES)
 def test_query_gives_the_hand_worked_result(spark, tmp_path, network, name):
     tables, results = NETWORKS[network]
     assert_same_rows(QUERIES[name](spark, write_tables(tmp_path, **tables)), results[name])

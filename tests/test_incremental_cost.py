@@ -51,7 +51,8 @@ def share_read(spark, tmp_path, monkeypatch):
 def test_recleaning_one_stake_reads_little(spark, history, tmp_path, share_read):
     job = tracks.clean_trajectories(history, str(tmp_path))
     job.handle_batch(history, 0)
-    assert 0 < share_read(lambda: job.handle_batch(frame(spark, "fixes", [NEW_FIX._replace(fix_date=day(-9))]), 1)) < 0.2
+    late = frame(spark, "fixes", [NEW_FIX._replace(fix_date=day(-9))])
+    assert 0 < share_read(lambda: job.handle_batch(late, 1)) < 0.2
     assert_same_rows(job.table.read(only=["EH77"]).select("fix_id"), [(-1,), (77,), (100_077,), (200_077,)])
     assert share_read(lambda: job.table.read().write.format("noop").mode("append").save()) > 0.4
 

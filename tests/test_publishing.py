@@ -55,12 +55,17 @@ def test_grid_points_become_degrees(spark, x, y, crs, degrees):
 
 def test_waypoints_are_published_as_features_and_the_rest_is_set_aside(spark, tmp_path, capsys):
     odd = 'EH"1\n'
-    stakes = {odd: [(days, EAST - 384 + days, NORTH) for days in (0, 10, 20)], "b": [(3, EAST, NORTH)], "c": [(0, 5, 5)]}
+    track = [(days, EAST - 384 + days, NORTH) for days in (0, 10, 20)]
+    stakes = {odd: track, "b": [(3, EAST, NORTH)], "c": [(0, 5, 5)]}
     folder, output = write_tables(tmp_path, fixes=fixes_of(stakes)), tmp_path / "output"
     place = EAST, NORTH, -78.070800236, -76.105592149
     assert_same_rows(
         QUERIES["export_waypoints"](spark, folder),
-        [(odd, "forecast", TARGET, *place), ("b", "last_seen", day(3), *place), ("c", "last_seen", day(0), 5.0, 5.0, None, None)],
+        [
+            (odd, "forecast", TARGET, *place),
+            ("b", "last_seen", day(3), *place),
+            ("c", "last_seen", day(0), 5.0, 5.0, None, None),
+        ],
     )
 
     for _ in range(2):

@@ -114,7 +114,8 @@ def test_no_workbooks_give_a_report_of_zeros(spark, empty_folder):
 @pytest.fixture(scope="module")
 def packed(tmp_path_factory):
     files = DELIVERIES | {"raw/_other sheets.xlsx": workbook({"Hoja1": sheet()}), "raw/notes.txt": b""}
-    return write_tables(tmp_path_factory.mktemp("packed"), workbooks=[(path, NOON, data) for path, data in files.items()])
+    rows = [(path, NOON, content) for path, content in files.items()]
+    return write_tables(tmp_path_factory.mktemp("packed"), workbooks=rows)
 
 
 def test_a_rerun_leaves_exactly_the_outputs_of_its_own_settings(spark, packed):
@@ -184,4 +185,4 @@ def test_the_single_fold_gives_the_issues_and_counts_of_the_separate_analyses(sp
     fixes = inputs.fixes(spark, awkward_folder)
     analysis = survey.analyse(fixes, None, None, settings)
     assert_same_rows(analysis.issues, trajectories.trajectory_issues(Cleaning(fixes).verdicts()))
-    assert_same_rows(*(coverage.campaign_summary(counts) for counts in (analysis.counts, coverage.campaign_counts(fixes))))
+    assert_same_rows(*map(coverage.campaign_summary, (analysis.counts, coverage.campaign_counts(fixes))))
