@@ -7,7 +7,7 @@ both have the same two complete pre-tokens, with equal ids and offsets, clear of
 end could have cut. If an overlap has no such boundary, the document is encoded again with wider overlaps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -48,34 +48,35 @@ def count_tokens(
         tokenizer_path: A ``tokenizers`` JSON file, read where the job is submitted.
         chunk_chars: Distance between cuts. Shorter texts are one chunk and are never shuffled.
         overlap_chars: How far a chunk first reaches beyond its cuts.
-        drops_whitespace: Promise that white space only separates tokens. Texts of one chunk are then counted
-            from their distinct words, which is several times faster.
+        drops_whitespace: Promise that white space only separates tokens. Whatever lies outside the overlaps
+            is then counted from its distinct words, which is several times faster.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character")
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    count = _WordCounter(tokenizer) if drops_whitespace else partial(_count_each, tokenizer=tokenizer)
+    by_word = _WordCounter(tokenizer) if drops_whitespace else None
 
     text = F.col("text")
     is_huge = F.length(text) > chunk_chars
     rows = texts_of(docs).select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        per_text(count, "long", F.when(~is_huge, text)).alias("n_tokens"),
+        per_text(by_word or partial(_count_each, tokenizer=tokenizer), "long", F.when(~is_huge, text)).alias("n_tokens"),
         F.when(is_huge, F.struct("doc_id", F.xxhash64(text).alias("text_hash"))).alias("huge"),
         F.when(is_huge, text).alias("text"),
     )
     rows = staged(rows, "token-counts")
     huge = rows.where(F.col("huge").isNotNull())
-    spliced = _spliced_counts(huge.select("huge", "text"), tokenizer, chunk_chars, overlap_chars)
+    encode = partial(_encode_chunks, tokenizer=tokenizer, by_word=by_word)
+    spliced = _spliced_counts(huge.select("huge", "text"), encode, chunk_chars, overlap_chars)
     whole = rows.where(F.col("huge").isNull()).withColumn("n_chunks", F.lit(1).cast("long"))
     counts = whole.unionByName(huge.drop("n_tokens").join(spliced, "huge"))
     return counts.select("doc_id", "n_bytes", "n_tokens", "n_chunks")
 
 
-def _spliced_counts(pending: DataFrame, tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> DataFrame:
+def _spliced_counts(pending: DataFrame, encode: Callable, chunk_chars: int, overlap: int) -> DataFrame:
     """Count the texts under their key ``huge``. Widening ends at the latest when a text is one chunk."""
     finished = []
     while True:
@@ -85,7 +86,7 @@ def _spliced_counts(pending: DataFrame, tokenizer: Tokenizer, chunk_chars: int,
             partial(_cut, **geometry), "doc_id long, text_hash long, chunk long, is_last boolean, text string"
         )
         chunks = for_heavy_work(chunks.withColumn("origin", F.spark_partition_id()), ["doc_id", "chunk", "origin"])
-        sides = chunks.mapInArrow(partial(_encode_chunks, tokenizer=tokenizer, **geometry), _SEAM_SIDES)
+        sides = chunks.mapInArrow(partial(encode, **geometry), _SEAM_SIDES)
         counts, n_failed = counted(_splice(sides), ~F.col("aligned"))
         finished.append(counts.where("aligned").drop("aligned"))
         if not n_failed:
@@ -121,21 +122,24 @@ def _cut(batches: Iterator[pa.RecordBatch], step: int, overlap: int) -> Iterator
 
 
 def _encode_chunks(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, step: int, overlap: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, by_word: "_WordCounter | None", step: int, overlap: int
 ) -> Iterator[pa.RecordBatch]:
     """Describe each chunk to the seams at its two ends. The end of the text is a seam that always aligns."""
     reach = overlap - max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
     for part in text_slices(batches):
+        texts = part["text"].to_pylist()
+        thirds = [_split_off_ends(text, 2 * overlap) if by_word else (text, "", "") for text in texts]
+        middles = by_word(pa.array([middle for _, middle, _ in thirds])).to_pylist() if by_word else [0] * len(texts)
         sides = []
-        for row, chunk in enumerate(part.select(["chunk", "is_last", "text"]).to_pylist()):
-            number, encoding = chunk["chunk"], tokenizer.encode(chunk["text"], add_special_tokens=False)
-            cuts = number * step, (number + 1) * step
-            opening, closing = _stable_boundaries(encoding, max(cuts[0] - overlap, 0), cuts, reach)
+        for row, (number, is_last) in enumerate(zip(part["chunk"].to_pylist(), part["is_last"].to_pylist())):
+            (head, middle, tail), start = thirds[row], max(number * step - overlap, 0)
+            encoding = tokenizer.encode(head + tail, add_special_tokens=False)
             if number:
-                sides.append((row, number, None, opening))
-            if chunk["is_last"]:
-                sides.append((row, number + 1, {0: len(encoding)}, {0: 0}))
+                sides.append((row, number, None, _stable_boundaries(encoding, start, 0, number * step, reach)))
+            if is_last:
+                sides.append((row, number + 1, {0: len(encoding) + middles[row]}, {0: 0}))
             else:
+                closing = _stable_boundaries(encoding, start + len(middle), middles[row], (number + 1) * step, reach)
                 sides.append((row, number + 1, closing, None))
         rows, seams, before, after = zip(*sides)
         keys = part.select(["doc_id", "text_hash"]).take(pa.array(rows))
@@ -143,22 +147,27 @@ def _encode_chunks(
         yield pa.record_batch([*keys.columns, *columns], [*keys.column_names, "seam", "before", "after"])
 
 
-def _stable_boundaries(encoding: Encoding, start: int, cuts: tuple[int, int], reach: int) -> Iterator[dict[int, int]]:
-    """For each cut, map the pre-token boundaries within reach of it to the number of tokens before them.
+def _split_off_ends(text: str, min_chars: int) -> tuple[str, str, str]:
+    """Cut at two spaces into a head and a tail of at least so many characters, and the middle between them."""
+    start, stop = text.find(" ", min_chars), text.rfind(" ", 0, -min_chars)
+    return (text[:start], text[start:stop], text[stop:]) if 0 < start < stop else (text, "", "")
+
+
+def _stable_boundaries(encoding: Encoding, shift: int, n_skipped: int, cut: int, reach: int) -> dict[int, int]:
+    """Map the pre-token boundaries within reach of a cut to the number of the chunk's tokens before them.
 
     A boundary is known by the ids and offsets of the pre-tokens on its two sides. The chunk's first and last
-    pre-token may be cut short, so they never count.
+    pre-token may be cut short, so they never count. ``shift`` turns offsets near the cut into those of the whole
+    text, and ``n_skipped`` tokens before the cut are missing from the encoding.
     """
     ids, offsets = encoding.ids, encoding.offsets
     firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
-    positions = start + np.array([offsets[token][0] for token in firsts], np.int64)
-    for cut in cuts:
-        boundaries = {}
-        for word in np.flatnonzero(np.abs(positions[2:-1] - cut) <= reach) + 2:
-            tokens = range(firsts[word - 1], firsts[word + 1])
-            evidence = [(ids[t], start + offsets[t][0], start + offsets[t][1], t - firsts[word]) for t in tokens]
-            boundaries[xxhash.xxh3_64_intdigest(np.array(evidence).tobytes()) >> 1] = firsts[word]
-        yield boundaries
+    boundaries = {}
+    for before, first, after in zip(firsts[1:], firsts[2:], firsts[3:]):
+        if abs(shift + offsets[first][0] - cut) <= reach:
+            evidence = [(ids[t], shift + offsets[t][0], shift + offsets[t][1], t - first) for t in range(before, after)]
+            boundaries[xxhash.xxh3_64_intdigest(repr(evidence).encode()) >> 1] = n_skipped + first
+    return boundaries
 
 
 def _count_each(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:

@@ -27,10 +27,12 @@ def jumbles(n_texts, n_fragments):
     return [(n, "".join(random.Random(n).choices(FRAGMENTS, k=n_fragments))) for n in range(n_texts)]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_small_chunks_splice_to_the_count_of_the_whole(spark, name):
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", False), ("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
+def test_small_chunks_splice_to_the_count_of_the_whole(spark, name, by_word):
     path, rows = queries.tokenizer_file(name), ODD_ROWS + jumbles(150, 400)
-    counts = count_tokens(documents(spark, rows), path, chunk_chars=131, overlap_chars=48)
+    counts = count_tokens(documents(spark, rows), path, chunk_chars=131, overlap_chars=48, drops_whitespace=by_word)
     assert_same_rows(counts.drop("n_chunks"), whole_counts(path, rows))
     assert counts.where("n_chunks > 5").count() > 100
 
