@@ -13,19 +13,23 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firnflow.llm.batches import text_slices
 from firnflow.llm.documents import texts_of
-from firnflow.llm.latent_space import PASSAGE_STRIDE, LatentSpace, Passages, fit_latent_space
+from firnflow.llm.latent_space import N_TERMS, PASSAGE_STRIDE, LatentSpace, Passages, fit_latent_space
 from firnflow.scale.workspace import as_lookup, checkpointed
 
 BENCHMARK_BLOCK_CHARS = 8 << 20
 
 _ITEM_OVERHEAD_CHARS = 256
 _ROWS_PER_PRODUCT = 1_024
+_PAIRS_PER_RESCORING = 32_768
+# The share of the cosine threshold that a hit must still reach in the unreduced TF-IDF space.
+_CONFIRMING_SHARE = 0.5
 _LEAKS = (
     "doc_id long, text_hash long, item_id long, "
     "first_word long, last_word long, overlap double, answer_found boolean, cosine double"
@@ -118,6 +122,11 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
             yield rows
 
 
+def _numbered(terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """One number for each term of a row together with the row's passage of the benchmark."""
+    return queries[:, None] * (N_TERMS + 1) + terms
+
+
 class _Match(NamedTuple):
     first_word: int
     last_word: int
@@ -137,6 +146,9 @@ class _Search:
         # A very short item fills little of a passage, which lowers the cosine even of an exact copy.
         lengths = np.diff(self._items.offsets)[self._items.text]
         self._min_cosines = (thresholds.cosine * np.sqrt(np.minimum(lengths / PASSAGE_STRIDE, 1))).astype(np.float32)
+        terms = self._items.terms_of(slice(None))
+        self._norms = np.linalg.norm(space.idf[terms], axis=1)
+        self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search and check the documents of a task."""
@@ -160,9 +172,22 @@ class _Search:
                 queries = slice(left, left + _ROWS_PER_PRODUCT)
                 cosines = vectors[top : top + _ROWS_PER_PRODUCT] @ self._vectors[queries].T
                 rows, columns = np.divmod(np.flatnonzero(cosines >= self._min_cosines[queries]), cosines.shape[1])
+                is_real = self._confirmed(passages, top + rows, left + columns)
+                rows, columns = rows[is_real], columns[is_real]
                 hits = passages.text[top + rows], self._items.text[left + columns], passages.first_word[top + rows]
                 yield from zip(*(values.tolist() for values in (*hits, cosines[rows, columns])))
 
+    def _confirmed(self, passages: Passages, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Which hits share terms as well. In few dimensions, many passages come close by chance alone."""
+        cosines = np.empty(len(rows))
+        for start in range(0, len(rows), _PAIRS_PER_RESCORING):
+            pairs = slice(start, start + _PAIRS_PER_RESCORING)
+            terms = passages.terms_of(rows[pairs])
+            is_shared = self._terms.get_indexer(_numbered(terms, queries[pairs]).ravel()).reshape(terms.shape) >= 0
+            mass = self._space.idf[terms] ** 2
+            cosines[pairs] = (mass * is_shared).sum(axis=1) / np.sqrt(mass.sum(axis=1)) / self._norms[queries[pairs]]
+        return cosines >= _CONFIRMING_SHARE * self._min_cosines[queries]
+
     def _matches(self, words: np.ndarray, item: int, first_words: tuple[int, ...]) -> Iterator[_Match]:
         """Check the windows that touch the candidate passages.
 

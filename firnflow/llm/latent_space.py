@@ -5,17 +5,16 @@ texts, and only the small product A'AW is summed across the cluster. From it fol
 A's projection onto the range of AW, which span the latent space.
 """
 
-import string
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from firnflow.llm.batches import hash_strings, owners, ranges, split_words, summed
+from firnflow.llm.batches import owners, ranges, summed
 from firnflow.llm.documents import texts_of
+from firnflow.llm.word_hashes import hashed_words
 
 PASSAGE_STRIDE = 16
 RANK = 128
@@ -26,17 +25,13 @@ N_COLUMNS = 1 << 11
 
 _NO_TERM = N_TERMS
 _BLOCKS_PER_PRODUCT = 64
-_FOLD_ASCII = bytes.maketrans(
-    (string.ascii_uppercase + string.punctuation).encode(),
-    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
-)
-_OTHER_PUNCTUATION = "‘’“”„«»¿¡…–—"
+_MAX_WHITENING = 30
 
 
 class Passages:
     """Texts cut into blocks of ``stride`` words. Every two neighbouring blocks of a text are a passage.
 
-    Words are split at white space and punctuation, and compared without case.
+    A term counts once per block, so that a much-repeated word does not drown the others.
 
     Attributes:
         words: A hash of every word, one text after the other.
@@ -45,17 +40,15 @@ class Passages:
     """
 
     def __init__(self, texts: pa.Array, stride: int = PASSAGE_STRIDE) -> None:
-        folded = [text.translate(_FOLD_ASCII) for text in texts.cast(pa.large_binary()).to_pylist()]
-        words = split_words(pa.array(folded, pa.binary()).view(pa.string()))
-        vocabulary, codes = words.distinct()
-        self.words = hash_strings(pc.utf8_trim(pc.utf8_lower(vocabulary), _OTHER_PUNCTUATION))[codes]
-        self.offsets = np.append(words.starts, len(codes))
-
-        n_passages = np.where(words.counts, np.maximum((words.counts - 1) // stride, 1), 0)
+        self.words, self.offsets = hashed_words(texts)
+        n_words = np.diff(self.offsets)
+        n_passages = np.where(n_words, np.maximum((n_words - 1) // stride, 1), 0)
         n_blocks = n_passages + (n_passages > 0)
         first_block = np.cumsum(n_blocks) - n_blocks
         self._terms = np.full((n_blocks.sum(), stride), _NO_TERM, np.int32)
-        self._terms.ravel()[ranges(first_block * stride, words.counts)] = self.words & (N_TERMS - 1)
+        self._terms.ravel()[ranges(first_block * stride, n_words)] = self.words & (N_TERMS - 1)
+        self._terms.sort(axis=1)
+        self._terms[:, 1:][self._terms[:, 1:] == self._terms[:, :-1]] = _NO_TERM
         self._block = ranges(first_block, n_passages)
         self.text = owners(n_passages)
         self.first_word = (self._block - first_block[self.text]) * stride
@@ -64,9 +57,13 @@ class Passages:
         """The hashes of one text's words."""
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
+    def terms_of(self, passages: np.ndarray | slice) -> np.ndarray:
+        """A row of terms for each of the passages, filled up with a term whose IDF is zero."""
+        return np.hstack([self._terms.take(self._block[passages] + half, axis=0) for half in range(2)])
+
     def frequencies(self) -> np.ndarray:
         """In how many passages each term occurs, followed by the number of passages."""
-        terms = np.sort(np.hstack([self._terms[self._block], self._terms[self._block + 1]]), axis=1)
+        terms = np.sort(self.terms_of(slice(None)), axis=1)
         counts = np.bincount(terms[np.diff(terms, axis=1, prepend=-1) != 0], minlength=N_TERMS + 1)
         counts[_NO_TERM] = len(terms)
         return counts
@@ -85,8 +82,9 @@ class Passages:
         blocks = np.zeros((len(self._terms) + 1, matrix.shape[1]), np.float32)
         blocks[self._block + 1] = matrix
         blocks = blocks[:-1] + blocks[1:]
-        columns = (self._terms.ravel() & (N_COLUMNS - 1)).astype(np.uint16)
-        order = np.argsort(columns, kind="stable")
+        filled = np.flatnonzero(self._terms != _NO_TERM)
+        columns = (self._terms.ravel()[filled] & (N_COLUMNS - 1)).astype(np.uint16)
+        order = filled[np.argsort(columns, kind="stable")]
         weights, rows = _signed(idf)[self._terms.ravel()[order]], order // self._terms.shape[1]
         sizes = np.bincount(columns, minlength=N_COLUMNS)
         bounds = [0, *np.cumsum(sizes).tolist()]
@@ -106,8 +104,13 @@ class LatentSpace:
     singular_values: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
-        """A vector of length 1 for each passage."""
-        vectors = passages.times(self.idf, self.basis)
+        """A vector of length 1 for each passage.
+
+        Each direction is divided by its singular value, or any two passages of one language would look alike.
+        Very weak directions are not raised fully, as in a small or repetitive corpus they are noise.
+        """
+        scales = np.maximum(self.singular_values, self.singular_values[0] / _MAX_WHITENING)
+        vectors = passages.times(self.idf, self.basis / scales.astype(np.float32))
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-30)[:, None]
         return vectors
 
@@ -121,7 +124,7 @@ def fit_latent_space(docs: DataFrame, rank: int = RANK, power_iterations: int =
 
     Power iterations sharpen the leading topics. Without them the space keeps more of the rare words, which is
     what finding copied passages needs. Null texts have no passages. If the corpus spans fewer than ``rank``
-    directions, the rest are random, with singular value 0.
+    directions, the rest are random, with a tiny singular value.
     """
     if not 0 < rank <= N_COLUMNS - OVERSAMPLING:
         raise ValueError(f"rank must be from 1 to {N_COLUMNS - OVERSAMPLING}")
@@ -141,7 +144,7 @@ def fit_latent_space(docs: DataFrame, rank: int = RANK, power_iterations: int =
     projected = np.linalg.solve(np.linalg.cholesky(probe.T @ sketch), sketch.T)
     _, values, vectors = np.linalg.svd(projected, full_matrices=False)
     basis = np.ascontiguousarray(vectors[:rank].T, np.float32)
-    return LatentSpace(idf, basis, np.sqrt(np.maximum(values[:rank] ** 2 - shift, 0)))
+    return LatentSpace(idf, basis, values[:rank])
 
 
 def _gram_product(texts: pa.Array, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
