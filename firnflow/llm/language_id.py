@@ -52,7 +52,7 @@ class LanguageProfiles:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         for start in range(0, len(texts) if self.languages else 0, _TEXTS_PER_PRODUCT):
             group = texts[start : start + _TEXTS_PER_PRODUCT]
-            text, trigrams, counts = _trigram_counts(group, np.arange(len(group)))
+            text, trigrams, counts = _trigram_counts(group)
             profiles = _bundle(text, trigrams, counts, (len(group), self.prototypes.shape[1]), self.seed)
             lettered = np.unique(text)
             cosines = _unit(profiles[lettered]) @ self.prototypes.T
@@ -65,12 +65,13 @@ class LanguageProfiles:
 def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> LanguageProfiles:
     """Bundle a prototype per value of ``lang`` from all of its ``text``. Rows with a null in either teach nothing.
 
-    Trigrams are counted first and weighted by the root of their count, so that neither the commonest words nor a
-    much-copied document make up the prototype.
+    A trigram weighs the root of the sum of its log counts in the documents, so that neither the commonest words,
+    nor a huge document, nor a much-copied one make up the prototype.
     """
     if dimensions < 64 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
-    counts = labelled.select("lang", "text").dropna().mapInArrow(_count_by_language, "lang string, trigram long, n long")
+    labelled = labelled.select("lang", "text").dropna()
+    counts = labelled.mapInArrow(_count_by_language, "lang string, trigram long, n long")
     weights = counts.groupBy("lang", "trigram").agg(F.ceil(F.sqrt(F.sum("n"))).alias("weight"))
     bundles = (
         weights.withColumn("part", F.pmod(F.xxhash64("trigram"), F.lit(_BUNDLES_PER_LANGUAGE)))
@@ -110,8 +111,8 @@ def letter_vectors(letters: np.ndarray, dimensions: int, seed: int) -> np.ndarra
     return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * 2 - 1
 
 
-def _trigram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Arrays of a group of texts, a trigram packed into a long and its count there, with equal trigrams together.
+def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Arrays of a text, a trigram packed into a long and its count there, with equal trigrams together.
 
     Letters are lower-cased, and each run of other characters is one gap, as are the two ends of a text.
     """
@@ -128,9 +129,10 @@ def _trigram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np
     text = owners(sizes)
     is_inside = text[:-2] == text[2:]
     codes, trigrams = pd.factorize(packed[is_inside], size_hint=4 * _TRIGRAMS_PER_PRODUCT)
-    n_groups = groups.max() + 1
-    cells, counts = np.unique(codes * n_groups + np.repeat(groups, np.maximum(sizes - 2, 0)), return_counts=True)
-    return cells % n_groups, trigrams[cells // n_groups], counts
+    cells = (codes * len(texts) + text[2:][is_inside]).astype(np.min_scalar_type(len(trigrams) * len(texts)))
+    cells, counts = np.unique(cells, return_counts=True)
+    code, text = np.divmod(cells.astype(np.int64), len(texts))
+    return text, trigrams[code], counts
 
 
 def _bundle(
@@ -155,9 +157,10 @@ def _bundle(
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        languages = part["lang"].dictionary_encode()
-        language, trigrams, counts = _trigram_counts(part["text"], languages.indices.to_numpy())
-        yield pa.record_batch({"lang": languages.dictionary.take(language), "trigram": trigrams, "n": counts})
+        text, trigrams, counts = _trigram_counts(part["text"])
+        logs = pa.table({"lang": part["lang"].take(text), "trigram": trigrams, "n": np.frexp(counts)[1]})
+        sums = logs.group_by(["lang", "trigram"], use_threads=False).aggregate([("n", "sum")])
+        yield from sums.rename_columns(logs.column_names).to_batches()
 
 
 def _bundle_part(part: pa.Table, dimensions: int, seed: int) -> pa.Table:

@@ -88,20 +88,20 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the label model on the votes for all documents, and the scorer on at most ``max_training_docs`` of them.
 
-    The sample is chosen by a hash of id and text, so it does not depend on partitioning, and has repeated rows
-    once. What is collected is bounded: a row per vote pattern, and the hashed features of the sample. An empty
-    table gives a model that scores every text with words at one half.
+    A copied text counts once in both. The sample is chosen by a hash of the text, so it does not depend on
+    partitioning. What is collected is bounded: a row per vote pattern, and the hashed features of the sample.
+    An empty table gives a model that scores every text with words at one half.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"From 1 to {MAX_LABELLERS} labellers are needed")
     texts, text = texts_of(docs), F.col("text")
     pattern = per_text(partial(_vote_patterns, labellers=labellers), "long", text).alias("pattern")
-    patterns = texts.select(pattern).groupBy("pattern").count().toArrow().sort_by("pattern")
+    drawn = texts.withColumn("draw", F.xxhash64(text))
+    patterns = drawn.select(pattern, "draw").distinct().groupBy("pattern").count().toArrow().sort_by("pattern")
     counts = patterns["count"].to_numpy()
     label_model = fit_label_model(_votes_in(patterns["pattern"], len(labellers)), counts)
 
-    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
-    drawn = drawn.where(F.col("draw") * int(counts.sum()) <= max_training_docs)
+    drawn = drawn.where((F.col("draw") / 2.0**64 + 0.5) * int(counts.sum()) <= max_training_docs)
     sample = drawn.select("draw", pattern, per_text(_feature_lists, _FEATURES, text).alias("features"))
     sample = sample.select("draw", "pattern", "features.*").dropDuplicates(["draw"])
     sample = sample.orderBy("draw").limit(max_training_docs).toArrow()

@@ -42,7 +42,8 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation on the distinct rows of votes and the number of texts that got each."""
     cast = np.eye(3)[votes]
-    good = 0.5 ** (votes == JUNK).sum(axis=1)
+    # Starting with all twice-opposed text as junk keeps one very common kind of junk from making the rest look good.
+    good = np.maximum(1 - (votes == JUNK).sum(axis=1) / 2, 0)
     for _ in range(MAX_ITERATIONS):
         weights = np.stack([1 - good, good]) * counts
         tallies = np.einsum("tr,rlv->tlv", weights, cast) + _PRIOR_VOTES[:, None]

@@ -35,8 +35,9 @@ def test_odd_rows_get_the_prediction_of_the_plain_method(spark, profiles):
     assert_same_rows(language_id.identify_languages(documents(spark, rows, partitions=1), profiles), expected)
 
 
-def test_a_much_copied_document_does_not_take_over_its_language(spark):
-    profiles = language_id.learn_profiles(documents(spark, TRAINING + [(0, "buy now " * 100, "aa")] * 30))
+def test_a_huge_or_much_copied_document_does_not_take_over_its_language(spark):
+    floods = [(0, "buy now " * 100, "aa")] * 30 + [(1, "click here " * 100_000, "bb")]
+    profiles = language_id.learn_profiles(documents(spark, TRAINING + floods))
     unseen = [(n, prose(-n - 1, 12, language)) for n, language in enumerate([*SYLLABLES] * 30)]
     predicted = language_id.identify_languages(documents(spark, unseen), profiles)
     assert_same_rows(predicted.drop("score"), enumerate([*SYLLABLES] * 30))

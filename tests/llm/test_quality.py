@@ -74,6 +74,12 @@ def test_a_corpus_without_junk_loses_nothing(spark):
     assert quality.keep_good_documents(docs, quality.train_quality_model(docs)).count() == len(CLEAN)
 
 
+def test_a_flood_of_one_junk_text_does_not_excuse_other_junk(spark):
+    docs = documents(spark, CORPUS + [(n, junk(2)[:300]) for n in range(1000, 1400)])
+    kept = quality.keep_good_documents(docs, quality.train_quality_model(docs))
+    assert_same_rows(kept.select("doc_id", "text"), CLEAN)
+
+
 def test_the_sample_does_not_depend_on_partitioning(spark):
     first, second = (
         quality.train_quality_model(documents(spark, CORPUS[::step], partitions), max_training_docs=100)
