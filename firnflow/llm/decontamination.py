@@ -104,9 +104,8 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def common_subsequence_weight(words: np.ndarray, weights: np.ndarray, other: np.ndarray) -> float:
     """The longest common subsequence of two sequences, with each word of the first as long as its weight."""
     best = np.zeros(len(other) + 1)
-    gains = (words[:, None] == other) * weights[:, None]
-    for gain in gains[gains.any(axis=1)]:
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gain))
+    for word, weight in zip(words, weights):
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weight * (other == word)))
     return float(best[-1])
 
 

@@ -63,8 +63,8 @@ class PieceModel:
         self.character_ids = np.full(max(characters) + 2, _RAW_BYTES, np.int32)
         self.character_ids[list(characters)] = list(characters.values())
         splits = [(text[:cut], text[cut:]) for text in ids for cut in range(1, len(text))]
-        merges = {self.pair(ids[a], ids[b]): ids[a + b] for a, b in splits if a in ids and b in ids}
-        self.merge_pairs, self.merge_results = pd.Index(merges), np.array([*merges.values(), _NO_SYMBOL])
+        self.merges = {self.pair(ids[a], ids[b]): ids[a + b] for a, b in splits if a in ids and b in ids}
+        self.merge_pairs, self.merge_results = pd.Index(self.merges), np.array([*self.merges.values(), _NO_SYMBOL])
         self.joints = pd.Index({self.pair(ids[a[-1]], ids[b[0]]) for a, b in splits if a[-1] in ids and b[0] in ids})
 
         probe = "  Unreasonably ﬁne\tpieces,  1234 \U0010fffd "
@@ -101,7 +101,8 @@ class PieceModel:
         ids = piece_ids.flatten()
         ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self.size)), ids, None)
         offsets = np.append(0, np.cumsum(pc.list_value_length(piece_ids).fill_null(0).to_numpy()))
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.surfaces.take(ids), mask=piece_ids.is_null()), b"")
+        surfaces = pa.ListArray.from_arrays(offsets, self.surfaces.take(ids), mask=piece_ids.is_null())
+        joined = pc.binary_join(surfaces, b"")
         if not self.adds_space:
             return joined
         return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
@@ -135,7 +136,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", F.make_valid_utf8(decode("piece_ids").cast("string")).alias("text"))
 
 
-def is_skipped(sites: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
+def is_skipped(sites: np.ndarray, pieces: np.ndarray | int, dropout: float) -> np.ndarray:
     """Whether each merge is dropped. Its site is the document's key plus its position times the model's size."""
     return scramble(sites + pieces) >> 11 < int(dropout * 2**53)
 
@@ -173,41 +174,52 @@ class _Agenda:
         self._offer(np.flatnonzero(is_joint))
         runs = np.flatnonzero(np.diff(is_joint, prepend=False, append=False)).reshape(-1, 2)
         is_long = runs[:, 1] - runs[:, 0] > _MAX_RUN_IN_STEP
-        self._work_through_short(runs[~is_long])
-        self._work_through_long(runs[is_long])
+        self._work_in_step(runs[~is_long])
+        for first, last in runs[is_long]:
+            _merge_long_run(self._model, self._symbols[first : last + 1], self._sites[first : last + 1], self._dropout)
 
-    def _work_through_short(self, runs: np.ndarray) -> None:
+    def _work_in_step(self, runs: np.ndarray) -> None:
+        """Take the best candidate of every run at once, again and again."""
         while len(runs):
             best = np.minimum.reduceat(self._candidates, runs.ravel())[::2]
             is_open = best != _EMPTY
-            runs = runs.compress(is_open, axis=0)
-            self._take(best[is_open])
-
-    def _work_through_long(self, runs: np.ndarray) -> None:
-        """Searching a long run anew after each merge would take quadratic time, so each gets a heap."""
-        heaps = {run: sorted(self._candidates[start:stop].tolist()) for run, (start, stop) in enumerate(runs)}
-        while heaps := {run: heap for run, heap in heaps.items() if heap and heap[0] != _EMPTY}:
-            best = np.array([heapq.heappop(heap) for heap in heaps.values()])
-            offered = self._take(best[self._candidates[best % (1 << _POSITION_BITS)] == best])
-            offered = offered[self._candidates[offered] != _EMPTY]
-            for run, candidate in zip(np.searchsorted(runs[:, 1], offered).tolist(), self._candidates[offered].tolist()):
-                heapq.heappush(heaps[run], candidate)
-
-    def _take(self, candidates: np.ndarray) -> np.ndarray:
-        """Merge or skip candidates of different runs, and return the positions whose candidate was renewed."""
-        left = candidates & ((1 << _POSITION_BITS) - 1)
-        self._candidates[left] = _EMPTY
-        left = left[~is_skipped(self._sites[left], self._pieces[left], self._dropout)]
+            runs, left = runs.compress(is_open, axis=0), best[is_open] & ((1 << _POSITION_BITS) - 1)
+            self._candidates[left] = _EMPTY
+            self._merge(left[~is_skipped(self._sites[left], self._pieces[left], self._dropout)])
+
+    def _merge(self, left: np.ndarray) -> None:
         right = self._next[left]
         after = self._next[right]
         self._symbols[left], self._symbols[right] = self._pieces[left], _NO_SYMBOL
         self._candidates[right] = _EMPTY
         self._next[left], self._previous[after] = after, left
-        return self._offer(np.concatenate([self._previous[left], left]))
+        self._offer(np.concatenate([self._previous[left], left]))
 
-    def _offer(self, left: np.ndarray) -> np.ndarray:
+    def _offer(self, left: np.ndarray) -> None:
         model = self._model
         pairs = model.pair(self._symbols[left], self._symbols[self._next[left]])
         self._pieces[left] = pieces = model.merge_results[model.merge_pairs.get_indexer(pairs)]
         self._candidates[left] = np.where(pieces == _NO_SYMBOL, _EMPTY, model.ranks[pieces] << _POSITION_BITS | left)
-        return left
+
+
+def _merge_long_run(model: PieceModel, run: np.ndarray, sites: np.ndarray, dropout: float) -> None:
+    """Merge one run in place with its agenda in a heap, as searching it anew each time would take quadratic time."""
+    symbols, agenda = [*run.tolist(), _NO_SYMBOL], []
+    following, previous = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+
+    def offer(left: int, right: int) -> None:
+        if (piece := model.merges.get(model.pair(symbols[left], symbols[right]))) is not None:
+            heapq.heappush(agenda, (model.ranks.item(piece), left, piece, symbols[left], symbols[right]))
+
+    for left in range(len(run)):
+        offer(left, left + 1)
+    while agenda:
+        _, left, piece, *halves = heapq.heappop(agenda)
+        right = following[left]
+        if halves == [symbols[left], symbols[right]] and not is_skipped(sites[left : left + 1], piece, dropout)[0]:
+            symbols[left], symbols[right] = piece, _NO_SYMBOL
+            following[left] = following[right]
+            previous[following[left]] = left
+            offer(previous[left], left)
+            offer(left, following[left])
+    run[:] = symbols[:-1]
