@@ -64,7 +64,8 @@ def drop_near_duplicates(
     Rows that share that id are told apart by their text. Of rows equal in both, any one stays.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select("doc_id", identity.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    simhash = fingerprint(F.col("text"), shingle_words)
+    prints = docs.select("doc_id", identity.alias("row"), simhash.alias("fingerprint"))
     prints = checkpointed(prints.groupBy("doc_id", "row", "fingerprint").count())
     rows = checkpointed(group_fingerprints(prints, max_distance))
     keepers = rows.groupBy("root").agg(F.min("row").alias("row"))

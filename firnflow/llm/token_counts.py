@@ -57,13 +57,14 @@ def count_tokens(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     by_word = _WordCounter(tokenizer) if drops_whitespace else None
+    count_whole = by_word or partial(_count_each, tokenizer=tokenizer)
 
     text = F.col("text")
     is_huge = F.length(text) > chunk_chars
     rows = texts_of(docs).select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        per_text(by_word or partial(_count_each, tokenizer=tokenizer), "long", F.when(~is_huge, text)).alias("n_tokens"),
+        per_text(count_whole, "long", F.when(~is_huge, text)).alias("n_tokens"),
         F.when(is_huge, F.struct("doc_id", F.xxhash64(text).alias("text_hash"))).alias("huge"),
         F.when(is_huge, text).alias("text"),
     )

@@ -101,7 +101,7 @@ class ColumnBlock:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     return rows.withColumn("row", F.xxhash64("vec_id", "vector"))
 

@@ -53,7 +53,7 @@ def filter_urls(
         links = links.union(redirects.select(_address(F.col("source")), _resolve(F.col("source"), F.col("target"))))
     links = checkpointed(links.dropna().distinct())
     url = F.col("url")
-    rows = pages.select("page_id", _host(url).alias("host"), _part(url, 3).alias("path"), _address(url).alias("address"))
+    rows = pages.select("page_id", _host(url), _part(url, 3), _address(url)).toDF("page_id", "host", "path", "address")
     addresses = rows.select("address").union(links.select(F.explode(F.array("source", "target"))))
     addresses = checkpointed(addresses.dropna().distinct())
     if link_variants:
@@ -90,7 +90,7 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     An address is tried with the endings of its host and with its path cut to the lengths that the rules of that
     host have. So both joins are on equal keys, and a host's addresses never meet all of its rules.
     """
-    rules = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    rules = rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").fillna("", "path")
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     rules, deepest = measured(rules, labels=F.max(F.size(F.split("host", r"\."))))
     lengths = as_lookup(rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths")))

@@ -43,7 +43,8 @@ def test_the_bounds_spare_most_products_when_the_first_dimensions_hold_the_mass(
     columns = np.round(np.random.default_rng(1).normal(size=(64, 5000)) * 300 * 0.9 ** np.arange(64)[:, None])
     block = top_k.ColumnBlock(columns, dimensions_per_step=8)
     positions, scores = block.search(columns[:, 0], 5)
-    assert scores.tolist() == sorted(columns[:, 0] @ columns)[:-6:-1] == (columns[:, 0] @ columns[:, positions]).tolist()
+    products = columns[:, 0] @ columns
+    assert scores.tolist() == sorted(products)[:-6:-1] == products[positions].tolist()
     assert block.n_products < columns.size / 5
 
 

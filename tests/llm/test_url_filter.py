@@ -103,4 +103,4 @@ def test_empty_tables_on_either_side(spark, rules):
 def test_the_sample_pages_match_the_plain_rules(spark, data_root):
     folder = str(data_root / "sf0.01")
     urls = rows_of(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"))
-    assert_same_rows(queries.url_verdicts(spark, folder), [(page_id, *plain_ruling(url), None) for page_id, url in urls])
+    assert_same_rows(queries.url_verdicts(spark, folder), [(n, *plain_ruling(url), None) for n, url in urls])
