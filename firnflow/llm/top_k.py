@@ -19,6 +19,7 @@ DIMENSIONS_PER_STEP = 16
 
 _EXACT_DOUBLES = 2.0**52
 _ROUNDING = 1e-12
+_LONG = np.iinfo(np.int64)
 
 
 def quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -40,7 +41,8 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id. A row takes no part if its
     id, its vector or a component is null, and a short vector is filled up with zeros. A repeated query row is
-    answered once, while each copy of a candidate row takes a rank. Scores are exact and must fit a long.
+    answered once, while each copy of a candidate row takes a rank. Scores are exact as far as a long goes, and
+    stay at its largest or smallest value beyond.
 
     Both sides are hashed into blocks of about ``block_rows``, and every two blocks meet in one task.
     """
@@ -124,8 +126,8 @@ def _search_block(asked: pa.Table, block: pa.Table, k: int, skip_own_id: bool, d
         for query_id, row, query in zip(asked["vec_id"].to_pylist(), asked["row"].to_pylist(), queries):
             own = range(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right")) if skip_own_id else ()
             positions, scores = columns.search(query, k + len(own))
-            hits = zip(positions.tolist(), scores)
-            found += [(query_id, row, ids[at], int(score)) for at, score in hits if at not in own][:k]
+            hits = zip(positions.tolist(), (min(max(int(score), _LONG.min), _LONG.max) for score in scores))
+            found += [(query_id, row, ids[at], score) for at, score in hits if at not in own][:k]
     return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query_id", "row", "vec_id", "score"])
 
 

@@ -48,11 +48,11 @@ def test_the_bounds_spare_most_products_when_the_first_dimensions_hold_the_mass(
     assert block.n_products < columns.size / 5
 
 
-def test_unusable_vectors_take_no_part(spark, tmp_path):
+def test_unusable_vectors_take_no_part_and_huge_scores_saturate(spark, tmp_path):
     broken = [(50, None), (100, [1.0, None]), (2, [math.nan, 1.0]), (3, [-math.inf, 1.0]), (None, [9.0, 9.0])]
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), *broken]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (4, [-1e30, 0.0]), *broken]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 256 * 128 - 128)])
+    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 255 * 128), (0, 2, 4, -(2**63))])
 
 
 def test_empty_tables_on_either_side(spark):
