@@ -4,6 +4,8 @@ A block matches a template if it holds at least a given share of the template's
 their words from the rarest in the corpus to the commonest. A block that has enough of a template's words must
 have one of its first few (prefix filter), be long enough (length filter), and have enough words left after the
 first one that they share (positional filter). Only pairs that pass all three are intersected.
+
+The corpus is read once. Of its blocks only the words that occur in some template are kept, as no other can count.
 """
 
 import json
@@ -16,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.llm.documents import ascii_lower, keyed_texts
-from firnflow.scale.workspace import as_lookup
+from firnflow.llm.documents import ascii_lower, texts_of
+from firnflow.scale.workspace import as_lookup, staged
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MIN_CONTAINMENT = 0.8
@@ -47,7 +49,7 @@ TEMPLATES = (
     *PHRASES,
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Notice("gpl", "GNU General Public License"),
     Notice("mpl", "Mozilla Public License"),
     Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -72,14 +74,10 @@ def scan_licenses(
     ``score`` (1 with a place, else the best containment of a matching template, else 0). A null text is empty.
     Null and repeated ids are passed through, each row with the findings of its own text.
     """
-    words = _words(docs)
-    found = _matching_blocks(words, templates, min_containment).groupBy("key")
+    digests = _digests(docs, phrases, templates)
+    found = _matching_blocks(digests, templates, min_containment).groupBy("key")
     found = found.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    places = F.flatten(F.array(F.array().cast("array<struct<word: long, label: string>>"), *map(_places, phrases)))
-    scanned = words.select(
-        "doc_id", "key", F.size("words").cast("long").alias("n_words"), F.sort_array(places).alias("places")
-    )
-    return scanned.join(as_lookup(found), "key", "left").select(
+    return digests.join(found, "key", "left").select(
         "doc_id",
         "n_words",
         "places",
@@ -97,36 +95,60 @@ def matching_blocks(
     them wherever it stands and however its lines are wrapped. Returns ``doc_id``, the block's ``first_word``, the
     index of the ``template``, its ``label`` and the ``containment``.
     """
-    return _matching_blocks(_words(docs), templates, min_containment).drop("key")
+    return _matching_blocks(_digests(docs, (), templates), templates, min_containment).drop("key")
 
 
-def _words(docs: DataFrame) -> DataFrame:
+def _digests(docs: DataFrame, phrases: Sequence[Notice], templates: Sequence[Notice]) -> DataFrame:
+    """A stored row per input row: ``doc_id``, a unique ``key``, ``n_words``, ``places`` and ``blocks``."""
+    if not templates or not all(notice.words for notice in (*phrases, *templates)):
+        raise ValueError("At least one template is needed, and every phrase and template must have a word")
+    vocabulary, stride = _vocabulary(templates), max(len(template.words) for template in templates)
+
+    def block(first: Column) -> Column:
+        known = F.array_distinct(F.filter(_words_from(first, 2 * stride), lambda word: word.isin(vocabulary)))
+        return F.struct(first.cast("long").alias("first_word"), known.alias("known"))
+
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
-    return keyed_texts(docs).select("doc_id", "key", words.alias("words"))
+    places = F.flatten(F.array(F.array().cast("array<struct<word: long, label: string>>"), *map(_places, phrases)))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
+    split = texts_of(docs).select("doc_id", words.alias("words"))
+    digests = split.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("key"),
+        F.size("words").cast("long").alias("n_words"),
+        F.sort_array(places).alias("places"),
+        F.transform(firsts, block).alias("blocks"),
+    )
+    return staged(digests, "license-blocks")
+
+
+def _words_from(first: Column, length: int) -> Column:
+    """So many words, with nulls past the end. ``slice`` would copy the whole document each time."""
+    return F.array(*(F.get("words", first + offset) for offset in range(length)))
 
 
 def _places(phrase: Notice) -> Column:
     words, wanted = F.col("words"), phrase.words
-    starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.slice(words, at, len(wanted)) == F.lit(wanted))
-    places = F.transform(
-        starts, lambda at: F.struct((at - 1).cast("long").alias("word"), F.lit(phrase.label).alias("label"))
-    )
+    starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: _words_from(at, len(wanted)) == F.lit(wanted))
+    places = F.transform(starts, lambda at: F.struct(at.cast("long").alias("word"), F.lit(phrase.label).alias("label")))
     return F.when(F.forall(F.lit(wanted), lambda word: F.array_contains(words, word)), places).otherwise(F.array())
 
 
-def _matching_blocks(words: DataFrame, templates: Sequence[Notice], min_containment: float) -> DataFrame:
-    if not 0 < min_containment <= 1 or not templates or not all(template.words for template in templates):
-        raise ValueError("Matching needs templates that have words, and a containment above 0 and up to 1")
-    vocabulary = _commonest_first(words, {word for template in templates for word in template.words})
+def _matching_blocks(digests: DataFrame, templates: Sequence[Notice], min_containment: float) -> DataFrame:
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+    blocks = digests.select("doc_id", "key", F.inline("blocks"))
+    vocabulary = _commonest_first(blocks, _vocabulary(templates))
     postings = _prefix_postings(templates, vocabulary, min_containment)
     layout = "array<struct<token: long, template: int, label: string, wanted: array<long>, needed: int>>"
-    index = words.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), layout)))
+    index = digests.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), layout)))
 
-    blocks = _blocks(words, vocabulary, stride=max(len(template.words) for template in templates))
+    tokens = F.transform("known", lambda word: len(vocabulary) - F.array_position(F.lit(vocabulary), word))
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, F.greatest(size - min(posting["needed"] for posting in postings) + 1, F.lit(0)))
     candidates = (
-        blocks.select("*", F.posexplode(prefix).alias("position", "token"))
+        blocks.withColumn("tokens", F.sort_array(tokens))
+        .select("*", F.posexplode(prefix).alias("position", "token"))
         .join(as_lookup(index), "token")
         .where(size >= F.col("needed"))
         .where(size - F.col("position") >= F.col("needed"))
@@ -138,15 +160,21 @@ def _matching_blocks(words: DataFrame, templates: Sequence[Notice], min_containm
     return matches.select("doc_id", "key", "first_word", "template", "label", containment)
 
 
-def _commonest_first(words: DataFrame, vocabulary: set[str]) -> list[str]:
-    """Order the templates' words by their count in the whole corpus. One row per such word is collected."""
-    occurrences = words.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
-    counts = dict(occurrences.groupBy("word").count().collect())
+def _vocabulary(templates: Sequence[Notice]) -> list[str]:
+    return sorted({word for template in templates for word in template.words})
+
+
+def _commonest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
+    """Order the templates' words by how many blocks of the corpus have them. One row per such word is collected."""
+    counts = dict(blocks.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
 
 
 def _prefix_postings(templates: Sequence[Notice], vocabulary: list[str], min_containment: float) -> list[dict]:
-    """An entry for each of a template's rarest words, as many as a matching block cannot all lack."""
+    """An entry for each of a template's rarest words, as many as a matching block cannot all lack.
+
+    A word's token is its place in the global order, 0 for the rarest.
+    """
     token_of = {word: token for token, word in enumerate(reversed(vocabulary))}
     postings = []
     for number, template in enumerate(templates):
@@ -155,15 +183,3 @@ def _prefix_postings(templates: Sequence[Notice], vocabulary: list[str], min_con
         entry = {"template": number, "label": template.label, "wanted": wanted, "needed": needed}
         postings += [{"token": token, **entry} for token in wanted[: len(wanted) - needed + 1]]
     return postings
-
-
-def _blocks(words: DataFrame, vocabulary: list[str], stride: int) -> DataFrame:
-    """Each block's words as sorted ``tokens``, 0 for the rarest. Words of no template cannot count, and go."""
-
-    def block(first: Column) -> Column:
-        known = F.array_distinct(F.filter(F.slice("words", first + 1, 2 * stride), lambda word: word.isin(vocabulary)))
-        tokens = F.transform(known, lambda word: len(vocabulary) - F.array_position(F.lit(vocabulary), word))
-        return F.struct(first.cast("long").alias("first_word"), F.sort_array(tokens).alias("tokens"))
-
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
-    return words.select("doc_id", "key", F.inline(F.transform(firsts, block)))
