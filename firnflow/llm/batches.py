@@ -25,6 +25,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for start, stop in spans(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch.slice(start, stop - start)
+    # Workers live on from stage to stage, and NumPy cannot reuse what Arrow's pool holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:

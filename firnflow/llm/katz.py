@@ -31,14 +31,15 @@ from firnflow.scale.workspace import as_lookup, scratch_folder, staged
 
 ORDER = 2
 MAX_DISCOUNTED_COUNT = 5
-COMMON_WORDS = 1 << 16
+COMMON_WORDS = 1 << 18
 TOKENS_PER_SHARD = 2_500_000
 MIN_SHARDS = 64
 
 _BEGIN, _END = 0, 1
 _HASHED = np.uint64(1 << 63)
-_SLICE_BYTES = 4 << 20
+_WORD_SLICE_BYTES = 8 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 _TERMS = pa.schema(
     {"key": "int64", "context": "int64", "backed_off": "bool"}
@@ -192,7 +193,7 @@ def score_documents(docs: DataFrame, model: KatzModel, tokens_per_task: int = 2
         "key long, context long, backed_off boolean, n_tokens long, n_known long, base_score double, score double",
     )
     with _releasing_shuffles(spark):
-        terms = staged(terms, "katz-terms")
+        terms = staged(terms, "katz-terms", **_COMPACT)
 
     weight = F.when(F.col("backed_off"), F.col("log_backoff")).otherwise(-F.col("log_count"))
     looked_up = terms.join(model.contexts, "context").select("key", (F.col("n_tokens") * weight).alias("score"))
@@ -281,25 +282,20 @@ class _Shard:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for part in text_slices(batches, 4 * _SLICE_BYTES):
+    for part in text_slices(batches, _WORD_SLICE_BYTES):
         words, counts = split_words(pc.ascii_lower(part["text"])).values.value_counts().flatten()
         yield pa.record_batch({"word": np.append(_hashes(words), _END), "count": np.append(counts, len(part))})
 
 
 def _count_grams(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    for part in text_slices(batches, _SLICE_BYTES):
+    for part in text_slices(batches):
         grams, text = layout.grams(part["text"])
         yield shards.tally(np.vstack([grams, np.ones_like(text)]))
 
 
 def _merge_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a shard's blocks, and count its n-grams of each length that were seen only a few times."""
-    parts = []
-    for records in shards.gulps(batches):
-        parts.append(records)
-        if sum(part.size for part in parts) > 4 * parts[0].size:
-            parts = [shards.tally(np.hstack(parts))]
-    records = shards.tally(np.hstack(parts))
+    records = shards.tally_all(shards.gulps(batches))
     n_bins = MAX_DISCOUNTED_COUNT + 2
     counts = (_Level(records, length).counts for length in range(2, len(records)))
     spectra = np.concatenate([np.bincount(count[count < n_bins], minlength=n_bins) for count in counts])
@@ -331,7 +327,7 @@ def _shard_loads(texts: pa.Array, layout: Layout) -> np.ndarray:
 
 
 def _requests(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    for part in text_slices(batches, _SLICE_BYTES):
+    for part in text_slices(batches):
         grams, text = layout.grams(part["text"])
         yield shards.tally(np.vstack([grams, part["key"].to_numpy()[text], np.ones_like(text)]))
 

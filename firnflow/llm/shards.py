@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FAN_OUT = 1_024
-RECORDS_PER_GULP = 500_000
+RECORDS_PER_GULP = 250_000
 BLOCKS = "shard long, block binary"
 
 _CODEC = "zstd"
@@ -25,7 +25,7 @@ Router = Callable[[np.ndarray], np.ndarray]
 def pack(records: np.ndarray) -> bytes:
     """Compress records with the bytes of equal significance side by side, which suits small and sorted numbers."""
     planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return np.array(records.shape, "<i8").tobytes() + pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return np.array(records.shape, "<i8").tobytes() + pa.compress(planes.copy().data, _CODEC, asbytes=True)
 
 
 def unpack(block: bytes) -> np.ndarray:
@@ -51,9 +51,30 @@ def gulps(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def tally(records: np.ndarray) -> np.ndarray:
     """Sort records by all fields but the last, and add that one up over those that are equal."""
-    records = records.take(np.lexsort(records[-2::-1]), axis=1)
-    firsts = np.flatnonzero(np.append(True, (records[:-1, 1:] != records[:-1, :-1]).any(axis=0)))
-    return np.vstack([records[:-1].take(firsts, axis=1), np.add.reduceat(records[-1], firsts)])
+    order, is_first = np.lexsort(records[-2::-1]), np.zeros(records.shape[1], bool)
+    is_first[0] = True
+    for field in records[:-1]:
+        is_first[1:] |= np.diff(field[order]) != 0
+    distinct = records.take(order[is_first], axis=1)
+    distinct[-1] = np.add.reduceat(records[-1][order], np.flatnonzero(is_first))
+    return distinct
+
+
+def tally_all(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The ``tally`` of one or more parts, in memory that follows the distinct records and not their repeats."""
+    held, limit = [], 8 * RECORDS_PER_GULP
+
+    def settle() -> np.ndarray:
+        records = np.hstack(held)
+        held.clear()
+        return tally(records)
+
+    for part in parts:
+        held.append(part)
+        if sum(records.shape[1] for records in held) > limit:
+            held.append(settle())
+            limit = max(limit, 2 * held[0].shape[1])
+    return settle()
 
 
 def deal(
