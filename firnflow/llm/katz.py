@@ -38,6 +38,7 @@ MIN_SHARDS = 64
 _BEGIN, _END = 0, 1
 _HASHED = np.uint64(1 << 63)
 _WORD_SLICE_BYTES = 8 << 20
+_LOAD_SAMPLE = 0.05
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
@@ -55,19 +56,26 @@ class Layout:
     n_shards: int
     common_words: pd.Index
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token, and the text that it belongs to."""
+    def records(self, texts: pa.Array, keys: np.ndarray | None = None) -> np.ndarray:
+        """The distinct n-grams that end at the texts' tokens, each followed by its text's key, if any, and count."""
         words = split_words(pc.ascii_lower(texts))
         vocabulary, codes = words.distinct()
         hashes = _hashes(vocabulary)
         ranks = self.common_words.get_indexer(hashes)
+        numbers, places = np.unique(np.append(np.where(ranks < 0, hashes, ranks), [_BEGIN, _END]), return_inverse=True)
+
         sizes = words.counts + self.order
         firsts = np.cumsum(sizes) - words.counts - 1
-        padded = np.full(sizes.sum(), _BEGIN)
-        padded[ranges(firsts, words.counts)] = np.where(ranks < 0, hashes, ranks)[codes]
-        padded[firsts + words.counts] = _END
+        padded = np.full(sizes.sum(), places[-2])
+        padded[ranges(firsts, words.counts)] = places[codes]
+        padded[firsts + words.counts] = places[-1]
         tokens = ranges(firsts, words.counts + 1)
-        return padded[tokens - np.arange(self.order)[:, None]], owners(words.counts + 1)
+        grams = [padded[tokens - back] for back in range(self.order)]
+        text = [] if keys is None else [owners(words.counts + 1)]
+        records = shards.tally(np.stack([*grams, *text, np.ones_like(tokens)]))
+        for field, meanings in zip(records[:-1], [*[numbers] * self.order, keys]):
+            field[:] = meanings[field]
+        return records
 
     def shard_of(self, records: np.ndarray) -> np.ndarray:
         """The shard of each record."""
@@ -139,7 +147,8 @@ def train_katz(
         words.agg(F.sum("count").alias("count")).write.parquet(f"{path}/words")
         words = spark.read.parquet(f"{path}/words")
         rare = F.array(*(F.count_if(F.col("count") == count) for count in range(MAX_DISCOUNTED_COUNT + 2)))
-        n_tokens, n_distinct, word_spectrum = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), rare).first()
+        total = F.coalesce(F.sum("count"), F.lit(0))
+        n_tokens, n_distinct, word_spectrum = words.agg(total, F.count("*"), rare).first()
         common = words.orderBy(F.col("word") != _END, F.desc("count"), "word").limit(n_common_words - 1).toArrow()
         common = {_BEGIN: 0, _END: 0} | dict(zip(*common.to_pydict().values()))
         layout = Layout(order, max(MIN_SHARDS, n_tokens // tokens_per_shard), pd.Index(common))
@@ -173,10 +182,8 @@ def score_documents(docs: DataFrame, model: KatzModel, tokens_per_task: int = 2
     copied into lanes, so a hot n-gram is shared among tasks.
     """
     spark, texts, layout = docs.sparkSession, keyed_texts(docs), model.layout
-    loads = summed(texts, partial(_shard_loads, layout=layout), (layout.n_shards,))
-    lanes = pa.table({"shard": np.flatnonzero(loads), "n_lanes": np.ceil(loads[loads > 0] / tokens_per_task)})
-    lanes = as_lookup(spark.createDataFrame(lanes, "shard long, n_lanes long"))
-    requests = shards.deal(texts.select("key", "text"), partial(_requests, layout=layout), layout.shard_of, len(loads))
+    lanes, to_requests = _lanes(texts, layout, tokens_per_task), partial(_requests, layout=layout)
+    requests = shards.deal(texts.select("key", "text"), to_requests, layout.shard_of, layout.n_shards)
     requests = requests.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("block"), "n_lanes"))
     tables = model.ngrams.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes.n_lanes - 1)))
 
@@ -278,7 +285,9 @@ class _Shard:
         """How often each n-gram was seen."""
         index, counts = self._levels[len(grams) - 1]
         found = counts[index.get_indexer(_names(grams))]
-        return found if len(grams) > 1 else np.where(grams[0] < 0, found, self._common_counts.take(grams[0], mode="clip"))
+        if len(grams) > 1:
+            return found
+        return np.where(grams[0] < 0, found, self._common_counts.take(grams[0], mode="clip"))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -288,9 +297,7 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _count_grams(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    for part in text_slices(batches):
-        grams, text = layout.grams(part["text"])
-        yield shards.tally(np.vstack([grams, np.ones_like(text)]))
+    return (layout.records(part["text"]) for part in text_slices(batches))
 
 
 def _merge_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,14 +329,19 @@ def _sum_by_context(batches: Batches, order: int, totals: Totals) -> Batches:
             yield pa.record_batch({"context": contexts, "shorter": shorter, **sums})
 
 
-def _shard_loads(texts: pa.Array, layout: Layout) -> np.ndarray:
-    return np.bincount(layout.shard_of(layout.grams(texts)[0]), minlength=layout.n_shards)
+def _lanes(texts: DataFrame, layout: Layout, records_per_task: int) -> DataFrame:
+    """Each ``shard`` with its ``n_lanes``. A sample tells the load well enough, as no score depends on it."""
+
+    def loads(part: pa.Array) -> np.ndarray:
+        return np.bincount(layout.shard_of(layout.records(part, np.arange(len(part)))), minlength=layout.n_shards)
+
+    expected = summed(texts.sample(_LOAD_SAMPLE, seed=0), loads, (layout.n_shards,)) / _LOAD_SAMPLE
+    lanes = pa.table({"shard": np.arange(layout.n_shards), "n_lanes": (expected // records_per_task).astype(int) + 1})
+    return as_lookup(texts.sparkSession.createDataFrame(lanes))
 
 
 def _requests(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    for part in text_slices(batches):
-        grams, text = layout.grams(part["text"])
-        yield shards.tally(np.vstack([grams, part["key"].to_numpy()[text], np.ones_like(text)]))
+    return (layout.records(part["text"], part["key"].to_numpy()) for part in text_slices(batches))
 
 
 def _back_off(

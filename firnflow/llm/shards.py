@@ -8,6 +8,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,7 +52,7 @@ def gulps(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def tally(records: np.ndarray) -> np.ndarray:
     """Sort records by all fields but the last, and add that one up over those that are equal."""
-    order, is_first = np.lexsort(records[-2::-1]), np.zeros(records.shape[1], bool)
+    order, is_first = _sorting_order(records[:-1]), np.zeros(records.shape[1], bool)
     is_first[0] = True
     for field in records[:-1]:
         is_first[1:] |= np.diff(field[order]) != 0
@@ -99,6 +100,20 @@ def deal(
     return blocks
 
 
+def _sorting_order(fields: np.ndarray) -> np.ndarray:
+    """The order of ``np.lexsort``, several times faster: fields and row number are sorted as one long if they fit."""
+    order = rows = np.arange(fields.shape[1])
+    row_bits = len(rows).bit_length()
+    keys, n_bits = rows, row_bits
+    for field in fields[::-1]:
+        ranks = field if 0 <= field.min() and field.max() < 1 << row_bits else pd.factorize(field, sort=True)[0]
+        width = int(ranks.max()).bit_length()
+        if n_bits + width > 63:
+            order, keys, n_bits = order[np.sort(keys) & ((1 << row_bits) - 1)], rows, row_bits
+        keys, n_bits = keys | ranks[order] << n_bits, n_bits + width
+    return order[np.sort(keys) & ((1 << row_bits) - 1)]
+
+
 def _blocks(
     batches: Batches, to_records: Callable[[Batches], Iterator[np.ndarray]], shard_of: Router, width: int
 ) -> Batches:

@@ -70,12 +70,12 @@ def test_every_context_of_the_plain_model_sums_to_one(order):
         assert math.fsum(plain.probability(context, word) for word in words) == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize(("order", "n_common_words"), [(2, 1 << 16), (2, 2), (3, 20), (4, 100)])
+@pytest.mark.parametrize(("order", "n_common_words"), [(2, katz.COMMON_WORDS), (2, 2), (3, 20), (4, 100)])
 def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order, n_common_words):
     katz.train_katz(documents(spark, TRAINING), str(tmp_path / "model"), order, n_common_words)
     model, plain = katz.KatzModel.load(spark, str(tmp_path / "model")), PlainKatz([t for _, t in TRAINING], order)
     rows = ODD_ROWS + TRAINING + [(100, "always the other"), (101, "ta ne " * 5000)]
-    scores = katz.score_documents(documents(spark, rows), model, tokens_per_task=1_000)
+    scores = katz.score_documents(documents(spark, rows), model, tokens_per_task=40)
     assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
@@ -102,6 +102,15 @@ def test_the_sample_corpus_is_scored_by_a_model_of_its_training_part(spark, samp
     )
 
 
+def test_tallies_add_up_equal_records_in_order_however_many_fields_they_have(monkeypatch):
+    monkeypatch.setattr(shards, "RECORDS_PER_GULP", 100)
+    rng = np.random.default_rng(2)
+    kinds = rng.integers(-(2**63), 2**63, (9, 700)) >> np.array([62, 0, 62, *[50] * 6])[:, None]
+    records = np.vstack([kinds[:, rng.integers(700, size=5000)], np.ones(5000, int)])
+    expected = sorted([*kind, n] for kind, n in Counter(map(tuple, records[:-1].T.tolist())).items())
+    assert shards.tally_all(np.hsplit(records, 10)).T.tolist() == expected
+
+
 @pytest.mark.parametrize("fan_out", [3, 1024])
 def test_every_record_reaches_its_shard_in_one_step_or_several(spark, fan_out):
     def to_records(batches):
