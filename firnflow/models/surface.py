@@ -90,11 +90,12 @@ def _observations(tracks: DataFrame, settings: Settings, step_m: float) -> tuple
 
     A grid's ``scale`` is its step over the finest one. The coarsest grid reaches across the whole map.
     """
-    track, values = F.col("track"), {name: name for name in ("x", "y", "vx", "vy")}
+    track, values = F.col("track"), {name: name for name in ("x", "y", "vx", "vy", "speed")}
     stakes = tracks.where(F.isnotnull("vx")).select(
         *((last_of(track)[axis] / step_m).alias(axis) for axis in "xy"),
         *(median_rate(track, axis).alias(f"v{axis}") for axis in "xy"),
     )
+    stakes = stakes.withColumn("speed", planar_length("vx", "vy"))
     is_mappable = F.greatest(F.abs("x"), F.abs("y")) < _EXACT_STEPS
     ends = {f"{name}_{a}": end(F.when(is_mappable, F.col(a))) for name, end in _ENDS.items() for a in "xy"}
     stakes, found = measured(stakes, n_unmappable=F.count_if(~is_mappable), **ends)
@@ -126,6 +127,9 @@ def _krige_patch(patch: pa.Table) -> pa.Table:
     nodes, gaps = nodes[gaps <= _REACH_STEPS], gaps[gaps <= _REACH_STEPS]
     is_sound = _agrees_with_neighbours(spots, velocities)
     means, variances = _predict(spots[is_sound], velocities[is_sound], nodes)
+    # In a large cell, flows in different directions cancel out. A single stake would still measure one of them.
+    cancelled = patch["speed"].to_numpy() ** 2 - (velocities**2).sum(axis=1)
+    variances += np.maximum(cancelled[is_sound], 0).mean() / 2
     return pa.table(
         {
             "node_x": nodes[:, 0] + centre[0],

@@ -203,9 +203,9 @@ def test_copies_and_partitioning_change_no_shift_and_a_lone_blunder_is_none(spar
 def test_loss_risk_tells_fast_stakes_from_very_fast_ones(spark):
     surveys = [(365 * year, f"stakes{24 + year}{25 + year}b.xlsx") for year in range(5)]
     paths = {
-        f"{speed}-{n}": [(days, speed * days / 365, 0, 100, file) for days, file in surveys[: 5 - (n < n_lost)]]
-        for speed, n_lost in ((60, 5), (600, 70))
-        for n in range(100)
+        f"{speed}-{n}": [(days, speed * days / 365, 0, 100, file) for days, file in surveys[:n_surveys]]
+        for speed, lifetimes in ((60, [3] * 4 + [4] * 4 + [5] * 92), (600, [3] * 50 + [4] * 25 + [5] * 25))
+        for n, n_surveys in enumerate(lifetimes)
     }
     stakes = forecast.with_status(Cleaning(frame(spark, "fixes", fixes_of(paths))).histories())
     risks = by_key(risk.loss_risk(stakes, frame(spark, "holdout_fixes", [Fix(1, "60-99", day(0), 0)])))
