@@ -30,15 +30,15 @@ def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAU
     def revise(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch, batch_id)
         arrived = seen.changes(after=batch_id - 1, until=batch_id)
-        news = checkpointed(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since"), F.count("*").alias("n")))
-        touched, stakes = as_lookup(news.drop("n")), few_values(news, "stake_id")
+        touched = as_lookup(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since"), F.count("*").alias("n")))
+        stakes = few_values(touched, "stake_id")
         is_open = F.col("fix_date") >= F.col("since")
 
         before = checkpointed(kept.read(batch_id - 1, stakes).join(touched, "stake_id"))
         anchors = before.where(~is_open).groupBy("stake_id").agg(F.max(point()).alias("anchor"))
-        recent = seen.read(batch_id, stakes).where(F.col("fix_date") >= news.select(F.min("since")).scalar())
+        recent = seen.read(batch_id, stakes).where(F.col("fix_date") >= arrived.select(F.min("fix_date")).scalar())
         # A late fix of some other stake must not make the scan go through a control stake's whole history.
-        for stake_id, since, _ in news.orderBy(F.desc("n")).head(_BUSIEST_STAKES):
+        for stake_id, since, _ in touched.orderBy(F.desc("n")).head(_BUSIEST_STAKES):
             recent = recent.where((F.col("stake_id") != stake_id) | (F.col("fix_date") >= since))
         open_fixes = recent.join(touched, "stake_id").where(is_open).select(*_FIX)
         to_clean = checkpointed(open_fixes.unionByName(anchors.select("stake_id", "anchor.*")))
