@@ -27,7 +27,7 @@ OVERLAP_CHARS = 128
 WIDENING = 8
 MAX_REMEMBERED_WORDS = 500_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
 _SEAM_SIDES = "doc_id long, text_hash long, seam long, before map<long, long>, after map<long, long>"
 
@@ -194,8 +194,13 @@ class _WordCounter:
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             chosen = unknown[start : start + _WORDS_PER_CALL]
             new_words = vocabulary[chosen].tolist()
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            sizes[chosen] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chosen))
+            sizes[chosen] = self._encoded_sizes(new_words)
             if len(self._known) < MAX_REMEMBERED_WORDS:
                 self._known.update(zip(new_words, sizes[chosen].tolist()))
         return pa.array(np.bincount(owners(words.counts), sizes[codes], len(texts)).astype(np.int64))
+
+    def _encoded_sizes(self, words: list[str]) -> np.ndarray:
+        """Encode the words as one line, which is faster than one by one, and give each the tokens that start in it."""
+        offsets = self._tokenizer.encode(" ".join(words), add_special_tokens=False).offsets
+        ends = np.cumsum([len(word) + 1 for word in words])
+        return np.bincount(np.searchsorted(ends, [start for start, _ in offsets], side="right"), minlength=len(words))
