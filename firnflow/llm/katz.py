@@ -39,6 +39,7 @@ _BEGIN, _END = 0, 1
 _HASHED = np.uint64(1 << 63)
 _WORD_SLICE_BYTES = 8 << 20
 _LOAD_SAMPLE = 0.05
+_CONTENDERS_PER_PLACE = 64
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
@@ -149,8 +150,7 @@ def train_katz(
         rare = F.array(*(F.count_if(F.col("count") == count) for count in range(MAX_DISCOUNTED_COUNT + 2)))
         total = F.coalesce(F.sum("count"), F.lit(0))
         n_tokens, n_distinct, word_spectrum = words.agg(total, F.count("*"), rare).first()
-        common = words.orderBy(F.col("word") != _END, F.desc("count"), "word").limit(n_common_words - 1).toArrow()
-        common = {_BEGIN: 0, _END: 0} | dict(zip(*common.to_pydict().values()))
+        common = _common_words(words, n_tokens, n_common_words)
         layout = Layout(order, max(MIN_SHARDS, n_tokens // tokens_per_shard), pd.Index(common))
 
         blocks = shards.deal(texts, partial(_count_grams, layout=layout), layout.shard_of, layout.n_shards)
@@ -190,6 +190,7 @@ def score_documents(docs: DataFrame, model: KatzModel, tokens_per_task: int = 2
     common = model.contexts.where(F.col("context") >= 0).toArrow()
     weights = np.zeros((2, len(layout.common_words)))
     weights[:, common["context"].to_numpy()] = -common["log_count"].to_numpy(), common["log_backoff"].to_numpy()
+    # Renaming tells the two sides' keys apart, which both come from the table of lanes.
     requests, tables = (
         for_heavy_work(side.select("shard", "lane", "block").toDF("shard", "lane", "block"), ["shard", "lane"])
         for side in (requests, tables)
@@ -234,6 +235,17 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def _common_words(words: DataFrame, n_tokens: int, limit: int) -> dict[int, int]:
+    """The counts of the two boundary marks and the commonest words, in that order.
+
+    Only so many words can reach a given share of the tokens, which bounds what the final ranking has to merge.
+    """
+    is_end = F.col("word") == _END
+    contenders = words.where(is_end | (F.col("count") >= n_tokens // (_CONTENDERS_PER_PLACE * limit)))
+    ranked = contenders.orderBy(~is_end, F.desc("count"), "word").limit(limit - 1).toArrow()
+    return {_BEGIN: 0, _END: 0} | dict(zip(ranked["word"].to_pylist(), ranked["count"].to_pylist()))
+
+
 def _context_weights(ngrams: DataFrame, order: int, totals: Totals) -> DataFrame:
     sums = ngrams.select("block").mapInArrow(
         partial(_sum_by_context, order=order, totals=totals),
