@@ -115,7 +115,7 @@ class Cleaning:
         ``surveys``, the distinct orders of its fixes; and ``newest_order``, the largest in the whole
         table. Spark computes only those that a query goes on to use. Needs the column ``source_file``.
         """
-        stakes = self.dossiers().drop("dropped", "counts")
+        stakes = self._folded()
         newest = self.fixes.select(F.max(source_order_of("source_file", self.settings)))
         return stakes.withColumn("newest_order", newest.scalar())
 
@@ -125,26 +125,34 @@ class Cleaning:
         These are the ``histories`` without ``newest_order``, plus the ``dropped`` points, as in ``dropped_points``,
         and ``counts``, a map from each campaign to the stake's rows in it. Those two are null for crowded stakes.
         """
+        is_whole, campaigns = F.col("is_whole"), F.col("campaigns")
+        return self._folded(
+            per_row=[campaign_of("source_file", self.settings).alias("campaign"), F.lit(True).alias("is_whole")],
+            gathered=[F.sort_array(F.collect_list("campaign")).alias("campaigns"), F.max(is_whole).alias("is_whole")],
+            derived=[
+                F.when(is_whole, dropped_points(F.col("points"), F.col("kept"))).alias("dropped"),
+                F.when(is_whole, _run_lengths(campaigns)).alias("counts"),
+            ],
+        )
+
+    def _folded(
+        self, per_row: Sequence[Column] = (), gathered: Sequence[Column] = (), derived: Sequence[Column] = ()
+    ) -> DataFrame:
+        """Each stake's history, with more columns added at each step. The last may use ``points`` and ``kept``."""
         require_columns(self.fixes, ["source_file"], "fixes")
         max_speed, points, kept = self.settings.max_speed, F.col("points"), F.col("kept")
-        rows = self._telling_rows(
-            source_order_of("source_file", self.settings),
-            campaign_of("source_file", self.settings).alias("campaign"),
-            F.lit(True).alias("is_whole"),
-        )
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        gathered = gather_stakes(
-            rows,
+        stakes = gather_stakes(
+            self._telling_rows(source_order_of("source_file", self.settings), *per_row),
             sorted_points("z").alias("points"),
             F.sum("n_rows").alias("n_points"),
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
-            F.sort_array(F.collect_list("campaign")).alias("campaigns"),
-            F.max("is_whole").alias("is_whole"),
+            *gathered,
             in_id_order=self.in_id_order,
         )
         has_fast_step = F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
-        stakes = gathered.withColumn("kept", kept_positions(points, max_speed)).select(
+        stakes = stakes.withColumn("kept", kept_positions(points, max_speed)).select(
             "stake_id",
             F.transform(kept, lambda position: points[position]).alias("track"),
             "n_points",
@@ -152,8 +160,7 @@ class Cleaning:
             F.coalesce(has_fast_step, F.lit(False)).alias("has_outlier_value"),
             "source_order",
             "surveys",
-            F.when(F.col("is_whole"), dropped_points(points, kept)).alias("dropped"),
-            F.when(F.col("is_whole"), _run_lengths(F.col("campaigns"))).alias("counts"),
+            *derived,
         )
         return with_velocity(stakes, self.settings)
 

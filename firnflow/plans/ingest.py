@@ -51,10 +51,11 @@ class WorkbookTables(NamedTuple):
 
 
 class Delivery(NamedTuple):
-    """Loaded workbooks, and their number for each pair of a folder and a verdict that occurs."""
+    """Loaded workbooks, their number for each pair of a folder and a verdict, and the sheet rows that they gave."""
 
     tables: WorkbookTables
     verdicts: Counter[tuple[str, str]]
+    n_rows: int
 
     def signal(self, folder: str) -> str:
         """How a folder fared: ``empty``, ``none_usable``, ``some_unusable`` or ``ok``."""
@@ -92,12 +93,17 @@ def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     Args:
         files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
     """
+    return load_decoded(decode_workbooks(files, settings), settings)
+
+
+def load_decoded(decoded: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
+    """``load_workbooks`` for the result of ``decode_workbooks`` or ``WorkbookFolders.decode``."""
     kinds = {"_".join(pair): pair for pair in product((RAW, VALIDATION), (OK, *UNUSABLE))}
     kind = F.when(F.isnull("sheet_name"), F.concat_ws("_", "folder", "verdict"))
-    counters = {name: F.count_if(kind == name) for name in kinds}
-    records, counts = measured(_parsed_records(files, settings), n_bad_dates=_count_bad_dates(), **counters)
+    counters = {name: F.count_if(kind == name) for name in kinds} | {"n_rows": F.count("sheet_name")}
+    records, counts = measured(_parsed_records(decoded, settings), n_bad_dates=_count_bad_dates(), **counters)
     verdicts = Counter({pair: counts[name] for name, pair in kinds.items() if counts.get(name)})
-    delivery = Delivery(_sort_into_tables(records, settings), verdicts)
+    delivery = Delivery(_sort_into_tables(records, settings), verdicts, counts.get("n_rows", 0))
     _warn_of_unusable_workbooks(delivery)
     _warn_of_bad_dates(counts.get("n_bad_dates", 0))
     return delivery
@@ -105,7 +111,8 @@ def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
 
 def workbook_schemas(spark: SparkSession, settings: Settings = DEFAULTS) -> dict[str, dict[str, str]]:
     """The columns of each table of ``load_workbooks``, found without reading anything."""
-    tables = _sort_into_tables(_parsed_records(empty_table(spark, TABLES["workbooks"]), settings), settings)
+    decoded = decode_workbooks(empty_table(spark, TABLES["workbooks"]), settings)
+    tables = _sort_into_tables(_parsed_records(decoded, settings), settings)
     return {name: dict(rows.dtypes) for name, rows in tables._asdict().items()}
 
 
@@ -114,10 +121,10 @@ def ingest_workbooks(files: DataFrame, folder: str, settings: Settings = DEFAULT
     return WorkbookTables(**run_together(files.sparkSession, load_workbooks(files, settings).tables.writes(folder)))
 
 
-def _parsed_records(files: DataFrame, settings: Settings) -> DataFrame:
+def _parsed_records(decoded: DataFrame, settings: Settings) -> DataFrame:
     """The record of every workbook, and the rows of the usable ones with their cells read."""
     verdict = F.col("verdict")
-    records = decode_workbooks(files, settings).where((verdict == OK) | (F.isnull("sheet_name") & (verdict != IGNORED)))
+    records = decoded.where((verdict == OK) | (F.isnull("sheet_name") & (verdict != IGNORED)))
     origin = {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
     return sheets.parse_cells(records.withColumns(origin), settings)
 

@@ -18,7 +18,7 @@ from firnflow.functions.numeric import root_mean_square, round_to
 from firnflow.operators import coverage, forecast, layers, motion, trajectories, validation
 from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning
 from firnflow.operators.verdicts import OUTLIER
-from firnflow.plans.ingest import EMPTY, Delivery, load_workbooks
+from firnflow.plans.ingest import EMPTY, Delivery, load_decoded
 from firnflow.scale.concurrent import run_together
 from firnflow.scale.workspace import checkpointed, staged_and_measured
 from firnflow.schemas import empty_table, require_columns
@@ -70,7 +70,8 @@ def survey_run(
     allow_empty: bool = False,
 ) -> DataFrame:
     """Load folders of workbooks and hand them to ``publish_delivery``. The target date is that of the settings."""
-    delivery = load_workbooks((folders if validate else replace(folders, validation=None)).read(spark), settings)
+    folders = folders if validate else replace(folders, validation=None)
+    delivery = load_decoded(folders.decode(spark, settings), settings)
     if validate and delivery.signal(VALIDATION) == EMPTY:
         logger.warning("No workbook in the validation folder %s: going on without validation", folders.validation)
     return publish_delivery(delivery, output, settings, on_published, allow_empty)
@@ -100,6 +101,8 @@ def publish_delivery(
             f"See {output}/{REFUSED_WORKBOOKS}"
         )
 
+    if delivery.n_rows <= settings.crowded_rows:
+        settings = replace(settings, crowded_stakes=())
     lacks_order = F.isnull("source_order").alias("lacks_order")
     place = F.struct(lacks_order, "source_order", "source_file", "sheet_name", "row_index")
     fixes = tables.measurements.withColumn("fix_id", place).withColumnRenamed("date", "fix_date")

@@ -16,7 +16,7 @@ def check_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The text cells of every data row in the workbook folders."""
-    return sheet_cells(decode_workbooks(inputs.workbook_folders(spark, folder).read(spark)))
+    return sheet_cells(inputs.workbook_folders(spark, folder).decode(spark))
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:

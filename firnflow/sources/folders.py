@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.scale.workspace import counted, measured
+from firnflow.settings import DEFAULTS, Settings
 from firnflow.sources.directory import Directory
 from firnflow.sources.filesystem import exists, literal_glob
-from firnflow.sources.workbooks import RAW, VALIDATION
+from firnflow.sources.workbooks import DECODED, RAW, VALIDATION, decode_batches
 
 _SUFFIX = ".xlsx"
 _ARRIVAL = "role string, name binary"
@@ -48,9 +49,12 @@ class WorkbookFolders:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``file_path`` and ``file_bytes`` of every workbook, also of empty ones."""
-        names, size = measured(self.listing(spark), n_files=F.count("*"), n_bytes=F.coalesce(F.sum("size"), F.lit(0)))
-        needed = max(size["n_files"] // _FILES_PER_TASK, size["n_bytes"] // _BYTES_PER_TASK)
-        return self.opened(names.repartition(max(needed, spark.sparkContext.defaultParallelism), "name"))
+        return self.opened(self._spread_listing(spark))
+
+    def decode(self, spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
+        """``decode_workbooks`` of ``read`` in one step, so that the files' bytes never pass through the JVM."""
+        names, folders = self._spread_listing(spark), self._directories(spark)
+        return names.mapInArrow(lambda batches: decode_batches(_open(batches, folders), settings), DECODED)
 
     def watch(self, spark: SparkSession, files_per_batch: int) -> "WatchedFolders":
         """The non-empty workbooks as they land. Files must be moved in when they are complete."""
@@ -66,9 +70,17 @@ class WorkbookFolders:
 
     def opened(self, names: DataFrame) -> DataFrame:
         """``file_path`` and ``file_bytes`` for rows of ``listing``."""
-        folders = {role: Directory(names.sparkSession, path) for role, path in self._paths().items()}
+        folders = self._directories(names.sparkSession)
         return names.select("role", "name").mapInArrow(partial(_open, folders=folders), _FILES)
 
+    def _spread_listing(self, spark: SparkSession) -> DataFrame:
+        names, size = measured(self.listing(spark), n_files=F.count("*"), n_bytes=F.coalesce(F.sum("size"), F.lit(0)))
+        needed = max(size["n_files"] // _FILES_PER_TASK, size["n_bytes"] // _BYTES_PER_TASK)
+        return names.repartition(max(needed, spark.sparkContext.defaultParallelism), "name")
+
+    def _directories(self, spark: SparkSession) -> dict[str, Directory]:
+        return {role: Directory(spark, path) for role, path in self._paths().items()}
+
     def _paths(self) -> dict[str, str]:
         return {RAW: self.raw} | ({} if self.validation is None else {VALIDATION: self.validation})
 

@@ -5,6 +5,7 @@ Python only opens the files. Every cell stays text, for ``operators.sheets`` to
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ _RECORD = {
     "row_index": ("int", pa.int32()),
     **dict.fromkeys(CELLS, ("string", pa.string())),
 }
+DECODED = ", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD.items())
 
 
 def decode_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,21 +49,21 @@ def decode_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     A bad file gets a verdict and never stops the job. Use ``file_verdicts`` and ``sheet_cells`` on the result.
     """
     require_columns(files, ["file_path", "file_bytes"], "workbooks")
-
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for path, content in zip(*batch.columns)
-            for record in _records(path.as_py(), content.as_py(), settings)
-        )
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*chunk), _RECORD.values())]
-            yield pa.record_batch(columns, names=list(_RECORD))
-
     content = F.when(F.col("file_path").rlike(_WORKBOOK_PATH), F.col("file_bytes")).alias("content")
-    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD.items())
-    return files.select("file_path", content).mapInArrow(decode, schema)
+    return files.select("file_path", content).mapInArrow(partial(decode_batches, settings=settings), DECODED)
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+    """A task's share of ``decode_workbooks``, for batches of paths and contents."""
+    records = (
+        record
+        for batch in batches
+        for path, content in zip(*batch.columns)
+        for record in _records(path.as_py(), content.as_py(), settings)
+    )
+    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+        columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*chunk), _RECORD.values())]
+        yield pa.record_batch(columns, names=list(_RECORD))
 
 
 def file_verdicts(decoded: DataFrame) -> DataFrame:
