@@ -115,9 +115,9 @@ class Cleaning:
         ``surveys``, the distinct orders of its fixes; and ``newest_order``, the largest in the whole
         table. Spark computes only those that a query goes on to use. Needs the column ``source_file``.
         """
-        stakes = self._folded()
+        stakes = self._gathered(cleaned(sorted_points("z"), self.settings.max_speed).alias("track"))
         newest = self.fixes.select(F.max(source_order_of("source_file", self.settings)))
-        return stakes.withColumn("newest_order", newest.scalar())
+        return with_velocity(stakes, self.settings).withColumn("newest_order", newest.scalar())
 
     def dossiers(self) -> DataFrame:
         """Everything that a whole run needs to know about each stake, from one scan, one shuffle and one fold.
@@ -125,44 +125,40 @@ class Cleaning:
         These are the ``histories`` without ``newest_order``, plus the ``dropped`` points, as in ``dropped_points``,
         and ``counts``, a map from each campaign to the stake's rows in it. Those two are null for crowded stakes.
         """
-        is_whole, campaigns = F.col("is_whole"), F.col("campaigns")
-        return self._folded(
+        points, kept, is_whole = F.col("points"), F.col("kept"), F.col("is_whole")
+        stakes = self._gathered(
+            sorted_points("z").alias("points"),
+            F.sort_array(F.collect_list("campaign")).alias("campaigns"),
+            F.max(is_whole).alias("is_whole"),
             per_row=[campaign_of("source_file", self.settings).alias("campaign"), F.lit(True).alias("is_whole")],
-            gathered=[F.sort_array(F.collect_list("campaign")).alias("campaigns"), F.max(is_whole).alias("is_whole")],
-            derived=[
-                F.when(is_whole, dropped_points(F.col("points"), F.col("kept"))).alias("dropped"),
-                F.when(is_whole, _run_lengths(campaigns)).alias("counts"),
-            ],
         )
-
-    def _folded(
-        self, per_row: Sequence[Column] = (), gathered: Sequence[Column] = (), derived: Sequence[Column] = ()
-    ) -> DataFrame:
-        """Each stake's history, with more columns added at each step. The last may use ``points`` and ``kept``."""
+        findings = {
+            "track": F.transform(kept, lambda position: points[position]),
+            "dropped": F.when(is_whole, dropped_points(points, kept)),
+            "counts": F.when(is_whole, _run_lengths(F.col("campaigns"))),
+        }
+        stakes = stakes.withColumn("kept", kept_positions(points, self.settings.max_speed)).withColumns(findings)
+        return with_velocity(stakes.drop("points", "kept", "campaigns", "is_whole"), self.settings)
+
+    def _gathered(self, *aggregates: Column, per_row: Sequence[Column] = ()) -> DataFrame:
+        """Per stake, the aggregates and what is known before cleaning. ``per_row`` is null for crowded stakes."""
         require_columns(self.fixes, ["source_file"], "fixes")
-        max_speed, points, kept = self.settings.max_speed, F.col("points"), F.col("kept")
+        max_speed = self.settings.max_speed
+
+        def has_fast_step(points: Column) -> Column:
+            return F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
+
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        stakes = gather_stakes(
+        return gather_stakes(
             self._telling_rows(source_order_of("source_file", self.settings), *per_row),
-            sorted_points("z").alias("points"),
+            *aggregates,
             F.sum("n_rows").alias("n_points"),
+            last_of(sorted_points("z")).alias("last_fix"),
+            F.coalesce(bind(sorted_points("z"), has_fast_step), F.lit(False)).alias("has_outlier_value"),
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
-            *gathered,
             in_id_order=self.in_id_order,
         )
-        has_fast_step = F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
-        stakes = stakes.withColumn("kept", kept_positions(points, max_speed)).select(
-            "stake_id",
-            F.transform(kept, lambda position: points[position]).alias("track"),
-            "n_points",
-            last_of(points).alias("last_fix"),
-            F.coalesce(has_fast_step, F.lit(False)).alias("has_outlier_value"),
-            "source_order",
-            "surveys",
-            *derived,
-        )
-        return with_velocity(stakes, self.settings)
 
     def day_states(self, wanted: DataFrame) -> DataFrame:
         """For the stakes named in ``wanted``, a row per day with a fix. ``state`` is what was known by that evening.
