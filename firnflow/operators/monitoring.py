@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.labels import source_order_of
 from firnflow.functions.text import mentions, quoted_pattern
-from firnflow.scale.workspace import measured, staged
+from firnflow.scale.workspace import measured
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
 
 NOTE_COLUMNS = ("stake_id", "gps_comment", "source_file")
 
-# Spark squares its size estimate with every self-join, even across checkpoints. A written table resets it.
-_PASSES_PER_TABLE = 8
-
 
 def lost_reports(notes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The notes that report a stake lost, with the ``source_order`` of their file."""
@@ -65,11 +62,8 @@ def replacement_chains(notes: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """
     first_link = {"root_id": F.col("predecessor_id"), "depth": F.lit(1).cast("long"), "is_done": F.lit(False)}
     walks, progress = measured(replacements(notes, settings).withColumns(first_link), n_open=F.count("*"))
-    passes = 0
     while progress["n_open"]:
-        n_open, passes = progress["n_open"], passes + 1
-        if passes % _PASSES_PER_TABLE == 0:
-            walks = staged(walks, "replacement-walks")
+        n_open = progress["n_open"]
         walks, progress = measured(_jump(walks), n_open=F.count_if(~F.col("is_done")))
         if progress["n_open"] == n_open:
             break

@@ -3,36 +3,50 @@
 Links inside a map tile are merged by one task, which sees at most a tile's worth of cells. Only the links
 that cross tile borders go on to the next pass, with larger tiles. So the number of passes depends on the
 logarithm of the map's width, not on the length of the chains.
+
+The borders inside a large tile may still have more links than one task should hold. Then neighbours are first
+merged by tossing coins, which needs only aggregations and joins, until the links that remain fit.
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.scale.workspace import as_lookup, measured
+from firnflow.scale.workspace import as_lookup, checkpointed, measured
 
 FIRST_TILE_CELLS = 128
 TILE_GROWTH = 16
+MAX_TILE_LINKS = 1_000_000
 
 _ENDS = ("from", "to")
 
 
-def label_components(cells: DataFrame, links: DataFrame, tile_cells: int = FIRST_TILE_CELLS) -> DataFrame:
+def label_components(
+    cells: DataFrame, links: DataFrame, tile_cells: int = FIRST_TILE_CELLS, max_tile_links: int = MAX_TILE_LINKS
+) -> DataFrame:
     """Replace ``cell_x`` and ``cell_y`` by one cell that stands for the whole component.
 
     Args:
         cells: Rows with ``cell_x``, ``cell_y`` and any other columns.
         links: Rows with the cells ``from_x``, ``from_y`` and ``to_x``, ``to_y``.
         tile_cells: Width of the tiles in the first pass.
+        max_tile_links: The most links that one task merges. The components do not depend on it.
     """
-    while True:
+    for turn in itertools.count():
         is_inner = _tile("from", tile_cells) == _tile("to", tile_cells)
         is_proper = (F.col("from_x") != F.col("to_x")) | (F.col("from_y") != F.col("to_y"))
         links = links.where(is_proper).distinct()
         links, n = measured(links, inner=F.count_if(is_inner), crossing=F.count_if(~is_inner))
+        by_tile = links.where(is_inner).withColumn("tile", _tile("from", tile_cells)).groupBy("tile")
+        if n["inner"] > max_tile_links and not by_tile.count().where(F.col("count") > max_tile_links).isEmpty():
+            roots = as_lookup(_merge_by_coins(links, turn))
+            cells = checkpointed(_relabel(cells, "cell", roots))
+            links = _relabel(_relabel(links, "from", roots), "to", roots)
+            continue
         if n["inner"]:
-            by_tile = links.where(is_inner).withColumn("tile", _tile("from", tile_cells)).groupBy("tile")
             roots = as_lookup(by_tile.applyInArrow(_merge_tile, "node_x long, node_y long, root_x long, root_y long"))
             cells = _relabel(cells, "cell", roots)
             links = _relabel(_relabel(links.where(~is_inner), "from", roots), "to", roots)
@@ -55,6 +69,15 @@ def _relabel(rows: DataFrame, prefix: str, roots: DataFrame) -> DataFrame:
     )
 
 
+def _merge_by_coins(links: DataFrame, turn: int) -> DataFrame:
+    """Map each cell that tosses tails to its smallest neighbour with heads: on average a quarter of them or more."""
+    one, other = (F.struct(*(F.col(f"{end}_{axis}").alias(axis) for axis in "xy")) for end in _ENDS)
+    neighbours = links.select(one, other).union(links.select(other, one)).toDF("node", "root")
+    node_coin, root_coin = (F.xxhash64(F.lit(turn), end) < 0 for end in ("node", "root"))
+    merges = neighbours.where(~node_coin & root_coin).groupBy("node").agg(F.min("root").alias("root"))
+    return merges.select("node.*", "root.*").toDF("node_x", "node_y", "root_x", "root_y")
+
+
 def _merge_tile(links: pa.Table) -> pa.Table:
     """Map each linked cell of one tile to the smallest cell that it is connected to."""
     ends = np.vstack([np.column_stack([links[f"{end}_{axis}"].to_numpy() for axis in "xy"]) for end in _ENDS])

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from firnflow.sources.filesystem import qualified
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_ESTIMATED_BYTES = 10**150
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +33,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
+    """Compute the rows once and cut their lineage.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies. In a loop its digits grow exponentially,
+    until planning takes longer than the work. So a runaway estimate is reset by going on from a written table.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return stored if estimated_bytes(stored) <= MAX_ESTIMATED_BYTES else staged(stored, "checkpoint")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from firnflow.scale import crowding, workspace
+from firnflow.scale import components, crowding, workspace
 from firnflow.scale.components import label_components
 from firnflow.scale.medians import aggregate_with_medians
 from firnflow.scale.neighbours import pairs_within
@@ -106,6 +106,32 @@ def test_components_join_across_any_number_of_tiles(spark):
     assert len(pairings) == len(set(expected.values())) == len({label for _, label in pairings})
 
 
+def test_no_task_merges_more_links_than_allowed(spark, monkeypatch):
+    merge_tile = components._merge_tile
+
+    def merge_few(links):
+        assert len(links) <= 40
+        return merge_tile(links)
+
+    monkeypatch.setattr(components, "_merge_tile", merge_few)
+    roads = [(x, y) for x in range(50) for y in (0, 5)]
+    links = [(x - 1, y, x, y) for x, y in roads if x]
+    labelled = label_components(
+        spark.createDataFrame([(y, x, y) for x, y in roads], "road long, cell_x long, cell_y long"),
+        spark.createDataFrame(links, "from_x long, from_y long, to_x long, to_y long"),
+        max_tile_links=40,
+    )
+    assert_same_rows(labelled.groupBy("road", "cell_x", "cell_y").count().drop("cell_x"), [(0, 0, 50), (5, 5, 50)])
+
+
+def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
+    rows = spark.range(10)
+    for _ in range(12):
+        rows = workspace.checkpointed(rows.join(rows, "id"))
+        assert workspace.estimated_bytes(rows) <= workspace.MAX_ESTIMATED_BYTES
+    assert_same_rows(rows, spark.range(10))
+
+
 def test_repeated_rows_are_numbered_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(crowding, "COPIES_PER_CHUNK", 4)
     counts = [("a", 1), ("b", 4), ("c", 9)]
