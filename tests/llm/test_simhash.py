@@ -98,3 +98,8 @@ def test_components_of_long_paths_hubs_and_loops(spark, monkeypatch, broadcast_b
     table = spark.createDataFrame([*links, (None, 5), (600, None)], "a long, b long")
     expected = [(node, root) for node, root in smallest_reachable(links).items() if node != root]
     assert_same_rows(component_roots(table), expected)
+
+
+def test_a_chain_of_many_thousand_links_is_one_component(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert_same_rows(roots.groupBy("root").count(), [(0, 20_000)])
