@@ -6,6 +6,7 @@ gives the final verdict and also judges texts on which the heuristics abstain or
 """
 
 import logging
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,6 +33,12 @@ MAX_NEWTON_STEPS = 50
 
 _N_FEATURES = WORD_BUCKETS + SHAPE_BUCKETS
 _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _SYMBOL = range(6)
+# Punctuation of the major scripts. The full-width marks are written without a space after them.
+_STOPS = ".!?…։؟۔।॥።。！？"
+_PAUSES = ",;:'\"()-¿¡،؛፣，、；："
+_FULL_WIDTH_MARKS = "[。！？，、；：]+"
+_QUOTES_AND_DASHES = ("Pi", "Pf", "Ps", "Pe", "Pd")
+_JOINERS = "\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 _FEATURES = "struct<buckets: array<short>, values: array<float>>"
 
 _log = logging.getLogger(__name__)
@@ -129,7 +136,7 @@ class _Texts:
     """Many texts as one sequence of words, with the characters of each distinct word counted by kind."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = split_words(texts)
+        words = split_words(pc.replace_substring_regex(texts, _FULL_WIDTH_MARKS, r"\0 "))
         self.counts, self.text = words.counts, owners(words.counts)
         self.vocabulary, self.codes = words.distinct()
         self.follows = np.diff(self.text, prepend=-1) == 0
@@ -182,11 +189,15 @@ class _Texts:
 
 
 def _kind_of(char: str) -> int:
-    if char.isalpha():
+    """Combining marks and joiners count as letters, since many scripts write their vowels with them."""
+    category = unicodedata.category(char)
+    if category[0] in "LM" or char in _JOINERS:
         return _UPPER if char.isupper() else _LOWER
     if char.isdigit():
         return _DIGIT
-    return _STOP if char in ".!?。" else _PAUSE if char in ",;:'\"()-’“”«»¿¡" else _SYMBOL
+    if char in _STOPS:
+        return _STOP
+    return _PAUSE if char in _PAUSES or (category in _QUOTES_AND_DASHES and not char.isascii()) else _SYMBOL
 
 
 def _tally(text: np.ndarray, value: np.ndarray, n_values: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

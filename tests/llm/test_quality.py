@@ -69,6 +69,20 @@ def test_every_odd_row_gets_a_score_of_its_own_text(spark, model):
     assert len({score for doc_id, score, _ in scored if doc_id == -8}) == 1
 
 
+def test_prose_in_other_scripts_is_not_taken_for_symbols(spark):
+    texts = [
+        "भारत एक विशाल देश है। यहाँ अनेक भाषाएँ बोली जाती हैं, और लोग मिलकर रहते हैं।",
+        "ذهب الولد إلى المدرسة، ثم عاد إلى البيت، هل رأيته؟",
+        "冰川每年都在移动，科学家用标杆测量它的速度。测量结果显示，冰层正在变薄。明年再测。",
+        "ธารน้ำแข็งเคลื่อนที่ทุกปี นักวิทยาศาสตร์วัดความเร็วด้วยเสา",
+        "Er sagte „gut“ und ging – langsam… nach Hause, wo schon alle auf ihn warteten.",
+    ]
+    foreign = list(enumerate(texts, 1000))
+    docs = documents(spark, CORPUS + foreign)
+    kept = quality.keep_good_documents(docs, quality.train_quality_model(docs))
+    assert_same_rows(kept.select("doc_id", "text"), CLEAN + foreign)
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     docs = documents(spark, CLEAN)
     assert quality.keep_good_documents(docs, quality.train_quality_model(docs)).count() == len(CLEAN)
