@@ -5,20 +5,32 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from firnflow.llm.batches import scramble
+from firnflow.llm.batches import code_points, ranges, scramble
 
 _SPACE = ord(" ")
 _LANE = 8
+# Where the Unicode blocks of the scripts written without spaces start and stop.
+_UNSPACED = {
+    "Thai and Lao": (0x0E00, 0x0F00),
+    "Myanmar": (0x1000, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "kana": (0x3040, 0x3100),
+    "ideographs": (0x3400, 0xA000),
+    "compatibility ideographs": (0xF900, 0xFB00),
+    "rare ideographs": (0x20000, 0x40000),
+}
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, one text after the other, and the offsets at which the texts start and end.
 
-    Words are runs of letters, marks and digits, in lower case.
+    Words are runs of letters, marks and digits, in lower case. In a script without spaces, each character is one.
     """
     parts = texts.cast(pa.large_binary()).to_pylist()
     data = _folded(b" ".join([b"", *parts, b" " * _LANE]))
     starts, stops = (np.flatnonzero(np.diff(data != _SPACE)) + 1).reshape(-1, 2).T
+    if len(cuts := _unspaced_cuts(data)):
+        starts, stops = np.union1d(starts, cuts), np.union1d(stops, cuts)
     text_starts = np.cumsum([0, *(len(part) + 1 for part in parts)])
 
     eight_bytes_from = np.ndarray(len(data) - _LANE + 1, "<u8", data, strides=(1,))
@@ -37,6 +49,16 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scramble(hashes), np.searchsorted(starts, text_starts)
 
 
+def _unspaced_cuts(data: np.ndarray) -> np.ndarray:
+    """The places inside runs of letters at which a character of a script without spaces starts or stops."""
+    starts = np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[starts] >= 0xF0)
+    points = code_points([data[ranges(starts, sizes)].tobytes().decode()])
+    is_unspaced = np.searchsorted(np.ravel([*_UNSPACED.values()]), points, side="right") % 2 == 1
+    cuts = np.concatenate([starts[is_unspaced], (starts + sizes)[is_unspaced]])
+    return cuts[(data[cuts - 1] != _SPACE) & (data[cuts] != _SPACE)]
+
+
 def _folded(text: bytes) -> np.ndarray:
     """The bytes with each character replaced by ``_fold``. Only those beyond ASCII are ever decoded."""
     ascii_table = "".join(_fold(chr(code)) for code in range(128)).encode() + bytes(range(128, 256))

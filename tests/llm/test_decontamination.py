@@ -51,6 +51,18 @@ def test_copies_are_found_anywhere_and_clean_rows_are_left_alone(spark):
     assert_same_rows(kept.select("doc_id", "text"), CLEAN + ODD_ROWS)
 
 
+def test_items_are_found_in_a_script_without_spaces(spark):
+    def ideographs(seed, length):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=length)))
+
+    item = ideographs("item", 60)
+    edited = item[:20] + ideographs("edit", 4) + item[25:]
+    planted = [(1000 + n, ideographs(n, 77) + text + ideographs(n + 2, 90)) for n, text in enumerate([item, edited])]
+    docs = documents(spark, [(n, ideographs(n, 400)) for n in range(100)] + planted)
+    leaks = decontamination.find_leaks(docs, benchmark(spark, [(1, item)]))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(1000, 1), (1001, 1)])
+
+
 def test_half_of_a_question_leaks_only_with_its_answer(spark):
     question = " ".join(f"term{n}" for n in range(30))
     half = " ".join(question.split()[:15])
