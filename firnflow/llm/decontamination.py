@@ -4,12 +4,15 @@ Every passage of every document is compared by cosine with the benchmark, in the
 only a candidate. It becomes a leak if the text around it shares a long enough common subsequence with the item,
 or a shorter one together with the item's answer. Words count by their IDF, so that the common words of a language
 do not add up to a match, and swapping them does not hide one.
+
+The cosine alone would lose leaks: a much-quoted item becomes a leading direction, which the space scales down. So
+every window that shares enough words with an item is a candidate too, whatever its cosine.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from firnflow.llm.batches import text_slices
 from firnflow.llm.documents import texts_of
 from firnflow.llm.latent_space import N_TERMS, PASSAGE_STRIDE, LatentSpace, Passages, fit_latent_space
+from firnflow.llm.shared_words import STEPS_PER_WINDOW, SharedWordIndex, Target
 from firnflow.scale.workspace import as_lookup, checkpointed
 
 BENCHMARK_BLOCK_CHARS = 8 << 20
@@ -126,6 +130,12 @@ def _numbered(terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return queries[:, None] * (N_TERMS + 1) + terms
 
 
+def _could_match(target: Target, window: np.ndarray) -> bool:
+    present = set(window.tolist())
+    unordered = sum(weight for word, weight in zip(target.words.tolist(), target.weights.tolist()) if word in present)
+    return round(unordered, 6) >= target.needed
+
+
 class _Match(NamedTuple):
     first_word: int
     last_word: int
@@ -148,24 +158,43 @@ class _Search:
         terms = self._items.terms_of(slice(None))
         self._norms = np.linalg.norm(space.idf[terms], axis=1)
         self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
+        least = min(thresholds.overlap, thresholds.overlap_with_answer)
+        self._targets = [self._target(self._items.words_of(item), least) for item in range(len(items))]
+        self._index = SharedWordIndex([target._replace(needed=thresholds.overlap) for target in self._targets])
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search and check the documents of a task."""
         for part in text_slices(batches):
             passages, found = Passages(part["text"]), []
-            for (text, item), hits in groupby(sorted(self._candidates(passages)), key=lambda hit: hit[:2]):
-                _, _, first_words, cosines = zip(*hits)
-                matches = self._matches(passages.words_of(text), item, first_words)
+            vectors = self._space.embed(passages)
+            for (text, item), starts in sorted(self._candidates(passages, vectors).items()):
+                matches = self._matches(passages.words_of(text), item, starts)
                 if best := max(matches, key=lambda match: (match.overlap, match.answer_found), default=None):
-                    found.append((text, item, *best, round(min(max(cosines), 1.0), 3)))
+                    found.append((text, item, *best, self._best_cosine(passages, vectors, text, item, best)))
             if found:
                 texts, items, *details = map(pa.array, zip(*found))
                 columns = [part["doc_id"].take(texts), part["text_hash"].take(texts), self._item_ids.take(items)]
                 yield pa.record_batch(columns + details, ["doc_id", "text_hash", "item_id", *_Match._fields, "cosine"])
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """The text, item, first word and cosine of every passage that is close to a passage of an item."""
-        vectors = self._space.embed(passages)
+    def _target(self, words: np.ndarray, needed: float) -> Target:
+        weights = self._space.weights_of(words)
+        return Target(words, weights / weights.sum(), needed)
+
+    def _candidates(self, passages: Passages, vectors: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """By text and item, the first words of the windows that share enough words or touch a close passage."""
+        windows = defaultdict(set)
+        for text, item, start in self._index.windows(passages):
+            windows[text, item].add(start)
+        for text, item, first in self._close_passages(passages, vectors):
+            step, stop = self._targets[item].step, first + 2 * PASSAGE_STRIDE
+            width = STEPS_PER_WINDOW * step
+            earliest = max(first - width + step, 0) // step * step
+            if _could_match(self._targets[item], passages.words_of(text)[earliest : stop + width]):
+                windows[text, item].update(range(earliest, stop, step))
+        return windows
+
+    def _close_passages(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of every passage that is close to a passage of an item."""
         for top in range(0, len(vectors), _ROWS_PER_PRODUCT):
             for left in range(0, len(self._vectors), _ROWS_PER_PRODUCT):
                 queries = slice(left, left + _ROWS_PER_PRODUCT)
@@ -174,7 +203,7 @@ class _Search:
                 is_real = self._confirmed(passages, top + rows, left + columns)
                 rows, columns = rows[is_real], columns[is_real]
                 hits = passages.text[top + rows], self._items.text[left + columns], passages.first_word[top + rows]
-                yield from zip(*(values.tolist() for values in (*hits, cosines[rows, columns])))
+                yield from zip(*(values.tolist() for values in hits))
 
     def _confirmed(self, passages: Passages, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Which hits share terms as well. In few dimensions, many passages come close by chance alone."""
@@ -187,36 +216,29 @@ class _Search:
             cosines[pairs] = (mass * is_shared).sum(axis=1) / np.sqrt(mass.sum(axis=1)) / self._norms[queries[pairs]]
         return cosines >= _CONFIRMING_SHARE * self._min_cosines[queries]
 
-    def _matches(self, words: np.ndarray, item: int, first_words: tuple[int, ...]) -> Iterator[_Match]:
-        """Check the windows that touch the candidate passages.
+    def _best_cosine(self, passages: Passages, vectors: np.ndarray, text: int, item: int, match: _Match) -> float:
+        """The largest cosine between a passage that touches the match's window and a passage of the item."""
+        rows = np.arange(*np.searchsorted(passages.text, [text, text + 1]))
+        firsts = passages.first_word[rows]
+        rows = rows[(firsts <= match.last_word) & (firsts + 2 * PASSAGE_STRIDE > match.first_word)]
+        queries = slice(*np.searchsorted(self._items.text, [item, item + 1]))
+        return round(min(float((vectors[rows] @ self._vectors[queries].T).max()), 1.0), 3)
+
+    def _matches(self, words: np.ndarray, item: int, starts: set[int]) -> Iterator[_Match]:
+        """Check the candidate windows.
 
         A window is twice as long as the item and they start half an item apart, so a paraphrase that has grown
         by half lies whole in one. The answer may stand in the window or in the passage after it.
         """
-        limits, wanted = self._thresholds, self._items.words_of(item)
-        weights = self._space.weights_of(wanted)
-        weights /= weights.sum()
-        weighted = list(zip(wanted.tolist(), weights.tolist()))
-
-        def could_match(window: np.ndarray) -> bool:
-            present = set(window.tolist())
-            unordered = sum(weight for word, weight in weighted if word in present)
-            return round(unordered, 6) >= min(limits.overlap, limits.overlap_with_answer)
-
-        step = (len(wanted) + 1) // 2
-        width, passage = 4 * step, 2 * PASSAGE_STRIDE
-        starts = set()
-        for first in first_words:
-            earliest = max(first - width + step, 0) // step * step
-            if could_match(words[earliest : first + passage + width]):
-                starts.update(range(earliest, first + passage, step))
-
+        limits, passage = self._thresholds, 2 * PASSAGE_STRIDE
         answer = self._answers.words_of(item)
-        answer = answer if len(answer) else wanted[-limits.closing_words :]
+        answer = answer if len(answer) else self._items.words_of(item)[-limits.closing_words :]
         for start in sorted(starts):
+            target = self._targets[item]
+            width = STEPS_PER_WINDOW * target.step
             window = words[start : start + width]
-            if could_match(window):
-                overlap = round(common_subsequence_weight(wanted, weights, window), 6)
+            if _could_match(target, window):
+                overlap = round(common_subsequence_weight(target.words, target.weights, window), 6)
                 answer_found = answer.tobytes() in words[start : start + width + passage + len(answer)].tobytes()
-                if overlap >= limits.overlap or answer_found and overlap >= limits.overlap_with_answer:
+                if overlap >= limits.overlap or answer_found and overlap >= target.needed:
                     yield _Match(start, start + len(window) - 1, overlap, answer_found)

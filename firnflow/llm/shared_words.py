@@ -1,0 +1,86 @@
+"""Finding every window of a text that holds a given share of a target's words, by prefix filtering.
+
+A common subsequence cannot outweigh the words that the two sides share in any order, so no window that has one
+of the needed weight is left out. A target's commonest words are not looked up, but taken to be in every window.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+from firnflow.llm.batches import owners, ranges, spans
+from firnflow.llm.latent_space import Passages
+
+STEPS_PER_WINDOW = 4
+
+# The share of the needed weight that is taken for granted. It trades lookups for candidates and changes no result.
+_GRANTED_SHARE = 0.5
+_HITS_PER_SUM = 250_000
+_ROUNDING = 1e-6
+
+
+class Target(NamedTuple):
+    """Word hashes, their weights, which sum to 1, and the least weight that a window must share with them."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    needed: float
+
+    @property
+    def step(self) -> int:
+        """How many words apart its windows start."""
+        return (len(self.words) + 1) // 2
+
+
+class SharedWordIndex:
+    """An entry for each of the rarer words of each target."""
+
+    def __init__(self, targets: list[Target]) -> None:
+        words, weights, lacking = [], [], []
+        for target in targets:
+            distinct, firsts, counts = np.unique(target.words, return_index=True, return_counts=True)
+            order = np.argsort(target.weights[firsts], kind="stable")
+            totals = (target.weights[firsts] * counts)[order]
+            is_granted = np.cumsum(totals) <= _GRANTED_SHARE * target.needed
+            words.append(distinct[order][~is_granted])
+            weights.append(totals[~is_granted])
+            lacking.append(target.needed - totals[is_granted].sum() - _ROUNDING)
+        self._word, vocabulary = pd.factorize(np.concatenate(words))
+        self._vocabulary, self._weight = pd.Index(vocabulary), np.concatenate(weights)
+        self._target = owners(np.array([*map(len, words)]))
+        self._lacking, self._steps = np.array(lacking), np.array([target.step for target in targets])
+
+    def windows(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """The text, target and first word of every window that may hold the weight that the target needs."""
+        codes = self._vocabulary.get_indexer(passages.words)
+        places = np.flatnonzero(codes >= 0)
+        texts = np.searchsorted(passages.offsets, places, side="right") - 1
+        order = np.argsort(codes[places], kind="stable")
+        counts = np.bincount(codes[places], minlength=len(self._vocabulary))
+        firsts, n_hits = (np.cumsum(counts) - counts)[self._word], counts[self._word]
+        for span in spans(np.bincount(self._target, n_hits).astype(np.int64), _HITS_PER_SUM):
+            entries = np.arange(*np.searchsorted(self._target, span))
+            hits = order[ranges(firsts[entries], n_hits[entries])]
+            entry = np.repeat(entries, n_hits[entries])
+            yield from self._heavy_windows(passages.offsets, entry, texts[hits], places[hits])
+
+    def _heavy_windows(
+        self, offsets: np.ndarray, entry: np.ndarray, text: np.ndarray, place: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """Add up hits that are sorted by entry and place. An entry counts once in a window."""
+        target = self._target[entry]
+        step = self._steps[target]
+        last = (place - offsets[text]) // step
+        first = np.maximum(last - STEPS_PER_WINDOW + 1, 0)
+        repeats = np.flatnonzero((entry[1:] == entry[:-1]) & (text[1:] == text[:-1])) + 1
+        first[repeats] = np.maximum(first[repeats], last[repeats - 1] + 1)
+        n_windows = last - first + 1
+        hit = owners(n_windows)
+        keys = (target * offsets[-1] + offsets[text])[hit] + ranges(first, n_windows) * step[hit]
+        window, keys = pd.factorize(keys)
+        is_heavy = np.bincount(window, self._weight[entry][hit]) >= self._lacking[keys // offsets[-1]]
+        targets, starts = np.divmod(keys[is_heavy], offsets[-1])
+        texts = np.searchsorted(offsets, starts, side="right") - 1
+        return zip(texts.tolist(), targets.tolist(), (starts - offsets[texts]).tolist())

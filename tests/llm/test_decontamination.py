@@ -33,6 +33,10 @@ def paraphrase(seed, text, rate):
     return " ".join(words)
 
 
+def sample_texts(spark, folder, table, key):
+    return [text.split() for _, text in sorted(rows_of(read_table(spark, str(folder), table).select(key, "text")))]
+
+
 def test_copies_are_found_anywhere_and_clean_rows_are_left_alone(spark):
     planted = [(1000 + n, embedded(n, ITEMS[n % 6].upper().replace(",", ";"))) for n in range(60)]
     planted += [(2000, prose(1, 30_000) + " " + ITEMS[2] + " " + ITEMS[1]), (-9, ITEMS[3]), *[(None, ITEMS[4])] * 2]
@@ -93,6 +97,22 @@ def test_the_index_recalls_the_paraphrases_that_checking_every_pair_finds(spark,
     assert found <= exhaustive and len(found) >= 0.95 * len(exhaustive)
 
 
+def test_an_item_that_a_third_of_the_documents_quote_is_found_in_all(spark, data_root):
+    hosts = sample_texts(spark, data_root / "sf0.1", "documents", "doc_id")
+    item = " ".join(min(sample_texts(spark, data_root / "sf0.1", "benchmark", "item_id"), key=len))
+    hosts = [words for words in hosts if len(words) <= 150]
+    quotes = {n: paraphrase(n, item, 0.2 * (n % 2)) for n in range(0, len(hosts), 3)}
+    rows = [(n, " ".join([*words[: n % 50], quotes.get(n, ""), *words[n % 50 :]])) for n, words in enumerate(hosts)]
+    docs, items = documents(spark, rows), benchmark(spark, [(1, item)])
+    space = latent_space.fit_latent_space(docs)
+    found, exhaustive = (
+        dict(rows_of(decontamination.find_leaks(docs, items, limits, space).select("doc_id", "overlap")))
+        for limits in (Thresholds(), Thresholds(cosine=-10))
+    )
+    assert all(found.get(n) == 1 for n, quote in quotes.items() if quote == item)
+    assert found == exhaustive
+
+
 def test_the_sample_corpus_is_flagged_exactly_where_it_quotes_the_benchmark(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = [" ".join(text.split()) for _, text in rows_of(read_table(spark, folder, "benchmark"))]
