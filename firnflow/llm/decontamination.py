@@ -5,8 +5,9 @@ only a candidate. It becomes a leak if the text around it shares a long enough c
 or a shorter one together with the item's answer. Words count by their IDF, so that the common words of a language
 do not add up to a match, and swapping them does not hide one.
 
-The cosine alone would lose leaks: a much-quoted item becomes a leading direction, which the space scales down. So
-every window that shares enough words with an item is a candidate too, whatever its cosine.
+The cosine alone would lose leaks: a much-quoted item becomes a leading direction, which the space scales down, and
+a heavy paraphrase lies far from its item. So every window that shares enough words with an item for either kind of
+leak is a candidate too, whatever its cosine, and the result is that of checking every window.
 """
 
 from collections import defaultdict
@@ -160,7 +161,7 @@ class _Search:
         self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
         least = min(thresholds.overlap, thresholds.overlap_with_answer)
         self._targets = [self._target(self._items.words_of(item), least) for item in range(len(items))]
-        self._index = SharedWordIndex([target._replace(needed=thresholds.overlap) for target in self._targets])
+        self._index = SharedWordIndex(self._targets)
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search and check the documents of a task."""

@@ -113,6 +113,25 @@ def test_an_item_that_a_third_of_the_documents_quote_is_found_in_all(spark, data
     assert found == exhaustive
 
 
+@pytest.mark.parametrize("rare", [False, True])
+def test_half_rewritten_items_that_keep_their_answer_are_all_found(spark, sample_folder, rare):
+    hosts = sample_texts(spark, sample_folder, "documents", "doc_id")
+    items = sample_texts(spark, sample_folder, "benchmark", "item_id")[:40]
+    rng, rows = random.Random(0), []
+    for n, (host, item) in enumerate(zip(hosts, itertools.cycle(items))):
+        words = list(item)
+        for at in rng.sample(range(len(words) - 3), len(words) // 2):
+            words[at] = f"new{n}x{at}" if rare else rng.choice(host)
+        rows.append((n, " ".join(host[:40] + words + host[40:])))
+    docs, items = documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items)))
+    space = latent_space.fit_latent_space(docs)
+    found, exhaustive = (
+        decontamination.find_leaks(docs, items, limits, space) for limits in (Thresholds(), Thresholds(cosine=-10))
+    )
+    assert exhaustive.where("overlap < 0.6").count() > len(rows) / 2
+    assert_same_rows(found, rows_of(exhaustive))
+
+
 def test_the_sample_corpus_is_flagged_exactly_where_it_quotes_the_benchmark(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = [" ".join(text.split()) for _, text in rows_of(read_table(spark, folder, "benchmark"))]
