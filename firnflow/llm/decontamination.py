@@ -3,7 +3,7 @@
 Every passage of every document is compared by cosine with the benchmark, in the corpus's latent space. A hit is
 only a candidate. It becomes a leak if the text around it shares a long enough common subsequence with the item,
 or a shorter one together with the item's answer. Words count by their IDF, so that the common words of a language
-do not add up to a match, and swapping them does not hide one.
+do not add up to a match, and swapping them does not hide one. Each passage of a long item can leak by itself.
 
 The cosine alone would lose leaks: a much-quoted item becomes a leading direction, which the space scales down, and
 a heavy paraphrase lies far from its item. So every window that shares enough words with an item for either kind of
@@ -31,6 +31,7 @@ from firnflow.scale.workspace import as_lookup, checkpointed
 BENCHMARK_BLOCK_CHARS = 8 << 20
 
 _ITEM_OVERHEAD_CHARS = 256
+_ITEM_STRIDE = 2 * PASSAGE_STRIDE
 _ROWS_PER_PRODUCT = 1_024
 _PAIRS_PER_RESCORING = 32_768
 # The share of the cosine threshold that a hit must still reach in the unreduced TF-IDF space.
@@ -62,6 +63,7 @@ def find_leaks(
 
     Returns ``doc_id`` and ``text_hash``, which tells rows of one id apart; ``item_id``; the ``first_word`` and
     ``last_word`` of the window that holds the leak; its ``overlap``, ``answer_found`` and best ``cosine``.
+    The overlap is a share of the whole item or, if that is larger, of one 64-word passage of a longer item.
     Null and wordless texts match nothing, on either side. Null and repeated ids are passed through.
 
     Args:
@@ -131,6 +133,13 @@ def _numbered(terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return queries[:, None] * (N_TERMS + 1) + terms
 
 
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """The passages of an item that has several. The last reaches back, so that a short tail is no easy match."""
+    last = len(words) - 2 * _ITEM_STRIDE
+    starts = [*range(0, last, _ITEM_STRIDE), last] if last > 0 else []
+    return [words[start : start + 2 * _ITEM_STRIDE] for start in starts]
+
+
 def _could_match(target: Target, window: np.ndarray) -> bool:
     present = set(window.tolist())
     unordered = sum(weight for word, weight in zip(target.words.tolist(), target.weights.tolist()) if word in present)
@@ -150,7 +159,7 @@ class _Search:
     def __init__(self, items: list[Row], space: LatentSpace, thresholds: Thresholds) -> None:
         self._space, self._thresholds = space, thresholds
         self._item_ids = pa.array([item.item_id for item in items], pa.int64())
-        self._items = Passages(pa.array([item.text for item in items]), 2 * PASSAGE_STRIDE)
+        self._items = Passages(pa.array([item.text for item in items]), _ITEM_STRIDE)
         self._answers = Passages(pa.array([item.answer for item in items]))
         self._vectors = space.embed(self._items)
         # A very short item fills little of a passage, which lowers the cosine even of an exact copy.
@@ -161,6 +170,10 @@ class _Search:
         self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
         least = min(thresholds.overlap, thresholds.overlap_with_answer)
         self._targets = [self._target(self._items.words_of(item), least) for item in range(len(items))]
+        # The answer belongs to the whole item, so it does not lower what a part needs.
+        parts = [(item, part) for item, target in enumerate(self._targets) for part in _parts(target.words)]
+        self._targets += [self._target(part, thresholds.overlap) for _, part in parts]
+        self._item_of = [*range(len(items)), *(item for item, _ in parts)]
         self._index = SharedWordIndex(self._targets)
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +181,8 @@ class _Search:
         for part in text_slices(batches):
             passages, found = Passages(part["text"]), []
             vectors = self._space.embed(passages)
-            for (text, item), starts in sorted(self._candidates(passages, vectors).items()):
-                matches = self._matches(passages.words_of(text), item, starts)
+            for (text, item), windows in sorted(self._candidates(passages, vectors).items()):
+                matches = self._matches(passages.words_of(text), item, windows)
                 if best := max(matches, key=lambda match: (match.overlap, match.answer_found), default=None):
                     found.append((text, item, *best, self._best_cosine(passages, vectors, text, item, best)))
             if found:
@@ -181,17 +194,17 @@ class _Search:
         weights = self._space.weights_of(words)
         return Target(words, weights / weights.sum(), needed)
 
-    def _candidates(self, passages: Passages, vectors: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the first words of the windows that share enough words or touch a close passage."""
+    def _candidates(self, passages: Passages, vectors: np.ndarray) -> dict[tuple[int, int], set[tuple[int, int]]]:
+        """By text and item, the target and start of each window that shares enough words or touches a close passage."""
         windows = defaultdict(set)
-        for text, item, start in self._index.windows(passages):
-            windows[text, item].add(start)
+        for text, target, start in self._index.windows(passages):
+            windows[text, self._item_of[target]].add((target, start))
         for text, item, first in self._close_passages(passages, vectors):
             step, stop = self._targets[item].step, first + 2 * PASSAGE_STRIDE
             width = STEPS_PER_WINDOW * step
             earliest = max(first - width + step, 0) // step * step
             if _could_match(self._targets[item], passages.words_of(text)[earliest : stop + width]):
-                windows[text, item].update(range(earliest, stop, step))
+                windows[text, item].update((item, start) for start in range(earliest, stop, step))
         return windows
 
     def _close_passages(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -225,17 +238,17 @@ class _Search:
         queries = slice(*np.searchsorted(self._items.text, [item, item + 1]))
         return round(min(float((vectors[rows] @ self._vectors[queries].T).max()), 1.0), 3)
 
-    def _matches(self, words: np.ndarray, item: int, starts: set[int]) -> Iterator[_Match]:
+    def _matches(self, words: np.ndarray, item: int, windows: set[tuple[int, int]]) -> Iterator[_Match]:
         """Check the candidate windows.
 
-        A window is twice as long as the item and they start half an item apart, so a paraphrase that has grown
+        A window is twice as long as its target and they start half a target apart, so a paraphrase that has grown
         by half lies whole in one. The answer may stand in the window or in the passage after it.
         """
         limits, passage = self._thresholds, 2 * PASSAGE_STRIDE
         answer = self._answers.words_of(item)
         answer = answer if len(answer) else self._items.words_of(item)[-limits.closing_words :]
-        for start in sorted(starts):
-            target = self._targets[item]
+        for number, start in sorted(windows):
+            target = self._targets[number]
             width = STEPS_PER_WINDOW * target.step
             window = words[start : start + width]
             if _could_match(target, window):

@@ -132,6 +132,16 @@ def test_half_rewritten_items_that_keep_their_answer_are_all_found(spark, sample
     assert_same_rows(found, rows_of(exhaustive))
 
 
+def test_a_part_of_a_long_item_leaks_by_itself(spark):
+    words = ITEMS[5].split()
+    copied = [" ".join(part) for part in (words[:150], words[110:174], words[-64:])]
+    copied.append(paraphrase(1, " ".join(words[100:200]), 0.2))
+    too_short = [" ".join(part) for part in (words[:15], words[-28:])]
+    docs = documents(spark, CLEAN + [(1000 + n, embedded(n, part)) for n, part in enumerate(copied + too_short)])
+    leaks = decontamination.find_leaks(docs, benchmark(spark, ITEMS.items()))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(1000 + n, 5) for n in range(len(copied))])
+
+
 def test_the_sample_corpus_is_flagged_exactly_where_it_quotes_the_benchmark(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = [" ".join(text.split()) for _, text in rows_of(read_table(spark, folder, "benchmark"))]
