@@ -6,6 +6,7 @@ A text is the sum of its trigrams' vectors, a language is such a sum over its tr
 compared by cosine. The model is one vector per language, whatever the size of the corpus.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,10 @@ DIMENSIONS = 2_048
 MAX_LANGUAGES = 2_000
 # Unrelated vectors have a cosine of zero, give or take one over the root of their length.
 SIGNIFICANT_DEVIATIONS = 3
+# A text is foreign if it scores under this share of its language's median, and this many quartile ranges below it.
+FOREIGN_SHARE = 0.6
+FOREIGN_SPREADS = 3
+MIN_TEXTS_PER_LENGTH = 8
 
 _GAP = ord(" ")
 _LETTER_BITS = 21
@@ -93,15 +98,19 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The rows, with all their columns, whose text is closer to a learned language than chance would bring it.
+def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, labelled: DataFrame | None = None) -> DataFrame:
+    """The rows, with all their columns, whose text scores like the nearest language's own texts of its length.
 
-    With no learned language there is nothing to judge by, and every text that has a letter stays.
+    Any two languages of one alphabet share trigrams, so being closer than chance is not enough. The cut-offs come
+    from the ``lang`` and ``text`` of all ``labelled`` rows, by default the documents themselves. Only a language
+    with too few of them is judged by chance alone. With no learned language there is nothing to judge by, and
+    every text that has a letter stays.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    chance = SIGNIFICANT_DEVIATIONS / profiles.prototypes.shape[1] ** 0.5
-    return docs.where(profiles.predict(F.col("text"))["score"] >= chance)
+    labelled = docs if labelled is None else labelled
+    cutoffs = _learn_cutoffs(labelled, profiles) if "lang" in labelled.columns else {}
+    return docs.where(per_text(partial(_is_known, profiles=profiles, cutoffs=cutoffs), "boolean", F.col("text")))
 
 
 def letter_vectors(letters: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
@@ -111,6 +120,44 @@ def letter_vectors(letters: np.ndarray, dimensions: int, seed: int) -> np.ndarra
     return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * 2 - 1
 
 
+def _learn_cutoffs(labelled: DataFrame, profiles: LanguageProfiles) -> dict[str, np.ndarray]:
+    """For each language, a row of rising numbers of letters, one per doubling, and a row of their least scores."""
+    result_type = "struct<lang_pred: string, score: double, n_letters: long>"
+    scored = per_text(partial(_scored, profiles=profiles), result_type, F.col("text"))
+    scores = labelled.select("lang", "text").dropna().select("lang", scored.alias("scored")).select("lang", "scored.*")
+    # Rounding bounds the distinct values that the exact quartiles have to hold.
+    own = F.when(F.col("lang") == F.col("lang_pred"), F.round("score", 3))
+    bands = scores.groupBy("lang", F.floor(F.log2("n_letters")).alias("band")).agg(
+        F.count(own).alias("n_texts"),
+        F.avg(F.when(own.isNotNull(), F.col("n_letters"))).alias("n_letters"),
+        F.percentile(own, [0.25, 0.5, 0.75]).alias("quartiles"),
+    )
+    points = defaultdict(list)
+    for band in bands.where(F.col("n_texts") >= MIN_TEXTS_PER_LENGTH).collect():
+        low, median, high = band.quartiles
+        points[band.lang].append((band.n_letters, min(FOREIGN_SHARE * median, median - FOREIGN_SPREADS * (high - low))))
+    return {language: np.array(sorted(pairs)).T for language, pairs in points.items()}
+
+
+def _scored(texts: pa.Array, profiles: LanguageProfiles) -> pa.Array:
+    padded = [f"{text} " for text in texts.to_pylist()]
+    starts = np.cumsum([0, *map(len, padded[:-1])])
+    n_letters = np.add.reduceat(map_characters(code_points(padded), str.isalpha), starts, dtype=np.int64)
+    columns = [*profiles._predict(texts).flatten(), n_letters]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_letters"])
+
+
+def _is_known(texts: pa.Array, profiles: LanguageProfiles, cutoffs: dict[str, np.ndarray]) -> pa.Array:
+    nearest, scores, n_letters = map(np.asarray, _scored(texts, profiles).flatten())
+    is_known = scores >= SIGNIFICANT_DEVIATIONS / profiles.prototypes.shape[1] ** 0.5
+    for language in cutoffs.keys() & set(nearest):
+        (lengths, least), rows = cutoffs[language], nearest == language
+        # Below the shortest labelled texts, a score falls at most with the root of the length.
+        shrinkage = np.sqrt(np.minimum(n_letters[rows] / lengths[0], 1))
+        is_known[rows] &= scores[rows] >= np.interp(n_letters[rows], lengths, least) * shrinkage
+    return pa.array(is_known)
+
+
 def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Arrays of a text, a trigram packed into a long and its count there, with equal trigrams together.
 

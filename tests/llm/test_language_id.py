@@ -1,5 +1,8 @@
 """Language profiles against binding and bundling letter by letter, and on held-out documents."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 
@@ -62,6 +65,20 @@ def test_the_filter_keeps_known_languages_and_all_columns(spark, profiles):
     assert_same_rows(kept.select("doc_id"), [(4,), (None,)])
 
 
+def test_the_filter_drops_an_unlearned_language_of_the_same_alphabet(spark):
+    # The foreign language and the random letters are made up for the test.
+    def words(seed, pieces):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(60 + 10 * seed))
+
+    syllables = ["ta", "ne", "gor", "vi", "sha", "bu", "wen", "ol", "dri", "ce", "fo", "ith"]
+    foreign = [(-1, words(n, pieces), None) for n in range(30) for pieces in (syllables, string.ascii_lowercase)]
+    unlabelled = [(100 + n, prose(-n, n, language), None) for n in (4, 10, 40, 200, 5000) for language in SYLLABLES]
+    docs = documents(spark, TRAINING + unlabelled + foreign)
+    kept = language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
+    assert_same_rows(kept.select("doc_id", "text", "lang"), TRAINING + unlabelled)
+
+
 def test_without_training_data_nothing_is_determined(spark, profiles):
     blank, docs = language_id.learn_profiles(documents(spark, [])), documents(spark, [(1, "text"), (2, "42")])
     assert_same_rows(language_id.identify_languages(docs, blank), [(1, "und", 0.0), (2, "und", 0.0)])
