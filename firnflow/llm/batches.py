@@ -1,5 +1,6 @@
 """Working on many texts at once inside a task, with memory bounded by a slice of text or the longest document."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,6 +21,16 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(groups, prepend=-1)).tolist(), len(sizes)])
 
 
+def cuts(text: str | bytes, boundary: re.Pattern, size: int) -> Iterator[tuple[int, int]]:
+    """Cut a text into ``(start, stop)`` windows, each of which ends at the first boundary beyond the size."""
+    start = 0
+    while start < len(text):
+        found = boundary.search(text, start + size)
+        stop = found.start() if found else len(text)
+        yield start, stop
+        start = stop
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about ``max_bytes`` of their non-null ``text`` column."""
     for batch in batches:
