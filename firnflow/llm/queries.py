@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.llm import (
+    collocations,
     decontamination,
     katz,
     language_id,
     licenses,
     merge_dropout,
     quality,
+    secret_scan,
     simhash,
+    spelling,
     token_counts,
     top_k,
     url_filter,
 )
+from firnflow.llm.secret_candidates import RULE_KINDS
 from firnflow.sources.tables import read_table
 
 CONTEXT_TOKENS = 2_048
+PHRASES_PER_LANGUAGE = 2_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
@@ -113,6 +118,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.classify_quality(docs, quality.train_quality_model(docs))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, with the counts of the phrase, its two parts and all words."""
+    scored = collocations.score_collocations(collocations.count_phrases(read_table(spark, folder, "documents")))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    best = collocations.top_collocations(scored, PHRASES_PER_LANGUAGE)
+    return best.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest of the rules' matches, and the spans of all findings."""
+    docs = read_table(spark, folder, "documents")
+    model = secret_scan.train_secret_model(secret_scan.label_evident_findings(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each longer word of the documents, with the far more frequent spelling that it is a variant of, if any."""
+    occurrences = spelling.word_occurrences(read_table(spark, folder, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into the fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -57,3 +58,10 @@ def documents(spark, rows, partitions=3):
 
 def with_clashing_columns(rows):
     return rows.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+
+
+def rows_by_sql(statement, folder):
+    """What a DuckDB statement gives for the documents in a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create("documents")
+        return connection.sql(statement).fetchall()
