@@ -2,7 +2,9 @@
 
 Overlapping heuristics vote on every document. Expectation-maximisation over the corpus's vote patterns estimates
 how accurate each one is. The resulting soft labels train a logistic scorer on hashed words and word shapes, which
-gives the final verdict and also judges texts on which the heuristics abstain or disagree.
+gives the final verdict and also judges texts on which the heuristics abstain or disagree. It further sees how far each
+heuristic's signal lies on the junk side. That counts against a text until the training says otherwise, so a kind of
+junk that is too rare to be in the sample does not pass.
 """
 
 import logging
@@ -21,17 +23,22 @@ from pyspark.sql import functions as F
 from firnflow.llm.batches import code_points, hash_strings, map_characters, owners, per_text, scramble, split_words
 from firnflow.llm.documents import texts_of
 from firnflow.llm.weak_labels import ABSTAIN, GOOD, JUNK, LabelModel, fit_label_model, sigmoid
+from firnflow.llm.word_hashes import in_unspaced_script
 
 MIN_SCORE = 0.5
 MAX_TRAINING_DOCS = 8_192
-MAX_LABELLERS = 11
+MAX_LABELLERS = 12
 WORD_BUCKETS = 1_024
 SHAPE_BUCKETS = 4_096
 RIDGE = 0.1
+PRIOR_WEIGHT_OF_EXCESS = -8.0
 TOLERANCE = 1e-3
 MAX_NEWTON_STEPS = 50
 
-_N_FEATURES = WORD_BUCKETS + SHAPE_BUCKETS
+_N_HASHED = WORD_BUCKETS + SHAPE_BUCKETS
+_N_FEATURES = _N_HASHED + MAX_LABELLERS
+_MAX_EXCESS = 1.5
+_LONG_WORD_CHARS = 100
 _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _SYMBOL = range(6)
 # Punctuation of the major scripts. The full-width marks are written without a space after them.
 _STOPS = ".!?…։؟۔।॥።。！？"
@@ -54,9 +61,16 @@ class Labeller(NamedTuple):
 
     def votes(self, signals: dict[str, np.ndarray]) -> np.ndarray:
         """The vote on each text. Texts with too few words to tell get none."""
+        position = self._position(signals)
+        return np.select([position >= 1, position <= 0], [GOOD, JUNK], ABSTAIN)
+
+    def excess(self, signals: dict[str, np.ndarray]) -> np.ndarray:
+        """How far each text lies on the junk side of the middle between the two limits, in units of their distance."""
+        return np.clip(0.5 - self._position(signals), 0, _MAX_EXCESS)
+
+    def _position(self, signals: dict[str, np.ndarray]) -> np.ndarray:
         position = (signals[self.signal] - self.junk) / (self.good - self.junk)
-        is_too_short = signals["words"] < self.min_words
-        return np.select([is_too_short, position >= 1, position <= 0], [ABSTAIN, GOOD, JUNK], ABSTAIN)
+        return np.where(signals["words"] < self.min_words, 0.5, position)
 
 
 LABELLERS = (
@@ -68,6 +82,10 @@ LABELLERS = (
     Labeller("distinct_pair_share", good=0.8, junk=0.4, min_words=10),
     Labeller("top_word_share", good=0.15, junk=0.3, min_words=20),
     Labeller("sentences_per_word", good=0.03, junk=0.01, min_words=50),
+    # These look at characters, so they judge a long text however few spaces it has.
+    Labeller("compressed_share", good=0.3, junk=0.15, min_words=1),
+    Labeller("long_word_share", good=0.2, junk=0.6, min_words=1),
+    Labeller("chars_per_word", good=20, junk=60, min_words=1),
 )
 
 
@@ -85,7 +103,7 @@ class QualityModel:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         measured = _Texts(texts)
-        rows, buckets, values = measured.features()
+        rows, buckets, values = measured.features(self.labellers)
         log_odds = np.bincount(rows, values * self.weights[buckets], len(texts))
         return pa.array(np.where(measured.counts, sigmoid(log_odds), 0.0))
 
@@ -109,8 +127,8 @@ def train_quality_model(
     label_model = fit_label_model(_votes_in(patterns["pattern"], len(labellers)), counts)
 
     drawn = drawn.where((F.col("draw") / 2.0**64 + 0.5) * int(counts.sum()) <= max_training_docs)
-    sample = drawn.select("draw", pattern, per_text(_feature_lists, _FEATURES, text).alias("features"))
-    sample = sample.select("draw", "pattern", "features.*").dropDuplicates(["draw"])
+    features = per_text(partial(_feature_lists, labellers=labellers), _FEATURES, text).alias("features")
+    sample = drawn.select("draw", pattern, features).select("draw", "pattern", "features.*").dropDuplicates(["draw"])
     sample = sample.orderBy("draw").limit(max_training_docs).toArrow()
     weights = _logistic_regression(
         owners(pc.list_value_length(sample["buckets"]).to_numpy()),
@@ -122,7 +140,10 @@ def train_quality_model(
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """One row per input row: ``doc_id``, which may be null or repeated, its ``score`` and whether to ``keep`` it."""
+    """One row per input row: ``doc_id``, which may be null or repeated, its ``score`` and whether to ``keep`` it.
+
+    Null and wordless texts score 0, an empty table gives no rows, and other columns are ignored whatever their names.
+    """
     scored = texts_of(docs).select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("keep", F.col("score") >= min_score)
 
@@ -143,9 +164,14 @@ class _Texts:
         self.stutters = self.follows & (self.codes == np.roll(self.codes, 1))
 
         lengths = pc.utf8_length(self.vocabulary).to_numpy()
-        kinds = map_characters(code_points(self.vocabulary.to_numpy(zero_copy_only=False)), _kind_of)
+        points = code_points(self.vocabulary.to_numpy(zero_copy_only=False))
+        kinds = map_characters(points, _kind_of)
         self.kinds = np.bincount(kinds * len(lengths) + owners(lengths), minlength=6 * len(lengths)).reshape(6, -1)
-        self.last_kind = kinds[np.cumsum(lengths) - 1]
+        # Where words have no spaces between them, a space ends a clause, and a long run is nothing odd.
+        ends, is_unspaced = np.cumsum(lengths) - 1, in_unspaced_script(points)
+        self.ends_sentence = (kinds[ends] == _STOP) | is_unspaced[ends]
+        self.spaced_chars = lengths - np.add.reduceat(is_unspaced, ends + 1 - lengths, dtype=np.int64)
+        self.compressed_share = np.array([_compressed_share(text.as_buffer()) for text in texts])
 
     def signals(self) -> dict[str, np.ndarray]:
         """What the labellers vote on."""
@@ -158,26 +184,30 @@ class _Texts:
         def total(per_word: np.ndarray) -> np.ndarray:
             return np.bincount(text, per_word[word] * times, len(words))
 
-        top = np.zeros(len(words), np.int64)
+        top, characters = np.zeros(len(words), np.int64), np.maximum(total(kinds.sum(axis=0)), 1)
         np.maximum.at(top, text, times)
         pairs = np.roll(self.codes, 1).astype(np.int64) * len(self.vocabulary) + self.codes
         paired = _tally(self.text[self.follows], pairs[self.follows], len(self.vocabulary) ** 2)[0]
         return {
             "words": self.counts,
             "symbols_per_word": total(kinds[_SYMBOL]) / words,
-            "alphanumeric_share": total(alphanumerics) / np.maximum(total(kinds.sum(axis=0)), 1),
+            "alphanumeric_share": total(alphanumerics) / characters,
             "capital_share": total(kinds[_UPPER]) / np.maximum(total(letters), 1),
             "plain_word_share": np.bincount(self.text, is_plain[self.codes] & ~self.stutters, len(words)) / words,
             "stutter_share": np.bincount(self.text[self.stutters], minlength=len(words)) / words,
             "distinct_pair_share": np.bincount(paired, minlength=len(words)) / np.maximum(words - 1, 1),
             "top_word_share": top / words,
-            "sentences_per_word": total(is_plain & (self.last_kind == _STOP)) / words,
+            "sentences_per_word": total(is_plain & self.ends_sentence) / words,
+            "compressed_share": self.compressed_share,
+            "long_word_share": total(self.spaced_chars * (self.spaced_chars > _LONG_WORD_CHARS)) / characters,
+            "chars_per_word": total(self.spaced_chars) / words,
         }
 
-    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def features(self, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix as arrays of text, bucket and value, the root of the bucket's count per word.
 
-        A word falls into three buckets: for itself, for its shape, and for that shape after the one before.
+        A word falls into three buckets: for itself, for its shape, and for that shape after the one before. The
+        last buckets hold each labeller's excess.
         """
         shapes = 3 ** np.arange(6) @ np.minimum(self.kinds, 2)
         shapes = 2 * shapes[self.codes] + self.stutters
@@ -185,7 +215,17 @@ class _Texts:
         words = (hash_strings(self.vocabulary) % WORD_BUCKETS + SHAPE_BUCKETS)[self.codes]
         buckets = np.concatenate([words, scramble(np.concatenate([shapes, shape_pairs])) % SHAPE_BUCKETS])
         text, bucket, times = _tally(np.tile(self.text, 3), buckets.view(np.int64), _N_FEATURES)
-        return text, bucket, np.sqrt(times / self.counts[text]).astype(np.float32)
+        signals = self.signals()
+        excess = np.column_stack([labeller.excess(signals) for labeller in labellers])
+        opposed, labeller = np.nonzero(excess)
+        hashed = text, bucket, np.sqrt(times / self.counts[text]).astype(np.float32)
+        places, added = np.searchsorted(text, opposed), (opposed, _N_HASHED + labeller, excess[opposed, labeller])
+        return tuple(np.insert(column, places, more) for column, more in zip(hashed, added))
+
+
+def _compressed_share(text: pa.Buffer) -> float:
+    """This codec only removes repeats, so the share does not depend on how many letters an alphabet has."""
+    return pa.compress(text, "lz4_raw").size / max(text.size, 1)
 
 
 def _kind_of(char: str) -> int:
@@ -216,15 +256,15 @@ def _votes_in(patterns: pa.ChunkedArray, n_labellers: int) -> np.ndarray:
     return patterns.to_numpy()[:, None] // 3 ** np.arange(n_labellers) % 3
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    rows, buckets, values = _Texts(texts).features()
+def _feature_lists(texts: pa.Array, labellers: Sequence[Labeller]) -> pa.Array:
+    rows, buckets, values = _Texts(texts).features(labellers)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     lists = [pa.ListArray.from_arrays(offsets, column) for column in (buckets.astype(np.int16), values)]
     return pa.StructArray.from_arrays(lists, ["buckets", "values"])
 
 
 def _logistic_regression(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Minimise the cross-entropy to soft targets plus a ridge penalty, by Newton steps on a sparse matrix."""
+    """Minimise the cross-entropy to soft targets plus a ridge around the prior, by Newton steps on a sparse matrix."""
 
     def forward(weights: np.ndarray) -> np.ndarray:
         return np.bincount(rows, values * weights[buckets], len(targets))
@@ -235,13 +275,22 @@ def _logistic_regression(rows: np.ndarray, buckets: np.ndarray, values: np.ndarr
     def curvature(direction: np.ndarray, variances: np.ndarray) -> np.ndarray:
         return backward(variances * forward(direction)) + RIDGE * direction
 
-    weights = np.zeros(_N_FEATURES)
+    prior = PRIOR_WEIGHT_OF_EXCESS * (np.arange(_N_FEATURES) >= _N_HASHED)
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = forward(weights)
+        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + RIDGE / 2 * ((weights - prior) ** 2).sum()
+
+    weights = prior.copy()
     for _ in range(MAX_NEWTON_STEPS):
         predicted = sigmoid(forward(weights))
-        gradient = backward(predicted - targets) + RIDGE * weights
+        gradient = backward(predicted - targets) + RIDGE * (weights - prior)
         if np.abs(gradient).max() < TOLERANCE:
             return weights
-        weights -= _solve_roughly(partial(curvature, variances=predicted * (1 - predicted)), gradient)
+        step, before = _solve_roughly(partial(curvature, variances=predicted * (1 - predicted)), gradient), loss(weights)
+        while loss(weights - step) > before:
+            step /= 2
+        weights -= step
     _log.warning("The quality scorer did not settle in %d steps", MAX_NEWTON_STEPS)
     return weights
 

@@ -9,8 +9,11 @@ JUNK, ABSTAIN, GOOD = 0, 1, 2
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 2_000
 
-# Imagined votes (junk, abstain, good) of every labeller on junk and on good text, which keep the odds finite.
-_PRIOR_VOTES = np.array([[2.0, 1.0, 1.0], [1.0, 1.0, 2.0]])
+# What is expected of a labeller that votes (junk, abstain, good), on junk and on good text. Junk fails only some of
+# the heuristics, and good text hardly any. This pins down what the two classes mean, also in a corpus without junk.
+PRIOR_VOTES = np.array([[0.5, 0.0, 0.5], [0.01, 0.0, 0.99]])
+# The prior weighs as much as this share of the texts and so many more.
+PRIOR_SHARE, PRIOR_TEXTS = 0.003, 4
 
 _log = logging.getLogger(__name__)
 
@@ -29,25 +32,23 @@ class LabelModel:
         return (joint[0, :, JUNK] + joint[1, :, GOOD]) / joint[:, :, [JUNK, GOOD]].sum(axis=(0, 2))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance that each row of votes was cast on good text.
-
-        A text that nobody objects to is good, and one with only objections is junk. That pins down what the two
-        classes mean: without it, a corpus that has no junk would be split into two kinds of good text.
-        """
+        """The chance that each row of votes was cast on good text. An abstention says nothing either way."""
         evidence = np.log(self.confusion[1] / self.confusion[0])[np.arange(votes.shape[1]), votes].sum(axis=1)
-        contested = sigmoid(evidence + np.log(self.shares[1] / self.shares[0]))
-        return np.select([~(votes == JUNK).any(axis=1), ~(votes == GOOD).any(axis=1)], [1.0, 0.0], contested)
+        return sigmoid(evidence + np.log(self.shares[1] / self.shares[0]))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Run expectation-maximisation on the distinct rows of votes and the number of texts that got each."""
-    cast = np.eye(3)[votes]
+    cast, prior = np.eye(3)[votes], PRIOR_VOTES[:, None] * (PRIOR_SHARE * counts.sum() + PRIOR_TEXTS)
+    abstaining = (counts @ (votes == ABSTAIN) + 1) / (counts.sum() + 2)
     # Starting with all twice-opposed text as junk keeps one very common kind of junk from making the rest look good.
     good = np.maximum(1 - (votes == JUNK).sum(axis=1) / 2, 0)
     for _ in range(MAX_ITERATIONS):
         weights = np.stack([1 - good, good]) * counts
-        tallies = np.einsum("tr,rlv->tlv", weights, cast) + _PRIOR_VOTES[:, None]
-        model = LabelModel((weights.sum(axis=1) + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
+        tallies = np.einsum("tr,rlv->tlv", weights, cast) * (PRIOR_VOTES[:, None] > 0) + prior
+        confusion = tallies / tallies.sum(axis=2, keepdims=True) * (1 - abstaining)[:, None]
+        confusion[:, :, ABSTAIN] = abstaining
+        model = LabelModel((weights.sum(axis=1) + 1) / (counts.sum() + 2), confusion)
         previous, good = good, model.posterior(votes)
         if np.abs(good - previous).max(initial=0) < TOLERANCE:
             return model

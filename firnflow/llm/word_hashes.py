@@ -49,12 +49,17 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scramble(hashes), np.searchsorted(starts, text_starts)
 
 
+def in_unspaced_script(points: np.ndarray) -> np.ndarray:
+    """Whether each code point belongs to a script that is written without spaces between words."""
+    return np.searchsorted(np.ravel([*_UNSPACED.values()]), points, side="right") % 2 == 1
+
+
 def _unspaced_cuts(data: np.ndarray) -> np.ndarray:
     """The places inside runs of letters at which a character of a script without spaces starts or stops."""
     starts = np.flatnonzero(data >= 0xE0)
     sizes = 3 + (data[starts] >= 0xF0)
     points = code_points([data[ranges(starts, sizes)].tobytes().decode()])
-    is_unspaced = np.searchsorted(np.ravel([*_UNSPACED.values()]), points, side="right") % 2 == 1
+    is_unspaced = in_unspaced_script(points)
     cuts = np.concatenate([starts[is_unspaced], (starts + sizes)[is_unspaced]])
     return cuts[(data[cuts - 1] != _SPACE) & (data[cuts] != _SPACE)]
 

@@ -1,5 +1,8 @@
 """The label model on simulated labellers, and the classifier on made-up junk and on labels that it never saw."""
 
+import math
+import random
+
 import numpy as np
 import pytest
 
@@ -47,6 +50,35 @@ def test_accuracies_are_recovered_from_votes_alone_and_beat_the_majority(simulat
     assert np.mean((fitted.posterior(votes) > 0.5) == is_good) > np.mean(by_majority == is_good) + 0.01
 
 
+def test_the_label_model_is_a_fixed_point_of_one_plain_step(simulated):
+    votes = simulated[2][:300]
+    fitted = weak_labels.fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    chances, imagined = fitted.posterior(votes), weak_labels.PRIOR_SHARE * 300 + weak_labels.PRIOR_TEXTS
+
+    def joint(row, weights, prior):
+        rates = (
+            (weights[cast == vote].sum() + imagined * prior[vote]) / (weights[cast != ABSTAIN].sum() + imagined)
+            for cast, vote in zip(votes.T, row)
+            if vote != ABSTAIN
+        )
+        return (weights.sum() + 1) * math.prod(rates)
+
+    for row, chance in zip(votes, chances):
+        as_junk, as_good = (joint(row, *own) for own in zip((1 - chances, chances), weak_labels.PRIOR_VOTES))
+        assert 0 < chance == pytest.approx(as_good / (as_junk + as_good), abs=1e-6)
+
+
+def test_the_scorer_has_the_weights_of_plain_gradient_descent():
+    rng = np.random.default_rng(2)
+    matrix, targets, columns = rng.random((40, 6)), rng.random(40), np.arange(6) + quality._N_HASHED - 4
+    weights = prior = quality.PRIOR_WEIGHT_OF_EXCESS * (columns >= quality._N_HASHED)
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-matrix @ weights)) - targets
+        weights = weights - 0.02 * (matrix.T @ errors + quality.RIDGE * (weights - prior))
+    fitted = quality._logistic_regression(np.repeat(np.arange(40), 6), np.tile(columns, 40), matrix.ravel(), targets)
+    assert fitted[columns] == pytest.approx(weights, abs=0.01)
+
+
 def test_a_fit_that_does_not_settle_says_so(simulated, monkeypatch, caplog):
     monkeypatch.setattr(weak_labels, "MAX_ITERATIONS", 1)
     weak_labels.fit_label_model(*np.unique(simulated[2], axis=0, return_counts=True))
@@ -60,6 +92,15 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     assert_same_rows(kept.select("doc_id"), [(n,) for n in range(1002, 1120, 3)])
 
 
+@pytest.mark.parametrize("is_seen", [False, True])
+def test_junk_without_spaces_and_repeated_phrases_go_whether_trained_on_or_not(spark, model, is_seen):
+    texts = ["a" * 100_000, random.Random(0).randbytes(20_000).hex(), "冰" * 5_000, "点击这里购买" * 1_000, "buy now " * 1_000]
+    thai = " ".join("".join(map(chr, random.Random(n).choices(range(0x0E01, 0x0E2F), k=120))) for n in range(60))
+    docs = documents(spark, [*CORPUS, *enumerate([thai, *texts], 1000)])
+    kept = quality.keep_good_documents(docs, quality.train_quality_model(docs) if is_seen else model)
+    assert_same_rows(kept.select("doc_id", "text"), [*CLEAN, (1000, thai)])
+
+
 def test_every_odd_row_gets_a_score_of_its_own_text(spark, model):
     scored = rows_of(quality.classify_quality(documents(spark, ODD_ROWS), model))
     assert_same_rows([row[:1] for row in scored], [row[:1] for row in ODD_ROWS])
