@@ -6,7 +6,6 @@ A text is the sum of its trigrams' vectors, a language is such a sum over its tr
 compared by cosine. The model is one vector per language, whatever the size of the corpus.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,24 +24,30 @@ DIMENSIONS = 2_048
 MAX_LANGUAGES = 2_000
 # Unrelated vectors have a cosine of zero, give or take one over the root of their length.
 SIGNIFICANT_DEVIATIONS = 3
-# A text is foreign if it scores under this share of its language's median, and this many quartile ranges below it.
+# A text is foreign if its trigrams have significantly less than this share of its language's usual affinity.
 FOREIGN_SHARE = 0.6
-FOREIGN_SPREADS = 3
-MIN_TEXTS_PER_LENGTH = 8
+WINDOW_CHARS = 1 << 20
 
 _GAP = ord(" ")
 _LETTER_BITS = 21
 _TEXTS_PER_PRODUCT = 128
 _TRIGRAMS_PER_PRODUCT = 1_024
 _BUNDLES_PER_LANGUAGE = 16
+# Shares of a text are added up in whole units, so that the order of the sum does not matter.
+_UNITS_PER_TEXT = 1 << 24
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The languages in alphabetical order, a prototype of length 1 for each, and the seed of the letter vectors."""
+    """The languages in alphabetical order, a prototype of length 1 for each, and the seed of the letter vectors.
+
+    A trigram's affinity is its vector's inner product with a prototype. ``affinities`` has its mean in each language's
+    own texts. Unlike a cosine, that does not depend on how long they are.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    affinities: np.ndarray
     seed: int
 
     def predict(self, text: Column) -> Column:
@@ -54,17 +59,30 @@ class LanguageProfiles:
         return per_text(self._predict, "struct<lang_pred: string, score: double>", text)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, cosines, _, _ = self._nearest(texts)
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
+        return pa.StructArray.from_arrays([names, cosines.round(12).clip(0, 1)], ["lang_pred", "score"])
+
+    def _is_known(self, texts: pa.Array) -> pa.Array:
+        """One trigram's affinity scatters about as widely as its mean, and by one more for the vectors' noise."""
+        best, cosines, lengths, n_trigrams = self._nearest(texts)
+        usual = np.append(self.affinities, 0)[best]
+        least = FOREIGN_SHARE * usual * n_trigrams - SIGNIFICANT_DEVIATIONS * np.sqrt((usual**2 + 1) * n_trigrams)
+        beats_chance = cosines >= SIGNIFICANT_DEVIATIONS / self.prototypes.shape[1] ** 0.5
+        return pa.array(beats_chance & (cosines * lengths >= least))
+
+    def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the number of the nearest language, the cosine, its profile's length and its trigrams."""
+        best, (cosines, lengths, n_trigrams) = np.full(len(texts), len(self.languages)), np.zeros((3, len(texts)))
         for start in range(0, len(texts) if self.languages else 0, _TEXTS_PER_PRODUCT):
             group = texts[start : start + _TEXTS_PER_PRODUCT]
             text, trigrams, counts = _trigram_counts(group)
-            profiles = _bundle(text, trigrams, counts, (len(group), self.prototypes.shape[1]), self.seed)
             lettered = np.unique(text)
-            cosines = _unit(profiles[lettered]) @ self.prototypes.T
-            best[start + lettered] = cosines.round(12).argmax(axis=1)
-            scores[start + lettered] = cosines.max(axis=1).round(12).clip(0, 1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+            profiles = _bundle(text, trigrams, counts, (len(group), self.prototypes.shape[1]), self.seed)[lettered]
+            to_all, rows = _unit(profiles) @ self.prototypes.T, start + lettered
+            best[rows], cosines[rows] = to_all.round(12).argmax(axis=1), to_all.max(axis=1)
+            lengths[rows], n_trigrams[rows] = np.linalg.norm(profiles, axis=1), np.bincount(text, counts)[lettered]
+        return best, cosines, lengths, n_trigrams
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> LanguageProfiles:
@@ -76,41 +94,43 @@ def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS, seed: int
     if dimensions < 64 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
     labelled = labelled.select("lang", "text").dropna()
-    counts = labelled.mapInArrow(_count_by_language, "lang string, trigram long, n long")
-    weights = counts.groupBy("lang", "trigram").agg(F.ceil(F.sqrt(F.sum("n"))).alias("weight"))
+    counts = labelled.mapInArrow(_count_by_language, "lang string, trigram long, n long, units long")
+    weight = F.ceil(F.sqrt(F.sum("n"))).alias("weight")
+    weights = counts.groupBy("lang", "trigram").agg(weight, F.sum("units").alias("units"))
     bundles = (
         weights.withColumn("part", F.pmod(F.xxhash64("trigram"), F.lit(_BUNDLES_PER_LANGUAGE)))
         .groupBy("lang", "part")
         .applyInArrow(lambda part: _bundle_part(part, dimensions, seed), "lang string, vector array<double>")
     )
-    add = partial(F.zip_with, f=lambda one, other: one + other)
-    total = F.aggregate(F.collect_list("vector"), F.array_repeat(F.lit(0.0), dimensions), lambda a, b: add(a, b))
+    add, zeros = partial(F.zip_with, f=lambda one, other: one + other), F.array_repeat(F.lit(0.0), 2 * dimensions + 1)
+    total = F.aggregate(F.collect_list("vector"), zeros, lambda a, b: add(a, b))
     rows = bundles.groupBy("lang").agg(total.alias("vector")).orderBy("lang").head(MAX_LANGUAGES + 1)
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    prototypes = _unit(np.array([row.vector for row in rows]).reshape(len(rows), dimensions))
-    return LanguageProfiles(tuple(row.lang for row in rows), prototypes, seed)
+    sums = np.array([row.vector for row in rows]).reshape(len(rows), 2 * dimensions + 1)
+    prototypes, mean_trigrams = _unit(sums[:, :dimensions]), sums[:, dimensions:-1] / sums[:, -1:]
+    return LanguageProfiles(tuple(row.lang for row in rows), prototypes, (prototypes * mean_trigrams).sum(axis=1), seed)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """One row per input row: ``doc_id``, which may be null or repeated, and the prediction from its text alone."""
+    """One row per input row: ``doc_id``, which may be null or repeated, and the prediction from its text alone.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
+    """
     predicted = texts_of(docs).select("doc_id", profiles.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, labelled: DataFrame | None = None) -> DataFrame:
-    """The rows, with all their columns, whose text scores like the nearest language's own texts of its length.
+def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The rows, with all their columns, whose text is as much at home in the nearest language as its own texts are.
 
-    Any two languages of one alphabet share trigrams, so being closer than chance is not enough. The cut-offs come
-    from the ``lang`` and ``text`` of all ``labelled`` rows, by default the documents themselves. Only a language
-    with too few of them is judged by chance alone. With no learned language there is nothing to judge by, and
-    every text that has a letter stays.
+    Any two languages of one alphabet share trigrams, so being closer than chance is not enough. One rule holds for
+    all lengths and any number of training texts, and a short text gets the benefit of the doubt. Null and letterless
+    texts go. With no learned language there is nothing to judge by, and every other text stays.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = docs if labelled is None else labelled
-    cutoffs = _learn_cutoffs(labelled, profiles) if "lang" in labelled.columns else {}
-    return docs.where(per_text(partial(_is_known, profiles=profiles, cutoffs=cutoffs), "boolean", F.col("text")))
+    return docs.where(per_text(profiles._is_known, "boolean", F.col("text")))
 
 
 def letter_vectors(letters: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
@@ -120,66 +140,37 @@ def letter_vectors(letters: np.ndarray, dimensions: int, seed: int) -> np.ndarra
     return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * 2 - 1
 
 
-def _learn_cutoffs(labelled: DataFrame, profiles: LanguageProfiles) -> dict[str, np.ndarray]:
-    """For each language, a row of rising numbers of letters, one per doubling, and a row of their least scores."""
-    result_type = "struct<lang_pred: string, score: double, n_letters: long>"
-    scored = per_text(partial(_scored, profiles=profiles), result_type, F.col("text"))
-    scores = labelled.select("lang", "text").dropna().select("lang", scored.alias("scored")).select("lang", "scored.*")
-    # Rounding bounds the distinct values that the exact quartiles have to hold.
-    own = F.when(F.col("lang") == F.col("lang_pred"), F.round("score", 3))
-    bands = scores.groupBy("lang", F.floor(F.log2("n_letters")).alias("band")).agg(
-        F.count(own).alias("n_texts"),
-        F.avg(F.when(own.isNotNull(), F.col("n_letters"))).alias("n_letters"),
-        F.percentile(own, [0.25, 0.5, 0.75]).alias("quartiles"),
-    )
-    points = defaultdict(list)
-    for band in bands.where(F.col("n_texts") >= MIN_TEXTS_PER_LENGTH).collect():
-        low, median, high = band.quartiles
-        points[band.lang].append((band.n_letters, min(FOREIGN_SHARE * median, median - FOREIGN_SPREADS * (high - low))))
-    return {language: np.array(sorted(pairs)).T for language, pairs in points.items()}
-
-
-def _scored(texts: pa.Array, profiles: LanguageProfiles) -> pa.Array:
-    padded = [f"{text} " for text in texts.to_pylist()]
-    starts = np.cumsum([0, *map(len, padded[:-1])])
-    n_letters = np.add.reduceat(map_characters(code_points(padded), str.isalpha), starts, dtype=np.int64)
-    columns = [*profiles._predict(texts).flatten(), n_letters]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_letters"])
-
-
-def _is_known(texts: pa.Array, profiles: LanguageProfiles, cutoffs: dict[str, np.ndarray]) -> pa.Array:
-    nearest, scores, n_letters = map(np.asarray, _scored(texts, profiles).flatten())
-    is_known = scores >= SIGNIFICANT_DEVIATIONS / profiles.prototypes.shape[1] ** 0.5
-    for language in cutoffs.keys() & set(nearest):
-        (lengths, least), rows = cutoffs[language], nearest == language
-        # Below the shortest labelled texts, a score falls at most with the root of the length.
-        shrinkage = np.sqrt(np.minimum(n_letters[rows] / lengths[0], 1))
-        is_known[rows] &= scores[rows] >= np.interp(n_letters[rows], lengths, least) * shrinkage
-    return pa.array(is_known)
-
-
 def _trigram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Arrays of a text, a trigram packed into a long and its count there, with equal trigrams together.
+    """Arrays of a text, a trigram packed into a long and its count there, with equal trigrams together."""
+    total = None
+    for text, letters in _letter_windows(texts):
+        packed = (letters[:-2] << 2 * _LETTER_BITS) | (letters[1:-1] << _LETTER_BITS) | letters[2:]
+        is_inside = text[:-2] == text[2:]
+        codes, trigrams = pd.factorize(packed[is_inside], size_hint=4 * _TRIGRAMS_PER_PRODUCT)
+        cells = (codes * len(texts) + text[2:][is_inside]).astype(np.min_scalar_type(len(trigrams) * len(texts)))
+        cells, counts = np.unique(cells, return_counts=True)
+        code, text = np.divmod(cells.astype(np.int64), len(texts))
+        found = pd.DataFrame({"trigram": trigrams[code], "text": text, "count": counts})
+        total = found if total is None else pd.concat([total, found]).groupby(["trigram", "text"], as_index=False).sum()
+    return total["text"].to_numpy(), total["trigram"].to_numpy(), total["count"].to_numpy()
+
+
+def _letter_windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and code of each letter, in windows of bounded size that repeat the last two letters before them.
 
     Letters are lower-cased, and each run of other characters is one gap, as are the two ends of a text.
     """
     padded = [f" {text} " for text in texts.to_pylist()]
-    letters = map_characters(code_points(padded), lambda char: ord(char.lower()[0]) if char.isalpha() else _GAP)
-    starts = np.cumsum([0, *map(len, padded[:-1])])
-    is_kept = letters != _GAP
-    is_kept[1:] |= is_kept[:-1].copy()
-    is_kept[starts] = True
-    sizes = np.add.reduceat(is_kept, starts, dtype=np.int64)
-    letters = letters[is_kept].astype(np.int64)
-
-    packed = (letters[:-2] << 2 * _LETTER_BITS) | (letters[1:-1] << _LETTER_BITS) | letters[2:]
-    text = owners(sizes)
-    is_inside = text[:-2] == text[2:]
-    codes, trigrams = pd.factorize(packed[is_inside], size_hint=4 * _TRIGRAMS_PER_PRODUCT)
-    cells = (codes * len(texts) + text[2:][is_inside]).astype(np.min_scalar_type(len(trigrams) * len(texts)))
-    cells, counts = np.unique(cells, return_counts=True)
-    code, text = np.divmod(cells.astype(np.int64), len(texts))
-    return text, trigrams[code], counts
+    joined, bounds = "".join(padded), np.cumsum([0, *map(len, padded)])
+    text = letters = np.empty(0, np.int32)
+    for start in range(0, len(joined), WINDOW_CHARS):
+        points = code_points([joined[start : start + WINDOW_CHARS]])
+        more = map_characters(points, lambda char: ord(char.lower()[0]) if char.isalpha() else _GAP)
+        text = np.append(text[-2:], owners(np.diff(bounds.clip(start, start + WINDOW_CHARS))))
+        letters = np.append(letters[-2:], more)
+        is_kept = np.append(True, (letters[1:] != _GAP) | (letters[:-1] != _GAP) | (text[1:] != text[:-1]))
+        text, letters = text[is_kept], letters[is_kept]
+        yield text, letters.astype(np.int64)
 
 
 def _bundle(
@@ -205,16 +196,18 @@ def _bundle(
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         text, trigrams, counts = _trigram_counts(part["text"])
-        logs = pa.table({"lang": part["lang"].take(text), "trigram": trigrams, "n": np.frexp(counts)[1]})
-        sums = logs.group_by(["lang", "trigram"], use_threads=False).aggregate([("n", "sum")])
+        units = np.ceil(_UNITS_PER_TEXT * counts / np.bincount(text, counts)[text]).astype(np.int64)
+        logs = pa.table({"lang": part["lang"].take(text), "trigram": trigrams, "n": np.frexp(counts)[1], "units": units})
+        sums = logs.group_by(["lang", "trigram"], use_threads=False).aggregate([("n", "sum"), ("units", "sum")])
         yield from sums.rename_columns(logs.column_names).to_batches()
 
 
 def _bundle_part(part: pa.Table, dimensions: int, seed: int) -> pa.Table:
+    """One vector of three sums: the trigrams by their weights, the same by their units, and the units."""
     part = part.sort_by("trigram")
-    trigrams, weights = part["trigram"].to_numpy(), part["weight"].to_numpy()
-    vectors = _bundle(np.zeros(len(part), int), trigrams, weights, (1, dimensions), seed)
-    return pa.table({"lang": part["lang"][:1], "vector": list(vectors)})
+    rows, trigrams = np.zeros(len(part), int), part["trigram"].to_numpy()
+    sums = [_bundle(rows, trigrams, part[name].to_numpy(), (1, dimensions), seed)[0] for name in ("weight", "units")]
+    return pa.table({"lang": part["lang"][:1], "vector": [np.append(sums, part["units"].to_numpy().sum())]})
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

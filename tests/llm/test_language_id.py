@@ -1,7 +1,10 @@
 """Language profiles against binding and bundling letter by letter, and on held-out documents."""
 
+import math
 import random
 import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,7 +34,21 @@ def plain_prediction(text, profiles):
     return profiles.languages[cosines.argmax()], max(float(cosines.max()), 0.0)
 
 
-def test_odd_rows_get_the_prediction_of_the_plain_method(spark, profiles):
+def test_a_prototype_is_the_plain_bundle_of_its_weighted_trigrams(profiles):
+    weights = Counter()
+    for text in (text for _, text, language in TRAINING if language == "bb"):
+        letters = f" {' '.join(''.join(char if char.isalpha() else ' ' for char in text.lower()).split())} "
+        counts = Counter(zip(letters, letters[1:], letters[2:]))
+        weights.update({trigram: count.bit_length() for trigram, count in counts.items()})
+    bundle = np.zeros(language_id.DIMENSIONS)
+    for trigram, weight in weights.items():
+        a, b, c = language_id.letter_vectors(np.array([*map(ord, trigram)]), language_id.DIMENSIONS, profiles.seed)
+        bundle += math.ceil(weight**0.5) * (np.roll(a, 2) * np.roll(b, 1) * c).astype(float)
+    assert profiles.prototypes[1] == pytest.approx(bundle / np.linalg.norm(bundle))
+
+
+def test_odd_rows_read_in_windows_get_the_prediction_of_the_plain_method(spark, profiles, monkeypatch):
+    monkeypatch.setattr(language_id, "WINDOW_CHARS", 997)
     assert profiles.languages == tuple(SYLLABLES)
     rows = ODD_ROWS + [(n, prose(-n, n % 9, "cc")) for n in range(400)]
     expected = [(doc_id, *plain_prediction(text, profiles)) for doc_id, text in rows]
@@ -65,7 +82,8 @@ def test_the_filter_keeps_known_languages_and_all_columns(spark, profiles):
     assert_same_rows(kept.select("doc_id"), [(4,), (None,)])
 
 
-def test_the_filter_drops_an_unlearned_language_of_the_same_alphabet(spark):
+@pytest.mark.parametrize("n_labelled", [2, 7, 20])
+def test_the_filter_drops_an_unlearned_language_of_the_same_alphabet(spark, n_labelled):
     # The foreign language and the random letters are made up for the test.
     def words(seed, pieces):
         rng = random.Random(seed)
@@ -74,9 +92,10 @@ def test_the_filter_drops_an_unlearned_language_of_the_same_alphabet(spark):
     syllables = ["ta", "ne", "gor", "vi", "sha", "bu", "wen", "ol", "dri", "ce", "fo", "ith"]
     foreign = [(-1, words(n, pieces), None) for n in range(30) for pieces in (syllables, string.ascii_lowercase)]
     unlabelled = [(100 + n, prose(-n, n, language), None) for n in (4, 10, 40, 200, 5000) for language in SYLLABLES]
-    docs = documents(spark, TRAINING + unlabelled + foreign)
+    labelled = TRAINING[: n_labelled * len(SYLLABLES)]
+    docs = documents(spark, labelled + unlabelled + foreign)
     kept = language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
-    assert_same_rows(kept.select("doc_id", "text", "lang"), TRAINING + unlabelled)
+    assert_same_rows(kept.select("doc_id", "text", "lang"), labelled + unlabelled)
 
 
 def test_without_training_data_nothing_is_determined(spark, profiles):
@@ -91,4 +110,6 @@ def test_held_out_sample_documents_are_identified(spark, data_root):
     truth = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = queries.document_languages(spark, folder).where("held_out").join(truth, "doc_id")
     is_right = [predicted == language for predicted, language in rows_of(held_out.select("lang_pred", "lang"))]
+    fold = [(n,) for (n,) in rows_of(truth.select("doc_id")) if zlib.crc32(b"%d" % n) % 5 == 0]
+    assert_same_rows(held_out.select("doc_id"), fold)
     assert len(is_right) > 150 and np.mean(is_right) > 0.99
