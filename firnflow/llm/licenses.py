@@ -5,59 +5,33 @@ their words from the rarest in the corpus to the commonest. A block that has eno
 have one of its first few (prefix filter), be long enough (length filter), and have enough words left after the
 first one that they share (positional filter). Only pairs that pass all three are intersected.
 
-The corpus is read once. Of its blocks only the words that occur in some template are kept, as no other can count.
+Each template has blocks of its own size, so adding one changes no other's matches. The corpus is still read once: it
+is cut into segments that hold the blocks of all templates, with only the words that occur in some template. The filters
+run on the segments, and only a segment that matches a template is cut into that template's blocks.
 """
 
 import json
 import math
-import re
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnflow.functions.tracks import bind
 from firnflow.llm.documents import ascii_lower, texts_of
+from firnflow.llm.license_texts import PHRASES, TEMPLATES, WORD, Notice
 from firnflow.scale.workspace import as_lookup, staged
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MIN_CONTAINMENT = 0.8
-
-
-class Notice(NamedTuple):
-    """A wording that marks a license."""
-
-    label: str
-    text: str
-
-    @property
-    def words(self) -> list[str]:
-        """The wording, split as documents are."""
-        return re.findall(WORD, self.text.encode().lower().decode())
-
-
-# Phrases that name a license when they stand word for word.
-PHRASES = (
-    Notice("mit", "under the MIT license"),
-    Notice("apache-2", "Apache License, Version 2"),
-    Notice("cc-by-nc", "CC BY-NC"),
-)
-
-# Names and characteristic clauses of common licenses, which may be reordered or partly missing.
-TEMPLATES = (
-    *PHRASES,
-    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
-    Notice("gpl", "GNU General Public License"),
-    Notice("mpl", "Mozilla Public License"),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Notice("cc-by-sa", "CC BY-SA"),
-    Notice("cc0", "CC0 Public Domain Dedication"),
-    Notice("unlicense", "This is free and unencumbered software released into the public domain"),
-    Notice("all-rights-reserved", "All rights reserved"),
+MIN_CLAUSE_WORDS = 8
+
+# Segments start this many times the longest template's length apart.
+_STRIDES_PER_SEGMENT = 8
+_FOR_LABELS = ("key", "family", "stride")
+_POSTINGS = (
+    "array<struct<token: long, template: int, label: string, family: string, wanted: array<long>, needed: int, "
+    "wording: array<string>, stride: int>>"
 )
 
 
@@ -72,11 +46,14 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, ``places`` (the first ``word``, from 0, and ``label`` wherever a phrase stands
     word for word, in order), ``labels`` (of those places and of all matching templates, distinct and sorted) and
     ``score`` (1 with a place, else the best containment of a matching template, else 0). A null text is empty.
-    Null and repeated ids are passed through, each row with the findings of its own text.
+    Null and repeated ids are passed through, each row with the findings of its own text. An empty table gives no
+    rows, and other columns are ignored whatever their names. Of a family of templates, only the one with the best
+    containment counts, and among equals the longest.
     """
     digests = _digests(docs, phrases, templates)
-    found = _matching_blocks(digests, templates, min_containment).groupBy("key")
-    found = found.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
+    best = F.max(F.struct("containment", "stride", "label")).alias("best")
+    found = _matching_blocks(digests, templates, min_containment).groupBy("key", "family").agg(best).groupBy("key")
+    found = found.agg(F.collect_set("best.label").alias("matched"), F.max("best.containment").alias("containment"))
     return digests.join(found, "key", "left").select(
         "doc_id",
         "n_words",
@@ -91,33 +68,42 @@ def matching_blocks(
 ) -> DataFrame:
     """Every pair of a block and a template that reaches the threshold, once per input row.
 
-    Blocks are twice as long as the longest template and overlap by half, so that a notice lies whole in one of
-    them wherever it stands and however its lines are wrapped. Returns ``doc_id``, the block's ``first_word``, the
-    index of the ``template``, its ``label`` and the ``containment``.
+    Blocks are twice as long as their template and overlap by half, so that a notice lies whole in one of them
+    wherever it stands and however its lines are wrapped. A template of fewer than ``MIN_CLAUSE_WORDS`` is a name,
+    whose words say little in another order, so it must also stand in the block word for word.
+
+    Returns ``doc_id``, the block's ``first_word``, the index of the ``template``, its ``label`` and ``containment``.
     """
-    return _matching_blocks(_digests(docs, (), templates), templates, min_containment).drop("key")
+    return _matching_blocks(_digests(docs, (), templates), templates, min_containment).drop(*_FOR_LABELS)
 
 
 def _digests(docs: DataFrame, phrases: Sequence[Notice], templates: Sequence[Notice]) -> DataFrame:
-    """A stored row per input row: ``doc_id``, a unique ``key``, ``n_words``, ``places`` and ``blocks``."""
+    """A stored row per input row: ``doc_id``, a unique ``key``, ``n_words``, ``places`` and ``segments``."""
     if not templates or not all(notice.words for notice in (*phrases, *templates)):
         raise ValueError("At least one template is needed, and every phrase and template must have a word")
-    vocabulary, stride = _vocabulary(templates), max(len(template.words) for template in templates)
+    vocabulary, longest = _vocabulary(templates), max(len(template.words) for template in templates)
+    step = _STRIDES_PER_SEGMENT * longest
+
+    def if_known(word: Column, at: Column) -> Column:
+        return F.when(word.isin(vocabulary), F.struct(at.alias("at"), word.alias("word")))
 
-    def block(first: Column) -> Column:
-        known = F.array_distinct(F.filter(_words_from(first, 2 * stride), lambda word: word.isin(vocabulary)))
-        return F.struct(first.cast("long").alias("first_word"), known.alias("known"))
+    def segments(known: Column) -> Column:
+        def segment(start: Column) -> Column:
+            places = F.sequence(start, F.least(start + step + 2 * longest, F.size(known)))
+            placed = F.array_compact(F.transform(places, lambda at: F.get(known, at)))
+            return F.struct(start.cast("long").alias("start"), (start + step).alias("stop"), placed.alias("placed"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(known), F.lit(step)), segment)
 
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
     places = F.flatten(F.array(F.array().cast("array<struct<word: long, label: string>>"), *map(_places, phrases)))
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
     split = texts_of(docs).select("doc_id", words.alias("words"))
     digests = split.select(
         "doc_id",
         F.monotonically_increasing_id().alias("key"),
         F.size("words").cast("long").alias("n_words"),
         F.sort_array(places).alias("places"),
-        F.transform(firsts, block).alias("blocks"),
+        bind(F.transform("words", if_known), segments).alias("segments"),
     )
     return staged(digests, "license-blocks")
 
@@ -137,17 +123,17 @@ def _places(phrase: Notice) -> Column:
 def _matching_blocks(digests: DataFrame, templates: Sequence[Notice], min_containment: float) -> DataFrame:
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    blocks = digests.select("doc_id", "key", F.inline("blocks"))
-    vocabulary = _commonest_first(blocks, _vocabulary(templates))
+    segments = digests.select("doc_id", "key", "n_words", F.inline("segments"))
+    segments = segments.withColumn("known", F.array_distinct("placed.word"))
+    vocabulary = _commonest_first(segments, _vocabulary(templates))
     postings = _prefix_postings(templates, vocabulary, min_containment)
-    layout = "array<struct<token: long, template: int, label: string, wanted: array<long>, needed: int>>"
-    index = digests.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), layout)))
+    index = digests.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), _POSTINGS)))
 
     tokens = F.transform("known", lambda word: len(vocabulary) - F.array_position(F.lit(vocabulary), word))
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, F.greatest(size - min(posting["needed"] for posting in postings) + 1, F.lit(0)))
     candidates = (
-        blocks.withColumn("tokens", F.sort_array(tokens))
+        segments.withColumn("tokens", F.sort_array(tokens))
         .select("*", F.posexplode(prefix).alias("position", "token"))
         .join(as_lookup(index), "token")
         .where(size >= F.col("needed"))
@@ -156,17 +142,34 @@ def _matching_blocks(digests: DataFrame, templates: Sequence[Notice], min_contai
     shared = F.array_intersect("wanted", "tokens")
     # A pair is reported only under the first word that it shares, so no shuffle is needed to drop repeats.
     matches = candidates.where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token")))
-    containment = (F.size(shared) / F.size("wanted")).alias("containment")
-    return matches.select("doc_id", "key", "first_word", "template", "label", containment)
+    return _cut_into_blocks(matches).select("doc_id", "first_word", "template", "label", "containment", *_FOR_LABELS)
+
+
+def _cut_into_blocks(matches: DataFrame) -> DataFrame:
+    """For each pair of a segment and a template, the matching blocks of that template that start in the segment."""
+    stride, first, wording = F.col("stride"), F.col("first_word"), F.col("wording")
+    starts = F.sequence(F.col("start") - F.col("start") % stride, F.col("stop") - 1, stride)
+    blocks = matches.withColumn("first_word", F.explode(starts))
+    blocks = blocks.where((first >= F.col("start")) & ((first == 0) | (first + stride < F.col("n_words"))))
+    inside = F.filter("placed", lambda word: word["at"].between(first, first + 2 * stride - 1))
+
+    def opens_the_name(word: Column, index: Column) -> Column:
+        is_unbroken = F.get("placed", index + stride - 1)["at"] == word["at"] + stride - 1
+        return is_unbroken & (F.slice("placed.word", index + 1, stride) == wording)
+
+    n_shared = F.size(F.array_intersect(wording, "placed.word"))
+    is_in_order = (stride >= MIN_CLAUSE_WORDS) | (F.size(F.filter("placed", opens_the_name)) > 0)
+    blocks = blocks.withColumn("placed", inside).where((n_shared >= F.col("needed")) & is_in_order)
+    return blocks.withColumn("containment", n_shared / F.size("wanted"))
 
 
 def _vocabulary(templates: Sequence[Notice]) -> list[str]:
     return sorted({word for template in templates for word in template.words})
 
 
-def _commonest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """Order the templates' words by how many blocks of the corpus have them. One row per such word is collected."""
-    counts = dict(blocks.select(F.explode("known").alias("word")).groupBy("word").count().collect())
+def _commonest_first(segments: DataFrame, vocabulary: list[str]) -> list[str]:
+    """Order the templates' words by how many segments of the corpus have them. One row per such word is collected."""
+    counts = dict(segments.select(F.explode("known").alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
 
 
@@ -181,5 +184,6 @@ def _prefix_postings(templates: Sequence[Notice], vocabulary: list[str], min_con
         wanted = sorted({token_of[word] for word in template.words})
         needed = math.ceil(Fraction(str(min_containment)) * len(wanted))
         entry = {"template": number, "label": template.label, "wanted": wanted, "needed": needed}
+        entry |= {"wording": template.words, "stride": len(template.words), "family": repr(template.family or number)}
         postings += [{"token": token, **entry} for token in wanted[: len(wanted) - needed + 1]]
     return postings

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from firnflow.llm import licenses, queries
-from firnflow.llm.licenses import Notice
+from firnflow.llm.license_texts import PHRASES, TEMPLATES, Notice, notices_in
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -17,23 +17,27 @@ def words_of(text):
 
 
 def all_matches(rows, templates, threshold):
-    stride = max(len(words_of(template.text)) for template in templates)
     for doc_id, text in rows:
         words = words_of(text)
-        for first in range(0, max(len(words) - stride, 1), stride):
-            for number, template in enumerate(templates):
-                wanted = set(words_of(template.text))
-                containment = Fraction(len(wanted.intersection(words[first : first + 2 * stride])), len(wanted))
-                if containment >= Fraction(str(threshold)):
+        for number, template in enumerate(templates):
+            wording = words_of(template.text)
+            for first in range(0, max(len(words) - len(wording), 1), len(wording)):
+                block = words[first : first + 2 * len(wording)]
+                containment = Fraction(len(set(wording) & set(block)), len(set(wording)))
+                if containment >= Fraction(str(threshold)) and (len(wording) >= 8 or places_of(wording, block)):
                     yield doc_id, first, number, template.label, float(containment)
 
 
+def places_of(wording, words):
+    return [at for at in range(len(words)) if words[at : at + len(wording)] == wording]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 0.8, 1])
 def test_the_filters_lose_no_pair_and_repeat_none(spark, threshold):
     rng = random.Random(5)
     vocabulary, odds = [f"w{n}" for n in range(60)], [1 / (n + 2) for n in range(60)]
-    templates = [Notice(f"t{n % 9}", " ".join(rng.choices(vocabulary, odds, k=n % 10 + 2))) for n in range(25)]
-    rows = [(n, " ".join(rng.choices(vocabulary, odds, k=rng.randrange(90)))) for n in range(120)]
+    templates = [Notice(f"t{n % 9}", " ".join(rng.choices(vocabulary, odds, k=n % 12 + 2))) for n in range(25)]
+    rows = [(n, " ".join(rng.choices(vocabulary, odds, k=rng.randrange(300)))) for n in range(120)]
     rows += [(None, None), rows[1], (1, rows[2][1]), (None, templates[9].text)]
     expected = list(all_matches(rows, templates, threshold))
     assert len(expected) > 50
@@ -53,6 +57,9 @@ def test_phrases_and_templates_in_hand_worked_texts(spark, tmp_path):
         (None, "GNU General Public License"),
         (None, None),
         (8, ""),
+        (9, "All seats are reserved for members, who have voting rights"),
+        (10, "reserved rights, all"),
+        *((11, notice.text) for notice in TEMPLATES if notice.family == "gnu"),
     ]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(
@@ -69,10 +76,21 @@ def test_phrases_and_templates_in_hand_worked_texts(spark, tmp_path):
             (None, 4, 0, None, None, "", "gpl", 1.0),
             (None, 0, 0, None, None, "", "", 0.0),
             (8, 0, 0, None, None, "", "", 0.0),
+            (9, 10, 0, None, None, "", "", 0.0),
+            (10, 3, 0, None, None, "", "", 0.0),
+            *((11, size, 0, None, None, "", label, 1.0) for size, label in ((27, "gpl"), (28, "lgpl"), (28, "agpl"))),
         ],
     )
 
 
+def test_a_long_template_from_a_table_changes_no_other_label(spark):
+    clause, full_text = " ".join(f"term{n}" for n in range(10)), prose("license", 170, "bb")
+    table = spark.createDataFrame([("short", clause), ("long", full_text), (None, "x")], "label string, text string")
+    rows = [(1, clause.replace(" ", f" {prose(1, 10)} ")), (2, f"{prose(2, 1_300)} {full_text} {clause}")]
+    scan = licenses.scan_licenses(documents(spark, rows), templates=notices_in(table))
+    assert_same_rows(scan.select("doc_id", "labels"), [(1, []), (2, ["long", "short"])])
+
+
 def test_odd_rows_are_counted_without_python_in_the_plan(spark, capsys):
     scan = licenses.scan_licenses(documents(spark, ODD_ROWS))
     assert_same_rows(scan, [(doc_id, len(words_of(text)), [], [], 0.0) for doc_id, text in ODD_ROWS])
@@ -85,8 +103,14 @@ def test_an_empty_table_has_no_findings(spark):
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_corpus_gets_the_labels_of_all_matching_templates(spark, sample_folder):
+def test_the_sample_corpus_gets_the_columns_of_a_plain_scan(spark, sample_folder):
+    def scanned(doc_id, text):
+        words, matches = words_of(text), list(all_matches([(doc_id, text)], TEMPLATES, 0.8))
+        places = {at: phrase.label for phrase in PHRASES for at in places_of(words_of(phrase.text), words)}
+        labels = (",".join(sorted(found)) for found in (set(places.values()), {match[3] for match in matches}))
+        return doc_id, len(words), len(places), min(places, default=None), max(places, default=None), *labels
+
     rows = rows_of(spark.read.parquet(f"{sample_folder}/documents.parquet").select("doc_id", "text"))
-    expected = [(row[0], ",".join(sorted({m[3] for m in all_matches([row], licenses.TEMPLATES, 0.8)}))) for row in rows]
-    assert any(labels for _, labels in expected)
-    assert_same_rows(queries.license_scan(spark, sample_folder).select("doc_id", "labels"), expected)
+    expected = [scanned(*row) for row in rows]
+    assert any(row[2] for row in expected)
+    assert_same_rows(queries.license_scan(spark, sample_folder).drop("score"), expected)
