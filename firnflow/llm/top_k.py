@@ -3,20 +3,30 @@
 A task holds a block of candidates in vertical layout, a row per dimension. A query's scores are accumulated a few
 dimensions at a time. What the other dimensions can still add is at most the product of the two remaining norms, so
 candidates that cannot reach the k-th best known score are dropped, and the survivors are compacted.
+
+Candidates are stored once and never copied: queries go to them in batches of bounded size. A batch meets them in
+random waves of growing size, and takes the k-th best so far into each. That bound prunes from the first dimension on,
+and lets only a few rows per query out of each wave, however many blocks it has.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.scale.crowding import for_heavy_work
-from firnflow.scale.workspace import counted
+from firnflow.scale.crowding import on_all_cores
+from firnflow.scale.workspace import checkpointed, counted, measured
 
 BLOCK_ROWS = 8_192
 DIMENSIONS_PER_STEP = 16
+QUERY_BATCH_BYTES = 16 << 20
 
+_WAVE_GROWTH = 16
+_HITS = "query_id long, row long, vec_id long, score long"
 _EXACT_DOUBLES = 2.0**52
 _ROUNDING = 1e-12
 _LONG = np.iinfo(np.int64)
@@ -44,26 +54,27 @@ def top_inner_products(
     answered once, while each copy of a candidate row takes a rank. Scores are exact as far as a long goes, and
     stay at its largest or smallest value beyond.
 
-    Both sides are hashed into blocks of about ``block_rows``, and every two blocks meet in one task.
+    An empty table on either side gives no rows, and other columns are ignored whatever their names.
     """
     if min(k, block_rows, dimensions_per_step) < 1:
         raise ValueError("k, block_rows and dimensions_per_step must be at least 1")
-    queries, n_queries = counted(_usable(queries).distinct())
-    copies = _usable(candidates).groupBy("vec_id", "vector", "row").count()
-    copies = copies.withColumn("count", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
-    candidates, n_candidates = counted(copies.drop("count"))
-    n_query_blocks, n_blocks = n_queries // block_rows + 1, n_candidates // block_rows + 1
-
-    asking = queries.select("*", _own(n_query_blocks).alias("query_block"), _every(n_blocks).alias("block"))
-    offered = candidates.select("*", _every(n_query_blocks).alias("query_block"), _own(n_blocks).alias("block"))
-    cell = ["query_block", "block"]
-    asking, offered = (for_heavy_work(side.toDF(*side.columns), cell).groupBy(*cell) for side in (asking, offered))
-    leaders = asking.cogroup(offered).applyInArrow(
-        lambda asked, block: _search_block(asked, block, k, skip_own_id, dimensions_per_step),
-        "query_id long, row long, vec_id long, score long",
-    )
+    queries, size = measured(_usable(queries).distinct(), n_bytes=F.sum(8 * (F.size("vector").cast("long") + 5)))
+    candidates, n_candidates = counted(on_all_cores(_usable(candidates)))
+    n_batches = (size.get("n_bytes") or 0) // QUERY_BATCH_BYTES + 1
+    search = partial(_search, k=k, skip_own_id=skip_own_id, block_rows=block_rows, step=dimensions_per_step)
     rank = F.row_number().over(Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "vec_id"))
-    return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def answered(batch: DataFrame) -> DataFrame:
+        best = batch.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
+        for wave in _waves(candidates, n_candidates, block_rows):
+            last = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "row", "last_id", "last_score")
+            asked = batch.join(last, ["vec_id", "row"], "left").toArrow()
+            hits = best.drop("rank").union(wave.mapInArrow(partial(search, asked=asked), _HITS))
+            best = checkpointed(hits.withColumn("rank", rank).where(F.col("rank") <= k))
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    batches = (queries.where(F.pmod("row", F.lit(n_batches)) == number) for number in range(n_batches))
+    return reduce(DataFrame.union, map(answered, batches))
 
 
 class ColumnBlock:
@@ -75,12 +86,15 @@ class ColumnBlock:
         self._longest = self._remaining[0].max()
         self.n_products = 0
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the k best candidates, best first and earlier ones first among equals."""
+    def search(self, query: np.ndarray, k: int, to_beat: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and scores of the k best candidates, best first and earlier ones first among equals.
+
+        Candidates that score less than ``to_beat`` may be passed over.
+        """
         columns, remaining, alive = self._columns, self._remaining, np.arange(self._columns.shape[1])
         query_norms = self._remaining_norms(query)
         margin = _ROUNDING * query_norms[0] * self._longest
-        scores, to_beat = np.zeros(len(alive), columns.dtype), -np.inf
+        scores = np.zeros(len(alive), columns.dtype)
         for step in range(1, len(remaining)):
             scores = scores + query[: self._step] @ columns[: self._step]
             self.n_products += columns[: self._step].size
@@ -108,30 +122,36 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row", F.xxhash64("vec_id", "vector"))
 
 
-def _own(n_blocks: int) -> Column:
-    return F.pmod("row", F.lit(n_blocks))
-
-
-def _every(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
+def _waves(candidates: DataFrame, n_candidates: int, first_rows: int) -> Iterator[DataFrame]:
+    """Disjoint random parts of all candidates, each many times larger than those before it."""
+    place, start, stop = F.pmod(F.xxhash64("row"), F.lit(n_candidates + 1)), 0, first_rows
+    while start <= n_candidates:
+        yield candidates.where(place.between(start, stop - 1))
+        start, stop = stop, stop * _WAVE_GROWTH
 
 
-def _search_block(asked: pa.Table, block: pa.Table, k: int, skip_own_id: bool, dimensions_per_step: int) -> pa.Table:
-    found = []
-    if len(asked) and len(block):
-        block = block.sort_by("vec_id")
-        ids = block["vec_id"].to_numpy()
+def _search(
+    batches: Iterable[pa.RecordBatch], asked: pa.Table, k: int, skip_own_id: bool, block_rows: int, step: int
+) -> Iterator[pa.RecordBatch]:
+    """For each block and query, the k best candidates among those that rank no lower than its last result so far."""
+    known = list(zip(*(asked[name].to_pylist() for name in ("vec_id", "row", "last_id", "last_score"))))
+    blocks = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
+    for block in (block.sort_by("vec_id") for block in blocks if known):
+        ids, found = block["vec_id"].to_numpy(), []
         queries, candidates = _matrices(asked["vector"], block["vector"])
-        columns = ColumnBlock(np.ascontiguousarray(candidates.T), dimensions_per_step)
-        for query_id, row, query in zip(asked["vec_id"].to_pylist(), asked["row"].to_pylist(), queries):
+        columns = ColumnBlock(np.ascontiguousarray(candidates.T), step)
+        for (query_id, row, last_id, last_score), query in zip(known, queries):
             own = range(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right")) if skip_own_id else ()
-            positions, scores = columns.search(query, k + len(own))
+            to_beat = -np.inf if last_score in (None, _LONG.min) else last_score
+            positions, scores = columns.search(query, k + len(own), to_beat)
             hits = zip(positions.tolist(), (min(max(int(score), _LONG.min), _LONG.max) for score in scores))
-            found += [(query_id, row, ids[at], score) for at, score in hits if at not in own][:k]
-    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query_id", "row", "vec_id", "score"])
+            for vec_id, score in [(ids.item(at), score) for at, score in hits if at not in own][:k]:
+                if last_id is None or (-score, vec_id) <= (-last_score, last_id):
+                    found.append((query_id, row, vec_id, score))
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 4).T), ["query_id", "row", "vec_id", "score"])
 
 
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+def _matrices(*sides: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """The vectors as rows of one width: doubles if no sum can be rounded in them, and else Python's integers."""
     lengths = [pc.list_value_length(vectors).to_numpy() for vectors in sides]
     width = max(length.max(initial=1) for length in lengths)

@@ -33,6 +33,23 @@ def test_results_equal_brute_force_with_ties_copies_and_large_values(spark, larg
     assert_same_rows(found, all_pairs(asked, rows, 5))
 
 
+def test_many_blocks_and_query_batches_let_few_rows_out_of_the_tasks(spark, monkeypatch):
+    n_hits = spark.sparkContext.accumulator(0)
+    rows = [*enumerate(np.random.default_rng(0).integers(-9, 9, (6_000, 8)).tolist())]
+    rows[::3] = [(vec_id, rows[0][1]) for vec_id, _ in rows[::3]]
+
+    def counting(batches, search=top_k._search, **options):
+        for hits in search(batches, **options):
+            n_hits.add(len(hits))
+            yield hits
+
+    monkeypatch.setattr(top_k, "_search", counting)
+    monkeypatch.setattr(top_k, "QUERY_BATCH_BYTES", 8_000)
+    found = top_k.top_inner_products(vectors(spark, rows[::50]), vectors(spark, rows), 2, block_rows=24)
+    assert_same_rows(found, all_pairs(rows[::50], rows, 2))
+    assert n_hits.value < 2 * len(rows)
+
+
 def test_queries_from_elsewhere_may_share_a_candidates_id(spark):
     asked, rows = [(1, [1, 1])], [(1, [5, 5]), (2, [-1, 0])]
     found = top_k.top_inner_products(vectors(spark, asked), vectors(spark, rows), 5, skip_own_id=False)
