@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ``(start, stop)`` spans that exceed the limit by at most their last item."""
@@ -119,12 +121,20 @@ def hash_strings(values: pa.Array) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit integers one to one, with the finaliser of the SplitMix64 generator."""
     values = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+    for shift, factor in _MIXING_STEPS:
         values ^= values >> shift
         values *= np.uint64(factor)
     return values ^ (values >> 31)
 
 
+def scramble_one(value: int) -> int:
+    """``scramble`` of a single integer, for which a call to NumPy would cost many times more."""
+    value %= 2**64
+    for shift, factor in _MIXING_STEPS:
+        value = (value ^ value >> shift) * factor & (2**64 - 1)
+    return value ^ value >> 31
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For groups of the given sizes laid end to end, the group of each item."""
     return np.repeat(np.arange(len(counts)), counts)

@@ -6,7 +6,8 @@ and its piece falls below the dropout rate. No random state is involved, so a se
 the corpus is partitioned and however often a task is repeated, and each new seed gives another segmentation.
 
 No merge crosses two characters that stand together in no piece. The runs between such places have agendas of their
-own, and those of a whole slice of text are worked through in step.
+own, and those of a whole slice of text are worked through in step. A long text is cut at such places too, so
+the memory for merging does not follow its length.
 """
 
 import heapq
@@ -21,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from firnflow.llm.batches import code_points, scramble, text_slices
+from firnflow.llm.batches import code_points, scramble, scramble_one, text_slices
 from firnflow.llm.documents import texts_of
 
 DROPOUT = 0.1
 
 _SLICE_BYTES = 256 << 10
+_WINDOW_CHARS = 512 << 10
 _MAX_RUN_IN_STEP = 48
 _SPACE_MARK = "▁"
 _NO_SYMBOL, _RAW_BYTES = -1, -2
@@ -80,21 +82,49 @@ class PieceModel:
         """The piece ids of each text, skipping the merges that its key selects."""
         prefix = " " * self.adds_space
         strings = [f"{prefix}{text}\0" if text else "\0" for text in texts.to_pylist()]
-        sizes = np.array([len(string) for string in strings])
-        ends, points = np.cumsum(sizes) - 1, code_points(strings)
-        symbols = self.character_ids.take(points, mode="clip").astype(np.int64)
+        joined, bounds = "".join(strings), np.cumsum([0, *map(len, strings)])
+        ids, offsets, start, n_before = [], [[0]], 0, 0
+        while start < len(joined):
+            points, symbols, ends = self._window(joined, start, bounds[1:] - 1)
+            places = start + np.arange(len(points))
+            text = np.repeat(np.arange(len(strings)), np.diff(bounds.clip(start, places[-1] + 1)))
+            _Agenda(self, symbols, keys[text] + (places - bounds[text]) * self.size, dropout).work_through()
+            window_ids, n_so_far = self._spelled(symbols[:-1], points)
+            ids.append(window_ids)
+            offsets.append(n_before + n_so_far[ends])
+            start, n_before = start + len(points), n_before + len(window_ids)
+        return pa.ListArray.from_arrays(np.concatenate(offsets), np.concatenate(ids))
+
+    def is_joint(self, symbols: np.ndarray) -> np.ndarray:
+        """Whether each symbol stands together with the next in some piece."""
+        return self.joints.get_indexer(self.pair(symbols[:-1], symbols[1:])) >= 0
+
+    def _window(self, joined: str, start: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The characters up to a place that no merge crosses, their symbols and an empty one, and where texts end."""
+        stop = start + _WINDOW_CHARS
+        while stop < len(joined):
+            is_joint = self.is_joint(self._symbols_of(code_points([joined[stop - 1 : stop + _WINDOW_CHARS]])))
+            if not is_joint.all():
+                stop += int(is_joint.argmin())
+                break
+            stop += len(is_joint)
+        points, ends = code_points([joined[start:stop]]), ends[(start <= ends) & (ends < stop)] - start
+        symbols = np.append(self._symbols_of(points), _NO_SYMBOL)
         symbols[ends] = _NO_SYMBOL
+        return points, symbols, ends
 
-        positions = np.arange(len(points)) - np.repeat(ends + 1 - sizes, sizes)
-        _Agenda(self, symbols, np.repeat(keys, sizes) + positions * self.size, dropout).work_through()
+    def _symbols_of(self, points: np.ndarray) -> np.ndarray:
+        return self.character_ids.take(points, mode="clip").astype(np.int64)
 
+    def _spelled(self, symbols: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of merged symbols, with bytes for unknown characters, and how many there are up to each place."""
         is_raw = symbols == _RAW_BYTES
         n_ids = (symbols != _NO_SYMBOL).astype(np.int64)
         n_ids[is_raw] = 1 + np.searchsorted([0x80, 0x800, 0x10000], points[is_raw], side="right")
         ids = np.repeat(symbols.astype(np.int32), n_ids)
         raw_bytes = points[is_raw].tobytes().decode("utf-32-le").encode()
         ids[ids == _RAW_BYTES] = self.byte_ids[np.frombuffer(raw_bytes, np.uint8)]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(n_ids)[ends]), ids)
+        return ids, np.cumsum(n_ids)
 
     def decode(self, piece_ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for. A list with a null or an id outside the model gives null."""
@@ -114,6 +144,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT,
     A null text is empty and has no pieces. Ids may be null or repeated; rows equal in id and text get equal pieces.
     Without dropout the pieces are SentencePiece's own, except that a literal U+2581 is spelled in bytes, because
     that library would turn it into a space.
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
@@ -170,7 +201,7 @@ class _Agenda:
 
     def work_through(self) -> None:
         """Take candidates until none is left."""
-        is_joint = self._model.joints.get_indexer(self._model.pair(self._symbols[:-1], self._symbols[1:])) >= 0
+        is_joint = self._model.is_joint(self._symbols)
         self._offer(np.flatnonzero(is_joint))
         runs = np.flatnonzero(np.diff(is_joint, prepend=False, append=False)).reshape(-1, 2)
         is_long = runs[:, 1] - runs[:, 0] > _MAX_RUN_IN_STEP
@@ -204,7 +235,7 @@ class _Agenda:
 
 def _merge_long_run(model: PieceModel, run: np.ndarray, sites: np.ndarray, dropout: float) -> None:
     """Merge one run in place with its agenda in a heap, as searching it anew each time would take quadratic time."""
-    symbols, agenda = [*run.tolist(), _NO_SYMBOL], []
+    symbols, agenda, sites, limit = [*run.tolist(), _NO_SYMBOL], [], sites.tolist(), int(dropout * 2**53)
     following, previous = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
 
     def offer(left: int, right: int) -> None:
@@ -216,7 +247,7 @@ def _merge_long_run(model: PieceModel, run: np.ndarray, sites: np.ndarray, dropo
     while agenda:
         _, left, piece, *halves = heapq.heappop(agenda)
         right = following[left]
-        if halves == [symbols[left], symbols[right]] and not is_skipped(sites[left : left + 1], piece, dropout)[0]:
+        if halves == [symbols[left], symbols[right]] and scramble_one(sites[left] + piece) >> 11 >= limit:
             symbols[left], symbols[right] = piece, _NO_SYMBOL
             following[left] = following[right]
             previous[following[left]] = left

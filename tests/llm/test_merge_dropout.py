@@ -42,8 +42,10 @@ def plain_encoding(text, key, dropout, library):
     return [library.piece_to_id(piece) for pieces in spelled for piece in pieces]
 
 
+@pytest.mark.parametrize("window_chars", [1, 23, 10**6])
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
-def test_runs_worked_in_step_equal_one_plain_agenda(model, library, dropout):
+def test_runs_worked_in_step_and_in_windows_equal_one_plain_agenda(model, library, monkeypatch, dropout, window_chars):
+    monkeypatch.setattr(merge_dropout, "_WINDOW_CHARS", window_chars)
     texts = [*HARD_TEXTS, prose(1, 40), prose(2, 30, "bb"), "🙂 中文 \U0010fffd"]
     keys = np.arange(len(texts)) * 987_654_321_987
     expected = [plain_encoding(text, key, dropout, library) for text, key in zip(texts, keys)]
