@@ -5,11 +5,12 @@ only a candidate. It becomes a leak if the text around it shares a long enough c
 or a shorter one together with the item's answer. Words count by their IDF, so that the common words of a language
 do not add up to a match, and swapping them does not hide one. Each passage of a long item can leak by itself.
 
-The cosine alone would lose leaks: a much-quoted item becomes a leading direction, which the space scales down, and
-a heavy paraphrase lies far from its item. So every window that shares enough words with an item for either kind of
-leak is a candidate too, whatever its cosine, and the result is that of checking every window.
+No single cosine suits all pairs, so the threshold follows from the leak rule. A passage that holds a share of an item
+has, in expectation, that share times the ratio of their latent lengths as its cosine. Every pair that comes within a
+margin of that is a hit. So a short item, or a much-quoted one that the space scales down, asks for less.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from firnflow.llm.batches import text_slices
 from firnflow.llm.documents import texts_of
 from firnflow.llm.latent_space import N_TERMS, PASSAGE_STRIDE, LatentSpace, Passages, fit_latent_space
-from firnflow.llm.shared_words import STEPS_PER_WINDOW, SharedWordIndex, Target
 from firnflow.scale.workspace import as_lookup, checkpointed
 
 BENCHMARK_BLOCK_CHARS = 8 << 20
@@ -33,9 +33,9 @@ BENCHMARK_BLOCK_CHARS = 8 << 20
 _ITEM_OVERHEAD_CHARS = 256
 _ITEM_STRIDE = 2 * PASSAGE_STRIDE
 _ROWS_PER_PRODUCT = 1_024
-_PAIRS_PER_RESCORING = 32_768
-# The share of the cosine threshold that a hit must still reach in the unreduced TF-IDF space.
-_CONFIRMING_SHARE = 0.5
+_PAIRS_PER_RESCORING = 8_192
+_PASSAGE_WORDS = 2 * PASSAGE_STRIDE
+_STEPS_PER_WINDOW = 4
 _LEAKS = (
     "doc_id long, text_hash long, item_id long, "
     "first_word long, last_word long, overlap double, answer_found boolean, cosine double"
@@ -44,12 +44,24 @@ _LEAKS = (
 
 @dataclass(frozen=True)
 class Thresholds:
-    """When a passage is a candidate, and what share of an item's weight makes a leak without and with its answer."""
+    """What makes a leak, and how widely the search looks for one.
+
+    Attributes:
+        overlap: The share of an item's weight that a text must have in the item's order.
+        overlap_with_answer: The share that is enough if the answer stands there too.
+        closing_words: How many of its last words answer an item that has no answer.
+        max_chance: Shared words are evidence only if all of the corpus's passages together would hold them at most
+            this often by chance. So a short item must be quoted more fully, and one of a few common words never leaks.
+        margin: By how many standard deviations of a chance cosine a hit may fall short of the weakest leak's.
+        copy_margin: The same for a whole copy's cosine. It matters for items whose vector is weak.
+    """
 
-    cosine: float = 0.35
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
     closing_words: int = 3
+    max_chance: float = 1e-6
+    margin: float = 0.75
+    copy_margin: float = 5.0
 
 
 def find_leaks(
@@ -64,7 +76,8 @@ def find_leaks(
     Returns ``doc_id`` and ``text_hash``, which tells rows of one id apart; ``item_id``; the ``first_word`` and
     ``last_word`` of the window that holds the leak; its ``overlap``, ``answer_found`` and best ``cosine``.
     The overlap is a share of the whole item or, if that is larger, of one 64-word passage of a longer item.
-    Null and wordless texts match nothing, on either side. Null and repeated ids are passed through.
+    Null and wordless texts match nothing, on either side. Null and repeated ids are passed through, an empty table
+    gives no rows, and other columns are ignored whatever their names.
 
     Args:
         benchmark: ``item_id``, ``text`` and optionally ``answer``. An item without an answer is taken for a
@@ -140,10 +153,28 @@ def _parts(words: np.ndarray) -> list[np.ndarray]:
     return [words[start : start + 2 * _ITEM_STRIDE] for start in starts]
 
 
-def _could_match(target: Target, window: np.ndarray) -> bool:
+class _Target(NamedTuple):
+    """An item or a part of one: word hashes, their weights, which sum to 1, and the overlaps that make a leak.
+
+    ``needed`` goes with the answer. Either overlap may exceed 1, in which case only a quotation can count.
+    """
+
+    words: np.ndarray
+    weights: np.ndarray
+    needed: float
+    needed_alone: float
+    is_quotable: bool
+
+    @property
+    def step(self) -> int:
+        """How many words apart its windows start."""
+        return (len(self.words) + 1) // 2
+
+
+def _could_match(target: _Target, window: np.ndarray) -> bool:
     present = set(window.tolist())
     unordered = sum(weight for word, weight in zip(target.words.tolist(), target.weights.tolist()) if word in present)
-    return round(unordered, 6) >= target.needed
+    return round(unordered, 6) >= min(target.needed, 1)
 
 
 class _Match(NamedTuple):
@@ -151,108 +182,104 @@ class _Match(NamedTuple):
     last_word: int
     overlap: float
     answer_found: bool
+    cosine: float
 
 
 class _Search:
-    """A block of the benchmark, indexed for the tasks. Its passages are twice as long as the corpus's."""
+    """A block of the benchmark, embedded for the tasks. Its passages are twice as long as the corpus's."""
 
     def __init__(self, items: list[Row], space: LatentSpace, thresholds: Thresholds) -> None:
         self._space, self._thresholds = space, thresholds
         self._item_ids = pa.array([item.item_id for item in items], pa.int64())
         self._items = Passages(pa.array([item.text for item in items]), _ITEM_STRIDE)
         self._answers = Passages(pa.array([item.answer for item in items]))
-        self._vectors = space.embed(self._items)
-        # A very short item fills little of a passage, which lowers the cosine even of an exact copy.
-        lengths = np.diff(self._items.offsets)[self._items.text]
-        self._min_cosines = (thresholds.cosine * np.sqrt(np.minimum(lengths / PASSAGE_STRIDE, 1))).astype(np.float32)
+        # The answer belongs to the whole item, so it does not lower what a part needs.
+        least = min(thresholds.overlap, thresholds.overlap_with_answer)
+        self._targets = [
+            [self._target(words, least), *(self._target(part, thresholds.overlap) for part in _parts(words))]
+            for words in map(self._items.words_of, range(len(items)))
+        ]
+
+        self._vectors, lengths = space.embed(self._items)
+        needed = np.minimum([whole.needed for whole, *_ in self._targets], 1)[self._items.text]
+        n_words = np.minimum(np.diff(self._items.offsets)[self._items.text] - self._items.first_word, 2 * _ITEM_STRIDE)
+        self._copy_lengths = (lengths * np.minimum(_PASSAGE_WORDS / (n_words + PASSAGE_STRIDE / 2), 1)).astype("f4")
+        self._leak_lengths = (needed * self._copy_lengths).astype("f4")
+
         terms = self._items.terms_of(slice(None))
-        self._norms = np.linalg.norm(space.idf[terms], axis=1)
         self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
-        least = min(thresholds.overlap, thresholds.overlap_with_answer)
-        self._targets = [self._target(self._items.words_of(item), least) for item in range(len(items))]
-        # The answer belongs to the whole item, so it does not lower what a part needs.
-        parts = [(item, part) for item, target in enumerate(self._targets) for part in _parts(target.words)]
-        self._targets += [self._target(part, thresholds.overlap) for _, part in parts]
-        self._item_of = [*range(len(items)), *(item for item, _ in parts)]
-        self._index = SharedWordIndex(self._targets)
+        # Every word lies in two passages, so one of those that a leak touches has at least this much of its weight.
+        self._least_weights = needed * space.idf[terms].sum(axis=1) * _PASSAGE_WORDS / (n_words + _PASSAGE_WORDS)
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search and check the documents of a task."""
         for part in text_slices(batches):
-            passages, found = Passages(part["text"]), []
-            vectors = self._space.embed(passages)
-            for (text, item), windows in sorted(self._candidates(passages, vectors).items()):
-                matches = self._matches(passages.words_of(text), item, windows)
+            passages, hits, found = Passages(part["text"]), defaultdict(list), []
+            for text, item, *hit in self._close_passages(passages):
+                hits[text, item].append(hit)
+            for (text, item), close in sorted(hits.items()):
+                matches = self._matches(passages.words_of(text), item, close)
                 if best := max(matches, key=lambda match: (match.overlap, match.answer_found), default=None):
-                    found.append((text, item, *best, self._best_cosine(passages, vectors, text, item, best)))
+                    found.append((text, item, *best))
             if found:
                 texts, items, *details = map(pa.array, zip(*found))
                 columns = [part["doc_id"].take(texts), part["text_hash"].take(texts), self._item_ids.take(items)]
-                yield pa.record_batch(columns + details, ["doc_id", "text_hash", "item_id", *_Match._fields, "cosine"])
+                yield pa.record_batch(columns + details, ["doc_id", "text_hash", "item_id", *_Match._fields])
 
-    def _target(self, words: np.ndarray, needed: float) -> Target:
+    def _target(self, words: np.ndarray, needed: float) -> _Target:
+        """An IDF is the surprise at finding a word in a passage. Finding it right after another is a greater one."""
         weights = self._space.weights_of(words)
-        return Target(words, weights / weights.sum(), needed)
-
-    def _candidates(self, passages: Passages, vectors: np.ndarray) -> dict[tuple[int, int], set[tuple[int, int]]]:
-        """By text and item, the target and start of each window that shares enough words or touches a close passage."""
-        windows = defaultdict(set)
-        for text, target, start in self._index.windows(passages):
-            windows[text, self._item_of[target]].add((target, start))
-        for text, item, first in self._close_passages(passages, vectors):
-            step, stop = self._targets[item].step, first + 2 * PASSAGE_STRIDE
-            width = STEPS_PER_WINDOW * step
-            earliest = max(first - width + step, 0) // step * step
-            if _could_match(self._targets[item], passages.words_of(text)[earliest : stop + width]):
-                windows[text, item].update((item, start) for start in range(earliest, stop, step))
-        return windows
-
-    def _close_passages(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, item and first word of every passage that is close to a passage of an item."""
-        for top in range(0, len(vectors), _ROWS_PER_PRODUCT):
+        total, evidence = weights.sum() or 1.0, math.log((self._space.n_passages + 1) / self._thresholds.max_chance)
+        is_quotable = total + (len(words) - 1) * math.log(_PASSAGE_WORDS) >= evidence
+        overlaps = (max(share, evidence / total) for share in (needed, self._thresholds.overlap))
+        return _Target(words, weights / total, *overlaps, is_quotable)
+
+    def _close_passages(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """The text, item, first word and cosine of every passage that is close to a passage of an item."""
+        deviation = self._space.basis.shape[1] ** -0.5
+        leak_margin, copy_margin = self._thresholds.margin * deviation, self._thresholds.copy_margin * deviation
+        for some in passages.in_groups(_ROWS_PER_PRODUCT):
+            vectors, lengths = self._space.embed(some)
             for left in range(0, len(self._vectors), _ROWS_PER_PRODUCT):
                 queries = slice(left, left + _ROWS_PER_PRODUCT)
-                cosines = vectors[top : top + _ROWS_PER_PRODUCT] @ self._vectors[queries].T
-                rows, columns = np.divmod(np.flatnonzero(cosines >= self._min_cosines[queries]), cosines.shape[1])
-                is_real = self._confirmed(passages, top + rows, left + columns)
+                cosines = vectors @ self._vectors[queries].T
+                is_hit = (cosines + leak_margin) * lengths[:, None] >= self._leak_lengths[queries]
+                is_hit |= (cosines + copy_margin) * lengths[:, None] >= self._copy_lengths[queries]
+                rows, columns = np.divmod(np.flatnonzero(is_hit), cosines.shape[1])
+                is_real = self._confirmed(some, rows, left + columns)
                 rows, columns = rows[is_real], columns[is_real]
-                hits = passages.text[top + rows], self._items.text[left + columns], passages.first_word[top + rows]
+                hits = some.text[rows], self._items.text[left + columns], some.first_word[rows], cosines[rows, columns]
                 yield from zip(*(values.tolist() for values in hits))
 
     def _confirmed(self, passages: Passages, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Which hits share terms as well. In few dimensions, many passages come close by chance alone."""
-        cosines = np.empty(len(rows))
+        shared = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_PER_RESCORING):
             pairs = slice(start, start + _PAIRS_PER_RESCORING)
             terms = passages.terms_of(rows[pairs])
             is_shared = self._terms.get_indexer(_numbered(terms, queries[pairs]).ravel()).reshape(terms.shape) >= 0
-            mass = self._space.idf[terms] ** 2
-            cosines[pairs] = (mass * is_shared).sum(axis=1) / np.sqrt(mass.sum(axis=1)) / self._norms[queries[pairs]]
-        return cosines >= _CONFIRMING_SHARE * self._min_cosines[queries]
-
-    def _best_cosine(self, passages: Passages, vectors: np.ndarray, text: int, item: int, match: _Match) -> float:
-        """The largest cosine between a passage that touches the match's window and a passage of the item."""
-        rows = np.arange(*np.searchsorted(passages.text, [text, text + 1]))
-        firsts = passages.first_word[rows]
-        rows = rows[(firsts <= match.last_word) & (firsts + 2 * PASSAGE_STRIDE > match.first_word)]
-        queries = slice(*np.searchsorted(self._items.text, [item, item + 1]))
-        return round(min(float((vectors[rows] @ self._vectors[queries].T).max()), 1.0), 3)
+            shared[pairs] = (self._space.idf[terms] * is_shared).sum(axis=1)
+        return shared >= self._least_weights[queries]
 
-    def _matches(self, words: np.ndarray, item: int, windows: set[tuple[int, int]]) -> Iterator[_Match]:
-        """Check the candidate windows.
+    def _matches(self, words: np.ndarray, item: int, hits: list[tuple[int, float]]) -> Iterator[_Match]:
+        """Check the windows that touch a close passage, each with the best cosine of those.
 
         A window is twice as long as its target and they start half a target apart, so a paraphrase that has grown
         by half lies whole in one. The answer may stand in the window or in the passage after it.
         """
-        limits, passage = self._thresholds, 2 * PASSAGE_STRIDE
         answer = self._answers.words_of(item)
-        answer = answer if len(answer) else self._items.words_of(item)[-limits.closing_words :]
-        for number, start in sorted(windows):
-            target = self._targets[number]
-            width = STEPS_PER_WINDOW * target.step
-            window = words[start : start + width]
-            if _could_match(target, window):
+        answer = answer if len(answer) else self._items.words_of(item)[-self._thresholds.closing_words :]
+        for target in self._targets[item]:
+            width, cosines = _STEPS_PER_WINDOW * target.step, {}
+            for first, cosine in sorted(hits, key=lambda hit: hit[1]):
+                earliest = max(first - width + target.step, 0) // target.step * target.step
+                cosines |= dict.fromkeys(range(earliest, first + _PASSAGE_WORDS, target.step), round(cosine, 3))
+            for start, cosine in sorted(cosines.items()):
+                window = words[start : start + width]
+                if not _could_match(target, window):
+                    continue
                 overlap = round(common_subsequence_weight(target.words, target.weights, window), 6)
-                answer_found = answer.tobytes() in words[start : start + width + passage + len(answer)].tobytes()
-                if overlap >= limits.overlap or answer_found and overlap >= target.needed:
-                    yield _Match(start, start + len(window) - 1, overlap, answer_found)
+                answer_found = answer.tobytes() in words[start : start + width + _PASSAGE_WORDS + len(answer)].tobytes()
+                is_quoted = target.is_quotable and target.words.tobytes() in window.tobytes()
+                if is_quoted or overlap >= (target.needed if answer_found else target.needed_alone):
+                    yield _Match(start, start + len(window) - 1, overlap, answer_found, cosine)

@@ -5,6 +5,8 @@ texts, and only the small product A'AW is summed across the cluster. From it fol
 A's projection onto the range of AW, which span the latent space.
 """
 
+import copy
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,15 +19,17 @@ from firnflow.llm.documents import texts_of
 from firnflow.llm.word_hashes import hashed_words
 
 PASSAGE_STRIDE = 16
-RANK = 128
+RANK = 160
 OVERSAMPLING = 8
 # Words are hashed into terms, which carry the IDF. Terms are folded, with a sign, into the columns of A.
 N_TERMS = 1 << 17
 N_COLUMNS = 1 << 11
 
 _NO_TERM = N_TERMS
-_BLOCKS_PER_PRODUCT = 64
-_MAX_WHITENING = 30
+_BLOCKS_PER_PRODUCT = 32
+_PASSAGES_PER_SUM = 32_768
+# A direction this much weaker than the strongest holds no passage, only the shift that stabilises the factorisation.
+_NEGLIGIBLE = 0.01
 
 
 class Passages:
@@ -57,6 +61,14 @@ class Passages:
         """The hashes of one text's words."""
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
+    def in_groups(self, size: int) -> Iterator["Passages"]:
+        """The same texts with a bounded number of their passages at a time, however long one of them is."""
+        for start in range(0, len(self._block), size):
+            group, rows = copy.copy(self), slice(start, start + size)
+            blocks, group.text, group.first_word = self._block[rows], self.text[rows], self.first_word[rows]
+            group._block, group._terms = blocks - blocks[0], self._terms[blocks[0] : blocks[-1] + 2]
+            yield group
+
     def terms_of(self, passages: np.ndarray | slice) -> np.ndarray:
         """A row of terms for each of the passages, filled up with a term whose IDF is zero."""
         return np.hstack([self._terms.take(self._block[passages] + half, axis=0) for half in range(2)])
@@ -70,7 +82,7 @@ class Passages:
 
     def times(self, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """These rows of A times a matrix. Each block is multiplied once and serves two passages."""
-        weights, columns = _signed(idf)[self._terms], self._terms & (N_COLUMNS - 1)
+        weights, columns = _signed(idf, self._terms), self._terms & (N_COLUMNS - 1)
         blocks = np.empty((len(columns), 1, matrix.shape[1]), np.float32)
         for start in range(0, len(columns), _BLOCKS_PER_PRODUCT):
             part = slice(start, start + _BLOCKS_PER_PRODUCT)
@@ -85,7 +97,7 @@ class Passages:
         filled = np.flatnonzero(self._terms != _NO_TERM)
         columns = (self._terms.ravel()[filled] & (N_COLUMNS - 1)).astype(np.uint16)
         order = filled[np.argsort(columns, kind="stable")]
-        weights, rows = _signed(idf)[self._terms.ravel()[order]], order // self._terms.shape[1]
+        weights, rows = _signed(idf, self._terms.ravel()[order]), order // self._terms.shape[1]
         sizes = np.bincount(columns, minlength=N_COLUMNS)
         bounds = [0, *np.cumsum(sizes).tolist()]
         product = np.zeros((N_COLUMNS, matrix.shape[1]), np.float32)
@@ -97,22 +109,25 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's IDF, and the leading right singular vectors and values of the corpus's TF-IDF matrix."""
+    """The corpus's number of passages, each term's IDF, and the leading right singular vectors and values of A."""
 
+    n_passages: int
     idf: np.ndarray
     basis: np.ndarray
     singular_values: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """A vector of length 1 for each passage.
+    def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's direction, as a vector of length 1, and its length in the latent space.
 
-        Each direction is divided by its singular value, or any two passages of one language would look alike.
-        Very weak directions are not raised fully, as in a small or repetitive corpus they are noise.
+        The stronger half of the directions is scaled down to the median one, or any two passages of one language would
+        look alike. Directions that the corpus does not span are left out.
         """
-        scales = np.maximum(self.singular_values, self.singular_values[0] / _MAX_WHITENING)
-        vectors = passages.times(self.idf, self.basis / scales.astype(np.float32))
-        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-30)[:, None]
-        return vectors
+        is_spanned = self.singular_values >= _NEGLIGIBLE * self.singular_values[0]
+        scales = is_spanned * np.minimum(np.median(self.singular_values[is_spanned]) / self.singular_values, 1)
+        vectors = passages.times(self.idf, self.basis * scales.astype(np.float32))
+        lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-10)
+        vectors /= lengths[:, None]
+        return vectors, lengths
 
     def weights_of(self, words: np.ndarray) -> np.ndarray:
         """The IDF of each word hash, which is always positive."""
@@ -144,14 +159,14 @@ def fit_latent_space(docs: DataFrame, rank: int = RANK, power_iterations: int =
     projected = np.linalg.solve(np.linalg.cholesky(probe.T @ sketch), sketch.T)
     _, values, vectors = np.linalg.svd(projected, full_matrices=False)
     basis = np.ascontiguousarray(vectors[:rank].T, np.float32)
-    return LatentSpace(idf, basis, values[:rank])
+    return LatentSpace(int(frequencies[_NO_TERM]), idf, basis, values[:rank])
 
 
 def _gram_product(texts: pa.Array, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    passages = Passages(texts)
-    return passages.transposed_times(idf, passages.times(idf, matrix))
+    groups = Passages(texts).in_groups(_PASSAGES_PER_SUM)
+    return sum(passages.transposed_times(idf, passages.times(idf, matrix)) for passages in groups)
 
 
-def _signed(idf: np.ndarray) -> np.ndarray:
+def _signed(idf: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Opposite signs let the terms that share a column cancel out on average instead of piling up."""
-    return np.where(np.arange(len(idf)) & N_COLUMNS, -idf, idf)
+    return idf.take(terms) * (1 - (terms & N_COLUMNS).astype(np.float32) * (2 / N_COLUMNS))

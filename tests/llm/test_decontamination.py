@@ -1,7 +1,10 @@
-"""Planted copies and paraphrases, the index's recall against an exhaustive check, and the SVD against a dense one."""
+"""Planted copies and paraphrases, the search's recall against plain alignment, and the SVD against a dense one."""
 
 import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -82,54 +85,83 @@ def test_a_benchmark_in_blocks_gives_the_same_leaks(spark):
     assert_same_rows(leaks.select("doc_id", "item_id"), [(1000 + n, n) for n in ITEMS])
 
 
-def test_the_index_recalls_the_paraphrases_that_checking_every_pair_finds(spark, sample_folder):
-    hosts = rows_of(read_table(spark, sample_folder, "documents").select("doc_id", "text"))
-    items = read_table(spark, sample_folder, "benchmark")
-    passages = itertools.cycle(text for _, text in sorted(rows_of(items)))
-    rows = [(n, f"{text[:300]} {paraphrase(n, next(passages), n % 5 / 10)} {text[300:]}") for n, text in hosts]
-    docs = documents(spark, rows)
-    space = latent_space.fit_latent_space(docs)
-    found, exhaustive = (
-        set(rows_of(decontamination.find_leaks(docs, items, limits, space).select("doc_id", "item_id")))
-        for limits in (Thresholds(), Thresholds(cosine=-10))
-    )
-    assert len(exhaustive) > 0.9 * len(rows)
-    assert found <= exhaustive and len(found) >= 0.95 * len(exhaustive)
+def plain_leaks(rows, planted):
+    """The planted pairs that meet the leak rule, by exact IDF and by aligning each item with its paraphrase alone."""
+
+    def words_of(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    texts = [words_of(text) for _, text in rows]
+    passages = [set(words[at : at + 32]) for words in texts for at in range(0, max(len(words) - 16, 1), 16)]
+    frequencies = Counter(word for passage in passages for word in passage)
+    for pair, (item, copy) in planted.items():
+        item, copy = words_of(item), words_of(copy)
+        weights = [math.log1p((len(passages) + 1) / (frequencies[word] + 1)) for word in item]
+        best = [0] * (len(copy) + 1)
+        for word, weight in zip(item, weights):
+            steps = (max(above, corner + weight * (word == other)) for corner, above, other in zip(best, best[1:], copy))
+            best = [*itertools.accumulate(steps, max, initial=0)]
+        share = 0.4 if " ".join(item[-3:]) in " ".join(copy) else 0.6
+        if best[-1] >= max(share * sum(weights), math.log((len(passages) + 1) * 1e6)):
+            yield pair, best[-1] / sum(weights)
+
+
+def half_rewritten(seed, text, replacements):
+    """The text with half of its words replaced, but none of the closing three."""
+    rng, words = random.Random(seed), text.split()
+    for at in rng.sample(range(len(words) - 3), len(words) // 2):
+        words[at] = rng.choice(replacements) if replacements else f"new{seed}x{at}"
+    return " ".join(words)
+
+
+def found_pairs(spark, rows, items, *thresholds):
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)), *thresholds)
+    return set(rows_of(leaks.select("doc_id", "item_id")))
+
 
+@pytest.mark.parametrize("edit", ["light", "common words", "rare words"])
+def test_the_cosine_search_recalls_the_paraphrases_that_plain_alignment_accepts(spark, data_root, edit):
+    hosts = sample_texts(spark, data_root / "sf0.01", "documents", "doc_id")
+    items = [*map(" ".join, sample_texts(spark, data_root / "sf0.1", "benchmark", "item_id"))]
+    planted = {}
+    for n, (host, item) in enumerate(zip(hosts, items)):
+        copy = half_rewritten(n, item, host if edit == "common words" else None)
+        planted[n, n] = item, paraphrase(n, item, n % 5 / 10) if edit == "light" else copy
+        host.insert(n % 50, planted[n, n][1])
+    rows = list(enumerate(map(" ".join, hosts)))
+    overlaps = dict(plain_leaks(rows, planted))
+    expected = {pair for pair, overlap in overlaps.items() if edit == "light" or overlap < 0.6}
+    found = found_pairs(spark, rows, items) & planted.keys()
+    assert len(expected) > 0.8 * len(items) and len(found & expected) >= 0.95 * len(expected)
+    assert len(found - overlaps.keys()) <= 0.02 * len(items)
 
-def test_an_item_that_a_third_of_the_documents_quote_is_found_in_all(spark, data_root):
-    hosts = sample_texts(spark, data_root / "sf0.1", "documents", "doc_id")
+
+def test_an_item_that_a_third_of_the_documents_quote_is_found_in_them(spark, data_root):
+    hosts = [words for words in sample_texts(spark, data_root / "sf0.1", "documents", "doc_id") if len(words) <= 150]
     item = " ".join(min(sample_texts(spark, data_root / "sf0.1", "benchmark", "item_id"), key=len))
-    hosts = [words for words in hosts if len(words) <= 150]
     quotes = {n: paraphrase(n, item, 0.2 * (n % 2)) for n in range(0, len(hosts), 3)}
     rows = [(n, " ".join([*words[: n % 50], quotes.get(n, ""), *words[n % 50 :]])) for n, words in enumerate(hosts)]
-    docs, items = documents(spark, rows), benchmark(spark, [(1, item)])
-    space = latent_space.fit_latent_space(docs)
-    found, exhaustive = (
-        dict(rows_of(decontamination.find_leaks(docs, items, limits, space).select("doc_id", "overlap")))
-        for limits in (Thresholds(), Thresholds(cosine=-10))
-    )
-    assert all(found.get(n) == 1 for n, quote in quotes.items() if quote == item)
-    assert found == exhaustive
-
-
-@pytest.mark.parametrize("rare", [False, True])
-def test_half_rewritten_items_that_keep_their_answer_are_all_found(spark, sample_folder, rare):
-    hosts = sample_texts(spark, sample_folder, "documents", "doc_id")
-    items = sample_texts(spark, sample_folder, "benchmark", "item_id")[:40]
-    rng, rows = random.Random(0), []
-    for n, (host, item) in enumerate(zip(hosts, itertools.cycle(items))):
-        words = list(item)
-        for at in rng.sample(range(len(words) - 3), len(words) // 2):
-            words[at] = f"new{n}x{at}" if rare else rng.choice(host)
-        rows.append((n, " ".join(host[:40] + words + host[40:])))
-    docs, items = documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items)))
-    space = latent_space.fit_latent_space(docs)
-    found, exhaustive = (
-        decontamination.find_leaks(docs, items, limits, space) for limits in (Thresholds(), Thresholds(cosine=-10))
-    )
-    assert exhaustive.where("overlap < 0.6").count() > len(rows) / 2
-    assert_same_rows(found, rows_of(exhaustive))
+    expected = dict(plain_leaks(rows, {(n, 0): (item, quote) for n, quote in quotes.items()}))
+    found = found_pairs(spark, rows, [item])
+    assert all((n, 0) in found for n, quote in quotes.items() if quote == item)
+    assert len(found & expected.keys()) >= 0.98 * len(expected)
+
+
+def test_no_leak_is_found_without_the_cosine_search(spark):
+    rows = CLEAN + [(1000 + n, embedded(n, text)) for n, text in ITEMS.items()]
+    assert not found_pairs(spark, rows, ITEMS.values(), Thresholds(margin=-100, copy_margin=-100))
+
+
+def test_short_items_flag_no_document_that_lacks_them(spark, data_root):
+    hosts = sample_texts(spark, data_root / "sf0.01", "documents", "doc_id")
+    items = sample_texts(spark, data_root / "sf0.01", "benchmark", "item_id")
+    items, rows = [" ".join(words[: 3 + n % 5]) for n, words in enumerate(items)], list(enumerate(map(" ".join, hosts)))
+    found = found_pairs(spark, rows, items)
+
+    def bare(text):
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    assert len(found) > 10 and all(bare(items[item]) in bare(rows[n][1]) for n, item in found)
 
 
 def test_a_part_of_a_long_item_leaks_by_itself(spark):
