@@ -14,6 +14,8 @@ from firnflow.functions.numeric import distance, median_of_sorted
 
 POINT_FIELDS = ("fix_date", "fix_id", "x", "y")
 
+_BLOCK = 32
+
 
 def point(*extra_fields: str) -> Column:
     """The current row as a point."""
@@ -46,14 +48,32 @@ def can_follow(anchor: Column, candidate: Column, max_speed: Column | float) ->
 
 
 def kept_positions(points: Column, max_speed: Column | float) -> Column:
-    """Positions of the kept points. Each verdict depends on the ones before, so this is a fold."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.size(points) - 1),
-        F.array(F.lit(0)),
-        lambda kept, position: F.when(
-            can_follow(points[F.element_at(kept, -1)], points[position], max_speed), F.array_append(kept, position)
-        ).otherwise(kept),
-    )
+    """Positions of the kept points. Each verdict depends on the ones before, so this is a fold.
+
+    Spark copies a fold's state at every step, so the state is no list but one long: the anchor's position, and below
+    it a bit for each verdict in the current block of 32 points. Only the finished blocks are listed.
+    """
+    last = F.size(points) - 1
+
+    def anchor_of(state: Column) -> Column:
+        return F.shiftright(state, _BLOCK)
+
+    def judge(state: Column, position: Column) -> Column:
+        verdict_bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % _BLOCK)
+        kept = F.shiftleft(position.cast("long"), _BLOCK) + state % 2**_BLOCK + verdict_bit
+        return F.when(can_follow(points[anchor_of(state)], points[position], max_speed), kept).otherwise(state)
+
+    def judge_block(blocks: Column, first: Column) -> Column:
+        positions = F.sequence(first, F.least(first + _BLOCK - 1, last))
+        return F.array_append(blocks, F.reduce(positions, F.shiftleft(anchor_of(last_of(blocks)), _BLOCK), judge))
+
+    def listed(blocks: Column) -> Column:
+        def is_kept(position: Column) -> Column:
+            return (position == 0) | (F.getbit(blocks[F.floor(position / _BLOCK) + 1], position % _BLOCK) == 1)
+
+        return F.filter(F.sequence(F.lit(0), last), is_kept)
+
+    return F.aggregate(F.sequence(F.lit(0), last, F.lit(_BLOCK)), F.array(F.lit(0).cast("long")), judge_block, listed)
 
 
 def cleaned(points: Column, max_speed: Column | float) -> Column:

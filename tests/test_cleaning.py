@@ -160,3 +160,10 @@ def test_too_many_crowded_stakes_to_list_are_cleaned_alike(cases, monkeypatch):
 )
 def test_spreading_a_stake_out_changes_no_result(gathered, spread_out, analysis):
     assert_same_rows(analysis(spread_out), analysis(gathered))
+
+
+def test_long_tracks_are_judged_alike_across_the_blocks_of_the_fold(spark):
+    rng = random.Random(7)
+    stakes = {f"n{size}": [(n, rng.uniform(0, 15)) for n in range(size)] for size in (31, 32, 33, 64, 65, 20_000)}
+    stakes["rejected for blocks"] = [(n // 2, 1e6 * (3 < n < 130)) for n in range(160)]
+    assert_verdicts(Cleaning(frame(spark, "fixes", fixes_of(stakes))), fixes_of(stakes))
