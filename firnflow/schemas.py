@@ -57,6 +57,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Just the schema's columns, in its order and types."""
+    return rows.select(*(F.col(name).cast(kind) for name, kind in schema.items()))
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.range(1).limit(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))

@@ -1,9 +1,10 @@
-"""Parquet tables that each run replaces whole."""
+"""Writing whole Parquet tables, and reading chosen partitions of one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from firnflow.schemas import Schema, ddl, empty_table
 from firnflow.sources.filesystem import literal_glob
 
 
@@ -15,3 +16,10 @@ def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path)).select(rows.columns)
+
+
+def read_folders(spark: SparkSession, table: str, folders: Sequence[str], schema: Schema) -> DataFrame:
+    """The rows in some, or none, of the partition folders of a table."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(ddl(schema)).option("basePath", table).parquet(*map(literal_glob, folders)).select(*schema)

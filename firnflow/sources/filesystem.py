@@ -1,6 +1,7 @@
-"""Read-only questions about paths, answered by the file system and credentials that Spark itself uses."""
+"""Paths and small files, through the file system and credentials that Spark itself uses. Nothing is overwritten."""
 
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     filesystem, hadoop_path = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(hadoop_path))
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_SEPARATOR).split(_SEPARATOR) if paths else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    (filesystem, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
