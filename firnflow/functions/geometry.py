@@ -3,10 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How well-known binary begins for a big-endian point and line, in hexadecimal.
-_WKB_POINT = "0000000001"
-_WKB_LINE = "0000000002"
-_COUNT_DIGITS, _DOUBLE_DIGITS = 8, 16
+from firnflow.functions import wkb
 
 
 def vertex(x: Column, y: Column) -> Column:
@@ -46,28 +43,14 @@ def wkt_vertices(wkt: Column) -> Column:
 
 def point_wkb(point: Column) -> Column:
     """The Point at a vertex."""
-    return F.unhex(F.concat(F.lit(_WKB_POINT), _hex_coordinates(point)))
+    return F.arrow_udf(lambda lists: wkb.encode(lists, wkb.POINT), "binary")(F.array(point))
 
 
 def line_wkb(vertices: Column) -> Column:
     """The LineString through an array of vertices."""
-    n_vertices = F.lpad(F.hex(F.size(vertices)), _COUNT_DIGITS, "0")
-    return F.unhex(F.concat(F.lit(_WKB_LINE), n_vertices, F.array_join(F.transform(vertices, _hex_coordinates), "")))
+    return F.arrow_udf(lambda lists: wkb.encode(lists, wkb.LINE), "binary")(vertices)
 
 
-def wkb_vertices(wkb: Column) -> Column:
+def wkb_vertices(binary: Column) -> Column:
     """The vertices of a geometry written by ``point_wkb`` or ``line_wkb``."""
-
-    def double(digits: Column) -> Column:
-        bits = F.conv(digits, 16, -10).cast("long")
-        return F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits).cast("double")
-
-    coordinates = F.regexp_replace(F.hex(wkb), f"^(?:{_WKB_POINT}|{_WKB_LINE}.{{{_COUNT_DIGITS}}})", "")
-    pairs = F.regexp_extract_all(coordinates, F.lit(f".{{{2 * _DOUBLE_DIGITS}}}"), 0)
-    width = F.lit(_DOUBLE_DIGITS)
-    return F.transform(pairs, lambda pair: vertex(double(F.left(pair, width)), double(F.right(pair, width))))
-
-
-def _hex_coordinates(point: Column) -> Column:
-    bits = (F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), point[axis]).cast("long") for axis in "xy")
-    return F.concat(*(F.lpad(F.hex(value), _DOUBLE_DIGITS, "0") for value in bits))
+    return F.arrow_udf(lambda values: wkb.decode(values), "array<struct<x: double, y: double>>")(binary)
