@@ -8,6 +8,7 @@ crew logs, is never gathered: ``crowded_stakes`` finds its kept fixes with the r
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,31 @@ from firnflow.settings import DEFAULTS, Settings
 FIX_COLUMNS = ("stake_id", *POINT_FIELDS, "z")
 
 
+class ClusteredFixes(NamedTuple):
+    """Fixes that need no shuffle: the ordinary stakes bucketed by id, and apart from them any crowded ones."""
+
+    ordinary: DataFrame
+    crowded: DataFrame | None
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of both parts."""
+        return self.ordinary.columns
+
+    def select(self, *columns: str) -> "ClusteredFixes":
+        """Some columns of both parts."""
+        return ClusteredFixes(*(None if part is None else part.select(*columns) for part in self))
+
+
+def split_stakes(fixes: DataFrame | ClusteredFixes, settings: Settings) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary stakes and of the crowded ones, if any. They are counted only if that is not known."""
+    if isinstance(fixes, ClusteredFixes):
+        return fixes
+    if settings.crowded_stakes is None:
+        return split_crowded(fixes, "stake_id", settings.crowded_rows)
+    return split_listed(fixes, "stake_id", settings.crowded_stakes)
+
+
 def gather_stakes(rows: DataFrame, *aggregates: Column, in_id_order: bool = False) -> DataFrame:
     """Aggregate by stake, for aggregates that gather its rows. No stake among the rows may be crowded.
 
@@ -60,7 +86,8 @@ def with_velocity(tracks: DataFrame, settings: Settings) -> DataFrame:
 class Cleaning:
     """The cleaning of one table of fixes, offered in the shapes that the analyses start from.
 
-    Creating it runs one count per stake, to find the crowded ones, unless the settings name them.
+    Creating it runs one count per stake, to find the crowded ones, unless the settings name them or the fixes
+    come from ``open_trajectories``.
 
     Args:
         fixes: Rows with non-null ``stake_id``, ``fix_date``, ``fix_id``, ``x`` and ``y``, and a nullable
@@ -70,15 +97,15 @@ class Cleaning:
             and saves a result that is to be sorted by stake a shuffle of its own.
     """
 
-    def __init__(self, fixes: DataFrame, settings: Settings = DEFAULTS, in_id_order: bool = False) -> None:
+    def __init__(
+        self, fixes: DataFrame | ClusteredFixes, settings: Settings = DEFAULTS, in_id_order: bool = False
+    ) -> None:
         require_columns(fixes, FIX_COLUMNS, "fixes")
-        self.fixes = fixes
         self.settings = settings
         self.in_id_order = in_id_order
-        if settings.crowded_stakes is None:
-            self.ordinary, self._crowded = split_crowded(fixes, "stake_id", settings.crowded_rows)
-        else:
-            self.ordinary, self._crowded = split_listed(fixes, "stake_id", settings.crowded_stakes)
+        self.ordinary, self._crowded = split_stakes(fixes, settings)
+        self._is_clustered = isinstance(fixes, ClusteredFixes)
+        self.fixes = _together(*fixes) if self._is_clustered else fixes
 
     @cached_property
     def crowded(self) -> DataFrame | None:
@@ -89,23 +116,27 @@ class Cleaning:
     def _crowded_kept(self) -> DataFrame:
         return crowded_stakes.kept_fixes(self.crowded, [self.settings.max_speed]).select(*FIX_COLUMNS)
 
-    def _telling_rows(self, file_order: Column, *ordinary_only: Column) -> DataFrame:
-        """All rows of the ordinary stakes, and of the crowded ones each day's first, last and kept row."""
+    def _telling_rows(self, file_order: Column, *ordinary_only: Column) -> tuple[DataFrame, DataFrame | None]:
+        """All rows of the ordinary stakes, and of any crowded ones each day's first, last and kept row."""
         labels = F.lit(1).alias("n_rows"), file_order.alias("file_order"), *ordinary_only
         rows = self.ordinary.select(*FIX_COLUMNS, *labels)
         if self.crowded is None:
-            return rows
+            return rows, None
         day_ends = crowded_stakes.day_ends(self.crowded.withColumn("file_order", file_order))
-        stand_ins = day_ends.unionByName(self._crowded_kept, allowMissingColumns=True)
-        return rows.unionByName(stand_ins, allowMissingColumns=True)
+        return rows, _together(day_ends, self._crowded_kept)
+
+    def _per_stake(self, rows: DataFrame, stand_ins: DataFrame | None, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows of the ordinary stakes, where they lie if they can be, and those of the crowded ones."""
+        if self.in_id_order or not self._is_clustered:
+            return gather_stakes(_together(rows, stand_ins), *aggregates, in_id_order=self.in_id_order)
+        crowded = None if stand_ins is None else gather_stakes(_together(rows.limit(0), stand_ins), *aggregates)
+        return _together(rows.groupBy("stake_id").agg(*aggregates), crowded)
 
     def tracks(self) -> DataFrame:
         """One row per stake: ``stake_id``, the ``track`` of its kept fixes, ``n_segments``, ``vx`` and ``vy``."""
-        rows = self.ordinary.select(*FIX_COLUMNS)
-        if self.crowded is not None:
-            rows = rows.unionByName(self._crowded_kept)
-        track = cleaned(sorted_points("z"), self.settings.max_speed)
-        return with_velocity(gather_stakes(rows, track.alias("track"), in_id_order=self.in_id_order), self.settings)
+        stand_ins = None if self.crowded is None else self._crowded_kept
+        track = cleaned(sorted_points("z"), self.settings.max_speed).alias("track")
+        return with_velocity(self._per_stake(self.ordinary.select(*FIX_COLUMNS), stand_ins, track), self.settings)
 
     def histories(self) -> DataFrame:
         """``tracks`` with what is known of each stake before cleaning, all from one shuffle.
@@ -149,15 +180,14 @@ class Cleaning:
             return F.exists(steps(points), lambda step: speed_between(step["start"], step["end"]) > max_speed)
 
         dated_order = F.when(F.col("file_order").isNotNull(), F.struct("fix_date", "file_order"))
-        return gather_stakes(
-            self._telling_rows(source_order_of("source_file", self.settings), *per_row),
+        return self._per_stake(
+            *self._telling_rows(source_order_of("source_file", self.settings), *per_row),
             *aggregates,
             F.sum("n_rows").alias("n_points"),
             last_of(sorted_points("z")).alias("last_fix"),
             F.coalesce(bind(sorted_points("z"), has_fast_step), F.lit(False)).alias("has_outlier_value"),
             F.max(dated_order)["file_order"].alias("source_order"),
             F.collect_set("file_order").alias("surveys"),
-            in_id_order=self.in_id_order,
         )
 
     def day_states(self, wanted: DataFrame) -> DataFrame:
@@ -165,7 +195,8 @@ class Cleaning:
 
         Its fields are the points ``last_fix``, ``first_kept`` and ``last_kept``, and the count ``n_kept``.
         """
-        rows = self._telling_rows(F.lit(0)).join(wanted.select("stake_id").distinct(), "stake_id", "left_semi")
+        rows = _together(*self._telling_rows(F.lit(0)))
+        rows = rows.join(wanted.select("stake_id").distinct(), "stake_id", "left_semi")
         stakes = rows.groupBy("stake_id").agg(sorted_points().alias("points"))
         kept = F.when(F.col("verdict") == KEPT, F.col("point"))
         days = (
@@ -188,8 +219,8 @@ class Cleaning:
         The rows keep ``stake_id``, ``fix_date``, ``fix_id``, ``x``, ``y`` and the columns in ``carry``.
         ``is_only_row`` marks a row whose stake has no other.
         """
-        stakes = gather_stakes(
-            self.ordinary, sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
+        stakes = self._per_stake(
+            self.ordinary, None, sorted_points(*carry).alias("points"), (F.count("*") == 1).alias("is_only_row")
         )
         anchor = F.col("anchor").dropFields(*carry).alias("anchor") if carry else "anchor"
         judged = with_verdicts(stakes, self.settings.max_speed).select(
@@ -203,6 +234,10 @@ class Cleaning:
         return crowded_stakes.judge_rows(rows, self._crowded_kept).withColumn("is_only_row", F.lit(False))
 
 
+def _together(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+
+
 def _run_lengths(values: Column) -> Column:
     """A map from each value of a sorted array to how often it occurs."""
 

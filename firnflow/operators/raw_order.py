@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from firnflow.functions.labels import source_order_of
 from firnflow.functions.numeric import distance
 from firnflow.functions.tracks import POINT_FIELDS, days_apart, point, speed_between
-from firnflow.scale.crowding import split_crowded
+from firnflow.operators.cleaning import ClusteredFixes, split_stakes
 from firnflow.scale.workspace import as_lookup, checkpointed
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
 
 
-def raw_trajectories(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def raw_trajectories(fixes: DataFrame | ClusteredFixes, settings: Settings = DEFAULTS) -> DataFrame:
     """Number every row within its stake and measure the step from the row before. Nothing is dropped."""
     require_columns(fixes, ["stake_id", *POINT_FIELDS], "fixes")
-    ordinary, crowded = split_crowded(fixes.select("stake_id", *POINT_FIELDS), "stake_id", settings.crowded_rows)
+    ordinary, crowded = split_stakes(fixes.select("stake_id", *POINT_FIELDS), settings)
     numbered = _number_within(ordinary, ["stake_id"])
     if crowded is not None:
         numbered = numbered.unionByName(_number_in_blocks(crowded))

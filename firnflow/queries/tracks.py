@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firnflow.operators import monitoring, motion, raw_order, robust_slopes, simplify, trajectories
+from firnflow.operators.cleaning import Cleaning
 from firnflow.queries import inputs
+from firnflow.scale.workspace import scratch_folder
+from firnflow.sinks.trajectory_table import store_trajectories
 
 
 def raw_trajectories(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +24,12 @@ def clean_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     return trajectories.clean_trajectories(inputs.tracks(spark, folder))
 
 
+def bucketed_trajectories(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fixes bucketed and sorted by stake, and return the kept ones, found without a shuffle."""
+    stored = store_trajectories(inputs.fixes(spark, folder), scratch_folder(spark, "trajectories"))
+    return trajectories.clean_trajectories(Cleaning(stored).tracks())
+
+
 def displacement_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Movement and speed between consecutive kept fixes."""
     return trajectories.displacement_segments(inputs.tracks(spark, folder))

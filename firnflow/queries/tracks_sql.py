@@ -17,6 +17,8 @@ LEFT JOIN (
 
 CLEAN_TRAJECTORIES = f"{WITH_CLEANING} SELECT * FROM kept"
 
+BUCKETED_TRAJECTORIES = CLEAN_TRAJECTORIES
+
 DISPLACEMENT_SEGMENTS = f"""{WITH_CLEANING}
 SELECT stake_id, {GLACIER} AS glacier, date_start, date_end, dt_days, dx, dy, dz,
     speed AS daily_segment_speed, speed * 365 AS annualized_speed
