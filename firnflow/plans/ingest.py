@@ -19,7 +19,16 @@ from firnflow.scale.workspace import measured
 from firnflow.schemas import TABLES, empty_table
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.parquet_tables import replace_table
-from firnflow.sources.workbooks import IGNORED, OK, RAW, UNUSABLE, VALIDATION, decode_workbooks, file_verdicts
+from firnflow.sources.workbooks import (
+    IGNORED,
+    NOT_OPENED,
+    OK,
+    RAW,
+    UNUSABLE,
+    VALIDATION,
+    decode_workbooks,
+    file_verdicts,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +42,7 @@ _MEASURED_VALUES = ("stake_id", "date", "x", "y", "z", "glacier", "campaign", "p
 class WorkbookTables(NamedTuple):
     """What loading workbooks yields. The field names are the names of the stored tables.
 
-    The ``ledger`` has each workbook's verdict and its counts of measurements and rejected rows.
+    The ``ledger`` has each workbook's verdict, its counts of measurements and rejected rows, and its digest.
     """
 
     measurements: DataFrame
@@ -59,7 +68,7 @@ class Delivery(NamedTuple):
 
     def signal(self, folder: str) -> str:
         """How a folder fared: ``empty``, ``none_usable``, ``some_unusable`` or ``ok``."""
-        has_unusable = any(self.verdicts[folder, verdict] for verdict in UNUSABLE)
+        has_unusable = any(self.verdicts[folder, verdict] for verdict in (*UNUSABLE, *NOT_OPENED))
         if self.verdicts[folder, OK]:
             return "some_unusable" if has_unusable else "ok"
         return NONE_USABLE if has_unusable else EMPTY
@@ -91,14 +100,14 @@ def load_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     A file with any defect gives no rows, even from a sound sheet.
 
     Args:
-        files: ``file_path`` and ``file_bytes``, from ``WorkbookFolders.read`` or from a stored table.
+        files: A table of ``file_path`` and ``file_bytes``.
     """
     return load_decoded(decode_workbooks(files, settings), settings)
 
 
 def load_decoded(decoded: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
-    """``load_workbooks`` for the result of ``decode_workbooks`` or ``WorkbookFolders.decode``."""
-    kinds = {"_".join(pair): pair for pair in product((RAW, VALIDATION), (OK, *UNUSABLE))}
+    """``load_workbooks`` for the result of ``decode_workbooks`` or of the ``decode`` of some folders."""
+    kinds = {"_".join(pair): pair for pair in product((RAW, VALIDATION), (OK, *UNUSABLE, *NOT_OPENED))}
     kind = F.when(F.isnull("sheet_name"), F.concat_ws("_", "folder", "verdict"))
     counters = {name: F.count_if(kind == name) for name in kinds} | {"n_rows": F.count("sheet_name")}
     records, counts = measured(_parsed_records(decoded, settings), n_bad_dates=_count_bad_dates(), **counters)
@@ -116,21 +125,25 @@ def workbook_schemas(spark: SparkSession, settings: Settings = DEFAULTS) -> dict
     return {name: dict(rows.dtypes) for name, rows in tables._asdict().items()}
 
 
-def ingest_workbooks(files: DataFrame, folder: str, settings: Settings = DEFAULTS) -> WorkbookTables:
-    """Store the tables of ``load_workbooks`` in the folder, and return them as stored."""
-    return WorkbookTables(**run_together(files.sparkSession, load_workbooks(files, settings).tables.writes(folder)))
+def ingest_workbooks(decoded: DataFrame, folder: str, settings: Settings = DEFAULTS) -> WorkbookTables:
+    """Store the tables of ``load_decoded`` in the folder, and return them as stored."""
+    return WorkbookTables(**run_together(decoded.sparkSession, load_decoded(decoded, settings).tables.writes(folder)))
+
+
+def file_origin() -> dict[str, Column]:
+    """The ``folder`` and ``source_file`` that a ``file_path`` consists of."""
+    return {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
 
 
 def _parsed_records(decoded: DataFrame, settings: Settings) -> DataFrame:
     """The record of every workbook, and the rows of the usable ones with their cells read."""
     verdict = F.col("verdict")
     records = decoded.where((verdict == OK) | (F.isnull("sheet_name") & (verdict != IGNORED)))
-    origin = {"folder": F.substring_index("file_path", "/", 1), "source_file": F.substring_index("file_path", "/", -1)}
-    return sheets.parse_cells(records.withColumns(origin), settings)
+    return sheets.parse_cells(records.withColumns(file_origin()), settings)
 
 
 def _sort_into_tables(records: DataFrame, settings: Settings) -> WorkbookTables:
-    workbooks, cells = file_verdicts(records), records.where(F.isnotnull("sheet_name"))
+    workbooks, cells = file_verdicts(records, "digest", "error"), records.where(F.isnotnull("sheet_name"))
     outcomes = cells.select("file_path", F.isnull("reason").alias("is_measurement"))
     ledger = (
         workbooks.unionByName(outcomes, allowMissingColumns=True)
@@ -139,6 +152,7 @@ def _sort_into_tables(records: DataFrame, settings: Settings) -> WorkbookTables:
             F.max("verdict").alias("verdict"),
             F.count_if("is_measurement").alias("n_measurements"),
             F.count_if(~F.col("is_measurement")).alias("n_rejected"),
+            F.max("digest").alias("digest"),
         )
     )
     measurements = sheets.measurements(cells, settings, _SHEET_PLACE)
@@ -146,7 +160,7 @@ def _sort_into_tables(records: DataFrame, settings: Settings) -> WorkbookTables:
         measurements=measurements.select("folder", "source_file", "sheet_name", "row_index", *_MEASURED_VALUES),
         monitoring_log=sheets.monitoring_log(cells, settings, _SHEET_PLACE),
         quarantined_rows=sheets.rejected_rows(cells, ["folder"]),
-        quarantined_workbooks=workbooks.where(F.col("verdict") != OK),
+        quarantined_workbooks=workbooks.where(F.col("verdict") != OK).drop("digest"),
         ledger=ledger,
     )
 

@@ -21,8 +21,8 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Load the workbook folders into stored tables, quarantining what is unusable. Returns the measurements."""
-    files = inputs.workbook_folders(spark, folder).read(spark)
-    return ingest.ingest_workbooks(files, scratch_folder(spark, "ingest")).measurements
+    decoded = inputs.workbook_folders(spark, folder).decode(spark)
+    return ingest.ingest_workbooks(decoded, scratch_folder(spark, "ingest")).measurements
 
 
 def load_measurements(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from typing import Any
 
 
@@ -19,7 +20,7 @@ class Settings:
         days_per_year: Factor from daily to yearly rates.
         recent_campaigns: How many of the latest campaigns count as recent.
         crs: The coordinate system. Only waypoints are reprojected, for which it must be a UTM zone of WGS 84.
-        layers_with_wkb: Whether stored map layers also hold their geometry in binary, as a GIS reads it.
+        crs_definition: The system as PROJJSON text, which map layers need for any other system than such a zone.
         glacier_prefixes: Case-sensitive stake id prefixes and the glaciers they stand for.
         file_keyword: Word in a file name that is followed by the campaign's two short years.
         year_pivot: Two-digit years below it are 20yy, the others 19yy.
@@ -34,6 +35,8 @@ class Settings:
         crowded_rows: Most rows of one stake or group that a single task gathers. Larger groups are
             spread over the cluster. The value affects speed and memory, never results.
         crowded_stakes: The stakes with more rows than that, if they are known. It saves counting every stake's rows.
+        table_buckets: Into how many buckets a new table is cut if it is to be kept up to date. A change rewrites the
+            buckets that it touches, so a large archive needs many, of about a gigabyte each.
     """
 
     target_date: dt.date = dt.date(2025, 12, 20)
@@ -42,7 +45,7 @@ class Settings:
     days_per_year: float = 365.0
     recent_campaigns: int = 2
     crs: str = "EPSG:32720"
-    layers_with_wkb: bool = True
+    crs_definition: str | None = None
 
     # Conventions of the field workbooks, as the crews write them.
     glacier_prefixes: tuple[tuple[str, str], ...] = (("EH", "hurd"), ("EJ", "johnson"))
@@ -59,9 +62,10 @@ class Settings:
 
     crowded_rows: int = 100_000
     crowded_stakes: tuple[str, ...] | None = None
+    table_buckets: int = 8
 
     def __post_init__(self) -> None:
-        for name in ("max_speed", "min_segments", "days_per_year", "recent_campaigns", "crowded_rows"):
+        for name in ("max_speed", "min_segments", "days_per_year", "recent_campaigns", "crowded_rows", "table_buckets"):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be positive")
         if len(self.headers) != 5:
@@ -80,6 +84,10 @@ class Settings:
             converted["target_date"] = dt.date.fromisoformat(converted["target_date"])
         return cls(**converted)
 
+    def to_json(self) -> str:
+        """The text from whose parsed form ``from_mapping`` builds the same settings."""
+        return json.dumps(asdict(self), default=dt.date.isoformat)
+
 
 def _frozen(value: Any) -> Any:
     if isinstance(value, Mapping):

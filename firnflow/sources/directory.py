@@ -1,4 +1,4 @@
-"""Plain files that tasks list, read and write themselves.
+"""Plain files that Python workers list, read and write themselves.
 
 Spark's own readers hide names that start with ``_`` or ``.``, skip empty files and fail on a colon, so they would
 lose deliveries. This reaches mounted folders, and through PyArrow also S3, GCS, Azure and HDFS.
@@ -7,57 +7,73 @@ lose deliveries. This reaches mounted folders, and through PyArrow also S3, GCS,
 import os
 import posixpath
 import re
+import stat
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import SparkSession
-
-from firnflow.sources.filesystem import qualified
 
 
 class Directory:
-    """A folder that all executors share. Names are bytes, as a mounted folder may hold some that are no UTF-8."""
+    """A folder that all machines share. Names are bytes, as a mounted folder may hold some that are no UTF-8.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._uri = quote(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)), safe=":/@")
-        self._is_mounted = self._uri.startswith("file:")
+    Create it where it is used, from a path with its scheme. One without is taken for a mounted folder.
+    """
 
-    def files(self) -> Iterator[tuple[bytes, int]]:
-        """The name and size of each file directly in the folder. Subfolders are not entered."""
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(self._uri)
-        if self._is_mounted:
-            with os.scandir(base.encode()) as entries:
-                yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
-        else:
-            entries = filesystem.get_file_info(pyarrow.fs.FileSelector(base))
+    def __init__(self, path: str) -> None:
+        uri = re.sub(r"^s3[an]:", "s3:", path) if re.match(r"\w+:/", path) else f"file:{os.path.abspath(path)}"
+        self._is_mounted = uri.startswith("file:")
+        self._filesystem, self._base = pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._filesystem.get_file_info(self._base).type == pyarrow.fs.FileType.Directory
+
+    def files(self) -> Iterator[tuple[bytes, int | None]]:
+        """The name and size of each file directly in the folder. A file that cannot be examined has no size."""
+        if not self._is_mounted:
+            entries = self._filesystem.get_file_info(pyarrow.fs.FileSelector(self._base))
             yield from ((entry.base_name.encode(), entry.size) for entry in entries if entry.is_file)
+            return
+        with os.scandir(self._base.encode()) as entries:
+            for entry in entries:
+                try:
+                    status = entry.stat()
+                except OSError:
+                    yield entry.name, None
+                else:
+                    if stat.S_ISREG(status.st_mode):
+                        yield entry.name, status.st_size
 
-    def read(self, names: Iterable[bytes]) -> Iterator[bytes]:
-        """The content of each named file."""
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(self._uri)
-        for name in names:
-            path = posixpath.join(base.encode(), name)
-            if self._is_mounted:
-                yield Path(os.fsdecode(path)).read_bytes()
-            else:
-                with filesystem.open_input_file(path.decode()) as file:
-                    yield file.read()
+    def read(self, name: bytes) -> bytes:
+        """The content of a file."""
+        if self._is_mounted:
+            return Path(self._base, os.fsdecode(name)).read_bytes()
+        with self.open(name.decode()) as file:
+            return file.read()
+
+    def open(self, path: str) -> pa.NativeFile:
+        """The file at a relative path, for reading at any place."""
+        return self._filesystem.open_input_file(posixpath.join(self._base, path))
 
     def create(self, subfolder: str) -> None:
         """Make a folder inside this one, unless it exists."""
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(self._uri)
-        filesystem.create_dir(posixpath.join(base, subfolder))
-
-    def write(self, files: Iterable[tuple[str, bytes]]) -> None:
-        """Store contents under relative paths. A file gets its name only when complete, so a retry does no harm."""
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(self._uri)
-        for path, content in files:
-            target = posixpath.join(base, path)
-            unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(unfinished) as stream:
-                stream.write(content)
-            filesystem.move(unfinished, target)
+        self._filesystem.create_dir(posixpath.join(self._base, subfolder))
+
+    @contextmanager
+    def writing(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream to the file at a relative path. It gets its name only when complete, so a retry does no harm."""
+        self.create(posixpath.dirname(path))
+        unfinished = posixpath.join(self._base, posixpath.dirname(path), f".{uuid.uuid4().hex}")
+        with self._filesystem.open_output_stream(unfinished) as stream:
+            yield stream
+        self._filesystem.move(unfinished, posixpath.join(self._base, path))
+
+    def write(self, path: str, content: bytes) -> None:
+        """Store a whole file at once."""
+        with self.writing(path) as stream:
+            stream.write(content)

@@ -1,122 +1,71 @@
-"""Folders of workbook files, read once or watched as a stream.
-
-A task lists each folder into a table of names. That table is spread over the cluster, and tasks open the files.
-"""
+"""Folders of workbook files, read once or watched as a stream through the ``workbooks`` data source."""
 
 import hashlib
 import os
-import re
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from weakref import WeakSet
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firnflow.scale.workspace import counted, measured
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sources.directory import Directory
-from firnflow.sources.filesystem import exists, literal_glob
-from firnflow.sources.workbooks import DECODED, RAW, VALIDATION, decode_batches
-
-_SUFFIX = ".xlsx"
-_ARRIVAL = "role string, name binary"
-_FILES = "file_path string, file_bytes binary"
-_NAMES_PER_BATCH = 10_000
-_FILES_PER_TASK = 1_000
-_BYTES_PER_TASK = 16 * 1024 * 1024
+from firnflow.sources.filesystem import exists, qualified
+from firnflow.sources.workbook_source import NAME_NOTE, SUFFIX, Shelf, WorkbookSource
+from firnflow.sources.workbooks import DECODED, RAW, VALIDATION
 
-# A name that no file can have is replaced by its hash, and kept in a note beside the file.
 _MAX_NAME_BYTES = 255
-_STAND_IN = re.compile(rb"%[0-9a-f]{64}\.xlsx")
-_NAME_NOTE = ".name"
+_SESSIONS_WITH_SOURCE: WeakSet[SparkSession] = WeakSet()
 
 
 @dataclass(frozen=True)
 class WorkbookFolders:
     """Where the workbooks lie: the history in ``raw``, and the hold-out, if any, in ``validation``.
 
-    Every file whose name ends in ``.xlsx`` is a workbook, whatever else the name holds. Subfolders are not read.
-    Files are labelled ``raw/NAME`` and ``validation/NAME``, whatever the folders are called.
+    Files are labelled ``raw/NAME`` and ``validation/NAME``, whatever the folders are called. The validation folder
+    need not exist; without the other, every reader raises ``FileNotFoundError``.
     """
 
     raw: str
     validation: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """``file_path`` and ``file_bytes`` of every workbook, also of empty ones."""
-        return self.opened(self._spread_listing(spark))
-
     def decode(self, spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-        """``decode_workbooks`` of ``read`` in one step, so that the files' bytes never pass through the JVM."""
-        names, folders = self._spread_listing(spark), self._directories(spark)
-        return names.mapInArrow(lambda batches: decode_batches(_open(batches, folders), settings), DECODED)
+        """The records of ``decode_workbooks`` for every workbook, also for empty ones."""
+        return spark.read.load(**self._options(spark), settings=settings.to_json())
 
-    def watch(self, spark: SparkSession, files_per_batch: int) -> "WatchedFolders":
-        """The non-empty workbooks as they land. Files must be moved in when they are complete."""
-        return WatchedFolders(spark, self, files_per_batch)
+    def fingerprints(self, spark: SparkSession) -> DataFrame:
+        """``role``, ``name``, ``file_path`` and the ``digest`` of every workbook, null if it cannot be opened."""
+        return spark.read.load(**self._options(spark), cells=False)
 
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """``role``, ``name`` and ``size`` of every workbook. The validation folder need not exist."""
-        if not exists(spark, self.raw):
-            raise FileNotFoundError(f"No folder of workbooks at {self.raw}")
-        folders = [(role, Directory(spark, path)) for role, path in self._paths().items() if exists(spark, path)]
-        numbers = spark.range(len(folders), numPartitions=len(folders))
-        return numbers.mapInArrow(partial(_list, folders=folders), f"{_ARRIVAL}, size long")
+    def decode_some(self, fingerprints: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """``decode`` for some rows of ``fingerprints``, in their partitions."""
+        shelf = Shelf(self._paths(fingerprints.sparkSession), settings)
 
-    def opened(self, names: DataFrame) -> DataFrame:
-        """``file_path`` and ``file_bytes`` for rows of ``listing``."""
-        folders = self._directories(names.sparkSession)
-        return names.select("role", "name").mapInArrow(partial(_open, folders=folders), _FILES)
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return shelf.read(file for batch in batches for file in zip(*batch.to_pydict().values()))
 
-    def _spread_listing(self, spark: SparkSession) -> DataFrame:
-        names, size = measured(self.listing(spark), n_files=F.count("*"), n_bytes=F.coalesce(F.sum("size"), F.lit(0)))
-        needed = max(size["n_files"] // _FILES_PER_TASK, size["n_bytes"] // _BYTES_PER_TASK)
-        return names.repartition(max(needed, spark.sparkContext.defaultParallelism), "name")
+        return fingerprints.select("role", "name").mapInArrow(read, DECODED)
 
-    def _directories(self, spark: SparkSession) -> dict[str, Directory]:
-        return {role: Directory(spark, path) for role, path in self._paths().items()}
+    def watch(self, spark: SparkSession, offsets: str, files_per_batch: int, settings: Settings = DEFAULTS) -> DataFrame:
+        """``decode`` as a stream of the non-empty workbooks as they land. Files must be moved in when complete.
 
-    def _paths(self) -> dict[str, str]:
-        return {RAW: self.raw} | ({} if self.validation is None else {VALIDATION: self.validation})
-
-
-@dataclass(frozen=True)
-class WatchedFolders:
-    """Folders whose new workbooks are noted in a journal of Parquet files, which a stream then follows.
+        The folder ``offsets`` belongs to the query's checkpoint: keep the two together.
+        """
+        options = {"settings": settings.to_json(), "offsets": qualified(spark, offsets)}
+        return spark.readStream.load(**self._options(spark), **options, files_per_batch=files_per_batch)
 
-    A file's age plays no role, so a copied workbook that keeps its old date still loads.
-    """
+    def _paths(self, spark: SparkSession) -> dict[str, str]:
+        if not exists(spark, self.raw):
+            raise FileNotFoundError(f"No folder of workbooks at {self.raw}")
+        return {role: qualified(spark, path) for role, path in ((RAW, self.raw), (VALIDATION, self.validation)) if path}
 
-    spark: SparkSession
-    folders: WorkbookFolders
-    files_per_batch: int
-
-    def note_arrivals(self, journal: str) -> None:
-        """Add the workbooks that the journal lacks, with one batch of them in each of its files."""
-        arrivals = self.folders.listing(self.spark).where(F.col("size") > 0).drop("size")
-        if exists(self.spark, journal):
-            noted = self.spark.read.schema(_ARRIVAL).parquet(literal_glob(journal), recursiveFileLookup=True)
-            arrivals = arrivals.join(noted, ["role", "name"], "left_anti")
-        arrivals, n_arrivals = counted(arrivals)
-        if n_arrivals:
-            writer = arrivals.write.option("maxRecordsPerFile", self.files_per_batch)
-            writer.parquet(f"{journal}/{uuid.uuid4().hex}")
-
-    def stream(self, journal: str) -> DataFrame:
-        """``file_path`` and ``file_bytes`` of the journal's workbooks.
-
-        A clock without rows makes every trigger start a batch, after which the folders can be looked at again.
-        """
-        reader = self.spark.readStream.schema(_ARRIVAL).options(maxFilesPerTrigger=1, maxFileAge="36500d")
-        names = reader.parquet(f"{literal_glob(journal)}/*")
-        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        names = names.unionByName(clock.where(F.col("value") < 0).select(), allowMissingColumns=True)
-        return self.folders.opened(names.repartition(self.spark.sparkContext.defaultParallelism, "name"))
+    def _options(self, spark: SparkSession) -> dict[str, str | int]:
+        if spark not in _SESSIONS_WITH_SOURCE:
+            spark.dataSource.register(WorkbookSource)
+            _SESSIONS_WITH_SOURCE.add(spark)
+        cores = spark.sparkContext.defaultParallelism
+        return {"format": WorkbookSource.name(), "min_partitions": cores, **self._paths(spark)}
 
 
 def unpack_workbooks(workbooks: DataFrame, folder: str) -> WorkbookFolders:
@@ -124,46 +73,23 @@ def unpack_workbooks(workbooks: DataFrame, folder: str) -> WorkbookFolders:
 
     Names stay as they are if a file can have them. No path can lead out of the folder.
     """
-    directory = Directory(workbooks.sparkSession, folder)
+    target = qualified(workbooks.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directory = Directory(target)
         for batch in batches:
-            files = zip(*batch.columns)
-            directory.write(file for path, content in files for file in _laid_out(path.as_py(), content.as_py()))
+            for path, content in zip(*batch.columns):
+                for file in _laid_out(path.as_py(), content.as_py()):
+                    directory.write(*file)
             yield batch.select(["file_path"])
 
     for role in (RAW, VALIDATION):
-        directory.create(role)
+        Directory(target).create(role)
     written = workbooks.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return WorkbookFolders(f"{folder}/{RAW}", f"{folder}/{VALIDATION}")
 
 
-def _list(batches: Iterable[pa.RecordBatch], folders: list[tuple[str, Directory]]) -> Iterator[pa.RecordBatch]:
-    for role, directory in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
-        workbooks = ((name, size) for name, size in directory.files() if name.endswith(_SUFFIX.encode()))
-        while chunk := list(islice(workbooks, _NAMES_PER_BATCH)):
-            names, sizes = zip(*chunk)
-            yield pa.record_batch({"role": [role] * len(chunk), "name": names, "size": sizes})
-
-
-def _open(batches: Iterable[pa.RecordBatch], folders: dict[str, Directory]) -> Iterator[pa.RecordBatch]:
-    held, n_bytes = [], 0
-    for batch in batches:
-        for role in batch["role"].unique().to_pylist():
-            directory, names = folders[role], batch["name"].filter(pc.equal(batch["role"], role)).to_pylist()
-            for name, content in zip(names, directory.read(names)):
-                if _STAND_IN.fullmatch(name):
-                    (name,) = directory.read([name + _NAME_NOTE.encode()])
-                held.append({"file_path": f"{role}/{name.decode(errors='backslashreplace')}", "file_bytes": content})
-                n_bytes += len(content)
-                if n_bytes >= _BYTES_PER_TASK:
-                    yield pa.RecordBatch.from_pylist(held)
-                    held, n_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held)
-
-
 def _laid_out(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
     """The file to write for a row, after the note of its true name if it needs one."""
 
@@ -173,9 +99,9 @@ def _laid_out(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
         return name
 
     *parents, name = path.split("/")
-    folder = "".join(f"{usable(parent, is_taken=parent.endswith(_SUFFIX))}/" for parent in parents)
+    folder = "".join(f"{usable(parent, is_taken=parent.endswith(SUFFIX))}/" for parent in parents)
     stored = usable(name, is_taken=path in (RAW, VALIDATION))
-    if stored != name and name.endswith(_SUFFIX):
-        stored += _SUFFIX
-        yield folder + stored + _NAME_NOTE, name.encode()
+    if stored != name and name.endswith(SUFFIX):
+        stored += SUFFIX
+        yield folder + stored + NAME_NOTE, name.encode()
     yield folder + stored, content

@@ -1,11 +1,11 @@
 """Field workbooks as tables: checking each file and taking out its cells, in parallel over the files.
 
-The input is a table of ``file_path`` and ``file_bytes``, either stored as such or read by ``WorkbookFolders``.
+The input is a table of ``file_path`` and ``file_bytes``; ``WorkbookFolders`` gives the same records for folders.
 Python only opens the files. Every cell stays text, for ``operators.sheets`` to read in the JVM.
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -22,20 +22,26 @@ VALIDATION = "validation"
 
 # Verdicts on a file, in the order in which they apply.
 IGNORED = "ignored"
+VANISHED = "vanished"
+INACCESSIBLE = "inaccessible"
 UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 MISSING_COLUMN = "missing_column"
 OK = "ok"
+NOT_OPENED = (VANISHED, INACCESSIBLE)
 UNUSABLE = (UNREADABLE, MISSING_SHEET, MISSING_COLUMN)
 
 _WORKBOOK_PATH = rf"\A(?:{RAW}|{VALIDATION})/[^/]*\.xlsx\z"
 _LAST_SHEET_ROW = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
+_MAX_ERROR_CHARS = 200
 
 _RECORD = {
     "file_path": ("string", pa.string()),
     "verdict": ("string", pa.string()),
     "missing": ("array<string>", pa.list_(pa.string())),
+    "digest": ("string", pa.string()),
+    "error": ("string", pa.string()),
     "sheet_name": ("string", pa.string()),
     "row_index": ("int", pa.int32()),
     **dict.fromkeys(CELLS, ("string", pa.string())),
@@ -50,25 +56,30 @@ def decode_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """
     require_columns(files, ["file_path", "file_bytes"], "workbooks")
     content = F.when(F.col("file_path").rlike(_WORKBOOK_PATH), F.col("file_bytes")).alias("content")
-    return files.select("file_path", content).mapInArrow(partial(decode_batches, settings=settings), DECODED)
 
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return decode_files(((path.as_py(), data.as_py()) for path, data in rows), settings)
 
-def decode_batches(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """A task's share of ``decode_workbooks``, for batches of paths and contents."""
-    records = (
-        record
-        for batch in batches
-        for path, content in zip(*batch.columns)
-        for record in _records(path.as_py(), content.as_py(), settings)
-    )
+    return files.select("file_path", content).mapInArrow(decode, DECODED)
+
+
+def decode_files(files: Iterable[tuple[str, bytes | OSError | None]], settings: Settings) -> Iterator[pa.RecordBatch]:
+    """A task's records, for paths with their contents, with the fault that kept them closed, or with None to ignore."""
+    records = (record for path, content in files for record in _records(path, content, settings))
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*chunk), _RECORD.values())]
         yield pa.record_batch(columns, names=list(_RECORD))
 
 
-def file_verdicts(decoded: DataFrame) -> DataFrame:
-    """Each file's verdict, and the sheets or headers that are ``missing``."""
-    return decoded.where(F.isnull("sheet_name")).select("file_path", "verdict", "missing")
+def digest_of(content: bytes | OSError | None) -> str | None:
+    """The SHA-256 of a file that could be opened."""
+    return hashlib.sha256(content).hexdigest() if isinstance(content, bytes) else None
+
+
+def file_verdicts(decoded: DataFrame, *details: str) -> DataFrame:
+    """Each file's verdict and the sheets or headers that are ``missing``; on request its ``digest`` and ``error``."""
+    return decoded.where(F.isnull("sheet_name")).select("file_path", "verdict", "missing", *details)
 
 
 def sheet_cells(decoded: DataFrame) -> DataFrame:
@@ -76,15 +87,22 @@ def sheet_cells(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("sheet_name")).select("file_path", "sheet_name", "row_index", *CELLS)
 
 
-def _records(path: str, content: bytes | None, settings: Settings) -> Iterator[tuple]:
-    try:
-        verdict, missing, rows = (IGNORED, [], []) if content is None else _inspect(Workbook(content), settings)
-    except Exception:
-        # The bytes are already in memory, so whichever decompressor or parser fails, the fault is the file's.
-        verdict, missing, rows = UNREADABLE, [], []
-    yield path, verdict, sorted(missing), None, None, *(None for _ in CELLS)
+def _records(path: str, content: bytes | OSError | None, settings: Settings) -> Iterator[tuple]:
+    verdict, missing, rows, fault = IGNORED, [], [], None
+    if isinstance(content, OSError):
+        verdict, fault = VANISHED if isinstance(content, FileNotFoundError) else INACCESSIBLE, content
+    elif content is not None:
+        try:
+            verdict, missing, rows = _inspect(Workbook(content), settings)
+        except MemoryError:
+            raise
+        except Exception as damage:
+            # The bytes are already in memory, so whichever decompressor or parser fails, the fault is the file's.
+            verdict, fault = UNREADABLE, damage
+    error = None if fault is None else repr(fault)[:_MAX_ERROR_CHARS]
+    yield path, verdict, sorted(missing), digest_of(content), error, None, None, *(None for _ in CELLS)
     for row in rows:
-        yield path, verdict, None, *row
+        yield path, verdict, None, None, None, *row
 
 
 def _inspect(workbook: Workbook, settings: Settings) -> tuple[str, set[str], list[tuple]]:

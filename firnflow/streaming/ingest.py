@@ -2,38 +2,40 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from firnflow.plans.ingest import PARTITIONS, load_workbooks, workbook_schemas
+from firnflow.plans.ingest import PARTITIONS, load_decoded, workbook_schemas
 from firnflow.scale.concurrent import run_together
 from firnflow.settings import DEFAULTS, Settings
-from firnflow.sinks.stored_table import StoredTable
-from firnflow.sources.folders import WatchedFolders
+from firnflow.sinks.append_table import AppendTable
+from firnflow.sources.folders import WorkbookFolders
 from firnflow.streaming.job import StreamJob
 
 
-def workbook_ingest(files: WatchedFolders, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
-    """Append each workbook of ``WorkbookFolders.watch``, exactly once, to the tables of ``ingested_tables``.
+def workbook_ingest(
+    spark: SparkSession, files: WorkbookFolders, folder: str, settings: Settings = DEFAULTS, files_per_batch: int = 1_000
+) -> StreamJob:
+    """Append each non-empty workbook in the folders, exactly once, to the tables of ``ingested_tables``.
 
-    The job's own table is the ledger. It is written last, so a file in the ledger is also in the other tables.
+    The job's own table is the ledger. It is written last, so a file in the ledger is also in the other tables. A name
+    is never looked at again; ``WorkbookMirror`` follows files that are overwritten, withdrawn or brought back.
     """
-    tables, journal = ingested_tables(files, folder, settings), f"{folder}/arrivals"
+    tables = ingested_tables(spark, folder, settings)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        delivery = load_workbooks(batch, settings)
-        if not delivery.verdicts:
-            return
-        writes = {name: partial(tables[name].write, rows, batch_id) for name, rows in delivery.tables._asdict().items()}
+        loaded = load_decoded(batch, settings).tables
+        writes = {name: partial(tables[name].append, rows, batch_id) for name, rows in loaded._asdict().items()}
         write_ledger = writes.pop("ledger")
-        run_together(files.spark, writes)
+        run_together(spark, writes)
         write_ledger()
 
-    return StreamJob(files.stream(journal), folder, tables["ledger"], load, poll=partial(files.note_arrivals, journal))
+    stream = files.watch(spark, f"{folder}/deliveries", files_per_batch, settings)
+    return StreamJob(stream, folder, tables["ledger"], load, knows_its_end=False)
 
 
-def ingested_tables(files: WatchedFolders, folder: str, settings: Settings = DEFAULTS) -> dict[str, StoredTable]:
+def ingested_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> dict[str, AppendTable]:
     """The job's stored tables, by their names in ``WorkbookTables``."""
     return {
-        name: StoredTable(files.spark, f"{folder}/{name}", schema, partition_by=PARTITIONS.get(name, ()))
-        for name, schema in workbook_schemas(files.spark, settings).items()
+        name: AppendTable(spark, f"{folder}/{name}", schema, PARTITIONS.get(name, ()))
+        for name, schema in workbook_schemas(spark, settings).items()
     }

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firnflow.sinks.stored_table import StoredTable
+from firnflow.sinks.append_table import AppendTable
+from firnflow.sinks.keyed_table import KeyedTable
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,52 +27,45 @@ class StreamJob:
 
     Attributes:
         folder: Holds the job's tables and its checkpoint. Start the job on the same folder to resume it.
-        poll: Looks for new input, for a source that Spark cannot watch by itself.
+        knows_its_end: Whether Spark can stop the stream at what has arrived, which it cannot for a Python source.
     """
 
     stream: DataFrame
     folder: str
-    table: StoredTable
+    table: KeyedTable | AppendTable
     handle_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
-    poll: Callable[[], None] | None = None
+    knows_its_end: bool = True
 
     @classmethod
-    def upserting(cls, aggregates: DataFrame, folder: str, name: str, key: Sequence[str]) -> "StreamJob":
+    def upserting(
+        cls, aggregates: DataFrame, folder: str, name: str, key: Sequence[str], n_buckets: int = 1
+    ) -> "StreamJob":
         """A job that writes the changed rows of a streaming aggregation to table ``name``."""
-        table = StoredTable(aggregates.sparkSession, f"{folder}/{name}", dict(aggregates.dtypes), key)
+        table = KeyedTable(aggregates.sparkSession, f"{folder}/{name}", dict(aggregates.dtypes), key[0], n_buckets)
+        return cls(aggregates, folder, table, lambda batch, batch_id: table.upsert(batch, key, batch_id), "update")
 
-        def store(batch: DataFrame, batch_id: int) -> None:
-            if not table.write(batch, batch_id):
-                # The batch was stored just before a stop. Spark still needs it computed, to commit its state.
-                batch.write.format("noop").mode("append").save()
-
-        return cls(aggregates, folder, table, store, "update")
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start in the background: a batch ``every`` interval, such as ``"5 minutes"``, or just until caught up."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.handle_batch(batch, batch_id)
-            if self.poll and every:
-                self.poll()
-
-        if self.poll:
-            self.poll()
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-        with _stream_defaults(self.stream.sparkSession):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+    def start(self, every: str) -> StreamingQuery:
+        """Start in the background, with a batch at every interval, such as ``"5 minutes"``."""
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        query = self.start()
+        query = self._start(availableNow=True) if self.knows_its_end else self.start(every="0 seconds")
         try:
-            query.awaitTermination()
+            if self.knows_its_end:
+                query.awaitTermination()
+            else:
+                query.processAllAvailable()
         finally:
             query.stop()
         return self.table.read()
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle_batch).trigger(**trigger)
+        with _stream_defaults(self.stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:

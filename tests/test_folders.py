@@ -1,20 +1,28 @@
 """No delivered workbook may be lost to its name or stop a job. The damaged files are made up for the tests."""
 
+import errno
 import io
 import os
 import time
 import zipfile
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from firnflow.plans.ingest import load_workbooks
+from firnflow import DEFAULTS
+from firnflow.plans.ingest import load_decoded
 from firnflow.queries.catalog import QUERIES
+from firnflow.sources import workbook_source, workbooks
+from firnflow.sources.directory import Directory
 from firnflow.sources.folders import WorkbookFolders
+from firnflow.sources.workbook_source import Listed, Shelf, WorkbookSource
 from firnflow.streaming.ingest import workbook_ingest
 from tests.builders import NOON, survey_workbook, write_tables
 from tests.compare import assert_same_rows
 
-NAMES = ["_a.xlsx", ".a.xlsx", "a 10:30.xlsx", "a%2Eb [1].xlsx", "\xf1" * 100 + ".xlsx"]
+NAMES = ["_a.xlsx", ".a.xlsx", "a 10:30.xlsx", "a%2Eb [1].xlsx", "\xf1" * 100 + ".xlsx", f"%{'0' * 64}.xlsx"]
 
 
 def damaged_lzma_zip():
@@ -33,6 +41,11 @@ def ledger_of(names):
     return [*((f"raw/{name}", "ok", 1, 0) for name in names), ("raw/packed.xlsx", "unreadable", 0, 0)]
 
 
+def verdict_of(folder, name):
+    batches = Shelf({"raw": str(folder)}, DEFAULTS).read([("raw", name.encode())])
+    return pa.Table.from_batches(batches)["verdict"][0].as_py()
+
+
 @pytest.fixture
 def raw(tmp_path):
     folder = tmp_path / "raw"
@@ -44,27 +57,99 @@ def raw(tmp_path):
 
 def test_every_file_in_a_real_folder_gets_its_ledger_row(spark, raw, tmp_path, caplog):
     (raw / os.fsdecode(b"latin \xf1.xlsx")).write_bytes((raw / NAMES[0]).read_bytes())
+    (raw / "gone.xlsx").symlink_to("nowhere")
+    (raw / "loop.xlsx").symlink_to("loop.xlsx")
     folders, expected = WorkbookFolders(str(raw)), ledger_of([*NAMES, r"latin \xf1.xlsx"])
-    assert_same_rows(load_workbooks(folders.read(spark)).tables.ledger, expected)
-    assert "folder raw as unreadable: 1" in caplog.text
+    expected += [("raw/gone.xlsx", "vanished", 0, 0), ("raw/loop.xlsx", "inaccessible", 0, 0)]
+    tables = load_decoded(folders.decode(spark)).tables
+    assert_same_rows(tables.ledger.drop("digest"), expected)
+    assert all(error for (error,) in tables.quarantined_workbooks.select("error").collect())
+    assert "folder raw as unreadable: 1" in caplog.text and "folder raw as vanished: 1" in caplog.text
+
+    job = workbook_ingest(spark, folders, str(tmp_path / "job"), files_per_batch=6)
+    assert_same_rows(job.catch_up().drop("digest"), expected)
+    assert job.table.version() == 1
+
+
+def test_a_stream_resumes_past_a_file_that_was_withdrawn_after_listing(spark, raw, tmp_path):
+    def crash(batch, batch_id):
+        raise RuntimeError("made-up crash")
 
-    job = workbook_ingest(folders.watch(spark, files_per_batch=4), str(tmp_path / "job"))
-    assert_same_rows(job.catch_up(), expected)
-    assert job.table.last_step() == 1
+    job = workbook_ingest(spark, WorkbookFolders(str(raw)), str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        replace(job, handle_batch=crash).catch_up()
+    (raw / NAMES[0]).rename(raw / "later.xlsx")
+    expected = [*ledger_of([*NAMES[1:], "later.xlsx"]), (f"raw/{NAMES[0]}", "vanished", 0, 0)]
+    assert_same_rows(job.catch_up().drop("digest"), expected)
 
 
 def test_a_running_stream_notices_a_later_file(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    job = workbook_ingest(WorkbookFolders(str(tmp_path / "raw")).watch(spark, 10), str(tmp_path / "job"))
+    job = workbook_ingest(spark, WorkbookFolders(str(tmp_path / "raw")), str(tmp_path / "job"))
     query, deadline = job.start(every="100 milliseconds"), time.monotonic() + 300
     try:
         (tmp_path / "upload").write_bytes(survey_workbook())
         (tmp_path / "upload").rename(tmp_path / "raw" / "_late.xlsx")
-        while job.table.last_step() is None and time.monotonic() < deadline:
+        while job.table.version() is None and time.monotonic() < deadline:
             query.awaitTermination(0.2)
     finally:
         query.stop()
-    assert_same_rows(job.table.read(), [("raw/_late.xlsx", "ok", 0, 0)])
+    assert_same_rows(job.table.read().drop("digest"), [("raw/_late.xlsx", "ok", 0, 0)])
+
+
+def test_offsets_give_each_file_once_even_if_spark_never_heard_of_one(raw, tmp_path):
+    source = WorkbookSource({"raw": str(raw), "offsets": str(tmp_path / "offsets"), "files_per_batch": "3"})
+
+    def names(reader, start, end):
+        return [name.decode() for partition in reader.partitions(start, end) for _, name in partition.value]
+
+    (raw / "uploading.xlsx").touch()
+    stopped = source.streamReader(None)
+    committed, _ = stopped.latestOffset(), stopped.latestOffset()
+    resumed = source.streamReader(None)
+    end = resumed.latestOffset()
+    assert resumed.latestOffset() == end
+    assert names(resumed, resumed.initialOffset(), committed) == (first := names(stopped, {"deliveries": 0}, committed))
+    assert sorted(first + names(resumed, committed, end)) == sorted(deliveries(NAMES))
+
+    (raw / "uploading.xlsx").write_bytes(survey_workbook())
+    assert names(resumed, end, resumed.latestOffset()) == ["uploading.xlsx"]
+
+
+def test_tasks_get_even_shares_of_files_and_bytes():
+    files = [Listed("raw", b"%d" % number, 4 << 20 if number < 40 else 100) for number in range(3_000)]
+    shares = [partition.value for partition in Shelf({}, DEFAULTS, min_partitions=2).planned(files)]
+    assert sorted(file for share in shares for file in share) == sorted(file[:2] for file in files)
+    assert len(shares) == 11 and {sum(int(name) < 40 for _, name in share) for share in shares} == {3, 4}
+    assert len(Shelf({}, DEFAULTS).planned(files[40:])) == 3
+
+
+@pytest.mark.parametrize(
+    ("faults", "verdict"), [([errno.EIO] * 3, "ok"), ([errno.EIO] * 4, "inaccessible"), ([errno.EACCES], "inaccessible")]
+)
+def test_passing_faults_are_tried_again_and_lasting_ones_get_a_verdict(raw, monkeypatch, faults, verdict):
+    pending = list(faults)
+
+    def read(directory, name, real=Directory.read):
+        if pending:
+            raise OSError(pending.pop(), "made-up fault")
+        return real(directory, name)
+
+    monkeypatch.setattr(workbook_source, "RETRY_SECONDS", (0, 0, 0))
+    monkeypatch.setattr(Directory, "read", read)
+    assert verdict_of(raw, NAMES[0]) == verdict
+
+
+def test_a_fault_of_the_machine_is_not_blamed_on_the_file(raw, tmp_path, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        verdict_of(tmp_path / "not mounted", NAMES[0])
+
+    def exhausted(content):
+        raise MemoryError
+
+    monkeypatch.setattr(workbooks, "Workbook", exhausted)
+    with pytest.raises(MemoryError):
+        verdict_of(raw, NAMES[0])
 
 
 def test_the_ready_made_queries_keep_even_names_that_no_file_can_have(spark, tmp_path):
@@ -92,15 +177,15 @@ def test_the_calls_to_the_jvm_do_not_grow_with_the_files(spark, raw, monkeypatch
 
     def n_calls(n_files):
         calls.clear()
-        assert WorkbookFolders(str(raw)).read(spark).count() == n_files
+        assert WorkbookFolders(str(raw)).fingerprints(spark).count() == n_files
         return sum(command.startswith("c\n") for command in calls)
 
-    with_few = n_calls(6)
+    with_few = n_calls(7)
     for number in range(3_000):
         (raw / f"{number}.xlsx").touch()
-    assert 0 < n_calls(3_006) < with_few + 100
+    assert 0 < n_calls(3_007) < with_few + 100
 
 
 def test_a_missing_history_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
-        WorkbookFolders(str(tmp_path / "absent")).read(spark)
+        WorkbookFolders(str(tmp_path / "absent")).decode(spark)

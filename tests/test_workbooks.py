@@ -1,6 +1,7 @@
 """Reading and loading workbooks. The damaged files are made up for the tests."""
 
 import datetime as dt
+import hashlib
 import io
 import zipfile
 
@@ -89,7 +90,8 @@ def test_files_survive_being_laid_out_under_any_name(spark, tmp_path):
     elsewhere = ["raw/year=1/a.xlsx", "raw//b.xlsx", "raw/a.xlsx.bak", "../outside.xlsx", "/raw/c.xlsx"]
     others = dict.fromkeys(elsewhere, b"x")
     folders = unpack_workbooks(files_frame(spark, wanted | others), str(tmp_path / "field [data]"))
-    assert_same_rows(folders.read(spark), wanted.items())
+    digests = [(path, hashlib.sha256(content).hexdigest()) for path, content in wanted.items()]
+    assert_same_rows(folders.fingerprints(spark).select("file_path", "digest"), digests)
     assert [path.name for path in tmp_path.iterdir()] == ["field [data]"]
 
 
@@ -103,7 +105,7 @@ def test_ingest_stores_sound_rows_and_quarantines_the_rest(spark, tmp_path, capl
         (raw / name).write_bytes(content)
 
     for _ in range(2):
-        tables = ingest.ingest_workbooks(WorkbookFolders(str(raw), str(tmp_path / "absent")).read(spark), str(output))
+        tables = ingest.ingest_workbooks(WorkbookFolders(str(raw), str(tmp_path / "absent")).decode(spark), str(output))
 
     values = ("Stakes Hurd", 5, "EH01", dt.date(2024, 1, 3), 10.5, 20.25, 300.0, "hurd")
     assert_same_rows(
@@ -118,7 +120,7 @@ def test_ingest_stores_sound_rows_and_quarantines_the_rest(spark, tmp_path, capl
     reasons = [(6, "bad_date"), (7, "no_position"), (8, "no_stake_id")]
     assert_same_rows(tables.quarantined_rows.select("row_index", "reason"), reasons)
     unusable = [("raw/half.xlsx", "missing_column", ["Z (WGS84)"]), ("raw/empty.xlsx", "unreadable", [])]
-    assert_same_rows(tables.quarantined_workbooks, unusable)
+    assert_same_rows(tables.quarantined_workbooks.drop("error"), unusable)
     assert (output / "measurements" / "folder=raw" / "campaign=2023-2024").is_dir()
     assert "unreadable date" in caplog.text
 
