@@ -1,4 +1,4 @@
-"""From UTM metres to WGS 84 degrees, by Krüger's series, which is exact to far below a millimetre."""
+"""The UTM zones of WGS 84: their definition, and degrees by Krüger's series, exact to far below a millimetre."""
 
 import re
 
@@ -9,11 +9,13 @@ from firnflow.functions.tracks import bind
 
 # The WGS 84 ellipsoid, and the scale and false origin of the UTM grid.
 _EQUATORIAL_RADIUS_M = 6_378_137.0
-_FLATTENING = 1 / 298.257223563
+_INVERSE_FLATTENING = 298.257223563
+_FLATTENING = 1 / _INVERSE_FLATTENING
 _SCALE = 0.9996
 _FALSE_EASTING_M = 500_000.0
 _SOUTHERN_FALSE_NORTHING_M = 10_000_000.0
 _MAX_FROM_EQUATOR_M = 9_000_000.0
+_UTM_ZONE = re.compile(r"EPSG:32([67])(0[1-9]|[1-5][0-9]|60)")
 
 # Series in the third flattening: the meridian's mean radius, from the grid to the conformal sphere, and from
 # conformal to true latitude.
@@ -39,7 +41,7 @@ def to_degrees(x: Column, y: Column, crs: str) -> Column:
     It is null for a point over 500 km from the zone's meridian, in the other hemisphere, or over 9,000 km from
     the equator. Raises ``ValueError`` unless ``crs`` is a UTM zone of WGS 84, such as ``EPSG:32720``.
     """
-    zone = re.fullmatch(r"EPSG:32([67])(0[1-9]|[1-5][0-9]|60)", crs)
+    zone = _UTM_ZONE.fullmatch(crs)
     if not zone:
         raise ValueError(f"{crs} is not a UTM zone of WGS 84")
     is_southern, meridian = zone[1] == "7", 6 * int(zone[2]) - 183
@@ -61,3 +63,41 @@ def to_degrees(x: Column, y: Column, crs: str) -> Column:
     from_equator_m = -north_m if is_southern else north_m
     is_on_grid = x.between(0, 2 * _FALSE_EASTING_M) & from_equator_m.between(0, _MAX_FROM_EQUATOR_M)
     return F.when(is_on_grid, bind(on_sphere, degrees))
+
+
+def utm_definition(crs: str) -> dict | None:
+    """The full definition of a UTM zone of WGS 84 in PROJJSON, or None for any other system.
+
+    The names and numbers of its parts are those of the EPSG registry.
+    """
+    zone = _UTM_ZONE.fullmatch(crs)
+    if not zone:
+        return None
+    is_southern, number = zone[1] == "7", int(zone[2])
+    name = f"UTM zone {number}{'S' if is_southern else 'N'}"
+
+    def registered(label: str, code: int, **details: object) -> dict:
+        return {"name": label, **details, "id": {"authority": "EPSG", "code": code}}
+
+    def system(subtype: str, unit: str, *axes: tuple[str, str, str]) -> dict:
+        fields = ("name", "abbreviation", "direction")
+        return {"subtype": subtype, "axis": [dict(zip(fields, axis), unit=unit) for axis in axes]}
+
+    ellipsoid = {"name": "WGS 84", "semi_major_axis": _EQUATORIAL_RADIUS_M, "inverse_flattening": _INVERSE_FLATTENING}
+    datum = {"type": "GeodeticReferenceFrame", "name": "World Geodetic System 1984", "ellipsoid": ellipsoid}
+    angles = ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")
+    parameters = [
+        registered("Latitude of natural origin", 8801, value=0, unit="degree"),
+        registered("Longitude of natural origin", 8802, value=6 * number - 183, unit="degree"),
+        registered("Scale factor at natural origin", 8805, value=_SCALE, unit="unity"),
+        registered("False easting", 8806, value=_FALSE_EASTING_M, unit="metre"),
+        registered("False northing", 8807, value=_SOUTHERN_FALSE_NORTHING_M * is_southern, unit="metre"),
+    ]
+    return registered(
+        f"WGS 84 / {name}",
+        int(crs.removeprefix("EPSG:")),
+        type="ProjectedCRS",
+        base_crs=registered("WGS 84", 4326, datum=datum, coordinate_system=system("ellipsoidal", "degree", *angles)),
+        conversion={"name": name, "method": registered("Transverse Mercator", 9807), "parameters": parameters},
+        coordinate_system=system("Cartesian", "metre", ("Easting", "E", "east"), ("Northing", "N", "north")),
+    )

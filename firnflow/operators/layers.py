@@ -1,6 +1,6 @@
 """Map layers: unrounded results with a geometry in well-known text and the name of its coordinate system.
 
-With ``with_wkb``, a layer also has its ``geometry`` as well-known binary, which is what a GIS reads.
+With ``with_vertices``, a layer also has its ``vertices``, from which the stored binary geometry is made.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,13 @@ def _at(suffix: str = "") -> Column:
     return geometry.vertex(F.col(f"x{suffix}"), F.col(f"y{suffix}"))
 
 
-def _as_lines(rows: DataFrame, vertices: Column, settings: Settings, with_wkb: bool) -> DataFrame:
+def _as_lines(rows: DataFrame, vertices: Column, settings: Settings, with_vertices: bool) -> DataFrame:
     lines = rows.withColumns({"wkt": geometry.line_wkt(vertices), "crs": F.lit(settings.crs)})
-    return lines.withColumn("geometry", geometry.line_wkb(vertices)) if with_wkb else lines
+    return lines.withColumn("vertices", vertices) if with_vertices else lines
 
 
-def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
-    """The cleaned track of every predicted row of ``with_status`` as a line, with the stake's summary."""
+def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cleaned track of every predicted row of ``with_status`` as a line, with its summary and its vertices."""
     track = F.col("track")
     lines = stakes.where(is_predicted()).select(
         "stake_id",
@@ -34,25 +34,25 @@ def historic_layer(stakes: DataFrame, settings: Settings = DEFAULTS, with_wkb: b
         *summary_columns(settings),
         F.arrays_zip(track["x"].alias("x"), track["y"].alias("y")).alias("vertices"),
     )
-    return _as_lines(lines, F.col("vertices"), settings, with_wkb)
+    return _as_lines(lines, F.col("vertices"), settings, with_vertices=True)
 
 
-def prediction_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
+def prediction_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_vertices: bool = False) -> DataFrame:
     """A line from each predicted stake's last position to its forecast."""
     lines = forecasts.where(is_predicted()).withColumn("pred_dist_m", distance(_at(), _at("_pred")))
-    return _as_lines(lines, F.array(_at(), _at("_pred")), settings, with_wkb)
+    return _as_lines(lines, F.array(_at(), _at("_pred")), settings, with_vertices)
 
 
-def unpredicted_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
+def unpredicted_layer(forecasts: DataFrame, settings: Settings = DEFAULTS, with_vertices: bool = False) -> DataFrame:
     """A point at the last position of each stake without a forecast."""
     unpredicted = forecasts.where(~is_predicted())
     points = unpredicted.withColumns({"wkt": geometry.point_wkt(_at()), "crs": F.lit(settings.crs)})
-    return points.withColumn("geometry", geometry.point_wkb(_at())) if with_wkb else points
+    return points.withColumn("vertices", F.array(_at())) if with_vertices else points
 
 
-def validation_layer(details: DataFrame, settings: Settings = DEFAULTS, with_wkb: bool = False) -> DataFrame:
+def validation_layer(details: DataFrame, settings: Settings = DEFAULTS, with_vertices: bool = False) -> DataFrame:
     """A line from each scored forecast to the position that was observed."""
-    return _as_lines(details, F.array(_at("_pred"), _at("_obs")), settings, with_wkb)
+    return _as_lines(details, F.array(_at("_pred"), _at("_obs")), settings, with_vertices)
 
 
 def describe_features(features: DataFrame) -> DataFrame:

@@ -1,41 +1,77 @@
-"""The map layers as one Parquet dataset, with a partition for each layer that has features."""
+"""The map layers as one GeoParquet dataset, with a folder for each layer that has features."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+import json
+import logging
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.sinks.parquet_tables import replace_table
-from firnflow.sources.filesystem import exists, literal_glob
+from firnflow.functions.projection import utm_definition
+from firnflow.functions.wkb import LINE, POINT
+from firnflow.scale.concurrent import run_together
+from firnflow.settings import DEFAULTS, Settings
+from firnflow.sinks.editions import Editions
+from firnflow.sinks.geoparquet import Box, describe_files, write_features
+from firnflow.sinks.parquet_tables import read_folders
+from firnflow.sources.filesystem import exists, find, literal_glob
+
+logger = logging.getLogger(__name__)
 
 DATASET = "map_layers"
-LAYER_NAMES = ("historic", "predictions", "unpredicted_points", "validation")
+LAYERS = {"historic": LINE, "predictions": LINE, "unpredicted_points": POINT, "validation": LINE}
+
+_GEOMETRIES = {"stake_id": "string", "wkt": "string", "crs": "string", "geometry": "binary", "layer": "string"}
 
 
-def write_layers(layers: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace the whole dataset. Each column's metadata records which layers it belongs to, and its position there."""
-    tagged = [features.withColumn("layer", F.lit(name)) for name, features in layers.items()]
-    dataset = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+def layer_writes(layers: Mapping[str, DataFrame], edition: str, settings: Settings) -> dict[str, Callable[[], None]]:
+    """For each layer, whose features have their ``vertices``, a job that stores it in the draft of an edition."""
+    crs = json.loads(settings.crs_definition) if settings.crs_definition else utm_definition(settings.crs)
+    if crs is None:
+        logger.warning("The layers declare no reference system: set crs_definition for %s", settings.crs)
+    return {
+        _place(name): partial(write_features, features, f"{edition}/{_place(name)}", LAYERS[name], crs, ["stake_id"])
+        for name, features in layers.items()
+    }
 
-    def positions(column: str) -> dict[str, int]:
-        return {name: own.columns.index(column) for name, own in layers.items() if column in own.columns}
 
-    described = [F.col(column).alias(column, metadata=positions(column)) for column in dataset.columns]
-    replace_table(dataset.select(described), folder, DATASET, ["layer"])
+def publish_layers(
+    spark: SparkSession, layers: Mapping[str, DataFrame], output: str, settings: Settings = DEFAULTS
+) -> str:
+    """Make the layers alone the current edition of a folder, in place of the whole earlier one, and return its path."""
+    with Editions(spark, output).drafting() as edition:
+        run_together(spark, layer_writes(layers, edition, settings))
+    return edition
 
 
-def read_layer(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """One layer with its own attributes, or None if it had no features."""
-    path = f"{folder}/{DATASET}/layer={name}"
+def read_layer(spark: SparkSession, edition: str, name: str, window: Box | None = None) -> DataFrame | None:
+    """One layer, or its features whose extent touches a map window. None if the layer had no features."""
+    path = f"{edition}/{_place(name)}"
     if not exists(spark, path):
         return None
     features = spark.read.parquet(literal_glob(path))
-    positions = {field.name: field.metadata[name] for field in features.schema if name in field.metadata}
-    return features.select(sorted(positions, key=positions.get))
+    return features if window is None else features.where(window.meets_feature())
 
 
-def read_geometries(spark: SparkSession, folder: str) -> DataFrame:
+def read_geometries(spark: SparkSession, edition: str) -> DataFrame:
     """``stake_id``, ``wkt``, ``crs``, the binary ``geometry`` and ``layer`` of all stored features."""
-    schema = "stake_id string, wkt string, crs string, geometry binary, layer string"
-    return spark.read.schema(schema).parquet(literal_glob(f"{folder}/{DATASET}"))
+    return read_folders(spark, f"{edition}/{DATASET}", find(spark, edition, _place("*")), _GEOMETRIES)
+
+
+def layer_catalog(spark: SparkSession, edition: str) -> DataFrame:
+    """What each stored layer's files declare: encoding, geometry type, reference system, features and extent.
+
+    Files of one layer that disagree would give it several rows.
+    """
+    files = describe_files(spark, edition, f"{_place('*')}/*.parquet")
+    layer = F.regexp_extract("file", _place("([^/]*)"), 1).alias("layer")
+    return files.groupBy(layer, "encoding", "geometry_type", "crs").agg(
+        F.sum("n_features").alias("n_features"),
+        *(F.min(f"{axis}min").alias(f"{axis}_min") for axis in "xy"),
+        *(F.max(f"{axis}max").alias(f"{axis}_max") for axis in "xy"),
+    )
+
+
+def _place(name: str) -> str:
+    return f"{DATASET}/layer={name}"

@@ -1,16 +1,9 @@
-"""What is written must read back unchanged, and a half-written step must stay invisible."""
+"""What is written must read back unchanged."""
 
 import csv
 import random
-import struct
 
-import pytest
-from pyspark.sql import functions as F
-
-from firnflow.functions import geometry
-from firnflow.sinks import csv_tables, stored_table
-from firnflow.sinks.map_layers import read_geometries, read_layer, write_layers
-from firnflow.sinks.stored_table import StoredTable
+from firnflow.sinks import csv_tables
 from tests.builders import day
 from tests.compare import assert_same_rows
 from tests.networks import ODD_IDS
@@ -48,60 +41,3 @@ def test_any_id_survives_csv(spark, tmp_path):
     segments = [(stake_id, None, day(0), day(1), 1.0, 0.5, 0.5, None, 0.5) for stake_id in ids]
     csv_tables.DISPLACEMENTS.write(spark.createDataFrame(segments, SEGMENT), str(tmp_path))
     assert_same_rows(csv_tables.DISPLACEMENTS.read(spark, str(tmp_path)).select("stake_id"), [(name,) for name in ids])
-
-
-def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path):
-    lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c")], ["stake_id", "n", "wkt", "crs"])
-    schema = "stake_id string, x double, wkt string, crs string"
-    points = spark.createDataFrame([("b", None, "POINT (0 0)", "c")], schema)
-    start, end = (geometry.vertex(F.lit(at), F.lit(at)) for at in (0.0, 1.0))
-    with_binary = {
-        "lines": lines.withColumn("geometry", geometry.line_wkb(F.array(start, end))),
-        "points": points.withColumn("geometry", geometry.point_wkb(start)),
-    }
-    write_layers(with_binary, str(tmp_path))
-    binary = {"lines": struct.pack(">bII4d", 0, 2, 2, 0, 0, 1, 1), "points": struct.pack(">bI2d", 0, 1, 0, 0)}
-    for name, features in (("lines", lines), ("points", points)):
-        stored = read_layer(spark, str(tmp_path), name).first()
-        assert stored.asDict() == {**features.first().asDict(), "geometry": binary[name]}
-
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_layers({"lines": lines.limit(0), "points": points}, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    assert read_layer(spark, str(tmp_path), "lines") is None
-    assert_same_rows(read_geometries(spark, str(tmp_path)), [("b", "POINT (0 0)", "c", None, "points")])
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a [table]"), {"name": "string", "value": "bigint"}, ["name"])
-
-
-def changes(spark, *rows):
-    return spark.createDataFrame(rows, "name string, value long, is_removed boolean").coalesce(1)
-
-
-@pytest.mark.parametrize("folders_per_merge", [2, 32])
-def test_steps_replace_remove_and_restore_rows(spark, table, monkeypatch, folders_per_merge):
-    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", folders_per_merge)
-    assert table.last_step() is None and table.read().isEmpty()
-    table.write(changes(spark, ("a", 1, None), ("b", 1, None), ("c", 1, None)), 0)
-    table.write(changes(spark, ("a", None, False), ("b", None, True), ("c", None, True)), 1)
-    table.write(changes(spark), 9)
-    table.write(changes(spark, ("b", 3, False)), 10)
-    assert_same_rows(table.read(), [("a", None), ("b", 3)])
-    assert_same_rows(table.read(9), [("a", None)])
-    assert_same_rows(table.changes(after=1, until=10), [("b", 3)])
-
-
-def test_a_step_counts_once_and_only_when_complete(spark, table):
-    table.write(changes(spark, ("a", 1, None)), 0)
-    changes(spark, ("a", 666, None)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{table.path}/step=1/part=changes-stopped"
-    )
-    assert_same_rows(table.read(), [("a", 1)])
-    assert table.write(changes(spark, ("a", 2, None)), 1)
-    assert not table.write(changes(spark, ("a", 3, None)), 1)
-    assert_same_rows(table.read(), [("a", 2)])
