@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def season_update(
     """Publish two editions, each in a folder named after its target date, and return what changed per stake.
 
     The old edition is scored against the hold-out. The new one comes from the archive, in which the hold-out's
-    fixes are history, so it has no validation; it also holds that archive, the refused revisions and the table
-    of changes. A job that was stopped, or that has finished, can be run again with the same result.
+    fixes are history, so it has no validation. It holds the table of changes, and beside it lie that archive and the
+    refused revisions. A job that was stopped, or that has finished, can be run again with the same result.
     """
     if next_target_date <= settings.target_date:
         raise ValueError("The next target date must be later than the current one")
@@ -46,5 +47,7 @@ def season_update(
 
     promoted_last = F.struct((F.col("origin") != HISTORY).alias("is_promoted"), "fix_id")
     new = analyse(checkpointed(archive.fixes().withColumn("fix_id", promoted_last)), notes, None, next_season)
-    publish(new, folder, next_season)
-    return replace_table(forecast_changes(old.stakes, new.stakes, next_season), folder, CHANGES)
+    changes = checkpointed(forecast_changes(old.stakes, new.stakes, next_season))
+    write_changes = partial(replace_table, changes, name=CHANGES)
+    publish(new, folder, next_season, more_outputs=lambda edition: {CHANGES: partial(write_changes, edition)})
+    return changes

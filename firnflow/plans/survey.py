@@ -1,8 +1,7 @@
 """The whole analysis: fixes in; displacements, issues, summaries, forecasts, scores and map layers out.
 
-A run replaces every output of the run before it. The table ``run_report`` is emptied before the first
-output is touched and filled after the last, so it has a row exactly when the outputs belong together.
-A run that was stopped is simply started again.
+A run publishes all its outputs as one new edition of the output folder. Until it has finished, readers find the
+edition before it, whole and unchanged. A run that was stopped is simply started again.
 """
 
 import logging
@@ -16,18 +15,19 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.numeric import root_mean_square, round_to
 from firnflow.operators import coverage, forecast, layers, motion, trajectories, validation
-from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning
+from firnflow.operators.cleaning import FIX_COLUMNS, Cleaning, ClusteredFixes
 from firnflow.operators.verdicts import OUTLIER
 from firnflow.plans.ingest import EMPTY, Delivery, load_decoded
 from firnflow.scale.concurrent import run_together
 from firnflow.scale.workspace import checkpointed, staged_and_measured
-from firnflow.schemas import empty_table, require_columns
+from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks import csv_tables
-from firnflow.sinks.map_layers import DATASET, LAYER_NAMES, read_layer, write_layers
-from firnflow.sinks.parquet_tables import replace_table
-from firnflow.sources.filesystem import exists
+from firnflow.sinks.editions import Editions
+from firnflow.sinks.map_layers import LAYERS, layer_writes, read_layer
+from firnflow.sinks.parquet_tables import read_folders, replace_table
 from firnflow.sources.folders import WorkbookFolders
+from firnflow.sources.row_files import RowFolders
 from firnflow.sources.workbooks import OK, RAW, VALIDATION
 
 logger = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 REPORT = "run_report"
 REFUSED_WORKBOOKS = "refused_workbooks"
 
+_REFUSED_SCHEMA = {"file_path": "string", "verdict": "string", "missing": "array<string>", "error": "string"}
 _REPORT_SCHEMA = {
     "n_stakes": "bigint",
     "recent_campaigns": "array<string>",
@@ -62,7 +63,7 @@ class Analysis(NamedTuple):
 
 def survey_run(
     spark: SparkSession,
-    folders: WorkbookFolders,
+    folders: WorkbookFolders | RowFolders,
     output: str,
     settings: Settings = DEFAULTS,
     validate: bool = True,
@@ -89,16 +90,16 @@ def publish_delivery(
     Fixes of one day are ordered by survey, file, sheet and row.
 
     Raises:
-        DeliveryRefusedError: If no workbook of the history is usable, unless ``allow_empty``. Earlier outputs stay
-            as they are, and the table ``refused_workbooks`` says what each file lacks.
+        DeliveryRefusedError: If no workbook of the history is usable, unless ``allow_empty``. The current edition
+            stays current, and ``refused_workbooks`` says what each file lacks.
     """
     tables = delivery.tables
     if not (allow_empty or delivery.verdicts[RAW, OK]):
-        replace_table(tables.quarantined_workbooks, output, REFUSED_WORKBOOKS)
+        with _refusals(tables.ledger.sparkSession, output).drafting() as record:
+            tables.quarantined_workbooks.write.parquet(record)
         found = ", ".join(f"{n} {verdict}" for (folder, verdict), n in delivery.verdicts.items() if folder == RAW)
         raise DeliveryRefusedError(
-            f"Nothing was published: the history has no usable workbook ({found or 'no files'}). "
-            f"See {output}/{REFUSED_WORKBOOKS}"
+            f"Nothing was published: the history has no usable workbook ({found or 'no files'}). See {record}"
         )
 
     if delivery.n_rows <= settings.crowded_rows:
@@ -108,11 +109,18 @@ def publish_delivery(
     fixes = tables.measurements.withColumn("fix_id", place).withColumnRenamed("date", "fix_date")
     in_raw, in_validation = F.col("folder") == RAW, F.col("folder") == VALIDATION
     analysis = analyse(fixes.where(in_raw), tables.monitoring_log.where(in_raw), fixes.where(in_validation), settings)
-    return publish(analysis, output, settings, on_published, tables.writes(output))
+    return publish(analysis, output, settings, on_published, tables.writes)
+
+
+def refused_workbooks(spark: SparkSession, output: str) -> DataFrame:
+    """The files of the last delivery and what each lacks, if that delivery was refused. Otherwise no rows."""
+    refusals = _refusals(spark, output)
+    latest = refusals.current()
+    return read_folders(spark, refusals.folder, [latest.path] if latest else [], _REFUSED_SCHEMA)
 
 
 def archive_run(
-    fixes: DataFrame,
+    fixes: DataFrame | ClusteredFixes,
     notes: DataFrame | None,
     holdout: DataFrame | None,
     output: str,
@@ -126,10 +134,10 @@ def archive_run(
         fixes: The history of uncleaned fixes.
         notes: The visit log, if there is one.
         holdout: Later fixes to score the forecasts against, if there are any.
-        output: Folder for the outputs.
+        output: Folder of the editions.
         settings: Supplies the target date and the speed limit.
         validate: If false, the validation tables are left empty and the validation layer is left out.
-        on_published: Is told the name of each output once it is stored.
+        on_published: Is told the name of each output once it is stored, before any reader can see it.
 
     Raises:
         MissingColumnError: Before anything is written, if an input lacks a required column.
@@ -137,12 +145,14 @@ def archive_run(
     return publish(analyse(fixes, notes, holdout if validate else None, settings), output, settings, on_published)
 
 
-def analyse(fixes: DataFrame, notes: DataFrame | None, holdout: DataFrame | None, settings: Settings) -> Analysis:
+def analyse(
+    fixes: DataFrame | ClusteredFixes, notes: DataFrame | None, holdout: DataFrame | None, settings: Settings
+) -> Analysis:
     """Clean the fixes once, and keep what the outputs need."""
     require_columns(fixes, [*FIX_COLUMNS, "source_file"], "fixes")
     cleaning = Cleaning(fixes.select(*FIX_COLUMNS, "source_file"), settings)
     dossiers = forecast.with_lost_order(cleaning.dossiers(), notes, settings)
-    dossiers = validation.with_observations(dossiers, fixes.limit(0) if holdout is None else holdout)
+    dossiers = validation.with_observations(dossiers, cleaning.fixes.limit(0) if holdout is None else holdout)
     dossiers, found = staged_and_measured(dossiers, "dossiers", newest_order=F.max(F.array_max("surveys")))
     stakes = forecast.decide_status(dossiers.withColumn("newest_order", F.lit(found.get("newest_order")).cast("long")))
 
@@ -159,9 +169,12 @@ def publish(
     output: str,
     settings: Settings,
     on_published: Callable[[str], None] | None = None,
-    more_outputs: Mapping[str, Callable[[], object]] | None = None,
+    more_outputs: Callable[[str], Mapping[str, Callable[[], object]]] | None = None,
 ) -> DataFrame:
-    """Write the tables and layers of an analysis and any more outputs side by side, and the run report last."""
+    """Write the tables, layers and report of an analysis side by side as a new edition, and return the report.
+
+    ``more_outputs`` is given the edition's folder, and returns named jobs that write further things into it.
+    """
     stakes, spark = analysis.stakes, analysis.stakes.sparkSession
     forecasts = forecast.position_forecast(stakes, settings)
     details = validation.validation_details(stakes.where(validation.is_validated()))
@@ -176,21 +189,17 @@ def publish(
         (csv_tables.VALIDATION_DETAILS, lambda: details),
     )
 
-    def write(table: csv_tables.CsvTable, rows: Callable[[], DataFrame]) -> None:
-        table.write(rows(), output)
-
-    def announce(name: str) -> None:
-        if on_published is not None and name != REPORT:
-            on_published(name)
+    def write(table: csv_tables.CsvTable, rows: Callable[[], DataFrame], edition: str) -> None:
+        table.write(rows(), edition)
 
-    jobs = {
-        DATASET: lambda: write_layers(map_layers(stakes, forecasts, details, settings), output),
-        REPORT: lambda: checkpointed(_report(analysis, settings)),
-        **{table.name: partial(write, table, rows) for table, rows in tables},
-        **(more_outputs or {}),
-    }
-    _withdraw_report(spark, output)
-    return replace_table(run_together(spark, jobs, announce)[REPORT], output, REPORT)
+    with Editions(spark, output).drafting() as edition:
+        jobs = {
+            REPORT: lambda: replace_table(_report(analysis, settings), edition, REPORT),
+            **layer_writes(map_layers(stakes, forecasts, details, settings), edition, settings),
+            **{table.name: partial(write, table, rows, edition) for table, rows in tables},
+            **(more_outputs(edition) if more_outputs else {}),
+        }
+        return run_together(spark, jobs, on_published)[REPORT]
 
 
 def map_layers(
@@ -198,17 +207,18 @@ def map_layers(
 ) -> dict[str, DataFrame]:
     """The four layers by their stored names, from ``with_status``, ``position_forecast`` and ``validation_details``."""
     features = (
-        layers.historic_layer(stakes, settings, settings.layers_with_wkb),
-        layers.prediction_layer(forecasts, settings, settings.layers_with_wkb),
-        layers.unpredicted_layer(forecasts, settings, settings.layers_with_wkb),
-        layers.validation_layer(details, settings, settings.layers_with_wkb),
+        layers.historic_layer(stakes, settings),
+        layers.prediction_layer(forecasts, settings, with_vertices=True),
+        layers.unpredicted_layer(forecasts, settings, with_vertices=True),
+        layers.validation_layer(details, settings, with_vertices=True),
     )
-    return dict(zip(LAYER_NAMES, features))
+    return dict(zip(LAYERS, features))
 
 
-def _withdraw_report(spark: SparkSession, output: str) -> None:
-    if exists(spark, f"{output}/{REPORT}"):
-        replace_table(empty_table(spark, _REPORT_SCHEMA), output, REPORT)
+def _refusals(spark: SparkSession, output: str) -> Editions:
+    """The records of the deliveries refused since the current edition. A new edition starts without any."""
+    current = Editions(spark, output).current()
+    return Editions(spark, f"{output}/{REFUSED_WORKBOOKS}/since-{current.number if current else 0}")
 
 
 def _report(analysis: Analysis, settings: Settings) -> DataFrame:
@@ -233,13 +243,10 @@ def _report(analysis: Analysis, settings: Settings) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in _REPORT_SCHEMA))
 
 
-def published_outputs(spark: SparkSession, output: str) -> DataFrame:
-    """What a reader finds in an output folder: each table's and layer's row count and earliest target date."""
-    found = {
-        ("table", table.name): table.read(spark, output) if exists(spark, f"{output}/{table.name}") else None
-        for table in csv_tables.CSV_TABLES
-    }
-    found |= {("layer", name): read_layer(spark, output, name) for name in LAYER_NAMES}
+def published_outputs(spark: SparkSession, edition: str | None) -> DataFrame:
+    """What a reader finds in an edition, or in none: each table's and layer's row count and earliest target date."""
+    found = {("table", table.name): edition and table.read(spark, edition) for table in csv_tables.CSV_TABLES}
+    found |= {("layer", name): edition and read_layer(spark, edition, name) for name in LAYERS}
 
     def describe(kind: str, name: str, rows: DataFrame | None) -> DataFrame:
         rows = spark.range(0) if rows is None else rows

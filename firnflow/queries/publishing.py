@@ -2,7 +2,7 @@
 
 import datetime as dt
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,28 @@ from firnflow.operators import coverage, layers, motion, trajectories, validatio
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.forecast import position_forecast, waypoints
 from firnflow.plans import survey
-from firnflow.plans.ingest import load_workbooks
+from firnflow.plans.ingest import load_decoded
 from firnflow.queries import forecasts, inputs
 from firnflow.scale.workspace import as_lookup, checkpointed, scratch_folder
-from firnflow.settings import Settings
+from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks import csv_tables
-from firnflow.sinks.map_layers import read_geometries, write_layers
+from firnflow.sinks.editions import current_edition
+from firnflow.sinks.map_layers import layer_catalog, publish_layers, read_geometries
 from firnflow.sinks.waypoints import write_waypoints
-from firnflow.sources.filesystem import exists
 from firnflow.sources.folders import unpack_workbooks
 from firnflow.sources.workbooks import OK, RAW, UNUSABLE, VALIDATION
 
+_NEXT_SEASON = Settings(target_date=dt.date(2026, 12, 20))
+
 
 class _Stopped(Exception):
     """A run was stopped on purpose."""
 
 
+def _stop(output_name: str) -> None:
+    raise _Stopped(output_name)
+
+
 def _published(table: csv_tables.CsvTable, rows: DataFrame) -> DataFrame:
     output = scratch_folder(rows.sparkSession, "outputs")
     table.write(rows, output)
@@ -90,22 +96,26 @@ def validation_layer(spark: SparkSession, folder: str) -> DataFrame:
     return layers.validation_layer(forecasts.validation_details(spark, folder))
 
 
-def _stored_layers(spark: SparkSession, folder: str) -> DataFrame:
+def _edition_of_layers(spark: SparkSession, folder: str) -> str:
     stakes = checkpointed(validation.with_observations(inputs.stakes(spark, folder), inputs.holdout(spark, folder)))
     details = validation.validation_details(stakes.where(validation.is_validated()))
-    output = scratch_folder(spark, "outputs")
-    write_layers(survey.map_layers(stakes, position_forecast(stakes), details), output)
-    return read_geometries(spark, output)
+    features = survey.map_layers(stakes, position_forecast(stakes), details)
+    return publish_layers(spark, features, scratch_folder(spark, "outputs"))
 
 
 def export_map_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four layers as one dataset, and describe each feature as it reads back."""
-    return layers.describe_features(_stored_layers(spark, folder))
+    return layers.describe_features(read_geometries(spark, _edition_of_layers(spark, folder)))
 
 
 def binary_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four layers, and return each feature's well-known binary and extent as they read back."""
-    return layers.describe_binary_geometries(_stored_layers(spark, folder))
+    return layers.describe_binary_geometries(read_geometries(spark, _edition_of_layers(spark, folder)))
+
+
+def gis_layer_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four layers as GeoParquet, and list what their files declare to a GIS."""
+    return layer_catalog(spark, _edition_of_layers(spark, folder))
 
 
 def export_waypoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,18 +143,31 @@ def survey_rerun(spark: SparkSession, folder: str) -> DataFrame:
     A full run is published. A second, for the next season and without validation, is stopped after its
     first output and then started again. Nothing of the first run or the stopped one may be left.
     """
-
-    def stop(name: str) -> None:
-        raise _Stopped(name)
-
     workbooks, output = inputs.workbook_folders(spark, folder), scratch_folder(spark, "outputs")
-    next_season = Settings(target_date=dt.date(2026, 12, 20))
     run = partial(survey.survey_run, spark, workbooks, output, allow_empty=True)
     run()
     with suppress(_Stopped):
-        run(next_season, validate=False, on_published=stop)
-    run(next_season, validate=False)
-    return survey.published_outputs(spark, output)
+        run(_NEXT_SEASON, validate=False, on_published=_stop)
+    run(_NEXT_SEASON, validate=False)
+    return survey.published_outputs(spark, current_edition(spark, output))
+
+
+def publish_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse two editions, and return what a new reader of the output folder finds at each of four stages.
+
+    This season's edition is stopped after its first output, and then run to its end. So is the next season's,
+    which has no validation. The reader must find nothing, the first edition twice, and then the second.
+    """
+    fixes, notes, holdout = inputs.fixes(spark, folder), inputs.notes(spark, folder), inputs.holdout(spark, folder)
+    output, stages = scratch_folder(spark, "outputs"), []
+    for settings, scored_against in ((DEFAULTS, holdout), (_NEXT_SEASON, None)):
+        analysis = survey.analyse(fixes, notes, scored_against, settings)
+        for on_published in (_stop, None):
+            with suppress(_Stopped):
+                survey.publish(analysis, output, settings, on_published)
+            found = survey.published_outputs(spark, current_edition(spark, output))
+            stages.append(checkpointed(found.select(F.lit(len(stages) + 1).alias("stage"), "*")))
+    return reduce(DataFrame.union, stages)
 
 
 def delivery_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,13 +179,13 @@ def delivery_gate(spark: SparkSession, folder: str) -> DataFrame:
     history, verdicts, report = csv_tables.STAKE_HISTORY, (OK, *UNUSABLE), []
 
     def offer(name: str, workbooks: DataFrame) -> DataFrame:
-        delivery = load_workbooks(unpack_workbooks(workbooks, scratch_folder(spark, name)).read(spark))
+        delivery = load_decoded(unpack_workbooks(workbooks, scratch_folder(spark, name)).decode(spark))
         is_published = True
         try:
             survey.publish_delivery(delivery, output)
         except survey.DeliveryRefusedError:
             is_published = False
-        n_stored = history.read(spark, output).count() if exists(spark, f"{output}/{history.name}") else 0
+        n_stored = history.read(spark, edition).count() if (edition := current_edition(spark, output)) else 0
         for role in (RAW, VALIDATION):
             counts = (delivery.verdicts[role, verdict] for verdict in verdicts)
             report.append((name, role, *counts, delivery.signal(role), is_published, n_stored))

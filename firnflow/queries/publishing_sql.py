@@ -1,7 +1,7 @@
 """DuckDB statements of the published tables, the stored features and the run report."""
 
 from firnflow.queries.campaigns_sql import VISITS
-from firnflow.queries.inputs_sql import GLACIER, RMSE, WITH_ANALYSIS, WITH_CLEANING, rounded
+from firnflow.queries.inputs_sql import CAMPAIGN, GLACIER, RMSE, WITH_ANALYSIS, WITH_CLEANING, rounded
 
 
 def _rounding(decimals: int, *columns: str) -> str:
@@ -66,6 +66,43 @@ features (layer, stake_id, geometry_type, n_vertices, x_first, y_first, x_last,
 SELECT *, 'EPSG:32720' AS crs FROM features
 """
 
+GIS_LAYER_CATALOG = f"""{WITH_ANALYSIS},
+vertices (layer, stake_id, x, y) AS (
+    SELECT 'historic', stake_id, x, y FROM kept JOIN statuses USING (stake_id) WHERE prediction_status = 'predicted'
+    UNION ALL
+    SELECT 'predictions', stake_id, unnest([x, x_pred]), unnest([y, y_pred]) FROM forecasts WHERE x_pred IS NOT NULL
+    UNION ALL
+    SELECT 'unpredicted_points', stake_id, x, y FROM forecasts WHERE x_pred IS NULL
+    UNION ALL
+    SELECT 'validation', stake_id, unnest([x_pred, x_obs]), unnest([y_pred, y_obs]) FROM details
+)
+SELECT layer, 'WKB' AS encoding, if(layer = 'unpredicted_points', 'Point', 'LineString') AS geometry_type,
+    'EPSG:32720' AS crs, count(DISTINCT stake_id) AS n_features,
+    min(x) AS x_min, min(y) AS y_min, max(x) AS x_max, max(y) AS y_max
+FROM vertices GROUP BY layer
+"""
+
+PUBLISH_EDITIONS = f"""{WITH_ANALYSIS},
+outputs (kind, output_name, n, has_target) AS (
+    SELECT 'table', 'displacements_list', count(*), false FROM segments
+    UNION ALL SELECT 'table', 'trajectory_issues', count(*), false
+        FROM judged JOIN summaries USING (stake_id) WHERE verdict <> 'KEPT' OR n_points = 1
+    UNION ALL SELECT 'table', 'stake_historic', count(*), false FROM summaries
+    UNION ALL SELECT 'table', 'campaign_summary', count(DISTINCT stake_id) * count(DISTINCT {CAMPAIGN}), false FROM fixes
+    UNION ALL SELECT 'table', 'predictions', count(*), true FROM forecasts
+    UNION ALL SELECT 'table', 'validation_summary', least(count(*), 1), false FROM details
+    UNION ALL SELECT 'table', 'validation_details', count(*), false FROM details
+    UNION ALL SELECT 'layer', 'historic', count(x_pred), false FROM forecasts
+    UNION ALL SELECT 'layer', 'predictions', count(x_pred), true FROM forecasts
+    UNION ALL SELECT 'layer', 'unpredicted_points', count(*) - count(x_pred), true FROM forecasts
+    UNION ALL SELECT 'layer', 'validation', count(*), false FROM details
+)
+SELECT stage::INT AS stage, kind, output_name,
+    if(stage = 1 OR (stage = 4 AND output_name LIKE 'validation%'), 0, n) AS n_rows,
+    if(has_target AND n_rows > 0, if(stage = 4, DATE '2026-12-20', DATE '2025-12-20'), NULL) AS target_date
+FROM outputs, range(1, 5) AS stages(stage)
+"""
+
 ARCHIVE_RUN = f"""{WITH_ANALYSIS}, {VISITS}
 SELECT (SELECT count(*) FROM summaries) AS n_stakes,
     (SELECT coalesce(list(campaign ORDER BY campaign), []) FROM recent) AS recent_campaigns,

@@ -12,6 +12,7 @@ from firnflow.functions.projection import to_degrees
 from firnflow.plans.archive import FixArchive
 from firnflow.queries.catalog import QUERIES
 from firnflow.sinks import csv_tables
+from firnflow.sinks.editions import current_edition
 from tests.builders import Fix, Revision, day, fixes_of, write_tables
 from tests.compare import assert_same_rows
 
@@ -104,10 +105,10 @@ def test_a_season_is_closed_once_however_often_the_update_runs(spark, tmp_path,
     for _ in range(2):
         main(["season", *inputs, "--output", folder, "--next-target-date", str(NEXT_TARGET)])
         assert json.loads(capsys.readouterr().out) == {row[3]: 1 for row in changes}
-        assert_same_rows(spark.read.parquet(f"{new}/stake_changes"), changes)
+        assert_same_rows(spark.read.parquet(f"{current_edition(spark, new)}/stake_changes"), changes)
 
-    assert csv_tables.PREDICTIONS.read(spark, old).where("x_pred = 384").count() == 1
-    assert csv_tables.VALIDATION_DETAILS.read(spark, new).isEmpty()
+    assert csv_tables.PREDICTIONS.read(spark, current_edition(spark, old)).where("x_pred = 384").count() == 1
+    assert csv_tables.VALIDATION_DETAILS.read(spark, current_edition(spark, new)).isEmpty()
     assert_same_rows(FixArchive(spark, new).quarantined_revisions().select("revision_id"), [(2,)])
 
 

@@ -15,6 +15,7 @@ from firnflow.plans import survey
 from firnflow.queries import inputs
 from firnflow.queries.catalog import QUERIES
 from firnflow.sinks import csv_tables
+from firnflow.sinks.editions import current_edition
 from firnflow.sinks.map_layers import read_geometries, read_layer
 from tests.builders import NOON, sheet, survey_workbook, workbook, write_tables
 from tests.compare import assert_same_rows
@@ -60,18 +61,20 @@ def test_workbooks_in_and_outputs_out_then_again_without_validation(spark, field
         "rmse_dist_m": 5.0,
     }
     assert json.loads(capsys.readouterr().out) == report
-    assert_same_rows(csv_tables.DISPLACEMENTS.read(spark, output).select("dt_days", "dx"), [(10, 10.0), (20, 20.0)])
+    edition = current_edition(spark, output)
+    assert_same_rows(csv_tables.DISPLACEMENTS.read(spark, edition).select("dt_days", "dx"), [(10, 10.0), (20, 20.0)])
     assert_same_rows(
-        csv_tables.PREDICTIONS.read(spark, output).select("stake_id", "x_pred", "prediction_status_detail"),
+        csv_tables.PREDICTIONS.read(spark, edition).select("stake_id", "x_pred", "prediction_status_detail"),
         [("EH01", 60.0, ""), ("EH02", None, "lost"), ("EJ01", None, "not anymore monitored")],
     )
-    assert_same_rows(csv_tables.VALIDATION_SUMMARY.read(spark, output), [(1, 3.0, 4.0, 5.0, 5.0, 5.0)])
-    assert read_layer(spark, output, "validation").first().wkt == "LINESTRING (40.0 0.0, 43.0 4.0)"
+    assert_same_rows(csv_tables.VALIDATION_SUMMARY.read(spark, edition), [(1, 3.0, 4.0, 5.0, 5.0, 5.0)])
+    assert read_layer(spark, edition, "validation").first().wkt == "LINESTRING (40.0 0.0, 43.0 4.0)"
 
     main([*command, "--validation", str(tmp_path), "--target-date", "2025-01-01"])
     assert json.loads(capsys.readouterr().out) == report | {"n_validated": 0, "rmse_dist_m": None}
     assert "without validation" in caplog.text
-    found = {(row.kind, row.output_name): row for row in survey.published_outputs(spark, output).collect()}
+    edition = current_edition(spark, output)
+    found = {(row.kind, row.output_name): row for row in survey.published_outputs(spark, edition).collect()}
     assert len(found) == 11
     assert {name for (_, name), row in found.items() if not row.n_rows} == {
         "validation",
@@ -81,7 +84,7 @@ def test_workbooks_in_and_outputs_out_then_again_without_validation(spark, field
     assert {row.target_date for row in found.values()} == {None, dt.date(2025, 1, 1)}
 
 
-def test_a_stopped_run_is_marked_and_a_restart_equals_a_fresh_run(spark, awkward_folder, tmp_path):
+def test_a_reader_finds_one_whole_edition_and_a_restart_equals_a_fresh_run(spark, awkward_folder, tmp_path, capsys):
     tables = [read(spark, awkward_folder) for read in (inputs.fixes, inputs.notes, inputs.holdout)]
     reused, fresh = str(tmp_path / "reused"), str(tmp_path / "fresh")
     changed = replace(DEFAULTS, target_date=dt.date(2030, 1, 1), max_speed=1.0)
@@ -90,13 +93,23 @@ def test_a_stopped_run_is_marked_and_a_restart_equals_a_fresh_run(spark, awkward
         raise InterruptedError(name)
 
     survey.archive_run(*tables, reused)
+    first, files = current_edition(spark, reused), {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
     with pytest.raises(InterruptedError):
         survey.archive_run(*tables, reused, changed, validate=False, on_published=stop)
-    assert spark.read.parquet(f"{reused}/{survey.REPORT}").isEmpty()
 
-    assert_same_rows(*(survey.archive_run(*tables, output, changed, validate=False) for output in (reused, fresh)))
+    seen_meanwhile = []
+    report = survey.archive_run(
+        *tables, reused, changed, False, lambda name: seen_meanwhile.append(current_edition(spark, reused))
+    )
+    assert set(seen_meanwhile) == {first} and all(file.read_bytes() == content for file, content in files.items())
+    assert_same_rows(report, survey.archive_run(*tables, fresh, changed, validate=False))
     for read in (read_geometries, *(table.read for table in csv_tables.CSV_TABLES)):
-        assert_same_rows(read(spark, reused), read(spark, fresh))
+        assert_same_rows(*(read(spark, current_edition(spark, output)) for output in (reused, fresh)))
+
+    main(["editions", "--output", reused])
+    listed = json.loads(capsys.readouterr().out)
+    assert (listed["current"], listed["earlier"]) == (current_edition(spark, reused), [first])
+    assert len(listed["unfinished"]) == 1 and len(listed["layers"]) == 3
 
 
 def test_a_missing_column_is_refused_before_anything_is_written(spark, awkward_folder, tmp_path, capsys):
@@ -150,13 +163,17 @@ def test_a_delivery_without_usable_history_replaces_nothing(spark, packed):
     )
 
 
-def test_a_refused_delivery_fails_and_says_what_is_lacking(spark, tmp_path, capsys, caplog):
+def test_a_refused_delivery_says_what_is_lacking_until_a_good_one_comes(spark, field, tmp_path, capsys, caplog):
     (tmp_path / "a.xlsx").write_bytes(workbook({"Stakes Hurd": sheet()}))
+    output = str(tmp_path / "outputs")
     with pytest.raises(SystemExit, match="1"):
-        main(["survey", "--raw", str(tmp_path), "--output", str(tmp_path / "outputs")])
+        main(["survey", "--raw", str(tmp_path), "--output", output])
     assert "1 missing_sheet" in capsys.readouterr().err and "No workbook in folder raw is usable" in caplog.text
-    (record,) = (tmp_path / "outputs").iterdir()
-    assert_same_rows(spark.read.parquet(str(record)), [("raw/a.xlsx", "missing_sheet", ["Stakes Johnsons"])])
+    assert current_edition(spark, output) is None
+    assert survey.refused_workbooks(spark, output).collect() == [("raw/a.xlsx", "missing_sheet", ["Stakes Johnsons"], None)]
+
+    main(["survey", "--raw", str(field / "raw"), "--output", output])
+    assert survey.refused_workbooks(spark, output).isEmpty()
 
 
 @pytest.mark.parametrize(("settings", "n_scans"), [(DEFAULTS, 2), (Settings(crowded_stakes=()), 1)])
