@@ -15,11 +15,16 @@ def _replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return replay_table(read_table(spark, folder, name), scratch_folder(spark, name), name)
 
 
+def _cleaned(spark: SparkSession, folder: str, result: str) -> DataFrame:
+    fixes = _replay(spark, folder, "fixes")
+    return tracks.clean_trajectories(fixes, scratch_folder(spark, "stream"), results=[result]).catch_up()
+
+
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of workbooks loaded as they land, each exactly once."""
     files_per_batch = max(1, math.ceil(read_table(spark, folder, "workbooks").count() / REPLAY_BATCHES))
-    files = inputs.workbook_folders(spark, folder).watch(spark, files_per_batch)
-    return ingest.workbook_ingest(files, scratch_folder(spark, "stream")).catch_up()
+    files, output = inputs.workbook_folders(spark, folder), scratch_folder(spark, "stream")
+    return ingest.workbook_ingest(spark, files, output, files_per_batch=files_per_batch).catch_up().drop("digest")
 
 
 def stream_campaign_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +50,17 @@ def stream_field_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """The kept fixes, with earlier verdicts revised when late fixes change them."""
-    return tracks.clean_trajectories(_replay(spark, folder, "fixes"), scratch_folder(spark, "stream")).catch_up()
+    return _cleaned(spark, folder, tracks.KEPT_FIXES)
+
+
+def stream_trajectory_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of dropped and lone fixes, from which late fixes may withdraw an issue as well as add one."""
+    return _cleaned(spark, folder, tracks.ISSUES)
+
+
+def stream_displacement_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments between kept fixes, split, joined or redrawn as late fixes arrive."""
+    return _cleaned(spark, folder, tracks.SEGMENTS)
 
 
 def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:

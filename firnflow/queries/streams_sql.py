@@ -2,6 +2,8 @@
 
 from firnflow.queries.inputs_sql import GLACIER_GROUP, IS_LOST, IS_NEW, SOURCE_ORDER, WITH_CLEANING, length
 from firnflow.queries.loading_sql import CELLS
+from firnflow.queries.publishing_sql import TRAJECTORY_ISSUES
+from firnflow.queries.tracks_sql import DISPLACEMENT_SEGMENTS
 
 STREAM_CAMPAIGN_PROGRESS = f"""WITH {CELLS}
 SELECT coalesce(campaign, 'unknown') AS campaign, coalesce(phase, 'none') AS phase, count(*) AS n_visits,
@@ -37,6 +39,10 @@ FROM numbered GROUP BY glacier, session
 
 STREAM_CLEAN_TRAJECTORIES = f"{WITH_CLEANING} SELECT stake_id, fix_date, fix_id, x, y FROM kept"
 
+STREAM_TRAJECTORY_ISSUES = TRAJECTORY_ISSUES
+
+STREAM_DISPLACEMENT_SEGMENTS = DISPLACEMENT_SEGMENTS
+
 STREAM_FORECAST_ERRORS = f"""{WITH_CLEANING}
 SELECT DISTINCT h.fix_id, stake_id, h.fix_date - s.fix_date AS delta_t_days,
     s.x + vx * delta_t_days - h.x AS err_x_m, s.y + vy * delta_t_days - h.y AS err_y_m,

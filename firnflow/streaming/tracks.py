@@ -1,55 +1,148 @@
-"""Cleaned tracks that stay right as fixes arrive in any order."""
+"""Kept fixes, issues and segments that stay right as fixes arrive in any order.
 
-from pyspark.sql import DataFrame
+A late fix can change every verdict after it, but none before. So a batch *restates* the stakes that it touches, each
+from some date on: an ordinary stake whole, out of the stream's state, and a crowded one from its earliest new date,
+out of a table of its rows and starting at the kept fix before that date. No other history is read.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import point
+from firnflow.operators import trajectories
 from firnflow.operators.cleaning import Cleaning
-from firnflow.scale.pruning import few_values
-from firnflow.scale.workspace import as_lookup, checkpointed
+from firnflow.scale.concurrent import run_together
+from firnflow.scale.workspace import as_lookup, counted, measured
+from firnflow.schemas import Schema
 from firnflow.settings import DEFAULTS, Settings
-from firnflow.sinks.stored_table import IS_REMOVED, StoredTable
+from firnflow.sinks.append_table import AppendTable
+from firnflow.sinks.keyed_table import KeyedTable
+from firnflow.streaming.histories import with_histories
 from firnflow.streaming.job import StreamJob
 
-_FIX = {"stake_id": "string", "fix_date": "date", "fix_id": "bigint", "x": "double", "y": "double"}
-_DAY = ["stake_id", "fix_date"]
-_BUSIEST_STAKES = 8
+KEPT_FIXES, ISSUES, SEGMENTS = "clean_trajectories", "trajectory_issues", "displacement_segments"
+RESTATED = "restated_stakes"
+
+
+class _Result(NamedTuple):
+    """A result's columns, the one that dates its rows, and how it follows from a cleaning."""
 
+    schema: Schema
+    date: str
+    of: Callable[[Cleaning], DataFrame]
 
-def clean_trajectories(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
-    """Keep the table of kept fixes equal to the cleaning of everything seen so far.
 
-    A late fix can change every verdict after it, but none before. So a batch redoes only the stakes it
-    touches, and only from their earliest new date on, starting at the kept fix before that date. Dropped
-    fixes may come back, so all fixes are stored. Only verdicts that changed are written. Both tables are
-    laid out by stake and date, and a batch reads only the parts that hold its stakes.
+_POINT = {"stake_id": "string", "fix_date": "date", "fix_id": "bigint", "x": "double", "y": "double"}
+_FIX = {**_POINT, "z": "double"}
+_RESULTS = {
+    KEPT_FIXES: _Result(_POINT, "fix_date", lambda cleaning: trajectories.clean_trajectories(cleaning.tracks())),
+    ISSUES: _Result(
+        {"stake_id": "string", "issue_type": "string", "date": "date", "details": "string"},
+        "date",
+        lambda cleaning: trajectories.trajectory_issues(cleaning.verdicts()),
+    ),
+    SEGMENTS: _Result(
+        {"stake_id": "string", "glacier": "string", "date_start": "date", "date_end": "date"}
+        | dict.fromkeys(["dt_days", "dx", "dy", "dz", "daily_segment_speed", "annualized_speed"], "double"),
+        "date_end",
+        lambda cleaning: trajectories.displacement_segments(cleaning.tracks(), cleaning.settings),
+    ),
+}
+
+
+def clean_trajectories(
+    fixes: DataFrame, folder: str, settings: Settings = DEFAULTS, results: Sequence[str] = tuple(_RESULTS)
+) -> StreamJob:
+    """Keep the ``current_tables`` of some results equal to the cleaning of everything seen so far.
+
+    The job's own table is the first of them. Finding what changed costs the same on any length of history, but
+    storing it rewrites the touched buckets. Where batches touch most of them, ``track_revisions`` is far cheaper.
     """
-    seen = StoredTable(fixes.sparkSession, f"{folder}/fixes_seen", _FIX, sort_by=_DAY)
-    kept = StoredTable(fixes.sparkSession, f"{folder}/clean_trajectories", _FIX, _DAY, sort_by=_DAY)
+    tables, restater = current_tables(fixes.sparkSession, folder, settings), _Restater(fixes, folder, settings)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch, batch_id)
-        arrived = seen.changes(after=batch_id - 1, until=batch_id)
-        touched = as_lookup(arrived.groupBy("stake_id").agg(F.min("fix_date").alias("since"), F.count("*").alias("n")))
-        stakes = few_values(touched, "stake_id")
-        is_open = F.col("fix_date") >= F.col("since")
-
-        before = checkpointed(kept.read(batch_id - 1, stakes).join(touched, "stake_id"))
-        anchors = before.where(~is_open).groupBy("stake_id").agg(F.max(point()).alias("anchor"))
-        recent = seen.read(batch_id, stakes).where(F.col("fix_date") >= arrived.select(F.min("fix_date")).scalar())
-        # A late fix of some other stake must not make the scan go through a control stake's whole history.
-        for stake_id, since, _ in touched.orderBy(F.desc("n")).head(_BUSIEST_STAKES):
-            recent = recent.where((F.col("stake_id") != stake_id) | (F.col("fix_date") >= since))
-        open_fixes = recent.join(touched, "stake_id").where(is_open).select(*_FIX)
-        to_clean = checkpointed(open_fixes.unionByName(anchors.select("stake_id", "anchor.*")))
-        tracks = Cleaning(to_clean.withColumn("z", F.lit(None).cast("double")), settings).tracks()
-
-        old = before.select(*_DAY, F.col("fix_id").alias("old_fix_id"), is_open.alias("is_open"))
-        changes = (
-            tracks.select("stake_id", F.inline("track"))
-            .join(old, _DAY, "full")
-            .where(~F.col("is_open").eqNullSafe(False) & ~F.col("fix_id").eqNullSafe(F.col("old_fix_id")))
-        )
-        kept.write(changes.withColumn(IS_REMOVED, F.isnull("fix_id")), batch_id)
-
-    return StreamJob(fixes.select(*_FIX), folder, kept, revise)
+        restated = restater.restate(batch, batch_id)
+        run_together(batch.sparkSession, {name: partial(restated.merge, name, tables[name]) for name in results})
+
+    return StreamJob(with_histories(fixes), folder, tables[results[0]], revise)
+
+
+def track_revisions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
+    """Append what each batch restates to the ``revision_tables``, at a cost that does not grow with the history.
+
+    The job's own table has each restated ``stake_id`` and the date ``since`` which its earlier rows are void. The
+    same batch of the other tables has the rows that take their place; a segment is dated by its end.
+    """
+    tables, restater = revision_tables(fixes.sparkSession, folder), _Restater(fixes, folder, settings)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        restated = restater.restate(batch, batch_id)
+        writes = {name: partial(tables[name].append, restated.rows(name), batch_id) for name in _RESULTS}
+        run_together(batch.sparkSession, writes)
+        tables[RESTATED].append(restated.stakes, batch_id)
+
+    return StreamJob(with_histories(fixes), folder, tables[RESTATED], revise)
+
+
+def current_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> dict[str, KeyedTable]:
+    """The tables of ``clean_trajectories``, by name."""
+    return {
+        name: KeyedTable(spark, f"{folder}/{name}", result.schema, "stake_id", settings.table_buckets)
+        for name, result in _RESULTS.items()
+    }
+
+
+def revision_tables(spark: SparkSession, folder: str) -> dict[str, AppendTable]:
+    """The tables of ``track_revisions``, by name."""
+    schemas = {name: result.schema for name, result in _RESULTS.items()}
+    schemas[RESTATED] = {"stake_id": "string", "since": "date"}
+    return {name: AppendTable(spark, f"{folder}/{name}", schema) for name, schema in schemas.items()}
+
+
+class _Restated(NamedTuple):
+    """A batch's stakes, each with the date ``since`` which it is restated, and a cleaning that reaches back so far."""
+
+    stakes: DataFrame
+    cleaning: Cleaning
+    batch_id: int
+
+    def rows(self, name: str) -> DataFrame:
+        result = _RESULTS[name]
+        return result.of(self.cleaning).join(self.stakes, "stake_id").where(F.col(result.date) >= F.col("since"))
+
+    def merge(self, name: str, table: KeyedTable) -> None:
+        table.replace(self.stakes, self.rows(name), self.batch_id, F.col(_RESULTS[name].date) >= F.col("since"))
+
+
+class _Restater:
+    """Completes the batches of ``with_histories`` with what is stored of the crowded stakes."""
+
+    def __init__(self, fixes: DataFrame, folder: str, settings: Settings) -> None:
+        self._settings = settings
+        self._crowded_fixes = AppendTable(fixes.sparkSession, f"{folder}/crowded_fixes", _FIX)
+        self._crowded_tracks = KeyedTable(fixes.sparkSession, f"{folder}/crowded_tracks", _FIX, "stake_id")
+
+    def restate(self, batch: DataFrame, batch_id: int) -> _Restated:
+        is_crowded, is_open = F.col("is_crowded"), F.col("fix_date") >= F.col("since")
+        batch, found = measured(batch, crowded_since=F.min(F.when(is_crowded, F.unix_date("fix_date"))))
+        stakes = as_lookup(batch.groupBy("stake_id", "is_crowded").agg(F.min("fix_date").alias("since")))
+        uncrowded = replace(self._settings, crowded_stakes=())
+        if found.get("crowded_since") is None:
+            return _Restated(stakes, Cleaning(batch, uncrowded), batch_id)
+
+        self._crowded_fixes.append(batch.where(is_crowded).sortWithinPartitions("fix_date"), batch_id)
+        crowded = stakes.where(is_crowded)
+        recent = self._crowded_fixes.read(until=batch_id)
+        recent = recent.where(F.col("fix_date") >= F.date_from_unix_date(F.lit(found["crowded_since"])))
+        settled = self._crowded_tracks.read().join(crowded, "stake_id").where(~is_open)
+        anchors = settled.groupBy("stake_id").agg(F.max(point("z")).alias("anchor")).select("stake_id", "anchor.*")
+        parts = batch.where(~is_crowded), recent.join(crowded, "stake_id").where(is_open), anchors
+        rows, n_rows = counted(reduce(DataFrame.union, (part.select(*_FIX) for part in parts)))
+        cleaning = Cleaning(rows, uncrowded if n_rows <= self._settings.crowded_rows else self._settings)
+        _Restated(crowded, cleaning, batch_id).merge(KEPT_FIXES, self._crowded_tracks)
+        return _Restated(stakes, cleaning, batch_id)
