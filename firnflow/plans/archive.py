@@ -1,22 +1,20 @@
 """The stored archive of fixes, and the velocity table that follows it.
 
-Every change writes only the rows it affects, as one step of a ``StoredTable``. It takes effect whole or not
-at all, and repeating it changes nothing.
+Every change rewrites only the buckets of the stakes that it affects. It takes effect whole or not at all, and
+repeating it changes nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.functions.labels import UNKNOWN, campaign_of
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.motion import stake_velocity
-from firnflow.scale.pruning import few_values, is_among
 from firnflow.scale.workspace import as_lookup, checkpointed
 from firnflow.schemas import FIX_VALUES, TABLES, require_columns
 from firnflow.settings import DEFAULTS, Settings
-from firnflow.sinks.stored_table import IS_REMOVED, StoredTable
+from firnflow.sinks.append_table import AppendTable
+from firnflow.sinks.keyed_table import KeyedTable
 
 # Where an archived fix came from. Ids are unique only within an origin.
 HISTORY = "history"
@@ -24,15 +22,9 @@ HOLDOUT = "holdout"
 
 _KEY = ["origin", "fix_id"]
 _SAME_FIX = ["stake_id", "fix_date", "x", "y"]
-_ARCHIVE = {
-    "origin": "string",
-    "fix_id": "bigint",
-    **FIX_VALUES,
-    "change_kind": "string",
-    "revised_at": "timestamp",
-    "revision_id": "bigint",
-    "campaign": "string",
-}
+_ARCHIVE = {"fix_id": "bigint", **FIX_VALUES, "revised": "boolean", "origin": "string", "campaign": "string"}
+_APPLIED = {"origin": "string", "fix_id": "bigint", "revised_at": "timestamp", "revision_id": "bigint"}
+_REFUSED = {**TABLES["fix_revisions"], "reason": "string"}
 _VELOCITIES = {
     "stake_id": "string",
     "glacier": "string",
@@ -44,29 +36,27 @@ _VELOCITIES = {
 
 
 class FixArchive:
-    """One row per fix, laid out by campaign and stake, in a folder that also holds the tables derived from it.
+    """One row per fix, laid out by stake and campaign, in a folder that also holds the tables derived from it.
 
-    A row remembers the revision that last changed it, and a deleted fix stays as a marker. So an older
-    revision that arrives in a later merge is recognised and has no effect.
+    Two logs are written ahead of each change. That of the applied revisions keeps an older revision in a later merge
+    from having an effect, and that of the touched stakes tells the velocity table what to redo.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self._fixes = StoredTable(
-            spark, f"{folder}/archive", _ARCHIVE, _KEY, ["campaign"], sort_by=["stake_id"], bloom_filters=["fix_id"]
-        )
-        self._velocities = StoredTable(spark, f"{folder}/velocities", _VELOCITIES, ["stake_id"])
-        self._quarantine = StoredTable(
-            spark, f"{folder}/quarantined_revisions", {**TABLES["fix_revisions"], "reason": "string"}, ["revision_id"]
-        )
+        self._fixes = KeyedTable(spark, f"{folder}/archive", _ARCHIVE, "stake_id", settings.table_buckets, ["campaign"])
+        self._velocities = KeyedTable(spark, f"{folder}/velocities", _VELOCITIES, "stake_id", settings.table_buckets)
+        self._applied = AppendTable(spark, f"{folder}/applied_revisions", _APPLIED)
+        self._touched = AppendTable(spark, f"{folder}/touched_stakes", {"stake_id": "string"})
+        self._quarantine = AppendTable(spark, f"{folder}/quarantined_revisions", _REFUSED)
 
-    def fixes(self, step: int | None = None, stakes: Sequence[str] | None = None) -> DataFrame:
-        """The fixes of all or some stakes with ``origin`` and ``campaign``, and whether a revision supplied them."""
-        return (
-            self._fixes.read(step, only=stakes)
-            .where(~F.col("change_kind").eqNullSafe("delete"))
-            .select("fix_id", *FIX_VALUES, F.isnotnull("change_kind").alias("revised"), "origin", "campaign")
-        )
+    def fixes(self) -> DataFrame:
+        """The fixes with their ``origin`` and ``campaign``, and whether a revision supplied them."""
+        return self._fixes.read()
+
+    def folders(self) -> list[str]:
+        """The folders in which any Parquet reader finds exactly these fixes."""
+        return self._fixes.folders()
 
     def quarantined_revisions(self) -> DataFrame:
         """The revisions that were refused, with the ``reason``."""
@@ -74,18 +64,18 @@ class FixArchive:
 
     def is_as_created(self) -> bool:
         """Whether no revisions were merged and no hold-out promoted yet."""
-        return self._last_step() == 0
+        return self._version() == 0
 
     def create(self, fixes: DataFrame) -> None:
         """Start the archive from a table of fixes, without its repeated rows. Does nothing if it exists."""
         require_columns(fixes, ["fix_id", *FIX_VALUES], "fixes")
-        self._write(fixes.select("fix_id", *FIX_VALUES).distinct(), HISTORY, 0)
+        self._fixes.replace_all(self._labelled(fixes.select("fix_id", *FIX_VALUES).distinct(), HISTORY), 0)
 
     def apply_revisions(self, revisions: DataFrame, origin: str = HISTORY) -> None:
         """Merge corrections. Per fix, the last valid revision by ``revised_at`` and ``revision_id`` decides.
 
         An upsert replaces all values or adds the fix, and a delete removes it. Other kinds and incomplete
-        upserts are quarantined.
+        upserts are quarantined. Finding the stakes that own the revised fixes scans the archive's ids.
         """
         require_columns(revisions, TABLES["fix_revisions"], "fix revisions")
         kind = F.col("change_kind")
@@ -94,7 +84,7 @@ class FixArchive:
             (kind == "upsert") & ~is_complete, "incomplete_upsert"
         )
         refused = revisions.withColumn("reason", reason).where(F.isnotnull("reason")).distinct()
-        self._quarantine.write(refused, _next_step(self._quarantine))
+        self._quarantine.append(refused.join(self._quarantine.read(), "revision_id", "left_anti"))
 
         stamp = ["revised_at", "revision_id"]
         winners = (
@@ -103,14 +93,13 @@ class FixArchive:
             .agg(F.max(F.struct(*stamp, "change_kind", *FIX_VALUES)).alias("last"))
             .select("fix_id", "last.*")
         )
-        applied = (
-            self._fixes.changes(after=0, until=self._last_step())
-            .where((F.col("origin") == origin) & F.isnotnull("revision_id"))
-            .groupBy("fix_id")
-            .agg(F.max(F.struct(*stamp)).alias("applied"))
-        )
-        is_newer = F.isnull("applied") | (F.struct(*stamp) > F.col("applied"))
-        self._write(winners.join(applied, "fix_id", "left").where(is_newer), origin, self._last_step() + 1)
+        applied = self._applied.read().where(F.col("origin") == origin)
+        applied = applied.groupBy("fix_id").agg(F.max(F.struct(*stamp)).alias("applied"))
+        # The very revision that is logged applies again, because its merge may have been stopped.
+        is_latest = F.isnull("applied") | (F.struct(*stamp) >= F.col("applied"))
+        winners = checkpointed(self._labelled(winners.join(applied, "fix_id", "left").where(is_latest), origin, True))
+        self._applied.append(winners)
+        self._change(winners.where(kind == "upsert"), self.fixes().join(winners, _KEY, "left_semi"))
 
     def promote(self, holdout: DataFrame, origin: str = HOLDOUT) -> None:
         """Add the hold-out fixes whose stake, date and position are not archived yet, each once.
@@ -126,7 +115,7 @@ class FixArchive:
         )
         if not added.join(archived.where(F.col("origin") == origin), "fix_id", "left_semi").isEmpty():
             raise ValueError(f"Origin {origin!r} already has other fixes with these ids; choose a new origin")
-        self._write(added, origin, self._last_step() + 1)
+        self._change(self._labelled(added, origin), archived.limit(0))
 
     def campaign_totals(self) -> DataFrame:
         """Per campaign, the fixes from the history, those promoted since, and the distinct stakes."""
@@ -146,36 +135,33 @@ class FixArchive:
         The first call computes every stake. Later calls redo only the stakes that own, or owned, a fix that
         has changed since, and mark them ``touched``. A stake that is left without fixes is removed.
         """
-        done, due = self._velocities.last_step(), self._last_step()
+        self._version()
+        done, due = self._velocities.version(), self._touched.version() or 0
         if done is None:
-            self._velocities.write(self._velocities_of(self.fixes(due)).withColumn("touched", F.lit(False)), due)
+            self._velocities.replace_all(self._velocities_of(self.fixes(), touched=False), due)
         elif done < due:
-            changes = self._fixes.changes(after=done, until=due)
-            changed = self.fixes(done).where(is_among("fix_id", few_values(changes, "fix_id")))
-            owners_before = changed.join(changes, _KEY, "left_semi").select("stake_id")
-            owners_after = changes.where(~F.col("change_kind").eqNullSafe("delete")).select("stake_id")
-            touched = checkpointed(owners_before.union(owners_after).distinct())
-            fixes = self.fixes(due, few_values(touched, "stake_id")).join(as_lookup(touched), "stake_id", "left_semi")
-            fresh = self._velocities_of(checkpointed(fixes))
-            flags = {"touched": F.lit(True), IS_REMOVED: F.isnull("n_segments")}
-            self._velocities.write(touched.join(fresh, "stake_id", "left").withColumns(flags), due)
+            stakes = as_lookup(self._touched.read(after=done).distinct())
+            fixes = checkpointed(self._fixes.read(near=stakes).join(stakes, "stake_id", "left_semi"))
+            self._velocities.replace(stakes, self._velocities_of(fixes, touched=True), due)
         return self._velocities.read()
 
-    def _velocities_of(self, fixes: DataFrame) -> DataFrame:
-        return stake_velocity(Cleaning(fixes, self.settings).tracks(), self.settings)
+    def _velocities_of(self, fixes: DataFrame, touched: bool) -> DataFrame:
+        velocities = stake_velocity(Cleaning(fixes, self.settings).tracks(), self.settings)
+        return velocities.withColumn("touched", F.lit(touched))
 
-    def _last_step(self) -> int:
-        step = self._fixes.last_step()
-        if step is None:
+    def _version(self) -> int:
+        """Raises ``FileNotFoundError`` if there is no archive."""
+        version = self._fixes.version()
+        if version is None:
             raise FileNotFoundError(f"No archive at {self._fixes.path}: create it first")
-        return step
-
-    def _write(self, rows: DataFrame, origin: str, step: int) -> None:
-        blanks = {name: F.lit(None).cast(kind) for name, kind in _ARCHIVE.items() if name not in rows.columns}
-        labels = {"origin": F.lit(origin), "campaign": campaign_of("source_file", self.settings)}
-        self._fixes.write(rows.withColumns(blanks | labels), step)
+        return version
 
+    def _labelled(self, rows: DataFrame, origin: str, revised: bool = False) -> DataFrame:
+        campaign = campaign_of("source_file", self.settings)
+        return rows.withColumns({"origin": F.lit(origin), "revised": F.lit(revised), "campaign": campaign})
 
-def _next_step(table: StoredTable) -> int:
-    last = table.last_step()
-    return 0 if last is None else last + 1
+    def _change(self, added: DataFrame, removed: DataFrame) -> None:
+        version = self._version() + 1
+        scope = checkpointed(added.select("stake_id", *_KEY).union(removed.select("stake_id", *_KEY)))
+        self._touched.append(scope.select("stake_id").distinct())
+        self._fixes.replace(scope, added, version)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as field data arrives.
 
 Rows reach the office up to years late and may be delivered twice, so no job uses a watermark: none may
-drop a row for being late. State lives in RocksDB or in Parquet, not on the heap. Each micro-batch is one
-step of a ``StoredTable``, numbered by its batch id, so a restart neither loses nor doubles anything.
+drop a row for being late. State lives in RocksDB or in Parquet, not on the heap. A table takes each
+micro-batch once, under its batch id, so a restart neither loses nor doubles anything.
 """

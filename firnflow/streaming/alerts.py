@@ -10,13 +10,15 @@ from firnflow.functions.tracks import POINT_FIELDS, point
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.monitoring import lost_reports
 from firnflow.operators.validation import miss
-from firnflow.scale.pruning import few_values
+from firnflow.scale.buckets import BUCKET, bucket_of
 from firnflow.scale.workspace import as_lookup, checkpointed, measured
 from firnflow.settings import DEFAULTS, Settings
-from firnflow.sinks.stored_table import StoredTable
+from firnflow.sinks.append_table import AppendTable
+from firnflow.sinks.keyed_table import KeyedTable
 from firnflow.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
+_EVENT_BUCKETS = 16
 
 _BASIS = {
     "stake_id": "string",
@@ -49,23 +51,23 @@ def forecast_errors(
     Starts and velocities are computed from the standing ``history`` when the job first runs, and stored.
     """
     spark = new_fixes.sparkSession
-    basis = StoredTable(spark, f"{folder}/forecast_basis", _BASIS, sort_by=["stake_id"])
-    scores = StoredTable(spark, f"{folder}/forecast_errors", _SCORES)
-    if basis.last_step() is None:
-        basis.write(Cleaning(history, settings).histories().where(F.isnotnull("vx")), 0)
+    basis = KeyedTable(spark, f"{folder}/forecast_basis", _BASIS, "stake_id", settings.table_buckets)
+    scores = AppendTable(spark, f"{folder}/forecast_errors", _SCORES)
+    if basis.version() is None:
+        basis.replace_all(Cleaning(history, settings).histories().where(F.isnotnull("vx")), 0)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         arrived = as_lookup(batch)
         # Joining from the stored side plans the join as a batch query, in which a hot stake can be split.
         errors = (
-            basis.read(only=few_values(arrived, "stake_id"))
+            basis.read(near=arrived)
             .join(arrived, "stake_id")
             .withColumns({"observed": point(), "delta_t_days": days_between("last_fix.fix_date", "fix_date")})
             .where(F.col("delta_t_days") > 0)
             .withColumns({f"err_{axis}_m": miss(axis, F.col(f"v{axis}")) for axis in "xy"})
             .withColumn("err_dist_m", planar_length("err_x_m", "err_y_m"))
         )
-        scores.write(errors.withColumn("is_alert", F.col("err_dist_m") > alert_m), batch_id)
+        scores.append(errors.withColumn("is_alert", F.col("err_dist_m") > alert_m), batch_id)
 
     return StreamJob(new_fixes.select("stake_id", *POINT_FIELDS).dropDuplicates(["fix_id"]), folder, scores, score)
 
@@ -88,19 +90,24 @@ def refound_stakes(
         "fix_id", "stake_id", source_order_of("source_file", settings).alias("found_order"), "fix_date", received
     )
     events = reports.unionByName(finds, allowMissingColumns=True)
-    seen = StoredTable(spark, f"{folder}/reports_and_fixes", dict(events.dtypes), sort_by=["stake_id", "received"])
-    matches = StoredTable(spark, f"{folder}/refound_stakes", _MATCHES)
+    events = events.withColumn(BUCKET, bucket_of("stake_id", _EVENT_BUCKETS))
+    seen = AppendTable(spark, f"{folder}/reports_and_fixes", dict(events.dtypes), [BUCKET])
+    matches = AppendTable(spark, f"{folder}/refound_stakes", _MATCHES)
     reach = within_days * _MICROSECONDS_PER_DAY
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch, batch_id)
-        arrived = seen.changes(after=batch_id - 1, until=batch_id).distinct()
-        arrived, span = measured(arrived, first=F.min("received") - reach, last=F.max("received") + reach)
-        earlier = seen.read(batch_id - 1, only=few_values(arrived, "stake_id"))
-        earlier = earlier.where(F.col("received").between(span.get("first"), span.get("last")))
+        seen.append(batch.hint("rebalance", BUCKET), batch_id)
+        arrived, near = measured(
+            seen.read(after=batch_id - 1, until=batch_id).distinct(),
+            first=F.min("received") - reach,
+            last=F.max("received") + reach,
+            buckets=F.bit_or(F.call_function("shiftleft", F.lit(1), F.col(BUCKET))),
+        )
+        earlier = seen.read(until=batch_id - 1).where(F.getbit(F.lit(near.get("buckets") or 0), F.col(BUCKET)) == 1)
+        earlier = earlier.where(F.col("received").between(near.get("first"), near.get("last")))
         # Once the rows that were delivered before are left out, every pair with a new row is a new match.
         new = checkpointed(arrived.subtract(earlier))
-        matches.write(_pairs(new, earlier.union(new), reach).union(_pairs(earlier, new, reach)).distinct(), batch_id)
+        matches.append(_pairs(new, earlier.union(new), reach).union(_pairs(earlier, new, reach)).distinct(), batch_id)
 
     return StreamJob(events, folder, matches, match)
 

@@ -9,7 +9,7 @@ from firnflow.functions.tracks import point
 from firnflow.operators.sheets import OPTIONAL_FOR_LOG, monitoring_log, read_cells
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
-from firnflow.sinks.stored_table import StoredTable
+from firnflow.sinks.keyed_table import KeyedTable
 from firnflow.streaming.job import StreamJob
 
 
@@ -32,14 +32,14 @@ def campaign_progress(sheet_rows: DataFrame, folder: str, settings: Settings = D
     return StreamJob.upserting(counts, folder, "campaign_progress", ["campaign", "phase"])
 
 
-def last_positions(fixes: DataFrame, folder: str) -> StreamJob:
+def last_positions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep each stake's latest uncleaned fix and its first date. An older fix never replaces a newer one."""
     positions = (
         fixes.groupBy("stake_id")
         .agg(F.max(point("z")).alias("last"), F.min("fix_date").alias("first_date"))
         .select("stake_id", "last.fix_id", "last.fix_date", "last.x", "last.y", "last.z", "first_date")
     )
-    return StreamJob.upserting(positions, folder, "last_positions", ["stake_id"])
+    return StreamJob.upserting(positions, folder, "last_positions", ["stake_id"], settings.table_buckets)
 
 
 def arrival_lag(fixes: DataFrame, folder: str, late_after_days: int = 30) -> StreamJob:
@@ -76,7 +76,7 @@ def field_sessions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS,
         .count()
     )
     schema = {"glacier": "string", "first_date": "date", "last_date": "date", "n_fixes": "bigint"}
-    table = StoredTable(fixes.sparkSession, f"{folder}/field_sessions", schema)
+    table = KeyedTable(fixes.sparkSession, f"{folder}/field_sessions", schema, "glacier")
 
     def redraw(all_days: DataFrame, batch_id: int) -> None:
         by_date = Window.partitionBy("glacier").orderBy("fix_date")
@@ -92,6 +92,6 @@ def field_sessions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS,
                 F.sum("count").alias("n_fixes"),
             )
         )
-        table.replace(sessions, batch_id)
+        table.replace_all(sessions, batch_id)
 
     return StreamJob(days, folder, table, redraw, "complete")

@@ -1,10 +1,12 @@
 """Changes to the archive must not depend on how they are split, ordered or repeated."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from firnflow.plans.archive import FixArchive
 from firnflow.queries import archive_sql, inputs
+from firnflow.sinks.keyed_table import KeyedTable
 from firnflow.sources.tables import read_table
 from tests.builders import Fix, Revision, day, fixes_of, frame
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -50,6 +52,22 @@ def test_only_touched_stakes_are_redone_and_bad_revisions_are_set_aside(spark, s
     assert_same_rows(refused, [(3, "incomplete_upsert"), (4, "unknown_kind")])
 
 
+def test_a_merge_that_stops_after_its_logs_is_completed_by_repeating_it(spark, small_archive, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    revisions = frame(spark, "fix_revisions", [Revision(1, 4, "delete")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "replace", stop)
+        small_archive.apply_revisions(revisions)
+    assert small_archive.refresh_velocities().count() == 3
+
+    small_archive.apply_revisions(revisions)
+    assert_same_rows(small_archive.refresh_velocities().select("stake_id"), [("a",), ("c",)])
+    plain = duckdb.read_parquet([f"{folder}/*/*.parquet" for folder in small_archive.folders()])
+    assert_same_rows(plain.select("fix_id"), [(1,), (2,), (3,), (5,)])
+
+
 def test_promoting_twice_adds_nothing_and_never_overwrites_a_fix(spark, small_archive):
     season = [Fix(1, "a", day(10), 1.0, -0.0), Fix(3, "a", day(30), 3.0, z=7.0), Fix(2, "a", day(30), 3.0)]
     for _ in range(2):

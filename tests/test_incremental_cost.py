@@ -1,18 +1,17 @@
-"""A small batch must read a small share of what is stored, however large that is and however many batches came."""
+"""A small batch must read a small share of what is stored, however large that is."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from firnflow import Settings
 from firnflow.plans.archive import FixArchive
-from firnflow.scale import pruning
-from firnflow.sinks import stored_table
-from firnflow.sinks.stored_table import StoredTable
 from firnflow.streaming import alerts, tracks
+from firnflow.streaming.inputs import watch_table
 from tests.builders import Fix, Note, Revision, day, frame
 from tests.compare import assert_same_rows
-from tests.networks import ODD_IDS
 
 N_FIXES = 300_000
+MANY_BUCKETS = Settings(table_buckets=32)
 NEW_FIX = Fix(-1, "EH77", day(25), 0.5)
 
 
@@ -29,9 +28,8 @@ def history(spark):
 
 
 @pytest.fixture
-def share_read(spark, tmp_path, monkeypatch):
+def share_read(spark, tmp_path):
     """Measures the bytes that an action reads from files, as a share of those stored in the test's folder."""
-    monkeypatch.setattr(stored_table, "ROWS_PER_BUCKET", 10_000)
 
     def bytes_read():
         return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
@@ -48,18 +46,30 @@ def share_read(spark, tmp_path, monkeypatch):
     spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
-def test_recleaning_one_stake_reads_little(spark, history, tmp_path, share_read):
-    job = tracks.clean_trajectories(history, str(tmp_path))
-    job.handle_batch(history, 0)
-    late = frame(spark, "fixes", [NEW_FIX._replace(fix_date=day(-9))])
-    assert 0 < share_read(lambda: job.handle_batch(late, 1)) < 0.2
-    assert_same_rows(job.table.read(only=["EH77"]).select("fix_id"), [(-1,), (77,), (100_077,), (200_077,)])
-    assert share_read(lambda: job.table.read().write.format("noop").mode("append").save()) > 0.4
+@pytest.mark.parametrize("create", [tracks.clean_trajectories, tracks.track_revisions])
+def test_recleaning_one_stake_writes_little_and_needs_no_stored_fix(spark, history, tmp_path, create):
+    landing, folder = tmp_path / "landing", tmp_path / "job"
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    history.where("fix_id % 100000 < 3000").write.parquet(str(landing))
+    job = create(watch_table(spark, str(landing), "fixes"), str(folder), Settings(table_buckets=12))
+    job.catch_up()
+    before = stored_bytes()
+    frame(spark, "fixes", [NEW_FIX._replace(fix_date=day(-9))]).write.mode("overwrite").parquet(str(landing))
+    job.catch_up()
+    assert 0 < stored_bytes() / before - 1 < 0.2
+    if create is tracks.track_revisions:
+        kept = tracks.revision_tables(spark, str(folder))[tracks.KEPT_FIXES].read(after=0)
+    else:
+        kept = job.table.read().where("stake_id = 'EH77'")
+    assert_same_rows(kept.select("fix_id"), [(-1,), (77,), (100_077,), (200_077,)])
 
 
 def test_scoring_one_fix_reads_little(spark, history, tmp_path, share_read):
     batch = frame(spark, "fixes", [NEW_FIX])
-    job = alerts.forecast_errors(batch, history, str(tmp_path))
+    job = alerts.forecast_errors(batch, history, str(tmp_path), MANY_BUCKETS)
     assert 0 < share_read(lambda: job.handle_batch(job.stream, 0)) < 0.2
     assert_same_rows(job.table.read().select("fix_id", "delta_t_days"), [(-1, 5)])
 
@@ -73,33 +83,9 @@ def test_matching_one_lost_report_reads_little(spark, history, tmp_path, share_r
 
 
 def test_refreshing_one_velocity_reads_little(spark, history, tmp_path, share_read):
-    archive = FixArchive(spark, str(tmp_path))
+    archive = FixArchive(spark, str(tmp_path), MANY_BUCKETS)
     archive.create(history)
     archive.refresh_velocities()
     archive.apply_revisions(frame(spark, "fix_revisions", [Revision(1, 100_077, "delete")]))
     assert 0 < share_read(archive.refresh_velocities) < 0.2
     assert_same_rows(archive.refresh_velocities().where("touched").select("stake_id", "n_segments"), [("EH77", 1)])
-
-
-@pytest.mark.parametrize("key", [(), ("name",)])
-def test_few_folders_are_read_after_many_steps(spark, tmp_path, monkeypatch, key):
-    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 3)
-    table = StoredTable(spark, str(tmp_path), {"name": "string", "value": "bigint"}, key, sort_by=["name"])
-    written = [(ODD_IDS[step % 7], step) for step in range(13)]
-    for name, step in written:
-        table.write(spark.range(1).select(F.lit(name).alias("name"), F.lit(step).alias("value")), step)
-
-    def current(rows):
-        return list(dict(rows).items()) if key else rows
-
-    assert len({file.rpartition("/bucket=")[0] for file in table.read().inputFiles()}) == 3
-    assert_same_rows(table.read(), current(written))
-    assert_same_rows(table.read(7), current(written[:8]))
-    assert_same_rows(table.read(only=ODD_IDS[:5]), [row for row in current(written) if row[0] in ODD_IDS[:5]])
-
-
-def test_too_many_values_to_list_filter_nothing(spark, monkeypatch):
-    monkeypatch.setattr(pruning, "MAX_LISTED_VALUES", 3)
-    rows = spark.range(-5, 5)
-    kept = [rows.where(pruning.is_among("id", pruning.few_values(rows.limit(n), "id"))).count() for n in (0, 3, 4)]
-    assert kept == [0, 3, 10]

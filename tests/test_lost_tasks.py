@@ -1,12 +1,14 @@
 """Jobs must give the same results when tasks die halfway and are run again, as they are when an executor is lost."""
 
+import hashlib
+
 from pyspark import TaskContext
 
 from firnflow import Settings
 from firnflow.operators import raw_order
 from firnflow.operators.cleaning import Cleaning
 from firnflow.scale.workspace import counted
-from firnflow.sinks.stored_table import StoredTable
+from firnflow.sinks.append_table import AppendTable
 from firnflow.sources.folders import unpack_workbooks
 from tests.builders import NOON, frame
 from tests.compare import assert_same_rows
@@ -35,8 +37,8 @@ def test_crowded_stakes_are_numbered_and_judged_alike(spark):
 
 def test_rows_are_counted_and_stored_once(spark, tmp_path):
     rows = spark.range(1000)
-    table = StoredTable(spark, str(tmp_path), {"id": "bigint"})
-    table.write(failing_once(rows), 0)
+    table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
+    table.append(failing_once(rows), 0)
     assert_same_rows(table.read(), rows)
     assert counted(failing_once(rows))[1] == 1000
 
@@ -44,4 +46,5 @@ def test_rows_are_counted_and_stored_once(spark, tmp_path):
 def test_every_workbook_is_laid_out_once_and_whole(spark, tmp_path):
     files = {f"raw/{number}.xlsx": bytes([number]) * 1000 for number in range(60)}
     packed = frame(spark, "workbooks", [(path, NOON, content) for path, content in files.items()])
-    assert_same_rows(unpack_workbooks(failing_once(packed), str(tmp_path)).read(spark), files.items())
+    found = unpack_workbooks(failing_once(packed), str(tmp_path)).fingerprints(spark).select("file_path", "digest")
+    assert_same_rows(found, [(path, hashlib.sha256(content).hexdigest()) for path, content in files.items()])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firnflow.plans.ingest import load_workbooks
+from firnflow.plans.ingest import load_decoded
 from firnflow.queries import inputs, streams_sql
 from firnflow.sources.folders import WorkbookFolders
 from firnflow.sources.tables import read_table
@@ -48,7 +48,7 @@ def test_a_crash_loses_and_doubles_nothing(spark, awkward_folder, tmp_path, crea
     crash_in_batch(create(*sources, *standing, str(tmp_path / "job")), 1)
     resumed = create(*sources, *standing, str(tmp_path / "job"))
     assert_matches_sql(resumed.catch_up(), sql, awkward_folder)
-    assert resumed.table.last_step() >= 2
+    assert resumed.table.version() >= 2
 
 
 def test_late_fixes_withdraw_and_bring_back_kept_ones(spark, tmp_path):
@@ -80,16 +80,15 @@ def test_workbooks_load_once_even_if_old_or_replayed(spark, tmp_path):
     (raw / "cut.xlsx").write_bytes(content[:99])
 
     folders = WorkbookFolders(str(raw), str(validation))
-    files = folders.watch(spark, files_per_batch=10)
-    crash_in_batch(ingest.workbook_ingest(files, output), 0)
+    crash_in_batch(ingest.workbook_ingest(spark, folders, output), 0)
     (raw / "found in a drawer.xlsx").write_bytes(content)
     os.utime(raw / "found in a drawer.xlsx", (86_400, 86_400))
 
     loaded = ["raw/stakes2324a [1].xlsx", "raw/found in a drawer.xlsx", "validation/b.xlsx"]
     assert_same_rows(
-        ingest.workbook_ingest(files, output).catch_up(),
+        ingest.workbook_ingest(spark, folders, output).catch_up().drop("digest"),
         [*((path, "ok", 2, 1) for path in loaded), ("raw/form.xlsx", "ok", 0, 0), ("raw/cut.xlsx", "unreadable", 0, 0)],
     )
-    stored = ingest.ingested_tables(files, output)
-    for name, expected in load_workbooks(folders.read(spark)).tables._asdict().items():
+    stored = ingest.ingested_tables(spark, output)
+    for name, expected in load_decoded(folders.decode(spark)).tables._asdict().items():
         assert_same_rows(stored[name].read(), expected)
