@@ -11,20 +11,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from firnflow.operators import forecast
-from firnflow.operators.cleaning import Cleaning
+from firnflow.operators.cleaning import Cleaning, ClusteredFixes
 from firnflow.plans.archive import HOLDOUT, FixArchive
 from firnflow.plans.ingest import ingest_workbooks
 from firnflow.plans.season import season_update
 from firnflow.plans.survey import DeliveryRefusedError, archive_run, survey_run
+from firnflow.plans.sync import WorkbookMirror
 from firnflow.queries.catalog import QUERIES
 from firnflow.scale.workspace import checkpointed
 from firnflow.schemas import MissingColumnError
 from firnflow.settings import Settings
+from firnflow.sinks.editions import Editions, current_edition
+from firnflow.sinks.map_layers import layer_catalog
+from firnflow.sinks.trajectory_table import open_trajectories, store_trajectories
 from firnflow.sinks.waypoints import write_waypoints
 from firnflow.sources.folders import WorkbookFolders
+from firnflow.sources.row_files import FORMATS, RowFolders
 from firnflow.streaming import alerts, monitors, tracks
 from firnflow.streaming.ingest import workbook_ingest
 from firnflow.streaming.inputs import watch_table
+from firnflow.streaming.job import StreamJob
 
 # Each streaming job, and the tables whose landing folders it watches.
 _STREAMS = {
@@ -33,6 +39,7 @@ _STREAMS = {
     "arrival_lag": (monitors.arrival_lag, ["fixes"]),
     "field_sessions": (monitors.field_sessions, ["fixes"]),
     "clean_trajectories": (tracks.clean_trajectories, ["fixes"]),
+    "track_revisions": (tracks.track_revisions, ["fixes"]),
     "forecast_errors": (alerts.forecast_errors, ["holdout_fixes"]),
     "refound_stakes": (alerts.refound_stakes, ["visit_notes", "fixes"]),
 }
@@ -58,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--raw", required=True, help="folder of the workbooks with the history")
     folders.add_argument("--validation", help="folder of the workbooks with the hold-out")
 
+    files = argparse.ArgumentParser(add_help=False, parents=[folders])
+    files.add_argument("--rows", choices=FORMATS, help="the folders hold files of sheet rows in place of workbooks")
+
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--fixes", required=True, help="table of fixes")
     tables.add_argument("--notes", help="table of visit notes")
@@ -76,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firnflow", description="Spark jobs for glacier stake surveys.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    survey = commands.add_parser("survey", parents=[folders, job, analysis], help="workbooks in, all outputs out")
+    survey = commands.add_parser("survey", parents=[files, job, analysis], help="workbooks in, all outputs out")
     survey.add_argument("--allow-empty", action="store_true", help="publish even if no workbook is usable")
     survey.set_defaults(run=_survey)
 
@@ -93,9 +103,20 @@ def _parser() -> argparse.ArgumentParser:
     waypoints = commands.add_parser("waypoints", parents=[tables, job, rules], help="GeoJSON points for the crews")
     waypoints.set_defaults(run=_waypoints)
 
-    ingest = commands.add_parser("ingest", parents=[folders, job], help="load workbooks into tables")
+    ingest = commands.add_parser("ingest", parents=[files, job], help="load workbooks into tables")
     ingest.set_defaults(run=_ingest)
 
+    sync = commands.add_parser("sync", parents=[folders, job], help="follow added, overwritten and withdrawn workbooks")
+    sync.set_defaults(run=_sync)
+
+    bucket = commands.add_parser("bucket", parents=[job], help="store fixes so that archive and waypoints shuffle none")
+    bucket.add_argument("--fixes", required=True, help="table of fixes")
+    bucket.set_defaults(run=_bucket)
+
+    editions = commands.add_parser("editions", help="list the editions of an output folder and the current layers")
+    editions.add_argument("--output", required=True, help="folder of the results")
+    editions.set_defaults(run=_editions)
+
     watch = commands.add_parser("watch", parents=[folders, job, batches], help="load workbooks as they land, each once")
     watch.set_defaults(run=_watch)
 
@@ -136,7 +157,9 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings.from_mapping(values | {name: value for name, value in options.items() if value is not None})
 
 
-def _folders(arguments: argparse.Namespace) -> WorkbookFolders:
+def _folders(arguments: argparse.Namespace) -> WorkbookFolders | RowFolders:
+    if getattr(arguments, "rows", None):
+        return RowFolders(arguments.raw, arguments.validation, arguments.rows)
     return WorkbookFolders(arguments.raw, arguments.validation)
 
 
@@ -152,24 +175,39 @@ def _tables(*paths: str | None) -> list[DataFrame | None]:
     return [_spark().read.parquet(path) if path else None for path in paths]
 
 
+def _fixes(path: str) -> DataFrame | ClusteredFixes:
+    """A Parquet table, or what the bucket command has stored."""
+    return open_trajectories(_spark(), path) if current_edition(_spark(), path) else _spark().read.parquet(path)
+
+
+def _print_changes(changes: DataFrame) -> None:
+    print(json.dumps(dict(sorted(changes.groupBy("change").count().collect())), indent=2))
+
+
+def _run(job: StreamJob, every: str | None) -> None:
+    if every:
+        job.start(every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _survey(arguments: argparse.Namespace) -> None:
     options = {"validate": arguments.validate, "allow_empty": arguments.allow_empty}
     _print_report(survey_run(_spark(), _folders(arguments), arguments.output, _settings(arguments), **options))
 
 
 def _archive(arguments: argparse.Namespace) -> None:
-    tables = _tables(arguments.fixes, arguments.notes, arguments.holdout)
+    tables = _fixes(arguments.fixes), *_tables(arguments.notes, arguments.holdout)
     _print_report(archive_run(*tables, arguments.output, _settings(arguments), arguments.validate))
 
 
 def _season(arguments: argparse.Namespace) -> None:
     tables = _tables(arguments.fixes, arguments.revisions, arguments.holdout, arguments.notes)
-    changes = season_update(*tables, arguments.output, arguments.next_target_date, _settings(arguments))
-    print(json.dumps(dict(sorted(changes.groupBy("change").count().collect())), indent=2))
+    _print_changes(season_update(*tables, arguments.output, arguments.next_target_date, _settings(arguments)))
 
 
 def _waypoints(arguments: argparse.Namespace) -> None:
-    (fixes, notes), settings = _tables(arguments.fixes, arguments.notes), _settings(arguments)
+    fixes, (notes,), settings = _fixes(arguments.fixes), _tables(arguments.notes), _settings(arguments)
     stakes = forecast.with_status(Cleaning(fixes, settings).histories(), notes, settings)
     points = checkpointed(forecast.waypoints(forecast.position_forecast(stakes, settings), settings))
     write_waypoints(points, arguments.output)
@@ -177,13 +215,30 @@ def _waypoints(arguments: argparse.Namespace) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    tables = ingest_workbooks(_folders(arguments).read(_spark()), arguments.output, _settings(arguments))
-    _print_sizes(tables._asdict())
+    settings = _settings(arguments)
+    _print_sizes(ingest_workbooks(_folders(arguments).decode(_spark(), settings), arguments.output, settings)._asdict())
+
+
+def _sync(arguments: argparse.Namespace) -> None:
+    _print_changes(WorkbookMirror(_spark(), arguments.output, _settings(arguments)).update(_folders(arguments)))
+
+
+def _bucket(arguments: argparse.Namespace) -> None:
+    stored = store_trajectories(_spark().read.parquet(arguments.fixes), arguments.output, _settings(arguments))
+    _print_sizes({name: rows for name, rows in stored._asdict().items() if rows is not None})
+
+
+def _editions(arguments: argparse.Namespace) -> None:
+    editions = Editions(_spark(), arguments.output)
+    current, *earlier = [edition.path for edition in editions.published()] or [None]
+    layers = [row.asDict() for row in sorted(layer_catalog(_spark(), current).collect())] if current else []
+    unfinished = [edition.path for edition in editions.unfinished()]
+    print(json.dumps({"current": current, "earlier": earlier, "unfinished": unfinished, "layers": layers}, indent=2))
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    files = _folders(arguments).watch(_spark(), arguments.files_per_batch)
-    workbook_ingest(files, arguments.output, _settings(arguments)).start(arguments.every).awaitTermination()
+    options = {"settings": _settings(arguments), "files_per_batch": arguments.files_per_batch}
+    _run(workbook_ingest(_spark(), _folders(arguments), arguments.output, **options), arguments.every)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -195,7 +250,7 @@ def _stream(arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{arguments.name} needs --history")
         options["history"] = _spark().read.parquet(arguments.history)
     inputs = [watch_table(_spark(), f"{arguments.landing}/{name}", name, arguments.files_per_batch) for name in tables]
-    create(*inputs, folder=arguments.output, **options).start(arguments.every).awaitTermination()
+    _run(create(*inputs, folder=arguments.output, **options), arguments.every)
 
 
 def _update(arguments: argparse.Namespace) -> None:
