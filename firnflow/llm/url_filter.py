@@ -17,8 +17,9 @@ ALLOW, BLOCK = "allow", "block"
 
 # What comes before the first "://", the host, the path and the query.
 _URL = r"(?s)\A(.*?)://([^/?#]*)([^?#]*)([^#]*)"
+_QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
 # Comments and scripts are matched so that the tags inside them are passed over.
-_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\b[^>]*+)"
+_TAGS = rf"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\b(?:{_QUOTED_VALUE}|[^>])*+)"
 _MIRROR_PREFIX = r"\A(?:www|m)\."
 _INDEX_PAGE = r"/(?:index\.html?)?\z"
 _TRACKING_PARAMETER = r"[?&](?:utm_\w*|fbclid|gclid)=[^&]*"
@@ -39,7 +40,7 @@ def filter_urls(
     tie. A page's own rule always holds, so an explicit allow is never overridden by an alias. A page without a
     rule is blocked if a rule blocks any of its aliases, crawled or not; ``blocked_via`` names the first of them.
     All others are allowed, as is a URL that is null or has no ``://``, whose host and path are empty. Null and
-    repeated ids are passed through.
+    repeated ids are passed through. An empty table gives no rows, and other columns are ignored whatever their names.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``, which is searched for canonical links and refresh redirects.
@@ -107,7 +108,8 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _attribute(name: str) -> Column:
-    value = F.regexp_extract("tag", rf"""(?i)\s{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
+    others = rf"(?:(?!\s{name}\s*=)(?:{_QUOTED_VALUE}|.))*+"
+    value = F.regexp_extract("tag", rf"""(?is)\A{others}\s{name}\s*=\s*("[^"]*|'[^']*|\S*)""", 1)
     return F.regexp_replace(value, r"""\A['"]""", "")
 
 

@@ -1,11 +1,13 @@
 """URL rules and the spread of blocks to aliases. All addresses and pages are made up for the tests."""
 
+import random
 import re
 
 import pytest
 
 from firnflow.llm import queries, url_filter
 from firnflow.scale import workspace
+from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -71,6 +73,23 @@ def test_blocks_reach_all_aliases_except_those_that_are_explicitly_allowed(spark
     assert_same_rows(judged.select("page_id", "verdict", "blocked_via"), [(row[0], *end) for row, end in cases.items()])
 
 
+def test_blocks_cover_exactly_the_components_of_a_random_graph(spark, rules):
+    rng = random.Random(0)
+    urls = [f"https://{rng.choices(['a.org', 'a.com', 'a.net/es'], [16, 3, 1])[0]}/{n}" for n in range(300)]
+    links = {url: rng.choice(urls) for url in rng.sample(urls, 200)}
+    roots = brute_force.components(urls, links.items())
+    blocked = {roots[url] for url in urls if "net" in url}
+    rows = [(n, url, canonical(links[url]) if url in links else None) for n, url in enumerate(urls)]
+    expected = [(n, "block" if roots[url] in blocked and "com" not in url else "allow") for n, url in enumerate(urls)]
+    assert_same_rows(url_filter.filter_urls(pages(spark, rows), rules).select("page_id", "verdict"), expected)
+
+
+def test_quoted_values_hide_what_looks_like_the_end_of_a_tag_or_an_attribute(spark):
+    extras = ['title="a > b"', "title='see href=/wrong'", "title=it's", f'data-x="{"y" * 200_000}"', "z " * 100_000]
+    rows = [(1, "https://a.org/", f'<link {extra} rel="canonical" href="/right">') for extra in extras]
+    assert_same_rows(url_filter.declared_links(pages(spark, rows)).select("target"), [("https://a.org/right",)] * 5)
+
+
 def test_relative_links_are_resolved(spark):
     targets = {
         "/x": "https://a.org/x",
