@@ -14,28 +14,28 @@ from firnflow.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the weakly supervised classifier takes for junk."""
+    """Drop what the weakly supervised classifier takes for junk, and null and wordless texts."""
     return quality.keep_good_documents(docs, quality.train_quality_model(docs))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the corpus's languages."""
+    """Drop the texts that resemble none of the corpus's languages, and null and letterless ones."""
     return language_id.keep_known_languages(docs, language_id.learn_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates: the smallest id, nulls last, and once."""
     return simhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the ``benchmark`` table."""
+    """Drop the documents that leak an item of the ``benchmark`` table. Null and wordless texts leak none."""
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids under merge-dropout, and check that they decode to it."""
+    """Turn each text into SentencePiece ids under merge-dropout, and check that they decode to it. Null is empty."""
     return merge_dropout.encode_pieces(docs, merge_dropout.PieceModel(tokenizer_file(PIECE_MODEL)))
 
 
