@@ -35,7 +35,8 @@ def decode(binary: pa.BinaryArray) -> pa.ListArray:
     """The vertices of geometries of either kind that ``encode`` wrote."""
     sizes = pc.binary_length(binary).fill_null(0).to_numpy()
     counts, header_sizes = np.divmod(sizes, _VERTEX_BYTES)
-    in_vertex = np.repeat(np.tile([False, True], len(sizes)), np.column_stack([header_sizes, sizes - header_sizes]).ravel())
+    stretches = np.column_stack([header_sizes, sizes - header_sizes]).ravel()
+    in_vertex = np.repeat(np.tile([False, True], len(sizes)), stretches)
     data = np.frombuffer(b"".join(binary.drop_null().to_pylist()), np.uint8)
     x, y = data[in_vertex].view(">f8").astype(float).reshape(-1, 2).T
     points = pa.StructArray.from_arrays([x, y], ["x", "y"])

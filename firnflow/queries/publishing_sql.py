@@ -88,7 +88,8 @@ outputs (kind, output_name, n, has_target) AS (
     UNION ALL SELECT 'table', 'trajectory_issues', count(*), false
         FROM judged JOIN summaries USING (stake_id) WHERE verdict <> 'KEPT' OR n_points = 1
     UNION ALL SELECT 'table', 'stake_historic', count(*), false FROM summaries
-    UNION ALL SELECT 'table', 'campaign_summary', count(DISTINCT stake_id) * count(DISTINCT {CAMPAIGN}), false FROM fixes
+    UNION ALL SELECT 'table', 'campaign_summary', count(DISTINCT stake_id) * count(DISTINCT {CAMPAIGN}), false
+        FROM fixes
     UNION ALL SELECT 'table', 'predictions', count(*), true FROM forecasts
     UNION ALL SELECT 'table', 'validation_summary', least(count(*), 1), false FROM details
     UNION ALL SELECT 'table', 'validation_details', count(*), false FROM details

@@ -71,8 +71,9 @@ def describe_files(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     Gives ``encoding``, ``geometry_type``, ``crs`` as authority and code, ``n_features`` and the four edges of ``Box``.
     """
     folder = qualified(spark, folder)
-    names = pa.table({"file": pa.array([path[len(folder) + 1 :] for path in find(spark, folder, pattern)], pa.string())})
-    footers = spark.createDataFrame(names).mapInArrow(partial(_read_footers, folder=folder), _FOOTERS)
+    names = pa.array([path.removeprefix(f"{folder}/") for path in find(spark, folder, pattern)], pa.string())
+    files = spark.createDataFrame(pa.table({"file": names}))
+    footers = files.mapInArrow(partial(_read_footers, folder=folder), _FOOTERS)
     declared = F.col("geo.columns")[F.col("geo.primary_column")]
     return footers.withColumn("geo", F.from_json("geo", _DECLARATION)).select(
         "file",
@@ -84,7 +85,9 @@ def describe_files(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     )
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str, kind: str, crs: dict | None) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], folder: str, kind: str, crs: dict | None
+) -> Iterator[pa.RecordBatch]:
     directory, batches = Directory(folder), filter(len, batches)
     for number, first in enumerate(batches):
         name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.parquet"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firnflow.scale.buckets import BUCKET, bucket_of, buckets_in
 from firnflow.scale.workspace import as_lookup, checkpointed
 from firnflow.schemas import Schema, conformed
-from firnflow.sinks.editions import Editions
+from firnflow.sinks.editions import Editions, current_edition
 from firnflow.sinks.parquet_tables import read_folders
 from firnflow.sources.filesystem import find, read_text, write_text
 
@@ -87,8 +87,8 @@ class KeyedTable:
 
     def _buckets(self) -> list[str | None]:
         """Each bucket's folder inside the table's, or None if it is empty."""
-        current = Editions(self.spark, self.path).current()
-        return json.loads(read_text(self.spark, f"{current.path}/{BUCKET_LIST}")) if current else [None] * self.n_buckets
+        edition = current_edition(self.spark, self.path)
+        return json.loads(read_text(self.spark, f"{edition}/{BUCKET_LIST}")) if edition else [None] * self.n_buckets
 
     def _load(self, folders: Iterable[str | None]) -> DataFrame:
         return read_folders(self.spark, self.path, [f"{self.path}/{name}" for name in folders if name], self.schema)

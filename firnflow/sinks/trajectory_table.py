@@ -52,8 +52,8 @@ def open_trajectories(spark: SparkSession, folder: str) -> ClusteredFixes:
         f"CREATE TABLE IF NOT EXISTS {name} ({layout['columns']}) USING parquet CLUSTERED BY (stake_id) "
         f"SORTED BY ({', '.join(_ORDER)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
     )
-    crowded = f"{edition}/{_CROWDED}"
-    return ClusteredFixes(spark.table(name), spark.read.parquet(literal_glob(crowded)) if exists(spark, crowded) else None)
+    apart = f"{edition}/{_CROWDED}"
+    return ClusteredFixes(spark.table(name), spark.read.parquet(literal_glob(apart)) if exists(spark, apart) else None)
 
 
 def _table_name(edition: str) -> str:

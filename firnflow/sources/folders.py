@@ -47,7 +47,9 @@ class WorkbookFolders:
 
         return fingerprints.select("role", "name").mapInArrow(read, DECODED)
 
-    def watch(self, spark: SparkSession, offsets: str, files_per_batch: int, settings: Settings = DEFAULTS) -> DataFrame:
+    def watch(
+        self, spark: SparkSession, offsets: str, files_per_batch: int, settings: Settings = DEFAULTS
+    ) -> DataFrame:
         """``decode`` as a stream of the non-empty workbooks as they land. Files must be moved in when complete.
 
         The folder ``offsets`` belongs to the query's checkpoint: keep the two together.

@@ -49,13 +49,15 @@ class RowFolders:
         return verdicts.withColumns(unknown).unionByName(rows, allowMissingColumns=True)
 
     def _parquet_files(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        rows = self._scan(spark, _ROWS | {"row_index": "bigint"}).withColumn("row_index", F.col("row_index").cast("int"))
+        rows = self._scan(spark, _ROWS | {"row_index": "bigint"})
+        rows = rows.withColumn("row_index", F.col("row_index").cast("int"))
         return rows.select("file_path").distinct().withColumn("missing", F.array().cast("array<string>")), rows
 
     def _csv_files(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Spark matches CSV columns by position. To match them by name, each line is joined with its file's header."""
         fields = {f"field_{number}": "string" for number in range(self.max_columns)}
-        lines = self._scan(spark, fields, multiLine=True, escape='"').select("file_path", F.array(*fields).alias("line"))
+        lines = self._scan(spark, fields, multiLine=True, escape='"')
+        lines = lines.select("file_path", F.array(*fields).alias("line"))
         is_header = F.array_contains("line", "sheet_name") & F.array_contains("line", "stake_cell")
         header = F.coalesce(F.min(F.when(is_header, F.col("line"))), F.array())
         places = (F.nullif(F.array_position(header, name), F.lit(0)).cast("int").alias(name) for name in _ROWS)

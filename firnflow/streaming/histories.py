@@ -6,7 +6,6 @@ its rows do not even meet in one task: they pass through in many lanes.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -37,21 +36,20 @@ def with_histories(fixes: DataFrame) -> DataFrame:
     fix = F.to_json(F.struct(F.unix_date("fix_date").alias("day"), "fix_id", "x", "y", "z"))
     lane = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_LANES)) + 1
     packed = fixes.select("stake_id", lane.alias("lane"), fix.alias("fix"))
-    routed = packed.mapInArrow(partial(_route, burst_rows=BURST_ROWS), packed.schema)
-    remember = partial(_remember, max_fixes=MAX_REMEMBERED_FIXES)
+    routed = packed.mapInArrow(_route, packed.schema)
     recalled = routed.groupBy("stake_id", "lane").applyInPandasWithState(
-        lambda key, frames, state: remember(key, frames, state), _RECALLED, _STATE, "append", GroupStateTimeout.NoTimeout
+        _remember, _RECALLED, _STATE, "append", GroupStateTimeout.NoTimeout
     )
     rows = recalled.select("stake_id", "is_crowded", F.inline(F.from_json("fixes", f"array<struct<{_FIX}>>")))
     return rows.withColumn("fix_date", F.date_from_unix_date("day")).drop("day")
 
 
-def _route(batches: Iterable[pa.RecordBatch], burst_rows: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only the rows of a burst stay in their task's lane. A row without a fix tells the stake's own lane of them."""
     for batch in batches:
         stakes = batch["stake_id"].dictionary_encode()
         codes = stakes.indices.to_numpy()
-        is_burst = np.bincount(codes) > burst_rows
+        is_burst = np.bincount(codes) > BURST_ROWS
         lanes = np.where(is_burst[codes], batch["lane"].to_numpy(), _OWN_LANE)
         yield pa.record_batch([batch["stake_id"], lanes, batch["fix"]], batch.schema.names)
         if n_bursts := int(is_burst.sum()):
@@ -59,7 +57,7 @@ def _route(batches: Iterable[pa.RecordBatch], burst_rows: int) -> Iterator[pa.Re
             yield pa.record_batch(list(notices), batch.schema.names)
 
 
-def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, max_fixes: int) -> Iterator[pd.DataFrame]:
+def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     stake_id, lane = key
     is_crowded, fixes = state.get if state.exists else (lane != _OWN_LANE, [])
 
@@ -69,7 +67,7 @@ def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, max
     for frame in frames:
         arrived = frame["fix"].tolist()
         fixes = [*fixes, *filter(None, arrived)]
-        is_crowded = bool(is_crowded) or None in arrived or len(fixes) > max_fixes
+        is_crowded = bool(is_crowded) or None in arrived or len(fixes) > MAX_REMEMBERED_FIXES
         if is_crowded:
             yield recalled()
             fixes = []

@@ -13,7 +13,11 @@ from firnflow.streaming.job import StreamJob
 
 
 def workbook_ingest(
-    spark: SparkSession, files: WorkbookFolders, folder: str, settings: Settings = DEFAULTS, files_per_batch: int = 1_000
+    spark: SparkSession,
+    files: WorkbookFolders,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    files_per_batch: int = 1_000,
 ) -> StreamJob:
     """Append each non-empty workbook in the folders, exactly once, to the tables of ``ingested_tables``.
 

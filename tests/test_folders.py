@@ -125,7 +125,8 @@ def test_tasks_get_even_shares_of_files_and_bytes():
 
 
 @pytest.mark.parametrize(
-    ("faults", "verdict"), [([errno.EIO] * 3, "ok"), ([errno.EIO] * 4, "inaccessible"), ([errno.EACCES], "inaccessible")]
+    ("faults", "verdict"),
+    [([errno.EIO] * 3, "ok"), ([errno.EIO] * 4, "inaccessible"), ([errno.EACCES], "inaccessible")],
 )
 def test_passing_faults_are_tried_again_and_lasting_ones_get_a_verdict(raw, monkeypatch, faults, verdict):
     pending = list(faults)

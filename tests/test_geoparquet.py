@@ -32,8 +32,9 @@ def test_binary_from_buffers_equals_packing_value_by_value(lines, skipped):
         return header + b"".join(struct.pack(">2d", *vertex) for vertex in vertices)
 
     points = [line[:1] for line in lines if line]
+    as_lines = [None if line is None else packed(struct.pack(">bII", 0, 2, len(line)), line) for line in lines]
     for kind, lists, expected in (
-        (wkb.LINE, lines, [None if line is None else packed(struct.pack(">bII", 0, 2, len(line)), line) for line in lines]),
+        (wkb.LINE, lines, as_lines),
         (wkb.POINT, points, [packed(struct.pack(">bI", 0, 1), point) for point in points]),
     ):
         vertices = pa.array(lists, VERTEX_LISTS)[skipped:]
@@ -83,8 +84,8 @@ def test_each_file_declares_itself_and_a_window_meets_few_row_groups(spark, tmp_
         }
         for group in map(file.metadata.row_group, range(file.num_row_groups)):
             west, south, east, north = (group.column(group.num_columns - back).statistics for back in (4, 3, 2, 1))
-            reaches = west.min <= window.xmax, south.min <= window.ymax, east.max >= window.xmin, north.max >= window.ymin
-            is_met.append(all(reaches))
+            is_across = west.min <= window.xmax and east.max >= window.xmin
+            is_met.append(is_across and south.min <= window.ymax and north.max >= window.ymin)
     assert len(files) >= 4 and len(is_met) >= 200 and 0 < sum(is_met) <= 8
 
     found = read_layer(spark, edition, "predictions", window)
@@ -93,13 +94,15 @@ def test_each_file_declares_itself_and_a_window_meets_few_row_groups(spark, tmp_
     found.explain("formatted")
     assert "LessThanOrEqual(bbox.xmin,613000.0)" in capsys.readouterr().out
     extent = starts.selectExpr("min(x)", "min(y - 4)", "max(x + 9)", "max(y)").first()
-    assert layer_catalog(spark, edition).collect() == [("predictions", "WKB", "LineString", "EPSG:32720", 40_000, *extent)]
+    (declared,) = layer_catalog(spark, edition).collect()
+    assert declared == ("predictions", "WKB", "LineString", "EPSG:32720", 40_000, *extent)
 
 
 def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path, caplog):
     schema, output = f"stake_id string, {{}}, wkt string, crs string, {VERTICES}", str(tmp_path / "out [1]")
-    lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c", [(0.0, 0.0), (1.0, 1.0)])], schema.format("n int"))
-    points = spark.createDataFrame([("b", None, "POINT (0 0)", "c", [(0.0, 0.0)])], schema.format("x double"))
+    ends = [(0.0, 0.0), (1.0, 1.0)]
+    lines = spark.createDataFrame([("a", 3, "LINESTRING (0 0, 1 1)", "c", ends)], schema.format("n int"))
+    points = spark.createDataFrame([("b", None, "POINT (0 0)", "c", ends[:1])], schema.format("x double"))
     line, point = struct.pack(">bII4d", 0, 2, 2, 0, 0, 1, 1), struct.pack(">bI2d", 0, 1, 0, 0)
 
     own_system = Settings(crs="LOCAL:7", crs_definition='{"id": {"authority": "LOCAL", "code": "7"}}')

@@ -55,6 +55,6 @@ def test_a_csv_file_that_lacks_a_column_is_quarantined(spark, tmp_path, capsys):
     (tmp_path / "flat.csv").write_text(f"{header}\n{row}\n")
     main(["ingest", "--raw", str(tmp_path), "--rows", "csv", "--output", str(tmp_path / "tables")])
     assert json.loads(capsys.readouterr().out)["ledger"] == 2
-    stored = {name: spark.read.parquet(f"{tmp_path}/tables/{name}") for name in ("measurements", "quarantined_workbooks")}
+    stored = {table.name: spark.read.parquet(str(table)) for table in (tmp_path / "tables").iterdir()}
     assert_same_rows(stored["measurements"].select("stake_id", "campaign", "z"), [("EH1", "2023-2024", None)])
     assert_same_rows(stored["quarantined_workbooks"], [("raw/flat", "missing_column", ["z_cell"], None)])

@@ -170,7 +170,8 @@ def test_a_refused_delivery_says_what_is_lacking_until_a_good_one_comes(spark, f
         main(["survey", "--raw", str(tmp_path), "--output", output])
     assert "1 missing_sheet" in capsys.readouterr().err and "No workbook in folder raw is usable" in caplog.text
     assert current_edition(spark, output) is None
-    assert survey.refused_workbooks(spark, output).collect() == [("raw/a.xlsx", "missing_sheet", ["Stakes Johnsons"], None)]
+    (refused,) = survey.refused_workbooks(spark, output).collect()
+    assert refused == ("raw/a.xlsx", "missing_sheet", ["Stakes Johnsons"], None)
 
     main(["survey", "--raw", str(field / "raw"), "--output", output])
     assert survey.refused_workbooks(spark, output).isEmpty()
