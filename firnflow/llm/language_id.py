@@ -197,7 +197,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for part in text_slices(batches):
         text, trigrams, counts = _trigram_counts(part["text"])
         units = np.ceil(_UNITS_PER_TEXT * counts / np.bincount(text, counts)[text]).astype(np.int64)
-        logs = pa.table({"lang": part["lang"].take(text), "trigram": trigrams, "n": np.frexp(counts)[1], "units": units})
+        langs = part["lang"].take(text)
+        logs = pa.table({"lang": langs, "trigram": trigrams, "n": np.frexp(counts)[1], "units": units})
         sums = logs.group_by(["lang", "trigram"], use_threads=False).aggregate([("n", "sum"), ("units", "sum")])
         yield from sums.rename_columns(logs.column_names).to_batches()
 

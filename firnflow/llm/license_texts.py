@@ -11,7 +11,7 @@ MAX_TEMPLATE_CHARS = 4 << 20
 
 
 class Notice(NamedTuple):
-    """A wording that marks a license. Of the notices of one ``family``, which read nearly alike, the best fit counts."""
+    """A wording that marks a license. Of those of one ``family``, which read nearly alike, the best fit counts."""
 
     label: str
     text: str

@@ -287,7 +287,8 @@ def _logistic_regression(rows: np.ndarray, buckets: np.ndarray, values: np.ndarr
         gradient = backward(predicted - targets) + RIDGE * (weights - prior)
         if np.abs(gradient).max() < TOLERANCE:
             return weights
-        step, before = _solve_roughly(partial(curvature, variances=predicted * (1 - predicted)), gradient), loss(weights)
+        step = _solve_roughly(partial(curvature, variances=predicted * (1 - predicted)), gradient)
+        before = loss(weights)
         while loss(weights - step) > before:
             step /= 2
         weights -= step

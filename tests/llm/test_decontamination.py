@@ -99,7 +99,7 @@ def plain_leaks(rows, planted):
         weights = [math.log1p((len(passages) + 1) / (frequencies[word] + 1)) for word in item]
         best = [0] * (len(copy) + 1)
         for word, weight in zip(item, weights):
-            steps = (max(above, corner + weight * (word == other)) for corner, above, other in zip(best, best[1:], copy))
+            steps = (max(up, corner + weight * (word == other)) for corner, up, other in zip(best, best[1:], copy))
             best = [*itertools.accumulate(steps, max, initial=0)]
         share = 0.4 if " ".join(item[-3:]) in " ".join(copy) else 0.6
         if best[-1] >= max(share * sum(weights), math.log((len(passages) + 1) * 1e6)):
