@@ -7,12 +7,15 @@ by their two leading words, so all occurrences of a phrase meet in one shard, wh
 Two things keep shards even. Equal suffixes travel as one with a weight, which absorbs copied documents. And while
 the leading words are all very common ones, the route takes in one word more, so that "of the" is spread over all
 shards. Only the counts of such phrases are partial, and they are added up afterwards.
+
+The commonest words travel as two-byte numbers and the others spelled out, so no count rests on a hash.
 """
 
 import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firnflow.llm.batches import cuts, hash_strings, owners, ranges, scramble, text_slices
+from firnflow.llm.batches import cuts, hash_strings, ranges, scramble, split_words, text_slices
 from firnflow.llm.language_id import UNDETERMINED
 from firnflow.llm.suffix_counts import END, frequent_prefixes
 from firnflow.scale.workspace import as_lookup, staged, staged_and_measured
@@ -32,7 +35,8 @@ MIN_COUNT = 30
 NESTED_PERCENT = 80
 SCORE_SCALE = 1_000_000
 WORDS_PER_SHARD = 1_000_000
-MAX_COMMON_WORDS = 65_536
+MAX_NUMBERED_WORDS = 65_534
+MAX_NUMBERED_BYTES = 256
 WINDOW_BYTES = 4 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -40,13 +44,16 @@ _NORMALISED = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t" + _BREAKS, string.ascii_lowercase.encode() + b" " + b"." * len(_BREAKS)
 )
 _BETWEEN_WORDS = re.compile(rb"[ .]")
-# No word holds a full stop or is empty. So one can close a suffix, and the other can stand for all words.
-_CLOSER, _ANY_WORD = ".", ""
+# No word is empty, so the empty one can carry the count of them all.
+_ANY_WORD = ""
+# The two numbers that no word has: for a word that is spelled out, and for the end of a suffix.
+_SPELLED, _CLOSER = 65_534, 65_535
 _COUNTS = "lang string, phrase string, count long"
-_SUFFIXES = "shard long, lang string, suffixes string, weights array<int>"
+_SUFFIXES = "shard long, lang string, numbers array<short>, spelled string, weights array<int>"
 _COMMON_WORDS_PER_SHARD = 4
 _SHARDS_PER_TASK = 2
 _RANKING_LANES = 256
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_phrases(
@@ -72,12 +79,12 @@ def count_phrases(
     words, corpus = staged_and_measured(words, "words", n_words=F.sum(F.when(is_total, F.col("count"))))
     totals, words = words.where(is_total).select("lang", F.col("count").alias("lang_words")), words.where(~is_total)
 
-    common = words.where(F.col("count") > words_per_shard // _COMMON_WORDS_PER_SHARD)
-    common = common.select("count", F.arrow_udf(_signed_hashes, "long")("phrase").alias("hash"))
-    hashes = [row.hash for row in common.orderBy(F.desc("count"), "hash").head(MAX_COMMON_WORDS)]
+    commonest = words.where(F.octet_length("phrase") <= MAX_NUMBERED_BYTES).orderBy(F.desc("count"), "phrase")
+    commonest = commonest.select("phrase", "count").limit(MAX_NUMBERED_WORDS).toArrow()
+    common = commonest.filter(pc.field("count") > words_per_shard // _COMMON_WORDS_PER_SHARD)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max((corpus.get("n_words") or 0) // words_per_shard, _SHARDS_PER_TASK * cores)
-    router = _Router(np.array(hashes, np.int64).view(np.uint64), n_shards, max_words, min_count)
+    router = _Router(commonest["phrase"].unique(), len(common["phrase"].unique()), n_shards, max_words, min_count)
 
     shards = texts.mapInArrow(router.route, _SUFFIXES).repartition(n_shards // _SHARDS_PER_TASK, "shard")
     phrases = _added_up(shards.groupBy("shard").applyInArrow(lambda shard: router.count(shard), _COUNTS))
@@ -131,56 +138,62 @@ def top_collocations(scored: DataFrame, per_language: int) -> DataFrame:
 
 
 class _Window(NamedTuple):
-    """Words of one language, and how many words of its piece are left at each. The last few only complete suffixes."""
+    """Words of one language, and after how many each piece stops. Those beyond ``n_own`` only complete suffixes."""
 
     lang: str
     vocabulary: pa.Array
     codes: np.ndarray
-    n_left: np.ndarray
+    piece_stops: np.ndarray
     n_own: int
 
 
 @dataclass(frozen=True)
 class _Router:
-    """The two sides of the shuffle of suffixes."""
+    """The two sides of the shuffle of suffixes. The first ``n_common`` numbered words lengthen a route."""
 
-    common_hashes: np.ndarray
+    numbered: pa.Array
+    n_common: int
     n_shards: int
     max_words: int
     min_count: int
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each window and shard, a row with the distinct suffixes as one text, and how often each occurs."""
+        """For each window and shard, a row with the distinct suffixes end to end, and how often each occurs."""
         for window in _windows(batches, self.max_words - 1):
-            starts = np.flatnonzero(window.n_left[: window.n_own] > 1)
-            if not len(starts):
+            numbers = pc.index_in(window.vocabulary, self.numbered).fill_null(_SPELLED).to_numpy()
+            numbers = np.append(numbers, _CLOSER).astype(np.uint16)
+            words, weights, shards = self._suffixes(window, is_common=numbers < self.n_common)
+            if not len(shards):
                 continue
-            closer = len(window.vocabulary)
-            words, weights = self._distinct_suffixes(window, starts, closer)
-            shards = self._shards(words, np.append(hash_strings(window.vocabulary), np.uint64(0)))
-            # Suffixes that begin alike compress well in the shuffle if they stand together.
-            order = np.argsort(shards * closer + words[:, 0])
-            words, weights, shards = words[order], weights[order], shards[order]
-
-            lengths = (words != closer).sum(axis=1) + 1
-            written = words[np.arange(self.max_words + 1) < lengths[:, None]]
+            lengths = sum(column != END for column in words) + 1
+            codes = np.column_stack([*words, np.full_like(words[0], END)])
+            codes = codes.ravel().compress((np.arange(self.max_words + 1) < lengths[:, None]).ravel())
+            numbers = numbers[codes]
+            rare = np.flatnonzero(numbers == _SPELLED)
+
             bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
-            spelled = pa.concat_arrays([window.vocabulary, pa.array([_CLOSER])]).take(written)
-            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths))[bounds], spelled), " ")
-            langs, weights = pa.repeat(window.lang, len(texts)), pa.ListArray.from_arrays(bounds, weights)
-            yield pa.record_batch({"shard": shards[bounds[:-1]], "lang": langs, "suffixes": texts, "weights": weights})
+            word_bounds = np.append(0, np.cumsum(lengths))[bounds]
+            spelled = pa.ListArray.from_arrays(np.searchsorted(rare, word_bounds), window.vocabulary.take(codes[rare]))
+            yield pa.record_batch(
+                {
+                    "shard": shards[bounds[:-1]],
+                    "lang": pa.repeat(window.lang, len(spelled)),
+                    "numbers": pa.ListArray.from_arrays(word_bounds, numbers.view(np.int16)),
+                    "spelled": pc.binary_join(spelled, " "),
+                    "weights": pa.ListArray.from_arrays(bounds, weights),
+                }
+            )
 
     def count(self, shard: pa.Table) -> pa.Table:
         """The phrases that are frequent in a shard, and its share of the counts of those that are spread."""
-        encoded = pc.list_flatten(pc.split_pattern(shard["suffixes"], " ")).combine_chunks().dictionary_encode()
-        vocabulary, codes = encoded.dictionary, encoded.indices.to_numpy()
-        is_closer = codes == vocabulary.index(_CLOSER).as_py()
-        pointers = np.append(0, np.flatnonzero(is_closer)[:-1] + 1)
-        words, weights = np.where(is_closer, END, codes), pc.list_flatten(shard["weights"]).to_numpy()
-
-        is_common = np.isin(hash_strings(vocabulary), self.common_hashes)[codes]
-        leading = [is_common.take(pointers + depth, mode="clip") for depth in range(self.max_words - 1)]
-        n_spread = np.logical_and.accumulate(leading).sum(axis=0, dtype=np.int16)
+        spelled, rare_codes = split_words(shard["spelled"].combine_chunks()).distinct()
+        vocabulary = pa.concat_arrays([self.numbered, spelled])
+        numbers = pc.list_flatten(shard["numbers"]).to_numpy().view(np.uint16)
+        words, ends = numbers.astype(np.int32), np.flatnonzero(numbers == _CLOSER)
+        words[ends], words[numbers == _SPELLED] = END, len(self.numbered) + rare_codes
+        pointers, weights = np.append(0, ends[:-1] + 1), pc.list_flatten(shard["weights"]).to_numpy()
+        leading = [numbers.take(pointers + depth, mode="clip") < self.n_common for depth in range(self.max_words - 1)]
+        n_spread = sum(accumulate(leading, np.logical_and), np.int16(0))
 
         sizes = pc.list_value_length(shard["weights"]).to_numpy()
         firsts, tables = np.cumsum(sizes) - sizes, []
@@ -189,29 +202,38 @@ class _Router:
             levels = frequent_prefixes(words, pointers[own], weights[own], self.min_count, n_spread[own])
             found = np.hstack([np.stack(level) for level in levels])
             starts, lengths, counts = found[:, found[1] > 1]
-            spelled = vocabulary.take(words[ranges(starts, lengths)])
-            phrases = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), spelled), " ")
+            parts = vocabulary.take(words[ranges(starts, lengths)])
+            phrases = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), parts), " ")
             tables.append(pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases, "count": counts}))
         return pa.concat_tables(tables)
 
-    def _distinct_suffixes(self, window: _Window, starts: np.ndarray, closer: int) -> tuple[np.ndarray, np.ndarray]:
-        """A row of word codes for each, filled up with at least one closer, and how often it occurs."""
-        n_left = window.n_left[starts]
-        columns = {
-            str(depth): np.where(n_left > depth, window.codes.take(starts + depth, mode="clip"), closer)
-            for depth in range(self.max_words)
-        }
-        distinct = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-        words = [*(distinct[name].to_numpy() for name in columns), np.full(len(distinct), closer, np.int32)]
-        return np.column_stack(words), distinct["count_all"].to_numpy().astype(np.int32)
-
-    def _shards(self, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        is_common = np.isin(hashes, self.common_hashes)
-        route, is_spread = scramble(scramble(hashes[words[:, 0]]) + hashes[words[:, 1]]), is_common[words[:, 0]]
+    def _suffixes(self, window: _Window, is_common: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The suffixes of two or more words, by shard: their codes at each depth, their weights and their shards."""
+        n_left = np.repeat(window.piece_stops, np.diff(window.piece_stops, prepend=0)) - np.arange(len(window.codes))
+        starts = np.flatnonzero(n_left[: window.n_own] > 1)
+        n_left, codes = n_left[starts], window.codes
+        words = [np.where(n_left > at, codes.take(starts + at, mode="clip"), END) for at in range(self.max_words)]
+
+        hashes = np.append(hash_strings(window.vocabulary), np.uint64(0))
+        route = whole = hashes[words[0]] * _HASH_FACTOR + hashes[words[1]]
+        is_spread = is_common[words[0]]
         for depth in range(2, self.max_words):
-            is_spread &= is_common[words[:, depth - 1]]
-            route[is_spread] = scramble(route[is_spread] + hashes[words[is_spread, depth]])
-        return (route % np.uint64(self.n_shards)).astype(np.int64)
+            is_spread &= is_common[words[depth - 1]]
+            whole = whole * _HASH_FACTOR + hashes[words[depth]]
+            route = np.where(is_spread, whole, route)
+        shards = (scramble(route) >> 32) * np.uint64(self.n_shards) >> 32
+
+        # One sort of longs orders by shard and brings equal suffixes together. Their words decide if they are merged.
+        place_bits, shard_bits = len(starts).bit_length(), self.n_shards.bit_length()
+        keys = shards << (64 - shard_bits) | whole >> (shard_bits + place_bits) << place_bits
+        keys = np.sort(keys | np.arange(len(starts), dtype=np.uint64))
+        order, is_first = (keys & ((1 << place_bits) - 1)).view(np.int64), np.zeros(len(starts), bool)
+        words = [column.take(order) for column in words]
+        for column in words:
+            is_first |= np.diff(column, prepend=np.int32(END)) != 0
+        firsts = np.flatnonzero(is_first)
+        weights = np.diff(firsts, append=len(starts)).astype(np.int32)
+        return [column[firsts] for column in words], weights, (keys[firsts] >> (64 - shard_bits)).view(np.int64)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], n_ahead: int = 0) -> Iterator[_Window]:
@@ -221,15 +243,16 @@ def _windows(batches: Iterator[pa.RecordBatch], n_ahead: int = 0) -> Iterator[_W
         for lang, rows in _by_language(part["lang"]):
             text = b".".join(part["text"].take(rows).cast(pa.large_binary()).to_pylist()).translate(_NORMALISED)
             for start, stop in cuts(text, _BETWEEN_WORDS, WINDOW_BYTES):
-                data = np.frombuffer(text, np.uint8)[start : ahead.match(text, stop).end()]
+                stretch = text[start : ahead.match(text, stop).end()]
+                data = np.frombuffer(stretch, np.uint8)
                 is_break = data == ord(".")
                 in_word = ~is_break & (data != ord(" "))
                 starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-                buffers = np.append(0, np.cumsum(stops - starts)).astype(np.int32), data[in_word]
+                buffers = np.append(0, np.cumsum(stops - starts)).astype(np.int32), stretch.translate(None, b" .")
                 words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers)).dictionary_encode()
                 piece_stops = np.append(np.searchsorted(starts, np.flatnonzero(is_break)), len(starts))
-                n_left = piece_stops[owners(np.diff(piece_stops, prepend=0))] - np.arange(len(starts))
-                yield _Window(lang, words.dictionary, words.indices.to_numpy(), n_left, (starts < stop - start).sum())
+                n_own = np.searchsorted(starts, stop - start)
+                yield _Window(lang, words.dictionary, words.indices.to_numpy(), piece_stops, n_own)
 
 
 def _by_language(langs: pa.Array | pa.ChunkedArray) -> Iterator[tuple[str, np.ndarray]]:
@@ -244,10 +267,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(window.lang, len(words)), "phrase": words, "count": counts})
 
 
-def _signed_hashes(words: pa.Array) -> pa.Array:
-    return pa.array(hash_strings(words).view(np.int64))
-
-
 def _added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 

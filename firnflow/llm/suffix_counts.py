@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from firnflow.llm.batches import ranges
+
 END = -1
 
 
@@ -35,25 +37,32 @@ def frequent_prefixes(
             because further occurrences lie elsewhere.
     """
     rng = np.random.default_rng(0)
-    suffixes = np.arange(len(pointers))
+    suffixes, keys = np.arange(len(pointers), dtype=np.int32), words[pointers]
     sizes, depths = np.array([len(suffixes)]), np.array([0])
     while len(suffixes):
-        starts = np.cumsum(sizes) - sizes
-        keys = words[pointers[suffixes] + np.repeat(depths, sizes)]
-        pivots = keys[starts + rng.integers(sizes)]
+        bounds = np.append(0, np.cumsum(sizes))
+        pivots = keys[bounds[:-1] + rng.integers(sizes)]
         pivot = np.repeat(pivots, sizes)
 
         # Moving the equal parts of all partitions to the front, and so on, keeps each part in one stretch.
-        sides = (keys == pivot) & (pivot != END), keys < pivot, keys > pivot
-        suffixes = np.concatenate([suffixes.compress(side) for side in sides])
-        sizes = np.concatenate([np.add.reduceat(side, starts, dtype=np.int64) for side in sides])
-        filled = np.flatnonzero(sizes)
-        sizes, depths, is_equal = sizes[filled], depths[filled % len(starts)], filled < len(starts)
-
-        starts = np.cumsum(sizes) - sizes
-        counts = np.add.reduceat(weights[suffixes], starts, dtype=np.int64)
-        is_alive = (counts >= min_count) | (np.maximum.reduceat(always_counted[suffixes], starts) > depths)
-        depths = depths + is_equal
-        found = is_alive & is_equal
-        yield Phrases(pointers[suffixes[starts[found]]], depths[found], counts[found])
-        suffixes, sizes, depths = suffixes[np.repeat(is_alive, sizes)], sizes[is_alive], depths[is_alive]
+        sides = [np.flatnonzero(compare(keys, pivot)) for compare in (np.equal, np.less, np.greater)]
+        order = np.concatenate(sides)
+        sizes = np.concatenate([np.diff(np.searchsorted(side, bounds)) for side in sides])
+        starts, depths, is_equal = np.cumsum(sizes) - sizes, np.tile(depths, 3), np.arange(len(sizes)) < len(pivots)
+        is_alive = (sizes > 0) & ~(is_equal & np.tile(pivots == END, 3))
+
+        # Weights matter only for a count to report, and for a part with too few pointers to be frequent without them.
+        weighed = np.flatnonzero(is_alive & (is_equal | (sizes < min_count)))
+        members = suffixes[order[ranges(starts[weighed], sizes[weighed])]]
+        firsts = np.cumsum(sizes[weighed]) - sizes[weighed]
+        counts = np.add.reduceat(weights[members], firsts, dtype=np.int64)
+        is_spread = np.maximum.reduceat(always_counted[members], firsts) > depths[weighed]
+        is_alive[weighed] = (counts >= min_count) | is_spread
+        found, depths = (is_alive & is_equal)[weighed], depths + is_equal
+        yield Phrases(pointers[members[firsts[found]]], depths[weighed[found]], counts[found])
+
+        order = order.compress(np.repeat(is_alive, sizes))
+        suffixes, keys = suffixes.take(order), keys.take(order)
+        deeper = np.repeat(depths[weighed[found]], sizes[weighed[found]])
+        keys[: len(deeper)] = words[pointers[suffixes[: len(deeper)]] + deeper]
+        sizes, depths = sizes[is_alive], depths[is_alive]

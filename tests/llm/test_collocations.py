@@ -11,7 +11,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from firnflow.llm import collocations, queries, queries_sql
-from firnflow.llm.batches import hash_strings
 from firnflow.llm.collocations import count_phrases, score_collocations, top_collocations
 from firnflow.llm.suffix_counts import END, frequent_prefixes
 from tests.compare import assert_same_rows
@@ -77,9 +76,13 @@ def test_the_sort_finds_exactly_the_frequent_and_the_spread_prefixes(suffixes, m
     assert sorted(found) == sorted((key, n) for key, n in expected.items() if n >= min_count or not any(key))
 
 
-@pytest.mark.parametrize(("max_words", "words_per_shard", "window_bytes"), [(4, 10**6, 1 << 22), (5, 400, 5_000)])
-def test_counts_and_ranks_equal_plain_counting(spark, monkeypatch, max_words, words_per_shard, window_bytes):
-    monkeypatch.setattr(collocations, "WINDOW_BYTES", window_bytes)
+@pytest.mark.parametrize(
+    ("max_words", "words_per_shard", "limits"),
+    [(4, 10**6, {}), (5, 400, {"WINDOW_BYTES": 5_000, "MAX_NUMBERED_WORDS": 50})],
+)
+def test_counts_and_ranks_equal_plain_counting(spark, monkeypatch, max_words, words_per_shard, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(collocations, name, value)
     rows = [
         *ODD_ROWS,
         *((number, prose(number % 40, 150, "cc"), "cc") for number in range(60)),
@@ -87,7 +90,8 @@ def test_counts_and_ranks_equal_plain_counting(spark, monkeypatch, max_words, wo
         (2, "la " * 40 + "É é\x1cz 𝔘 ￿;" * 5, ""),
         (3, "alone", "single"),
     ]
-    counts, expected = count_phrases(documents(spark, rows), max_words, 4, words_per_shard), plain_counts(rows, max_words)
+    counts = count_phrases(documents(spark, rows), max_words, 4, words_per_shard)
+    expected = plain_counts(rows, max_words)
     frequent = [(lang, " ".join(words), n, expected[lang, ()]) for (lang, words), n in expected.items() if n >= 4]
     assert_same_rows(counts, [row for row in frequent if row[1]])
     assert_same_rows(top_collocations(score_collocations(counts), 300), list(plain_ranking(expected, 4, 300)))
@@ -97,7 +101,7 @@ def test_a_pair_that_makes_up_a_third_of_the_text_is_spread_over_the_shards():
     batch = pa.record_batch({"lang": ["aa"], "text": [crowded_text(2, 90_000)]})
 
     def largest_share(*common):
-        (routed,) = collocations._Router(hash_strings(pa.array(common, pa.string())), 20, 4, 30).route([batch])
+        (routed,) = collocations._Router(pa.array(common, pa.string()), len(common), 20, 4, 30).route([batch])
         loads = [sum(weights) for weights in routed["weights"].to_pylist()]
         return max(loads) / sum(loads)
 
