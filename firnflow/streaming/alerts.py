@@ -15,6 +15,7 @@ from firnflow.scale.workspace import as_lookup, checkpointed, measured
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.append_table import AppendTable
 from firnflow.sinks.keyed_table import KeyedTable
+from firnflow.streaming.inputs import each_once
 from firnflow.streaming.job import StreamJob
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -69,7 +70,7 @@ def forecast_errors(
         )
         scores.append(errors.withColumn("is_alert", F.col("err_dist_m") > alert_m), batch_id)
 
-    return StreamJob(new_fixes.select("stake_id", *POINT_FIELDS).dropDuplicates(["fix_id"]), folder, scores, score)
+    return StreamJob(each_once(new_fixes.select("stake_id", *POINT_FIELDS), "fix_id"), folder, scores, score)
 
 
 def refound_stakes(

@@ -1,7 +1,10 @@
 """Streams of the input tables."""
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,19 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(literal_glob(folder))
 
 
+def each_once(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without the rows whose id has come before.
+
+    Spark sends all copies of an id to one task, so a task first drops the copies among the rows that it holds itself.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+
+
 def replay_table(rows: DataFrame, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Deliver a stored table's rows, unchanged, to a new folder and stream them in about so many batches."""
     require_columns(rows, TABLES[name], name)

@@ -10,6 +10,7 @@ from firnflow.operators.sheets import OPTIONAL_FOR_LOG, monitoring_log, read_cel
 from firnflow.scale.workspace import checkpointed
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.keyed_table import KeyedTable
+from firnflow.streaming.inputs import each_once
 from firnflow.streaming.job import StreamJob
 
 
@@ -18,7 +19,7 @@ def campaign_progress(sheet_rows: DataFrame, folder: str, settings: Settings = D
     counts = (
         monitoring_log(read_cells(sheet_rows, settings, OPTIONAL_FOR_LOG), settings)
         .select("row_id", "campaign", "phase", "date", "has_measurement", "is_lost", "is_new")
-        .dropDuplicates(["row_id"])
+        .transform(each_once, "row_id")
         .fillna({"campaign": UNKNOWN, "phase": "none"})
         .groupBy("campaign", "phase")
         .agg(
@@ -51,7 +52,7 @@ def arrival_lag(fixes: DataFrame, folder: str, late_after_days: int = 30) -> Str
             F.date_sub(arrived, F.weekday(arrived)).alias("week_start"),
             days_between("fix_date", arrived).alias("lag"),
         )
-        .dropDuplicates(["fix_id"])
+        .transform(each_once, "fix_id")
         .groupBy("week_start")
         .agg(
             F.count("*").alias("n_fixes"),
@@ -71,7 +72,7 @@ def field_sessions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS,
     """
     days = (
         fixes.select("fix_id", glacier_group(settings), "fix_date")
-        .dropDuplicates(["fix_id"])
+        .transform(each_once, "fix_id")
         .groupBy("glacier", "fix_date")
         .count()
     )
