@@ -1,6 +1,6 @@
 """Hash buckets as a partition column, so that a small batch reads only its own part of a large table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
@@ -11,6 +11,6 @@ def bucket_of(column: str, n_buckets: int) -> Column:
     return F.pmod(F.hash(column), F.lit(n_buckets))
 
 
-def buckets_in(rows: DataFrame, column: str, n_buckets: int) -> set[int]:
-    """The buckets that a column's values fall into. At most ``n_buckets`` numbers are collected."""
-    return {bucket for (bucket,) in rows.select(bucket_of(column, n_buckets)).distinct().collect()}
+def buckets_of(column: str, n_buckets: int) -> Column:
+    """Aggregate: the buckets that a column's values fall into, so at most ``n_buckets`` numbers."""
+    return F.collect_set(bucket_of(column, n_buckets))

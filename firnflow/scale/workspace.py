@@ -81,15 +81,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     is not shuffled at all. Beyond that they enter the join through a shuffle of their own, which is the
     plan shape in which adaptive execution can split hot partitions.
     """
-    return counted_lookup(rows)[0]
+    return measured_lookup(rows)[0]
 
 
 def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
     """``as_lookup`` and the number of rows."""
+    lookup, metrics = measured_lookup(rows, n=F.count("*"))
+    return lookup, metrics["n"]
+
+
+def measured_lookup(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``as_lookup`` and whole-table aggregates from the same pass."""
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-    stored, size = measured(rows, n=F.count("*"), n_bytes=F.sum(row_bytes))
-    fits = (size["n_bytes"] or 0) <= BROADCAST_BYTES
-    return F.broadcast(stored) if fits else stored.hint("merge"), size["n"]
+    stored, found = measured(rows, n_bytes=F.sum(row_bytes), **metrics)
+    fits = (found["n_bytes"] or 0) <= BROADCAST_BYTES
+    return F.broadcast(stored) if fits else stored.hint("merge"), found
 
 
 def _observed(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

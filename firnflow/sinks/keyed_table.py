@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnflow.scale.buckets import BUCKET, bucket_of, buckets_in
-from firnflow.scale.workspace import as_lookup, checkpointed
+from firnflow.scale.buckets import BUCKET, bucket_of, buckets_of
+from firnflow.scale.workspace import checkpointed, measured_lookup
 from firnflow.schemas import Schema, conformed
 from firnflow.sinks.editions import Editions, current_edition
 from firnflow.sinks.parquet_tables import read_folders
@@ -51,7 +51,9 @@ class KeyedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those in the buckets of the keys in ``near``. Later changes do not affect them."""
         buckets = self._buckets()
-        return self._load(buckets if near is None else [buckets[n] for n in buckets_in(near, self.key, len(buckets))])
+        if near is not None:
+            buckets = [buckets[number] for number in near.select(buckets_of(self.key, len(buckets))).first()[0]]
+        return self._load(buckets)
 
     def replace_all(self, rows: DataFrame, version: int) -> None:
         """Make the rows the whole table, unless it has reached this version already."""
@@ -69,8 +71,9 @@ class KeyedTable:
         buckets = self._buckets()
         if any(buckets):
             shared = [name for name in scope.columns if name in self.schema]
-            scope = as_lookup(scope.withColumnsRenamed({name: f"scope_{name}" for name in shared}))
-            touched = buckets_in(scope, f"scope_{self.key}", len(buckets))
+            scope = scope.withColumnsRenamed({name: f"scope_{name}" for name in shared})
+            scope, found = measured_lookup(scope, buckets=buckets_of(f"scope_{self.key}", len(buckets)))
+            touched = set(found["buckets"])
             matches = [F.col(name) == F.col(f"scope_{name}") for name in shared] + ([] if where is None else [where])
             staying = self._load(buckets[number] for number in touched).join(scope, matches, "left_anti")
             rows = staying.union(conformed(rows, self.schema))

@@ -102,9 +102,9 @@ def refound_stakes(
             seen.read(after=batch_id - 1, until=batch_id).distinct(),
             first=F.min("received") - reach,
             last=F.max("received") + reach,
-            buckets=F.bit_or(F.call_function("shiftleft", F.lit(1), F.col(BUCKET))),
+            buckets=F.collect_set(BUCKET),
         )
-        earlier = seen.read(until=batch_id - 1).where(F.getbit(F.lit(near.get("buckets") or 0), F.col(BUCKET)) == 1)
+        earlier = seen.read(until=batch_id - 1).where(F.col(BUCKET).isin(near["buckets"]))
         earlier = earlier.where(F.col("received").between(near.get("first"), near.get("last")))
         # Once the rows that were delivered before are left out, every pair with a new row is a new match.
         new = checkpointed(arrived.subtract(earlier))

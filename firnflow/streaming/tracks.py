@@ -5,7 +5,7 @@ from some date on: an ordinary stake whole, out of the stream's state, and a cro
 out of a table of its rows and starting at the kept fix before that date. No other history is read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -67,7 +67,7 @@ def clean_trajectories(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         restated = restater.restate(batch, batch_id)
-        run_together(batch.sparkSession, {name: partial(restated.merge, name, tables[name]) for name in results})
+        restated.store({name: partial(restated.merge, name, tables[name]) for name in results})
 
     return StreamJob(with_histories(fixes), folder, tables[results[0]], revise)
 
@@ -82,8 +82,7 @@ def track_revisions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         restated = restater.restate(batch, batch_id)
-        writes = {name: partial(tables[name].append, restated.rows(name), batch_id) for name in _RESULTS}
-        run_together(batch.sparkSession, writes)
+        restated.store({name: partial(tables[name].append, restated.rows(name), batch_id) for name in _RESULTS})
         tables[RESTATED].append(restated.stakes, batch_id)
 
     return StreamJob(with_histories(fixes), folder, tables[RESTATED], revise)
@@ -110,6 +109,10 @@ class _Restated(NamedTuple):
     stakes: DataFrame
     cleaning: Cleaning
     batch_id: int
+    own_writes: Mapping[str, Callable[[], object]]
+
+    def store(self, writes: Mapping[str, Callable[[], object]]) -> None:
+        run_together(self.stakes.sparkSession, {**writes, **self.own_writes})
 
     def rows(self, name: str) -> DataFrame:
         result = _RESULTS[name]
@@ -133,7 +136,7 @@ class _Restater:
         stakes = as_lookup(batch.groupBy("stake_id", "is_crowded").agg(F.min("fix_date").alias("since")))
         uncrowded = replace(self._settings, crowded_stakes=())
         if found.get("crowded_since") is None:
-            return _Restated(stakes, Cleaning(batch, uncrowded), batch_id)
+            return _Restated(stakes, Cleaning(batch, uncrowded), batch_id, {})
 
         self._crowded_fixes.append(batch.where(is_crowded).sortWithinPartitions("fix_date"), batch_id)
         crowded = stakes.where(is_crowded)
@@ -144,5 +147,5 @@ class _Restater:
         parts = batch.where(~is_crowded), recent.join(crowded, "stake_id").where(is_open), anchors
         rows, n_rows = counted(reduce(DataFrame.union, (part.select(*_FIX) for part in parts)))
         cleaning = Cleaning(rows, uncrowded if n_rows <= self._settings.crowded_rows else self._settings)
-        _Restated(crowded, cleaning, batch_id).merge(KEPT_FIXES, self._crowded_tracks)
-        return _Restated(stakes, cleaning, batch_id)
+        keep_anchors = partial(_Restated(crowded, cleaning, batch_id, {}).merge, KEPT_FIXES, self._crowded_tracks)
+        return _Restated(stakes, cleaning, batch_id, {"crowded_tracks": keep_anchors})
