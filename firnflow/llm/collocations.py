@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from firnflow.llm.batches import cuts, hash_strings, ranges, scramble, split_words, text_slices
 from firnflow.llm.language_id import UNDETERMINED
 from firnflow.llm.suffix_counts import END, frequent_prefixes
-from firnflow.scale.workspace import as_lookup, staged, staged_and_measured
+from firnflow.scale.workspace import as_lookup, checkpointed, staged, staged_and_measured
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -52,6 +52,7 @@ _COUNTS = "lang string, phrase string, count long"
 _SUFFIXES = "shard long, lang string, numbers array<short>, spelled string, weights array<int>"
 _COMMON_WORDS_PER_SHARD = 4
 _SHARDS_PER_TASK = 2
+_BANDS_PER_DOUBLING = 8
 _RANKING_LANES = 256
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,14 +128,21 @@ def score_collocations(counts: DataFrame, nested_percent: int = NESTED_PERCENT)
 def top_collocations(scored: DataFrame, per_language: int) -> DataFrame:
     """Each language's best rows of ``score_collocations`` with their ``rank``: by score, count, then phrase in bytes.
 
-    A language is first ranked in many lanes, so that only their leaders meet in one task.
+    No language is sorted as a whole. A histogram of the scores tells which bands of them can hold a winner, and how
+    many rows precede each. Those bands are ranked one by one, at first in many lanes, as copies make many scores equal.
     """
-
-    def leaders(rows: DataFrame, *group: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase"))
-        return rows.withColumn("rank", rank.cast("long")).where(F.col("rank") <= per_language)
-
-    return leaders(leaders(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_LANES))), "lang")
+    banded = checkpointed(scored).withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    higher = Window.partitionBy("lang").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    n_better = F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("n_better")
+    bands = banded.groupBy("lang", "band").count().select("lang", "band", n_better)
+    contenders = banded.join(as_lookup(bands.where(F.col("n_better") < per_language)), ["lang", "band"])
+
+    def leaders(rows: DataFrame, *lane: Column) -> DataFrame:
+        in_band = Window.partitionBy("lang", "band", *lane).orderBy(F.desc("score"), F.desc("count"), "phrase")
+        ranked = rows.withColumn("rank", F.col("n_better") + F.row_number().over(in_band))
+        return ranked.where(F.col("rank") <= per_language)
+
+    return leaders(leaders(contenders, F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_LANES)))).drop("band", "n_better")
 
 
 class _Window(NamedTuple):
