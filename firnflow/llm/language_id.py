@@ -33,6 +33,7 @@ _LETTER_BITS = 21
 _TEXTS_PER_PRODUCT = 128
 _TRIGRAMS_PER_PRODUCT = 1_024
 _BUNDLES_PER_LANGUAGE = 16
+_TRAINING_SLICE_BYTES = 768 << 10
 # Shares of a text are added up in whole units, so that the order of the sum does not matter.
 _UNITS_PER_TEXT = 1 << 24
 
@@ -194,7 +195,7 @@ def _bundle(
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, _TRAINING_SLICE_BYTES):
         text, trigrams, counts = _trigram_counts(part["text"])
         units = np.ceil(_UNITS_PER_TEXT * counts / np.bincount(text, counts)[text]).astype(np.int64)
         langs = part["lang"].take(text)
