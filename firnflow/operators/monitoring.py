@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firnflow.functions.labels import source_order_of
 from firnflow.functions.text import mentions, quoted_pattern
+from firnflow.scale.crowding import look_up
 from firnflow.scale.workspace import measured
 from firnflow.schemas import require_columns
 from firnflow.settings import DEFAULTS, Settings
@@ -58,13 +59,14 @@ def replacement_chains(notes: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """Trace each replacement stake back to ``root_id``, the first one on its spot, ``depth`` links away.
 
     In every pass a walk jumps to wherever the walk of its current stake has got to, so a chain of n links
-    takes about log2(n) passes. If a pass finishes no walk, the open ones all lead into loops.
+    takes about log2(n) passes. If a pass finishes no walk, the open ones all lead into loops. Walks that crowd
+    on one stake, as when a note is copied down a whole sheet, are not gathered in one task.
     """
     first_link = {"root_id": F.col("predecessor_id"), "depth": F.lit(1).cast("long"), "is_done": F.lit(False)}
     walks, progress = measured(replacements(notes, settings).withColumns(first_link), n_open=F.count("*"))
     while progress["n_open"]:
         n_open = progress["n_open"]
-        walks, progress = measured(_jump(walks), n_open=F.count_if(~F.col("is_done")))
+        walks, progress = measured(_jump(walks, settings.crowded_rows), n_open=F.count_if(~F.col("is_done")))
         if progress["n_open"] == n_open:
             break
 
@@ -78,18 +80,14 @@ def replacement_chains(notes: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def _jump(walks: DataFrame) -> DataFrame:
+def _jump(walks: DataFrame, crowded_rows: int) -> DataFrame:
     """Extend each open walk by the walk of the stake it has reached. It is done if there is none, or that one is."""
     onward = walks.select(F.col("stake_id").alias("root_id"), F.struct("root_id", "depth", "is_done").alias("onward"))
-    extended = (
-        walks.where(~F.col("is_done"))
-        .join(onward, "root_id", "left")
-        .select(
-            "stake_id",
-            "predecessor_id",
-            F.coalesce("onward.root_id", "root_id").alias("root_id"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            F.coalesce("onward.is_done", F.lit(True)).alias("is_done"),
-        )
+    extended = look_up(walks.where(~F.col("is_done")), onward, "root_id", crowded_rows).select(
+        "stake_id",
+        "predecessor_id",
+        F.coalesce("onward.root_id", "root_id").alias("root_id"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.is_done", F.lit(True)).alias("is_done"),
     )
     return walks.where("is_done").unionByName(extended)

@@ -32,6 +32,19 @@ def split_listed(rows: DataFrame, key: str, listed: Sequence[str]) -> tuple[Data
     return rows.where(~F.col(key).isin(*listed)), rows.where(F.col(key).isin(*listed))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Left-join rows to a table of any size that has at most one row for each value of a non-null key.
+
+    Keys with more than ``max_rows`` rows are few, so their part of the table is joined apart, as a lookup.
+    """
+    ordinary, crowded = split_crowded(rows, key, max_rows)
+    joined = ordinary.join(table, key, "left")
+    if crowded is None:
+        return joined
+    needed = as_lookup(table.join(crowded.select(key).distinct(), key))
+    return joined.unionByName(crowded.join(needed, key, "left"))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its ``times`` column says, which must be at least 1.
 
@@ -52,6 +65,9 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def for_heavy_work(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Partition few bytes that need much work. Naming the count stops Spark from merging them for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def for_heavy_work(rows: DataFrame, keys: list[str], min_tasks: int = 1) -> DataFrame:
+    """Partition few bytes that need much work. Naming the count stops Spark from merging them for being small.
+
+    The count is the session's, unless the caller knows that the work needs more tasks.
+    """
+    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min_tasks), *keys)

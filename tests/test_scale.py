@@ -152,3 +152,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_a_lookup_leaves_the_rows_of_a_crowded_key_spread_out(spark):
+    rows = spark.range(0, 3_000, numPartitions=6).selectExpr("if(id % 3 = 2, id, -(id % 3)) AS key", "id")
+    table = spark.range(0, 3_000, 2).selectExpr("id AS key", "10 * id AS value").hint("merge")
+    joined = crowding.look_up(rows, table, "key", max_rows=100).withColumn("task", F.spark_partition_id()).collect()
+    keys = {n: n if n % 3 == 2 else -(n % 3) for n in range(3_000)}
+    assert_same_rows([row[:3] for row in joined], [(key, n, None if key % 2 else 10 * key) for n, key in keys.items()])
+    assert len({row.task for row in joined if row.key == 0}) == 6

@@ -11,6 +11,7 @@ from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.robust_slopes import robust_velocity
 from firnflow.operators.simplify import simplify_tracks
 from firnflow.queries import ice, ice_sql, quality, quality_sql
+from firnflow.settings import Settings
 from tests import brute_force
 from tests.builders import Note, by_key, fixes_of, frame, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -71,6 +72,15 @@ def test_long_replacement_chains_and_loops(spark):
         assert chains[stake] == (stake, old, *outcome)
 
 
+def test_many_replacements_may_lead_to_one_stake_or_into_one_loop(spark):
+    links = {"hub": "old", "old": "first", "A": "B", "B": "A"} | {f"S{n}": "hub" if n % 2 else "A" for n in range(80)}
+    notes = [Note(n, stake, None, f"estaca nueva, sustituye a {old}") for n, (stake, old) in enumerate(links.items())]
+    chains = monitoring.replacement_chains(frame(spark, "visit_notes", notes), Settings(crowded_rows=10))
+    depths = {"first": 1, "old": 2, "hub": 3}
+    outcomes = {old: ("first", depths[old], False) if old in depths else (None, None, True) for old in links.values()}
+    assert_same_rows(chains, [(stake, old, *outcomes[old]) for stake, old in links.items()])
+
+
 def test_a_network_may_be_one_long_chain_of_exact_hops(spark):
     chain = {f"E{n:03}": [(0, 150 * (n - 200))] for n in range(400)} | {"apart": [(0, 150 * 200 + 0.001)]}
     expected = [(stake, "E000", 400) if stake != "apart" else (stake, stake, 1) for stake in chain]
