@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+WINDOW_BYTES = 1 << 20
 
+_WHITE_SPACE = re.compile(rb"\s")
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
@@ -23,7 +25,7 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(groups, prepend=-1)).tolist(), len(sizes)])
 
 
-def cuts(text: str | bytes, boundary: re.Pattern, size: int) -> Iterator[tuple[int, int]]:
+def cuts(text: str | bytes | memoryview, boundary: re.Pattern, size: int) -> Iterator[tuple[int, int]]:
     """Cut a text into ``(start, stop)`` windows, each of which ends at the first boundary beyond the size."""
     start = 0
     while start < len(text):
@@ -99,6 +101,48 @@ def split_words(texts: pa.Array) -> Words:
     return Words(values if is_word.all() else values.filter(is_word), counts)
 
 
+class Window(NamedTuple):
+    """The words of some whole texts, or of one stretch of a long text.
+
+    Attributes:
+        rows: Which texts the words come from.
+        n_carried: How many leading words are only context, repeated from the end of the window before.
+        is_last: Whether the texts end here.
+    """
+
+    rows: slice
+    words: Words
+    n_carried: int = 0
+    is_last: bool = True
+
+
+def stretches(texts: pa.Array) -> Iterator[tuple[slice, pa.Array, bool]]:
+    """Runs of whole texts, and each long text in parts of about ``WINDOW_BYTES`` that end at ASCII white space.
+
+    Yields the rows, their texts or the one part, and whether the texts end there.
+    """
+    start = 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > WINDOW_BYTES).tolist():
+        if start < row:
+            yield slice(start, row), texts[start:row], True
+        data, start = memoryview(texts[row].as_buffer()), row + 1
+        for begin, end in cuts(data, _WHITE_SPACE, WINDOW_BYTES):
+            yield slice(row, start), pa.array([bytes(data[begin:end])], texts.type), end == len(data)
+    if start < len(texts):
+        yield slice(start, len(texts)), texts[start:], True
+
+
+def word_windows(texts: pa.Array, context: int = 0) -> Iterator[Window]:
+    """The words of ``stretches`` with A-Z lower-cased. A stretch is led by up to ``context`` words from before it."""
+    carried = nothing = pa.array([], texts.type)
+    for rows, part, is_last in stretches(texts):
+        own = split_words(pc.ascii_lower(part))
+        values = pa.concat_arrays([carried, own.values]) if len(carried) else own.values
+        if is_last or len(own.values):
+            yield Window(rows, Words(values, own.counts + len(carried)), len(carried), is_last)
+        carried = nothing if is_last else values[max(len(values) - context, 0) :]
+
+
 def code_points(texts: Iterable[str]) -> np.ndarray:
     """The characters of the texts, one text after the other."""
     return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

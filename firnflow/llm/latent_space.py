@@ -75,9 +75,11 @@ class Passages:
 
     def frequencies(self) -> np.ndarray:
         """In how many passages each term occurs, followed by the number of passages."""
-        terms = np.sort(self.terms_of(slice(None)), axis=1)
-        counts = np.bincount(terms[np.diff(terms, axis=1, prepend=-1) != 0], minlength=N_TERMS + 1)
-        counts[_NO_TERM] = len(terms)
+        counts = np.zeros(N_TERMS + 1, np.int64)
+        for group in self.in_groups(_PASSAGES_PER_SUM):
+            terms = np.sort(group.terms_of(slice(None)), axis=1)
+            counts += np.bincount(terms[np.diff(terms, axis=1, prepend=-1) != 0], minlength=N_TERMS + 1)
+        counts[_NO_TERM] = len(self._block)
         return counts
 
     def times(self, idf: np.ndarray, matrix: np.ndarray) -> np.ndarray:

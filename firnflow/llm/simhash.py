@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.llm.batches import owners, per_text, ranges, split_words
+from firnflow.llm.batches import Window, owners, per_text, ranges, word_windows
 from firnflow.llm.components import component_roots
 from firnflow.llm.documents import texts_of
 from firnflow.scale.crowding import for_heavy_work
@@ -37,6 +37,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     Words are split at ASCII white space with A-Z lower-cased. A shingle is hashed by XXH64 with its words joined
     by spaces, and counts as often as it occurs. A shorter text is one shingle; a null or wordless one gives zero.
+    A long text is read in windows, whose votes add up to those of the whole.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -175,24 +176,39 @@ def _spanning_forest(
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words = split_words(pc.ascii_lower(texts))
+    leads = np.zeros((len(texts), 64))
+    for window in word_windows(texts, context=shingle_words):
+        leads[window.rows] += _bit_leads(*_shingle_hashes(window, shingle_words))
+    return pa.array(np.packbits(leads > 0, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _shingle_hashes(window: Window, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles that end in a window, and how many each text has.
+
+    A whole shingle is carried over, so a text's last window has too few words for one only if the text has.
+    """
+    words = window.words
     everything = pa.ListArray.from_arrays([0, len(words.values)], words.values.cast(pa.binary()))
     line = pc.binary_join(everything, b" ")[0].as_py()
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(words.values).to_numpy() + 1)])
 
-    width = np.minimum(words.counts, shingle_words)
-    n_shingles = np.where(words.counts, words.counts - width + 1, 0)
-    text, first = owners(n_shingles), ranges(words.starts, n_shingles)
+    width = np.clip(words.counts, 1 if window.is_last else shingle_words, shingle_words)
+    n_counted = window.n_carried // shingle_words
+    n_shingles = np.maximum(words.counts - width + 1 - n_counted, 0)
+    text, first = owners(n_shingles), ranges(words.starts + n_counted, n_shingles)
     bounds = zip(memoryview(offsets[first]), memoryview(offsets[first + width[text]] - 1))
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(line[start:stop], HASH_SEED) for start, stop in bounds), "<u8", len(first))
+    return np.fromiter((digest(line[start:stop], HASH_SEED) for start, stop in bounds), "<u8", len(first)), n_shingles
+
 
+def _bit_leads(hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """For each text and bit, how many more of its hashes have the bit set than clear."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-    text *= 256
+    cells = 256 * owners(n_shingles)
     votes = np.hstack(
         [
-            np.bincount(text + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_byte
+            np.bincount(cells + byte, minlength=256 * len(n_shingles)).reshape(-1, 256) @ bits_of_byte
             for byte in hashes.view(np.uint8).reshape(-1, 8).T
         ]
     )
-    return pa.array(np.packbits(2 * votes > n_shingles[:, None], axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * votes - n_shingles[:, None]

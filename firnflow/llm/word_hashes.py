@@ -5,7 +5,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from firnflow.llm.batches import code_points, ranges, scramble
+from firnflow.llm.batches import code_points, ranges, scramble, stretches
 
 _SPACE = ord(" ")
 _LANE = 8
@@ -25,7 +25,17 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, one text after the other, and the offsets at which the texts start and end.
 
     Words are runs of letters, marks and digits, in lower case. In a script without spaces, each character is one.
+    Of a long text, only the hashes are held whole.
     """
+    parts, counts = [np.empty(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
+    for rows, stretch, _ in stretches(texts):
+        hashes, offsets = _hashed_at_once(stretch)
+        parts.append(hashes)
+        counts[1:][rows] += np.diff(offsets)
+    return np.concatenate(parts), np.cumsum(counts)
+
+
+def _hashed_at_once(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = texts.cast(pa.large_binary()).to_pylist()
     data = _folded(b" ".join([b"", *parts, b" " * _LANE]))
     starts, stops = (np.flatnonzero(np.diff(data != _SPACE)) + 1).reshape(-1, 2).T

@@ -49,6 +49,10 @@ ODD_ROWS = [
 ]
 
 
+# Texts with few words and much white space, so that small windows are empty or hold less than an n-gram.
+SPARSE_TEXTS = [gap.join(["", *"One two É three four".split()[:n], ""]) for n in range(6) for gap in (" ", " \n" * 40)]
+
+
 def documents(spark, rows, partitions=3):
     """A table of ``(doc_id, text[, lang])`` rows, with extra columns whose names clash with the operators' own."""
     schema = pa.schema({"doc_id": "int64", "text": "string", "lang": "string"})

@@ -3,14 +3,15 @@
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from firnflow.llm import queries, simhash
+from firnflow.llm import batches, queries, simhash
 from firnflow.llm.components import component_roots
 from firnflow.scale import workspace
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, SPARSE_TEXTS, documents, prose
 
 
 def plain_fingerprint(text, width=3):
@@ -103,3 +104,18 @@ def test_components_of_long_paths_hubs_and_loops(spark, monkeypatch, broadcast_b
 def test_a_chain_of_many_thousand_links_is_one_component(spark):
     roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1"))
     assert_same_rows(roots.groupBy("root").count(), [(0, 20_000)])
+
+
+@pytest.mark.parametrize("width", [1, 3, 5])
+@pytest.mark.parametrize("window_bytes", [1, 7, 100])
+def test_fingerprints_do_not_depend_on_the_windows(monkeypatch, window_bytes, width):
+    monkeypatch.setattr(batches, "WINDOW_BYTES", window_bytes)
+    texts = [*SPARSE_TEXTS, "", prose(1, 300), "x" * 500, prose(2, 9, "cc")]
+    found = simhash._fingerprints(pa.array(texts), width).to_pylist()
+    assert found == [signed(plain_fingerprint(text, width)) for text in texts]
+
+
+def test_a_text_of_several_windows_has_the_fingerprint_of_all_its_shingles(spark):
+    rows = [(1, "before it"), (2, prose("huge", batches.WINDOW_BYTES // 2)), (3, "and after it")]
+    groups = simhash.near_duplicate_groups(documents(spark, rows, partitions=1))
+    assert_same_rows(groups, plain_groups([(doc_id, plain_fingerprint(text)) for doc_id, text in rows]))
