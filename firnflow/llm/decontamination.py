@@ -12,7 +12,7 @@ margin of that is a hit. So a short item, or a much-quoted one that the space sc
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -33,7 +33,9 @@ BENCHMARK_BLOCK_CHARS = 8 << 20
 _ITEM_OVERHEAD_CHARS = 256
 _ITEM_STRIDE = 2 * PASSAGE_STRIDE
 _ROWS_PER_PRODUCT = 1_024
+_QUERIES_PER_PRODUCT = 512
 _PAIRS_PER_RESCORING = 8_192
+_SIGNATURE_BITS = 1_024
 _PASSAGE_WORDS = 2 * PASSAGE_STRIDE
 _STEPS_PER_WINDOW = 4
 _LEAKS = (
@@ -185,6 +187,71 @@ class _Match(NamedTuple):
     cosine: float
 
 
+class _CosineSearch:
+    """Compares passages with the benchmark's, which are the queries, each pair against its own threshold.
+
+    A pair is a hit if ``(cosine + margin) * the passage's length`` reaches the length of the query's weakest leak.
+    That is linear on both sides, so with two more coordinates the matrix product itself says by how much it does.
+    """
+
+    def __init__(self, vectors: np.ndarray, leak_lengths: np.ndarray, copy_lengths: np.ndarray, rule: Thresholds):
+        deviation = vectors.shape[1] ** -0.5
+        self._margin, self._copy_bonus = rule.margin * deviation, (rule.copy_margin - rule.margin) * deviation
+        self._queries = np.column_stack([vectors, np.ones(len(vectors)), -leak_lengths]).astype("f4")
+        self._copy_surplus = (copy_lengths - leak_lengths).astype("f4")
+
+    def hits(self, vectors: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one range of queries after the other, the passage and the place in that range of every hit."""
+        lengths = lengths[:, None]
+        passages = np.hstack([vectors * lengths, self._margin * lengths, np.ones_like(lengths)])
+        for start in range(0, len(self._queries), _QUERIES_PER_PRODUCT):
+            queries = slice(start, start + _QUERIES_PER_PRODUCT)
+            surplus = passages @ self._queries[queries].T
+            is_hit = surplus >= 0
+            surplus += self._copy_bonus * lengths
+            is_hit |= surplus >= self._copy_surplus[queries]
+            yield queries, *np.divmod(np.flatnonzero(is_hit), is_hit.shape[1])
+
+    def between(self, vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The cosine of each vector with its own query."""
+        return np.einsum("ij,ij->i", vectors, self._queries[queries, :-2])
+
+
+class _SharedTerms:
+    """Tells which hits share terms as well. In few dimensions, many passages come close by chance alone.
+
+    A query's signature has a bit for each of its terms. It can only overstate what is shared, and it settles nearly
+    all hits without a search among the terms themselves.
+    """
+
+    def __init__(self, terms: np.ndarray, least_weights: np.ndarray) -> None:
+        queries, bits = np.arange(len(terms)), np.zeros((len(terms), _SIGNATURE_BITS), bool)
+        bits[queries[:, None], terms % _SIGNATURE_BITS] = True
+        self._signatures, self._least_weights = np.packbits(bits, axis=1), least_weights
+        self._terms = pd.Index(np.unique(_numbered(terms, queries)))
+
+    def confirmed(
+        self, terms: np.ndarray, weights: np.ndarray, hits: Iterable[tuple[slice, np.ndarray, np.ndarray]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages and queries of the hits that share enough, given a row of terms and weights per passage."""
+        own_bits = terms % _SIGNATURE_BITS
+        for span, all_rows, all_places in hits:
+            bits = np.unpackbits(self._signatures[span])
+            for start in range(0, len(all_rows), _PAIRS_PER_RESCORING):
+                rows, places = (values[start : start + _PAIRS_PER_RESCORING] for values in (all_rows, all_places))
+                may_be_shared = bits.take(own_bits.take(rows, axis=0) + places[:, None] * _SIGNATURE_BITS)
+                rows, queries = self._heavy(rows, span.start + places, weights, may_be_shared)
+                is_shared = self._terms.get_indexer(_numbered(terms[rows], queries).ravel()) >= 0
+                yield self._heavy(rows, queries, weights, is_shared.reshape(-1, terms.shape[1]))
+
+    def _heavy(
+        self, rows: np.ndarray, queries: np.ndarray, weights: np.ndarray, is_shared: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        shared = np.einsum("ij,ij->i", weights.take(rows, axis=0), is_shared.astype(weights.dtype))
+        is_enough = shared >= self._least_weights[queries]
+        return rows[is_enough], queries[is_enough]
+
+
 class _Search:
     """A block of the benchmark, embedded for the tasks. Its passages are twice as long as the corpus's."""
 
@@ -200,16 +267,16 @@ class _Search:
             for words in map(self._items.words_of, range(len(items)))
         ]
 
-        self._vectors, lengths = space.embed(self._items)
+        vectors, lengths = space.embed(self._items)
         needed = np.minimum([whole.needed for whole, *_ in self._targets], 1)[self._items.text]
         n_words = np.minimum(np.diff(self._items.offsets)[self._items.text] - self._items.first_word, 2 * _ITEM_STRIDE)
-        self._copy_lengths = (lengths * np.minimum(_PASSAGE_WORDS / (n_words + PASSAGE_STRIDE / 2), 1)).astype("f4")
-        self._leak_lengths = (needed * self._copy_lengths).astype("f4")
+        copy_lengths = lengths * np.minimum(_PASSAGE_WORDS / (n_words + PASSAGE_STRIDE / 2), 1)
+        self._cosines = _CosineSearch(vectors, needed * copy_lengths, copy_lengths, thresholds)
 
         terms = self._items.terms_of(slice(None))
-        self._terms = pd.Index(np.unique(_numbered(terms, np.arange(len(terms)))))
         # Every word lies in two passages, so one of those that a leak touches has at least this much of its weight.
-        self._least_weights = needed * space.idf[terms].sum(axis=1) * _PASSAGE_WORDS / (n_words + _PASSAGE_WORDS)
+        least_weights = needed * space.idf[terms].sum(axis=1) * _PASSAGE_WORDS / (n_words + _PASSAGE_WORDS)
+        self._shared_terms = _SharedTerms(terms, least_weights)
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search and check the documents of a task."""
@@ -236,30 +303,13 @@ class _Search:
 
     def _close_passages(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, first word and cosine of every passage that is close to a passage of an item."""
-        deviation = self._space.basis.shape[1] ** -0.5
-        leak_margin, copy_margin = self._thresholds.margin * deviation, self._thresholds.copy_margin * deviation
         for some in passages.in_groups(_ROWS_PER_PRODUCT):
-            vectors, lengths = self._space.embed(some)
-            for left in range(0, len(self._vectors), _ROWS_PER_PRODUCT):
-                queries = slice(left, left + _ROWS_PER_PRODUCT)
-                cosines = vectors @ self._vectors[queries].T
-                is_hit = (cosines + leak_margin) * lengths[:, None] >= self._leak_lengths[queries]
-                is_hit |= (cosines + copy_margin) * lengths[:, None] >= self._copy_lengths[queries]
-                rows, columns = np.divmod(np.flatnonzero(is_hit), cosines.shape[1])
-                is_real = self._confirmed(some, rows, left + columns)
-                rows, columns = rows[is_real], columns[is_real]
-                hits = some.text[rows], self._items.text[left + columns], some.first_word[rows], cosines[rows, columns]
-                yield from zip(*(values.tolist() for values in hits))
-
-    def _confirmed(self, passages: Passages, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Which hits share terms as well. In few dimensions, many passages come close by chance alone."""
-        shared = np.empty(len(rows))
-        for start in range(0, len(rows), _PAIRS_PER_RESCORING):
-            pairs = slice(start, start + _PAIRS_PER_RESCORING)
-            terms = passages.terms_of(rows[pairs])
-            is_shared = self._terms.get_indexer(_numbered(terms, queries[pairs]).ravel()).reshape(terms.shape) >= 0
-            shared[pairs] = (self._space.idf[terms] * is_shared).sum(axis=1)
-        return shared >= self._least_weights[queries]
+            (vectors, lengths), terms = self._space.embed(some), some.terms_of(slice(None))
+            hits = self._cosines.hits(vectors, lengths)
+            for rows, queries in self._shared_terms.confirmed(terms, self._space.idf[terms], hits):
+                cosines = self._cosines.between(vectors[rows], queries)
+                columns = some.text[rows], self._items.text[queries], some.first_word[rows], cosines
+                yield from zip(*(values.tolist() for values in columns))
 
     def _matches(self, words: np.ndarray, item: int, hits: list[tuple[int, float]]) -> Iterator[_Match]:
         """Check the windows that touch a close passage, each with the best cosine of those.

@@ -152,6 +152,33 @@ def test_no_leak_is_found_without_the_cosine_search(spark):
     assert not found_pairs(spark, rows, ITEMS.values(), Thresholds(margin=-100, copy_margin=-100))
 
 
+def test_the_hits_are_the_pairs_that_reach_either_threshold():
+    rng, rule, rank = np.random.default_rng(5), Thresholds(), 100
+    passages, items = (rng.standard_normal((n, rank), np.float32) for n in (200, 1_300))
+    passages, items = (vectors / np.linalg.norm(vectors, axis=1)[:, None] for vectors in (passages, items))
+    lengths, copies = (rng.uniform(5, 30, len(vectors)).astype("f4") for vectors in (passages, items))
+    hits = decontamination._CosineSearch(items, 0.4 * copies, copies, rule).hits(passages, lengths)
+    found = {pair for span, rows, places in hits for pair in zip(rows, span.start + places)}
+
+    shares = copies / lengths[:, None]
+    limits = np.minimum(0.4 * shares - rule.margin / rank**0.5, shares - rule.copy_margin / rank**0.5)
+    sure, possible = (set(zip(*np.nonzero(passages @ items.T >= limits + error))) for error in (1e-5, -1e-5))
+    assert len(sure) > 1_000 and sure <= found <= possible
+
+
+def test_signatures_lose_no_hit_that_shares_enough_terms():
+    rng = np.random.default_rng(6)
+    vocabulary = rng.choice(latent_space.N_TERMS // 8, 400) * 8
+    terms, item_terms = rng.choice(vocabulary, (150, 32)), rng.choice(vocabulary, (90, 64))
+    weights, least = rng.integers(1, 9, terms.shape).astype("f4"), rng.integers(15, 40, 90)
+    pairs = list(itertools.product(range(150), range(70)))
+    hits = [(slice(20, 90), *np.array(pairs).T)]
+    parts = decontamination._SharedTerms(item_terms, least).confirmed(terms, weights, hits)
+    shared = {(row, 20 + n): weights[row] @ np.isin(terms[row], item_terms[20 + n]) for row, n in pairs}
+    expected = [pair for pair, weight in shared.items() if weight >= least[pair[1]]]
+    assert 0 < len(expected) < len(pairs) and [pair for part in parts for pair in zip(*part)] == expected
+
+
 def test_short_items_flag_no_document_that_lacks_them(spark, data_root):
     hosts = sample_texts(spark, data_root / "sf0.01", "documents", "doc_id")
     items = sample_texts(spark, data_root / "sf0.01", "benchmark", "item_id")
