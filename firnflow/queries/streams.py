@@ -15,9 +15,10 @@ def _replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return replay_table(read_table(spark, folder, name), scratch_folder(spark, name), name)
 
 
-def _cleaned(spark: SparkSession, folder: str, result: str) -> DataFrame:
-    fixes = _replay(spark, folder, "fixes")
-    return tracks.clean_trajectories(fixes, scratch_folder(spark, "stream"), results=[result]).catch_up()
+def _revised(spark: SparkSession, folder: str, result: str) -> DataFrame:
+    output = scratch_folder(spark, "stream")
+    tracks.track_revisions(_replay(spark, folder, "fixes"), output, results=[result]).catch_up()
+    return tracks.standing_rows(spark, output, result)
 
 
 def stream_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,17 +51,18 @@ def stream_field_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """The kept fixes, with earlier verdicts revised when late fixes change them."""
-    return _cleaned(spark, folder, tracks.KEPT_FIXES)
+    fixes = _replay(spark, folder, "fixes")
+    return tracks.clean_trajectories(fixes, scratch_folder(spark, "stream"), results=[tracks.KEPT_FIXES]).catch_up()
 
 
 def stream_trajectory_issues(spark: SparkSession, folder: str) -> DataFrame:
     """The log of dropped and lone fixes, from which late fixes may withdraw an issue as well as add one."""
-    return _cleaned(spark, folder, tracks.ISSUES)
+    return _revised(spark, folder, tracks.ISSUES)
 
 
 def stream_displacement_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segments between kept fixes, split, joined or redrawn as late fixes arrive."""
-    return _cleaned(spark, folder, tracks.SEGMENTS)
+    return _revised(spark, folder, tracks.SEGMENTS)
 
 
 def stream_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,10 +36,11 @@ class AppendTable:
             rename(self.spark, unfinished, finished)
         return batch
 
-    def read(self, after: int = -1, until: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those after one number and up to another."""
+    def read(self, after: int = -1, until: int | None = None, numbered: bool = False) -> DataFrame:
+        """The rows of all batches, or of those after one number and up to another; ``numbered``, with ``batch``."""
         folders = [path for n, path in self._batches().items() if after < n and (until is None or n <= until)]
-        return read_folders(self.spark, self.path, folders, self.schema)
+        schema = {**self.schema, "batch": "bigint"} if numbered else self.schema
+        return read_folders(self.spark, self.path, folders, schema)
 
     def _batches(self) -> dict[int, str]:
         return {int(path.rpartition("=")[2]): path for path in find(self.spark, self.path, "batch=*")}

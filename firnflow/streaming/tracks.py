@@ -10,13 +10,14 @@ from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import point
 from firnflow.operators import trajectories
 from firnflow.operators.cleaning import Cleaning
 from firnflow.scale.concurrent import run_together
+from firnflow.scale.crowding import look_up
 from firnflow.scale.workspace import as_lookup, counted, measured
 from firnflow.schemas import Schema
 from firnflow.settings import DEFAULTS, Settings
@@ -72,22 +73,43 @@ def clean_trajectories(
     return StreamJob(with_histories(fixes), folder, tables[results[0]], revise)
 
 
-def track_revisions(fixes: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
+def track_revisions(
+    fixes: DataFrame, folder: str, settings: Settings = DEFAULTS, results: Sequence[str] = tuple(_RESULTS)
+) -> StreamJob:
     """Append what each batch restates to the ``revision_tables``, at a cost that does not grow with the history.
 
     The job's own table has each restated ``stake_id`` and the date ``since`` which its earlier rows are void. The
     same batch of the other tables has the rows that take their place; a segment is dated by its end.
+    ``standing_rows`` puts a whole result together from these.
     """
     tables, restater = revision_tables(fixes.sparkSession, folder), _Restater(fixes, folder, settings)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         restated = restater.restate(batch, batch_id)
-        restated.store({name: partial(tables[name].append, restated.rows(name), batch_id) for name in _RESULTS})
+        restated.store({name: partial(tables[name].append, restated.rows(name), batch_id) for name in results})
         tables[RESTATED].append(restated.stakes, batch_id)
 
     return StreamJob(with_histories(fixes), folder, tables[RESTATED], revise)
 
 
+def standing_rows(
+    spark: SparkSession, folder: str, name: str, as_of: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A result of ``track_revisions`` as it stood after a batch, by default the latest finished one.
+
+    A row stands unless a later batch restated its stake from that row's date or before. The rows of a batch that was
+    stopped midway are not seen, and a job that has not run yet gives none.
+    """
+    tables, result = revision_tables(spark, folder), _RESULTS[name]
+    origin = F.concat_ws(":", "batch", "stake_id").alias("origin")
+    later = Window.partitionBy("stake_id").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    restatements = tables[RESTATED].read(until=as_of, numbered=True)
+    spans = restatements.select(origin, "since", F.min("since").over(later).alias("void"))
+    rows = tables[name].read(until=as_of, numbered=True).select("*", origin)
+    stands = F.isnotnull("since") & (F.isnull("void") | (F.col(result.date) < F.col("void")))
+    return look_up(rows, spans, "origin", settings.crowded_rows).where(stands).select(*result.schema)
+
+
 def current_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> dict[str, KeyedTable]:
     """The tables of ``clean_trajectories``, by name."""
     return {

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from firnflow.settings import Settings
 from firnflow.streaming import histories, tracks
 from firnflow.streaming.inputs import watch_table
 from firnflow.streaming.job import StreamJob
@@ -84,6 +85,30 @@ def test_applying_the_revisions_in_order_gives_the_results(spark, tmp_path, deli
             assert_same_rows(applied[name], plain_results(seen)[name])
     assert min(since["grows"], since["bursts"]) >= day(18)
 
+    for name, columns in COMPARED.items():
+        assert_same_rows(tracks.standing_rows(spark, folder, name).select(columns), plain_results(seen)[name])
+        earlier = tracks.standing_rows(spark, folder, name, as_of=1, settings=Settings(crowded_rows=5))
+        assert_same_rows(earlier.select(columns), plain_results(deliveries[0] + deliveries[1])[name])
+
+
+def test_only_the_revisions_of_finished_batches_stand(spark, tmp_path):
+    tables = tracks.revision_tables(spark, str(tmp_path))
+
+    def append(name, batch, *rows):
+        tables[name].append(spark.createDataFrame(list(rows), list(tables[name].schema)), batch)
+
+    def standing():
+        return tracks.standing_rows(spark, str(tmp_path), tracks.ISSUES)
+
+    early, late, revised = (("EH1", "OUTLIER", day(number), "") for number in (1, 5, 6))
+    assert standing().isEmpty()
+    append(tracks.ISSUES, 0, early, early, late)
+    append(tracks.RESTATED, 0, ("EH1", day(0)))
+    append(tracks.ISSUES, 1, revised)
+    assert_same_rows(standing(), [early, early, late])
+    append(tracks.RESTATED, 1, ("EH1", day(5)))
+    assert_same_rows(standing(), [early, early, revised])
+
 
 def test_a_stake_with_a_third_of_the_rows_passes_through_many_tasks(spark, tmp_path):
     spark.range(0, 12_000, numPartitions=8).selectExpr(
