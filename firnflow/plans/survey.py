@@ -195,7 +195,7 @@ def publish(
     with Editions(spark, output).drafting() as edition:
         jobs = {
             REPORT: lambda: replace_table(_report(analysis, settings), edition, REPORT),
-            **layer_writes(map_layers(stakes, forecasts, details, settings), edition, settings),
+            **layer_writes(map_layers(stakes, forecasts, details, settings), edition, settings, wkt_from_vertices=True),
             **{table.name: partial(write, table, rows, edition) for table, rows in tables},
             **(more_outputs(edition) if more_outputs else {}),
         }

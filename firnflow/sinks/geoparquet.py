@@ -6,7 +6,7 @@ skip nearly all other row groups.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
@@ -49,7 +49,14 @@ class Box(NamedTuple):
         return (xmin <= self.xmax) & (xmax >= self.xmin) & (ymin <= self.ymax) & (ymax >= self.ymin)
 
 
-def write_features(features: DataFrame, folder: str, kind: str, crs: dict | None, key: Sequence[str]) -> None:
+def write_features(
+    features: DataFrame,
+    folder: str,
+    kind: str,
+    crs: dict | None,
+    key: Sequence[str],
+    derived: Mapping[str, Column] | None = None,
+) -> None:
     """Store features in a folder that is new, or not at all if there are none. A repeated task writes the same files.
 
     Args:
@@ -57,12 +64,14 @@ def write_features(features: DataFrame, folder: str, kind: str, crs: dict | None
         kind: ``wkb.POINT`` or ``wkb.LINE``.
         crs: The reference system in PROJJSON, or None if it is unknown.
         key: Columns that identify a feature. They spread a crowded spot over many files.
+        derived: Bulky attributes that follow from the others. They are computed after the sort, not carried through it.
     """
     centre = (F.array_min(f"vertices.{axis}") / 2 + F.array_max(f"vertices.{axis}") / 2 for axis in "xy")
     placed = features.withColumn("curve_place", hilbert_index(*centre))
     in_order = placed.repartitionByRange("curve_place", *key).sortWithinPartitions("curve_place", *key)
     write = partial(_write_files, folder=qualified(features.sparkSession, folder), kind=kind, crs=crs)
-    in_order.drop("curve_place").mapInArrow(write, "file string").write.format("noop").mode("append").save()
+    complete = in_order.drop("curve_place").withColumns(dict(derived or {}))
+    complete.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
 
 def describe_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:

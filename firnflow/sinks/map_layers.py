@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnflow.functions.geometry import line_wkt, point_wkt
 from firnflow.functions.projection import utm_definition
 from firnflow.functions.wkb import LINE, POINT
 from firnflow.scale.concurrent import run_together
@@ -25,15 +26,24 @@ LAYERS = {"historic": LINE, "predictions": LINE, "unpredicted_points": POINT, "v
 _GEOMETRIES = {"stake_id": "string", "wkt": "string", "crs": "string", "geometry": "binary", "layer": "string"}
 
 
-def layer_writes(layers: Mapping[str, DataFrame], edition: str, settings: Settings) -> dict[str, Callable[[], None]]:
-    """For each layer, whose features have their ``vertices``, a job that stores it in the draft of an edition."""
+def layer_writes(
+    layers: Mapping[str, DataFrame], edition: str, settings: Settings, wkt_from_vertices: bool = False
+) -> dict[str, Callable[[], None]]:
+    """For each layer, whose features have their ``vertices``, a job that stores it in the draft of an edition.
+
+    With ``wkt_from_vertices``, that column is spelled out after the features are sorted, which keeps it out of the
+    shuffle. Otherwise it is stored as it is given.
+    """
     crs = json.loads(settings.crs_definition) if settings.crs_definition else utm_definition(settings.crs)
     if crs is None:
         logger.warning("The layers declare no reference system: set crs_definition for %s", settings.crs)
-    return {
-        _place(name): partial(write_features, features, f"{edition}/{_place(name)}", LAYERS[name], crs, ["stake_id"])
-        for name, features in layers.items()
-    }
+
+    def write(name: str) -> None:
+        vertices, kind = F.col("vertices"), LAYERS[name]
+        text = {"wkt": point_wkt(vertices[0]) if kind == POINT else line_wkt(vertices)} if wkt_from_vertices else None
+        write_features(layers[name], f"{edition}/{_place(name)}", kind, crs, ["stake_id"], derived=text)
+
+    return {_place(name): partial(write, name) for name in layers}
 
 
 def publish_layers(

@@ -18,7 +18,7 @@ from firnflow.functions.projection import utm_definition
 from firnflow.sinks import geoparquet
 from firnflow.sinks.editions import current_edition
 from firnflow.sinks.geoparquet import Box
-from firnflow.sinks.map_layers import layer_catalog, publish_layers, read_geometries, read_layer
+from firnflow.sinks.map_layers import layer_catalog, layer_writes, publish_layers, read_geometries, read_layer
 from tests.compare import assert_same_rows
 
 VERTICES = "vertices array<struct<x: double, y: double>>"
@@ -98,6 +98,17 @@ def test_each_file_declares_itself_and_a_window_meets_few_row_groups(spark, tmp_
     assert declared == ("predictions", "WKB", "LineString", "EPSG:32720", 40_000, *extent)
 
 
+def test_text_that_follows_from_the_vertices_is_made_only_after_the_sort(spark, tmp_path):
+    features = spark.createDataFrame([("a", [(0.5, 1.0), (2.0, 3.0)])], f"stake_id string, {VERTICES}")
+    lines = features.selectExpr("stake_id", "string(raise_error(stake_id)) AS wkt", "'c' AS crs", "vertices")
+    points = lines.selectExpr("stake_id", "wkt", "crs", "slice(vertices, 1, 1) AS vertices")
+    layers = {"historic": lines, "unpredicted_points": points}
+    for write in layer_writes(layers, str(tmp_path), Settings(), wkt_from_vertices=True).values():
+        write()
+    stored = [read_layer(spark, str(tmp_path), name).first()[:3] for name in layers]
+    assert stored == [("a", "LINESTRING (0.5 1.0, 2.0 3.0)", "c"), ("a", "POINT (0.5 1.0)", "c")]
+
+
 def test_layers_keep_their_own_columns_and_vanish_when_empty(spark, tmp_path, caplog):
     schema, output = f"stake_id string, {{}}, wkt string, crs string, {VERTICES}", str(tmp_path / "out [1]")
     ends = [(0.0, 0.0), (1.0, 1.0)]
