@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnflow.llm import shards
-from firnflow.llm.batches import hash_strings, owners, ranges, scramble, split_words, summed, text_slices
+from firnflow.llm.batches import Window, hash_strings, owners, ranges, scramble, summed, text_slices, word_windows
 from firnflow.llm.documents import keyed_texts, texts_of
 from firnflow.llm.shards import Batches
 from firnflow.scale.crowding import for_heavy_work, repeat_rows
@@ -39,6 +39,7 @@ _BEGIN, _END = 0, 1
 _HASHED = np.uint64(1 << 63)
 _WORD_SLICE_BYTES = 8 << 20
 _LOAD_SAMPLE = 0.05
+_SHARDS_PER_TASK = 2
 _CONTENDERS_PER_PLACE = 64
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": False}
@@ -57,9 +58,16 @@ class Layout:
     n_shards: int
     common_words: pd.Index
 
-    def records(self, texts: pa.Array, keys: np.ndarray | None = None) -> np.ndarray:
-        """The distinct n-grams that end at the texts' tokens, each followed by its text's key, if any, and count."""
-        words = split_words(pc.ascii_lower(texts))
+    def records(self, texts: pa.Array, keys: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The n-grams that end at the texts' tokens, each followed by its text's key, if any, and count.
+
+        They are distinct within each array. A long text is counted in windows, and gives an array for each.
+        """
+        for window in word_windows(texts, context=self.order - 1):
+            yield self._window_records(window, None if keys is None else keys[window.rows])
+
+    def _window_records(self, window: Window, keys: np.ndarray | None) -> np.ndarray:
+        words = window.words
         vocabulary, codes = words.distinct()
         hashes = _hashes(vocabulary)
         ranks = self.common_words.get_indexer(hashes)
@@ -70,9 +78,10 @@ class Layout:
         padded = np.full(sizes.sum(), places[-2])
         padded[ranges(firsts, words.counts)] = places[codes]
         padded[firsts + words.counts] = places[-1]
-        tokens = ranges(firsts, words.counts + 1)
+        n_tokens = words.counts - window.n_carried + window.is_last
+        tokens = ranges(firsts + window.n_carried, n_tokens)
         grams = [padded[tokens - back] for back in range(self.order)]
-        text = [] if keys is None else [owners(words.counts + 1)]
+        text = [] if keys is None else [owners(n_tokens)]
         records = shards.tally(np.stack([*grams, *text, np.ones_like(tokens)]))
         for field, meanings in zip(records[:-1], [*[numbers] * self.order, keys]):
             field[:] = meanings[field]
@@ -154,7 +163,8 @@ def train_katz(
         layout = Layout(order, max(MIN_SHARDS, n_tokens // tokens_per_shard), pd.Index(common))
 
         blocks = shards.deal(texts, partial(_count_grams, layout=layout), layout.shard_of, layout.n_shards)
-        by_shard = for_heavy_work(blocks, ["shard"]).groupBy("shard")
+        n_tasks = n_tokens // (_SHARDS_PER_TASK * tokens_per_shard)
+        by_shard = for_heavy_work(blocks, ["shard"], n_tasks).groupBy("shard")
         by_shard.applyInArrow(_merge_shard, f"{shards.BLOCKS}, spectra array<long>").write.parquet(f"{path}/ngrams")
         ngrams = spark.read.parquet(f"{path}/ngrams")
         spectra = np.zeros((order, MAX_DISCOUNTED_COUNT + 2))
@@ -179,10 +189,15 @@ def score_documents(docs: DataFrame, model: KatzModel, tokens_per_task: int = 2
     and repeated ids are passed through, each row with the score of its own text. Scores are always finite.
 
     Tokens travel to the shard of their n-gram. A shard that would get more than ``tokens_per_task`` of them is
-    copied into lanes, so a hot n-gram is shared among tasks.
+    copied into lanes, so a hot n-gram is shared among tasks. The number of tasks grows with the tokens of both the
+    texts and the model, whatever the session's number of partitions.
     """
     spark, texts, layout = docs.sparkSession, keyed_texts(docs), model.layout
-    lanes, to_requests = _lanes(texts, layout, tokens_per_task), partial(_requests, layout=layout)
+    totals, loads = model.totals, _expected_loads(texts, layout)
+    lanes = pa.table({"shard": np.arange(layout.n_shards), "n_lanes": (loads // tokens_per_task).astype(int) + 1})
+    n_lanes = pc.sum(lanes["n_lanes"]).as_py()
+    n_tasks = min(int(max(loads.sum(), totals.n_tokens)) // tokens_per_task, n_lanes)
+    lanes, to_requests = as_lookup(spark.createDataFrame(lanes)), partial(_requests, layout=layout)
     requests = shards.deal(texts.select("key", "text"), to_requests, layout.shard_of, layout.n_shards)
     requests = requests.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("block"), "n_lanes"))
     tables = model.ngrams.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes.n_lanes - 1)))
@@ -192,10 +207,9 @@ def score_documents(docs: DataFrame, model: KatzModel, tokens_per_task: int = 2
     weights[:, common["context"].to_numpy()] = -common["log_count"].to_numpy(), common["log_backoff"].to_numpy()
     # Renaming tells the two sides' keys apart, which both come from the table of lanes.
     requests, tables = (
-        for_heavy_work(side.select("shard", "lane", "block").toDF("shard", "lane", "block"), ["shard", "lane"])
+        for_heavy_work(side.select("shard", "lane", "block").toDF("shard", "lane", "block"), ["shard", "lane"], n_tasks)
         for side in (requests, tables)
     )
-    totals = model.totals
     terms = (requests.groupBy("shard", "lane").cogroup(tables.groupBy("shard", "lane"))).applyInArrow(
         lambda asked, table: _score_shard(asked, table, layout.order, totals, weights),
         "key long, context long, backed_off boolean, n_tokens long, n_known long, base_score double, score double",
@@ -304,12 +318,15 @@ class _Shard:
 
 def _count_words(batches: Batches) -> Batches:
     for part in text_slices(batches, _WORD_SLICE_BYTES):
-        words, counts = split_words(pc.ascii_lower(part["text"])).values.value_counts().flatten()
-        yield pa.record_batch({"word": np.append(_hashes(words), _END), "count": np.append(counts, len(part))})
+        for window in word_windows(part["text"]):
+            words, counts = window.words.values.value_counts().flatten()
+            yield pa.record_batch({"word": _hashes(words), "count": counts})
+        yield pa.record_batch({"word": [_END], "count": [len(part)]})
 
 
 def _count_grams(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    return (layout.records(part["text"]) for part in text_slices(batches))
+    for part in text_slices(batches):
+        yield from layout.records(part["text"])
 
 
 def _merge_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,19 +358,19 @@ def _sum_by_context(batches: Batches, order: int, totals: Totals) -> Batches:
             yield pa.record_batch({"context": contexts, "shorter": shorter, **sums})
 
 
-def _lanes(texts: DataFrame, layout: Layout, records_per_task: int) -> DataFrame:
-    """Each ``shard`` with its ``n_lanes``. A sample tells the load well enough, as no score depends on it."""
+def _expected_loads(texts: DataFrame, layout: Layout) -> np.ndarray:
+    """About how many records each shard will be sent. A sample tells that well enough, as no score depends on it."""
 
     def loads(part: pa.Array) -> np.ndarray:
-        return np.bincount(layout.shard_of(layout.records(part, np.arange(len(part)))), minlength=layout.n_shards)
+        windows = layout.records(part, np.arange(len(part)))
+        return sum(np.bincount(layout.shard_of(records), minlength=layout.n_shards) for records in windows)
 
-    expected = summed(texts.sample(_LOAD_SAMPLE, seed=0), loads, (layout.n_shards,)) / _LOAD_SAMPLE
-    lanes = pa.table({"shard": np.arange(layout.n_shards), "n_lanes": (expected // records_per_task).astype(int) + 1})
-    return as_lookup(texts.sparkSession.createDataFrame(lanes))
+    return summed(texts.sample(_LOAD_SAMPLE, seed=0), loads, (layout.n_shards,)) / _LOAD_SAMPLE
 
 
 def _requests(batches: Batches, layout: Layout) -> Iterator[np.ndarray]:
-    return (layout.records(part["text"], part["key"].to_numpy()) for part in text_slices(batches))
+    for part in text_slices(batches):
+        yield from layout.records(part["text"], part["key"].to_numpy())
 
 
 def _back_off(

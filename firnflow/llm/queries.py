@@ -73,12 +73,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log probability under a Katz model learned with a seventh of the documents held out."""
+    """Each document's log probability under a Katz model learned with a seventh of the documents held out.
+
+    Length dominates that total, so documents are best compared by ``perplexity``, which is per token.
+    """
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
     model = katz.train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.totals.n_tokens).cast("long").alias("train_tokens")
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return katz.score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity
     )
 
 

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from firnflow.llm import katz, queries, shards
+from firnflow.llm import batches, katz, queries, shards
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, SPARSE_TEXTS, documents, prose
 
 BEGIN, END, UNKNOWN = "begin", "end", "unknown"
 TRAINING = [(n, prose(n, 5 * n)) for n in range(40)] + [(99, "always the same")] * 9 + [(None, None)]
@@ -79,6 +81,24 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order, n_common_
     assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("order", [2, 4])
+@pytest.mark.parametrize("window_bytes", [1, 7, 100])
+def test_counts_do_not_depend_on_the_windows(monkeypatch, window_bytes, order):
+    texts = pa.array([*SPARSE_TEXTS, "", prose(1, 300), "x" * 500])
+    layout, keys = katz.Layout(order, 4, pd.Index([0, 1])), np.arange(len(texts)) * 7
+    whole = shards.tally_all(layout.records(texts, keys))
+    monkeypatch.setattr(batches, "WINDOW_BYTES", window_bytes)
+    assert shards.tally_all(layout.records(texts, keys)).tolist() == whole.tolist()
+
+
+def test_a_text_of_several_windows_is_learned_and_scored_whole_by_tasks_that_follow_its_size(spark):
+    rows = [(1, "before it"), (2, prose("huge", batches.WINDOW_BYTES // 2)), (3, "and after it")]
+    docs, plain = documents(spark, rows, partitions=1), PlainKatz([text for _, text in rows], katz.ORDER)
+    model = katz.train_katz(docs, tokens_per_shard=10_000)
+    assert len(model.ngrams.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(katz.score_documents(docs, model), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     spectrum = np.array([0, 5000, 1400, 650, 380, 250, 175])
     freed = np.arange(7) * spectrum @ (1 - katz.good_turing_discounts(spectrum))
@@ -96,8 +116,12 @@ def test_the_sample_corpus_is_scored_by_a_model_of_its_training_part(spark, samp
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows}
     plain = PlainKatz([text for doc_id, text in rows if not held_out[doc_id]], katz.ORDER)
     columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score"]
+    scores = queries.language_model_scores(spark, sample_folder)
+    totals = {doc_id: plain.scores(text) for doc_id, text in rows}
+    perplexities = [(doc_id, 10 ** (-score / n_tokens)) for doc_id, (n_tokens, *_, score) in totals.items()]
+    assert_same_rows(scores.select("doc_id", "perplexity"), perplexities)
     assert_same_rows(
-        queries.language_model_scores(spark, sample_folder).select(columns),
+        scores.select(columns),
         [(doc_id, held_out[doc_id], plain.followers[()].total(), *plain.scores(text)) for doc_id, text in rows],
     )
 
