@@ -7,27 +7,35 @@ speed-up that a site's stakes share would pass for a shift. Both fits resist blu
 cannot tell from noise shrink to 0, which also ties the solution to the original coordinates.
 
 Each stake gives a file one piece of evidence, its first fix there, however often it was measured or delivered.
+That is its *visit*.
+
+The fixes are shuffled once, into blocks of stakes, and the files have blocks of their own. A turn refits only the
+stakes whose shifts have changed, and the blocks send each other only the residuals and shifts that have changed.
 """
 
 import logging
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firnflow.functions.numeric import band_centre, planar_length
-from firnflow.functions.track_batches import equal_length_groups, flatten_tracks, rough_motion, track_arrays
-from firnflow.functions.tracks import point
+from firnflow.functions.track_batches import equal_length_groups, rough_motion
+from firnflow.functions.tracks import POINT_FIELDS, point
 from firnflow.models.convergence import iterations, reweight_tracks
-from firnflow.operators.cleaning import gather_stakes, sorted_points
 from firnflow.operators.verdicts import KEPT
-from firnflow.scale.workspace import as_lookup, checkpointed, counted, staged
+from firnflow.scale import blocks
+from firnflow.scale.workspace import counted_lookup, staged_and_measured
 
 logger = logging.getLogger(__name__)
 
 MAX_TURNS = 12
+# A stake with more rows than this is spread over several blocks, in lots of 256 rows so that even copies part.
+MAX_ROWS_TOGETHER = 50_000
+_LOT_BITS = 8
 
 _DAYS_PER_CYCLE = 365.25
 _FIX_SD_M = 0.05
@@ -40,12 +48,18 @@ _SHAPE_PRIORS = np.array([0.02, 0.05, 0.05])
 _MIN_FIXES_PER_STAKE = 3
 _MIN_STAKES_PER_FILE = 3
 
-# Residuals are rounded to a millimetre or a thousandth, so the exact quartiles of any file take little memory.
+# Residuals are rounded to a millimetre or a thousandth, so each is a small whole number, that of its band.
 _RESOLUTION = 1e-3
+_INFINITE_BAND = 2**20
 
 # The standard error of the median of n normal values, in interquartile ranges over the square root of n.
 _MEDIAN_ERROR = 0.93
 
+_LABELS = ["fix_id", "stake_id", "fix_date", "source_file"]
+_OFFSETS = ["offset_x_m", "offset_y_m"]
+_ADJUSTED = [*_OFFSETS, "x_adjusted", "y_adjusted", "vx", "vy", "residual_m"]
+_FILES = "source_file string, n_fixes long, n_stakes long, offset_x_m double, offset_y_m double, offset_se_m double"
+
 
 class Adjustment(NamedTuple):
     """The shift of every file, and every fix with its file's shift removed."""
@@ -63,94 +77,243 @@ def adjust_surveys(verdicts: DataFrame, max_turns: int = MAX_TURNS) -> Adjustmen
     adjusted position, its stake's mean velocity in m/day and ``residual_m``, the distance from the fitted motion.
     Those are null for a stake with one kept fix. Repeated rows change no estimate.
     """
-    fixes = staged(verdicts.select("fix_id", "stake_id", "fix_date", "source_file", "x", "y", "verdict"), "fixes")
-    shift = {axis: F.coalesce(f"offset_{axis}_m", F.lit(0.0)) for axis in "xy"}
-    adjusted = {axis: F.col(axis) - shift[axis] for axis in "xy"}
-    kept = fixes.where(F.col("verdict") == KEPT)
-    visits = fixes.groupBy("source_file", "stake_id").agg(F.min(point()).alias("first"), F.count_distinct("fix_id"))
-    visits = checkpointed(visits.toDF("source_file", "stake_id", "first", "n_fixes").select("*", "first.*"))
-
-    corrected, shifts = kept, None
+    spark = verdicts.sparkSession
+    fixes = verdicts.select(*_LABELS, "x", "y", (F.col("verdict") == KEPT).alias("is_kept"))
+    fixes = fixes.withColumn("lot", F.hash(F.shiftright(F.monotonically_increasing_id(), _LOT_BITS)))
+    fixes, found = staged_and_measured(fixes, "fixes", n_rows=F.count("*"))
+    n_blocks = blocks.block_count(spark, found.get("n_rows", 0))
+    rows = blocks.in_blocks(_dealt(fixes, n_blocks), n_blocks)
+    stakes = blocks.derived("stakes", _lay_out_stakes, rows)
+    files = blocks.derived("files", _lay_out_files, blocks.delivered(stakes))
+
+    motions = shifts = None
     for _ in iterations("The shifts of the survey files", max_turns):
-        fitted, n_unsettled = counted(_fit_motions(corrected), ~F.col("motion.is_settled"))
-        motions = as_lookup(fitted)
-        files = _with_earlier_shifts(_fit_shifts(visits.join(motions, "stake_id")), shifts)
-        step = planar_length(*(shift[axis] - F.col(f"earlier_{axis}") for axis in "xy"))
-        files, n_moving = counted(files, step > F.col("offset_se_m"))
-        shifts = as_lookup(files.select("source_file", "offset_x_m", "offset_y_m"))
+        earlier = [] if motions is None else [motions, shifts]
+        news = [motions, blocks.delivered(shifts)] if earlier else []
+        motions = blocks.derived("motions", _fit_motions, stakes, *news)
+        shifts = blocks.derived("shifts", _fit_shifts, files, *earlier[1:], blocks.delivered(motions))
+        n_moving = shifts.values().map(lambda part: part[1].n_moving).sum()
+        for part in earlier:
+            part.unpersist()
         if not n_moving:
             break
-        corrected = kept.join(shifts, "source_file").withColumns(adjusted)
-    if n_unsettled:
+    if n_unsettled := motions.values().map(lambda part: int((~part[1].is_settled).sum())).sum():
         logger.warning("The motion of %d stakes did not settle; their last estimate is used", n_unsettled)
 
-    has_motion = F.col("n_kept") > 1
-    residual = planar_length(*(adjusted[axis] - _position(axis) for axis in "xy"))
+    schema = fixes.select(*_LABELS, *(F.lit(None).cast("double").alias(name) for name in _ADJUSTED)).schema
     return Adjustment(
-        files.drop("earlier_x", "earlier_y"),
-        fixes.join(shifts, "source_file")
-        .join(motions, "stake_id")
-        .select(
-            *("fix_id", "stake_id", "fix_date", "source_file", "offset_x_m", "offset_y_m"),
-            *(adjusted[axis].alias(f"{axis}_adjusted") for axis in "xy"),
-            *(F.when(has_motion, F.col(f"motion.{a}")[1] / _DAYS_PER_CYCLE).alias(f"v{a}") for a in "xy"),
-            F.when(has_motion, residual).alias("residual_m"),
-        ),
+        blocks.as_rows(spark, _FILES, _file_rows, files, shifts),
+        blocks.as_rows(spark, schema, _adjusted_rows, rows, stakes, motions, blocks.delivered(shifts)),
     )
 
 
-def _position(axis: str) -> Column:
-    """Where the row's ``motion`` puts the stake on the row's date. The terms are those of ``_fit_terms``."""
-    year = F.unix_date("fix_date") / _DAYS_PER_CYCLE
-    time = year - F.col("motion.middle_year")
-    basis = (1.0, time, time * time, F.sin(2 * np.pi * year), F.cos(2 * np.pi * year))
-    return sum(F.col(f"motion.{axis}")[term] * value for term, value in enumerate(basis))
+def _dealt(fixes: DataFrame, n_blocks: int) -> DataFrame:
+    """The fixes with their stake's ``block`` and their ``file_block``.
+
+    A row counts as ``n_fixes`` towards its visit, lies on the track if it ``is_kept``, and is returned if it
+    ``is_input``. A crowded stake has separate rows for each purpose: its input and its visits are spread over some
+    blocks, and each of those gets a copy of its track, whose length the calendar bounds.
+    """
 
+    def deal(rows: DataFrame, part: Column, **purposes: object) -> DataFrame:
+        rows = rows.withColumns({name: F.lit(value) for name, value in purposes.items()})
+        return rows.select(
+            *(*_LABELS, "x", "y", "is_kept", "is_input", "n_fixes"),
+            F.pmod(F.hash("stake_id").cast("long") + part, F.lit(n_blocks)).cast("int").alias(blocks.BLOCK),
+            F.pmod(F.hash("source_file"), F.lit(n_blocks)).alias("file_block"),
+        )
+
+    n_parts = F.least(F.ceil(F.count("*") / MAX_ROWS_TOGETHER), F.lit(n_blocks))
+    spread, n_spread = counted_lookup(fixes.groupBy("stake_id").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
+    ordinary = deal(fixes.join(spread, "stake_id", "left_anti"), F.lit(0), is_input=True, n_fixes=1)
+    if not n_spread:
+        return ordinary
+
+    crowded = fixes.join(spread, "stake_id")
+    visits = crowded.groupBy("stake_id", "n_parts", "source_file")
+    visits = visits.agg(F.min(point()).alias("first"), F.count_distinct("fix_id").alias("n_fixes"))
+    visits = visits.select("*", "first.*")
+    tracks = crowded.where("is_kept").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    return (
+        ordinary.union(deal(visits, F.pmod(F.xxhash64("source_file"), "n_parts"), is_kept=False, is_input=False))
+        .union(deal(tracks, F.col("part"), is_input=False, n_fixes=0))
+        .union(deal(crowded, F.pmod("lot", "n_parts"), is_kept=False, is_input=True, n_fixes=0))
+    )
 
-def _with_earlier_shifts(files: DataFrame, shifts: DataFrame | None) -> DataFrame:
-    names = ["earlier_x", "earlier_y"]
-    if shifts is None:
-        return files.withColumns(dict.fromkeys(names, F.lit(0.0)))
-    return files.join(shifts.toDF("source_file", *names), "source_file").fillna(0.0, names)
+
+def _numbered(rows: pa.Table, *order: str) -> tuple[np.ndarray, np.ndarray]:
+    """Number the values of the last column in the given order. Returns each row's number and a row for each number."""
+    codes = rows[order[-1]].combine_chunks().dictionary_encode(null_encoding="encode")
+    examples = np.empty(len(codes.dictionary), np.int64)
+    examples[codes.indices.to_numpy()] = np.arange(len(rows))
+    ranking = pc.sort_indices(rows.select(order).take(examples), [(name, "ascending") for name in order]).to_numpy()
+    return np.argsort(ranking).astype(np.int32)[codes.indices.to_numpy()], examples[ranking]
+
+
+def _days_and_positions(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    positions = np.column_stack([rows[axis].to_numpy() for axis in "xy"]).astype(np.float64, copy=False)
+    return rows["fix_date"].cast(pa.int32()).to_numpy(), positions
+
+
+def _lay_out_stakes(rows: bytes) -> SimpleNamespace:
+    """A block's tracks and the visits that bear on a shift. Its messages introduce those to the files' blocks."""
+    table = blocks.unpacked(rows)
+    (stake, stakes), (file, files) = _numbered(table, "stake_id"), _numbered(table, "file_block", "source_file")
+    days, positions = _days_and_positions(table)
+    points = table.select(POINT_FIELDS).add_column(0, "stake", [stake])
+    in_order = pc.sort_indices(points, [(name, "ascending") for name in points.column_names]).to_numpy()
+    in_order = in_order.astype(np.int32)
+
+    kept = in_order[table["is_kept"].to_numpy()[in_order]]
+    n_kept = np.bincount(stake[kept], minlength=len(stakes))
+    visit = file.astype(np.int64) * len(stakes) + stake
+    counting = in_order[table["n_fixes"].to_numpy()[in_order] > 0]
+    visits = counting[np.unique(visit[counting], return_index=True)[1]]
+    visits = visits[n_kept[stake[visits]] >= _MIN_FIXES_PER_STAKE]
+
+    distinct = table.select(["fix_id", "n_fixes"]).append_column("visit", [visit]).flatten()
+    distinct = distinct.group_by(distinct.column_names, use_threads=False).aggregate([])
+    n_fixes = np.bincount(distinct["visit"].to_numpy() // len(stakes), distinct["n_fixes"].to_numpy(), len(files))
+    counts = np.column_stack([n_fixes.astype(np.int64), np.bincount(file[visits], minlength=len(files))])
+    names, homes = table["source_file"].take(files).to_numpy(), table["file_block"].to_numpy()
+    shared_files = blocks.stretches(homes[files])
+    return SimpleNamespace(
+        stake=stake,
+        file=file,
+        days=days,
+        positions=positions,
+        kept=kept,
+        n_kept=n_kept,
+        visits=visits,
+        n_files=len(files),
+        shared_files=shared_files,
+        shared_visits=blocks.stretches(homes[visits]),
+        outbox={home: (names[own].tolist(), *counts[own].T.tolist()) for home, own in shared_files.items()},
+    )
+
+
+def _lay_out_files(inbox: dict[int, tuple[list, list, list]]) -> SimpleNamespace:
+    """A block's files, and which of them each mention and each visit from the stakes' blocks belongs to."""
+    senders = sorted(inbox)
+    names, n_fixes, n_visits = ([value for sender in senders for value in inbox[sender][at]] for at in range(3))
+    senders = np.repeat(senders, [len(inbox[sender][0]) for sender in senders])
+    mentions = pa.table({"source_file": pa.array(names, pa.string())})
+    mentioned, files = _numbered(mentions, "source_file")
+    return SimpleNamespace(
+        names=mentions["source_file"].take(files),
+        n_fixes=np.bincount(mentioned, n_fixes).astype(np.int64),
+        n_stakes=np.bincount(mentioned, n_visits).astype(np.int64),
+        mentioned=mentioned,
+        visited=np.repeat(mentioned, n_visits),
+        shared_files=blocks.stretches(senders),
+        shared_visits=blocks.stretches(np.repeat(senders, n_visits)),
+    )
 
 
-def _fit_shifts(visits: DataFrame) -> DataFrame:
-    is_used = F.col("n_kept") >= _MIN_FIXES_PER_STAKE
-    residuals = {axis: band_centre(F.col(axis) - _position(axis), _RESOLUTION, _RESOLUTION) for axis in "xy"}
-    quartiles = visits.groupBy("source_file").agg(
-        F.sum("n_fixes").alias("n_fixes"),
-        F.count_if(is_used).alias("n_stakes"),
-        *(F.percentile(F.when(is_used, residuals[axis]), [0.25, 0.5, 0.75]).alias(axis) for axis in "xy"),
+def _fit_motions(
+    stakes: SimpleNamespace, motions: SimpleNamespace | None = None, inbox: blocks.Messages | None = None
+) -> SimpleNamespace:
+    """Refit the stakes whose shifts have changed, at first all, and tell the files of the residuals that change."""
+    n_stakes, kept = len(stakes.n_kept), stakes.kept
+    is_due = (stakes.n_kept > 0) & (motions is None)
+    motions = motions or SimpleNamespace(
+        offsets=np.zeros((stakes.n_files, 2)),
+        middles=np.zeros(n_stakes),
+        terms=np.zeros((n_stakes, 5, 2)),
+        is_settled=np.ones(n_stakes, bool),
+        bands=np.zeros((len(stakes.visits), 2), np.int32),
     )
-    scatter = F.greatest(planar_length(*(F.col(axis)[2] - F.col(axis)[0] for axis in "xy")), F.lit(_FIX_SD_M))
-    error = F.when(F.col("n_stakes") >= _MIN_STAKES_PER_FILE, _MEDIAN_ERROR * scatter / F.sqrt("n_stakes"))
-    size = planar_length(*(F.col(axis)[1] for axis in "xy"))
-    trusted = F.when(size > error, 1 - F.pow(error / size, 2.0)).when(size <= error, 0.0)
-    return quartiles.select(
-        "source_file",
-        "n_fixes",
-        "n_stakes",
-        *((trusted * F.col(axis)[1] + 0.0).alias(f"offset_{axis}_m") for axis in "xy"),
-        error.alias("offset_se_m"),
+    earlier = np.nan_to_num(motions.offsets)
+    motions.offsets = blocks.with_changes(motions.offsets, inbox, stakes.shared_files)
+    offsets = np.nan_to_num(motions.offsets)
+    is_due[stakes.stake[kept[(offsets != earlier).any(axis=1)[stakes.file[kept]]]]] = True
+
+    due, kept = np.flatnonzero(is_due), kept[np.repeat(is_due, stakes.n_kept)]
+    for members, points in equal_length_groups(np.r_[0, np.cumsum(stakes.n_kept[due])]):
+        members, points = due[members], kept[points]
+        years = stakes.days[points] / _DAYS_PER_CYCLE
+        corrected = stakes.positions[points] - offsets[stakes.file[points]]
+        motions.middles[members] = years.mean(axis=1)
+        motions.terms[members], motions.is_settled[members] = _fit_terms(years, corrected)
+
+    bands, is_redone = motions.bands.copy(), is_due[stakes.stake[stakes.visits]]
+    bands[is_redone] = _band_of(_residuals(stakes, motions, stakes.visits[is_redone], 0.0))
+    motions.outbox, motions.bands = blocks.changes(motions.bands, bands, stakes.shared_visits), bands
+    return motions
+
+
+def _residuals(
+    stakes: SimpleNamespace, motions: SimpleNamespace, rows: np.ndarray, offsets: np.ndarray | float
+) -> np.ndarray:
+    """Some rows' positions less the offsets and their stake's motion. The terms are those of ``_fit_terms``."""
+    stake, years = stakes.stake[rows], stakes.days[rows, None] / _DAYS_PER_CYCLE
+    time = years - motions.middles[stake, None]
+    basis = (1.0, time, time * time, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years))
+    fitted = sum(motions.terms[stake, term] * value for term, value in enumerate(basis))
+    return stakes.positions[rows] - offsets - fitted
+
+
+def _band_of(residuals: np.ndarray) -> np.ndarray:
+    """The inverse hyperbolic sine in whole steps of the resolution."""
+    with np.errstate(all="ignore"):
+        bands = np.rint(np.log(residuals + np.sqrt(residuals * residuals + 1)) / _RESOLUTION)
+    return np.nan_to_num(bands, nan=_INFINITE_BAND, posinf=_INFINITE_BAND, neginf=-_INFINITE_BAND).astype(np.int32)
+
+
+def _quartiles(bands: np.ndarray, files: SimpleNamespace, wanted: np.ndarray) -> np.ndarray:
+    """The three exact quartiles of the residuals along one axis, with a column for each wanted file."""
+    span, sizes = 4 * _INFINITE_BAND, files.n_stakes
+    in_order = np.sort(files.visited.astype(np.int64) * span + bands + _INFINITE_BAND) % span - _INFINITE_BAND
+    ranks = (np.cumsum(sizes) - sizes)[wanted] + np.array([[0.25], [0.5], [0.75]]) * (sizes[wanted] - 1)
+    below, above = np.floor(ranks), np.ceil(ranks)
+    low, high = (np.sinh(in_order[rank.astype(np.int64)] * _RESOLUTION) for rank in (below, above))
+    return np.where(low == high, low, (above - ranks) * low + (ranks - below) * high)
+
+
+def _fit_shifts(
+    files: SimpleNamespace, shifts: SimpleNamespace | None = None, inbox: blocks.Messages | None = None
+) -> SimpleNamespace:
+    """Estimate the shifts, NaN for a file with too few stakes, and tell the stakes of those that change."""
+    n_files, has_enough = len(files.n_stakes), files.n_stakes >= _MIN_STAKES_PER_FILE
+    if shifts is None:
+        shifts = SimpleNamespace(bands=np.zeros((len(files.visited), 2), np.int32), offsets=np.zeros((n_files, 2)))
+    bands = blocks.with_changes(shifts.bands, inbox, files.shared_visits)
+    offsets, errors = np.full((n_files, 2), np.nan), np.full(n_files, np.nan)
+    with np.errstate(all="ignore"):
+        low, middle, high = np.dstack([_quartiles(axis, files, has_enough) for axis in bands.T])
+        scatter, size = np.maximum(np.linalg.norm(high - low, axis=1), _FIX_SD_M), np.linalg.norm(middle, axis=1)
+        error = _MEDIAN_ERROR * scatter / np.sqrt(files.n_stakes[has_enough])
+        trusted = np.where(size > error, 1 - (error / size) ** 2, 0.0)
+        offsets[has_enough], errors[has_enough] = trusted[:, None] * middle + 0.0, error
+    steps = np.linalg.norm(np.nan_to_num(offsets) - np.nan_to_num(shifts.offsets), axis=1)
+    return SimpleNamespace(
+        bands=bands,
+        offsets=offsets,
+        errors=errors,
+        n_moving=int((steps > errors).sum()),
+        outbox=blocks.changes(shifts.offsets[files.mentioned], offsets[files.mentioned], files.shared_files),
     )
 
 
-def _fit_motions(kept: DataFrame) -> DataFrame:
-    @F.arrow_udf("struct<middle_year: double, x: array<double>, y: array<double>, is_settled: boolean>")
-    def motion(dates: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
-        offsets, days, x, y = flatten_tracks(dates, xs, ys)
-        middles, terms, is_settled = np.empty(len(dates)), np.empty((len(dates), 5, 2)), np.empty(len(dates), bool)
-        for members, points in equal_length_groups(offsets):
-            years = days[points] / _DAYS_PER_CYCLE
-            middles[members] = years.mean(axis=1)
-            terms[members], is_settled[members] = _fit_terms(years, np.dstack([x[points], y[points]]))
-        starts = np.arange(len(offsets), dtype=np.int32) * terms.shape[1]
-        axes = [pa.ListArray.from_arrays(starts, terms[:, :, axis].ravel()) for axis in range(2)]
-        return pa.StructArray.from_arrays([middles, *axes, is_settled], ["middle_year", "x", "y", "is_settled"])
-
-    tracks = gather_stakes(kept, sorted_points().alias("track"))
-    fitted = motion(*track_arrays(F.col("track")))
-    return tracks.select("stake_id", F.size("track").alias("n_kept"), fitted.alias("motion"))
+def _file_rows(files: SimpleNamespace, shifts: SimpleNamespace) -> pa.Table:
+    estimates = (pa.array(values, from_pandas=True) for values in (*shifts.offsets.T, shifts.errors))
+    names = ["source_file", "n_fixes", "n_stakes", *_OFFSETS, "offset_se_m"]
+    return pa.table([files.names, files.n_fixes, files.n_stakes, *estimates], names)
+
+
+def _adjusted_rows(
+    rows: bytes, stakes: SimpleNamespace, motions: SimpleNamespace, inbox: blocks.Messages | None = None
+) -> pa.Table:
+    table = blocks.unpacked(rows)
+    inputs = np.flatnonzero(table["is_input"].to_numpy())
+    table, stake = table.select(_LABELS).take(inputs), stakes.stake[inputs]
+    offsets = blocks.with_changes(motions.offsets, inbox, stakes.shared_files)[stakes.file[inputs]]
+    removed = np.nan_to_num(offsets)
+    misses = np.linalg.norm(_residuals(stakes, motions, inputs, removed), axis=1)
+    fitted = np.column_stack([motions.terms[stake, 1] / _DAYS_PER_CYCLE, misses])
+    fitted[stakes.n_kept[stake] <= 1] = np.nan
+    numbers = (*offsets.T, *(stakes.positions[inputs] - removed).T, *fitted.T)
+    return pa.table([*table.columns, *(pa.array(values, from_pandas=True) for values in numbers)], _LABELS + _ADJUSTED)
 
 
 def _fit_terms(years: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
