@@ -32,3 +32,9 @@ def test_spreading_a_control_stake_over_blocks_changes_nothing(verdicts, monkeyp
     monkeypatch.setattr(survey_offsets, "MAX_ROWS_TOGETHER", 100)
     for expected, spread in zip(together, survey_offsets.adjust_surveys(verdicts)):
         assert sorted(rows_of(spread)) == sorted(rows_of(expected))
+
+
+def test_adjusting_the_fixes_does_not_shuffle_them_when_nothing_fits_a_broadcast(spark, verdicts, monkeypatch):
+    monkeypatch.setattr("firnflow.scale.workspace.BROADCAST_BYTES", 0)
+    adjusted = survey_offsets.adjust_surveys(verdicts, max_turns=1).fixes
+    assert shuffled_bytes(spark, adjusted.toArrow) < 4 * verdicts.count()
