@@ -16,8 +16,8 @@ def _replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _revised(spark: SparkSession, folder: str, result: str) -> DataFrame:
-    output = scratch_folder(spark, "stream")
-    tracks.track_revisions(_replay(spark, folder, "fixes"), output, results=[result]).catch_up()
+    output, n_fixes = scratch_folder(spark, "stream"), inputs.fixes(spark, folder).count()
+    tracks.track_revisions(_replay(spark, folder, "fixes"), output, results=[result], expected_fixes=n_fixes).catch_up()
     return tracks.standing_rows(spark, output, result)
 
 
@@ -51,8 +51,9 @@ def stream_field_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """The kept fixes, with earlier verdicts revised when late fixes change them."""
-    fixes = _replay(spark, folder, "fixes")
-    return tracks.clean_trajectories(fixes, scratch_folder(spark, "stream"), results=[tracks.KEPT_FIXES]).catch_up()
+    fixes, output = _replay(spark, folder, "fixes"), scratch_folder(spark, "stream")
+    n_fixes = inputs.fixes(spark, folder).count()
+    return tracks.clean_trajectories(fixes, output, results=[tracks.KEPT_FIXES], expected_fixes=n_fixes).catch_up()
 
 
 def stream_trajectory_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,11 @@
 A late fix can bring dropped ones back, so the state is every fix of the stake and not just its anchor. That is small
 for an ordinary stake. A crowded one gives its rows up to the caller and keeps only a flag. When it arrives in bulk,
 its rows do not even meet in one task: they pass through in many lanes.
+
+PySpark spends milliseconds on every key, as much as on thousands of fixes. So the key is a hashed group of stakes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,64 +17,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from firnflow.schemas import ddl
+
 MAX_REMEMBERED_FIXES = 2_000
 # A stake is crowded at once if it has more rows than this among the few thousand that a task reads in one go.
 BURST_ROWS = 128
+DEFAULT_GROUPS = 65_536
 
+_FIXES_PER_GROUP = 1_500
 _LANES = 256
-_OWN_LANE = 0
-_FIX = "day int, fix_id bigint, x double, y double, z double"
-_RECALLED = "stake_id string, is_crowded boolean, fixes string"
-_COLUMNS = pd.Index(["stake_id", "is_crowded", "fixes"])
-_STATE = "is_crowded boolean, fixes array<string>"
+_FIX = {"day": "int", "fix_id": "bigint", "x": "double", "y": "double", "z": "double"}
+# Pandas cannot tell a null from a NaN, so ``nulls`` has a bit for each field that is null.
+_RECALLED = f"stake_id string, is_crowded boolean, {ddl(_FIX)}, nulls tinyint"
+_STORED = np.dtype({"names": ["stake", *_FIX, "nulls"], "formats": ["<i4", "<i4", "<i8", "<f8", "<f8", "<f8", "i1"]})
+_STATE = "stakes array<string>, crowded array<int>, fixes binary"
+
 
+def group_count(n_fixes: int) -> int:
+    """The number of groups that suits a stream which will grow to about so many fixes."""
+    return max(_LANES, math.ceil(n_fixes / _FIXES_PER_GROUP))
 
-def with_histories(fixes: DataFrame) -> DataFrame:
+
+def with_histories(fixes: DataFrame, n_groups: int = DEFAULT_GROUPS) -> DataFrame:
     """A stream in which each batch has all the fixes so far of every ordinary stake that got a new one.
 
     Rows marked ``is_crowded`` are instead given only once, the stake's earlier ones with the first of them, and the
     caller has to store them. Repeated rows stay. The source must replay a partition's rows in the same order, as
-    files and message logs do.
+    files and message logs do. ``n_groups`` affects only the cost, but must stay the same when a stream is resumed.
     """
-    fix = F.to_json(F.struct(F.unix_date("fix_date").alias("day"), "fix_id", "x", "y", "z"))
-    lane = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_LANES)) + 1
-    packed = fixes.select("stake_id", lane.alias("lane"), fix.alias("fix"))
-    routed = packed.mapInArrow(_route, packed.schema)
-    recalled = routed.groupBy("stake_id", "lane").applyInPandasWithState(
+    fixes = fixes.withColumn("day", F.unix_date("fix_date"))
+    packed = fixes.select(
+        "stake_id",
+        *(F.coalesce(F.col(name).cast(kind), F.lit(0)).alias(name) for name, kind in _FIX.items()),
+        sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(_FIX)).cast("tinyint").alias("nulls"),
+        F.lit(False).alias("is_notice"),
+        F.pmod(F.xxhash64("stake_id"), F.lit(n_groups)).alias("group"),
+        (-1 - F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_LANES))).alias("lane"),
+    )
+    routed = packed.mapInArrow(_route, packed.drop("lane").schema)
+    recalled = routed.groupBy("group").applyInPandasWithState(
         _remember, _RECALLED, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    rows = recalled.select("stake_id", "is_crowded", F.inline(F.from_json("fixes", f"array<struct<{_FIX}>>")))
-    return rows.withColumn("fix_date", F.date_from_unix_date("day")).drop("day")
+    fields = {name: F.when(F.getbit("nulls", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(_FIX)}
+    rows = recalled.fillna(math.nan, ["x", "y", "z"]).withColumns(fields)
+    return rows.withColumn("fix_date", F.date_from_unix_date("day")).drop("day", "nulls")
 
 
 def _route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the rows of a burst stay in their task's lane. A row without a fix tells the stake's own lane of them."""
+    """The rows of a burst go to their task's lane, a negative group. A notice tells the stake's own group of them."""
     for batch in batches:
-        stakes = batch["stake_id"].dictionary_encode()
-        codes = stakes.indices.to_numpy()
+        codes = batch["stake_id"].dictionary_encode().indices.to_numpy()
         is_burst = np.bincount(codes) > BURST_ROWS
-        lanes = np.where(is_burst[codes], batch["lane"].to_numpy(), _OWN_LANE)
-        yield pa.record_batch([batch["stake_id"], lanes, batch["fix"]], batch.schema.names)
-        if n_bursts := int(is_burst.sum()):
-            notices = stakes.dictionary.filter(is_burst), np.full(n_bursts, _OWN_LANE), pa.nulls(n_bursts, pa.string())
-            yield pa.record_batch(list(notices), batch.schema.names)
+        notices = np.unique(codes, return_index=True)[1][is_burst]
+        fixes, groups = batch.drop_columns(["is_notice", "group", "lane"]), batch["group"].to_numpy()
+        routes = np.where(is_burst[codes], batch["lane"].to_numpy(), groups)
+        for rows, is_notice, to in ((fixes, False, routes), (fixes.take(notices), True, groups[notices])):
+            if len(rows):
+                yield rows.append_column("is_notice", np.full(len(rows), is_notice)).append_column("group", to)
 
 
 def _remember(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stake_id, lane = key
-    is_crowded, fixes = state.get if state.exists else (lane != _OWN_LANE, [])
+    is_lane = key[0] < 0
+    stakes, crowded, stored = state.get if state.exists else ([], [], b"")
+    numbers, crowded, touched = {stake: number for number, stake in enumerate(stakes)}, set(crowded), set()
+    fixes = np.frombuffer(stored, _STORED)
 
-    def recalled() -> pd.DataFrame:
-        return pd.DataFrame(np.array([[stake_id, is_crowded, f"[{','.join(fixes)}]"]], object), columns=_COLUMNS)
+    def recalled(rows: np.ndarray, is_crowded: bool) -> Iterator[pd.DataFrame]:
+        if len(rows):
+            labels = {"stake_id": np.array(list(numbers), object)[rows["stake"]], "is_crowded": is_crowded}
+            yield pd.DataFrame(labels | {name: rows[name] for name in _STORED.names[1:]})
 
     for frame in frames:
-        arrived = frame["fix"].tolist()
-        fixes = [*fixes, *filter(None, arrived)]
-        is_crowded = bool(is_crowded) or None in arrived or len(fixes) > MAX_REMEMBERED_FIXES
-        if is_crowded:
-            yield recalled()
-            fixes = []
-    if not is_crowded:
-        yield recalled()
-    if lane == _OWN_LANE:
-        state.update((is_crowded, fixes))
+        codes, names = pd.factorize(frame["stake_id"].to_numpy())
+        present = [numbers.setdefault(name, len(numbers)) for name in names]
+        arrived, is_notice = np.empty(len(frame), _STORED), frame["is_notice"].to_numpy()
+        arrived["stake"] = np.array(present)[codes]
+        for name in _STORED.names[1:]:
+            arrived[name] = frame[name].to_numpy()
+        fixes = np.concatenate([fixes, arrived[~is_notice]])
+
+        touched.update(present)
+        crowded.update(present if is_lane else arrived["stake"][is_notice].tolist())
+        crowded.update(np.flatnonzero(np.bincount(fixes["stake"]) > MAX_REMEMBERED_FIXES).tolist())
+        if crowded:
+            is_given_up = np.isin(fixes["stake"], list(crowded))
+            yield from recalled(fixes[is_given_up], True)
+            fixes = fixes[~is_given_up]
+    if not is_lane:
+        yield from recalled(fixes[np.isin(fixes["stake"], list(touched))], False)
+        state.update((list(numbers), sorted(crowded), fixes.tobytes()))

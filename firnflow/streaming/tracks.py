@@ -23,7 +23,8 @@ from firnflow.schemas import Schema
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.append_table import AppendTable
 from firnflow.sinks.keyed_table import KeyedTable
-from firnflow.streaming.histories import with_histories
+from firnflow.sources.filesystem import find, write_text
+from firnflow.streaming.histories import DEFAULT_GROUPS, group_count, with_histories
 from firnflow.streaming.job import StreamJob
 
 KEPT_FIXES, ISSUES, SEGMENTS = "clean_trajectories", "trajectory_issues", "displacement_segments"
@@ -57,12 +58,17 @@ _RESULTS = {
 
 
 def clean_trajectories(
-    fixes: DataFrame, folder: str, settings: Settings = DEFAULTS, results: Sequence[str] = tuple(_RESULTS)
+    fixes: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    results: Sequence[str] = tuple(_RESULTS),
+    expected_fixes: int | None = None,
 ) -> StreamJob:
     """Keep the ``current_tables`` of some results equal to the cleaning of everything seen so far.
 
     The job's own table is the first of them. Finding what changed costs the same on any length of history, but
     storing it rewrites the touched buckets. Where batches touch most of them, ``track_revisions`` is far cheaper.
+    ``expected_fixes``, roughly how many the stream will grow to, sizes the state of a new job and changes no result.
     """
     tables, restater = current_tables(fixes.sparkSession, folder, settings), _Restater(fixes, folder, settings)
 
@@ -70,17 +76,21 @@ def clean_trajectories(
         restated = restater.restate(batch, batch_id)
         restated.store({name: partial(restated.merge, name, tables[name]) for name in results})
 
-    return StreamJob(with_histories(fixes), folder, tables[results[0]], revise)
+    return StreamJob(_histories(fixes, folder, expected_fixes), folder, tables[results[0]], revise)
 
 
 def track_revisions(
-    fixes: DataFrame, folder: str, settings: Settings = DEFAULTS, results: Sequence[str] = tuple(_RESULTS)
+    fixes: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    results: Sequence[str] = tuple(_RESULTS),
+    expected_fixes: int | None = None,
 ) -> StreamJob:
     """Append what each batch restates to the ``revision_tables``, at a cost that does not grow with the history.
 
     The job's own table has each restated ``stake_id`` and the date ``since`` which its earlier rows are void. The
     same batch of the other tables has the rows that take their place; a segment is dated by its end.
-    ``standing_rows`` puts a whole result together from these.
+    ``standing_rows`` puts a whole result together from these. ``expected_fixes`` is as in ``clean_trajectories``.
     """
     tables, restater = revision_tables(fixes.sparkSession, folder), _Restater(fixes, folder, settings)
 
@@ -89,7 +99,7 @@ def track_revisions(
         restated.store({name: partial(tables[name].append, restated.rows(name), batch_id) for name in results})
         tables[RESTATED].append(restated.stakes, batch_id)
 
-    return StreamJob(with_histories(fixes), folder, tables[RESTATED], revise)
+    return StreamJob(_histories(fixes, folder, expected_fixes), folder, tables[RESTATED], revise)
 
 
 def standing_rows(
@@ -125,6 +135,16 @@ def revision_tables(spark: SparkSession, folder: str) -> dict[str, AppendTable]:
     return {name: AppendTable(spark, f"{folder}/{name}", schema) for name, schema in schemas.items()}
 
 
+def _histories(fixes: DataFrame, folder: str, expected_fixes: int | None) -> DataFrame:
+    """``with_histories`` with the groups that the job was created with, whose number an empty file's name records."""
+    spark = fixes.sparkSession
+    if recorded := find(spark, folder, "_state_groups=*"):
+        return with_histories(fixes, int(recorded[0].rpartition("=")[2]))
+    n_groups = DEFAULT_GROUPS if expected_fixes is None else group_count(expected_fixes)
+    write_text(spark, f"{folder}/_state_groups={n_groups}", "")
+    return with_histories(fixes, n_groups)
+
+
 class _Restated(NamedTuple):
     """A batch's stakes, each with the date ``since`` which it is restated, and a cleaning that reaches back so far."""
 

@@ -17,6 +17,8 @@ from tests.builders import Fix, arrow_table, day
 from tests.compare import assert_same_rows, rows_of
 from tests.test_streaming import crash_in_batch
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # For each result, the columns that are compared. The second dates a row.
 COMPARED = {
     tracks.KEPT_FIXES: ["stake_id", "fix_date", "fix_id", "x"],
@@ -123,3 +125,20 @@ def test_a_stake_with_a_third_of_the_rows_passes_through_many_tasks(spark, tmp_p
     StreamJob(stream, str(tmp_path), tracks.revision_tables(spark, str(tmp_path))[tracks.RESTATED], weigh).catch_up()
     hot = [n_rows for is_crowded, _, n_rows in shares if is_crowded]
     assert sum(hot) == 4_000 and max(hot) <= 2_100 and sum(n_rows for *_, n_rows in shares) == 12_000
+
+
+def test_stakes_share_state_rows_and_a_resumed_job_keeps_its_groups(spark, tmp_path):
+    folder, fixes = str(tmp_path / "job"), [Fix(2**60 + n, f"EH{n}", day(5), 1.0, z=None) for n in range(1_000)]
+    stream = watch_table(spark, deliver(tmp_path, 0, fixes), "fixes")
+    tracks.track_revisions(stream, folder, results=[tracks.SEGMENTS], expected_fixes=1_000).catch_up()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    try:
+        assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() <= 256
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+    deliver(tmp_path, 1, [Fix(1, "EH7", day(0), 0.0, z=3.0)])
+    tracks.track_revisions(stream, folder, results=[tracks.SEGMENTS], expected_fixes=10**9).catch_up()
+    tables = tracks.revision_tables(spark, folder)
+    assert_same_rows(tables[tracks.RESTATED].read(after=0), [("EH7", day(0))])
+    assert_same_rows(tables[tracks.SEGMENTS].read().select("stake_id", "dx", "dz"), [("EH7", 1.0, None)])
