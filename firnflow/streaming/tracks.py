@@ -8,6 +8,7 @@ out of a table of its rows and starting at the kept fix before that date. No oth
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -146,10 +147,13 @@ def _histories(fixes: DataFrame, folder: str, expected_fixes: int | None) -> Dat
 
 
 class _Restated(NamedTuple):
-    """A batch's stakes, each with the date ``since`` which it is restated, and a cleaning that reaches back so far."""
+    """A batch's stakes, each with the date ``since`` which it is restated, and cleanings that reach back so far.
+
+    A cleaning comes with the stakes to whose dates it must be cut, or with None if its stakes are restated whole.
+    """
 
     stakes: DataFrame
-    cleaning: Cleaning
+    cleanings: Sequence[tuple[Cleaning, DataFrame | None]]
     batch_id: int
     own_writes: Mapping[str, Callable[[], object]]
 
@@ -158,7 +162,14 @@ class _Restated(NamedTuple):
 
     def rows(self, name: str) -> DataFrame:
         result = _RESULTS[name]
-        return result.of(self.cleaning).join(self.stakes, "stake_id").where(F.col(result.date) >= F.col("since"))
+
+        def restated(cleaning: Cleaning, cut_to: DataFrame | None) -> DataFrame:
+            rows = result.of(cleaning)
+            if cut_to is not None:
+                rows = rows.join(cut_to, "stake_id").where(F.col(result.date) >= F.col("since"))
+            return rows.drop("is_crowded", "since")
+
+        return reduce(DataFrame.unionByName, starmap(restated, self.cleanings))
 
     def merge(self, name: str, table: KeyedTable) -> None:
         table.replace(self.stakes, self.rows(name), self.batch_id, F.col(_RESULTS[name].date) >= F.col("since"))
@@ -177,17 +188,19 @@ class _Restater:
         batch, found = measured(batch, crowded_since=F.min(F.when(is_crowded, F.unix_date("fix_date"))))
         stakes = as_lookup(batch.groupBy("stake_id", "is_crowded").agg(F.min("fix_date").alias("since")))
         uncrowded = replace(self._settings, crowded_stakes=())
+        ordinary = Cleaning(batch.where(~is_crowded), uncrowded)
         if found.get("crowded_since") is None:
-            return _Restated(stakes, Cleaning(batch, uncrowded), batch_id, {})
+            return _Restated(stakes, [(ordinary, None)], batch_id, {})
 
         self._crowded_fixes.append(batch.where(is_crowded).sortWithinPartitions("fix_date"), batch_id)
-        crowded = stakes.where(is_crowded)
+        crowded = as_lookup(stakes.where(is_crowded))
         recent = self._crowded_fixes.read(until=batch_id)
         recent = recent.where(F.col("fix_date") >= F.date_from_unix_date(F.lit(found["crowded_since"])))
         settled = self._crowded_tracks.read().join(crowded, "stake_id").where(~is_open)
         anchors = settled.groupBy("stake_id").agg(F.max(point("z")).alias("anchor")).select("stake_id", "anchor.*")
-        parts = batch.where(~is_crowded), recent.join(crowded, "stake_id").where(is_open), anchors
+        parts = recent.join(crowded, "stake_id").where(is_open), anchors
         rows, n_rows = counted(reduce(DataFrame.union, (part.select(*_FIX) for part in parts)))
         cleaning = Cleaning(rows, uncrowded if n_rows <= self._settings.crowded_rows else self._settings)
-        keep_anchors = partial(_Restated(crowded, cleaning, batch_id, {}).merge, KEPT_FIXES, self._crowded_tracks)
-        return _Restated(stakes, cleaning, batch_id, {"crowded_tracks": keep_anchors})
+        in_part = _Restated(crowded, [(cleaning, crowded)], batch_id, {})
+        keep_anchors = partial(in_part.merge, KEPT_FIXES, self._crowded_tracks)
+        return _Restated(stakes, [(ordinary, None), *in_part.cleanings], batch_id, {"crowded_tracks": keep_anchors})

@@ -15,6 +15,7 @@ from firnflow.streaming.job import StreamJob
 from tests import brute_force
 from tests.builders import Fix, arrow_table, day
 from tests.compare import assert_same_rows, rows_of
+from tests.traffic import shuffled_bytes
 from tests.test_streaming import crash_in_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -142,3 +143,18 @@ def test_stakes_share_state_rows_and_a_resumed_job_keeps_its_groups(spark, tmp_p
     tables = tracks.revision_tables(spark, folder)
     assert_same_rows(tables[tracks.RESTATED].read(after=0), [("EH7", day(0))])
     assert_same_rows(tables[tracks.SEGMENTS].read().select("stake_id", "dx", "dz"), [("EH7", 1.0, None)])
+
+
+def test_a_crowded_stake_does_not_have_the_others_cleaned_twice(spark, tmp_path):
+    def traffic(n_crowded):
+        batch = spark.range(20_000).selectExpr(
+            f"if(id < {n_crowded}, 'hot', string(id % 500)) AS stake_id",
+            f"id < {n_crowded} AS is_crowded",
+            "id AS fix_id",
+            *(f"rand({seed}) AS {axis}" for seed, axis in enumerate("xyz")),
+            "DATE '2025-01-01' + int(id / 1000) AS fix_date",
+        )
+        job = tracks.track_revisions(batch, str(tmp_path / str(n_crowded)), results=[tracks.ISSUES])
+        return shuffled_bytes(spark, lambda: job.handle_batch(batch, 0))
+
+    assert traffic(n_crowded=10) < 1.3 * traffic(n_crowded=0)
