@@ -23,9 +23,9 @@ class AppendTable:
     schema: Schema
     partition_by: Sequence[str] = ()
 
-    def version(self) -> int | None:
-        """The number of the latest batch, or None for a table that was never written."""
-        return max(self._batches(), default=None)
+    def version(self, until: int | None = None) -> int | None:
+        """The number of the latest batch, or of the latest up to a given number. None if there is no such batch."""
+        return max((n for n in self._batches() if until is None or n <= until), default=None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store a batch unless it is there already, and return its number: by default the next, counting from 1."""

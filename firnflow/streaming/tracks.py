@@ -11,7 +11,7 @@ from functools import partial, reduce
 from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firnflow.functions.tracks import point
@@ -20,7 +20,7 @@ from firnflow.operators.cleaning import Cleaning
 from firnflow.scale.concurrent import run_together
 from firnflow.scale.crowding import look_up
 from firnflow.scale.workspace import as_lookup, counted, measured
-from firnflow.schemas import Schema
+from firnflow.schemas import Schema, empty_table
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.append_table import AppendTable
 from firnflow.sinks.keyed_table import KeyedTable
@@ -109,16 +109,25 @@ def standing_rows(
     """A result of ``track_revisions`` as it stood after a batch, by default the latest finished one.
 
     A row stands unless a later batch restated its stake from that row's date or before. The rows of a batch that was
-    stopped midway are not seen, and a job that has not run yet gives none.
+    stopped midway are not seen, and a job that has not run yet gives none. The last batch stands whole, so only
+    earlier rows are looked up, among the restatements of which something still stands.
     """
     tables, result = revision_tables(spark, folder), _RESULTS[name]
+    last = tables[RESTATED].version(until=as_of)
+    if last is None:
+        return empty_table(spark, result.schema)
     origin = F.concat_ws(":", "batch", "stake_id").alias("origin")
     later = Window.partitionBy("stake_id").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
-    restatements = tables[RESTATED].read(until=as_of, numbered=True)
-    spans = restatements.select(origin, "since", F.min("since").over(later).alias("void"))
-    rows = tables[name].read(until=as_of, numbered=True).select("*", origin)
-    stands = F.isnotnull("since") & (F.isnull("void") | (F.col(result.date) < F.col("void")))
-    return look_up(rows, spans, "origin", settings.crowded_rows).where(stands).select(*result.schema)
+    restatements = tables[RESTATED].read(until=last, numbered=True).withColumn("void", F.min("since").over(later))
+
+    def is_before_void(date: str) -> Column:
+        return F.isnull("void") | (F.col(date) < F.col("void"))
+
+    spans = restatements.where((F.col("batch") < last) & is_before_void("since")).select(origin, "since", "void")
+    rows = tables[name].read(until=last - 1, numbered=True).select("*", origin)
+    rows = look_up(rows, as_lookup(spans), "origin", settings.crowded_rows)
+    earlier = rows.where(F.isnotnull("since") & is_before_void(result.date)).select(*result.schema)
+    return earlier.union(tables[name].read(after=last - 1, until=last))
 
 
 def current_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> dict[str, KeyedTable]:

@@ -158,3 +158,22 @@ def test_a_crowded_stake_does_not_have_the_others_cleaned_twice(spark, tmp_path)
         return shuffled_bytes(spark, lambda: job.handle_batch(batch, 0))
 
     assert traffic(n_crowded=10) < 1.3 * traffic(n_crowded=0)
+
+
+def test_reading_the_standing_segments_does_not_shuffle_them(spark, tmp_path):
+    tables = tracks.revision_tables(spark, str(tmp_path))
+    values = {"string": F.col("id") % 200, "date": F.lit(day(1))}
+    columns = enumerate(tables[tracks.SEGMENTS].schema.items())
+    segments = spark.range(20_000).select(*(values.get(kind, F.rand(n)).alias(name) for n, (name, kind) in columns))
+    for batch in range(2):
+        tables[tracks.SEGMENTS].append(segments, batch)
+        tables[tracks.RESTATED].append(segments.select("stake_id", F.lit(day(0)).alias("since")).distinct(), batch)
+
+    def read():
+        assert len(tracks.standing_rows(spark, str(tmp_path), tracks.SEGMENTS).toArrow()) == 20_000
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffled_bytes(spark, read) < 20_000 * 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
