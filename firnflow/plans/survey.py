@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 REPORT = "run_report"
 REFUSED_WORKBOOKS = "refused_workbooks"
 
+_PUBLISHED_FIELDS = ("fix_date", "x", "y", "z")
 _REFUSED_SCHEMA = {"file_path": "string", "verdict": "string", "missing": "array<string>", "error": "string"}
 _REPORT_SCHEMA = {
     "n_stakes": "bigint",
@@ -53,7 +54,7 @@ class Analysis(NamedTuple):
     """What every output is drawn from, so that the fixes are not read again.
 
     ``stakes`` holds the dossiers with their status and hold-out observation. It is a Parquet table on shared
-    storage, of which each output reads only its own columns.
+    storage, of which each output reads only its own columns. Its tracks lack ``fix_id``, which no output shows.
     """
 
     stakes: DataFrame
@@ -153,6 +154,7 @@ def analyse(
     cleaning = Cleaning(fixes.select(*FIX_COLUMNS, "source_file"), settings)
     dossiers = forecast.with_lost_order(cleaning.dossiers(), notes, settings)
     dossiers = validation.with_observations(dossiers, cleaning.fixes.limit(0) if holdout is None else holdout)
+    dossiers = dossiers.withColumn("track", F.transform("track", lambda fix: fix.dropFields("fix_id")))
     dossiers, found = staged_and_measured(dossiers, "dossiers", newest_order=F.max(F.array_max("surveys")))
     stakes = forecast.decide_status(dossiers.withColumn("newest_order", F.lit(found.get("newest_order")).cast("long")))
 
@@ -174,20 +176,23 @@ def publish(
     """Write the tables, layers and report of an analysis side by side as a new edition, and return the report.
 
     ``more_outputs`` is given the edition's folder, and returns named jobs that write further things into it.
+    Small outputs start first, so that a run which is stopped early leaves little behind.
     """
     stakes, spark = analysis.stakes, analysis.stakes.sparkSession
     forecasts = forecast.position_forecast(stakes, settings)
     details = validation.validation_details(stakes.where(validation.is_validated()))
-    tracks_in_order = stakes.select("stake_id", "track").repartitionByRange("stake_id")
-    tables = (
-        (csv_tables.DISPLACEMENTS, partial(trajectories.displacement_segments, tracks_in_order, settings)),
+    small_tables = (
+        (csv_tables.VALIDATION_SUMMARY, partial(validation.validation_summary, details, settings)),
+        (csv_tables.VALIDATION_DETAILS, lambda: details),
+    )
+    large_tables = (
+        (csv_tables.DISPLACEMENTS, partial(trajectories.displacement_segments, _tracks_in_order(stakes), settings)),
         (csv_tables.CAMPAIGN_SUMMARY, partial(coverage.campaign_summary, analysis.counts)),
         (csv_tables.STAKE_HISTORY, partial(motion.stake_summary, stakes, settings)),
-        (csv_tables.VALIDATION_SUMMARY, partial(validation.validation_summary, details, settings)),
         (csv_tables.PREDICTIONS, lambda: forecasts),
         (csv_tables.ISSUES, lambda: analysis.issues),
-        (csv_tables.VALIDATION_DETAILS, lambda: details),
     )
+    features = dict(reversed(map_layers(stakes, forecasts, details, settings).items()))
 
     def write(table: csv_tables.CsvTable, rows: Callable[[], DataFrame], edition: str) -> None:
         table.write(rows(), edition)
@@ -195,8 +200,9 @@ def publish(
     with Editions(spark, output).drafting() as edition:
         jobs = {
             REPORT: lambda: replace_table(_report(analysis, settings), edition, REPORT),
-            **layer_writes(map_layers(stakes, forecasts, details, settings), edition, settings, wkt_from_vertices=True),
-            **{table.name: partial(write, table, rows, edition) for table, rows in tables},
+            **{table.name: partial(write, table, rows, edition) for table, rows in small_tables},
+            **layer_writes(features, edition, settings, wkt_from_vertices=True),
+            **{table.name: partial(write, table, rows, edition) for table, rows in large_tables},
             **(more_outputs(edition) if more_outputs else {}),
         }
         return run_together(spark, jobs, on_published)[REPORT]
@@ -215,6 +221,12 @@ def map_layers(
     return dict(zip(LAYERS, features))
 
 
+def _tracks_in_order(stakes: DataFrame) -> DataFrame:
+    """The tracks, partitioned by ranges of stake ids. They travel as an array per field, which takes fewer bytes."""
+    fields = stakes.select("stake_id", *(F.col("track")[name].alias(name) for name in _PUBLISHED_FIELDS))
+    return fields.repartitionByRange("stake_id").select("stake_id", F.arrays_zip(*_PUBLISHED_FIELDS).alias("track"))
+
+
 def _refusals(spark: SparkSession, output: str) -> Editions:
     """The records of the deliveries refused since the current edition. A new edition starts without any."""
     current = Editions(spark, output).current()

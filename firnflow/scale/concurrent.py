@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,16 +18,17 @@ def run_together(
 ) -> dict[str, Result]:
     """Run named jobs and return their results, telling ``on_done`` the name of each as it finishes.
 
-    After an error no further job starts, and those under way finish before the error is passed on.
+    Jobs start in their order. After an error, also one in ``on_done``, no further job starts, and those under way
+    finish before the error is passed on.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
-    try:
-        names = {pool.submit(inheritable_thread_target(spark)(job)): name for name, job in jobs.items()}
-        results = {}
-        for future in as_completed(names):
-            results[names[future]] = future.result()
-            if on_done is not None:
-                on_done(names[future])
-        return results
-    finally:
-        pool.shutdown(cancel_futures=True)
+    waiting, running, results = iter(jobs.items()), {}, {}
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        while len(results) < len(jobs):
+            for name, job in islice(waiting, MAX_CONCURRENT_JOBS - len(running)):
+                running[pool.submit(inheritable_thread_target(spark)(job))] = name
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                name = running.pop(future)
+                results[name] = future.result()
+                if on_done is not None:
+                    on_done(name)
+    return results

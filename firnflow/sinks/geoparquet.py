@@ -113,7 +113,7 @@ def _write_file(batches: Iterable[pa.RecordBatch], stream: pa.NativeFile, kind:
         features = batch.drop_columns("vertices").append_column(_GEOMETRY, wkb.encode(batch["vertices"], kind))
         features = features.append_column(_BBOX, pa.StructArray.from_arrays(list(extents.T), Box._fields))
         # A stored Arrow schema is fixed before the extent is known, and would hide the declaration from some readers.
-        writer = writer or pq.ParquetWriter(stream, features.schema, store_schema=False)
+        writer = writer or pq.ParquetWriter(stream, features.schema, compression="zstd", store_schema=False)
         writer.write_batch(features, row_group_size=FEATURES_PER_GROUP)
 
     covering = {"bbox": {edge: [_BBOX, edge] for edge in Box._fields}}
