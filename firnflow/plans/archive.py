@@ -4,6 +4,11 @@ Every change rewrites only the buckets of the stakes that it affects. It takes e
 repeating it changes nothing.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +16,7 @@ from firnflow.functions.labels import UNKNOWN, campaign_of
 from firnflow.operators.cleaning import Cleaning
 from firnflow.operators.motion import stake_velocity
 from firnflow.scale.workspace import as_lookup, checkpointed
-from firnflow.schemas import FIX_VALUES, TABLES, require_columns
+from firnflow.schemas import FIX_VALUES, TABLES, conformed, require_columns
 from firnflow.settings import DEFAULTS, Settings
 from firnflow.sinks.append_table import AppendTable
 from firnflow.sinks.keyed_table import KeyedTable
@@ -35,6 +40,27 @@ _VELOCITIES = {
 }
 
 
+class _Draft(NamedTuple):
+    """An archive that is not stored yet: its history, how to label that, and each change's scope and added rows."""
+
+    history: DataFrame
+    label: Callable[[DataFrame], DataFrame]
+    changes: list[tuple[DataFrame | None, DataFrame]]
+
+    def rows(self, with_repeats: bool = False) -> DataFrame:
+        """The shuffle that brings repeated rows together is by id, so that it serves the changes' joins as well."""
+        rows = self.history if with_repeats else self.history.repartition("fix_id").distinct()
+        parts = [conformed(self.label(rows), _ARCHIVE)]
+        for scope, added in self.changes:
+            if scope is not None:
+                owner = F.struct("origin", "stake_id")
+                gone = scope.groupBy("fix_id").agg(F.collect_set(owner).alias("owners")).hint("shuffle_hash")
+                stays = F.isnull("owners") | ~F.array_contains("owners", owner)
+                parts = [part.join(gone, "fix_id", "left").where(stays).drop("owners") for part in parts]
+            parts.append(conformed(added, _ARCHIVE))
+        return reduce(DataFrame.unionByName, parts)
+
+
 class FixArchive:
     """One row per fix, laid out by stake and campaign, in a folder that also holds the tables derived from it.
 
@@ -49,10 +75,25 @@ class FixArchive:
         self._applied = AppendTable(spark, f"{folder}/applied_revisions", _APPLIED)
         self._touched = AppendTable(spark, f"{folder}/touched_stakes", {"stake_id": "string"})
         self._quarantine = AppendTable(spark, f"{folder}/quarantined_revisions", _REFUSED)
+        self._is_founding, self._draft = False, None
+
+    @contextmanager
+    def founding(self) -> Iterator[None]:
+        """An archive that is created in this block is stored once, at its end, with all changes made in it.
+
+        If the block is stopped there is no archive yet, and it must be repeated. An existing one changes as usual.
+        """
+        self._is_founding = self._fixes.version() is None
+        try:
+            yield
+            if self._draft is not None:
+                self._fixes.replace_all(self._draft.rows(), len(self._draft.changes))
+        finally:
+            self._is_founding, self._draft = False, None
 
     def fixes(self) -> DataFrame:
         """The fixes with their ``origin`` and ``campaign``, and whether a revision supplied them."""
-        return self._fixes.read()
+        return self._fixes.read() if self._draft is None else self._draft.rows()
 
     def folders(self) -> list[str]:
         """The folders in which any Parquet reader finds exactly these fixes."""
@@ -69,7 +110,11 @@ class FixArchive:
     def create(self, fixes: DataFrame) -> None:
         """Start the archive from a table of fixes, without its repeated rows. Does nothing if it exists."""
         require_columns(fixes, ["fix_id", *FIX_VALUES], "fixes")
-        self._fixes.replace_all(self._labelled(fixes.select("fix_id", *FIX_VALUES).distinct(), HISTORY), 0)
+        draft = _Draft(fixes.select("fix_id", *FIX_VALUES), partial(self._labelled, origin=HISTORY), [])
+        if not self._is_founding:
+            self._fixes.replace_all(draft.rows(), 0)
+        elif self._draft is None:
+            self._draft = draft
 
     def apply_revisions(self, revisions: DataFrame, origin: str = HISTORY) -> None:
         """Merge corrections. Per fix, the last valid revision by ``revised_at`` and ``revision_id`` decides.
@@ -99,7 +144,7 @@ class FixArchive:
         is_latest = F.isnull("applied") | (F.struct(*stamp) >= F.col("applied"))
         winners = checkpointed(self._labelled(winners.join(applied, "fix_id", "left").where(is_latest), origin, True))
         self._applied.append(winners)
-        self._change(winners.where(kind == "upsert"), self.fixes().join(winners, _KEY, "left_semi"))
+        self._change(winners.where(kind == "upsert"), self._searched().join(winners, _KEY, "left_semi"))
 
     def promote(self, holdout: DataFrame, origin: str = HOLDOUT) -> None:
         """Add the hold-out fixes whose stake, date and position are not archived yet, each once.
@@ -109,13 +154,12 @@ class FixArchive:
         """
         require_columns(holdout, ["fix_id", *FIX_VALUES], "hold-out fixes")
         candidates = holdout.groupBy(_SAME_FIX).agg(F.min(F.struct("fix_id", "z", "source_file")).alias("first"))
-        archived = self.fixes()
-        added = checkpointed(
-            candidates.join(archived.select(_SAME_FIX).distinct(), _SAME_FIX, "left_anti").select(*_SAME_FIX, "first.*")
-        )
+        archived, days = self._searched(), F.broadcast(holdout.select("fix_date").distinct())
+        known = archived.join(days, "fix_date", "left_semi").select(_SAME_FIX).distinct()
+        added = checkpointed(candidates.join(known, _SAME_FIX, "left_anti").select(*_SAME_FIX, "first.*"))
         if not added.join(archived.where(F.col("origin") == origin), "fix_id", "left_semi").isEmpty():
             raise ValueError(f"Origin {origin!r} already has other fixes with these ids; choose a new origin")
-        self._change(self._labelled(added, origin), archived.limit(0))
+        self._change(self._labelled(added, origin))
 
     def campaign_totals(self) -> DataFrame:
         """Per campaign, the fixes from the history, those promoted since, and the distinct stakes."""
@@ -151,17 +195,24 @@ class FixArchive:
 
     def _version(self) -> int:
         """Raises ``FileNotFoundError`` if there is no archive."""
-        version = self._fixes.version()
+        version = self._fixes.version() if self._draft is None else len(self._draft.changes)
         if version is None:
             raise FileNotFoundError(f"No archive at {self._fixes.path}: create it first")
         return version
 
+    def _searched(self) -> DataFrame:
+        """The fixes, for a search that repeated rows do not affect."""
+        return self._fixes.read() if self._draft is None else self._draft.rows(with_repeats=True)
+
     def _labelled(self, rows: DataFrame, origin: str, revised: bool = False) -> DataFrame:
         campaign = campaign_of("source_file", self.settings)
         return rows.withColumns({"origin": F.lit(origin), "revised": F.lit(revised), "campaign": campaign})
 
-    def _change(self, added: DataFrame, removed: DataFrame) -> None:
-        version = self._version() + 1
-        scope = checkpointed(added.select("stake_id", *_KEY).union(removed.select("stake_id", *_KEY)))
+    def _change(self, added: DataFrame, removed: DataFrame | None = None) -> None:
+        version, scope = self._version() + 1, added.select("stake_id", *_KEY)
+        scope = checkpointed(scope if removed is None else scope.union(removed.select(scope.columns)))
         self._touched.append(scope.select("stake_id").distinct())
-        self._fixes.replace(scope, added, version)
+        if self._draft is None:
+            self._fixes.replace(scope, added, version)
+        else:
+            self._draft.changes.append((None if removed is None else scope, added))

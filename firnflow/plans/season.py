@@ -39,14 +39,15 @@ def season_update(
 
     folder, next_season = f"{output}/{next_target_date}", replace(settings, target_date=next_target_date)
     archive = FixArchive(fixes.sparkSession, folder, settings)
-    archive.create(fixes)
-    # Which hold-out fixes are new is judged against the uncorrected history, so it is decided only once.
-    if archive.is_as_created():
-        archive.promote(holdout)
-    archive.apply_revisions(revisions)
+    with archive.founding():
+        archive.create(fixes)
+        # Which hold-out fixes are new is judged against the uncorrected history, so it is decided only once.
+        if archive.is_as_created():
+            archive.promote(holdout)
+        archive.apply_revisions(revisions)
 
     promoted_last = F.struct((F.col("origin") != HISTORY).alias("is_promoted"), "fix_id")
-    new = analyse(checkpointed(archive.fixes().withColumn("fix_id", promoted_last)), notes, None, next_season)
+    new = analyse(archive.fixes().withColumn("fix_id", promoted_last), notes, None, next_season)
     changes = checkpointed(forecast_changes(old.stakes, new.stakes, next_season))
     write_changes = partial(replace_table, changes, name=CHANGES)
     publish(new, folder, next_season, more_outputs=lambda edition: {CHANGES: partial(write_changes, edition)})

@@ -102,7 +102,7 @@ class KeyedTable:
         # Rebalancing gives a small bucket one task, and the bucket of a hot key many.
         rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(*partitions, self.key)
         with Editions(self.spark, self.path).drafting(version) as edition:
-            rows.write.partitionBy(*partitions).parquet(edition)
+            rows.write.partitionBy(*partitions).parquet(edition, compression="zstd")
             for folder in find(self.spark, edition, f"{BUCKET}=*"):
                 number = int(folder.rpartition("=")[2])
                 if buckets[number]:

@@ -81,3 +81,25 @@ def test_promoting_twice_adds_nothing_and_never_overwrites_a_fix(spark, small_ar
     promoted = small_archive.fixes().where("origin != 'history'").select("origin", "fix_id", "fix_date", "z")
     assert_same_rows(promoted, [("holdout", 2, day(30), None), ("next", 2, day(400), None)])
     assert_same_rows(small_archive.campaign_totals(), [("2024-2025", 5, 2, 3)])
+
+
+def test_an_archive_founded_with_changes_is_written_once_even_after_a_stop(spark, tmp_path):
+    history = fixes_of({"a": [(0, 0), (10, 1)], "b": [(0, 0)]})
+    season = [Fix(1, "a", day(10), 1.0), Fix(2, "a", day(30), 3.0)]
+    revisions = [Revision(1, 2, "delete"), Revision(2, 3, "upsert", "c", day(1), 5.0, 0.0, None, "fix.xlsx")]
+    archive = FixArchive(spark, str(tmp_path))
+
+    def fill():
+        archive.create(frame(spark, "fixes", history * 2))
+        archive.promote(frame(spark, "holdout_fixes", season))
+        archive.apply_revisions(frame(spark, "fix_revisions", revisions))
+
+    with pytest.raises(InterruptedError), archive.founding():
+        fill()
+        raise InterruptedError
+    with archive.founding():
+        fill()
+
+    expected = [("history", 1, "a", False), ("history", 3, "c", True), ("holdout", 2, "a", False)]
+    assert_same_rows(archive.fixes().select("origin", "fix_id", "stake_id", "revised"), expected)
+    assert len(list(tmp_path.glob("archive/edition=*"))) == 1 and not archive.is_as_created()
