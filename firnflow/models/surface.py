@@ -5,7 +5,8 @@ however densely stakes stand. Each patch is one small Gaussian process, which le
 noise from its data. Every node lies in up to four patches, whose answers are blended so that no seam shows.
 
 Ground that is far from any stake is filled in from ever coarser grids, each made in the same way. So the map has
-no holes, and its size follows the number of stakes, not the area between them.
+no holes, and its size follows the number of stakes, not the area between them. Coarse patches are the fullest and
+so the costliest, and one is not fitted at all if the next finer grid reaches all its nodes.
 """
 
 import logging
@@ -29,11 +30,15 @@ _PATCH_STEPS = 8
 _REACH_STEPS = 8
 _MARGIN_STEPS = 3
 _COARSENING = 4
+_FINER_REACH_STEPS = _REACH_STEPS / _COARSENING * (1 - 1e-9)
 _EXACT_STEPS = 2.0**50
 
 # What a patch chooses from: correlation lengths in grid steps, and noise as a share of the signal's variance.
 _LENGTHS = (3.0, 8.0, 20.0)
 _NOISE_SHARES = np.geomspace(1e-4, 3.0, 12)
+# Up to so many observations, weighing every choice is quicker than ruling most of them out.
+_FEW_SPOTS = 64
+_ROWS_SOLVED_TOGETHER = 32
 
 _OUTLIER_SPREADS = 6.0
 _MIN_SD_M_PER_DAY = 1e-4
@@ -55,12 +60,16 @@ def velocity_surface(tracks: DataFrame, settings: Settings = DEFAULTS, step_m: f
     ``n_set_aside`` counts those within a step that were not used because they contradict their neighbours.
     """
     observations, low, high = _observations(tracks, settings, step_m)
+    reach = F.when(F.col("is_finer"), _FINER_REACH_STEPS).otherwise(_REACH_STEPS)
     for axis in "xy":
-        first, last = (grid_cell(F.col(axis) + shift, _PATCH_STEPS) for shift in (-_REACH_STEPS, _REACH_STEPS))
+        first, last = (grid_cell(F.col(axis) + shift, _PATCH_STEPS) for shift in (-reach, reach))
         observations = observations.withColumn(f"patch_{axis}", F.explode(F.sequence(first, last + 1)))
 
+    def krige(patch: pa.Table) -> pa.Table:
+        return _krige_patch(patch, low, high)
+
     patch = ["scale", "patch_x", "patch_y"]
-    answers = for_heavy_work(observations, patch).groupBy(patch).applyInArrow(_krige_patch, _ANSWERS)
+    answers = for_heavy_work(observations, patch).groupBy(patch).applyInArrow(krige, _ANSWERS)
     answers = answers.withColumns({axis: F.col(f"node_{axis}") * F.col("scale") for axis in "xy"})
     for axis in "xy":
         margin = F.greatest("scale", F.lit(_MARGIN_STEPS))
@@ -88,7 +97,8 @@ def velocity_surface(tracks: DataFrame, settings: Settings = DEFAULTS, step_m: f
 def _observations(tracks: DataFrame, settings: Settings, step_m: float) -> tuple[DataFrame, dict, dict]:
     """The medians in the cells of every grid, in its own steps, and the corners of the map in the finest steps.
 
-    A grid's ``scale`` is its step over the finest one. The coarsest grid reaches across the whole map.
+    A grid's ``scale`` is its step over the finest one. The coarsest grid reaches across the whole map. Rows marked
+    ``is_finer`` only show a grid where the observations of the next finer one lie.
     """
     track, values = F.col("track"), {name: name for name in ("x", "y", "vx", "vy", "speed")}
     stakes = tracks.where(F.isnotnull("vx")).select(
@@ -113,18 +123,33 @@ def _observations(tracks: DataFrame, settings: Settings, step_m: float) -> tuple
         return aggregate_with_medians(rows, ["scale", "cell_x", "cell_y"], values, max_gathered=settings.crowded_rows)
 
     finest = checkpointed(medians(stakes.where(is_mappable), scales[:1]))
-    return finest.union(medians(finest, scales[1:])), low, high
+    own = finest.union(checkpointed(medians(finest, scales[1:])))
+    finer = own.where(F.col("scale") < scales[-1]).select(
+        (F.col("scale") * _COARSENING).alias("scale"),
+        *((F.col(axis) / _COARSENING).alias(axis) for axis in "xy"),
+        F.lit(True).alias("is_finer"),
+    )
+    return own.withColumn("is_finer", F.lit(False)).unionByName(finer, allowMissingColumns=True), low, high
 
 
-def _krige_patch(patch: pa.Table) -> pa.Table:
+def _krige_patch(patch: pa.Table, low: dict, high: dict) -> pa.Table:
     patch = patch.sort_by([("cell_x", "ascending"), ("cell_y", "ascending")])
     centre = np.array([patch[f"patch_{axis}"][0].as_py() for axis in "xy"]) * _PATCH_STEPS
     spots = np.column_stack([patch[axis].to_numpy() for axis in "xy"]) - centre
+    is_finer, scale = patch["is_finer"].to_numpy(), patch["scale"][0].as_py()
+    patch, spots, finer_spots = patch.filter(~is_finer), spots[~is_finer], spots[is_finer]
     velocities = np.column_stack([patch[f"v{axis}"].to_numpy() for axis in "xy"])
 
     nodes = np.indices((2 * _PATCH_STEPS - 1,) * 2).reshape(2, -1).T - (_PATCH_STEPS - 1)
     gaps = _distances(nodes, spots).min(axis=1)
-    nodes, gaps = nodes[gaps <= _REACH_STEPS], gaps[gaps <= _REACH_STEPS]
+    places = (nodes + centre) * float(scale)
+    is_on_map = ((places >= [low["x"], low["y"]]) & (places <= [high["x"], high["y"]])).all(axis=1)
+    is_taken = is_on_map & (_distances(nodes, finer_spots) < _FINER_REACH_STEPS).any(axis=1)
+    is_wanted = (gaps <= _REACH_STEPS) & ~is_taken
+    if not is_wanted.any():
+        return pa.table({})
+
+    nodes, gaps = nodes[is_wanted], gaps[is_wanted]
     is_sound = _agrees_with_neighbours(spots, velocities)
     means, variances = _predict(spots[is_sound], velocities[is_sound], nodes)
     # In a large cell, flows in different directions cancel out. A single stake would still measure one of them.
@@ -140,25 +165,34 @@ def _krige_patch(patch: pa.Table) -> pa.Table:
             "variance": variances,
             "gap": gaps,
             "n_set_aside": (_distances(nodes, spots[~is_sound]) <= 1).sum(axis=1),
-            "scale": np.full(len(nodes), patch["scale"][0].as_py()),
+            "scale": np.full(len(nodes), scale),
         }
     )
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt((a[:, :1] - b[:, 0]) ** 2 + (a[:, 1:] - b[:, 1]) ** 2)
+    across, along = a[:, :1] - b[:, 0], a[:, 1:] - b[:, 1]
+    across *= across
+    along *= along
+    across += along
+    return np.sqrt(across, out=across)
 
 
 def _correlation(distances: np.ndarray, length: float) -> np.ndarray:
     """The Matern 3/2 kernel."""
-    scaled = np.sqrt(3) * distances / length
-    return (1 + scaled) * np.exp(-scaled)
+    scaled = distances * (-np.sqrt(3) / length)
+    decay = np.exp(scaled)
+    decay *= np.subtract(1, scaled, out=scaled)
+    return decay
 
 
 def _agrees_with_neighbours(spots: np.ndarray, velocities: np.ndarray) -> np.ndarray:
     """False for a velocity far from the median of its five nearest, as a mistyped fix makes it."""
-    nearest = np.argsort(_distances(spots, spots), axis=1, kind="stable")[:, :5]
-    local = np.median(velocities[nearest], axis=1)
+    apart, nearest = _distances(spots, spots), []
+    for _ in range(min(5, len(spots))):
+        nearest.append(apart.argmin(axis=1))
+        apart[np.arange(len(spots)), nearest[-1]] = np.inf
+    local = np.median(velocities[np.column_stack(nearest)], axis=1)
     misfit = np.linalg.norm(velocities - local, axis=1)
     return misfit <= _OUTLIER_SPREADS * np.median(misfit) + _PRIOR_SHARE_OF_SPEED * np.linalg.norm(local, axis=1)
 
@@ -168,19 +202,69 @@ def _predict(spots: np.ndarray, velocities: np.ndarray, nodes: np.ndarray) -> tu
     mean = velocities.mean(axis=0)
     # One made-up deviation of half the speed keeps a patch with few stakes from being sure of itself.
     prior = (_PRIOR_SHARE_OF_SPEED * np.linalg.norm(mean) + _MIN_SD_M_PER_DAY) ** 2
-    apart = _distances(spots, spots)
-
-    fits = []
-    for length in _LENGTHS:
-        spectrum, modes = np.linalg.eigh(_correlation(apart, length))
-        loadings = modes.T @ (velocities - mean)
-        noisy = spectrum + _NOISE_SHARES[:, None]
-        signal = ((loadings**2).mean(axis=1) @ (1 / noisy).T + prior) / len(spots)
-        cost = len(spots) * np.log(signal) + np.log(noisy).sum(axis=1)
-        best = cost.argmin()
-        fits.append((cost[best], length, _NOISE_SHARES[best], signal[best], modes, loadings, noisy[best]))
-    _, length, noise_share, signal, modes, loadings, spectrum = min(fits, key=lambda fit: fit[0])
-
-    reach = _correlation(_distances(nodes, spots), length) @ modes
-    unexplained = np.maximum(1 - (reach**2 / spectrum).sum(axis=1), 0)
-    return mean + (reach / spectrum) @ loadings, signal * (unexplained + noise_share)
+    apart, deviations = _distances(spots, spots), velocities - mean
+    kernels = [_correlation(apart, length) for length in _LENGTHS]
+    costs = (_all_costs if len(spots) <= _FEW_SPOTS else _bounded_costs)(kernels, deviations, prior)
+    length, noise = np.unravel_index(costs.argmin(), costs.shape)
+
+    reach = _correlation(_distances(spots, nodes), _LENGTHS[length])
+    factor = np.linalg.cholesky(kernels[length] + _NOISE_SHARES[noise] * np.eye(len(spots)))
+    loadings, reach = np.hsplit(_solve_lower(factor, np.hstack([deviations, reach])), [2])
+    signal = ((loadings**2).sum() / 2 + prior) / len(spots)
+    unexplained = np.maximum(1 - (reach**2).sum(axis=0), 0)
+    return mean + reach.T @ loadings, signal * (unexplained + _NOISE_SHARES[noise])
+
+
+def _solve_lower(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Forward substitution in place, a few rows at a time. NumPy has no solver for triangular matrices."""
+    for start in range(0, len(factor), _ROWS_SOLVED_TOGETHER):
+        rows = slice(start, start + _ROWS_SOLVED_TOGETHER)
+        values[rows] = np.linalg.inv(factor[rows, rows]) @ (values[rows] - factor[rows, :start] @ values[:start])
+    return values
+
+
+def _all_costs(kernels: list[np.ndarray], deviations: np.ndarray, prior: float) -> np.ndarray:
+    """For each length and noise share, a cost that falls as the likelihood rises.
+
+    With C the kernel plus the noise, it is the *volume*, the n-th root of C's determinant, times the sum of the prior
+    and the *misfit*, the deviations' squared length per axis under the inverse of C.
+    """
+    spectra, modes = np.linalg.eigh(np.stack(kernels))
+    noisy = spectra[:, None] + _NOISE_SHARES[:, None]
+    misfits = (((modes.mT @ deviations) ** 2).mean(axis=2)[:, None] / noisy).sum(axis=2)
+    return np.exp(np.log(noisy).mean(axis=2)) * (misfits + prior)
+
+
+def _bounded_costs(kernels: list[np.ndarray], deviations: np.ndarray, prior: float) -> np.ndarray:
+    """``_all_costs`` without eigenvectors: the smallest is exact, and most others are only shown to lie above it."""
+    n_spots, last = len(deviations), len(_NOISE_SHARES) - 1
+    # The factor of a matrix with the deviations as its border has them whitened in its last rows.
+    corner = (1 + 2 * (deviations**2).sum() / _NOISE_SHARES[0]) * np.eye(2)
+    bordered = [np.block([[kernel, deviations], [deviations.T, corner]]) for kernel in kernels]
+    volumes, misfits, costs = np.zeros((3, len(kernels), last + 1))
+
+    length, noise = 0, 0
+    while not volumes[length, noise]:
+        for tried in [noise] if volumes[length].any() else [0, last // 2, last]:
+            np.fill_diagonal(bordered[length][:n_spots], 1 + _NOISE_SHARES[tried])
+            factor = np.linalg.cholesky(bordered[length].T)
+            volumes[length, tried] = np.exp(2 * np.log(factor.diagonal()[:n_spots]).sum() / n_spots)
+            misfits[length, tried] = (factor[n_spots:, :n_spots] ** 2).sum() / 2
+        costs[length] = _least_costs(volumes[length], misfits[length], prior)
+        length, noise = np.unravel_index(costs.argmin(), costs.shape)
+    return costs
+
+
+def _least_costs(volumes: np.ndarray, misfits: np.ndarray, prior: float) -> np.ndarray:
+    """Lower bounds on one length's costs, from the noise shares tried so far. The first and last are among those.
+
+    As functions of the noise, the volume and the inverse of the misfit are concave. So the one lies above its chords,
+    and the other below the extension of any chord.
+    """
+    is_tried = volumes > 0
+    shares, inverses = _NOISE_SHARES[is_tried], 1 / np.maximum(misfits[is_tried], 1e-100)
+    offsets = _NOISE_SHARES[:, None] - shares[:-1]
+    extended = inverses[:-1] + offsets * (np.diff(inverses) / np.diff(shares))
+    extended[(offsets > 0) & (_NOISE_SHARES[:, None] < shares[1:])] = np.inf
+    misfits = np.divide(1, extended.min(axis=1), out=misfits.copy(), where=~is_tried)
+    return np.interp(_NOISE_SHARES, shares, volumes[is_tried]) * (misfits + prior)
